@@ -54,11 +54,13 @@ class HotKeys:
     def salted(self, rows: DataFrame) -> DataFrame:
         """Deal the rows of each hot key out over its splits.
 
-        The salt is a hash of the row, so a retried task sends every row to the same place again.
+        The salt is a hash of the row and its partition. Exact copies are thus spread too, and a retried
+        task still sends every row to the same place again.
         """
         if not self.splits:
             return rows
-        return rows.withColumn(SALT, F.pmod(F.xxhash64(*rows.columns), self._split_count()).cast("int"))
+        draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        return rows.withColumn(SALT, F.pmod(draw, self._split_count()).cast("int"))
 
     def replicated(self, table: DataFrame) -> DataFrame:
         """Repeat the rows of each hot key once per split, to meet the salted side of a join."""

@@ -28,6 +28,8 @@ SEGMENT_ENTRIES = 4_096
 MAX_STRIPES = 16
 # Copying a row entry to another stripe costs about as much as copying this many entries of a via list.
 _ROW_ENTRY_COST = 6
+# Rows are dealt out by hash, so blocks vary in load. Their mean leaves room for that.
+_MEAN_FILL = 0.75
 _MASK_BITS = 64
 
 
@@ -95,7 +97,7 @@ def _plan_by_load(rows: DataFrame, cols: DataFrame, n_tasks: int) -> Tiling:
         load=F.sum(F.when(~is_oversized, F.col("load"))),
         n_oversized=F.count_if(is_oversized),
     )
-    n_blocks = max(n_tasks, math.ceil((totals["load"] or 0) / TILE_ENTRIES))
+    n_blocks = max(n_tasks, math.ceil((totals["load"] or 0) / (_MEAN_FILL * TILE_ENTRIES)))
     if not totals["n_oversized"]:
         return Tiling(_dealt(rows, n_blocks), n_blocks)
     oversized = loads.where(is_oversized).select("id")

@@ -12,6 +12,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Fits repeat the same stages. The default cache of 100 classes would compile them again each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Tiles are sent to Python in small batches, so that the JVM never buffers a whole one.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # The streams remember every key they have seen, which is more than a heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
