@@ -19,6 +19,8 @@ from tastegraph.plans.sparse.kernel import Correlation
 from tastegraph.plans.sparse.product import all_cells, best_cells
 from tastegraph.plans.sparse.vectors import from_entries
 
+_SCORE_UNIT = 2.0**-30
+
 
 def cap_degree(ratings: DataFrame, kind: Kind, most: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """A reproducible sample of at most ``most`` ratings per id of ``kind``."""
@@ -52,36 +54,45 @@ def strong_pairs(ratings: DataFrame, kind: Kind, threshold: float, ignored_share
     return cells.selectExpr("row_id AS id_a", "col_id AS id_b", "least(score, 1D) AS similarity")
 
 
-def likely_neighbors(ratings: DataFrame, kind: Kind, k: int, leaders: int = 100, shortlist: int = 2) -> DataFrame:
+def likely_neighbors(ratings: DataFrame, kind: Kind, k: int, leaders: int = 200, shortlist: int = 3) -> DataFrame:
     """``id``, ``rank``, ``neighbor_id`` and the true cosine ``similarity`` of ``k`` probably nearest neighbours.
 
-    Each via introduces only its ``leaders``, the ids that it makes up the largest part of, so the work is
-    linear in the ratings. The ``shortlist * k`` best introductions of each id are then scored exactly.
+    A via with more than ``leaders`` ids introduces only that many: those that it makes up the largest part
+    of. That keeps the work linear in the ratings. For the ``shortlist * k`` best introductions of each id,
+    what the crowded vias left out is then added back.
     """
     entries = nonzero_entries(ratings, kind)
-    sizes = entries.groupBy("id").agg(F.sum(F.col("rating") * F.col("rating")).alias("spread"), F.count("*").alias("n"))
-    measured = lookup(entries, sizes.drop("n"), "id", "left")
-    share = F.try_divide(F.col("rating") * F.col("rating"), "spread")
-    leading = materialize(top_per_group(measured, "via", [share.desc(), F.asc("id")], leaders).drop("rank"), "leaders")
-
-    lists = best_cells(from_entries(measured, "rating"), from_entries(leading, "rating"), Correlation(), shortlist * k)
-    pairs = materialize(lists.select("id", F.explode("cols").alias("neighbor_id")), "shortlists")
-    best = top_per_group(_with_cosine(pairs, entries, sizes), "id", [F.desc("similarity"), F.asc("neighbor_id")], k)
+    lengths = entries.groupBy("id").agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("length"))
+    parts = lookup(entries, lengths.where("length > 0"), "id").select("id", "via", F.expr("rating / length AS part"))
+    place = F.struct((-F.abs("part")).alias("smallness"), "id")
+    last_leaders = top_per_group(parts, "via", [place.asc()], leaders).where(F.col("rank") == leaders)
+    parts = lookup(parts, last_leaders.select("via", place.alias("last_place")), "via", "left", skewed_like=entries)
+    parts = materialize(parts.select("id", "via", "part", (place > F.col("last_place")).alias("left_out")), "parts")
+
+    # The vectors have length 1. The tiny spread scales their scores up, so that rounding them loses nothing.
+    scaled = parts.withColumn("spread", F.lit(_SCORE_UNIT))
+    rows, cols = (from_entries(side.drop("left_out"), "part") for side in (scaled, scaled.where("left_out IS NOT TRUE")))
+    lists = materialize(best_cells(rows, cols, Correlation(), shortlist * k), "shortlists")
+    pairs = lists.select("id", F.inline(F.arrays_zip("cols", "scores")).alias("neighbor_id", "score"))
+
+    introduced = pairs.select("id", "neighbor_id", (F.col("score") / BILLION * _SCORE_UNIT).alias("term"))
+    terms = introduced.unionByName(_left_out_terms(pairs.drop("score"), parts.where("left_out IS NOT NULL")))
+    cosines = terms.groupBy("id", "neighbor_id").agg((to_billionths(F.sum("term")) / BILLION).alias("similarity"))
+    best = top_per_group(cosines, "id", [F.desc("similarity"), F.asc("neighbor_id")], k)
     return best.select("id", "rank", "neighbor_id", "similarity")
 
 
-def _with_cosine(pairs: DataFrame, entries: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The cosine of given pairs to nine places. The shorter vector of each is looked up in the longer one."""
-    sized = lookup(pairs, sizes, "id")
-    sized = lookup(sized, sizes.toDF("neighbor_id", "neighbor_spread", "neighbor_n"), "neighbor_id", skewed_like=pairs)
+def _left_out_terms(pairs: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each pair's products at the vias that left the neighbour out. The shorter side is looked up in the longer."""
+    sizes = crowded.groupBy("id").count()
+    sized = lookup(lookup(pairs, sizes, "id"), sizes.toDF("neighbor_id", "other_count"), "neighbor_id", skewed_like=pairs)
     ordered = sized.selectExpr(
         "id",
         "neighbor_id",
-        "sqrt(spread * neighbor_spread) AS lengths",
-        "if(n <= neighbor_n, id, neighbor_id) AS shorter",
-        "if(n <= neighbor_n, neighbor_id, id) AS longer",
+        "if(count <= other_count, id, neighbor_id) AS shorter",
+        "if(count <= other_count, neighbor_id, id) AS longer",
     )
-    probes = lookup(ordered, entries.toDF("shorter", "via", "one_rating"), "shorter")
-    shared = probes.join(entries.toDF("longer", "via", "other_rating"), ["longer", "via"])
-    cosine = F.try_divide(F.sum(F.col("one_rating") * F.col("other_rating")), F.max("lengths"))
-    return shared.groupBy("id", "neighbor_id").agg((to_billionths(cosine) / BILLION).alias("similarity"))
+    probes = lookup(ordered, crowded.toDF("shorter", "via", "shorter_part", "shorter_left_out"), "shorter")
+    shared = probes.join(crowded.toDF("longer", "via", "longer_part", "longer_left_out"), ["longer", "via"])
+    missed = shared.where("if(neighbor_id = shorter, shorter_left_out, longer_left_out)")
+    return missed.selectExpr("id", "neighbor_id", "shorter_part * longer_part AS term")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.operators.kinds import Kind
 from tastegraph.plans.scratch import materialize, materialize_with_totals
 from tastegraph.plans.skew import lookup
 
+# Keeping an order for a few levels lets the first node of a large component take in all its neighbours at once.
+LEVELS_PER_ORDER = 4
+
 
 def connected_components(ratings: DataFrame) -> DataFrame:
     """Per ``kind`` and ``id``: its ``component_id``, the lowest user id in it, with ``n_users`` and ``n_items``."""
@@ -31,18 +34,21 @@ def connected_components(ratings: DataFrame) -> DataFrame:
 def _roots(edges: DataFrame, level: int = 0) -> DataFrame | None:
     """For every ``node`` on an edge, a ``target`` that all nodes of its component share; None without edges.
 
-    Each node moves to the neighbour, or itself, that comes first in a random order. That shrinks any graph
-    by a constant factor on average, so even a long chain takes only a logarithmic number of levels
+    Each node moves to the neighbour, or itself, that comes first in a random order. A fresh order shrinks any
+    graph by a constant factor on average, so even a long chain takes only a logarithmic number of levels
     (randomised contraction; Bögeholz et al., 2020).
     """
     edges = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
     edges, totals = materialize_with_totals(edges, "edges", n=F.count("*"))
     if not totals["n"]:
         return None
-    first_end = F.least(*(F.struct(F.xxhash64(end, F.lit(level)), F.col(end).alias("id")) for end in ("a", "b")))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end["id"].alias("target"))
-    moves = ends.groupBy("node").agg(F.min_by("target", F.xxhash64("target", F.lit(level))).alias("target"))
-    moves = materialize(moves, "moves")
+
+    def draw(node: str) -> Column:
+        return F.xxhash64(node, F.lit(level // LEVELS_PER_ORDER))
+
+    first_end = F.when(draw("a") < draw("b"), F.col("a")).otherwise(F.col("b"))
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("target"))
+    moves = materialize(ends.groupBy("node").agg(F.min_by("target", draw("target")).alias("target")), "moves")
     return _moved(moves, "target", _roots(_moved(_moved(edges, "a", moves), "b", moves), level + 1))
 
 

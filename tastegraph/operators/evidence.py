@@ -9,7 +9,7 @@ from tastegraph.operators.kinds import Kind
 from tastegraph.plans.skew import lookup
 
 # A profile up to this long is packed into one array. A longer one is only ever joined to.
-SHORT_PROFILE = 1_000
+SHORT_PROFILE = 10_000
 
 
 def gather_evidence(requests: DataFrame, ratings: DataFrame, lists: DataFrame, kind: Kind) -> DataFrame:

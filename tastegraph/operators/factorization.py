@@ -11,6 +11,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -100,12 +101,16 @@ def train_resumably(
         last = {**iterate(users_after(settings.iterations - 1)), Kind.USER: users_after(settings.iterations)}
         model = _assemble(last, settings, ratings)
 
-    notes = (version.read_notes() for version in done[: settings.iterations])
-    history = spark.createDataFrame(
-        [(iteration, n_ratings, note["objective"] or 0.0, note["error"]) for iteration, note in enumerate(notes, 1)],
-        "iteration int, n_ratings long, objective double, error double",
+    totals = pa.Table.from_pylist(
+        [{"iteration": version.number, **version.read_notes()} for version in done[: settings.iterations]],
+        pa.schema({"iteration": pa.int32(), "objective": pa.float64(), "error": pa.float64()}),
+    )
+    return model, spark.createDataFrame(totals).select(
+        "iteration",
+        F.lit(n_ratings).cast("long").alias("n_ratings"),
+        F.coalesce("objective", F.lit(0.0)).alias("objective"),
+        F.sqrt(F.try_divide("error", F.lit(n_ratings))).alias("train_rmse"),
     )
-    return model, history.withColumn("train_rmse", F.sqrt(F.try_divide("error", "n_ratings"))).drop("error")
 
 
 def refresh_factors(model: FactorModel, ratings: DataFrame) -> FactorModel:

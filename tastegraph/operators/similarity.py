@@ -86,15 +86,9 @@ def neighbor_rows(lists: DataFrame, n: int | None = None, least_similar_first: b
 
 def lists_by_neighbor_id(lists: DataFrame) -> DataFrame:
     """``id``, ``n_neighbors`` and ``neighbors``: each list as (neighbor_id, similarity) entries in id order."""
-    # Sorting plain numbers and finding them again is much cheaper in Spark than sorting structs.
     neighbors = F.transform(
-        F.sort_array("neighbor_ids"),
-        lambda neighbor_id: F.struct(
-            neighbor_id.alias("neighbor_id"),
-            (F.element_at("weights", F.array_position("neighbor_ids", neighbor_id).cast("int")) / BILLION).alias(
-                "similarity"
-            ),
-        ),
+        F.sort_array(F.arrays_zip("neighbor_ids", "weights")),
+        lambda entry: F.struct(entry.neighbor_ids.alias("neighbor_id"), (entry.weights / BILLION).alias("similarity")),
     )
     return lists.select("id", F.size("neighbor_ids").alias("n_neighbors"), neighbors.alias("neighbors"))
 

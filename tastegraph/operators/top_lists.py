@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.functions.numeric import BILLION, to_billionths
-from tastegraph.plans.ranking import top_per_group, with_position
+from tastegraph.plans.ranking import top_per_group, with_running_total
 from tastegraph.plans.scratch import materialize, materialize_with_totals
 from tastegraph.plans.skew import lookup
 from tastegraph.plans.sparse.kernel import WeightedMean
@@ -61,7 +61,8 @@ def _deeply_filled(targets: DataFrame, candidates: DataFrame, scorer: WeightedMe
     stretches = depths.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_POSITIONS_PER_ROW))))
     positions = F.sequence("first", F.least("depth", F.col("first") + _POSITIONS_PER_ROW - 1))
     wanted = stretches.repartition("id", "first").select("id", F.explode(positions).alias("position"))
-    lowest = with_position(candidates.select(F.col("id").alias("candidate_id")).distinct(), "candidate_id")
+    candidate_ids = candidates.select(F.col("id").alias("candidate_id")).distinct()
+    lowest = with_running_total(candidate_ids, ["candidate_id"], F.lit(1), "position")
     zeros = lookup(wanted, lowest, "position").join(cells, ["id", "candidate_id"], "left_anti")
 
     scored = cells.where(~F.isnan("score")).unionByName(zeros.select("id", "candidate_id", F.lit(0.0).alias("score")))

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from tastegraph.plans.scratch import materialize
 
-# monotonically_increasing_id() counts the rows of a partition in this many low bits.
-_ROW_BITS = 33
-
 
 def top_per_group(rows: DataFrame, group: str, order: list[Column], n: int) -> DataFrame:
     """Keep the first ``n`` rows of each group and number them from 1 in ``rank``.
@@ -24,16 +21,15 @@ def top_per_group(rows: DataFrame, group: str, order: list[Column], n: int) -> D
     return _first_rows(rows, [F.col(group)], order, n)
 
 
-def with_position(rows: DataFrame, key: str) -> DataFrame:
-    """Number all rows from 1 in ``position``, in ascending order of the unique column ``key``."""
-    placed = rows.repartitionByRange(key).sortWithinPartitions(key)
-    placed = materialize(placed.withColumn("_serial", F.monotonically_increasing_id()), "positions")
-    placed = placed.withColumn("_range", F.shiftright("_serial", _ROW_BITS))
+def with_running_total(rows: DataFrame, order: list[str], weight: Column, name: str) -> DataFrame:
+    """Add the sum of ``weight`` over all rows up to each, in the ascending and unambiguous ``order``."""
+    ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranges = materialize(ranges, "ranges")
     # One row per partition, which bounds both the unpartitioned window and the broadcast.
-    sizes = placed.groupBy("_range").count()
-    starts = sizes.select("_range", (F.sum("count").over(Window.orderBy("_range")) - F.col("count")).alias("_start"))
-    position = F.col("_start") + F.col("_serial") % (1 << _ROW_BITS) + 1
-    return placed.join(F.broadcast(starts), "_range").select(*rows.columns, position.alias("position"))
+    totals = ranges.groupBy("_range").agg(F.sum(weight).alias("_total"))
+    starts = totals.select("_range", (F.sum("_total").over(Window.orderBy("_range")) - F.col("_total")).alias("_start"))
+    within = F.sum(weight).over(Window.partitionBy("_range").orderBy(*order))
+    return ranges.join(F.broadcast(starts), "_range").select(*rows.columns, (F.col("_start") + within).alias(name))
 
 
 def _first_rows(rows: DataFrame, group: list[Column], order: list[Column], n: int) -> DataFrame:

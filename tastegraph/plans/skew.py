@@ -14,6 +14,7 @@ SALT = "_salt"
 MIN_HOT_ROWS = 5_000
 MAX_HOT_KEYS = 1_000
 SAMPLES_PER_HOT_KEY = 100
+CACHED_PARTITION_ROWS = 2_000_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -112,10 +113,17 @@ def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
     Yields the function that does the inner join. Only the table is shuffled on each call.
     """
     hot = HotKeys.of(rows, key)
-    placed = hot.salted(rows).repartition(shuffle_partitions(rows.sparkSession), *hot.columns).persist()
+    busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, hot.n_rows // MIN_HOT_ROWS)
+    layout = (max(1, busy_cores, hot.n_rows // CACHED_PARTITION_ROWS), *hot.columns)
+    placed = hot.salted(rows).repartition(*layout).persist()
+
+    def joined_to(table: DataFrame) -> DataFrame:
+        return placed.join(hot.replicated(table).repartition(*layout).hint("shuffle_hash"), hot.columns).drop(SALT)
+
     try:
+        # Only once the cache is filled does the planner know how it is partitioned.
         placed.count()
-        yield lambda table: placed.join(hot.replicated(table).hint("shuffle_hash"), hot.columns).drop(SALT)
+        yield joined_to
     finally:
         placed.unpersist()
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import itertools
 import sys
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import Any, TypeVar
 
@@ -22,7 +22,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # list depends on the order in which tasks happen to add things up.
 BILLION = 1e9
 UNWANTED = -np.inf
-BATCH_ENTRIES = 500_000
+OUTPUT_BATCH_CELLS = 100_000
 
 # What one shared via adds to each of a cell's sums, given the row's and the column's value.
 TERMS = {
@@ -34,7 +34,7 @@ TERMS = {
 
 # Cells by column: "row_id", "col_id", the scorer's sums, and statistics as "row_<name>" and "col_<name>".
 Cells = dict[str, Any]
-Part = TypeVar("Part")
+Ids = TypeVar("Ids")
 
 
 @dataclass(frozen=True)
@@ -85,14 +85,10 @@ class WeightedMean:
 Scorer = Correlation | WeightedMean
 
 
-def invert(batches: Iterable[pa.RecordBatch], longest: int, n_stripes: int) -> Iterator[pa.RecordBatch]:
-    """Regroup vectors by stripe and via, into pieces of via lists with at most ``longest`` entries."""
-    for group in _batched(batches, lambda batch: len(batch["vias"].values)):
-        vectors = pa.Table.from_batches(group)
-        stripes = _stripe_of(vectors["id"].to_numpy(), n_stripes)
-        for stripe in np.unique(stripes):
-            vias, lists = _via_pieces(vectors.filter(stripes == stripe), longest)
-            yield pa.record_batch({"via": vias, "stripe": np.full(vias.size, stripe, np.int32), **lists})
+def stripe_of(ids: Ids, n_stripes: int) -> Ids:
+    """The stripe of each column id, for NumPy arrays and Spark columns alike."""
+    # The prime spreads ids that share a factor with the number of stripes. Spark's remainders can be negative.
+    return (ids % 1021 + 1021) % 1021 % n_stripes
 
 
 def best_cells(
@@ -105,23 +101,23 @@ def best_cells(
     """
     if (tile := _read_tile(batches)) is None:
         return
-    fill = fill[_stripe_of(fill, n_stripes) == tile["stripe"][0].as_py()]
+    fill = fill[stripe_of(fill, n_stripes) == tile["stripe"][0].as_py()]
 
     def ranked(cells: Cells) -> Cells:
-        cols, scores = cells["col_id"], _to_billionths(cells["score"])
-        if fill.size and np.count_nonzero(scores > 0) < n:
-            blank = np.setdiff1d(fill, cols, assume_unique=True)
-            cols, scores = np.concatenate([cols, blank]), np.concatenate([scores, np.zeros(blank.size)])
-        best = _best_places(cols, scores, n)
-        return {"row_id": cells["row_id"], "col_id": cols[best], "score": scores[best] + 0.0}
-
-    for rows in _batched(map(ranked, _multiply(tile, scorer, hub_via)), _n_cells):
-        offsets = np.cumsum([0, *map(_n_cells, rows)], dtype=np.int32)
+        cols, scores = _best(cells["col_id"], cells["score"], n)
+        if fill.size and not (scores.size == n and scores[-1] > 0):
+            blank = np.setdiff1d(fill, cells["col_id"], assume_unique=True)[:n]
+            cols, scores = _best(np.append(cells["col_id"], blank), np.append(cells["score"], np.zeros(blank.size)), n)
+        return {"row_id": cells["row_id"], "col_id": cols, "score": scores}
+
+    for rows in _batched(map(ranked, _multiply(tile, scorer, hub_via))):
+        offsets = np.cumsum([0, *(row["col_id"].size for row in rows)], dtype=np.int32)
         yield pa.record_batch(
             {
                 "id": pa.array([row["row_id"] for row in rows], pa.int64()),
                 "cols": pa.ListArray.from_arrays(offsets, _joined(rows, "col_id")),
-                "scores": pa.ListArray.from_arrays(offsets, _joined(rows, "score")),
+                # Adding zero turns -0.0 into 0.0.
+                "scores": pa.ListArray.from_arrays(offsets, _joined(rows, "score") + 0.0),
             }
         )
 
@@ -130,8 +126,7 @@ def all_cells(batches: Iterable[pa.RecordBatch], scorer: Scorer) -> Iterator[pa.
     """One record per wanted cell, with its score and sums."""
     if (tile := _read_tile(batches)) is None:
         return
-    wanted = (_wanted(cells, scorer) for cells in _multiply(tile, scorer, None))
-    for rows in _batched(wanted, _n_cells):
+    for rows in _batched(_wanted(cells, scorer) for cells in _multiply(tile, scorer, None)):
         yield pa.record_batch({name: _joined(rows, name) for name in rows[0]})
 
 
@@ -142,95 +137,78 @@ def score_cells(batches: Iterable[pa.RecordBatch], scorer: Scorer) -> Iterator[p
         yield pa.record_batch(_wanted(_scored(cells, scorer), scorer))
 
 
-class _ViaLists:
-    """The segments of via lists in a tile, with the columns numbered from 0."""
-
-    def __init__(self, tile: pa.Table) -> None:
-        numbered = pc.list_flatten(tile["col_id"]).dictionary_encode().combine_chunks()
-        self.codes = numbered.indices.to_numpy()
-        self.values = _flattened(tile["col_value"])
-        self.by_code = {"col_id": numbered.dictionary.to_numpy()}
-        for name in tile.drop_columns(["col_id", "col_value"]).column_names:
-            if name.startswith("col_"):
-                self.by_code[name] = np.empty(len(numbered.dictionary))
-                self.by_code[name][self.codes] = _flattened(tile[name])
-
-        is_segment = pc.is_valid(tile["via"]).to_numpy()
-        vias, lengths = tile["via"].drop_null().to_numpy(), _lengths(tile["col_id"])[is_segment]
-        by_via = np.argsort(vias)
-        self._vias, self._lengths, self._starts = vias[by_via], lengths[by_via], (lengths.cumsum() - lengths)[by_via]
-
-    def meet(self, vias: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For every entry in the lists of a row's vias: its column, the row's value and its own value."""
-        first = self._vias.searchsorted(vias, "left")
-        n_segments = self._vias.searchsorted(vias, "right") - first
-        segments = _ranges(first, n_segments)
-        lengths = self._lengths[segments]
-        picks = _ranges(self._starts[segments], lengths)
-        row_values = values.astype(np.float64).repeat(n_segments).repeat(lengths)
-        return self.codes.take(picks).astype(np.intp), row_values, self.values.take(picks).astype(np.float64, copy=False)
-
-
-def _stripe_of(ids: np.ndarray, n_stripes: int) -> np.ndarray:
-    # The prime in between spreads ids that share a factor with the number of stripes.
-    return ids % 1021 % n_stripes
-
-
-def _via_pieces(vectors: pa.Table, longest: int) -> tuple[np.ndarray, dict[str, pa.ListArray]]:
-    """The via of each piece, and the pieces' parallel lists."""
-    vias = _flattened(vectors["vias"])
-    by_via = np.argsort(vias)
-    vias, owners = vias[by_via], np.arange(vectors.num_rows).repeat(_lengths(vectors["vias"]))[by_via]
-    is_start = np.ones(vias.size, bool)
-    is_start[1:] = vias[1:] != vias[:-1]
-    is_start[::longest] = True
-    offsets = np.append(np.flatnonzero(is_start), vias.size).astype(np.int32)
-
-    entries = {"id": vectors["id"].to_numpy()[owners], "value": _flattened(vectors["values"])[by_via]}
-    stats = vectors.drop_columns(["id", "vias", "values"])
-    entries.update((name, stats[name].to_numpy()[owners]) for name in stats.column_names)
-    return vias[is_start], {f"col_{name}": pa.ListArray.from_arrays(offsets, flat) for name, flat in entries.items()}
-
-
-def _read_tile(batches: Iterable[pa.RecordBatch]) -> pa.Table | None:
-    batches = list(batches)
-    return pa.Table.from_batches(batches) if batches else None
+@dataclass(frozen=True)
+class _Entries:
+    """One side of a tile. Its vectors are numbered from 0, and ``labels`` has their ids and statistics."""
+
+    labels: dict[str, np.ndarray]
+    codes: np.ndarray
+    vias: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def unpack(cls, tile: pa.Table, side: str) -> _Entries:
+        """The rows' entries in order of their vector, or the columns' entries in order of their via."""
+        records = tile.filter(pc.equal(tile["is_row"], side == "row"))
+        sizes = _lengths(records["value"])
+
+        def per_entry(flat: np.ndarray, name: str) -> np.ndarray:
+            lengths = _lengths(records[name])
+            return flat if (lengths == sizes).all() else flat.repeat(np.where(lengths == 1, sizes, 1).repeat(lengths))
+
+        numbered = pc.list_flatten(records["id"]).dictionary_encode().combine_chunks()
+        codes, labels = numbered.indices.to_numpy(), {f"{side}_id": numbered.dictionary.to_numpy()}
+        for name in records.drop_columns(["id", "via", "value", "stripe", "is_row"]).column_names:
+            labels[f"{side}_{name}"] = np.empty(len(numbered.dictionary))
+            labels[f"{side}_{name}"][codes] = _flattened(records[name])
+        codes, vias = per_entry(codes, "id"), per_entry(_flattened(records["via"]), "via")
+        order = np.argsort(codes if side == "row" else vias)
+        return cls(labels, codes[order], vias[order], _flattened(records["value"])[order])
 
 
 def _multiply(tile: pa.Table, scorer: Scorer, hub_via: int | None) -> Iterator[Cells]:
     """The scored cells of each row of a tile (Gustavson's row-wise product)."""
-    via_lists = _ViaLists(tile)
-    place_of = np.empty(via_lists.by_code["col_id"].size, np.intp)
+    rows, cols = _Entries.unpack(tile, "row"), _Entries.unpack(tile, "col")
+    list_starts, list_lengths = _find_runs(cols.vias, rows.vias)
+    place_of = np.empty(cols.labels["col_id"].size, np.intp)
+    all_places = np.arange(0)
+
+    for row, (first, end) in enumerate(itertools.pairwise([0, *np.bincount(rows.codes).cumsum().tolist()])):
+        # Line up the lists of the row's vias. Each of their entries makes one product.
+        lengths = list_lengths[first:end]
+        ends = lengths.cumsum()
+        if ends[-1] > all_places.size:
+            all_places = np.arange(ends[-1])
+        places = all_places[: ends[-1]]
+        picks = (list_starts[first:end] - ends + lengths).repeat(lengths) + places
+        codes = cols.codes.take(picks).astype(np.intp)
+        row_values = rows.values[first:end].astype(np.float64).repeat(lengths)
+        col_values = cols.values.take(picks).astype(np.float64, copy=False)
 
-    for cells, vias, values in _row_vectors(tile):
-        codes, row_values, col_values = via_lists.meet(vias, values)
         # Of the products that share a column, one place wins the assignment and collects the sums. That
         # groups them without sorting, and without work for the columns that the row never meets.
-        places = np.arange(codes.size)
         place_of[codes] = places
         collectors = place_of.take(codes)
-        winners = np.flatnonzero(collectors == places)
-
+        (winners,) = (collectors == places).nonzero()
         met = codes.take(winners)
-        cells.update((name, by_code.take(met)) for name, by_code in via_lists.by_code.items())
+
+        cells = {name: labels[row] for name, labels in rows.labels.items()}
+        cells |= {name: labels.take(met) for name, labels in cols.labels.items()}
         for name in scorer.sums:
             summed = np.bincount(collectors, TERMS[name](row_values, col_values))
             cells[name] = summed.take(winners).astype(np.float64, copy=False)
         if hub_via is not None:
-            _add_hub_terms(cells, scorer, values[vias == hub_via])
+            _add_hub_terms(cells, scorer, rows.values[first:end][rows.vias[first:end] == hub_via])
         yield _scored(cells, scorer)
 
 
-def _row_vectors(tile: pa.Table) -> Iterator[tuple[Cells, np.ndarray, np.ndarray]]:
-    """Each row of a tile: its id and statistics, its vias and its values."""
-    own = [name for name in tile.column_names if name not in ("stripe", "via") and not name.startswith("col_")]
-    rows = tile.select(own).filter(pc.is_valid(tile["id"])).sort_by("id")
-    vias, values, lengths = _flattened(rows["vias"]), _flattened(rows["values"]), _lengths(rows["vias"])
-    firsts = np.unique(rows["id"].to_numpy(), return_index=True)[1]
-    bounds = itertools.pairwise([*(lengths.cumsum() - lengths)[firsts].tolist(), vias.size])
-    labels = rows.drop_columns(["vias", "values"]).take(firsts).to_pylist()
-    for label, (start, end) in zip(labels, bounds, strict=True):
-        yield {f"row_{name}": value for name, value in label.items()}, vias[start:end], values[start:end]
+def _find_runs(sorted_vias: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted via starts among the sorted ones, and how often it occurs."""
+    is_start = np.ones(sorted_vias.size + 1, bool)
+    is_start[1:-1] = sorted_vias[1:] != sorted_vias[:-1]
+    starts = np.flatnonzero(is_start).astype(np.int32)
+    run = pc.index_in(wanted, pa.array(sorted_vias[starts[:-1]])).fill_null(starts.size - 1).to_numpy()
+    return starts[run], np.diff(starts, append=starts[-1])[run]
 
 
 def _add_hub_terms(cells: Cells, scorer: Scorer, row_hub_values: np.ndarray) -> None:
@@ -246,46 +224,42 @@ def _scored(cells: Cells, scorer: Scorer) -> Cells:
 
 
 def _wanted(cells: Cells, scorer: Scorer) -> Cells:
-    kept = cells["score"] != UNWANTED
-    return {name: np.broadcast_to(cells[name], kept.shape)[kept] for name in ("row_id", "col_id", "score", *scorer.sums)}
+    (kept,) = (cells["score"] != UNWANTED).nonzero()
+    cells = {**cells, "row_id": np.full(cells["score"].size, cells["row_id"])}
+    return {name: cells[name].take(kept) for name in ("row_id", "col_id", "score", *scorer.sums)}
 
 
-def _to_billionths(scores: np.ndarray) -> np.ndarray:
-    return np.trunc(scores * BILLION + np.copysign(0.5, scores))
+def _best(cols: np.ndarray, scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``n`` best wanted columns and their scores in billionths, best first, ties to the lower column."""
+    cutoff = UNWANTED
+    if scores.size > n:
+        # Negating puts NaN behind every wanted score. A score just below the n-th may round to the same.
+        nth = -np.partition(-scores, n - 1)[n - 1]
+        cutoff = nth - (2 + abs(nth)) / BILLION if np.isfinite(nth) else UNWANTED
+    (close,) = (scores > cutoff).nonzero()
+    cols, scores = cols.take(close), scores.take(close)
+    scores = np.trunc(scores * BILLION + np.copysign(0.5, scores))
+    best = np.lexsort((cols, -scores))[:n]
+    return cols.take(best), scores.take(best)
 
 
-def _best_places(cols: np.ndarray, scores: np.ndarray, n: int) -> np.ndarray:
-    """Where the ``n`` highest wanted scores are, best first, ties to the lower column."""
-    places = np.flatnonzero(scores > UNWANTED)
-    if places.size > n:
-        wanted = scores[places]
-        places = places[wanted >= np.partition(wanted, -n)[-n]]
-    return places[np.lexsort((cols[places], -scores[places]))[:n]]
-
-
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The integer ranges with these starts and lengths, one after another."""
-    shifts = (starts - lengths.cumsum() + lengths).repeat(lengths)
-    shifts += np.arange(shifts.size)
-    return shifts
+def _read_tile(batches: Iterable[pa.RecordBatch]) -> pa.Table | None:
+    batches = list(batches)
+    return pa.Table.from_batches(batches) if batches else None
 
 
-def _batched(parts: Iterable[Part], size_of: Callable[[Part], int]) -> Iterator[list[Part]]:
+def _batched(rows: Iterable[Cells]) -> Iterator[list[Cells]]:
     batch, size = [], 0
-    for part in parts:
-        batch.append(part)
-        size += 1 + size_of(part)
-        if size >= BATCH_ENTRIES:
+    for row in rows:
+        batch.append(row)
+        size += 1 + row["col_id"].size
+        if size >= OUTPUT_BATCH_CELLS:
             yield batch
             batch, size = [], 0
     if batch:
         yield batch
 
 
-def _n_cells(cells: Cells) -> int:
-    return cells["col_id"].size
-
-
 def _joined(rows: list[Cells], name: str) -> np.ndarray:
     return np.concatenate([row[name] for row in rows])
 
@@ -295,4 +269,4 @@ def _flattened(lists: pa.ChunkedArray) -> np.ndarray:
 
 
 def _lengths(lists: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_value_length(lists).to_numpy().astype(np.intp)
+    return pc.list_value_length(lists).to_numpy()

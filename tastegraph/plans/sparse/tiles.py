@@ -1,35 +1,36 @@
 """Cutting a sparse product into tiles of bounded size, one per task.
 
-A tile is a block of rows by a stripe of columns. Usually there is one stripe. Where the column vectors are
-far larger than the rows, a few stripes move less data: they copy the rows instead of the via lists.
+A tile is a block of rows together with the via lists that those rows name. Where the column vectors are
+far larger than the rows, it is cheaper to cut the columns into a few stripes and copy the rows instead.
+
+Entries travel in records of parallel arrays: ``id``, ``via``, ``value`` and the statistics. An array with a
+single element stands for that element throughout its record.
 """
 
 from __future__ import annotations
 
-import functools
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastegraph.plans.ranking import with_running_total
 from tastegraph.plans.scratch import materialize_with_totals
 from tastegraph.plans.skew import HotKeys, lookup
-from tastegraph.plans.sparse import kernel
-from tastegraph.plans.sparse.vectors import count_entries, stats_of, to_links
+from tastegraph.plans.sparse.kernel import stripe_of
+from tastegraph.plans.sparse.vectors import count_entries, stats_of, to_entries, to_links
 
-# Entries of either side that one tile may hold. An entry takes 25 to 60 bytes of worker memory.
+# Entries of either side that one tile may hold. An entry takes 40 to 80 bytes of worker memory.
 TILE_ENTRIES = 8_000_000
 # Below this many entries per tile, another task costs more than it saves.
 MIN_TILE_ENTRIES = 8_000
-# A via list travels in segments of about this many entries, and of less than twice as many.
-SEGMENT_ENTRIES = 4_096
+# Entries per packed record. A longer via list travels as several records.
+RECORD_ENTRIES = 4_096
 # Every stripe visits every row again, so more than this many cost more than they save.
 MAX_STRIPES = 16
-# Copying a row entry to another stripe costs about as much as copying this many entries of a via list.
+# Copying a row entry to another stripe costs about as much as copying this many column entries.
 _ROW_ENTRY_COST = 6
-# Rows are dealt out by hash, so blocks vary in load. Their mean leaves room for that.
-_MEAN_FILL = 0.75
 _MASK_BITS = 64
 
 
@@ -38,18 +39,19 @@ class Tiling:
     """The row vectors with their ``block``, and those that no tile has room for, if any."""
 
     rows: DataFrame
+    row_entries: int
     n_blocks: int
     n_stripes: int = 1
     oversized: DataFrame | None = None
 
 
 def long_via_lists(cols: DataFrame) -> HotKeys:
-    """Count the entries of the column vectors, and find the vias whose lists need several segments."""
-    return HotKeys.of(to_links(cols), "via", most_rows=SEGMENT_ENTRIES)
+    """Count the entries of the column vectors, and find the vias whose lists need several records."""
+    return HotKeys.of(to_links(cols), "via", most_rows=RECORD_ENTRIES)
 
 
 def plan_tiles(rows: DataFrame, cols: DataFrame, via_lists: HotKeys) -> Tiling:
-    """Choose the tiles so that none receives much more than ``TILE_ENTRIES`` entries of either side."""
+    """Choose the tiles so that none receives more than about ``TILE_ENTRIES`` entries of either side."""
     col_entries = max(1, via_lists.n_rows)
     row_entries = col_entries if rows is cols else max(1, count_entries(rows))
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -60,76 +62,102 @@ def plan_tiles(rows: DataFrame, cols: DataFrame, via_lists: HotKeys) -> Tiling:
         cheapest = min(n_tasks, math.sqrt(n_tasks * col_entries / (_ROW_ENTRY_COST * row_entries)))
         doublings = max(round(math.log2(cheapest)), math.ceil(math.log2(col_entries / TILE_ENTRIES)))
         n_stripes = min(MAX_STRIPES, 2**doublings)
-    if col_entries > n_stripes * TILE_ENTRIES:
-        return _plan_by_load(rows, cols, n_tasks)
-    # Even all via lists of a stripe fit into a tile, so the rows can be dealt out without looking at them.
-    n_blocks = math.ceil(max(n_tasks / n_stripes, row_entries / TILE_ENTRIES))
-    return Tiling(_dealt(rows, n_blocks), n_blocks, n_stripes)
+    if col_entries > n_stripes * TILE_ENTRIES or (row_entries > TILE_ENTRIES and _longest(rows) > TILE_ENTRIES):
+        return _plan_by_load(rows, cols, row_entries, n_tasks)
+
+    # Any one row fits into a tile, and so do all columns of a stripe, so the rows can be dealt out blindly.
+    blocks_per_wave = math.ceil(n_tasks / n_stripes)
+    n_blocks = blocks_per_wave * math.ceil(row_entries / TILE_ENTRIES / blocks_per_wave)
+    block = F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int")
+    return Tiling(rows.withColumn("block", block), row_entries, n_blocks, n_stripes)
 
 
 def gather_tiles(tiling: Tiling, cols: DataFrame, via_lists: HotKeys) -> DataFrame:
-    """One partition per tile, holding its row vectors and one copy of each via list that they name."""
-    lists = _list_columns(cols)
-    segments = (
-        _segments(cols, via_lists, tiling.n_stripes)
-        .join(via_lists.replicated(_routes(tiling.rows)), via_lists.columns)
-        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(min(tiling.n_blocks, _MASK_BITS) - 1))))
-        .where(F.getbit("mask", "bit") == 1)
-        .select((F.col("first_block") + F.col("bit")).alias("block"), "stripe", "via", *lists)
-    )
-    rows = tiling.rows.withColumn("stripe", F.explode(F.sequence(F.lit(0), F.lit(tiling.n_stripes - 1))))
-    # Each side gets the other's arrays as empty ones: Spark converts long runs of null arrays to Arrow very slowly.
-    rows = rows.withColumns(dict.fromkeys(lists, F.array()))
-    segments = segments.withColumns(dict.fromkeys(["vias", "values"], F.array()))
+    """One partition per tile, holding records with their ``stripe`` and whether they belong to a row (``is_row``)."""
+    if tiling.n_stripes == 1:
+        row_records, col_records = _as_records(tiling.rows), _routed_via_lists(tiling, cols, via_lists)
+        col_records = col_records.withColumn("stripe", F.lit(0))
+    else:
+        row_records = _packed_rows(tiling)
+        stripe = stripe_of(F.col("id")[0], tiling.n_stripes).cast("int")
+        col_records = _as_records(cols).withColumn("stripe", stripe).withColumn("block", _each_below(tiling.n_blocks))
+    row_records = row_records.withColumn("stripe", _each_below(tiling.n_stripes))
+    records = row_records.withColumn("is_row", F.lit(True)).unionByName(col_records.withColumn("is_row", F.lit(False)))
     tile = F.col("block") * tiling.n_stripes + F.col("stripe")
-    both_sides = rows.unionByName(segments, allowMissingColumns=True)
-    return both_sides.repartitionById(tiling.n_blocks * tiling.n_stripes, tile).drop("block")
+    return records.repartitionById(tiling.n_blocks * tiling.n_stripes, tile).drop("block")
+
+
+def _longest(vectors: DataFrame) -> int:
+    return vectors.groupBy("id").agg(F.sum(F.size("vias")).alias("length")).agg(F.max("length")).first()[0]
+
 
+def _plan_by_load(rows: DataFrame, cols: DataFrame, row_entries: int, n_tasks: int) -> Tiling:
+    """Fill the blocks by what each row brings into a tile: its own entries, and those of its vias' lists.
 
-def _plan_by_load(rows: DataFrame, cols: DataFrame, n_tasks: int) -> Tiling:
-    """Size the blocks by what their rows bring into a tile: their own entries, and those of their vias' lists."""
-    lengths = to_links(cols).groupBy("via").agg(F.count("*").alias("length"))
-    links = lookup(to_links(rows), lengths, "via", "left")
-    is_oversized = F.col("load") > TILE_ENTRIES // 2
+    Rows are lined up by a min-hash of their vias, weighted by list length. Those that need the same long
+    lists thus tend to share a block, which then receives the lists only once.
+    """
+    lengths = to_links(cols).groupBy("via").count()
+    load = F.coalesce("count", F.lit(0)) + 1
+    draw = -F.log(F.xxhash64("via") / 2.0**64 + 0.5) / load
+    is_oversized = F.col("load") > TILE_ENTRIES // 4
     loads, totals = materialize_with_totals(
-        links.groupBy("id").agg(F.sum(F.coalesce("length", F.lit(0)) + 1).alias("load")),
+        lookup(to_links(rows), lengths, "via", "left").groupBy("id").agg(F.sum(load).alias("load"), F.min(draw).alias("draw")),
         "row-loads",
         load=F.sum(F.when(~is_oversized, F.col("load"))),
         n_oversized=F.count_if(is_oversized),
     )
-    n_blocks = max(n_tasks, math.ceil((totals["load"] or 0) / (_MEAN_FILL * TILE_ENTRIES)))
-    if not totals["n_oversized"]:
-        return Tiling(_dealt(rows, n_blocks), n_blocks)
-    oversized = loads.where(is_oversized).select("id")
-    fitting = lookup(rows, oversized, "id", "left_anti")
-    return Tiling(_dealt(fitting, n_blocks), n_blocks, oversized=lookup(rows, oversized, "id", "left_semi"))
-
+    # A row joins the block in which its load ends, so a block can exceed its share by less than one row.
+    total_load = totals["load"] or 1
+    share = min(TILE_ENTRIES * 3 // 4, math.ceil(total_load / n_tasks))
+    lined_up = with_running_total(loads.where(~is_oversized), ["draw", "id"], F.col("load"), "so_far")
+    blocks = lined_up.select("id", F.floor((F.col("so_far") - 1) / share).cast("int").alias("block"))
+    oversized = lookup(rows, loads.where(is_oversized).select("id"), "id", "left_semi") if totals["n_oversized"] else None
+    return Tiling(lookup(rows, blocks, "id"), row_entries, math.ceil(total_load / share), oversized=oversized)
+
+
+def _as_records(vectors: DataFrame) -> DataFrame:
+    constants = [name for name in ("id", *stats_of(vectors)) if name != "block"]
+    records = vectors.withColumns({name: F.array(name) for name in constants})
+    return records.withColumnsRenamed({"vias": "via", "values": "value"})
+
+
+def _packed_rows(tiling: Tiling) -> DataFrame:
+    """The entries of each block in a few long records, which are cheap to copy."""
+    entries = to_entries(tiling.rows)
+    record = F.pmod(F.xxhash64("id", "via"), F.lit(math.ceil(tiling.row_entries / tiling.n_blocks / RECORD_ENTRIES)))
+    fields = [name for name in entries.columns if name != "block"]
+    packed = entries.groupBy("block", record).agg(F.collect_list(F.struct(*fields)).alias("entries"))
+    return packed.select("block", *(f"entries.{name}" for name in fields))
+
+
+def _routed_via_lists(tiling: Tiling, cols: DataFrame, via_lists: HotKeys) -> DataFrame:
+    """One copy of each via list for every block that names the via."""
+    entries = to_entries(cols)
+    fields = [name for name in entries.columns if name != "via"]
+    place = F.row_number().over(Window.partitionBy(*via_lists.columns).orderBy("id")) - 1
+    lists = (
+        via_lists.salted(entries)
+        .withColumn("record", F.floor(place / RECORD_ENTRIES))
+        .groupBy(*via_lists.columns, "record")
+        .agg(F.collect_list(F.struct(*fields)).alias("entries"))
+    )
 
-def _dealt(rows: DataFrame, n_blocks: int) -> DataFrame:
-    return rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int"))
+    # The blocks that need a via are kept as bit masks, which aggregate map-side.
+    bit = F.col("block") % _MASK_BITS
+    routes = (
+        tiling.rows.select("block", F.explode("vias").alias("via"))
+        .groupBy("via", (F.col("block") - bit).alias("first_block"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("mask"))
+    )
+    return (
+        lists.select(*via_lists.columns, *(f"entries.{name}" for name in fields))
+        .join(via_lists.replicated(routes), via_lists.columns)
+        .withColumn("bit", _each_below(min(tiling.n_blocks, _MASK_BITS)))
+        .where(F.getbit("mask", "bit") == 1)
+        .select((F.col("first_block") + F.col("bit")).alias("block"), F.array("via").alias("via"), *fields)
+    )
 
 
-def _routes(rows: DataFrame) -> DataFrame:
-    """The blocks that need each via, as a bit ``mask`` over the blocks from ``first_block`` on."""
-    bit = F.col("block") % _MASK_BITS
-    needs = rows.select("block", F.explode("vias").alias("via"))
-    mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
-    return needs.groupBy("via", (F.col("block") - bit).alias("first_block")).agg(mask.alias("mask"))
-
-
-def _segments(cols: DataFrame, via_lists: HotKeys, n_stripes: int) -> DataFrame:
-    """Invert the column vectors into via lists: first within each task, then across tasks."""
-    lists = _list_columns(cols)
-    schema = ", ".join(["via long, stripe int", *(f"{name} {kind}" for name, kind in lists.items())])
-    pieces = cols.mapInArrow(functools.partial(kernel.invert, longest=SEGMENT_ENTRIES, n_stripes=n_stripes), schema)
-    group = [*via_lists.columns, "stripe"]
-    so_far = Window.partitionBy(*group).orderBy(F.col("col_id")[0]).rowsBetween(Window.unboundedPreceding, 0)
-    segment = F.floor(F.sum(F.size("col_id")).over(so_far) / SEGMENT_ENTRIES)
-    merged = [F.flatten(F.collect_list(name)).alias(name) for name in lists]
-    return via_lists.salted(pieces).withColumn("segment", segment).groupBy(*group, "segment").agg(*merged)
-
-
-def _list_columns(cols: DataFrame) -> dict[str, str]:
-    """The parallel arrays of a via list, with their types."""
-    stats = {f"col_{name}": "array<double>" for name in stats_of(cols)}
-    return {"col_id": "array<long>", "col_value": cols.schema["values"].dataType.simpleString(), **stats}
+def _each_below(n: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))

@@ -54,7 +54,7 @@ def as_if_large(set_conf, monkeypatch):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
     monkeypatch.setattr(tiles, "TILE_ENTRIES", 600)
-    monkeypatch.setattr(tiles, "SEGMENT_ENTRIES", 16)
+    monkeypatch.setattr(tiles, "RECORD_ENTRIES", 16)
     monkeypatch.setattr(evidence, "SHORT_PROFILE", 8)
     monkeypatch.setattr(top_lists, "SPARE_FILL", 1)
     monkeypatch.setattr(search, "MIN_CELL_SIZE", 8)

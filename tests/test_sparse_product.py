@@ -47,11 +47,11 @@ def test_no_tile_grows_with_a_hot_key(spark):
     tiling = tiles.plan_tiles(vectors, vectors, via_lists)
     assert rows_of(tiling.oversized.select("id").distinct()) == [(HIT_ITEM,)]
     received = tiles.gather_tiles(tiling, vectors, via_lists).groupBy(F.spark_partition_id())
-    assert max(n for _, n in received.agg(F.sum(F.size("vias") + F.size("col_id"))).collect()) <= tiles.TILE_ENTRIES
+    assert max(n for _, n in received.agg(F.sum(F.size("value"))).collect()) <= tiles.TILE_ENTRIES
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_long_via_list_travels_in_short_segments_to_many_blocks(spark, monkeypatch):
+def test_a_long_via_list_travels_in_short_records_to_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(tiles, "TILE_ENTRIES", 1300)
     crowded = fans_of_one_hit() | {(1000 + user, 1000 + user // 2): 3.0 for user in range(900)}
     ratings = ratings_frame(spark, crowded)
@@ -59,8 +59,8 @@ def test_a_long_via_list_travels_in_short_segments_to_many_blocks(spark, monkeyp
     via_lists = tiles.long_via_lists(vectors)
     tiling = tiles.plan_tiles(vectors, vectors, via_lists)
     assert tiling.n_blocks > 64
-    longest = tiles.gather_tiles(tiling, vectors, via_lists).agg(F.max(F.size("col_id"))).first()[0]
-    assert longest < 2 * tiles.SEGMENT_ENTRIES
+    longest = tiles.gather_tiles(tiling, vectors, via_lists).agg(F.max(F.size("value"))).first()[0]
+    assert longest <= tiles.RECORD_ENTRIES
     lists = nearest_neighbors(ratings, Kind.USER, 3)
     assert brute_force.entries_by_id(lists) == brute_force.neighbors(crowded, Kind.USER, 3)
 
