@@ -22,10 +22,10 @@ from tastegraph.plans.skew import HotKeys, lookup
 from tastegraph.plans.sparse.kernel import Correlation, Scorer
 from tastegraph.plans.sparse.vectors import stats_of
 
-# A hub has at least this many columns, and causes this many products per entry of the operands.
-# Below either, pairing everything is cheaper than the shortcut.
-MIN_HUB_COLUMNS = 8_000
-MIN_HUB_PRODUCTS_PER_ENTRY = 100
+# A hub causes at least this many products, and this many per entry of the operands. Below either, pairing
+# everything is cheaper than the shortcut.
+MIN_HUB_PRODUCTS = 50_000_000
+MIN_HUB_PRODUCTS_PER_ENTRY = 30
 # For lists of n, the hub keeps 2n columns and this many more.
 SPARE_LEADERS = 256
 # Covers the last bits in which a ceiling may differ from a score that the kernel computes another way.
@@ -49,14 +49,14 @@ class Hub:
     lowest_offset: float
 
     @classmethod
-    def find(cls, rows: DataFrame, cols: DataFrame, via_lists: HotKeys, scorer: Scorer, n: int) -> Hub | None:
-        """The via with the longest list, if that is long enough to be worth the shortcut for lists of ``n``."""
+    def find(cls, cols: DataFrame, row_vias: HotKeys, col_vias: HotKeys, scorer: Scorer, n: int) -> Hub | None:
+        """The via that causes the most products, if they are enough to be worth the shortcut for lists of ``n``."""
         n_leaders = 2 * n + SPARE_LEADERS
-        via = max(via_lists.counts, key=via_lists.counts.get, default=None)
-        if via is None or via_lists.counts[via] < max(MIN_HUB_COLUMNS, 2 * n_leaders):
-            return None
-        hub_rows, row_entries = rows.agg(F.count_if(F.array_contains("vias", via)), F.sum(F.size("vias"))).first()
-        if hub_rows * via_lists.counts[via] <= MIN_HUB_PRODUCTS_PER_ENTRY * ((row_entries or 0) + via_lists.n_rows):
+        long_lists = {via: length for via, length in col_vias.counts.items() if length > 2 * n_leaders}
+        products = {via: length * row_vias.counts.get(via, 0) for via, length in long_lists.items()}
+        via = max(products, key=products.get, default=None)
+        enough = max(MIN_HUB_PRODUCTS, MIN_HUB_PRODUCTS_PER_ENTRY * (row_vias.n_rows + col_vias.n_rows))
+        if via is None or products[via] < enough:
             return None
         priority = F.nanvl(_priority(scorer), F.lit(-math.inf))
         entries = materialize(_entries_at(cols, via).withColumn("priority", priority), "hub")
@@ -68,8 +68,8 @@ class Hub:
         ).first()
         return cls(via, scorer, entries, best_left_out.priority, best_left_out.id, next_priority, lowest_offset)
 
-    def shorten(self, cols: DataFrame) -> DataFrame:
-        """The column vectors, with the hub entry of all but the leaders moved into their statistics."""
+    def shorten(self, rows: DataFrame, cols: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Move the hub entry of all columns but the leaders into two new statistics, which the rows get as zeros."""
         is_behind = (F.col("priority") < self.priority) | (
             (F.col("priority") == self.priority) & (F.col("id") >= self.first_id)
         )
@@ -82,12 +82,9 @@ class Hub:
             rest = F.concat(F.slice(name, 1, place - 1), F.slice(name, place + 1, F.size(name)))
             return F.when(F.col("left_out").isNotNull() & (place > 0), rest).otherwise(F.col(name))
 
-        return lookup(cols, left_out, "id", "left").withColumns(
-            {
-                **{name: without_hub(name) for name in ("vias", "values")},
-                **{name: F.coalesce(name, F.lit(0.0)) for name in ("hub_value", "left_out")},
-            }
-        )
+        shortened = lookup(cols, left_out, "id", "left").withColumns({name: without_hub(name) for name in ("vias", "values")})
+        zeros = dict.fromkeys(("hub_value", "left_out"), F.lit(0.0))
+        return rows.withColumns(zeros), shortened.withColumns({name: F.coalesce(name, zero) for name, zero in zeros.items()})
 
     def rows_in_doubt(self, rows: DataFrame, lists: DataFrame, n: int) -> DataFrame:
         """The ``id`` of each row whose list a column that was left out might have entered."""

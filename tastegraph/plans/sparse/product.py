@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.functions.numeric import to_billionths
+from tastegraph.plans.parallel import side_by_side
 from tastegraph.plans.ranking import top_per_group
 from tastegraph.plans.scratch import materialize, materialize_with_totals
 from tastegraph.plans.skew import HotKeys, lookup
 from tastegraph.plans.sparse import kernel
 from tastegraph.plans.sparse.hub import Hub
 from tastegraph.plans.sparse.kernel import Scorer
-from tastegraph.plans.sparse.tiles import gather_tiles, long_via_lists, plan_tiles
+from tastegraph.plans.sparse.tiles import count_vias, gather_tiles, plan_tiles
 from tastegraph.plans.sparse.vectors import to_entries
 
 _LISTS_SCHEMA = "id long, cols array<long>, scores array<double>"
@@ -24,13 +25,13 @@ _LISTS_SCHEMA = "id long, cols array<long>, scores array<double>"
 
 def all_cells(rows: DataFrame, cols: DataFrame, scorer: Scorer) -> DataFrame:
     """Every cell that the scorer wants: ``row_id``, ``col_id``, ``score`` and the scorer's sums."""
-    via_lists = long_via_lists(cols)
-    tiling = plan_tiles(rows, cols, via_lists)
+    row_vias, col_vias = _count_both(rows, cols)
+    tiling = plan_tiles(rows, cols, row_vias, col_vias)
     multiply = functools.partial(kernel.all_cells, scorer=scorer)
-    cells = gather_tiles(tiling, cols, via_lists).mapInArrow(multiply, _cells_schema(scorer))
+    cells = gather_tiles(tiling, cols, col_vias).mapInArrow(multiply, _cells_schema(scorer))
     if tiling.oversized is None:
         return cells
-    return cells.unionByName(_joined_cells(tiling.oversized, cols, via_lists, scorer))
+    return cells.unionByName(_joined_cells(tiling.oversized, cols, col_vias, scorer))
 
 
 def best_cells(rows: DataFrame, cols: DataFrame, scorer: Scorer, n: int, fill: Sequence[int] = ()) -> DataFrame:
@@ -42,11 +43,11 @@ def best_cells(rows: DataFrame, cols: DataFrame, scorer: Scorer, n: int, fill: S
     """
     if n < 1:
         raise ValueError(f"A list needs room for at least one entry, not {n}")
-    via_lists = long_via_lists(cols)
+    row_vias, col_vias = _count_both(rows, cols)
 
     def lists_of(some_rows: DataFrame, hub: Hub | None) -> DataFrame:
-        tiled_cols = hub.shorten(cols) if hub else cols
-        tiling = plan_tiles(some_rows, tiled_cols, via_lists)
+        tiled_rows, tiled_cols = hub.shorten(some_rows, cols) if hub else (some_rows, cols)
+        tiling = plan_tiles(tiled_rows, tiled_cols, row_vias, col_vias)
         multiply = functools.partial(
             kernel.best_cells,
             scorer=scorer,
@@ -55,14 +56,14 @@ def best_cells(rows: DataFrame, cols: DataFrame, scorer: Scorer, n: int, fill: S
             n_stripes=tiling.n_stripes,
             hub_via=hub.via if hub else None,
         )
-        lists = gather_tiles(tiling, tiled_cols, via_lists).mapInArrow(multiply, _LISTS_SCHEMA)
+        lists = gather_tiles(tiling, tiled_cols, col_vias).mapInArrow(multiply, _LISTS_SCHEMA)
         lists = (_merged(lists, n) if tiling.n_stripes > 1 else lists).withColumn("filled", F.lit(True))
         if tiling.oversized is None:
             return lists
-        joined = _joined_lists(tiling.oversized, cols, via_lists, scorer, n)
+        joined = _joined_lists(tiling.oversized, cols, col_vias, scorer, n)
         return lists.unionByName(joined.withColumn("filled", F.lit(False)))
 
-    hub = Hub.find(rows, cols, via_lists, scorer, n)
+    hub = Hub.find(cols, row_vias, col_vias, scorer, n)
     if hub is None:
         return lists_of(rows, None)
     lists = materialize(lists_of(rows, hub), "lists-past-hub")
@@ -73,6 +74,10 @@ def best_cells(rows: DataFrame, cols: DataFrame, scorer: Scorer, n: int, fill: S
     return lists.join(in_doubt, "id", "left_anti").unionByName(redone)
 
 
+def _count_both(rows: DataFrame, cols: DataFrame) -> list[HotKeys]:
+    return 2 * [count_vias(cols)] if rows is cols else side_by_side(rows.sparkSession, count_vias, [rows, cols])
+
+
 def _merged(partial_lists: DataFrame, n: int) -> DataFrame:
     """One list per row, from a bounded number of partial ones."""
     entries = F.flatten(F.collect_list(F.arrays_zip("scores", "cols")))
@@ -81,22 +86,22 @@ def _merged(partial_lists: DataFrame, n: int) -> DataFrame:
     return partial_lists.groupBy("id").agg(best.alias("best")).select("id", "best.cols", "best.scores")
 
 
-def _joined_cells(rows: DataFrame, cols: DataFrame, via_lists: HotKeys, scorer: Scorer) -> DataFrame:
+def _joined_cells(rows: DataFrame, cols: DataFrame, col_vias: HotKeys, scorer: Scorer) -> DataFrame:
     """The cells of rows too large for a tile, by a join and an aggregate that spread each over all tasks."""
 
     def entries(vectors: DataFrame, side: str) -> DataFrame:
         flat = to_entries(vectors).withColumn("value", F.col("value").cast("double"))
         return flat.withColumnsRenamed({name: f"{side}_{name}" for name in flat.columns if name != "via"})
 
-    products = via_lists.join(entries(cols, "col"), entries(rows, "row"))
+    products = col_vias.join(entries(cols, "col"), entries(rows, "row"))
     labels = [name for name in products.columns if name not in ("via", "row_value", "col_value")]
     sums = [F.sum(kernel.TERMS[name](F.col("row_value"), F.col("col_value"))).alias(name) for name in scorer.sums]
     score = functools.partial(kernel.score_cells, scorer=scorer)
     return products.groupBy(*labels).agg(*sums).mapInArrow(score, _cells_schema(scorer))
 
 
-def _joined_lists(rows: DataFrame, cols: DataFrame, via_lists: HotKeys, scorer: Scorer, n: int) -> DataFrame:
-    cells = _joined_cells(rows, cols, via_lists, scorer).where(~F.isnan("score"))
+def _joined_lists(rows: DataFrame, cols: DataFrame, col_vias: HotKeys, scorer: Scorer, n: int) -> DataFrame:
+    cells = _joined_cells(rows, cols, col_vias, scorer).where(~F.isnan("score"))
     cells = cells.select(F.col("row_id").alias("id"), "col_id", to_billionths(F.col("score")).alias("score"))
     best = top_per_group(cells, "id", [F.desc("score"), F.asc("col_id")], n)
     singles = best.select("id", F.array("col_id").alias("cols"), F.array("score").alias("scores"))

@@ -19,7 +19,7 @@ from tastegraph.plans.ranking import with_running_total
 from tastegraph.plans.scratch import materialize_with_totals
 from tastegraph.plans.skew import HotKeys, lookup
 from tastegraph.plans.sparse.kernel import stripe_of
-from tastegraph.plans.sparse.vectors import count_entries, stats_of, to_entries, to_links
+from tastegraph.plans.sparse.vectors import stats_of, to_entries, to_links
 
 # Entries of either side that one tile may hold. An entry takes 40 to 80 bytes of worker memory.
 TILE_ENTRIES = 8_000_000
@@ -45,15 +45,14 @@ class Tiling:
     oversized: DataFrame | None = None
 
 
-def long_via_lists(cols: DataFrame) -> HotKeys:
-    """Count the entries of the column vectors, and find the vias whose lists need several records."""
-    return HotKeys.of(to_links(cols), "via", most_rows=RECORD_ENTRIES)
+def count_vias(vectors: DataFrame) -> HotKeys:
+    """Estimate the entries of some vectors, in all and for the vias with the longest lists."""
+    return HotKeys.of(to_links(vectors), "via", most_rows=RECORD_ENTRIES)
 
 
-def plan_tiles(rows: DataFrame, cols: DataFrame, via_lists: HotKeys) -> Tiling:
+def plan_tiles(rows: DataFrame, cols: DataFrame, row_vias: HotKeys, col_vias: HotKeys) -> Tiling:
     """Choose the tiles so that none receives more than about ``TILE_ENTRIES`` entries of either side."""
-    col_entries = max(1, via_lists.n_rows)
-    row_entries = col_entries if rows is cols else max(1, count_entries(rows))
+    row_entries, col_entries = max(1, row_vias.n_rows), max(1, col_vias.n_rows)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(1, min(cores, (row_entries + col_entries) // MIN_TILE_ENTRIES))
 
@@ -72,10 +71,10 @@ def plan_tiles(rows: DataFrame, cols: DataFrame, via_lists: HotKeys) -> Tiling:
     return Tiling(rows.withColumn("block", block), row_entries, n_blocks, n_stripes)
 
 
-def gather_tiles(tiling: Tiling, cols: DataFrame, via_lists: HotKeys) -> DataFrame:
+def gather_tiles(tiling: Tiling, cols: DataFrame, col_vias: HotKeys) -> DataFrame:
     """One partition per tile, holding records with their ``stripe`` and whether they belong to a row (``is_row``)."""
     if tiling.n_stripes == 1:
-        row_records, col_records = _as_records(tiling.rows), _routed_via_lists(tiling, cols, via_lists)
+        row_records, col_records = _as_records(tiling.rows), _routed_via_lists(tiling, cols, col_vias)
         col_records = col_records.withColumn("stripe", F.lit(0))
     else:
         row_records = _packed_rows(tiling)
@@ -131,15 +130,15 @@ def _packed_rows(tiling: Tiling) -> DataFrame:
     return packed.select("block", *(f"entries.{name}" for name in fields))
 
 
-def _routed_via_lists(tiling: Tiling, cols: DataFrame, via_lists: HotKeys) -> DataFrame:
+def _routed_via_lists(tiling: Tiling, cols: DataFrame, col_vias: HotKeys) -> DataFrame:
     """One copy of each via list for every block that names the via."""
     entries = to_entries(cols)
     fields = [name for name in entries.columns if name != "via"]
-    place = F.row_number().over(Window.partitionBy(*via_lists.columns).orderBy("id")) - 1
+    place = F.row_number().over(Window.partitionBy(*col_vias.columns).orderBy("id")) - 1
     lists = (
-        via_lists.salted(entries)
+        col_vias.salted(entries)
         .withColumn("record", F.floor(place / RECORD_ENTRIES))
-        .groupBy(*via_lists.columns, "record")
+        .groupBy(*col_vias.columns, "record")
         .agg(F.collect_list(F.struct(*fields)).alias("entries"))
     )
 
@@ -151,8 +150,8 @@ def _routed_via_lists(tiling: Tiling, cols: DataFrame, via_lists: HotKeys) -> Da
         .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("mask"))
     )
     return (
-        lists.select(*via_lists.columns, *(f"entries.{name}" for name in fields))
-        .join(via_lists.replicated(routes), via_lists.columns)
+        lists.select(*col_vias.columns, *(f"entries.{name}" for name in fields))
+        .join(col_vias.replicated(routes), col_vias.columns)
         .withColumn("bit", _each_below(min(tiling.n_blocks, _MASK_BITS)))
         .where(F.getbit("mask", "bit") == 1)
         .select((F.col("first_block") + F.col("bit")).alias("block"), F.array("via").alias("via"), *fields)

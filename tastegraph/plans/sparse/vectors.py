@@ -25,11 +25,6 @@ def to_links(vectors: DataFrame) -> DataFrame:
     return vectors.select("id", F.explode("vias").alias("via"))
 
 
-def count_entries(vectors: DataFrame) -> int:
-    """The number of entries in all the vectors."""
-    return vectors.agg(F.sum(F.size("vias"))).first()[0] or 0
-
-
 def stats_of(vectors: DataFrame) -> list[str]:
     """The names of the statistics."""
     return [name for name in vectors.columns if name not in ("id", "vias", "values")]

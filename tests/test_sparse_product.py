@@ -18,7 +18,7 @@ from tests.samples import HIT_ITEM, odd_ratings, ratings_frame, rows_of, transpo
 def doubts(monkeypatch):
     """Treat the longest via list as a hub. Collects the number of rows in doubt each time that happens."""
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
-    monkeypatch.setattr(hub, "MIN_HUB_COLUMNS", 1)
+    monkeypatch.setattr(hub, "MIN_HUB_PRODUCTS", 1)
     monkeypatch.setattr(hub, "MIN_HUB_PRODUCTS_PER_ENTRY", 0)
     monkeypatch.setattr(hub, "SPARE_LEADERS", 2)
     counts, rows_in_doubt = [], hub.Hub.rows_in_doubt
@@ -43,10 +43,10 @@ def fans_of_one_hit(n_users=300):
 def test_no_tile_grows_with_a_hot_key(spark):
     ratings = fans_of_one_hit() | {(user, 200 + user % 20): 1.0 for user in range(300)}
     vectors = from_entries(Kind.ITEM.orient(ratings_frame(spark, ratings)), "rating")
-    via_lists = tiles.long_via_lists(vectors)
-    tiling = tiles.plan_tiles(vectors, vectors, via_lists)
+    vias = tiles.count_vias(vectors)
+    tiling = tiles.plan_tiles(vectors, vectors, vias, vias)
     assert rows_of(tiling.oversized.select("id").distinct()) == [(HIT_ITEM,)]
-    received = tiles.gather_tiles(tiling, vectors, via_lists).groupBy(F.spark_partition_id())
+    received = tiles.gather_tiles(tiling, vectors, vias).groupBy(F.spark_partition_id())
     assert max(n for _, n in received.agg(F.sum(F.size("value"))).collect()) <= tiles.TILE_ENTRIES
 
 
@@ -56,10 +56,10 @@ def test_a_long_via_list_travels_in_short_records_to_many_blocks(spark, monkeypa
     crowded = fans_of_one_hit() | {(1000 + user, 1000 + user // 2): 3.0 for user in range(900)}
     ratings = ratings_frame(spark, crowded)
     vectors = from_entries(Kind.USER.orient(ratings), "rating")
-    via_lists = tiles.long_via_lists(vectors)
-    tiling = tiles.plan_tiles(vectors, vectors, via_lists)
+    vias = tiles.count_vias(vectors)
+    tiling = tiles.plan_tiles(vectors, vectors, vias, vias)
     assert tiling.n_blocks > 64
-    longest = tiles.gather_tiles(tiling, vectors, via_lists).agg(F.max(F.size("value"))).first()[0]
+    longest = tiles.gather_tiles(tiling, vectors, vias).agg(F.max(F.size("value"))).first()[0]
     assert longest <= tiles.RECORD_ENTRIES
     lists = nearest_neighbors(ratings, Kind.USER, 3)
     assert brute_force.entries_by_id(lists) == brute_force.neighbors(crowded, Kind.USER, 3)
@@ -73,7 +73,7 @@ def test_stripes_give_the_same_lists(spark, monkeypatch, exclude_seen):
     monkeypatch.setattr(tiles, "TILE_ENTRIES", 700)
     neighbors = model.neighbor_lists.toDF("id", "vias", "values")
     profiles = from_entries(Kind.ITEM.orient(model.ratings), "rating")
-    assert tiles.plan_tiles(profiles, neighbors, tiles.long_via_lists(neighbors)).n_stripes == 4
+    assert tiles.plan_tiles(profiles, neighbors, tiles.count_vias(profiles), tiles.count_vias(neighbors)).n_stripes == 4
 
     scores = brute_force.scores(ratings, Kind.USER, 45, exclude_seen)
     assert rows_of(model.recommend_users(6, exclude_seen=exclude_seen)) == brute_force.top_lists(scores, Kind.ITEM, 6)
