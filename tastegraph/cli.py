@@ -109,8 +109,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tastegraph", description="Collaborative filtering on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add_command(name: str, run: Callable, summary: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=summary, description=summary, parents=parents)
+    def add_command(name: str, run: Callable, text: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=text, description=text, parents=parents)
         command.set_defaults(run=run)
         return command
 

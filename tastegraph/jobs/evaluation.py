@@ -43,7 +43,7 @@ def predictions_vs_actuals(spark: SparkSession, data_dir: str, k: int = DEFAULT_
     """Put both models' scores beside the validation ratings."""
     splits = _splits(spark, data_dir)
     scored = for_both_kinds(
-        spark, lambda kind: NeighborhoodModel.train(splits.train, kind, k).score_pairs(splits.validation)
+        spark, lambda kind: NeighborhoodModel.for_one_use(splits.train, kind, k).score_pairs(splits.validation)
     )
     return scored.selectExpr("kind", *PAIR, "rating AS actual", "score").dropna()
 
@@ -51,14 +51,16 @@ def predictions_vs_actuals(spark: SparkSession, data_dir: str, k: int = DEFAULT_
 def compare_models(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Compare the item-based and the user-based model by their test error."""
     splits = _splits(spark, data_dir)
-    return for_both_kinds(spark, lambda kind: holdout_error(NeighborhoodModel.train(splits.train, kind, k), splits.test))
+    return for_both_kinds(
+        spark, lambda kind: holdout_error(NeighborhoodModel.for_one_use(splits.train, kind, k), splits.test)
+    )
 
 
 def rmse(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
-    """Measure the item-based model out of time: trained on the whole log, tested on the new pairs of the next delivery."""
+    """Measure the item-based model out of time: trained on the whole log, tested on the next delivery's new pairs."""
     ratings = prepare_ratings(read_table(spark, data_dir, "ratings"))
     later = unique_ratings(read_table(spark, data_dir, "new_ratings")).join(ratings, PAIR, "left_anti")
-    return holdout_error(NeighborhoodModel.train(ratings, Kind.ITEM, k), later)
+    return holdout_error(NeighborhoodModel.for_one_use(ratings, Kind.ITEM, k), later)
 
 
 def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +75,7 @@ def select_k_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show at each neighbourhood size how many validation pairs are dropped, score 0 for want of evidence, or have some."""
+    """Show at each neighbourhood size how many validation pairs are dropped, have no evidence, or have some."""
     splits = _splits(spark, data_dir)
     return coverage_by_k(splits.train, splits.validation)
 
@@ -86,13 +88,14 @@ def knn_cross_validation(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
 def rmse_by_user_activity(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Break the user-based model's test error down by how much it knew about the user."""
     splits = _splits(spark, data_dir)
-    return error_by_user_activity(NeighborhoodModel.train(splits.train, Kind.USER, k), splits.train, splits.test)
+    model = NeighborhoodModel.for_one_use(splits.train, Kind.USER, k)
+    return error_by_user_activity(model, splits.train, splits.test)
 
 
 def pearson_knn_rmse(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Give the test error of an item-based model that weighs by Pearson correlation."""
     splits = _splits(spark, data_dir)
-    return holdout_error(NeighborhoodModel.train(splits.train, Kind.ITEM, k, Metric.PEARSON), splits.test)
+    return holdout_error(NeighborhoodModel.for_one_use(splits.train, Kind.ITEM, k, Metric.PEARSON), splits.test)
 
 
 def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,12 +21,12 @@ def _held_out(kind: str, split: str, select: str, metric: str = "cosine") -> str
 def by_kind_and_k(select: str, *ratings: str) -> str:
     """``select`` over the held-out part of ``pairs``, scored by both kinds of model at five values of ``k``."""
     per_k = "per_k AS (SELECT *, unnest([200, 400, 600, 800, 1000]) AS k FROM splits WHERE split <> 'train')"
-    return both_kinds(
-        *(
-            query(*ratings, SPLITS, per_k, neighbors(kind, 1000, "train"), scored(kind, "per_k", "train", "q.k"), select)
-            for kind in ("item", "user")
-        )
-    )
+
+    def of_kind(kind: str) -> str:
+        model = neighbors(kind, 1000, "train")
+        return query(*ratings, SPLITS, per_k, model, scored(kind, "per_k", "train", "q.k"), select)
+
+    return both_kinds(of_kind)
 
 
 def _fold_error(fold: int) -> str:
@@ -62,14 +62,11 @@ SPLIT_COUNTS = query(
     FROM (SELECT unnest(['train', 'validation', 'test']) AS split) LEFT JOIN splits USING (split) GROUP BY split""",
 )
 
-VALIDATION_PREDICTIONS = both_kinds(
-    *(
-        _held_out(kind, "validation", "SELECT user_id, item_id, rating AS actual, score FROM scored WHERE score IS NOT NULL")
-        for kind in ("item", "user")
-    )
-)
+_PREDICTIONS = "SELECT user_id, item_id, rating AS actual, score FROM scored WHERE score IS NOT NULL"
+
+VALIDATION_PREDICTIONS = both_kinds(lambda kind: _held_out(kind, "validation", _PREDICTIONS))
 
-TEST_ERRORS = both_kinds(*(_held_out(kind, "test", f"SELECT {ERRORS} FROM scored") for kind in ("item", "user")))
+TEST_ERRORS = both_kinds(lambda kind: _held_out(kind, "test", f"SELECT {ERRORS} FROM scored"))
 
 PEARSON_TEST_ERROR = _held_out("item", "test", f"SELECT {ERRORS} FROM scored", "pearson")
 
@@ -86,7 +83,8 @@ VALIDATION_ERROR_PER_K = f"SELECT k, {ERRORS} FROM scored WHERE split = 'validat
 ERRORS_BY_K = by_kind_and_k(VALIDATION_ERROR_PER_K, pairs())
 
 BEST_K = by_kind_and_k(
-    f"""SELECT k, max(rmse) FILTER (split = 'validation') AS validation_rmse, max(rmse) FILTER (split = 'test') AS test_rmse
+    f"""SELECT k, max(rmse) FILTER (split = 'validation') AS validation_rmse,
+        max(rmse) FILTER (split = 'test') AS test_rmse
     FROM (SELECT k, split, {ERRORS} FROM scored GROUP BY k, split)
     GROUP BY k ORDER BY round(validation_rmse, 6), k LIMIT 1""",
     pairs(),
@@ -151,5 +149,6 @@ ITEM_EXPOSURE = query(
     all_scores("user"),
     lists("user", 15),
     """SELECT item_id, n_raters, count(rank) AS n_lists, min(rank) AS best_rank
-    FROM (SELECT item_id, count(*) AS n_raters FROM pairs GROUP BY item_id) LEFT JOIN lists USING (item_id) GROUP BY ALL""",
+    FROM (SELECT item_id, count(*) AS n_raters FROM pairs GROUP BY item_id) LEFT JOIN lists USING (item_id)
+    GROUP BY ALL""",
 )

@@ -31,7 +31,7 @@ def als_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def als_convergence(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Factorise with a checkpoint per iteration, and report objective and training error after each. A rerun resumes."""
+    """Factorise with a checkpoint per iteration, and report objective and error after each. A rerun resumes."""
     ratings = prepare_ratings(read_table(spark, data_dir, "ratings"))
     _, history = train_resumably(ratings, folder or scratch_folder(spark, "iterations"))
     return history

@@ -62,28 +62,28 @@ def item_knn_retrain(spark: SparkSession, data_dir: str, folder: str | None = No
 def item_knn_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the item-based score beside each row of the new delivery that the model can score, repeats included."""
     delivery = read_table(spark, data_dir, "new_ratings").select(*PAIR, "rating")
-    return _model(spark, data_dir, Kind.ITEM).transform(delivery)
+    return _scorer(spark, data_dir, Kind.ITEM).transform(delivery)
 
 
 def user_knn_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the user-based score beside each row of the new delivery that the model can score, repeats included."""
     delivery = read_table(spark, data_dir, "new_ratings").select(*PAIR, "rating")
-    return _model(spark, data_dir, Kind.USER).transform(delivery)
+    return _scorer(spark, data_dir, Kind.USER).transform(delivery)
 
 
 def item_knn_predict_one(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every score request from the item-based model, with its support or the reason that it has no score."""
-    return _model(spark, data_dir, Kind.ITEM).score_pairs(_score_requests(spark, data_dir))
+    return _scorer(spark, data_dir, Kind.ITEM).score_pairs(_score_requests(spark, data_dir))
 
 
 def user_knn_predict_one(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every score request from the user-based model, with its support or the reason that it has no score."""
-    return _model(spark, data_dir, Kind.USER).score_pairs(_score_requests(spark, data_dir))
+    return _scorer(spark, data_dir, Kind.USER).score_pairs(_score_requests(spark, data_dir))
 
 
 def weighted_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each rating against the weighted mean of its user's ratings of similar items, to find those out of character."""
-    model = _model(spark, data_dir, Kind.ITEM)
+    """Set each rating against the weighted mean of its user's ratings of similar items, to find the unusual ones."""
+    model = _scorer(spark, data_dir, Kind.ITEM)
     return model.score_pairs(model.ratings).where("score IS NOT NULL").drop("outcome")
 
 
@@ -146,6 +146,10 @@ def _model(spark: SparkSession, data_dir: str, kind: Kind) -> NeighborhoodModel:
     return NeighborhoodModel.train(prepare_ratings(read_table(spark, data_dir, "ratings")), kind)
 
 
+def _scorer(spark: SparkSession, data_dir: str, kind: Kind) -> NeighborhoodModel:
+    return NeighborhoodModel.for_one_use(prepare_ratings(read_table(spark, data_dir, "ratings")), kind)
+
+
 def _saved_model(
     spark: SparkSession, data_dir: str, kind: Kind, folder: str | None, k: int = DEFAULT_K
 ) -> NeighborhoodModel:

@@ -49,7 +49,10 @@ NEIGHBOR_DRIFT = query(
 )
 
 RATINGS_WITH_WEIGHTED_MEANS = query(
-    pairs(), neighbors("item"), scored("item", "pairs"), "SELECT * EXCLUDE (outcome) FROM scored WHERE score IS NOT NULL"
+    pairs(),
+    neighbors("item"),
+    scored("item", "pairs"),
+    "SELECT * EXCLUDE (outcome) FROM scored WHERE score IS NOT NULL",
 )
 
 SCORE_CONTRIBUTIONS = query(

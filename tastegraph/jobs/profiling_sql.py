@@ -38,7 +38,10 @@ ITEM_PROFILES = query(
 )
 
 REQUESTED_PROFILES = query(
-    pairs(), _MATRIX, LISTED_IDS, "SELECT kind, id, via AS other_id, rating FROM matrix JOIN listed_ids USING (kind, id)"
+    pairs(),
+    _MATRIX,
+    LISTED_IDS,
+    "SELECT kind, id, via AS other_id, rating FROM matrix JOIN listed_ids USING (kind, id)",
 )
 
 TITLED_RATINGS = query(

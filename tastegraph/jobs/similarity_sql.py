@@ -12,7 +12,7 @@ def _upper_triangle(kind: str, columns: str) -> str:
 
 def _neighbors_of_both_kinds(k: int) -> str:
     select = "SELECT id, rank, neighbor_id, similarity FROM neighbors"
-    return both_kinds(*(query(pairs(), neighbors(kind, k), select) for kind in ("item", "user")))
+    return both_kinds(lambda kind: query(pairs(), neighbors(kind, k), select))
 
 
 ITEM_COSINE = _upper_triangle("item", "n_common, cosine")
@@ -55,7 +55,8 @@ WEAKEST_USER_NEIGHBORS = query(
     pairs(),
     neighbors("user"),
     """upward AS (
-        SELECT *, CAST(row_number() OVER (PARTITION BY id ORDER BY weight, neighbor_id) AS INT) AS place FROM neighbors)""",
+        SELECT *, CAST(row_number() OVER (PARTITION BY id ORDER BY weight, neighbor_id) AS INT) AS place
+        FROM neighbors)""",
     "SELECT id AS user_id, place AS rank, neighbor_id, similarity FROM upward WHERE place <= 10",
 )
 

@@ -5,6 +5,8 @@ They state each definition in the most direct way, with self-joins and cross joi
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 _OTHER = {"item": "user", "user": "item"}
 
 USABLE = "user_id IS NOT NULL AND item_id IS NOT NULL AND isfinite(rating)"
@@ -52,9 +54,9 @@ def query(*parts: str) -> str:
     return "WITH " + ",\n".join(parts[:-1]) + "\n" + parts[-1]
 
 
-def both_kinds(item_query: str, user_query: str) -> str:
-    """The rows of two statements, told apart by a first column ``kind``."""
-    return f"SELECT 'item' AS kind, * FROM ({item_query})\nUNION ALL SELECT 'user', * FROM ({user_query})"
+def both_kinds(statement: Callable[[str], str]) -> str:
+    """The rows of a statement for items and for users, told apart by a first column ``kind``."""
+    return "\nUNION ALL ".join(f"SELECT '{kind}' AS kind, * FROM ({statement(kind)})" for kind in _OTHER)
 
 
 def pairs(source: str = "ratings", name: str = "pairs") -> str:

@@ -70,8 +70,8 @@ def likely_neighbors(ratings: DataFrame, kind: Kind, k: int, leaders: int = 200,
     parts = materialize(parts.select("id", "via", "part", (place > F.col("last_place")).alias("left_out")), "parts")
 
     # The vectors have length 1. The tiny spread scales their scores up, so that rounding them loses nothing.
-    scaled = parts.withColumn("spread", F.lit(_SCORE_UNIT))
-    rows, cols = (from_entries(side.drop("left_out"), "part") for side in (scaled, scaled.where("left_out IS NOT TRUE")))
+    vectors = from_entries(parts.withColumn("spread", F.lit(_SCORE_UNIT)), "part")
+    rows, cols = vectors.drop("left_out"), vectors.where("left_out IS NOT TRUE").drop("left_out")
     lists = materialize(best_cells(rows, cols, Correlation(), shortlist * k), "shortlists")
     pairs = lists.select("id", F.inline(F.arrays_zip("cols", "scores")).alias("neighbor_id", "score"))
 
@@ -85,7 +85,8 @@ def likely_neighbors(ratings: DataFrame, kind: Kind, k: int, leaders: int = 200,
 def _left_out_terms(pairs: DataFrame, crowded: DataFrame) -> DataFrame:
     """Each pair's products at the vias that left the neighbour out. The shorter side is looked up in the longer."""
     sizes = crowded.groupBy("id").count()
-    sized = lookup(lookup(pairs, sizes, "id"), sizes.toDF("neighbor_id", "other_count"), "neighbor_id", skewed_like=pairs)
+    sized = lookup(pairs, sizes, "id")
+    sized = lookup(sized, sizes.toDF("neighbor_id", "other_count"), "neighbor_id", skewed_like=pairs)
     ordered = sized.selectExpr(
         "id",
         "neighbor_id",

@@ -25,8 +25,9 @@ def gather_evidence(requests: DataFrame, ratings: DataFrame, lists: DataFrame, k
     known = lookup(requests, _short_profiles(ratings, kind), via, "left")
     known = lookup(known, lists.withColumnRenamed("id", kind.column), kind.column, "left", skewed_like=requests)
 
-    probed = F.when(F.col("is_long"), F.col("neighbor_ids")).otherwise(F.array_intersect("neighbor_ids", "rated_ids"))
-    rank = F.when(F.col("is_long"), F.col("place") + 1).otherwise(F.array_position("neighbor_ids", F.col("neighbor_id")))
+    is_long = F.col("is_long")
+    probed = F.when(is_long, F.col("neighbor_ids")).otherwise(F.array_intersect("neighbor_ids", "rated_ids"))
+    rank = F.when(is_long, F.col("place") + 1).otherwise(F.array_position("neighbor_ids", F.col("neighbor_id")))
     probes = (
         known.select("*", F.posexplode_outer(probed).alias("place", "neighbor_id"))
         .withColumn("neighbor_rank", rank.cast("int"))
@@ -72,8 +73,6 @@ def _short_profiles(ratings: DataFrame, kind: Kind) -> DataFrame:
     via = kind.other.column
     long_ones = ratings.groupBy(via).count().where(F.col("count") > SHORT_PROFILE)
     is_long = F.col("count").isNotNull()
-    return (
-        lookup(ratings.select(via, kind.column), long_ones, via, "left")
-        .groupBy(via)
-        .agg(F.bool_or(is_long).alias("is_long"), F.collect_list(F.when(~is_long, F.col(kind.column))).alias("rated_ids"))
-    )
+    rated_ids = F.collect_list(F.when(~is_long, F.col(kind.column)))
+    marked = lookup(ratings.select(via, kind.column), long_ones, via, "left")
+    return marked.groupBy(via).agg(F.bool_or(is_long).alias("is_long"), rated_ids.alias("rated_ids"))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tastegraph.functions.numeric import dot
 from tastegraph.operators.kinds import Kind
 from tastegraph.operators.least_squares import FactorSettings, solve_side
-from tastegraph.operators.ratings import PAIR
 from tastegraph.operators.recommender import Recommender, read_metadata, require_new_folder, write_metadata
 from tastegraph.plans.dense.search import VectorIndex
 from tastegraph.plans.ranking import top_per_group
@@ -72,7 +71,7 @@ class FactorModel(Recommender):
         exclude_seen: bool = False,
         approximate: bool = False,
     ) -> DataFrame:
-        """Top-``n`` lists over all ids of the other side. ``approximate`` ones search less; their scores are still true."""
+        """Top-``n`` lists over all ids of the other side. ``approximate`` ones search less, but have true scores."""
         kind = Kind(kind)
         queries = self.vectors(kind)
         if targets is not None:
@@ -81,8 +80,8 @@ class FactorModel(Recommender):
         if exclude_seen:
             lists = self._unseen_lists(kind, queries, n, reach)
         else:
-            lists = self._index_of(kind.other).search(queries, n, reach)
-        return lists.select(F.col("id").alias(kind.column), "rank", F.col("candidate_id").alias(kind.other.column), "score")
+            lists = materialize(self._index_of(kind.other).search(queries, n, reach), "top-lists")
+        return lists.select("id", "rank", "candidate_id", "score").toDF(kind.column, "rank", kind.other.column, "score")
 
     def similar(self, kind: Kind, n: int) -> DataFrame:
         """``id``, ``rank``, ``neighbor_id`` and ``similarity`` of the ``n`` nearest non-zero vectors by cosine."""
@@ -100,10 +99,10 @@ class FactorModel(Recommender):
         Returns ``id``, ``n_ratings``, ``factors`` and ``fit_rmse``. Ratings of unknown partners are ignored.
         """
         kind = Kind(kind)
-        of_newcomers = lookup(ratings, self.vectors(kind).select(F.col("id").alias(kind.column)), kind.column, "left_anti")
-        partners = self.vectors(kind.other).toDF(kind.other.column, "factors")
+        known, partners = (self.vectors(side).toDF(side.column, "factors") for side in (kind, kind.other))
+        of_newcomers = lookup(ratings, known.select(kind.column), kind.column, "left_anti")
         solved = solve_side(lookup(of_newcomers, partners, kind.other.column, skewed_like=ratings), kind, self.settings)
-        return solved.select("id", "n_ratings", "factors", F.sqrt(F.col("squared_error") / F.col("n_ratings")).alias("fit_rmse"))
+        return solved.selectExpr("id", "n_ratings", "factors", "sqrt(squared_error / n_ratings) AS fit_rmse")
 
     def _narrowed_to(self, ids: dict[Kind, int]) -> FactorModel:
         return FactorModel(self.factors.where(F.col("id").isin(*ids.values())), self.settings)

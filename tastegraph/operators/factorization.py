@@ -53,15 +53,18 @@ def train_factors(ratings: DataFrame, settings: FactorSettings = DEFAULT_SETTING
 def search_settings(splits: Splits, grid: Sequence[FactorSettings]) -> DataFrame:
     """Train and validation RMSE for each of the settings. ``best`` marks the winner; ties go to the simpler model."""
     train = _trainer_for(splits.train)
-    error = F.col("score") - F.col("rating")
+    train_error, validation_error = (
+        F.when(F.col("split") == name, F.col("score") - F.col("rating")) for name in (TRAIN, VALIDATION)
+    )
 
     def try_out(settings: FactorSettings) -> DataFrame:
         scored = train(settings).score_pairs(splits.ratings.where(F.col("split") != TEST))
         return scored.agg(
             F.lit(settings.n_factors).alias("n_factors"),
             F.lit(float(settings.penalty)).alias("penalty"),
-            F.count(F.when(F.col("split") == VALIDATION, error)).alias("n_scored"),
-            *(root_mean_square(F.when(F.col("split") == name, error)).alias(f"{name}_rmse") for name in (TRAIN, VALIDATION)),
+            F.count(validation_error).alias("n_scored"),
+            root_mean_square(train_error).alias("train_rmse"),
+            root_mean_square(validation_error).alias("validation_rmse"),
         )
 
     # The window has one row per setting.
@@ -94,7 +97,8 @@ def train_resumably(
         for iteration in range(len(done) + 1, settings.iterations + 1):
             version = checkpoints.draft(iteration)
             users = iterate(users_after(iteration - 1))[Kind.USER]
-            _, totals = write_with_totals(users, version.path, objective=F.sum("objective"), error=F.sum("squared_error"))
+            sums = {"objective": F.sum("objective"), "error": F.sum("squared_error")}
+            _, totals = write_with_totals(users, version.path, **sums)
             version.commit(run=run, **totals)
             done.append(version)
         # Item vectors follow from the user vectors before them, so they need no checkpoints of their own.
@@ -194,5 +198,6 @@ def _iterating(ratings: DataFrame, settings: FactorSettings) -> Iterator[Iterati
 
 
 def _assemble(sides: dict[Kind, DataFrame], settings: FactorSettings, ratings: DataFrame) -> FactorModel:
-    items, users = (sides[kind].select(kind.label, "id", "n_ratings", F.col("factors").cast("array<double>")) for kind in Kind)
+    factors = F.col("factors").cast("array<double>")
+    items, users = (sides[kind].select(kind.label, "id", "n_ratings", factors) for kind in Kind)
     return FactorModel(materialize(items.unionByName(users), "factors"), settings, ratings)

@@ -49,6 +49,13 @@ class NeighborhoodModel(Recommender):
         lists = materialize(nearest_neighbors(ratings, Kind(kind), k, metric), "neighbors")
         return cls(ratings, lists, kind, k, metric)
 
+    @classmethod
+    def for_one_use(
+        cls, ratings: DataFrame, kind: Kind, k: int = DEFAULT_K, metric: Metric = Metric.COSINE
+    ) -> NeighborhoodModel:
+        """A model for scoring a single table. Its neighbour lists flow into that query and are never stored."""
+        return cls(ratings, nearest_neighbors(ratings, Kind(kind), k, metric), kind, k, metric)
+
     @classmethod
     def train_into(
         cls, path: str, ratings: DataFrame, kind: Kind, k: int = DEFAULT_K, metric: Metric = Metric.COSINE
@@ -91,7 +98,7 @@ class NeighborhoodModel(Recommender):
         return weigh_evidence(per_k, [*requests.columns, "k"], up_to_rank=F.col("k"))
 
     def explain(self, requests: DataFrame) -> DataFrame:
-        """Per distinct request and rated neighbour: ``similarity``, ``rating`` and its ``contribution`` to the score."""
+        """Per distinct request and rated neighbour: ``similarity``, ``rating`` and ``contribution`` to the score."""
         total_weight = F.sum("weight").over(Window.partitionBy(*requests.columns))
         contribution = F.coalesce(F.try_divide(F.col("weight") * F.col("given"), total_weight), F.lit(0.0)) + 0.0
         return (
@@ -152,9 +159,8 @@ class NeighborhoodModel(Recommender):
 
 def neighbor_drift(old: NeighborhoodModel, new: NeighborhoodModel) -> DataFrame:
     """Per id: how many neighbours it has in each model and in both, and its nearest one in each."""
-    old_ids, new_ids = (
-        model.neighbor_lists.select("id", F.col("neighbor_ids").alias(name)) for name, model in (("old", old), ("new", new))
-    )
+    old_ids = old.neighbor_lists.selectExpr("id", "neighbor_ids AS old")
+    new_ids = new.neighbor_lists.selectExpr("id", "neighbor_ids AS new")
     counted = {"n_old": F.col("old"), "n_new": F.col("new"), "n_kept": F.array_intersect("old", "new")}
     return old_ids.join(new_ids, "id", "full").select(
         "id",

@@ -32,11 +32,9 @@ def estimate_by_month(log: DataFrame) -> DataFrame:
     One scan builds a sketch per month, and the overall row merges them. Only sketches are shuffled.
     """
     counted = {"users": F.col("user_id"), "items": F.col("item_id"), "pairs": F.xxhash64(*PAIR)}
-    months = (
-        log.where(is_usable())
-        .groupBy(F.trunc(F.col("rated_at").cast("date"), "month").alias("month"))
-        .agg(F.count("*").alias("n"), *(F.hll_sketch_agg(ids, SKETCH_BITS).alias(name) for name, ids in counted.items()))
-    )
+    sketches = [F.hll_sketch_agg(ids, SKETCH_BITS).alias(name) for name, ids in counted.items()]
+    month = F.trunc(F.col("rated_at").cast("date"), "month").alias("month")
+    months = log.where(is_usable()).groupBy(month).agg(F.count("*").alias("n"), *sketches)
     # An empty month without a name, so that an empty log has its "all" row too.
     months = months.unionByName(log.sparkSession.range(1).toDF("n"), allowMissingColumns=True)
     period = F.explode(F.array_compact(F.array(F.date_format("month", "yyyy-MM"), F.lit("all"))))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.functions.numeric import BILLION, to_billionths
-from tastegraph.plans.ranking import top_per_group, with_running_total
+from tastegraph.plans.ranking import collect_top, top_per_group, with_running_total
 from tastegraph.plans.scratch import materialize, materialize_with_totals
 from tastegraph.plans.skew import lookup
 from tastegraph.plans.sparse.kernel import WeightedMean
@@ -26,8 +26,7 @@ def top_lists(targets: DataFrame, candidates: DataFrame, scorer: WeightedMean, n
 
     Both sides are sparse vectors. Scores are rounded to nine places, and ties go to the lower id.
     """
-    candidate_ids = candidates.select("id").distinct()
-    fill = [row.id for row in candidate_ids.orderBy("id").limit(n + SPARE_FILL).collect()]
+    fill = [lowest for (lowest,) in collect_top(candidates.select("id").distinct(), [F.asc("id")], n + SPARE_FILL)]
 
     last_score, last_id = F.get("scores", n - 1), F.get("cols", n - 1)
     fill_sufficed = F.lit(True) if len(fill) < n + SPARE_FILL else (last_score == 0) & (last_id <= fill[-1])

@@ -19,8 +19,8 @@ MIN_CELL_SIZE = 1_000
 # Bounds what is collected and sent to every task: 2^15 boxes, and a sample of 32 vectors for each.
 MAX_DEPTH = 15
 SAMPLES_PER_CELL = 32
-# Even if all queries go to the same cell, one task gets no more than about this many.
-QUERIES_PER_TASK = 1_000_000
+# A cell with more queries than this is searched in several shares, each with its own copy of the cell.
+QUERIES_PER_SHARE = 20_000
 
 _PROBES_SCHEMA = "id long, factors array<double>, cell int, to_beat double"
 _RESULT_SCHEMA = "id long, candidate_id long, score double, rank int"
@@ -55,27 +55,33 @@ class VectorIndex:
             raise ValueError(f"A list needs room for at least one entry, not {n}")
         if not self.size:
             return queries.sparkSession.createDataFrame([], _RESULT_SCHEMA)
-        n_shares = max(1, math.ceil(queries.count() / QUERIES_PER_TASK))
+        may_crowd = queries.count() > QUERIES_PER_SHARE
         aim = functools.partial(kernel.first_probes, boxes=self._boxes)
-        found = self._probe(queries.select("id", "factors").mapInArrow(aim, _PROBES_SCHEMA), n, n_shares)
+        found = self._probe(queries.select("id", "factors").mapInArrow(aim, _PROBES_SCHEMA), n, may_crowd)
         if len(self._boxes.cells) > 1:
             found = materialize(found, "first-cells")
             to_beat = F.when(F.size("scores") == n, F.array_min("scores")).otherwise(-math.inf)
             widen = functools.partial(kernel.further_probes, boxes=self._boxes, reach=reach)
             probes = found.select("id", "factors", "cell", to_beat.alias("to_beat")).mapInArrow(widen, _PROBES_SCHEMA)
-            found = found.unionByName(self._probe(probes, n, n_shares))
+            found = found.unionByName(self._probe(probes, n, may_crowd))
         scored = found.select("id", F.inline(F.arrays_zip("candidate_ids", "scores")).alias("candidate_id", "score"))
         return top_per_group(scored, "id", [F.desc("score"), F.asc("candidate_id")], n)
 
-    def _probe(self, probes: DataFrame, n: int, n_shares: int) -> DataFrame:
-        probes = probes.withColumn("share", F.pmod(F.xxhash64("id"), F.lit(n_shares)).cast("int"))
-        members = self._members.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))))
+    def _probe(self, probes: DataFrame, n: int, may_crowd: bool) -> DataFrame:
+        members, group = self._members, ["cell"]
+        if may_crowd:
+            # One row per cell, so at most 2^MAX_DEPTH.
+            n_shares = F.ceil(F.count("*") / QUERIES_PER_SHARE).alias("n_shares")
+            demand = F.broadcast(probes.groupBy("cell").agg(n_shares))
+            probes = probes.join(demand, "cell").withColumn("share", F.pmod(F.xxhash64("id"), "n_shares"))
+            members = members.join(demand, "cell").withColumn("share", F.expr("explode(sequence(0, n_shares - 1))"))
+            probes, members, group = probes.drop("n_shares"), members.drop("n_shares"), ["cell", "share"]
         return (
-            probes.groupBy("cell", "share")
-            .cogroup(members.groupBy("cell", "share"))
+            probes.groupBy(group)
+            .cogroup(members.groupBy(group))
             .applyInArrow(
                 lambda probes, members: kernel.search_cell(probes, members, n),
-                f"{_PROBES_SCHEMA}, share int, candidate_ids array<long>, scores array<double>",
+                f"{probes.schema.toDDL()}, candidate_ids array<long>, scores array<double>",
             )
         )
 

@@ -21,6 +21,12 @@ def top_per_group(rows: DataFrame, group: str, order: list[Column], n: int) -> D
     return _first_rows(rows, [F.col(group)], order, n)
 
 
+def collect_top(rows: DataFrame, order: list[Column], n: int) -> list[tuple]:
+    """The first ``n`` rows as tuples."""
+    # collect() would fetch n rows from every partition. Going through Arrow merges them on an executor.
+    return [tuple(row.values()) for row in rows.orderBy(*order).limit(n).toArrow().to_pylist()]
+
+
 def with_running_total(rows: DataFrame, order: list[str], weight: Column, name: str) -> DataFrame:
     """Add the sum of ``weight`` over all rows up to each, in the ascending and unambiguous ``order``."""
     ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())

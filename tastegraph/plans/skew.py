@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastegraph.plans.ranking import collect_top
+
 SALT = "_salt"
 MIN_HOT_ROWS = 5_000
 MAX_HOT_KEYS = 1_000
@@ -17,11 +19,6 @@ SAMPLES_PER_HOT_KEY = 100
 CACHED_PARTITION_ROWS = 2_000_000
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session shuffles into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """The values of one column that are too frequent for a single task.
@@ -40,10 +37,11 @@ class HotKeys:
         """Find the keys with more than ``most_rows`` rows; by default, more than a quarter of a partition."""
         fraction = min(1.0, SAMPLES_PER_HOT_KEY / MIN_HOT_ROWS)
         sampled = rows.select(key).sample(fraction, seed=0).rollup(key).agg(F.count("*").alias("n"), F.grouping(key))
-        frequent = sampled.orderBy(F.desc("n")).limit(MAX_HOT_KEYS + 1).collect()
+        frequent = collect_top(sampled, [F.desc("n")], MAX_HOT_KEYS + 1)
         n_rows = sum(round(n / fraction) for _, n, is_total in frequent if is_total)
         counts = {value: round(n / fraction) for value, n, is_total in frequent if not is_total}
-        most_rows = most_rows or max(MIN_HOT_ROWS, n_rows // (4 * shuffle_partitions(rows.sparkSession)))
+        n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        most_rows = most_rows or max(MIN_HOT_ROWS, n_rows // (4 * n_partitions))
         splits = {value: math.ceil(2 * n / most_rows) for value, n in counts.items() if n > most_rows}
         return cls(key, n_rows, counts, splits)
 
@@ -60,8 +58,8 @@ class HotKeys:
         """
         if not self.splits:
             return rows
-        draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
-        return rows.withColumn(SALT, F.pmod(draw, self._split_count()).cast("int"))
+        draw, n_splits = F.xxhash64(F.spark_partition_id(), *rows.columns), self._split_count()
+        return rows.withColumn(SALT, F.when(n_splits > 1, F.pmod(draw, n_splits).cast("int")).otherwise(0))
 
     def replicated(self, table: DataFrame) -> DataFrame:
         """Repeat the rows of each hot key once per split, to meet the salted side of a join."""
@@ -74,13 +72,11 @@ class HotKeys:
         return self.salted(rows).join(self.replicated(table), [*self.columns, *also_on], how).drop(SALT)
 
     def _split_count(self) -> Column:
-        key = F.col(self.key)
-        splits = {value: n for value, n in self.splits.items() if value is not None}
-        count = F.when(key.isNull(), self.splits.get(None, 1))
-        if splits:
-            by_value = F.map_from_arrays(F.lit(list(splits)).cast("array<long>"), F.lit(list(splits.values())))
-            count = count.when(key.isin(*splits), by_value[key])
-        return count.otherwise(1)
+        # As one SQL text, because building a thousand literals one by one takes seconds.
+        splits = {f"{value:d}L": n for value, n in self.splits.items() if value is not None}
+        entries = ", ".join(f"{value}, {n}" for value, n in splits.items())
+        if_listed = f"WHEN `{self.key}` IN ({', '.join(splits)}) THEN map({entries})[`{self.key}`]" if splits else ""
+        return F.expr(f"CASE WHEN `{self.key}` IS NULL THEN {self.splits.get(None, 1)} {if_listed} ELSE 1 END")
 
 
 def lookup(

@@ -82,9 +82,10 @@ class Hub:
             rest = F.concat(F.slice(name, 1, place - 1), F.slice(name, place + 1, F.size(name)))
             return F.when(F.col("left_out").isNotNull() & (place > 0), rest).otherwise(F.col(name))
 
-        shortened = lookup(cols, left_out, "id", "left").withColumns({name: without_hub(name) for name in ("vias", "values")})
         zeros = dict.fromkeys(("hub_value", "left_out"), F.lit(0.0))
-        return rows.withColumns(zeros), shortened.withColumns({name: F.coalesce(name, zero) for name, zero in zeros.items()})
+        arrays = {name: without_hub(name) for name in ("vias", "values")}
+        stats = {name: F.coalesce(name, zero) for name, zero in zeros.items()}
+        return rows.withColumns(zeros), lookup(cols, left_out, "id", "left").withColumns(arrays | stats)
 
     def rows_in_doubt(self, rows: DataFrame, lists: DataFrame, n: int) -> DataFrame:
         """The ``id`` of each row whose list a column that was left out might have entered."""

@@ -99,9 +99,10 @@ def _plan_by_load(rows: DataFrame, cols: DataFrame, row_entries: int, n_tasks: i
     lengths = to_links(cols).groupBy("via").count()
     load = F.coalesce("count", F.lit(0)) + 1
     draw = -F.log(F.xxhash64("via") / 2.0**64 + 0.5) / load
+    links = lookup(to_links(rows), lengths, "via", "left")
     is_oversized = F.col("load") > TILE_ENTRIES // 4
     loads, totals = materialize_with_totals(
-        lookup(to_links(rows), lengths, "via", "left").groupBy("id").agg(F.sum(load).alias("load"), F.min(draw).alias("draw")),
+        links.groupBy("id").agg(F.sum(load).alias("load"), F.min(draw).alias("draw")),
         "row-loads",
         load=F.sum(F.when(~is_oversized, F.col("load"))),
         n_oversized=F.count_if(is_oversized),
@@ -111,7 +112,7 @@ def _plan_by_load(rows: DataFrame, cols: DataFrame, row_entries: int, n_tasks: i
     share = min(TILE_ENTRIES * 3 // 4, math.ceil(total_load / n_tasks))
     lined_up = with_running_total(loads.where(~is_oversized), ["draw", "id"], F.col("load"), "so_far")
     blocks = lined_up.select("id", F.floor((F.col("so_far") - 1) / share).cast("int").alias("block"))
-    oversized = lookup(rows, loads.where(is_oversized).select("id"), "id", "left_semi") if totals["n_oversized"] else None
+    oversized = lookup(rows, loads.where(is_oversized).select("id"), "id") if totals["n_oversized"] else None
     return Tiling(lookup(rows, blocks, "id"), row_entries, math.ceil(total_load / share), oversized=oversized)
 
 

@@ -39,7 +39,8 @@ class ListRequests(Stream):
         self.table = VersionedTable(self.spark, f"{folder}/answers", schema)
 
     def _prepare(self, source: DataFrame) -> DataFrame:
-        return first_sightings(source.where(F.col("choice").isin(*CHOICES.values())).select("request_id", "choice", *PAIR))
+        asking = source.where(F.col("choice").isin(*CHOICES.values()))
+        return first_sightings(asking.select("request_id", "choice", *PAIR))
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         self.table.add(answer_list_requests(self.model, batch, self.catalog, self.n), batch_id)
@@ -68,4 +69,5 @@ class ModelError(Stream):
 
 
 def _add_up_days(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("received_on").agg(*(F.sum(name).alias(name) for name in ("n_total", "n_scored", "squared_error")))
+    sums = (F.sum(name).alias(name) for name in ("n_total", "n_scored", "squared_error"))
+    return totals.groupBy("received_on").agg(*sums)

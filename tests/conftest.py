@@ -58,7 +58,7 @@ def as_if_large(set_conf, monkeypatch):
     monkeypatch.setattr(evidence, "SHORT_PROFILE", 8)
     monkeypatch.setattr(top_lists, "SPARE_FILL", 1)
     monkeypatch.setattr(search, "MIN_CELL_SIZE", 8)
-    monkeypatch.setattr(search, "QUERIES_PER_TASK", 25)
+    monkeypatch.setattr(search, "QUERIES_PER_SHARE", 10)
 
 
 @pytest.fixture(params=["small", "as_if_large"])

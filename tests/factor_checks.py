@@ -27,7 +27,8 @@ def errors(vectors: Vectors, ratings: Ratings) -> np.ndarray:
 
 def objective(vectors: Vectors, ratings: Ratings) -> float:
     """Squared error, plus the penalty on both vectors of every rating."""
-    lengths = sum((vectors[Kind.USER][user] ** 2).sum() + (vectors[Kind.ITEM][item] ** 2).sum() for user, item in ratings)
+    users, items = vectors[Kind.USER], vectors[Kind.ITEM]
+    lengths = sum(users[user] @ users[user] + items[item] @ items[item] for user, item in ratings)
     return (errors(vectors, ratings) ** 2).sum() + PENALTY * lengths
 
 

@@ -14,7 +14,8 @@ RATINGS = low_rank_ratings(n_users=20, n_items=15)
 
 
 def write_ratings(path, ratings):
-    path.write_text("user\titem\trating\n" + "".join(f"{user}\t{item}\t{r}\t0\n" for (user, item), r in ratings.items()))
+    lines = [f"{user}\t{item}\t{rating}\t0" for (user, item), rating in ratings.items()]
+    path.write_text("\n".join(["user\titem\trating", *lines]))
     return str(path)
 
 

@@ -23,13 +23,15 @@ def vectors(spark, odd_dir):
 
 @pytest.fixture(scope="module")
 def global_mean_rmse():
-    return {model: rmse for model, *_, rmse in sql_rows(evaluation_sql.MEAN_PREDICTOR_ERRORS, data_dir())}["global_mean"]
+    errors = sql_rows(evaluation_sql.MEAN_PREDICTOR_ERRORS, data_dir())
+    return next(rmse for model, *_, rmse in errors if model == "global_mean")
 
 
 def test_estimated_counts_are_within_five_percent(spark):
     folder = data_dir("sf0.1")
     exact = sql_rows(
-        f"""SELECT period, count(*), count(DISTINCT user_id), count(DISTINCT item_id), count(DISTINCT (user_id, item_id))
+        f"""SELECT period, count(*), count(DISTINCT user_id), count(DISTINCT item_id),
+            count(DISTINCT (user_id, item_id))
         FROM (SELECT *, unnest([strftime(rated_at, '%Y-%m'), 'all']) AS period FROM ratings WHERE {USABLE})
         WHERE period IS NOT NULL GROUP BY period ORDER BY period""",
         folder,

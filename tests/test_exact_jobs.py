@@ -88,7 +88,8 @@ def test_job_matches_its_sql_on_untidy_tables(spark, odd_dir, job):
 
 
 @pytest.mark.parametrize(
-    "job", [similarity.neighbor_lists, neighborhood.recommendation_report, evaluation.ranking_metrics, evaluation.k_sweep]
+    "job",
+    [similarity.neighbor_lists, neighborhood.recommendation_report, evaluation.ranking_metrics, evaluation.k_sweep],
 )
 def test_job_matches_its_sql_where_k_cuts_the_neighbor_lists(spark, job):
     assert_matches_sql(job(spark, data_dir("sf0.01")), SQL_BY_JOB[job], data_dir("sf0.01"))

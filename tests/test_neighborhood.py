@@ -89,7 +89,8 @@ def test_scores_match_brute_force_and_keep_repeated_rows(spark, odd_models, kind
     users, items = map(set, zip(*odd_ratings(), strict=True))
     expected = brute_force.scores(odd_ratings(), kind, 6)
     copies = 500 * [next(iter(expected))]
-    scored = odd_models[kind].transform(frame(spark, [(user, item) for user in users for item in items] + copies, PAIRS))
+    every_pair = [(user, item) for user in users for item in items]
+    scored = odd_models[kind].transform(frame(spark, every_pair + copies, PAIRS))
     assert rows_of(scored) == sorted((*pair, expected[pair]) for pair in [*expected, *copies])
 
 
@@ -98,7 +99,8 @@ def test_scores_match_brute_force_and_keep_repeated_rows(spark, odd_models, kind
 @pytest.mark.parametrize(("kind", "exclude_seen"), [(Kind.ITEM, True), (Kind.USER, False)])
 def test_lists_match_brute_force(odd_models, kind, target, exclude_seen):
     scores = brute_force.scores(odd_ratings(), kind, 6, exclude_seen)
-    assert rows_of(odd_models[kind].recommend(target, 12, exclude_seen=exclude_seen)) == brute_force.top_lists(scores, target, 12)
+    lists = odd_models[kind].recommend(target, 12, exclude_seen=exclude_seen)
+    assert rows_of(lists) == brute_force.top_lists(scores, target, 12)
 
 
 @pytest.mark.usefixtures("either_scale")
@@ -142,7 +144,8 @@ def test_an_unfinished_save_does_not_load(spark, tmp_path):
 
 
 def test_the_estimator_cleans_its_log_and_fits_into_a_pipeline(spark):
-    log = ratings_frame(spark, TINY).union(frame(spark, [(1, 10, 1.0), (None, 10, 5.0), (3, 30, float("nan"))], RATINGS))
+    dirt = frame(spark, [(1, 10, 1.0), (None, 10, 5.0), (3, 30, float("nan"))], RATINGS)
+    log = ratings_frame(spark, TINY).union(dirt)
     estimator = NeighborhoodEstimator(kind="user")
     fitted = Pipeline(stages=[estimator]).fit(log, {estimator.k: 2})
     scored = fitted.transform(ratings_frame(spark, TINY_HELD_OUT))

@@ -57,8 +57,9 @@ def test_pages_hold_every_rating_once_and_split_the_busy_user(spark):
 def test_only_a_strictly_newer_rating_changes_the_stored_one(spark, tmp_path):
     table = current_ratings_table(spark, str(tmp_path))
     table.replace(frame(spark, [(1, item, 3.0, MAY) for item in range(1, 5)] + [(1, 5, 5.0, None)], TIMED))
-    delivery = [(1, 1, 1.0, JUNE), (1, 2, 4.0, MAY), (1, 3, 3.0, MAY), (1, 4, 5.0, None), (1, 5, 1.0, MAY), (2, 1, 2.0, None)]
-    merged = [*delivery[:3], (1, 4, 3.0, MAY), *delivery[4:]]
+    winners = [(1, 1, 1.0, JUNE), (1, 2, 4.0, MAY), (1, 5, 1.0, MAY), (2, 1, 2.0, None)]
+    delivery = [*winners, (1, 3, 3.0, MAY), (1, 4, 5.0, None)]
+    merged = sorted([*winners, (1, 3, 3.0, MAY), (1, 4, 3.0, MAY)])
 
     changes = upsert_ratings(table, frame(spark, delivery, TIMED))
     actions = [(1, 1, "updated"), (1, 2, "updated"), (1, 5, "updated"), (2, 1, "inserted")]

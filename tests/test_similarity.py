@@ -41,7 +41,8 @@ def test_cosine_agrees_with_mllib(spark):
 @pytest.mark.usefixtures("either_scale")
 @pytest.mark.parametrize(("kind", "metric"), [(Kind.ITEM, Metric.PEARSON), (Kind.USER, Metric.COSINE)])
 def test_all_pairs_match_brute_force(spark, kind, metric):
-    expected = {(a, b): value for (a, b), value in brute_force.similarities(odd_ratings(), kind, metric).items() if a < b}
+    both_ways = brute_force.similarities(odd_ratings(), kind, metric)
+    expected = {(a, b): value for (a, b), value in both_ways.items() if a < b}
     assert similarity_by_pair(spark, odd_ratings(), kind, metric) == pytest.approx(expected)
 
 

@@ -36,7 +36,8 @@ def fans_of_one_hit(n_users=300):
     """Everybody rated the hit, and most rated nothing else, so that a great many cosines tie."""
     draw = random.Random(3)
     ratings = {(user, HIT_ITEM): float(draw.randint(1, 5)) for user in range(n_users)}
-    return ratings | {(draw.randrange(n_users), draw.randrange(100, 160)): float(draw.randint(1, 5)) for _ in range(200)}
+    others = [(draw.randrange(n_users), draw.randrange(100, 160)) for _ in range(200)]
+    return ratings | {pair: float(draw.randint(1, 5)) for pair in others}
 
 
 @pytest.mark.usefixtures("as_if_large")
