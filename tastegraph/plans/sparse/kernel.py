@@ -92,16 +92,14 @@ def stripe_of(ids: Ids, n_stripes: int) -> Ids:
 
 
 def best_cells(
-    batches: Iterable[pa.RecordBatch], scorer: Scorer, n: int, fill: np.ndarray, n_stripes: int, hub_via: int | None
+    tile: pa.Table, scorer: Scorer, n: int, fill: np.ndarray, n_stripes: int, hub_via: int | None
 ) -> Iterator[pa.RecordBatch]:
     """One record per row of a tile, with its ``n`` best columns and their scores in billionths.
 
     A row with fewer than ``n`` positive scores also considers the columns of its stripe that are in
     ``fill``, at 0 unless it has a cell for them.
     """
-    if (tile := _read_tile(batches)) is None:
-        return
-    fill = fill[stripe_of(fill, n_stripes) == tile["stripe"][0].as_py()]
+    fill = fill[stripe_of(fill, n_stripes) == tile["tile"][0].as_py() % n_stripes]
 
     def ranked(cells: Cells) -> Cells:
         cols, scores = _best(cells["col_id"], cells["score"], n)
@@ -122,10 +120,8 @@ def best_cells(
         )
 
 
-def all_cells(batches: Iterable[pa.RecordBatch], scorer: Scorer) -> Iterator[pa.RecordBatch]:
+def all_cells(tile: pa.Table, scorer: Scorer) -> Iterator[pa.RecordBatch]:
     """One record per wanted cell, with its score and sums."""
-    if (tile := _read_tile(batches)) is None:
-        return
     for rows in _batched(_wanted(cells, scorer) for cells in _multiply(tile, scorer, None)):
         yield pa.record_batch({name: _joined(rows, name) for name in rows[0]})
 
@@ -149,7 +145,7 @@ class _Entries:
     @classmethod
     def unpack(cls, tile: pa.Table, side: str) -> _Entries:
         """The rows' entries in order of their vector, or the columns' entries in order of their via."""
-        records = tile.filter(pc.equal(tile["is_row"], side == "row"))
+        records = _records_of(tile, side)
         sizes = _lengths(records["value"])
 
         def per_entry(flat: np.ndarray, name: str) -> np.ndarray:
@@ -158,14 +154,22 @@ class _Entries:
 
         numbered = pc.list_flatten(records["id"]).dictionary_encode().combine_chunks()
         codes, labels = numbered.indices.to_numpy(), {f"{side}_id": numbered.dictionary.to_numpy()}
-        for name in records.drop_columns(["id", "via", "value", "stripe", "is_row"]).column_names:
+        for name in records.drop_columns(["id", "via", "value", "tile", "is_row"]).column_names:
             labels[f"{side}_{name}"] = np.empty(len(numbered.dictionary))
             labels[f"{side}_{name}"][codes] = _flattened(records[name])
         codes, vias = per_entry(codes, "id"), per_entry(_flattened(records["via"]), "via")
-        order = np.argsort(codes if side == "row" else vias)
+        keys = codes if side == "row" else vias
+        order = np.argsort(keys) if (keys[1:] < keys[:-1]).any() else slice(None)
         return cls(labels, codes[order], vias[order], _flattened(records["value"])[order])
 
 
+def _records_of(tile: pa.Table, side: str) -> pa.Table:
+    """The records of one side, without copying them if they lie together."""
+    places = np.flatnonzero(tile["is_row"].to_numpy() == (side == "row"))
+    lie_together = places.size and places[-1] - places[0] < places.size
+    return tile.slice(places[0], places.size) if lie_together else tile.take(places)
+
+
 def _multiply(tile: pa.Table, scorer: Scorer, hub_via: int | None) -> Iterator[Cells]:
     """The scored cells of each row of a tile (Gustavson's row-wise product)."""
     rows, cols = _Entries.unpack(tile, "row"), _Entries.unpack(tile, "col")
@@ -243,11 +247,6 @@ def _best(cols: np.ndarray, scores: np.ndarray, n: int) -> tuple[np.ndarray, np.
     return cols.take(best), scores.take(best)
 
 
-def _read_tile(batches: Iterable[pa.RecordBatch]) -> pa.Table | None:
-    batches = list(batches)
-    return pa.Table.from_batches(batches) if batches else None
-
-
 def _batched(rows: Iterable[Cells]) -> Iterator[list[Cells]]:
     batch, size = [], 0
     for row in rows:

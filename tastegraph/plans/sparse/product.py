@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ def all_cells(rows: DataFrame, cols: DataFrame, scorer: Scorer) -> DataFrame:
     row_vias, col_vias = _count_both(rows, cols)
     tiling = plan_tiles(rows, cols, row_vias, col_vias)
     multiply = functools.partial(kernel.all_cells, scorer=scorer)
-    cells = gather_tiles(tiling, cols, col_vias).mapInArrow(multiply, _cells_schema(scorer))
+    cells = _per_tile(gather_tiles(tiling, cols, col_vias), multiply, _cells_schema(scorer))
     if tiling.oversized is None:
         return cells
     return cells.unionByName(_joined_cells(tiling.oversized, cols, col_vias, scorer))
@@ -56,7 +57,7 @@ def best_cells(rows: DataFrame, cols: DataFrame, scorer: Scorer, n: int, fill: S
             n_stripes=tiling.n_stripes,
             hub_via=hub.via if hub else None,
         )
-        lists = gather_tiles(tiling, tiled_cols, col_vias).mapInArrow(multiply, _LISTS_SCHEMA)
+        lists = _per_tile(gather_tiles(tiling, tiled_cols, col_vias), multiply, _LISTS_SCHEMA)
         lists = (_merged(lists, n) if tiling.n_stripes > 1 else lists).withColumn("filled", F.lit(True))
         if tiling.oversized is None:
             return lists
@@ -78,6 +79,13 @@ def _count_both(rows: DataFrame, cols: DataFrame) -> list[HotKeys]:
     return 2 * [count_vias(cols)] if rows is cols else side_by_side(rows.sparkSession, count_vias, [rows, cols])
 
 
+def _per_tile(records: DataFrame, multiply: Callable[[pa.Table], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return multiply(pa.Table.from_batches(batches))
+
+    return records.groupBy("tile").applyInArrow(run, schema)
+
+
 def _merged(partial_lists: DataFrame, n: int) -> DataFrame:
     """One list per row, from a bounded number of partial ones."""
     entries = F.flatten(F.collect_list(F.arrays_zip("scores", "cols")))

@@ -1,4 +1,4 @@
-"""Cutting a sparse product into tiles of bounded size, one per task.
+"""Cutting a sparse product into tiles of bounded size.
 
 A tile is a block of rows together with the via lists that those rows name. Where the column vectors are
 far larger than the rows, it is cheaper to cut the columns into a few stripes and copy the rows instead.
@@ -29,6 +29,8 @@ MIN_TILE_ENTRIES = 8_000
 RECORD_ENTRIES = 4_096
 # Every stripe visits every row again, so more than this many cost more than they save.
 MAX_STRIPES = 16
+# Beyond this many tiles, a task works through several in turn.
+MAX_TASKS = 100_000
 # Copying a row entry to another stripe costs about as much as copying this many column entries.
 _ROW_ENTRY_COST = 6
 _MASK_BITS = 64
@@ -72,7 +74,7 @@ def plan_tiles(rows: DataFrame, cols: DataFrame, row_vias: HotKeys, col_vias: Ho
 
 
 def gather_tiles(tiling: Tiling, cols: DataFrame, col_vias: HotKeys) -> DataFrame:
-    """One partition per tile, holding records with their ``stripe`` and whether they belong to a row (``is_row``)."""
+    """The records of each ``tile``, in one partition. ``is_row`` tells the rows' records from the columns'."""
     if tiling.n_stripes == 1:
         row_records, col_records = _as_records(tiling.rows), _routed_via_lists(tiling, cols, col_vias)
         col_records = col_records.withColumn("stripe", F.lit(0))
@@ -82,8 +84,11 @@ def gather_tiles(tiling: Tiling, cols: DataFrame, col_vias: HotKeys) -> DataFram
         col_records = _as_records(cols).withColumn("stripe", stripe).withColumn("block", _each_below(tiling.n_blocks))
     row_records = row_records.withColumn("stripe", _each_below(tiling.n_stripes))
     records = row_records.withColumn("is_row", F.lit(True)).unionByName(col_records.withColumn("is_row", F.lit(False)))
-    tile = F.col("block") * tiling.n_stripes + F.col("stripe")
-    return records.repartitionById(tiling.n_blocks * tiling.n_stripes, tile).drop("block")
+    records = records.withColumn("tile", F.col("block") * tiling.n_stripes + F.col("stripe")).drop("block", "stripe")
+    # Hashing a few equal tiles into as many partitions would leave some tasks with several and some with none.
+    placed = records.repartitionById(min(tiling.n_blocks * tiling.n_stripes, MAX_TASKS), "tile")
+    # Records in this order usually spare the task from sorting their entries.
+    return placed.sortWithinPartitions("tile", "is_row", F.expr("if(is_row, get(id, 0), get(via, 0))"))
 
 
 def _longest(vectors: DataFrame) -> int:

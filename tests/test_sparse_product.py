@@ -47,7 +47,7 @@ def test_no_tile_grows_with_a_hot_key(spark):
     vias = tiles.count_vias(vectors)
     tiling = tiles.plan_tiles(vectors, vectors, vias, vias)
     assert rows_of(tiling.oversized.select("id").distinct()) == [(HIT_ITEM,)]
-    received = tiles.gather_tiles(tiling, vectors, vias).groupBy(F.spark_partition_id())
+    received = tiles.gather_tiles(tiling, vectors, vias).groupBy("tile")
     assert max(n for _, n in received.agg(F.sum(F.size("value"))).collect()) <= tiles.TILE_ENTRIES
 
 
