@@ -20,7 +20,7 @@ from tastegraph.operators.recommender import Recommender, read_metadata, require
 from tastegraph.operators.similarity import Metric, nearest_neighbors, neighbor_rows
 from tastegraph.operators.top_lists import top_lists
 from tastegraph.plans.scratch import materialize, write_and_read
-from tastegraph.plans.skew import lookup
+from tastegraph.plans.skew import reusable_lookup
 from tastegraph.plans.sparse.kernel import WeightedMean
 from tastegraph.plans.sparse.vectors import from_entries
 
@@ -138,7 +138,7 @@ class NeighborhoodModel(Recommender):
         else:
             rows, candidates, scorer = profiles, neighbors, WeightedMean(weights="col")
         if targets is not None:
-            rows = lookup(rows, kind.ids_in(targets), "id", "left_semi")
+            rows = reusable_lookup(rows, kind.ids_in(targets), "id", "left_semi")
         lists = top_lists(rows, candidates, scorer, n)
         return lists.withColumnsRenamed({"id": kind.column, "candidate_id": kind.other.column})
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tastegraph.functions.numeric import BILLION
 from tastegraph.operators.kinds import Kind
-from tastegraph.plans.skew import lookup
+from tastegraph.plans.skew import reusable_lookup
 from tastegraph.plans.sparse.kernel import Correlation
 from tastegraph.plans.sparse.product import all_cells, best_cells
 from tastegraph.plans.sparse.vectors import from_entries
@@ -64,7 +64,7 @@ def nearest_neighbors(
     vectors, scorer = _vectors(ratings, kind, metric)
     if metric == Metric.PEARSON:
         scorer = dataclasses.replace(scorer, minimum=0.5 / BILLION)
-    rows = vectors if targets is None else lookup(vectors, kind.ids_in(targets), "id", "left_semi")
+    rows = vectors if targets is None else reusable_lookup(vectors, kind.ids_in(targets), "id", "left_semi")
     lists = best_cells(rows, vectors, scorer, k).where(F.size("cols") > 0)
     return lists.select("id", F.col("cols").alias("neighbor_ids"), F.col("scores").cast("array<int>").alias("weights"))
 
@@ -111,4 +111,5 @@ def _vectors(ratings: DataFrame, kind: Kind, metric: Metric) -> tuple[DataFrame,
         scorer = Correlation(size)
         stats = [F.when(varies, spread).otherwise(math.nan).alias("spread"), total.alias("total")]
     # As a left join it drops out of the plans that only count entries.
-    return from_entries(lookup(entries, entries.groupBy("id").agg(*stats), "id", "left"), "rating"), scorer
+    measured = reusable_lookup(entries, entries.groupBy("id").agg(*stats), "id", "left")
+    return from_entries(measured, "rating"), scorer

@@ -7,15 +7,18 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.plans.ranking import collect_top
+from tastegraph.plans.scratch import materialize
 
 SALT = "_salt"
+# A key with fewer rows is no burden on a task. One with this many has about SAMPLES_PER_HOT_KEY in the sample.
 MIN_HOT_ROWS = 5_000
-MAX_HOT_KEYS = 1_000
 SAMPLES_PER_HOT_KEY = 100
+# Any further key holds less than a thousandth of the rows, and is left to adaptive execution.
+MAX_HOT_KEYS = 1_000
 CACHED_PARTITION_ROWS = 2_000_000
 
 
@@ -93,6 +96,12 @@ def lookup(
     return HotKeys.of(rows if skewed_like is None else skewed_like, key).join(rows, table, how)
 
 
+def reusable_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Like :func:`lookup`, for a result that is read many times. It is stored if making it takes a shuffle."""
+    joined = lookup(rows, table, key, how)
+    return joined if _spark_will_broadcast(table) else materialize(joined, "joined")
+
+
 def lookup_pair(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Like :func:`lookup`, for a key of two id columns, of which one combination may be hot."""
     if _spark_will_broadcast(table):
