@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastegraph.operators.evaluation import DEFAULT_KS, sweep_k
 from tastegraph.operators.factor_model import FactorModel
-from tastegraph.operators.factorization import DEFAULT_SETTINGS, train_factors
-from tastegraph.operators.least_squares import FactorSettings
+from tastegraph.operators.factorization import train_factors
+from tastegraph.operators.least_squares import DEFAULT_SETTINGS, FactorSettings
 from tastegraph.operators.ratings import prepare_ratings
 from tastegraph.operators.requests import answer_list_requests
 from tastegraph.operators.splitting import SPLIT_NAMES, Splits

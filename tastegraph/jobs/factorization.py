@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tastegraph.operators.catalog import with_titles
 from tastegraph.operators.evaluation import error_on_common_pairs
 from tastegraph.operators.factor_model import FactorModel
-from tastegraph.operators.factorization import search_settings, train_factors, train_resumably
+from tastegraph.operators.factorization import search_settings, train_factors
 from tastegraph.operators.kinds import Kind
 from tastegraph.operators.least_squares import FactorSettings
 from tastegraph.operators.neighborhood import NeighborhoodModel
 from tastegraph.operators.ratings import prepare_ratings, unique_ratings
 from tastegraph.operators.requests import distinct_score_requests
 from tastegraph.operators.splitting import Splits
+from tastegraph.operators.stepwise import ResumableRun
 from tastegraph.plans.parallel import side_by_side
 from tastegraph.plans.scratch import scratch_folder
 from tastegraph.sources.tables import read_table
@@ -33,8 +34,7 @@ def als_train(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_convergence(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Factorise with a checkpoint per iteration, and report objective and error after each. A rerun resumes."""
     ratings = prepare_ratings(read_table(spark, data_dir, "ratings"))
-    _, history = train_resumably(ratings, folder or scratch_folder(spark, "iterations"))
-    return history
+    return ResumableRun(ratings, folder or scratch_folder(spark, "iterations")).finish().history()
 
 
 def als_recommend_items(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:

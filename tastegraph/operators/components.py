@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.operators.kinds import Kind
-from tastegraph.plans.scratch import materialize, materialize_with_totals
+from tastegraph.plans.scratch import materialize
 from tastegraph.plans.skew import lookup
 
 # Keeping an order for a few levels lets the first node of a large component take in all its neighbours at once.
@@ -38,9 +38,8 @@ def _roots(edges: DataFrame, level: int = 0) -> DataFrame | None:
     graph by a constant factor on average, so even a long chain takes only a logarithmic number of levels
     (randomised contraction; Bögeholz et al., 2020).
     """
-    edges = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    edges, totals = materialize_with_totals(edges, "edges", n=F.count("*"))
-    if not totals["n"]:
+    edges = materialize(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
+    if edges.isEmpty():
         return None
 
     def draw(node: str) -> Column:

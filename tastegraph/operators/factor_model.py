@@ -13,7 +13,7 @@ from tastegraph.operators.least_squares import FactorSettings, solve_side
 from tastegraph.operators.recommender import Recommender, read_metadata, require_new_folder, write_metadata
 from tastegraph.plans.dense.search import VectorIndex
 from tastegraph.plans.ranking import top_per_group
-from tastegraph.plans.scratch import materialize, materialize_with_totals
+from tastegraph.plans.scratch import materialize
 from tastegraph.plans.skew import lookup
 
 FAMILY = "factors"
@@ -38,6 +38,13 @@ class FactorModel(Recommender):
         self.ratings = ratings
         self._indexes: dict[Kind, VectorIndex] = {}
 
+    @classmethod
+    def from_sides(cls, sides: dict[Kind, DataFrame], settings: FactorSettings, ratings: DataFrame) -> FactorModel:
+        """Store each side's ``id``, ``n_ratings`` and ``factors`` as one model."""
+        factors = F.col("factors").cast("array<double>")
+        items, users = (sides[kind].select(kind.label, "id", "n_ratings", factors) for kind in Kind)
+        return cls(materialize(items.unionByName(users), "factors"), settings, ratings)
+
     @classmethod
     def load(cls, spark: SparkSession, path: str, ratings: DataFrame | None = None) -> FactorModel:
         """Read a saved model."""
@@ -124,10 +131,8 @@ class FactorModel(Recommender):
             if depth >= index.size:
                 return lists
             lists = materialize(lists, "unseen-lists")
-            left_short, totals = materialize_with_totals(
-                queries.join(lists.where(F.col("rank") == n), "id", "left_anti"), "left-short", n=F.count("*")
-            )
-            if not totals["n"]:
+            left_short = materialize(queries.join(lists.where(F.col("rank") == n), "id", "left_anti"), "left-short")
+            if left_short.isEmpty():
                 return lists
             return lists.join(left_short, "id", "left_anti").unionByName(complete_lists(left_short, depth * DEEPENING))
 

@@ -1,17 +1,10 @@
-"""Training a factor model by alternating least squares.
-
-:func:`train_factors` uses MLlib's ALS. That can't start from given vectors, report on its progress or resume
-in another application, so :func:`train_resumably` and :func:`refresh_factors` iterate over DataFrames instead.
-"""
+"""Training a factor model with MLlib's alternating least squares, and choosing its settings."""
 
 from __future__ import annotations
 
-import dataclasses
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,46 +12,79 @@ from pyspark.sql import functions as F
 from tastegraph.functions.errors import root_mean_square
 from tastegraph.operators.factor_model import FactorModel
 from tastegraph.operators.kinds import Kind
-from tastegraph.operators.least_squares import FactorSettings, solve_side, starting_factors
+from tastegraph.operators.least_squares import DEFAULT_SETTINGS, FactorSettings
 from tastegraph.operators.splitting import TEST, TRAIN, VALIDATION, Splits
 from tastegraph.operators.statistics import degrees
+from tastegraph.operators.stepwise import ResumableRun
 from tastegraph.plans.parallel import union_over
-from tastegraph.plans.scratch import (
-    ensure_checkpoint_folder,
-    materialize,
-    materialize_with_totals,
-    scratch_folder,
-    write_with_totals,
-)
-from tastegraph.plans.skew import lookup, repeated_lookup
-from tastegraph.sources.versions import VersionedFolder
-
-DEFAULT_SETTINGS = FactorSettings()
+from tastegraph.plans.scratch import ensure_checkpoint_folder, materialize, scratch_folder
+from tastegraph.plans.skew import lookup
+
 # MLlib holds a block of ratings in one task, and all the ratings of an id in one block.
 BLOCK_RATINGS = 5_000_000
 CHECKPOINT_INTERVAL = 10
-# A refresh stops once an iteration improves the objective by less than this share.
-REFRESH_TOLERANCE = 0.005
 _IDS_PER_BUCKET = 1_000_000
+_MIN_BUCKETS = 61
 _LARGEST_INT = 2**31 - 1
 
-Iteration = Callable[[DataFrame], dict[Kind, DataFrame]]
-
 
 def train_factors(ratings: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS) -> FactorModel:
     """Train on a stored table of unique ratings. The same ratings give the same model on any cluster."""
-    return _trainer_for(ratings)(settings)
+    return FactorTrainer(ratings).train(settings)
+
+
+class FactorTrainer:
+    """Does once what all fits on some ratings share: giving their 64-bit ids the 32-bit numbers that MLlib needs."""
+
+    def __init__(self, ratings: DataFrame) -> None:
+        ensure_checkpoint_folder(ratings.sparkSession)
+        self._ratings = ratings
+        self._n_ratings = ratings.count()
+        numbered = materialize(_numbered(degrees(ratings), self._n_ratings), "numbered-ids")
+        self._numbers = {kind: numbered.where(F.col("kind") == kind.value) for kind in Kind}
+        beyond_limits = numbered.where((F.col("number") > _LARGEST_INT) | (F.col("n_ratings") > BLOCK_RATINGS))
+        self._suits_mllib = self._n_ratings > 0 and beyond_limits.isEmpty()
+
+    def train(self, settings: FactorSettings) -> FactorModel:
+        """Fit one model. Beyond MLlib's limits the stepwise iteration, which salts hot ids, does it instead."""
+        if not self._suits_mllib:
+            run = ResumableRun(self._ratings, scratch_folder(self._ratings.sparkSession, "iterations"), settings)
+            return run.finish().model()
+
+        # The random start depends on the blocks, so their number follows from the data alone.
+        n_blocks = math.ceil(max(math.sqrt(self._n_ratings) / 200, self._n_ratings / BLOCK_RATINGS))
+        fitted = ALS(
+            rank=settings.n_factors,
+            maxIter=settings.iterations,
+            regParam=settings.penalty,
+            seed=settings.seed,
+            userCol=Kind.USER.value,
+            itemCol=Kind.ITEM.value,
+            numUserBlocks=n_blocks,
+            numItemBlocks=n_blocks,
+            checkpointInterval=CHECKPOINT_INTERVAL,
+        ).fit(self._renumbered_ratings())
+        by_number = {Kind.USER: fitted.userFactors, Kind.ITEM: fitted.itemFactors}
+        sides = {kind: by_number[kind].toDF("number", "factors").join(self._numbers[kind], "number") for kind in Kind}
+        return FactorModel.from_sides(sides, settings, self._ratings)
+
+    def _renumbered_ratings(self) -> DataFrame:
+        renumbered = self._ratings
+        for kind, numbers in self._numbers.items():
+            own = numbers.select(F.col("id").alias(kind.column), F.col("number").cast("int").alias(kind.value))
+            renumbered = lookup(renumbered, own, kind.column, skewed_like=self._ratings)
+        return renumbered
 
 
 def search_settings(splits: Splits, grid: Sequence[FactorSettings]) -> DataFrame:
     """Train and validation RMSE for each of the settings. ``best`` marks the winner; ties go to the simpler model."""
-    train = _trainer_for(splits.train)
+    trainer = FactorTrainer(splits.train)
     train_error, validation_error = (
         F.when(F.col("split") == name, F.col("score") - F.col("rating")) for name in (TRAIN, VALIDATION)
     )
 
     def try_out(settings: FactorSettings) -> DataFrame:
-        scored = train(settings).score_pairs(splits.ratings.where(F.col("split") != TEST))
+        scored = trainer.train(settings).score_pairs(splits.ratings.where(F.col("split") != TEST))
         return scored.agg(
             F.lit(settings.n_factors).alias("n_factors"),
             F.lit(float(settings.penalty)).alias("penalty"),
@@ -72,132 +98,9 @@ def search_settings(splits: Splits, grid: Sequence[FactorSettings]) -> DataFrame
     return union_over(splits.ratings.sparkSession, try_out, grid).withColumn("best", place == 1)
 
 
-def train_resumably(
-    ratings: DataFrame, folder: str, settings: FactorSettings = DEFAULT_SETTINGS
-) -> tuple[FactorModel, DataFrame]:
-    """Train with a checkpoint in ``folder`` after every iteration, going on from the last one that is there.
-
-    Returns the model and its history: ``iteration``, ``n_ratings``, ``objective`` and ``train_rmse``. A folder
-    that was started with other ratings or settings is refused.
-    """
-    spark = ratings.sparkSession
-    checkpoints = VersionedFolder(spark, folder)
-    n_ratings, digest = ratings.agg(F.count("*"), F.bit_xor(F.xxhash64("user_id", "item_id", "rating"))).first()
-    run = {**dataclasses.asdict(settings), "iterations": None, "n_ratings": n_ratings, "digest": digest}
-    done = checkpoints.versions()
-    if done and done[-1].read_notes()["run"] != run:
-        raise ValueError(f"{folder} holds the checkpoints of a run with other ratings or settings")
-
-    def users_after(iteration: int) -> DataFrame:
-        if iteration == 0:
-            return Kind.USER.ids_in(ratings).withColumn("factors", starting_factors(settings))
-        return spark.read.schema("id long, n_ratings long, factors array<double>").parquet(done[iteration - 1].path)
-
-    with _iterating(ratings, settings) as iterate:
-        for iteration in range(len(done) + 1, settings.iterations + 1):
-            version = checkpoints.draft(iteration)
-            users = iterate(users_after(iteration - 1))[Kind.USER]
-            sums = {"objective": F.sum("objective"), "error": F.sum("squared_error")}
-            _, totals = write_with_totals(users, version.path, **sums)
-            version.commit(run=run, **totals)
-            done.append(version)
-        # Item vectors follow from the user vectors before them, so they need no checkpoints of their own.
-        last = {**iterate(users_after(settings.iterations - 1)), Kind.USER: users_after(settings.iterations)}
-        model = _assemble(last, settings, ratings)
-
-    totals = pa.Table.from_pylist(
-        [{"iteration": version.number, **version.read_notes()} for version in done[: settings.iterations]],
-        pa.schema({"iteration": pa.int32(), "objective": pa.float64(), "error": pa.float64()}),
-    )
-    return model, spark.createDataFrame(totals).select(
-        "iteration",
-        F.lit(n_ratings).cast("long").alias("n_ratings"),
-        F.coalesce("objective", F.lit(0.0)).alias("objective"),
-        F.sqrt(F.try_divide("error", F.lit(n_ratings))).alias("train_rmse"),
-    )
-
-
-def refresh_factors(model: FactorModel, ratings: DataFrame) -> FactorModel:
-    """Fit all the given ratings, starting from a model of most of them. That takes far fewer iterations."""
-    settings = model.settings
-    known = model.vectors(Kind.USER).unionByName(model.fold_in(ratings).select("id", "factors"))
-    users = Kind.USER.ids_in(ratings).join(known, "id", "left")
-    # A zero vector would stay zero, and hold the vectors around it there, whatever the new ratings say.
-    is_alive = F.exists("factors", lambda factor: F.abs(factor) > 1e-3)
-    users = users.withColumn("factors", F.when(is_alive, F.col("factors")).otherwise(starting_factors(settings)))
-
-    objective = math.inf
-    with _iterating(ratings, settings) as iterate:
-        for _ in range(settings.iterations):
-            solved = iterate(users)
-            users, totals = materialize_with_totals(solved[Kind.USER], "user-factors", objective=F.sum("objective"))
-            previous, objective = objective, totals["objective"] or 0.0
-            if objective >= (1 - REFRESH_TOLERANCE) * previous:
-                break
-        return _assemble({**solved, Kind.USER: users}, settings, ratings)
-
-
-def _trainer_for(ratings: DataFrame) -> Callable[[FactorSettings], FactorModel]:
-    """Do the work that all fits on these ratings share: giving their 64-bit ids the 32-bit numbers MLlib needs."""
-    spark = ratings.sparkSession
-    ensure_checkpoint_folder(spark)
-    n_ratings = ratings.count()
-    numbered, totals = materialize_with_totals(
-        _numbered(degrees(ratings), n_ratings), "numbered-ids", number=F.max("number"), degree=F.max("n_ratings")
-    )
-    if not n_ratings or totals["number"] > _LARGEST_INT or totals["degree"] > BLOCK_RATINGS:
-        # Beyond MLlib's limits; the DataFrame iteration salts hot ids and takes 64-bit ones.
-        return lambda settings: train_resumably(ratings, scratch_folder(spark, "iterations"), settings)[0]
-
-    numbers = {kind: numbered.where(F.col("kind") == kind.value) for kind in Kind}
-    renumbered = ratings
-    for kind in Kind:
-        own = numbers[kind].select(F.col("id").alias(kind.column), F.col("number").cast("int").alias(kind.value))
-        renumbered = lookup(renumbered, own, kind.column, skewed_like=ratings)
-    # The random start depends on the blocks, so their number follows from the data alone.
-    n_blocks = math.ceil(max(math.sqrt(n_ratings) / 200, n_ratings / BLOCK_RATINGS))
-
-    def train(settings: FactorSettings) -> FactorModel:
-        fitted = ALS(
-            rank=settings.n_factors,
-            maxIter=settings.iterations,
-            regParam=settings.penalty,
-            seed=settings.seed,
-            userCol=Kind.USER.value,
-            itemCol=Kind.ITEM.value,
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
-            checkpointInterval=CHECKPOINT_INTERVAL,
-        ).fit(renumbered)
-        by_number = {Kind.USER: fitted.userFactors, Kind.ITEM: fitted.itemFactors}
-        sides = {kind: by_number[kind].toDF("number", "factors").join(numbers[kind], "number") for kind in Kind}
-        return _assemble(sides, settings, ratings)
-
-    return train
-
-
 def _numbered(ids: DataFrame, most_ids: int) -> DataFrame:
     """Add a nearly gapless ``number`` per kind. Each hash bucket numbers its own ids, in steps of the bucket count."""
-    n_buckets = max(61, math.ceil(most_ids / _IDS_PER_BUCKET))
+    n_buckets = max(_MIN_BUCKETS, math.ceil(most_ids / _IDS_PER_BUCKET))
     bucket = F.pmod(F.xxhash64("id"), F.lit(n_buckets))
     place = F.row_number().over(Window.partitionBy("kind", bucket).orderBy("id")).cast("long") - 1
     return ids.withColumn("number", place * n_buckets + bucket)
-
-
-@contextmanager
-def _iterating(ratings: DataFrame, settings: FactorSettings) -> Iterator[Iteration]:
-    """Yields the function that takes user vectors to the next item vectors and the user vectors after those."""
-    with repeated_lookup(ratings, "user_id") as with_users, repeated_lookup(ratings, "item_id") as with_items:
-
-        def iterate(users: DataFrame) -> dict[Kind, DataFrame]:
-            items = solve_side(with_users(users.selectExpr("id AS user_id", "factors")), Kind.ITEM, settings)
-            users = solve_side(with_items(items.selectExpr("id AS item_id", "factors")), Kind.USER, settings)
-            return {Kind.ITEM: items, Kind.USER: users}
-
-        yield iterate
-
-
-def _assemble(sides: dict[Kind, DataFrame], settings: FactorSettings, ratings: DataFrame) -> FactorModel:
-    factors = F.col("factors").cast("array<double>")
-    items, users = (sides[kind].select(kind.label, "id", "n_ratings", factors) for kind in Kind)
-    return FactorModel(materialize(items.unionByName(users), "factors"), settings, ratings)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tastegraph.functions.hashing import DEFAULT_SEED
 from tastegraph.operators.kinds import Kind
 
+SOLVED_SCHEMA = "id long, n_ratings long, factors array<double>, squared_error double, objective double"
+
 
 @dataclass(frozen=True)
 class FactorSettings:
@@ -32,6 +34,9 @@ class FactorSettings:
             raise ValueError(f"Factors, penalty and iterations must all be positive, unlike in {self}")
 
 
+DEFAULT_SETTINGS = FactorSettings()
+
+
 def solve_side(rated: DataFrame, kind: Kind, settings: FactorSettings) -> DataFrame:
     """The best ``factors`` of each ``id`` of ``kind``, from ratings that carry the other side's ``factors``.
 
@@ -62,8 +67,7 @@ def solve_side(rated: DataFrame, kind: Kind, settings: FactorSettings) -> DataFr
         }
         return pa.record_batch({"id": batch["id"], "n_ratings": batch["n_ratings"], **solved})
 
-    schema = "id long, n_ratings long, factors array<double>, squared_error double, objective double"
-    return equations.mapInArrow(functools.partial(map, solve), schema)
+    return equations.mapInArrow(functools.partial(map, solve), SOLVED_SCHEMA)
 
 
 def starting_factors(settings: FactorSettings) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tastegraph.functions.numeric import BILLION, to_billionths
 from tastegraph.plans.ranking import collect_top, top_per_group, with_running_total
-from tastegraph.plans.scratch import materialize, materialize_with_totals
+from tastegraph.plans.scratch import materialize
 from tastegraph.plans.skew import lookup
 from tastegraph.plans.sparse.kernel import WeightedMean
 from tastegraph.plans.sparse.product import all_cells, best_cells
@@ -31,20 +31,18 @@ def top_lists(targets: DataFrame, candidates: DataFrame, scorer: WeightedMean, n
     last_score, last_id = F.get("scores", n - 1), F.get("cols", n - 1)
     fill_sufficed = F.lit(True) if len(fill) < n + SPARE_FILL else (last_score == 0) & (last_id <= fill[-1])
     is_final = F.coalesce((last_score > 0) | (F.col("filled") & fill_sufficed), F.lit(False))
-    lists, totals = materialize_with_totals(
-        best_cells(targets, candidates, scorer, n, fill), "top-lists", n_open=F.count_if(~is_final)
-    )
+    lists = materialize(best_cells(targets, candidates, scorer, n, fill).withColumn("is_final", is_final), "top-lists")
 
-    entries = lists.where(is_final).select("id", F.posexplode(F.arrays_zip("cols", "scores")).alias("place", "entry"))
+    entries = lists.where("is_final").select("id", F.posexplode(F.arrays_zip("cols", "scores")).alias("place", "entry"))
     best = entries.select(
         "id",
         (F.col("place") + 1).alias("rank"),
         F.col("entry.cols").alias("candidate_id"),
         F.col("entry.scores").alias("score"),
     )
-    if totals["n_open"]:
-        open_targets = lookup(targets, lists.where(~is_final).select("id"), "id", "left_semi")
-        best = best.unionByName(_deeply_filled(open_targets, candidates, scorer, n))
+    still_open = lists.where("NOT is_final").select("id")
+    if not still_open.isEmpty():
+        best = best.unionByName(_deeply_filled(lookup(targets, still_open, "id"), candidates, scorer, n))
     return best.withColumn("score", F.col("score") / BILLION)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tastegraph.functions.numeric import to_billionths
 from tastegraph.plans.parallel import side_by_side
 from tastegraph.plans.ranking import top_per_group
-from tastegraph.plans.scratch import materialize, materialize_with_totals
+from tastegraph.plans.scratch import materialize
 from tastegraph.plans.skew import HotKeys, lookup
 from tastegraph.plans.sparse import kernel
 from tastegraph.plans.sparse.hub import Hub
@@ -68,8 +68,8 @@ def best_cells(rows: DataFrame, cols: DataFrame, scorer: Scorer, n: int, fill: S
     if hub is None:
         return lists_of(rows, None)
     lists = materialize(lists_of(rows, hub), "lists-past-hub")
-    in_doubt, totals = materialize_with_totals(hub.rows_in_doubt(rows, lists, n), "rows-in-doubt", n=F.count("*"))
-    if not totals["n"]:
+    in_doubt = materialize(hub.rows_in_doubt(rows, lists, n), "rows-in-doubt")
+    if in_doubt.isEmpty():
         return lists
     redone = lists_of(lookup(rows, in_doubt, "id", "left_semi"), None)
     return lists.join(in_doubt, "id", "left_anti").unionByName(redone)

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegraph.plans.ranking import with_running_total
-from tastegraph.plans.scratch import materialize_with_totals
-from tastegraph.plans.skew import HotKeys, lookup
+from tastegraph.plans.scratch import materialize
+from tastegraph.plans.skew import HotKeys, lookup, reusable_lookup
 from tastegraph.plans.sparse.kernel import stripe_of
 from tastegraph.plans.sparse.vectors import stats_of, to_entries, to_links
 
@@ -105,20 +105,20 @@ def _plan_by_load(rows: DataFrame, cols: DataFrame, row_entries: int, n_tasks: i
     load = F.coalesce("count", F.lit(0)) + 1
     draw = -F.log(F.xxhash64("via") / 2.0**64 + 0.5) / load
     links = lookup(to_links(rows), lengths, "via", "left")
-    is_oversized = F.col("load") > TILE_ENTRIES // 4
-    loads, totals = materialize_with_totals(
-        links.groupBy("id").agg(F.sum(load).alias("load"), F.min(draw).alias("draw")),
-        "row-loads",
-        load=F.sum(F.when(~is_oversized, F.col("load"))),
-        n_oversized=F.count_if(is_oversized),
-    )
+    loads = materialize(links.groupBy("id").agg(F.sum(load).alias("load"), F.min(draw).alias("draw")), "row-loads")
+    fitting, oversized = loads.where(f"load <= {TILE_ENTRIES // 4}"), loads.where(f"load > {TILE_ENTRIES // 4}")
+
     # A row joins the block in which its load ends, so a block can exceed its share by less than one row.
-    total_load = totals["load"] or 1
+    total_load = fitting.agg(F.sum("load")).first()[0] or 1
     share = min(TILE_ENTRIES * 3 // 4, math.ceil(total_load / n_tasks))
-    lined_up = with_running_total(loads.where(~is_oversized), ["draw", "id"], F.col("load"), "so_far")
+    lined_up = with_running_total(fitting, ["draw", "id"], F.col("load"), "so_far")
     blocks = lined_up.select("id", F.floor((F.col("so_far") - 1) / share).cast("int").alias("block"))
-    oversized = lookup(rows, loads.where(is_oversized).select("id"), "id") if totals["n_oversized"] else None
-    return Tiling(lookup(rows, blocks, "id"), row_entries, math.ceil(total_load / share), oversized=oversized)
+    return Tiling(
+        reusable_lookup(rows, blocks, "id"),
+        row_entries,
+        n_blocks=math.ceil(total_load / share),
+        oversized=None if oversized.isEmpty() else lookup(rows, oversized.select("id"), "id"),
+    )
 
 
 def _as_records(vectors: DataFrame) -> DataFrame:

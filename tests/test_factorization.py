@@ -8,7 +8,8 @@ import pytest
 from tastegraph import FactorEstimator, FactorModel, FactorSettings, Kind, Splits, load_model
 from tastegraph.operators import factorization
 from tastegraph.operators.evaluation import holdout_error
-from tastegraph.operators.factorization import refresh_factors, train_factors, train_resumably
+from tastegraph.operators.factorization import train_factors
+from tastegraph.operators.stepwise import ResumableRun, refresh_factors
 from tastegraph.sources.versions import Version
 from tests.factor_checks import assert_best_lists, best_user_vector, errors, objective, vectors_of
 from tests.samples import BUSY_USER, HIGHEST_ID, LOWEST_ID, frame, low_rank_ratings, ratings_frame, rows_of
@@ -118,9 +119,9 @@ def test_saving_and_loading_change_no_score(spark, model, vectors, tmp_path):
 
 
 def test_a_stopped_run_resumes_to_the_same_result(spark, ratings, tmp_path, monkeypatch):
-    straight, history = train_resumably(ratings, str(tmp_path / "straight"), SHORT)
-    _, counts, objectives, rmses = zip(*rows_of(history), strict=True)
-    fitted = vectors_of(straight.factors)
+    straight = ResumableRun(ratings, str(tmp_path / "straight"), SHORT).finish()
+    _, counts, objectives, rmses = zip(*rows_of(straight.history()), strict=True)
+    fitted = vectors_of(straight.model().factors)
     assert counts == (len(RATINGS),) * 4
     assert all(later < earlier for earlier, later in itertools.pairwise(objectives))
     assert objectives[-1] == pytest.approx(objective(fitted, RATINGS))
@@ -136,14 +137,14 @@ def test_a_stopped_run_resumes_to_the_same_result(spark, ratings, tmp_path, monk
 
     monkeypatch.setattr(Version, "commit", commit_but_stop_once)
     with pytest.raises(InterruptedError):
-        train_resumably(ratings, str(tmp_path / "stopped"), SHORT)
-    resumed, resumed_history = train_resumably(ratings, str(tmp_path / "stopped"), SHORT)
+        ResumableRun(ratings, str(tmp_path / "stopped"), SHORT).finish()
+    resumed = ResumableRun(ratings, str(tmp_path / "stopped"), SHORT).finish()
     assert attempts == [1, 2, 3, 3, 4]
-    np.testing.assert_allclose(rows_of(resumed_history), rows_of(history))
-    np.testing.assert_allclose(errors(vectors_of(resumed.factors), RATINGS), errors(fitted, RATINGS), atol=1e-9)
+    np.testing.assert_allclose(rows_of(resumed.history()), rows_of(straight.history()))
+    np.testing.assert_allclose(errors(vectors_of(resumed.model().factors), RATINGS), errors(fitted, RATINGS), atol=1e-9)
 
     with pytest.raises(ValueError, match="other ratings or settings"):
-        train_resumably(ratings_frame(spark, RATINGS | {(900, 900): 1.0}), str(tmp_path / "stopped"), SHORT)
+        ResumableRun(ratings_frame(spark, RATINGS | {(900, 900): 1.0}), str(tmp_path / "stopped"), SHORT)
 
 
 def test_a_refresh_recovers_even_from_a_model_that_knows_next_to_nothing(spark, ratings, vectors):
