@@ -34,7 +34,9 @@ class Kind(StrEnum):
 
     def orient(self, ratings: DataFrame) -> DataFrame:
         """The rating matrix as seen from this side: ``id``, ``via`` and ``rating``."""
-        return ratings.select(F.col(self.column).alias("id"), F.col(self.other.column).alias("via"), "rating")
+        return ratings.selectExpr(
+            f"bigint({self.column}) AS id", f"bigint({self.other.column}) AS via", "double(rating) AS rating"
+        )
 
     def ids_in(self, rows: DataFrame) -> DataFrame:
         """The distinct ids of this side that occur in ``rows``, as ``id``."""

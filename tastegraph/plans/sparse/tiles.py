@@ -29,6 +29,8 @@ MIN_TILE_ENTRIES = 8_000
 RECORD_ENTRIES = 4_096
 # Every stripe visits every row again, so more than this many cost more than they save.
 MAX_STRIPES = 16
+# Every block gets its own copy of a stripe, so idle cores alone justify no more than this many blocks.
+MAX_STRIPE_COPIES = 8
 # Beyond this many tiles, a task works through several in turn.
 MAX_TASKS = 100_000
 # Copying a row entry to another stripe costs about as much as copying this many column entries.
@@ -58,16 +60,12 @@ def plan_tiles(rows: DataFrame, cols: DataFrame, row_vias: HotKeys, col_vias: Ho
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(1, min(cores, (row_entries + col_entries) // MIN_TILE_ENTRIES))
 
-    n_stripes = 1
-    if col_entries > _ROW_ENTRY_COST * row_entries:
-        cheapest = min(n_tasks, math.sqrt(n_tasks * col_entries / (_ROW_ENTRY_COST * row_entries)))
-        doublings = max(round(math.log2(cheapest)), math.ceil(math.log2(col_entries / TILE_ENTRIES)))
-        n_stripes = min(MAX_STRIPES, 2**doublings)
+    n_stripes = _stripes_for(row_entries, col_entries, n_tasks)
     if col_entries > n_stripes * TILE_ENTRIES or (row_entries > TILE_ENTRIES and _longest(rows) > TILE_ENTRIES):
         return _plan_by_load(rows, cols, row_entries, n_tasks)
 
     # Any one row fits into a tile, and so do all columns of a stripe, so the rows can be dealt out blindly.
-    blocks_per_wave = math.ceil(n_tasks / n_stripes)
+    blocks_per_wave = n_tasks if n_stripes == 1 else min(MAX_STRIPE_COPIES, math.ceil(n_tasks / n_stripes))
     n_blocks = blocks_per_wave * math.ceil(row_entries / TILE_ENTRIES / blocks_per_wave)
     block = F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int")
     return Tiling(rows.withColumn("block", block), row_entries, n_blocks, n_stripes)
@@ -91,6 +89,15 @@ def gather_tiles(tiling: Tiling, cols: DataFrame, col_vias: HotKeys) -> DataFram
     return placed.sortWithinPartitions("tile", "is_row", F.expr("if(is_row, get(id, 0), get(via, 0))"))
 
 
+def _stripes_for(row_entries: int, col_entries: int, n_tasks: int) -> int:
+    """The power of two that moves the least data, raised if that makes a stripe fit into a tile."""
+    imbalance = col_entries / (_ROW_ENTRY_COST * row_entries)
+    if imbalance <= 1:
+        return 1
+    cheapest = min(n_tasks, math.sqrt(n_tasks * imbalance))
+    return min(MAX_STRIPES, 2 ** max(round(math.log2(cheapest)), math.ceil(math.log2(col_entries / TILE_ENTRIES))))
+
+
 def _longest(vectors: DataFrame) -> int:
     return vectors.groupBy("id").agg(F.sum(F.size("vias")).alias("length")).agg(F.max("length")).first()[0]
 
