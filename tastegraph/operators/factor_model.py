@@ -52,7 +52,7 @@ class FactorModel(Recommender):
         return cls(spark.read.schema(FACTORS_SCHEMA).parquet(f"{path}/factors"), settings, ratings)
 
     def save(self, path: str) -> None:
-        """Write ``factors``, partitioned by kind, and ``metadata`` under a new folder."""
+        """Write ``factors``, partitioned by kind, and ``metadata.json`` under a new folder."""
         require_new_folder(self.spark, path)
         self.factors.write.partitionBy("kind").parquet(f"{path}/factors")
         write_metadata(self.spark, path, FAMILY, settings=dataclasses.asdict(self.settings))

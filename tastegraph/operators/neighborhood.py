@@ -76,7 +76,7 @@ class NeighborhoodModel(Recommender):
         return cls(ratings, lists, metadata["kind"], metadata["k"], metadata["metric"])
 
     def save(self, path: str) -> None:
-        """Write ``ratings``, ``similarities`` and ``metadata`` under a new folder."""
+        """Write ``ratings``, ``similarities`` and ``metadata.json`` under a new folder."""
         require_new_folder(self.spark, path)
         _write_ratings(self.ratings, self.kind, path)
         self.neighbor_lists.write.parquet(f"{path}/similarities")

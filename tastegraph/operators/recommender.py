@@ -16,6 +16,7 @@ from tastegraph.plans.skew import lookup_pair
 from tastegraph.sources.filesystem import Location
 
 FORMAT_VERSION = 1
+METADATA_FILE = "metadata.json"
 
 
 class Recommender(Model):
@@ -79,12 +80,15 @@ def require_new_folder(spark: SparkSession, path: str) -> None:
 def write_metadata(spark: SparkSession, path: str, family: str, **settings: Any) -> None:
     """Record what a saved model is. Write it last: a folder without it is an unfinished save and won't load."""
     text = json.dumps({"family": family, "format_version": FORMAT_VERSION, **settings})
-    spark.range(1, numPartitions=1).select(F.lit(text)).write.text(f"{path}/metadata")
+    Location(spark, f"{path}/{METADATA_FILE}").publish(text)
 
 
 def read_metadata(spark: SparkSession, path: str, family: str | None = None) -> dict[str, Any]:
     """What was recorded about the model at ``path``, which must be of ``family`` if that is given."""
-    metadata = json.loads(spark.read.text(f"{path}/metadata").first().value)
+    record = Location(spark, f"{path}/{METADATA_FILE}")
+    if not record.exists():
+        raise FileNotFoundError(f"{path} holds no completely saved model")
+    metadata = json.loads(record.read_text())
     if metadata["format_version"] != FORMAT_VERSION:
         raise ValueError(f"{path} has format version {metadata['format_version']}, not {FORMAT_VERSION}")
     if family not in (None, metadata["family"]):

@@ -175,16 +175,14 @@ def _multiply(tile: pa.Table, scorer: Scorer, hub_via: int | None) -> Iterator[C
     rows, cols = _Entries.unpack(tile, "row"), _Entries.unpack(tile, "col")
     list_starts, list_lengths = _find_runs(cols.vias, rows.vias)
     place_of = np.empty(cols.labels["col_id"].size, np.intp)
-    all_places = np.arange(0)
+    row_ends = np.bincount(rows.codes, minlength=rows.labels["row_id"].size).cumsum()
 
-    for row, (first, end) in enumerate(itertools.pairwise([0, *np.bincount(rows.codes).cumsum().tolist()])):
+    for row, (first, end) in enumerate(itertools.pairwise([0, *row_ends.tolist()])):
         # Line up the lists of the row's vias. Each of their entries makes one product.
         lengths = list_lengths[first:end]
-        ends = lengths.cumsum()
-        if ends[-1] > all_places.size:
-            all_places = np.arange(ends[-1])
-        places = all_places[: ends[-1]]
-        picks = (list_starts[first:end] - ends + lengths).repeat(lengths) + places
+        picks = (list_starts[first:end] - lengths.cumsum() + lengths).repeat(lengths)
+        places = np.arange(picks.size)
+        picks += places
         codes = cols.codes.take(picks).astype(np.intp)
         row_values = rows.values[first:end].astype(np.float64).repeat(lengths)
         col_values = cols.values.take(picks).astype(np.float64, copy=False)

@@ -1,7 +1,6 @@
 """Scoring, recommending and storing with the neighbourhood models."""
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
@@ -139,7 +138,7 @@ def test_a_saved_model_keeps_its_kind_and_scores(spark, tiny_models, tmp_path, k
 
 def test_an_unfinished_save_does_not_load(spark, tmp_path):
     ratings_frame(spark, TINY).write.parquet(str(tmp_path / "ratings"))
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileNotFoundError, match="no completely saved model"):
         NeighborhoodModel.load(spark, str(tmp_path))
 
 
