@@ -33,7 +33,7 @@ def gather_evidence(requests: DataFrame, ratings: DataFrame, lists: DataFrame, k
         .withColumn("neighbor_rank", rank.cast("int"))
         .select(
             *requests.columns,
-            F.col("is_long").isNotNull().alias("has_profile"),
+            is_long.isNotNull().alias("has_profile"),
             F.col("weights").isNotNull().alias("has_neighbors"),
             "neighbor_id",
             "neighbor_rank",
@@ -41,6 +41,7 @@ def gather_evidence(requests: DataFrame, ratings: DataFrame, lists: DataFrame, k
         )
     )
     given = ratings.select(via, F.col(kind.column).alias("neighbor_id"), F.col("rating").alias("given"))
+    # Of the probes that find nothing, one stays, so that a request without evidence doesn't vanish.
     stands_for_request = F.coalesce("neighbor_rank", F.lit(1)) == 1
     return probes.join(given, [via, "neighbor_id"], "left").where(F.col("given").isNotNull() | stands_for_request)
 

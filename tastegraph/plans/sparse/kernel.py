@@ -18,8 +18,8 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Scores are ranked, and similarities stored, as whole billionths. Sums of such weights are exact, so no
-# list depends on the order in which tasks happen to add things up.
+# Scores are ranked, and similarities stored, as whole billionths. Sums of such weights are exact, so weights
+# that cancel give exactly 0, and equal scores tie, in whatever order a task adds things up.
 BILLION = 1e9
 UNWANTED = -np.inf
 OUTPUT_BATCH_CELLS = 100_000
@@ -149,6 +149,7 @@ class _Entries:
         sizes = _lengths(records["value"])
 
         def per_entry(flat: np.ndarray, name: str) -> np.ndarray:
+            """Repeat each element that stands for its whole record."""
             lengths = _lengths(records[name])
             return flat if (lengths == sizes).all() else flat.repeat(np.where(lengths == 1, sizes, 1).repeat(lengths))
 

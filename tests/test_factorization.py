@@ -1,6 +1,7 @@
 """Training and using the factor model."""
 
 import itertools
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -56,6 +57,11 @@ def test_the_model_does_not_depend_on_row_order_or_partitioning(spark, vectors,
     np.testing.assert_allclose(errors(vectors_of(again.factors), RATINGS), errors(vectors, RATINGS), atol=1e-4)
 
 
+@pytest.mark.usefixtures("trained")
+def test_training_keeps_its_checkpoints_in_the_shared_folder(spark):
+    assert list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
+
+
 def test_held_out_ratings_are_predicted_better_than_by_the_mean(ratings):
     splits = Splits.of(ratings)
     error = holdout_error(train_factors(splits.train), splits.test).first()
