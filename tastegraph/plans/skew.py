@@ -19,7 +19,8 @@ MIN_HOT_ROWS = 5_000
 SAMPLES_PER_HOT_KEY = 100
 # Any further key holds less than a thousandth of the rows, and is left to adaptive execution.
 MAX_HOT_KEYS = 1_000
-CACHED_PARTITION_ROWS = 2_000_000
+# The rows per partition of a cached table. Within these bounds it gets one partition per core.
+MIN_CACHED_ROWS, MAX_CACHED_ROWS = 40_000, 2_000_000
 
 
 @dataclass(frozen=True)
@@ -118,8 +119,8 @@ def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
     Yields the function that does the inner join. Only the table is shuffled on each call.
     """
     hot = HotKeys.of(rows, key)
-    busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, hot.n_rows // MIN_HOT_ROWS)
-    layout = (max(1, busy_cores, hot.n_rows // CACHED_PARTITION_ROWS), *hot.columns)
+    busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, hot.n_rows // MIN_CACHED_ROWS)
+    layout = (max(2, busy_cores, hot.n_rows // MAX_CACHED_ROWS), *hot.columns)
     placed = hot.salted(rows).repartition(*layout).persist()
 
     def joined_to(table: DataFrame) -> DataFrame:
