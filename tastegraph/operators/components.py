@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.operators.kinds import Kind
+from tastegraph.plans.graph import component_roots, relabel
 from tastegraph.plans.scratch import materialize
 from tastegraph.plans.skew import lookup
 
-# Keeping an order for a few levels lets the first node of a large component take in all its neighbours at once.
-LEVELS_PER_ORDER = 4
-
 
 def connected_components(ratings: DataFrame) -> DataFrame:
     """Per ``kind`` and ``id``: its ``component_id``, the lowest user id in it, with ``n_users`` and ``n_items``."""
@@ -20,7 +18,7 @@ def connected_components(ratings: DataFrame) -> DataFrame:
     edges = lookup(ratings, anchors, "item_id").selectExpr("user_id AS a", "node AS b")
     members = Kind.USER.ids_in(ratings).select(Kind.USER.label, "id", F.col("id").alias("node"))
     members = members.union(anchors.select(Kind.ITEM.label, "item_id", "node"))
-    members = materialize(_moved(members, "node", _roots(edges)), "members")
+    members = materialize(relabel(members, "node", component_roots(edges)), "members")
 
     is_user = F.col("kind") == Kind.USER.value
     components = members.groupBy("node").agg(
@@ -29,31 +27,3 @@ def connected_components(ratings: DataFrame) -> DataFrame:
         F.count_if(~is_user).alias("n_items"),
     )
     return lookup(members, components, "node").drop("node")
-
-
-def _roots(edges: DataFrame, level: int = 0) -> DataFrame | None:
-    """For every ``node`` on an edge, a ``target`` that all nodes of its component share; None without edges.
-
-    Each node moves to the neighbour, or itself, that comes first in a random order. A fresh order shrinks any
-    graph by a constant factor on average, so even a long chain takes only a logarithmic number of levels
-    (randomised contraction; Bögeholz et al., 2020).
-    """
-    edges = materialize(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
-    if edges.isEmpty():
-        return None
-
-    def draw(node: str) -> Column:
-        return F.xxhash64(node, F.lit(level // LEVELS_PER_ORDER))
-
-    first_end = F.when(draw("a") < draw("b"), F.col("a")).otherwise(F.col("b"))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("target"))
-    moves = materialize(ends.groupBy("node").agg(F.min_by("target", draw("target")).alias("target")), "moves")
-    return _moved(moves, "target", _roots(_moved(_moved(edges, "a", moves), "b", moves), level + 1))
-
-
-def _moved(rows: DataFrame, column: str, moves: DataFrame | None) -> DataFrame:
-    """Replace the nodes in ``column`` by their targets. A node without one stays."""
-    if moves is None:
-        return rows
-    moved = lookup(rows, moves.selectExpr(f"node AS {column}", "target AS _target"), column, "left")
-    return moved.withColumn(column, F.coalesce("_target", column)).select(*rows.columns)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tastegraph.operators.kinds import Kind
 from tastegraph.operators.ratings import PAIR
-from tastegraph.plans.skew import lookup_pair
+from tastegraph.plans.skew import lookup_by
 from tastegraph.sources.filesystem import Location
 
 FORMAT_VERSION = 1
@@ -68,7 +68,7 @@ class Recommender(Model):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         scored = self.score_pairs(dataset.select(*PAIR).distinct()).select(*PAIR, "score").dropna()
-        return lookup_pair(dataset, scored, PAIR).select(*dataset.columns, "score")
+        return lookup_by(dataset, scored, PAIR).select(*dataset.columns, "score")
 
 
 def require_new_folder(spark: SparkSession, path: str) -> None:

@@ -62,7 +62,8 @@ class HotKeys:
         """
         if not self.splits:
             return rows
-        draw, n_splits = F.xxhash64(F.spark_partition_id(), *rows.columns), self._split_count()
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+        draw, n_splits = F.xxhash64(F.spark_partition_id(), *hashable), self._split_count()
         return rows.withColumn(SALT, F.when(n_splits > 1, F.pmod(draw, n_splits).cast("int")).otherwise(0))
 
     def replicated(self, table: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def lookup(
     the hot keys are salted. Finding them takes a scan of ``rows``; where that is dear, name a stored
     table with the same hot keys in ``skewed_like``.
     """
-    if _spark_will_broadcast(table):
+    if fits_broadcast(table):
         return rows.join(table, key, how)
     return HotKeys.of(rows if skewed_like is None else skewed_like, key).join(rows, table, how)
 
@@ -100,16 +101,20 @@ def lookup(
 def reusable_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Like :func:`lookup`, for a result that is read many times. It is stored if making it takes a shuffle."""
     joined = lookup(rows, table, key, how)
-    return joined if _spark_will_broadcast(table) else materialize(joined, "joined")
+    return joined if fits_broadcast(table) else materialize(joined, "joined")
 
 
-def lookup_pair(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Like :func:`lookup`, for a key of two id columns, of which one combination may be hot."""
-    if _spark_will_broadcast(table):
+def lookup_by(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """Like :func:`lookup`, for a key of several columns or of any type. A key in a struct may be null."""
+    if fits_broadcast(table):
+        return rows.join(table, keys, how)
+    digest = F.xxhash64(*(F.col(key).cast(table.schema[key].dataType) for key in keys))
+    hot = HotKeys.of((rows if skewed_like is None else skewed_like).select(digest.alias("_key")), "_key")
+    if not hot.splits:
         return rows.join(table, keys, how)
-    digest = F.xxhash64(*(F.col(key).cast("long") for key in keys))
-    rows, table = rows.withColumn("_key", digest), table.withColumn("_key", digest)
-    return HotKeys.of(rows, "_key").join(rows, table, how, also_on=keys).drop("_key")
+    return hot.join(rows.withColumn("_key", digest), table.withColumn("_key", digest), how, also_on=keys).drop("_key")
 
 
 @contextmanager
@@ -134,6 +139,7 @@ def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
         placed.unpersist()
 
 
-def _spark_will_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table passes Spark's size check for a broadcast join."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
