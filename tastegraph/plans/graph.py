@@ -29,12 +29,13 @@ def component_roots(edges: DataFrame, level: int = 0) -> DataFrame | None:
     first_end = F.when(draw("a") < draw("b"), F.col("a")).otherwise(F.col("b"))
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("target"))
     moves = materialize(ends.groupBy("node").agg(F.min_by("target", draw("target")).alias("target")), "moves")
-    return relabel(moves, "target", component_roots(relabel(relabel(edges, "a", moves), "b", moves), level + 1))
+    contracted = relabel(relabel(edges, "a", moves), "b", moves, skewed_like=edges)
+    return relabel(moves, "target", component_roots(contracted, level + 1))
 
 
-def relabel(rows: DataFrame, column: str, moves: DataFrame | None) -> DataFrame:
+def relabel(rows: DataFrame, column: str, moves: DataFrame | None, skewed_like: DataFrame | None = None) -> DataFrame:
     """Replace the nodes in ``column`` by their targets. A node without one stays."""
     if moves is None:
         return rows
-    moved = lookup(rows, moves.selectExpr(f"node AS {column}", "target AS _target"), column, "left")
+    moved = lookup(rows, moves.selectExpr(f"node AS {column}", "target AS _target"), column, "left", skewed_like)
     return moved.withColumn(column, F.coalesce("_target", column)).select(*rows.columns)

@@ -19,6 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tastegraph.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# The nodes of a logical plan that cost no more than reading its tables.
+_SCAN_NODES = frozenset(
+    "DataSourceV2ScanRelation Filter Generate InMemoryRelation LocalRelation LogicalRDD LogicalRelation Project Range "
+    "Union".split()
+)
 
 _folders_in_scope: ContextVar[list[str] | None] = ContextVar("folders_in_scope", default=None)
 _setup_lock = threading.Lock()
@@ -33,7 +38,7 @@ def ensure_checkpoint_folder(spark: SparkSession) -> str:
     with _setup_lock:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
         if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
+            if not configured and context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
             context.setCheckpointDir(configured or _local_folder().name)
         return (configured or context.getCheckpointDir()).rstrip("/")
@@ -53,6 +58,16 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return write_and_read(rows, scratch_folder(rows.sparkSession, name))
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` in a form that is cheap to read again: as they are if they only scan tables, else materialised."""
+
+    def only_scans(plan) -> bool:
+        children = plan.children()
+        return plan.nodeName() in _SCAN_NODES and all(only_scans(children.apply(i)) for i in range(children.size()))
+
+    return rows if only_scans(rows._jdf.queryExecution().optimizedPlan()) else materialize(rows, name)
+
+
 def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and return them as read from there."""
     rows.write.parquet(folder)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.plans.ranking import collect_top
-from tastegraph.plans.scratch import materialize
+from tastegraph.plans.scratch import materialize, stored
 
 SALT = "_salt"
 # A key with fewer rows is no burden on a task. One with this many has about SAMPLES_PER_HOT_KEY in the sample.
@@ -90,12 +90,14 @@ def lookup(
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
 
     If the table passes Spark's broadcast size check, the rows are not shuffled at all. Beyond that size
-    the hot keys are salted. Finding them takes a scan of ``rows``; where that is dear, name a stored
-    table with the same hot keys in ``skewed_like``.
+    the hot keys are salted. Finding them takes a scan, so computed ``rows`` are stored first, unless
+    ``skewed_like`` names a stored table with the same hot keys.
     """
     if fits_broadcast(table):
         return rows.join(table, key, how)
-    return HotKeys.of(rows if skewed_like is None else skewed_like, key).join(rows, table, how)
+    if skewed_like is None:
+        rows = skewed_like = stored(rows, "skewed")
+    return HotKeys.of(skewed_like, key).join(rows, table, how)
 
 
 def reusable_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -110,8 +112,10 @@ def lookup_by(
     """Like :func:`lookup`, for a key of several columns or of any type. A key in a struct may be null."""
     if fits_broadcast(table):
         return rows.join(table, keys, how)
+    if skewed_like is None:
+        rows = skewed_like = stored(rows, "skewed")
     digest = F.xxhash64(*(F.col(key).cast(table.schema[key].dataType) for key in keys))
-    hot = HotKeys.of((rows if skewed_like is None else skewed_like).select(digest.alias("_key")), "_key")
+    hot = HotKeys.of(skewed_like.select(digest.alias("_key")), "_key")
     if not hot.splits:
         return rows.join(table, keys, how)
     return hot.join(rows.withColumn("_key", digest), table.withColumn("_key", digest), how, also_on=keys).drop("_key")
