@@ -2,26 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import pickle
+from collections.abc import Callable, Iterator, Sized
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays take a few dozen times the bytes of their text.
 SLICE_BYTES = 1 << 20
+MEMO_ENTRIES, MEMO_KEY_LENGTH = 400_000, 64
+
+
+def bounded_runs(sizes: np.ndarray, most: int) -> list[slice]:
+    """Consecutive runs of rows whose sizes, apart from the first of each, add up to less than ``most``."""
+    cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // most)) + 1).tolist(), len(sizes)]
+    return [slice(start, stop) for start, stop in zip(cuts, cuts[1:])]
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[slice, pa.Array]]:
     """Consecutive runs of rows with about ``max_bytes`` of text, and their texts with null as empty."""
     texts = pc.fill_null(texts, "").cast(pa.string())
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = [0, *(np.flatnonzero(np.diff(ends // max_bytes)) + 1).tolist(), len(texts)]
-    for start, stop in zip(cuts, cuts[1:]):
-        yield slice(start, stop), texts[start:stop]
+    for rows in bounded_runs(pc.binary_length(texts).to_numpy(), max_bytes):
+        yield rows, texts[rows]
 
 
 def over_texts(
@@ -35,6 +43,16 @@ def over_texts(
     return F.arrow_udf(by_slices, returns)(texts)
 
 
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size together with its code, which a plain broadcast leaves behind."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     """Equally long columns as one column of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
@@ -56,6 +74,21 @@ def tuple_codes(*columns: np.ndarray) -> np.ndarray:
     return codes_of(pa.Array.from_buffers(pa.binary(4 * len(columns)), len(rows), [None, pa.py_buffer(rows)]))
 
 
+class Memo(dict):
+    """The results of a function, by its argument. It skips long arguments, and starts afresh when it is full."""
+
+    def __init__(self, compute: Callable) -> None:
+        self.compute = compute
+
+    def __missing__(self, key: Sized) -> Any:
+        value = self.compute(key)
+        if len(self) >= MEMO_ENTRIES:
+            self.clear()
+        if len(key) <= MEMO_KEY_LENGTH:
+            self[key] = value
+        return value
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts in a row. ``owners`` holds the text of each word, and ``counts`` its words."""

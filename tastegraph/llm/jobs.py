@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastegraph.llm.documents import fold_of
 from tastegraph.llm.exact_dedup import duplicate_groups
+from tastegraph.llm.language_model import SuffixTreeModel
 from tastegraph.llm.line_dedup import LineDedup
 from tastegraph.llm.mixing import Mix, cycled_weights
 from tastegraph.llm.near_dedup import SimHash
+from tastegraph.llm.quality import QualityRules
 from tastegraph.llm.secret_scan import BASE_RULES, SecretLedger, spans_as_text
-from tastegraph.llm.tables import read_corpus_table
+from tastegraph.llm.tables import has_corpus_table, read_corpus_table
+from tastegraph.llm.tokenization import PieceTokenizer
+from tastegraph.llm.toxicity import ToxicityModel
+from tastegraph.llm.web_pages import TemplateRemoval
 
 # The mix: weights dealt out to the sources in turn, its size as a multiple of the corpus, and the most passes.
 SOURCE_WEIGHTS, MIX_BUDGET, MAX_EPOCHS = (3, 1, 2), 1.5, 2
+TOXIC_FROM = 0.3
+# The model file in the folder that the environment variable TOKENIZER_DIR names.
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +63,69 @@ def secret_scan(spark: SparkSession, data_dir: str, folder: str | None = None) -
     )
 
 
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's repetition counts, its share of content lines, and whether it is fit for training."""
+    return fitted_quality_rules(spark, data_dir).report(read_corpus_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a suffix tree that never saw the held-out fifth."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = fold_of(5).eqNullSafe(1)
+    model = SuffixTreeModel.train(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to be toxic, by a classifier that never saw the labels of the held-out quarter."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = fold_of(4).eqNullSafe(2)
+    model = ToxicityModel.train(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return TemplateRemoval().extract(read_corpus_table(spark, data_dir, "pages"))
+
+
+def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The token ids of every document, and whether they decode to its text again."""
+    return tokenized(read_corpus_table(spark, data_dir, "documents"))
+
+
+def tokenized(docs: DataFrame, model_file: str | None = None) -> DataFrame:
+    """``doc_id``, ``ids``, ``n_tokens`` and ``round_trip`` for every row of ``docs``."""
+    tokenizer = PieceTokenizer(docs.sparkSession, model_file or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    round_trip = (F.xxhash64(tokenizer.decode("ids")) == F.col("checksum")).alias("round_trip")
+    return tokenizer.encode(docs).select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), round_trip)
+
+
+def fitted_quality_rules(spark: SparkSession, data_dir: str) -> QualityRules:
+    """The production rules, trained on the folder's labelled documents if it has a table of labels."""
+    if not has_corpus_table(spark, data_dir, "labels"):
+        return QualityRules()
+    return QualityRules().fit(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "labels")))
+
+
 def training_mix(docs: DataFrame) -> Mix:
     """The plan of the production mix over ``docs``."""
     return Mix.plan(docs, cycled_weights(docs, SOURCE_WEIGHTS), [MIX_BUDGET], MAX_EPOCHS)
+
+
+JOBS = (
+    page_texts,
+    exact_dedup,
+    line_dedup,
+    simhash_dedup,
+    quality_rules,
+    toxicity_scores,
+    language_model_scores,
+    secret_scan,
+    source_mix,
+    sentencepiece_ids,
+)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastegraph.sources.filesystem import Location
+
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality long, toxic long",
@@ -14,3 +16,8 @@ SCHEMAS = {
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the declared columns of a table."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def has_corpus_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds this table."""
+    return Location(spark, f"{data_dir}/{name}.parquet").exists()
