@@ -114,7 +114,7 @@ def lookup_by(
         return rows.join(table, keys, how)
     if skewed_like is None:
         rows = skewed_like = stored(rows, "skewed")
-    digest = F.xxhash64(*(F.col(key).cast(table.schema[key].dataType) for key in keys))
+    digest = F.xxhash64(*(F.col(key).cast(dict(table.dtypes)[key]) for key in keys))
     hot = HotKeys.of(skewed_like.select(digest.alias("_key")), "_key")
     if not hot.splits:
         return rows.join(table, keys, how)
