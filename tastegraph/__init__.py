@@ -3,7 +3,7 @@
 from tastegraph.operators.estimators import FactorEstimator, NeighborhoodEstimator, load_model
 from tastegraph.operators.factor_model import FactorModel
 from tastegraph.operators.kinds import Kind
-from tastegraph.operators.least_squares import FactorSettings
+from tastegraph.operators.least_squares import FactorSettings, Solver
 from tastegraph.operators.neighborhood import NeighborhoodModel
 from tastegraph.operators.recommender import Recommender
 from tastegraph.operators.similarity import Metric
@@ -21,6 +21,7 @@ __all__ = [
     "NeighborhoodEstimator",
     "NeighborhoodModel",
     "Recommender",
+    "Solver",
     "Splits",
     "TextOptions",
     "build_session",

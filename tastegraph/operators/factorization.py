@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import dataclasses
+import logging
 import math
 from collections.abc import Sequence
 
@@ -10,9 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegraph.functions.errors import root_mean_square
-from tastegraph.operators.factor_model import FactorModel
+from tastegraph.operators.factor_model import FACTORS_SCHEMA, FactorModel
 from tastegraph.operators.kinds import Kind
-from tastegraph.operators.least_squares import DEFAULT_SETTINGS, FactorSettings
+from tastegraph.operators.least_squares import DEFAULT_SETTINGS, FactorSettings, Solver
 from tastegraph.operators.splitting import TEST, TRAIN, VALIDATION, Splits
 from tastegraph.operators.statistics import degrees
 from tastegraph.operators.stepwise import ResumableRun
@@ -27,6 +29,8 @@ _IDS_PER_BUCKET = 1_000_000
 _MIN_BUCKETS = 61
 _LARGEST_INT = 2**31 - 1
 
+logger = logging.getLogger(__name__)
+
 
 def train_factors(ratings: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS) -> FactorModel:
     """Train on a stored table of unique ratings. The same ratings give the same model on any cluster."""
@@ -42,17 +46,22 @@ class FactorTrainer:
         self._n_ratings = ratings.count()
         numbered = materialize(_numbered(degrees(ratings), self._n_ratings), "numbered-ids")
         self._numbers = {kind: numbered.where(F.col("kind") == kind.value) for kind in Kind}
-        beyond_limits = numbered.where((F.col("number") > _LARGEST_INT) | (F.col("n_ratings") > BLOCK_RATINGS))
-        self._suits_mllib = self._n_ratings > 0 and beyond_limits.isEmpty()
+        self._last_number, self._most_ratings = numbered.agg(F.max("number"), F.max("n_ratings")).first()
 
     def train(self, settings: FactorSettings) -> FactorModel:
-        """Fit one model. Beyond MLlib's limits the stepwise iteration, which salts hot ids, does it instead."""
-        if not self._suits_mllib:
-            run = ResumableRun(self._ratings, scratch_folder(self._ratings.sparkSession, "iterations"), settings)
-            return run.finish().model()
-
-        # The random start depends on the blocks, so their number follows from the data alone.
-        n_blocks = math.ceil(max(math.sqrt(self._n_ratings) / 200, self._n_ratings / BLOCK_RATINGS))
+        """Fit one model, with the solver that the settings name, whatever the size of the data."""
+        spark = self._ratings.sparkSession
+        if not self._n_ratings:
+            return FactorModel(spark.createDataFrame([], FACTORS_SCHEMA), settings, self._ratings)
+        if settings.solver == Solver.STEPWISE:
+            return ResumableRun(self._ratings, scratch_folder(spark, "iterations"), settings).finish().model()
+        if self._last_number > _LARGEST_INT:
+            raise ValueError("MLlib can't number this many ids in 32 bits; train with solver='stepwise'")
+        if self._most_ratings > BLOCK_RATINGS:
+            logger.warning("One task will hold an id's %d ratings; solver='stepwise' spreads them", self._most_ratings)
+
+        by_size = math.ceil(max(math.sqrt(self._n_ratings) / 200, self._n_ratings / BLOCK_RATINGS))
+        n_blocks = settings.n_blocks or by_size
         fitted = ALS(
             rank=settings.n_factors,
             maxIter=settings.iterations,
@@ -66,7 +75,7 @@ class FactorTrainer:
         ).fit(self._renumbered_ratings())
         by_number = {Kind.USER: fitted.userFactors, Kind.ITEM: fitted.itemFactors}
         sides = {kind: by_number[kind].toDF("number", "factors").join(self._numbers[kind], "number") for kind in Kind}
-        return FactorModel.from_sides(sides, settings, self._ratings)
+        return FactorModel.from_sides(sides, dataclasses.replace(settings, n_blocks=n_blocks), self._ratings)
 
     def _renumbered_ratings(self) -> DataFrame:
         renumbered = self._ratings

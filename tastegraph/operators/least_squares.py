@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 from dataclasses import dataclass
+from enum import StrEnum
 
 import numpy as np
 import pyarrow as pa
@@ -16,22 +17,37 @@ from tastegraph.operators.kinds import Kind
 SOLVED_SCHEMA = "id long, n_ratings long, factors array<double>, squared_error double, objective double"
 
 
+class Solver(StrEnum):
+    """Who runs the iterations. The two start from different vectors, and so give different models."""
+
+    MLLIB = "mllib"
+    STEPWISE = "stepwise"
+
+
 @dataclass(frozen=True)
 class FactorSettings:
     """What a factorisation minimises, and for how long.
 
     The objective is the summed squared error of the dot products, plus ``penalty`` times each vector's
     squared length times its number of ratings (Zhou et al., 2008).
+
+    MLlib's ``solver`` is the faster, but keeps all ratings of an id in one task, and takes at most 2^31 ids a side.
+    The stepwise one has neither limit. MLlib's random start depends on ``n_blocks``. Left out, that follows the
+    number of ratings, and the trained model's settings say what it was.
     """
 
     n_factors: int = 5
     penalty: float = 0.1
     iterations: int = 20
     seed: int = DEFAULT_SEED
+    solver: Solver = Solver.MLLIB
+    n_blocks: int | None = None
 
     def __post_init__(self) -> None:
-        if self.n_factors < 1 or self.iterations < 1 or self.penalty <= 0:
-            raise ValueError(f"Factors, penalty and iterations must all be positive, unlike in {self}")
+        if min(self.n_factors, self.penalty, self.iterations, 1 if self.n_blocks is None else self.n_blocks) <= 0:
+            raise ValueError(f"Factors, penalty, iterations and blocks must all be positive, unlike in {self}")
+        if self.solver not in list(Solver):
+            raise ValueError(f"The solver must be 'mllib' or 'stepwise', not {self.solver!r}")
 
 
 DEFAULT_SETTINGS = FactorSettings()

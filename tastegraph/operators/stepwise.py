@@ -1,6 +1,7 @@
 """Alternating least squares one iteration at a time, over DataFrames.
 
 This serves what MLlib's ALS can't do: report its progress, resume in another application, or start from a model.
+It trains a model only where the caller asks for it, through ``FactorSettings.solver``.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from tastegraph.operators.least_squares import (
     DEFAULT_SETTINGS,
     SOLVED_SCHEMA,
     FactorSettings,
+    Solver,
     solve_side,
     starting_factors,
 )
@@ -39,10 +41,11 @@ class ResumableRun:
 
     def __init__(self, ratings: DataFrame, folder: str, settings: FactorSettings = DEFAULT_SETTINGS) -> None:
         self.ratings = ratings
-        self.settings = settings
+        self.settings = dataclasses.replace(settings, solver=Solver.STEPWISE)
         self._checkpoints = VersionedFolder(ratings.sparkSession, folder)
         digest = ratings.agg(F.bit_xor(F.xxhash64("user_id", "item_id", "rating"))).first()[0]
-        self._identity = {**dataclasses.asdict(settings), "iterations": None, "ratings": digest}
+        fixed = {name: getattr(settings, name) for name in ("n_factors", "penalty", "seed")}
+        self._identity = {**fixed, "iterations": None, "ratings": digest}
         if (latest := self._checkpoints.latest()) and latest.read_notes() != self._identity:
             raise ValueError(f"{folder} holds the checkpoints of a run with other ratings or settings")
 
