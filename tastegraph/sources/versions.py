@@ -1,7 +1,7 @@
 """Outputs that change over time, on plain Parquet folders.
 
 Every write goes to a new folder and counts only once its marker exists. A stopped write is therefore never
-seen, and nothing is ever overwritten or deleted. Each path is meant to have one writer at a time.
+seen, and nothing is ever overwritten. Each path is meant to have one writer at a time.
 """
 
 from __future__ import annotations
@@ -13,19 +13,20 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastegraph.sources.filesystem import Location
 
-WHOLE, CHANGES = "whole", "changes"
-# A table with a merge rule is written whole again after this many sets of changes.
+WHOLE, CHANGES, SINCE = "whole", "changes", "since"
+# A table that is spread over more than this many folders is compacted by its next write.
 COMPACT_AFTER = 16
 _MARKERS = "_committed"
 
 
 @dataclass(frozen=True)
 class Version:
-    """One write, named ``<number>.<whole or changes>.<random>``."""
+    """One write, named ``<number>.<scope>.<random>``. Its scope is "whole", "changes" or "since<number>"."""
 
     spark: SparkSession
     root: str
@@ -41,6 +42,12 @@ class Version:
         """Whether it replaces all earlier writes."""
         return self.name.split(".")[1] == WHOLE
 
+    @property
+    def first_number(self) -> int:
+        """The earliest write that it stands for."""
+        scope = self.name.split(".")[1]
+        return {WHOLE: 0, CHANGES: self.number}[scope] if scope.isalpha() else int(scope.removeprefix(SINCE))
+
     @property
     def path(self) -> str:
         """The folder of its data."""
@@ -48,13 +55,14 @@ class Version:
 
     def commit(self, **notes: Any) -> None:
         """Make the write visible, all at once, with any notes on it."""
-        self._marker().publish(json.dumps(notes))
+        self.marker().publish(json.dumps(notes))
 
     def read_notes(self) -> dict[str, Any]:
         """The notes that it was committed with."""
-        return json.loads(self._marker().read_text())
+        return json.loads(self.marker().read_text())
 
-    def _marker(self) -> Location:
+    def marker(self) -> Location:
+        """The file whose presence makes it count."""
         return Location(self.spark, f"{self.root}/{_MARKERS}/{self.name}")
 
 
@@ -79,11 +87,15 @@ class VersionedFolder:
         latest = self.latest()
         return latest is not None and latest.number >= number
 
-    def draft(self, number: int | None = None, whole: bool = True) -> Version:
+    def find(self, **notes: Any) -> Version | None:
+        """The newest version that was committed with just these notes, if there is one."""
+        return next((version for version in reversed(self.versions()) if version.read_notes() == notes), None)
+
+    def draft(self, number: int | None = None, scope: str = WHOLE) -> Version:
         """A version to write to and then commit; by default the next one."""
         if number is None:
             number = latest.number + 1 if (latest := self.latest()) else 0
-        return Version(self.spark, self.path, f"{number:012d}.{WHOLE if whole else CHANGES}.{uuid.uuid4().hex[:12]}")
+        return Version(self.spark, self.path, f"{number:012d}.{scope}.{uuid.uuid4().hex[:12]}")
 
 
 class VersionedTable(VersionedFolder):
@@ -100,31 +112,77 @@ class VersionedTable(VersionedFolder):
         super().__init__(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.merge = merge
+        self._written: set[Version] = set()
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table as of now. Later writes don't change what the returned DataFrame holds.
 
-    def read(self) -> DataFrame:
-        """The table as of now. Later writes don't change what the returned DataFrame holds."""
-        live = self._live_versions()
-        rows = self.spark.read.schema(self.schema).parquet(*(version.path for version in live))
+        ``narrow`` picks rows by their key before they are merged, so that the others are never shuffled.
+        """
+        live = _live(self.versions())
+        rows = narrow(self._rows_of(live)) if narrow else self._rows_of(live)
         return self.merge(rows) if self.merge and len(live) > 1 else rows
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, number, whole=True)
+        self._write(rows, number, WHOLE)
 
     def add(self, rows: DataFrame, number: int | None = None) -> None:
-        """Append ``rows``, or upsert them if the table has a merge rule."""
-        if self.merge and len(self._live_versions()) > COMPACT_AFTER:
-            self._write(self.read().unionByName(rows, allowMissingColumns=True), number, whole=True)
-        else:
-            self._write(rows, number, whole=False)
+        """Append ``rows``, or upsert them if the table has a merge rule.
+
+        Compaction writes a table with a merge rule whole. Of any other it joins only the recent, small folders.
+        """
+        live = _live(self.versions())
+        if len(live) <= COMPACT_AFTER:
+            self._write(rows, number, CHANGES)
+            return
+        joined = live if self.merge else _recent(live)
+        scope = WHOLE if joined == live else f"{SINCE}{joined[0].first_number}"
+        self._write(self._rows_of(joined).unionByName(rows, allowMissingColumns=True), number, scope)
+
+    def expire(self, after_writes: int) -> None:
+        """Remove what this object wrote and what was replaced at least ``after_writes`` writes ago.
+
+        A reader that started before then will fail. Versions from other runs are never removed.
+        """
+        versions = self.versions()
+        settled = versions[: max(0, len(versions) - after_writes)]
+        for version in self._written & set(settled) - set(_live(settled)):
+            version.marker().remove()
+            Location(self.spark, version.path).remove()
+            self._written.remove(version)
+
+    def _rows_of(self, versions: list[Version]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(version.path for version in versions))
 
-    def _write(self, rows: DataFrame, number: int | None, whole: bool) -> None:
+    def _write(self, rows: DataFrame, number: int | None, scope: str) -> None:
         if number is not None and self.has_reached(number):
             return
-        version = self.draft(number, whole)
+        version = self.draft(number, scope)
         (self.merge(rows) if self.merge else rows).to(self.schema).write.parquet(version.path)
         version.commit()
+        self._written.add(version)
 
-    def _live_versions(self) -> list[Version]:
-        versions = self.versions()
-        return versions[max((i for i, version in enumerate(versions) if version.is_whole), default=0) :]
+
+def table_digest(rows: DataFrame) -> str:
+    """A fingerprint of some rows in any order, by which a version can note what it was made from."""
+    n_rows, total = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(28, 0)"))).first()
+    return f"{n_rows}:{total or 0}"
+
+
+def _live(versions: list[Version]) -> list[Version]:
+    """The versions that no later one stands for."""
+    live: list[Version] = []
+    for version in versions:
+        while live and live[-1].number >= version.first_number:
+            live.pop()
+        live.append(version)
+    return live
+
+
+def _recent(live: list[Version]) -> list[Version]:
+    """The last version, and each before it that stands for no more writes than those after it do together."""
+    start = len(live) - 1
+    while start and live[start - 1].number - live[start - 1].first_number <= live[-1].number - live[start - 1].number:
+        start -= 1
+    return live[start:]

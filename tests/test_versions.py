@@ -49,3 +49,19 @@ def test_replayed_batches_count_once_across_compactions(spark, tmp_path, monkeyp
 def test_notes_are_committed_with_their_version(spark, tmp_path):
     VersionedFolder(spark, str(tmp_path)).draft().commit(error=0.25)
     assert VersionedFolder(spark, str(tmp_path)).latest().read_notes() == {"error": 0.25}
+
+
+def test_an_appended_table_stays_in_few_folders_and_expiry_spares_those_of_other_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "COMPACT_AFTER", 3)
+    VersionedTable(spark, str(tmp_path), SCHEMA).add(frame(spark, [(0, 1)], SCHEMA))
+    table = VersionedTable(spark, str(tmp_path), SCHEMA)
+    of_another_run, n_whole = table.latest(), 0
+    for number in range(1, 24):
+        table.add(frame(spark, [(number, 1)], SCHEMA), number)
+        table.expire(after_writes=1)
+        n_whole += table.latest().is_whole
+        assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 4
+        assert len(list(tmp_path.glob("0*"))) == len(table.versions()) <= 6
+    assert rows_of(table.read()) == [(number, 1) for number in range(24)]
+    assert n_whole <= 2
+    assert table.versions()[0] == of_another_run
