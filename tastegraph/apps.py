@@ -16,7 +16,7 @@ from tastegraph.operators.ratings import prepare_ratings
 from tastegraph.operators.requests import answer_list_requests
 from tastegraph.operators.splitting import SPLIT_NAMES, Splits
 from tastegraph.operators.statistics import count_log
-from tastegraph.plans.scratch import materialize
+from tastegraph.plans.scratch import stored
 from tastegraph.sources.text import LENIENT, TextOptions, read_catalog_files, read_rating_files
 
 logger = logging.getLogger(__name__)
@@ -68,7 +68,7 @@ def evaluate_from_text(
 
 
 def _load_ratings(spark: SparkSession, path: str, options: TextOptions) -> tuple[DataFrame, dict[str, int]]:
-    log = materialize(read_rating_files(spark, path, options), "rating-log")
+    log = stored(read_rating_files(spark, path, options), "rating-log")
     counts = count_log(log).select("n_ratings", "n_users", "n_items").first().asDict()
     logger.info("Read %(n_ratings)d ratings by %(n_users)d users of %(n_items)d items", counts)
     return log, counts

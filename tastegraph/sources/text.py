@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegraph.functions.parsing import decode_text, parse_id, parse_rating
+from tastegraph.plans.scratch import materialize
 
 # What can be wrong with a line. A line gets the first that applies.
 SHORT, BAD_ID, BAD_RATING = "short", "bad_id", "bad_rating"
@@ -35,9 +36,11 @@ LENIENT = TextOptions()
 
 
 def read_rating_files(spark: SparkSession, path: str, options: TextOptions = LENIENT) -> DataFrame:
-    """``user_id``, ``item_id`` and ``rating`` of every good line, repeats included."""
+    """``user_id``, ``item_id`` and ``rating`` of every good line, repeats included. The text is parsed only once."""
     lines = _read_lines(spark, path, options).select("file_name", F.col("value").alias("line"))
     parsed = parse_rating_lines(lines)
+    if options.strict or options.bad_lines_path:
+        parsed = materialize(parsed.withColumn("line", F.when(F.col("problem").isNotNull(), F.col("line"))), "parsed")
     _set_aside_bad_lines(parsed.select("file_name", "problem", "line"), "ratings", options)
     return parsed.where(F.col("problem").isNull()).select("user_id", "item_id", "rating")
 
