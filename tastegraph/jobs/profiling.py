@@ -52,9 +52,14 @@ def paged_user_profiles(spark: SparkSession, data_dir: str, page_size: int = 100
     return paged_profiles(prepare_ratings(read_table(spark, data_dir, "ratings")), Kind.USER, page_size)
 
 
+def paged_item_profiles(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
+    """Export each item's ratings in pages, so that even the biggest hit fits into rows of bounded size."""
+    return paged_profiles(prepare_ratings(read_table(spark, data_dir, "ratings")), Kind.ITEM, page_size)
+
+
 def profile_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch all ratings of the users and items that the list requests ask about."""
-    ratings = unique_ratings(read_table(spark, data_dir, "ratings"))
+    ratings = prepare_ratings(read_table(spark, data_dir, "ratings"))
     requests = read_table(spark, data_dir, "list_requests")
     found = for_both_kinds(spark, lambda kind: profile_entries(ratings, kind, list_requests_for(requests, kind)))
     return found.withColumnRenamed("via", "other_id")

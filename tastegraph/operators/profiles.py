@@ -19,10 +19,13 @@ def whole_profiles(ratings: DataFrame, kind: Kind) -> DataFrame:
 
 
 def paged_profiles(ratings: DataFrame, kind: Kind, page_size: int) -> DataFrame:
-    """Like :func:`whole_profiles`, with each profile dealt out over ``n_pages`` rows of about ``page_size`` entries."""
-    pages = ratings.groupBy(kind.column).agg(F.ceil(F.count("*") / page_size).alias("n_pages"))
-    page = F.pmod(F.xxhash64(kind.other.column), "n_pages").alias("page")
-    return lookup(ratings, pages, kind.column).groupBy(kind.column, page, "n_pages").agg(*_profile_columns(kind))
+    """Like :func:`whole_profiles`, with each profile cut, in order, into ``n_pages`` of at most ``page_size``."""
+    placed = materialize(with_running_total(ratings, [kind.column, kind.other.column], F.lit(1), "place"), "placed")
+    pages = placed.groupBy(kind.column).agg(
+        F.min("place").alias("first"), F.ceil(F.count("*") / page_size).alias("n_pages")
+    )
+    page = F.floor((F.col("place") - F.col("first")) / page_size).alias("page")
+    return lookup(placed, pages, kind.column).groupBy(kind.column, page, "n_pages").agg(*_profile_columns(kind))
 
 
 def profile_entries(ratings: DataFrame, kind: Kind, wanted: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tastegraph.operators.profiles import paged_profiles
 from tastegraph.operators.ratings import unique_ratings
 from tastegraph.operators.statistics import count_log, estimate_by_month
 from tastegraph.operators.stores import catalog_table, current_ratings_table, upsert_catalog, upsert_ratings
-from tests.samples import BUSY_USER, RATINGS, frame, odd_ratings, ratings_frame, rows_of
+from tests.samples import BUSY_USER, HIT_ITEM, RATINGS, frame, odd_ratings, ratings_frame, rows_of, transposed
 
 TIMED = f"{RATINGS}, rated_at timestamp_ntz"
 MAY, JUNE = datetime(2024, 5, 31, 23, 59), datetime(2024, 6, 1)
@@ -45,13 +45,14 @@ def test_months_do_not_depend_on_the_session_time_zone(spark, set_conf):
 
 
 @pytest.mark.usefixtures("either_scale")
-def test_pages_hold_every_rating_once_and_split_the_busy_user(spark):
+@pytest.mark.parametrize(("kind", "busiest", "n_pages"), [(Kind.USER, BUSY_USER, 5), (Kind.ITEM, HIT_ITEM, 7)])
+def test_pages_hold_every_rating_once_and_in_order_and_none_is_overfull(spark, kind, busiest, n_pages):
     ratings = odd_ratings()
-    pages = paged_profiles(ratings_frame(spark, ratings), Kind.USER, page_size=8).collect()
-    entries = [((page.user_id, item), rating) for page in pages for item, rating in page.profile]
-    assert sorted(entries) == sorted(ratings.items())
-    assert sum(page.user_id == BUSY_USER for page in pages) == 5
-    assert max(page.n_ratings for page in pages) <= 16
+    pages = sorted(paged_profiles(ratings_frame(spark, ratings), kind, page_size=8).collect())
+    entries = [((page[kind.column], other), rating) for page in pages for other, rating in page.profile]
+    assert entries == sorted((ratings if kind == Kind.USER else transposed(ratings)).items())
+    assert sum(page[kind.column] == busiest for page in pages) == n_pages
+    assert max(page.n_ratings for page in pages) == 8
 
 
 def test_only_a_strictly_newer_rating_changes_the_stored_one(spark, tmp_path):
