@@ -10,9 +10,10 @@ from tastegraph.operators.evaluation import (
     coverage_by_k,
     cross_validate,
     error_by_user_activity,
-    holdout_error,
     item_exposure,
     list_quality,
+    lists_with_hits,
+    neighborhood_error,
     sweep_k,
 )
 from tastegraph.operators.kinds import Kind, for_both_kinds
@@ -20,6 +21,7 @@ from tastegraph.operators.neighborhood import DEFAULT_K, NeighborhoodModel
 from tastegraph.operators.ratings import PAIR, prepare_ratings, unique_ratings
 from tastegraph.operators.similarity import Metric
 from tastegraph.operators.splitting import TRAIN, Splits, with_split
+from tastegraph.plans.scratch import materialize
 from tastegraph.sources.tables import read_table
 
 
@@ -42,8 +44,9 @@ def request_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def predictions_vs_actuals(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Put both models' scores beside the validation ratings."""
     splits = _splits(spark, data_dir)
+    train, held_out = splits.train, splits.validation
     scored = for_both_kinds(
-        spark, lambda kind: NeighborhoodModel.for_one_use(splits.train, kind, k).score_pairs(splits.validation)
+        spark, lambda kind: NeighborhoodModel.for_one_use(train, held_out, kind, k).score_pairs(held_out)
     )
     return scored.selectExpr("kind", *PAIR, "rating AS actual", "score").dropna()
 
@@ -51,16 +54,14 @@ def predictions_vs_actuals(spark: SparkSession, data_dir: str, k: int = DEFAULT_
 def compare_models(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Compare the item-based and the user-based model by their test error."""
     splits = _splits(spark, data_dir)
-    return for_both_kinds(
-        spark, lambda kind: holdout_error(NeighborhoodModel.for_one_use(splits.train, kind, k), splits.test)
-    )
+    return for_both_kinds(spark, lambda kind: neighborhood_error(splits.train, splits.test, kind, k))
 
 
 def rmse(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Measure the item-based model out of time: trained on the whole log, tested on the next delivery's new pairs."""
     ratings = prepare_ratings(read_table(spark, data_dir, "ratings"))
     later = unique_ratings(read_table(spark, data_dir, "new_ratings")).join(ratings, PAIR, "left_anti")
-    return holdout_error(NeighborhoodModel.for_one_use(ratings, Kind.ITEM, k), later)
+    return neighborhood_error(ratings, materialize(later, "new-pairs"), Kind.ITEM, k)
 
 
 def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,14 +89,14 @@ def knn_cross_validation(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
 def rmse_by_user_activity(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Break the user-based model's test error down by how much it knew about the user."""
     splits = _splits(spark, data_dir)
-    model = NeighborhoodModel.for_one_use(splits.train, Kind.USER, k)
+    model = NeighborhoodModel.for_one_use(splits.train, splits.test, Kind.USER, k)
     return error_by_user_activity(model, splits.train, splits.test)
 
 
 def pearson_knn_rmse(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Give the test error of an item-based model that weighs by Pearson correlation."""
     splits = _splits(spark, data_dir)
-    return holdout_error(NeighborhoodModel.for_one_use(splits.train, Kind.ITEM, k, Metric.PEARSON), splits.test)
+    return neighborhood_error(splits.train, splits.test, Kind.ITEM, k, Metric.PEARSON)
 
 
 def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,8 +113,8 @@ def bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranking_metrics(spark: SparkSession, data_dir: str, n: int = 15, liked_from: float = 4.0) -> DataFrame:
     """Measure how many of each user's liked test items the item-based lists of unseen items find."""
     splits = _splits(spark, data_dir)
-    quality = list_quality(NeighborhoodModel.train(splits.train, Kind.ITEM), splits.train, splits.test, n, liked_from)
-    return quality.withColumnsRenamed({"precision": f"precision_at_{n}", "recall": f"recall_at_{n}"})
+    model = NeighborhoodModel.train(splits.train, Kind.ITEM)
+    return list_quality(lists_with_hits(model, splits.train, splits.test, n, liked_from), n)
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:

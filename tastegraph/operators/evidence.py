@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.operators.kinds import Kind
-from tastegraph.plans.skew import lookup
+from tastegraph.plans.scratch import materialize, stored
+from tastegraph.plans.skew import lookup, lookup_by, reusable_lookup
 
-# A profile up to this long is packed into one array. A longer one is only ever joined to.
-SHORT_PROFILE = 10_000
+# A profile up to this long is packed into arrays that travel with each request. A longer one is only ever joined to.
+SHORT_PROFILE = 2_000
 
 
 def gather_evidence(requests: DataFrame, ratings: DataFrame, lists: DataFrame, kind: Kind) -> DataFrame:
@@ -18,16 +21,19 @@ def gather_evidence(requests: DataFrame, ratings: DataFrame, lists: DataFrame, k
     Every request also keeps at least one row, in which ``given`` may be null, and ``has_profile`` and
     ``has_neighbors`` tell whether the model knows its two ends.
 
-    A request costs at most its k neighbours, however long the profile. Where the profile is short, an
-    array intersection first cuts those down to the ones that will find a rating.
+    Only the requested profiles are read. A short one is intersected with the neighbour list within the row. For a
+    long one, each of the k neighbours is looked up in a salted join, so its length adds nothing to a request.
     """
     via = kind.other.column
-    known = lookup(requests, _short_profiles(ratings, kind), via, "left")
+    requests = stored(requests, "requests")
+    ratings = reusable_lookup(ratings, materialize(requests.select(via).distinct(), "owners"), via, "left_semi")
+    long_ones = materialize(ratings.groupBy(via).count().where(F.col("count") > SHORT_PROFILE), "long-profiles")
+    known = lookup(requests, _short_profiles(ratings, long_ones, kind), via, "left")
     known = lookup(known, lists.withColumnRenamed("id", kind.column), kind.column, "left", skewed_like=requests)
 
-    is_long = F.col("is_long")
+    is_long, neighbor = F.col("is_long"), F.col("neighbor_id")
     probed = F.when(is_long, F.col("neighbor_ids")).otherwise(F.array_intersect("neighbor_ids", "rated_ids"))
-    rank = F.when(is_long, F.col("place") + 1).otherwise(F.array_position("neighbor_ids", F.col("neighbor_id")))
+    rank = F.when(is_long, F.col("place") + 1).otherwise(F.array_position("neighbor_ids", neighbor))
     probes = (
         known.select("*", F.posexplode_outer(probed).alias("place", "neighbor_id"))
         .withColumn("neighbor_rank", rank.cast("int"))
@@ -38,21 +44,39 @@ def gather_evidence(requests: DataFrame, ratings: DataFrame, lists: DataFrame, k
             "neighbor_id",
             "neighbor_rank",
             F.element_at("weights", F.col("neighbor_rank")).alias("weight"),
+            F.get("rated_values", F.array_position("rated_ids", neighbor).cast("int") - 1).alias("given"),
+            (is_long.eqNullSafe(True) & neighbor.isNotNull()).alias("is_open"),
         )
     )
-    given = ratings.select(via, F.col(kind.column).alias("neighbor_id"), F.col("rating").alias("given"))
+    if long_ones.isEmpty():
+        return probes.drop("is_open")
+
+    probes = materialize(probes, "probes")
+    given = lookup(ratings, long_ones, via).selectExpr(via, f"{kind.column} AS neighbor_id", "rating AS given")
+    found = lookup_by(probes.where("is_open").drop("given"), given, [via, "neighbor_id"], "left")
     # Of the probes that find nothing, one stays, so that a request without evidence doesn't vanish.
-    stands_for_request = F.coalesce("neighbor_rank", F.lit(1)) == 1
-    return probes.join(given, [via, "neighbor_id"], "left").where(F.col("given").isNotNull() | stands_for_request)
+    found = found.where("given IS NOT NULL OR neighbor_rank = 1")
+    return probes.where("NOT is_open").unionByName(found).drop("is_open")
 
 
-def weigh_evidence(evidence: DataFrame, keys: list[str], up_to_rank: Column | None = None) -> DataFrame:
+def weigh_evidence(evidence: DataFrame, keys: list[str]) -> DataFrame:
     """Reduce evidence to ``outcome``, ``support`` and ``score`` per value of ``keys``.
 
-    The score is the weighted mean of the given ratings; 0 if there are none or their weights cancel. With
-    ``up_to_rank`` only the nearer neighbours count, which gives the score of a model with a smaller k.
+    The score is the weighted mean of the given ratings; 0 if there are none or their weights cancel.
     """
-    given = F.col("given") if up_to_rank is None else F.when(F.col("neighbor_rank") <= up_to_rank, F.col("given"))
+    weighed = evidence.groupBy(*keys, "has_profile", "has_neighbors").agg(*_verdict(F.col("given")))
+    return weighed.drop("has_profile", "has_neighbors")
+
+
+def weigh_evidence_by_k(evidence: DataFrame, keys: list[str], ks: Sequence[int]) -> DataFrame:
+    """:func:`weigh_evidence` for each ``k``, counting only the neighbours up to that rank, in one aggregate."""
+    rank, given = F.col("neighbor_rank"), F.col("given")
+    per_k = F.array(*(F.struct(F.lit(k).alias("k"), *_verdict(F.when(rank <= k, given))) for k in ks))
+    weighed = evidence.groupBy(*keys, "has_profile", "has_neighbors").agg(per_k.alias("per_k"))
+    return weighed.select(*keys, F.inline_outer("per_k"))
+
+
+def _verdict(given: Column) -> list[Column]:
     mean = F.try_divide(F.sum(given * F.col("weight")), F.sum(F.when(given.isNotNull(), F.col("weight"))))
     is_known = F.col("has_profile") & F.col("has_neighbors")
     outcome = (
@@ -61,19 +85,17 @@ def weigh_evidence(evidence: DataFrame, keys: list[str], up_to_rank: Column | No
         .when(F.count(given) == 0, "no_evidence")
         .otherwise("scored")
     )
-    weighed = evidence.groupBy(*keys, "has_profile", "has_neighbors").agg(
+    return [
         outcome.alias("outcome"),
         F.when(is_known, F.count(given).cast("int")).alias("support"),
         F.when(is_known, F.coalesce(mean, F.lit(0.0)) + 0.0).alias("score"),
-    )
-    return weighed.drop("has_profile", "has_neighbors")
+    ]
 
 
-def _short_profiles(ratings: DataFrame, kind: Kind) -> DataFrame:
-    """Per profile owner: whether the profile ``is_long``, and otherwise its ``rated_ids``."""
+def _short_profiles(ratings: DataFrame, long_ones: DataFrame, kind: Kind) -> DataFrame:
+    """Per profile owner: whether the profile ``is_long``, and otherwise its ``rated_ids`` and ``rated_values``."""
     via = kind.other.column
-    long_ones = ratings.groupBy(via).count().where(F.col("count") > SHORT_PROFILE)
     is_long = F.col("count").isNotNull()
-    rated_ids = F.collect_list(F.when(~is_long, F.col(kind.column)))
-    marked = lookup(ratings.select(via, kind.column), long_ones, via, "left")
-    return marked.groupBy(via).agg(F.bool_or(is_long).alias("is_long"), rated_ids.alias("rated_ids"))
+    rated = F.collect_list(F.when(~is_long, F.struct(kind.column, "rating"))).alias("rated")
+    packed = lookup(ratings, long_ones, via, "left").groupBy(via).agg(F.bool_or(is_long).alias("is_long"), rated)
+    return packed.selectExpr(via, "is_long", f"rated.{kind.column} AS rated_ids", "rated.rating AS rated_values")

@@ -14,15 +14,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastegraph.functions.numeric import BILLION
-from tastegraph.operators.evidence import gather_evidence, weigh_evidence
+from tastegraph.operators.evidence import gather_evidence, weigh_evidence, weigh_evidence_by_k
 from tastegraph.operators.kinds import Kind
 from tastegraph.operators.recommender import Recommender, read_metadata, require_new_folder, write_metadata
 from tastegraph.operators.similarity import Metric, nearest_neighbors, neighbor_rows
 from tastegraph.operators.top_lists import top_lists
 from tastegraph.plans.scratch import materialize, write_and_read
-from tastegraph.plans.skew import reusable_lookup
+from tastegraph.plans.skew import lookup
 from tastegraph.plans.sparse.kernel import WeightedMean
-from tastegraph.plans.sparse.vectors import from_entries
+from tastegraph.plans.sparse.vectors import at_vias_of, from_entries
 
 DEFAULT_K = 500
 FAMILY = "neighborhood"
@@ -51,10 +51,10 @@ class NeighborhoodModel(Recommender):
 
     @classmethod
     def for_one_use(
-        cls, ratings: DataFrame, kind: Kind, k: int = DEFAULT_K, metric: Metric = Metric.COSINE
+        cls, ratings: DataFrame, requests: DataFrame, kind: Kind, k: int = DEFAULT_K, metric: Metric = Metric.COSINE
     ) -> NeighborhoodModel:
-        """A model for scoring a single table. Its neighbour lists flow into that query and are never stored."""
-        return cls(ratings, nearest_neighbors(ratings, Kind(kind), k, metric), kind, k, metric)
+        """A model for scoring these ``requests`` once. It has lists for their ids only, and never stores them."""
+        return cls(ratings, nearest_neighbors(ratings, Kind(kind), k, metric, targets=requests), kind, k, metric)
 
     @classmethod
     def train_into(
@@ -94,8 +94,7 @@ class NeighborhoodModel(Recommender):
         """:meth:`score_pairs` once per ``k``, as models with these smaller neighbourhoods would answer."""
         if not ks or min(ks) < 1 or max(ks) > self.k:
             raise ValueError(f"Every k must lie between 1 and the model's {self.k}, unlike {ks}")
-        per_k = self.evidence(requests).withColumn("k", F.explode(F.lit(sorted(set(ks)))))
-        return weigh_evidence(per_k, [*requests.columns, "k"], up_to_rank=F.col("k"))
+        return weigh_evidence_by_k(self.evidence(requests), requests.columns, sorted(set(ks)))
 
     def explain(self, requests: DataFrame) -> DataFrame:
         """Per distinct request and rated neighbour: ``similarity``, ``rating`` and ``contribution`` to the score."""
@@ -123,7 +122,8 @@ class NeighborhoodModel(Recommender):
         """Exact top-``n`` lists, with scores rounded to nine places and ties to the lower id.
 
         Ids of the model's own kind take part if they have a neighbour, and the others if they have a
-        rating. A candidate without evidence scores 0 and can be listed.
+        rating. A candidate without evidence scores 0 and can be listed. With ``targets``, only the entries that
+        their vectors meet take part in the product.
         """
         kind = Kind(kind)
         profiles = from_entries(self.kind.other.orient(self.ratings), "rating")
@@ -137,9 +137,11 @@ class NeighborhoodModel(Recommender):
             rows, candidates, scorer = neighbors, profiles, WeightedMean(weights="row")
         else:
             rows, candidates, scorer = profiles, neighbors, WeightedMean(weights="col")
+        candidate_ids = candidates.select("id").distinct()
         if targets is not None:
-            rows = reusable_lookup(rows, kind.ids_in(targets), "id", "left_semi")
-        lists = top_lists(rows, candidates, scorer, n)
+            rows = materialize(lookup(rows, materialize(kind.ids_in(targets), "targets"), "id", "left_semi"), "rows")
+            candidates = at_vias_of(rows, candidates)
+        lists = top_lists(rows, candidates, candidate_ids, scorer, n)
         return lists.withColumnsRenamed({"id": kind.column, "candidate_id": kind.other.column})
 
     def similar(
@@ -151,6 +153,12 @@ class NeighborhoodModel(Recommender):
             lists = lists.join(self.kind.ids_in(targets), "id", "left_semi")
         return neighbor_rows(lists, n, least_similar_first)
 
+    def most_similar(self, kind: Kind, n: int, targets: DataFrame | None = None) -> DataFrame:
+        """The first ``n`` stored neighbours. Only the model's own kind has any."""
+        if Kind(kind) != self.kind:
+            raise ValueError(f"A model of kind '{self.kind}' knows no similar {kind}s")
+        return self.similar(n, targets)
+
     def _narrowed_to(self, ids: dict[Kind, int]) -> NeighborhoodModel:
         profile = self.ratings.where(F.col(self.kind.other.column) == ids[self.kind.other])
         neighbors = self.neighbor_lists.where(F.col("id") == ids[self.kind])

@@ -40,6 +40,13 @@ class Recommender(Model):
         the model was trained on.
         """
 
+    @abstractmethod
+    def most_similar(self, kind: Kind, n: int, targets: DataFrame | None = None) -> DataFrame:
+        """``id``, ``rank``, ``neighbor_id`` and ``similarity`` of the ``n`` ids nearest to each id of ``kind``."""
+
+    def prepare_lists(self) -> None:
+        """Do now what all later calls of :meth:`recommend` can share, so that it outlives their scratch scopes."""
+
     @abstractmethod
     def save(self, path: str) -> None:
         """Write the model to a new folder. An existing folder is never overwritten."""

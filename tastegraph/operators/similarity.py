@@ -14,11 +14,12 @@ import dataclasses
 import math
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.functions.numeric import BILLION
 from tastegraph.operators.kinds import Kind
+from tastegraph.plans.scratch import materialize
 from tastegraph.plans.skew import reusable_lookup
 from tastegraph.plans.sparse.kernel import Correlation
 from tastegraph.plans.sparse.product import all_cells, best_cells
@@ -64,8 +65,15 @@ def nearest_neighbors(
     vectors, scorer = _vectors(ratings, kind, metric)
     if metric == Metric.PEARSON:
         scorer = dataclasses.replace(scorer, minimum=0.5 / BILLION)
-    rows = vectors if targets is None else reusable_lookup(vectors, kind.ids_in(targets), "id", "left_semi")
-    lists = best_cells(rows, vectors, scorer, k).where(F.size("cols") > 0)
+    if targets is None or targets is ratings:
+        return nearest_vectors(vectors, vectors, k, scorer)
+    rows = reusable_lookup(vectors, materialize(kind.ids_in(targets), "targets"), "id", "left_semi")
+    return nearest_vectors(rows, vectors, k, scorer)
+
+
+def nearest_vectors(rows: DataFrame, among: DataFrame, k: int, scorer: Correlation = Correlation()) -> DataFrame:
+    """Neighbour lists for sparse vectors that carry their statistics, drawn from ``among`` others."""
+    lists = best_cells(rows, among, scorer, k).where(F.size("cols") > 0)
     return lists.select("id", F.col("cols").alias("neighbor_ids"), F.col("scores").cast("array<int>").alias("weights"))
 
 
@@ -98,12 +106,18 @@ def nonzero_entries(ratings: DataFrame, kind: Kind) -> DataFrame:
     return kind.orient(ratings).where(F.col("rating") != 0)
 
 
+def cosine_spread() -> Column:
+    """The aggregate ``spread`` of a vector for the cosine: the sum of its squared ratings, or NaN for 0."""
+    squares = F.sum(F.col("rating") * F.col("rating"))
+    return F.when(squares > 0, squares).otherwise(math.nan).alias("spread")
+
+
 def _vectors(ratings: DataFrame, kind: Kind, metric: Metric) -> tuple[DataFrame, Correlation]:
     """The rating vectors with the statistics that the metric needs. A vector without spread gets NaN for it."""
     entries = nonzero_entries(ratings, kind)
     squares, total = F.sum(F.col("rating") * F.col("rating")), F.sum("rating")
     if Metric(metric) == Metric.COSINE:
-        scorer, stats = Correlation(), [F.when(squares > 0, squares).otherwise(math.nan).alias("spread")]
+        scorer, stats = Correlation(), [cosine_spread()]
     else:
         size = kind.other.ids_in(ratings).count()
         spread = size * squares - total * total

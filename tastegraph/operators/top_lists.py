@@ -12,21 +12,25 @@ from pyspark.sql import functions as F
 from tastegraph.functions.numeric import BILLION, to_billionths
 from tastegraph.plans.ranking import collect_top, top_per_group, with_running_total
 from tastegraph.plans.scratch import materialize
-from tastegraph.plans.skew import lookup
+from tastegraph.plans.skew import lookup, reusable_lookup
 from tastegraph.plans.sparse.kernel import WeightedMean
 from tastegraph.plans.sparse.product import all_cells, best_cells
+from tastegraph.plans.sparse.vectors import at_vias_of
 
 # Beyond n, this many of the lowest candidate ids are at hand in every tile to fill lists with zeros.
 SPARE_FILL = 1_000
 _POSITIONS_PER_ROW = 10_000
 
 
-def top_lists(targets: DataFrame, candidates: DataFrame, scorer: WeightedMean, n: int) -> DataFrame:
+def top_lists(
+    targets: DataFrame, candidates: DataFrame, candidate_ids: DataFrame, scorer: WeightedMean, n: int
+) -> DataFrame:
     """``id``, ``rank``, ``candidate_id`` and ``score`` of each target's ``n`` best candidates.
 
-    Both sides are sparse vectors. Scores are rounded to nine places, and ties go to the lower id.
+    Both sides are sparse vectors. ``candidate_ids`` has every candidate once, with a vector or without. Scores are
+    rounded to nine places, and ties go to the lower id.
     """
-    fill = [lowest for (lowest,) in collect_top(candidates.select("id").distinct(), [F.asc("id")], n + SPARE_FILL)]
+    fill = [lowest for (lowest,) in collect_top(candidate_ids, [F.asc("id")], n + SPARE_FILL)]
 
     last_score, last_id = F.get("scores", n - 1), F.get("cols", n - 1)
     fill_sufficed = F.lit(True) if len(fill) < n + SPARE_FILL else (last_score == 0) & (last_id <= fill[-1])
@@ -42,11 +46,14 @@ def top_lists(targets: DataFrame, candidates: DataFrame, scorer: WeightedMean, n
     )
     still_open = lists.where("NOT is_final").select("id")
     if not still_open.isEmpty():
-        best = best.unionByName(_deeply_filled(lookup(targets, still_open, "id"), candidates, scorer, n))
+        rows = reusable_lookup(targets, materialize(still_open, "still-open"), "id")
+        best = best.unionByName(_deeply_filled(rows, at_vias_of(rows, candidates), candidate_ids, scorer, n))
     return best.withColumn("score", F.col("score") / BILLION)
 
 
-def _deeply_filled(targets: DataFrame, candidates: DataFrame, scorer: WeightedMean, n: int) -> DataFrame:
+def _deeply_filled(
+    targets: DataFrame, candidates: DataFrame, candidate_ids: DataFrame, scorer: WeightedMean, n: int
+) -> DataFrame:
     """The lists of targets that used up the fill. With c cells, a target finds n zeros among the lowest c + n ids."""
     cells = all_cells(targets, candidates, scorer).select(
         F.col("row_id").alias("id"), F.col("col_id").alias("candidate_id"), to_billionths(F.col("score")).alias("score")
@@ -58,8 +65,7 @@ def _deeply_filled(targets: DataFrame, candidates: DataFrame, scorer: WeightedMe
     stretches = depths.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_POSITIONS_PER_ROW))))
     positions = F.sequence("first", F.least("depth", F.col("first") + _POSITIONS_PER_ROW - 1))
     wanted = stretches.repartition("id", "first").select("id", F.explode(positions).alias("position"))
-    candidate_ids = candidates.select(F.col("id").alias("candidate_id")).distinct()
-    lowest = with_running_total(candidate_ids, ["candidate_id"], F.lit(1), "position")
+    lowest = with_running_total(candidate_ids.toDF("candidate_id"), ["candidate_id"], F.lit(1), "position")
     zeros = lookup(wanted, lowest, "position").join(cells, ["id", "candidate_id"], "left_anti")
 
     scored = cells.where(~F.isnan("score")).unionByName(zeros.select("id", "candidate_id", F.lit(0.0).alias("score")))

@@ -69,23 +69,24 @@ class Hub:
         return cls(via, scorer, entries, best_left_out.priority, best_left_out.id, next_priority, lowest_offset)
 
     def shorten(self, rows: DataFrame, cols: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Move the hub entry of all columns but the leaders into two new statistics, which the rows get as zeros."""
+        """Move the hub entry of all columns but the leaders into two new statistics. The rows get a copy of theirs."""
         is_behind = (F.col("priority") < self.priority) | (
             (F.col("priority") == self.priority) & (F.col("id") >= self.first_id)
         )
-        left_out = self.entries.where(is_behind).select(
-            "id", F.col("value").cast("double").alias("hub_value"), F.lit(1.0).alias("left_out")
-        )
         place = F.array_position("vias", self.via).cast("int")
 
+        def carrying(vectors: DataFrame, entries: DataFrame) -> DataFrame:
+            carried = lookup(vectors, entries.selectExpr("id", "double(value) AS hub_value"), "id", "left")
+            is_there = F.col("hub_value").isNotNull().cast("double")
+            return carried.withColumns({"carries_hub": is_there, "hub_value": F.coalesce("hub_value", F.lit(0.0))})
+
         def without_hub(name: str) -> Column:
             rest = F.concat(F.slice(name, 1, place - 1), F.slice(name, place + 1, F.size(name)))
-            return F.when(F.col("left_out").isNotNull() & (place > 0), rest).otherwise(F.col(name))
+            return F.when((F.col("carries_hub") > 0) & (place > 0), rest).otherwise(F.col(name))
 
-        zeros = dict.fromkeys(("hub_value", "left_out"), F.lit(0.0))
         arrays = {name: without_hub(name) for name in ("vias", "values")}
-        stats = {name: F.coalesce(name, zero) for name, zero in zeros.items()}
-        return rows.withColumns(zeros), lookup(cols, left_out, "id", "left").withColumns(arrays | stats)
+        cols = carrying(cols, self.entries.where(is_behind)).withColumns(arrays)
+        return materialize(carrying(rows, _entries_at(rows, self.via)), "hub-rows"), materialize(cols, "hub-columns")
 
     def rows_in_doubt(self, rows: DataFrame, lists: DataFrame, n: int) -> DataFrame:
         """The ``id`` of each row whose list a column that was left out might have entered."""

@@ -91,9 +91,7 @@ def stripe_of(ids: Ids, n_stripes: int) -> Ids:
     return (ids % 1021 + 1021) % 1021 % n_stripes
 
 
-def best_cells(
-    tile: pa.Table, scorer: Scorer, n: int, fill: np.ndarray, n_stripes: int, hub_via: int | None
-) -> Iterator[pa.RecordBatch]:
+def best_cells(tile: pa.Table, scorer: Scorer, n: int, fill: np.ndarray, n_stripes: int) -> Iterator[pa.RecordBatch]:
     """One record per row of a tile, with its ``n`` best columns and their scores in billionths.
 
     A row with fewer than ``n`` positive scores also considers the columns of its stripe that are in
@@ -108,7 +106,7 @@ def best_cells(
             cols, scores = _best(np.append(cells["col_id"], blank), np.append(cells["score"], np.zeros(blank.size)), n)
         return {"row_id": cells["row_id"], "col_id": cols, "score": scores}
 
-    for rows in _batched(map(ranked, _multiply(tile, scorer, hub_via))):
+    for rows in _batched(map(ranked, _multiply(tile, scorer))):
         offsets = np.cumsum([0, *(row["col_id"].size for row in rows)], dtype=np.int32)
         yield pa.record_batch(
             {
@@ -122,7 +120,7 @@ def best_cells(
 
 def all_cells(tile: pa.Table, scorer: Scorer) -> Iterator[pa.RecordBatch]:
     """One record per wanted cell, with its score and sums."""
-    for rows in _batched(_wanted(cells, scorer) for cells in _multiply(tile, scorer, None)):
+    for rows in _batched(_wanted(cells, scorer) for cells in _multiply(tile, scorer)):
         yield pa.record_batch({name: _joined(rows, name) for name in rows[0]})
 
 
@@ -171,7 +169,7 @@ def _records_of(tile: pa.Table, side: str) -> pa.Table:
     return tile.slice(places[0], places.size) if lie_together else tile.take(places)
 
 
-def _multiply(tile: pa.Table, scorer: Scorer, hub_via: int | None) -> Iterator[Cells]:
+def _multiply(tile: pa.Table, scorer: Scorer) -> Iterator[Cells]:
     """The scored cells of each row of a tile (Gustavson's row-wise product)."""
     rows, cols = _Entries.unpack(tile, "row"), _Entries.unpack(tile, "col")
     list_starts, list_lengths = _find_runs(cols.vias, rows.vias)
@@ -200,8 +198,8 @@ def _multiply(tile: pa.Table, scorer: Scorer, hub_via: int | None) -> Iterator[C
         for name in scorer.sums:
             summed = np.bincount(collectors, TERMS[name](row_values, col_values))
             cells[name] = summed.take(winners).astype(np.float64, copy=False)
-        if hub_via is not None:
-            _add_hub_terms(cells, scorer, rows.values[first:end][rows.vias[first:end] == hub_via])
+        if cells.get("row_carries_hub"):
+            _add_hub_terms(cells, scorer)
         yield _scored(cells, scorer)
 
 
@@ -214,11 +212,11 @@ def _find_runs(sorted_vias: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray,
     return starts[run], np.diff(starts, append=starts[-1])[run]
 
 
-def _add_hub_terms(cells: Cells, scorer: Scorer, row_hub_values: np.ndarray) -> None:
+def _add_hub_terms(cells: Cells, scorer: Scorer) -> None:
     """Add what the hub contributes to the columns that were left out of its list."""
-    for value in row_hub_values:
-        for name in scorer.sums:
-            cells[name] += np.where(cells["col_left_out"], TERMS[name](value, cells["col_hub_value"]), 0.0)
+    for name in scorer.sums:
+        terms = TERMS[name](cells["row_hub_value"], cells["col_hub_value"])
+        cells[name] += np.where(cells["col_carries_hub"], terms, 0.0)
 
 
 def _scored(cells: Cells, scorer: Scorer) -> Cells:

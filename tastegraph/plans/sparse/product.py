@@ -14,14 +14,16 @@ from tastegraph.functions.numeric import to_billionths
 from tastegraph.plans.parallel import side_by_side
 from tastegraph.plans.ranking import top_per_group
 from tastegraph.plans.scratch import materialize
-from tastegraph.plans.skew import HotKeys, lookup
+from tastegraph.plans.skew import HotKeys, lookup, reusable_lookup
 from tastegraph.plans.sparse import kernel
 from tastegraph.plans.sparse.hub import Hub
 from tastegraph.plans.sparse.kernel import Scorer
-from tastegraph.plans.sparse.tiles import count_vias, gather_tiles, plan_tiles
+from tastegraph.plans.sparse.tiles import Tiling, count_vias, gather_tiles, plan_tiles
 from tastegraph.plans.sparse.vectors import to_entries
 
 _LISTS_SCHEMA = "id long, cols array<long>, scores array<double>"
+# A row with more partial lists than this is merged in two steps.
+MERGE_FAN_IN = 1_024
 
 
 def all_cells(rows: DataFrame, cols: DataFrame, scorer: Scorer) -> DataFrame:
@@ -29,10 +31,10 @@ def all_cells(rows: DataFrame, cols: DataFrame, scorer: Scorer) -> DataFrame:
     row_vias, col_vias = _count_both(rows, cols)
     tiling = plan_tiles(rows, cols, row_vias, col_vias)
     multiply = functools.partial(kernel.all_cells, scorer=scorer)
-    cells = _per_tile(gather_tiles(tiling, cols, col_vias), multiply, _cells_schema(scorer))
+    cells = _per_tile(gather_tiles(tiling, rows, cols, row_vias, col_vias), multiply, _cells_schema(scorer))
     if tiling.oversized is None:
         return cells
-    return cells.unionByName(_joined_cells(tiling.oversized, cols, col_vias, scorer))
+    return cells.unionByName(_joined_cells(tiling, rows, cols, row_vias, col_vias, scorer))
 
 
 def best_cells(rows: DataFrame, cols: DataFrame, scorer: Scorer, n: int, fill: Sequence[int] = ()) -> DataFrame:
@@ -40,29 +42,30 @@ def best_cells(rows: DataFrame, cols: DataFrame, scorer: Scorer, n: int, fill: S
 
     Returns ``id``, ``cols`` and ``scores``, best first, for every row, even if its list is empty. Where
     ``filled`` is true, the columns in ``fill`` that the row has no cell for have competed at a score of 0.
-    It is false only for rows that were too large for a tile.
+    It is false for rows that were too large for a tile, or that reached the tiles only in parts.
     """
     if n < 1:
         raise ValueError(f"A list needs room for at least one entry, not {n}")
     row_vias, col_vias = _count_both(rows, cols)
 
     def lists_of(some_rows: DataFrame, hub: Hub | None) -> DataFrame:
-        tiled_rows, tiled_cols = hub.shorten(some_rows, cols) if hub else (some_rows, cols)
-        tiling = plan_tiles(tiled_rows, tiled_cols, row_vias, col_vias)
-        multiply = functools.partial(
-            kernel.best_cells,
-            scorer=scorer,
-            n=n,
-            fill=np.array(fill, np.int64),
-            n_stripes=tiling.n_stripes,
-            hub_via=hub.via if hub else None,
-        )
-        lists = _per_tile(gather_tiles(tiling, tiled_cols, col_vias), multiply, _LISTS_SCHEMA)
-        lists = (_merged(lists, n) if tiling.n_stripes > 1 else lists).withColumn("filled", F.lit(True))
-        if tiling.oversized is None:
-            return lists
-        joined = _joined_lists(tiling.oversized, cols, col_vias, scorer, n)
-        return lists.unionByName(joined.withColumn("filled", F.lit(False)))
+        operands = *(hub.shorten(some_rows, cols) if hub else (some_rows, cols)), row_vias, col_vias
+        tiling = plan_tiles(*operands)
+        tile_fill = np.array(() if tiling.by_columns else fill, np.int64)
+        multiply = functools.partial(kernel.best_cells, scorer=scorer, n=n, fill=tile_fill, n_stripes=tiling.n_stripes)
+        lists = _per_tile(gather_tiles(tiling, *operands), multiply, _LISTS_SCHEMA)
+
+        unfilled = some_rows.select("id").distinct() if tiling.by_columns else tiling.oversized
+        parts = None if unfilled is None else unfilled.withColumns({"cols": F.array(), "scores": F.array()})
+        if tiling.oversized is not None:
+            cells = _joined_cells(tiling, some_rows, cols, row_vias, col_vias, scorer)
+            parts = parts.unionByName(_as_partial_lists(cells, n))
+        if tiling.by_columns:
+            return _merged(lists.unionByName(parts), n, tiling.n_blocks).withColumn("filled", F.lit(False))
+        if tiling.n_stripes > 1:
+            lists = _merged(lists, n, tiling.n_stripes)
+        lists = lists.withColumn("filled", F.lit(True))
+        return lists if parts is None else lists.unionByName(_merged(parts, n, n).withColumn("filled", F.lit(False)))
 
     hub = Hub.find(cols, row_vias, col_vias, scorer, n)
     if hub is None:
@@ -71,7 +74,7 @@ def best_cells(rows: DataFrame, cols: DataFrame, scorer: Scorer, n: int, fill: S
     in_doubt = materialize(hub.rows_in_doubt(rows, lists, n), "rows-in-doubt")
     if in_doubt.isEmpty():
         return lists
-    redone = lists_of(lookup(rows, in_doubt, "id", "left_semi"), None)
+    redone = lists_of(reusable_lookup(rows, in_doubt, "id", "left_semi"), None)
     return lists.join(in_doubt, "id", "left_anti").unionByName(redone)
 
 
@@ -86,35 +89,42 @@ def _per_tile(records: DataFrame, multiply: Callable[[pa.Table], Iterator[pa.Rec
     return records.groupBy("tile").applyInArrow(run, schema)
 
 
-def _merged(partial_lists: DataFrame, n: int) -> DataFrame:
-    """One list per row, from a bounded number of partial ones."""
+def _merged(partial_lists: DataFrame, n: int, most_parts: int) -> DataFrame:
+    """One list per row, from up to about ``most_parts`` partial ones."""
     entries = F.flatten(F.collect_list(F.arrays_zip("scores", "cols")))
     in_order = F.sort_array(F.transform(entries, lambda entry: F.struct(-entry.scores, entry.cols, entry.scores)))
-    best = F.slice(in_order, 1, n).cast("array<struct<order: double, cols: long, scores: double>>")
-    return partial_lists.groupBy("id").agg(best.alias("best")).select("id", "best.cols", "best.scores")
+    best = F.slice(in_order, 1, n).cast("array<struct<order: double, cols: long, scores: double>>").alias("best")
+    if most_parts > MERGE_FAN_IN:
+        salt = F.pmod(F.xxhash64("cols"), F.lit(MERGE_FAN_IN))
+        partial_lists = partial_lists.groupBy("id", salt).agg(best).select("id", "best.cols", "best.scores")
+    return partial_lists.groupBy("id").agg(best).select("id", "best.cols", "best.scores")
 
 
-def _joined_cells(rows: DataFrame, cols: DataFrame, col_vias: HotKeys, scorer: Scorer) -> DataFrame:
-    """The cells of rows too large for a tile, by a join and an aggregate that spread each over all tasks."""
+def _joined_cells(
+    tiling: Tiling, rows: DataFrame, cols: DataFrame, row_vias: HotKeys, col_vias: HotKeys, scorer: Scorer
+) -> DataFrame:
+    """The cells of vectors too large for a tile, by a join and an aggregate that spread each over all tasks."""
 
     def entries(vectors: DataFrame, side: str) -> DataFrame:
         flat = to_entries(vectors).withColumn("value", F.col("value").cast("double"))
         return flat.withColumnsRenamed({name: f"{side}_{name}" for name in flat.columns if name != "via"})
 
-    products = col_vias.join(entries(cols, "col"), entries(rows, "row"))
+    if tiling.by_columns:
+        products = row_vias.join(entries(rows, "row"), entries(lookup(cols, tiling.oversized, "id"), "col"))
+    else:
+        products = col_vias.join(entries(cols, "col"), entries(lookup(rows, tiling.oversized, "id"), "row"))
     labels = [name for name in products.columns if name not in ("via", "row_value", "col_value")]
     sums = [F.sum(kernel.TERMS[name](F.col("row_value"), F.col("col_value"))).alias(name) for name in scorer.sums]
     score = functools.partial(kernel.score_cells, scorer=scorer)
     return products.groupBy(*labels).agg(*sums).mapInArrow(score, _cells_schema(scorer))
 
 
-def _joined_lists(rows: DataFrame, cols: DataFrame, col_vias: HotKeys, scorer: Scorer, n: int) -> DataFrame:
-    cells = _joined_cells(rows, cols, col_vias, scorer).where(~F.isnan("score"))
-    cells = cells.select(F.col("row_id").alias("id"), "col_id", to_billionths(F.col("score")).alias("score"))
+def _as_partial_lists(cells: DataFrame, n: int) -> DataFrame:
+    """The ``n`` best cells of each row, as lists of one."""
+    score = to_billionths(F.col("score")).alias("score")
+    cells = cells.where(~F.isnan("score")).select(F.col("row_id").alias("id"), "col_id", score)
     best = top_per_group(cells, "id", [F.desc("score"), F.asc("col_id")], n)
-    singles = best.select("id", F.array("col_id").alias("cols"), F.array("score").alias("scores"))
-    empties = rows.select("id").distinct().withColumns({"cols": F.array(), "scores": F.array()})
-    return _merged(singles.unionByName(empties), n)
+    return best.select("id", F.array("col_id").alias("cols"), F.array("score").alias("scores"))
 
 
 def _cells_schema(scorer: Scorer) -> str:

@@ -1,7 +1,9 @@
 """Cutting a sparse product into tiles of bounded size.
 
 A tile is a block of rows together with the via lists that those rows name. Where the column vectors are
-far larger than the rows, it is cheaper to cut the columns into a few stripes and copy the rows instead.
+far larger than the rows, it is cheaper to cut the columns into a few stripes and copy the rows instead. Once a
+few stripes can't hold the columns, the sides change places altogether: the columns stay put in blocks, and each
+block receives only the rows' entries at its vias. The larger side is thus shipped once at any size.
 
 Entries travel in records of parallel arrays: ``id``, ``via``, ``value`` and the statistics. An array with a
 single element stands for that element throughout its record.
@@ -31,6 +33,8 @@ RECORD_ENTRIES = 4_096
 MAX_STRIPES = 16
 # Every block gets its own copy of a stripe, so idle cores alone justify no more than this many blocks.
 MAX_STRIPE_COPIES = 8
+# Blocks that share via lists are joined in pairs at most this often, which bounds the products of one tile.
+MAX_JOININGS = 6
 # Beyond this many tiles, a task works through several in turn.
 MAX_TASKS = 100_000
 # Copying a row entry to another stripe costs about as much as copying this many column entries.
@@ -40,13 +44,16 @@ _MASK_BITS = 64
 
 @dataclass(frozen=True)
 class Tiling:
-    """The row vectors with their ``block``, and those that no tile has room for, if any."""
+    """The ``placed`` vectors with their ``block``, and the ids of any that are ``oversized`` for a tile.
 
-    rows: DataFrame
-    row_entries: int
+    Those are rows, or with ``by_columns`` columns.
+    """
+
+    placed: DataFrame
     n_blocks: int
     n_stripes: int = 1
     oversized: DataFrame | None = None
+    by_columns: bool = False
 
 
 def count_vias(vectors: DataFrame) -> HotKeys:
@@ -57,32 +64,60 @@ def count_vias(vectors: DataFrame) -> HotKeys:
 def plan_tiles(rows: DataFrame, cols: DataFrame, row_vias: HotKeys, col_vias: HotKeys) -> Tiling:
     """Choose the tiles so that none receives more than about ``TILE_ENTRIES`` entries of either side."""
     row_entries, col_entries = max(1, row_vias.n_rows), max(1, col_vias.n_rows)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(1, min(cores, (row_entries + col_entries) // MIN_TILE_ENTRIES))
-
+    n_tasks = _tasks_for(rows, row_entries + col_entries)
     n_stripes = _stripes_for(row_entries, col_entries, n_tasks)
     if col_entries > n_stripes * TILE_ENTRIES or (row_entries > TILE_ENTRIES and _longest(rows) > TILE_ENTRIES):
-        return _plan_by_load(rows, cols, row_entries, n_tasks)
+        return plan_by_load(rows, cols, row_vias, col_vias)
 
     # Any one row fits into a tile, and so do all columns of a stripe, so the rows can be dealt out blindly.
     blocks_per_wave = n_tasks if n_stripes == 1 else min(MAX_STRIPE_COPIES, math.ceil(n_tasks / n_stripes))
     n_blocks = blocks_per_wave * math.ceil(row_entries / TILE_ENTRIES / blocks_per_wave)
     block = F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int")
-    return Tiling(rows.withColumn("block", block), row_entries, n_blocks, n_stripes)
+    return Tiling(rows.withColumn("block", block), n_blocks, n_stripes)
+
+
+def plan_by_load(rows: DataFrame, cols: DataFrame, row_vias: HotKeys, col_vias: HotKeys) -> Tiling:
+    """The plan for any size. A vector's load is what it brings into a tile: its entries, and its vias' lists.
+
+    Vectors are lined up by a min-hash of their vias, weighted by list length. Those that need the same long
+    lists thus tend to share a block, which then receives the lists only once.
+    """
+    by_columns = col_vias.n_rows > _ROW_ENTRY_COST * row_vias.n_rows
+    placed, routed = (cols, rows) if by_columns else (rows, cols)
+    lengths = materialize(to_links(routed).groupBy("via").count(), "list-lengths")
+    load = F.coalesce("count", F.lit(0)) + 1
+    draw = -F.log(F.xxhash64("via") / 2.0**64 + 0.5) / load
+    links = lookup(to_links(placed), lengths, "via", "left")
+    loads = materialize(links.groupBy("id").agg(F.sum(load).alias("load"), F.min(draw).alias("draw")), "loads")
+    fitting, oversized = loads.where(f"load <= {TILE_ENTRIES // 4}"), loads.where(f"load > {TILE_ENTRIES // 4}")
+
+    # A vector joins the block in which its load ends, so a block can exceed its share by less than one vector.
+    n_tasks = _tasks_for(rows, row_vias.n_rows + col_vias.n_rows)
+    total_load = fitting.agg(F.sum("load")).first()[0] or 1
+    share = min(TILE_ENTRIES * 3 // 4, math.ceil(total_load / n_tasks))
+    lined_up = with_running_total(fitting, ["draw", "id"], F.col("load"), "so_far")
+    blocks = lined_up.select("id", F.floor((F.col("so_far") - 1) / share).cast("int").alias("block"))
+    placed, n_blocks = reusable_lookup(placed, materialize(blocks, "blocks"), "id"), math.ceil(total_load / share)
+    if n_blocks >= 2 * n_tasks:
+        placed, n_blocks = _joined_blocks(placed, lengths, min(MAX_JOININGS, (n_blocks // n_tasks).bit_length() - 1))
+    return Tiling(placed, n_blocks, 1, None if oversized.isEmpty() else oversized.select("id"), by_columns)
 
 
-def gather_tiles(tiling: Tiling, cols: DataFrame, col_vias: HotKeys) -> DataFrame:
+def gather_tiles(tiling: Tiling, rows: DataFrame, cols: DataFrame, row_vias: HotKeys, col_vias: HotKeys) -> DataFrame:
     """The records of each ``tile``, in one partition. ``is_row`` tells the rows' records from the columns'."""
-    if tiling.n_stripes == 1:
-        row_records, col_records = _as_records(tiling.rows), _routed_via_lists(tiling, cols, col_vias)
-        col_records = col_records.withColumn("stripe", F.lit(0))
+    if tiling.by_columns:
+        sides = _routed_via_lists(tiling, rows, row_vias), _as_records(tiling.placed)
+    elif tiling.n_stripes == 1:
+        sides = _as_records(tiling.placed), _routed_via_lists(tiling, cols, col_vias)
     else:
-        row_records = _packed_rows(tiling)
         stripe = stripe_of(F.col("id")[0], tiling.n_stripes).cast("int")
-        col_records = _as_records(cols).withColumn("stripe", stripe).withColumn("block", _each_below(tiling.n_blocks))
-    row_records = row_records.withColumn("stripe", _each_below(tiling.n_stripes))
-    records = row_records.withColumn("is_row", F.lit(True)).unionByName(col_records.withColumn("is_row", F.lit(False)))
-    records = records.withColumn("tile", F.col("block") * tiling.n_stripes + F.col("stripe")).drop("block", "stripe")
+        sides = (
+            _packed_rows(tiling, row_vias.n_rows).withColumn("stripe", _each_below(tiling.n_stripes)),
+            _as_records(cols).withColumn("stripe", stripe).withColumn("block", _each_below(tiling.n_blocks)),
+        )
+    records = sides[0].withColumn("is_row", F.lit(True)).unionByName(sides[1].withColumn("is_row", F.lit(False)))
+    tile = F.col("block") * tiling.n_stripes + F.col("stripe") if tiling.n_stripes > 1 else F.col("block")
+    records = records.withColumn("tile", tile).drop("block", "stripe")
     # Hashing a few equal tiles into as many partitions would leave some tasks with several and some with none.
     placed = records.repartitionById(min(tiling.n_blocks * tiling.n_stripes, MAX_TASKS), "tile")
     # Records in this order usually spare the task from sorting their entries.
@@ -102,31 +137,33 @@ def _longest(vectors: DataFrame) -> int:
     return vectors.groupBy("id").agg(F.sum(F.size("vias")).alias("length")).agg(F.max("length")).first()[0]
 
 
-def _plan_by_load(rows: DataFrame, cols: DataFrame, row_entries: int, n_tasks: int) -> Tiling:
-    """Fill the blocks by what each row brings into a tile: its own entries, and those of its vias' lists.
+def _tasks_for(rows: DataFrame, n_entries: int) -> int:
+    return max(1, min(rows.sparkSession.sparkContext.defaultParallelism, n_entries // MIN_TILE_ENTRIES))
 
-    Rows are lined up by a min-hash of their vias, weighted by list length. Those that need the same long
-    lists thus tend to share a block, which then receives the lists only once.
-    """
-    lengths = to_links(cols).groupBy("via").count()
-    load = F.coalesce("count", F.lit(0)) + 1
-    draw = -F.log(F.xxhash64("via") / 2.0**64 + 0.5) / load
-    links = lookup(to_links(rows), lengths, "via", "left")
-    loads = materialize(links.groupBy("id").agg(F.sum(load).alias("load"), F.min(draw).alias("draw")), "row-loads")
-    fitting, oversized = loads.where(f"load <= {TILE_ENTRIES // 4}"), loads.where(f"load > {TILE_ENTRIES // 4}")
 
-    # A row joins the block in which its load ends, so a block can exceed its share by less than one row.
-    total_load = fitting.agg(F.sum("load")).first()[0] or 1
-    share = min(TILE_ENTRIES * 3 // 4, math.ceil(total_load / n_tasks))
-    lined_up = with_running_total(fitting, ["draw", "id"], F.col("load"), "so_far")
-    blocks = lined_up.select("id", F.floor((F.col("so_far") - 1) / share).cast("int").alias("block"))
-    return Tiling(
-        reusable_lookup(rows, blocks, "id"),
-        row_entries,
-        n_blocks=math.ceil(total_load / share),
-        oversized=None if oversized.isEmpty() else lookup(rows, oversized.select("id"), "id"),
+def _joined_blocks(placed: DataFrame, lengths: DataFrame, n_levels: int) -> tuple[DataFrame, int]:
+    """Join each run of 2, 4, 8 or more blocks that still fits a tile when a shared via list counts only once."""
+    links = placed.select("block", F.explode("vias").alias("via"))
+    needs = links.groupBy("via", "block").agg(F.count("*").alias("own"))
+    # Below this level, the run of the block holds no earlier block that needs the via.
+    previous = F.lag("block").over(Window.partitionBy("via", F.shiftright("block", n_levels)).orderBy("block"))
+    shared_from = F.coalesce(F.length(F.bin(F.col("block").bitwiseXOR(previous))), F.lit(n_levels + 1))
+    needs = lookup(needs.withColumn("shared_from", shared_from), lengths, "via", "left")
+    parts = needs.groupBy("block", "shared_from").agg(F.sum("own").alias("own"), F.sum("count").alias("lists"))
+    runs = materialize(parts, "block-loads").withColumn("level", _each_below(n_levels + 1))
+    runs = runs.groupBy("level", F.expr("block >> level << level").alias("start")).agg(
+        F.sum(F.expr("own + if(level < shared_from, coalesce(lists, 0), 0)")).alias("load"),
+        F.collect_set("block").alias("blocks"),
     )
 
+    fitting = runs.where(F.col("load") <= TILE_ENTRIES).select(F.explode("blocks").alias("block"), "start")
+    alone = placed.selectExpr("block", "block AS start")
+    starts = materialize(fitting.union(alone).groupBy("block").agg(F.min("start").alias("start")), "runs")
+    numbered = with_running_total(starts, ["block"], F.expr("int(block = start)"), "number")
+    numbers = materialize(numbered.selectExpr("block", "int(number - 1) AS number"), "tile-numbers")
+    renumbered = reusable_lookup(placed, numbers, "block").drop("block").withColumnRenamed("number", "block")
+    return renumbered, starts.where("block = start").count()
+
 
 def _as_records(vectors: DataFrame) -> DataFrame:
     constants = [name for name in ("id", *stats_of(vectors)) if name != "block"]
@@ -134,37 +171,37 @@ def _as_records(vectors: DataFrame) -> DataFrame:
     return records.withColumnsRenamed({"vias": "via", "values": "value"})
 
 
-def _packed_rows(tiling: Tiling) -> DataFrame:
+def _packed_rows(tiling: Tiling, n_entries: int) -> DataFrame:
     """The entries of each block in a few long records, which are cheap to copy."""
-    entries = to_entries(tiling.rows)
-    record = F.pmod(F.xxhash64("id", "via"), F.lit(math.ceil(tiling.row_entries / tiling.n_blocks / RECORD_ENTRIES)))
+    entries = to_entries(tiling.placed)
+    record = F.pmod(F.xxhash64("id", "via"), F.lit(1 + n_entries // (tiling.n_blocks * RECORD_ENTRIES)))
     fields = [name for name in entries.columns if name != "block"]
     packed = entries.groupBy("block", record).agg(F.collect_list(F.struct(*fields)).alias("entries"))
     return packed.select("block", *(f"entries.{name}" for name in fields))
 
 
-def _routed_via_lists(tiling: Tiling, cols: DataFrame, col_vias: HotKeys) -> DataFrame:
+def _routed_via_lists(tiling: Tiling, vectors: DataFrame, vias: HotKeys) -> DataFrame:
     """One copy of each via list for every block that names the via."""
-    entries = to_entries(cols)
+    entries = to_entries(vectors)
     fields = [name for name in entries.columns if name != "via"]
-    place = F.row_number().over(Window.partitionBy(*col_vias.columns).orderBy("id")) - 1
+    place = F.row_number().over(Window.partitionBy(*vias.columns).orderBy("id")) - 1
     lists = (
-        col_vias.salted(entries)
+        vias.salted(entries)
         .withColumn("record", F.floor(place / RECORD_ENTRIES))
-        .groupBy(*col_vias.columns, "record")
+        .groupBy(*vias.columns, "record")
         .agg(F.collect_list(F.struct(*fields)).alias("entries"))
     )
 
     # The blocks that need a via are kept as bit masks, which aggregate map-side.
     bit = F.col("block") % _MASK_BITS
     routes = (
-        tiling.rows.select("block", F.explode("vias").alias("via"))
+        tiling.placed.select("block", F.explode("vias").alias("via"))
         .groupBy("via", (F.col("block") - bit).alias("first_block"))
         .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("mask"))
     )
     return (
-        lists.select(*col_vias.columns, *(f"entries.{name}" for name in fields))
-        .join(col_vias.replicated(routes), col_vias.columns)
+        lists.select(*vias.columns, *(f"entries.{name}" for name in fields))
+        .join(vias.replicated(routes), vias.columns)
         .withColumn("bit", _each_below(min(tiling.n_blocks, _MASK_BITS)))
         .where(F.getbit("mask", "bit") == 1)
         .select((F.col("first_block") + F.col("bit")).alias("block"), F.array("via").alias("via"), *fields)

@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastegraph.plans.scratch import materialize
+from tastegraph.plans.skew import fits_broadcast
+
 
 def from_entries(entries: DataFrame, value: str) -> DataFrame:
     """Vectors from rows of ``id``, ``via``, the column ``value``, and any statistics."""
@@ -25,6 +28,19 @@ def to_links(vectors: DataFrame) -> DataFrame:
     return vectors.select("id", F.explode("vias").alias("via"))
 
 
+def at_vias_of(rows: DataFrame, cols: DataFrame) -> DataFrame:
+    """``cols`` with only the entries that ``rows`` can meet, which leaves their product as it is.
+
+    The entries are dropped in the scan. If the rows name too many vias to broadcast, all stay.
+    """
+    vias = materialize(to_links(rows).select("via").distinct(), "vias")
+    if not fits_broadcast(vias):
+        return cols
+    entries = to_entries(cols.withColumn("record", F.get("vias", 0))).join(vias, "via", "left_semi")
+    kept = entries.groupBy("id", "record", *stats_of(cols)).agg(F.collect_list(F.struct("via", "value")).alias("kept"))
+    return materialize(kept.selectExpr("id", "kept.via AS vias", "kept.value AS values", *stats_of(cols)), "met")
+
+
 def stats_of(vectors: DataFrame) -> list[str]:
     """The names of the statistics."""
     return [name for name in vectors.columns if name not in ("id", "vias", "values")]

@@ -30,7 +30,7 @@ def best_in_tile(rows, cols, scorer, n, fill=(), stripe=0, n_stripes=1):
         if is_row or kernel.stripe_of(own, n_stripes) == stripe
     ]
     tile = pa.Table.from_pylist(sorted(records, key=lambda record: record["value"]))
-    found = pa.Table.from_batches(kernel.best_cells(tile, scorer, n, np.array(fill, np.int64), n_stripes, None))
+    found = pa.Table.from_batches(kernel.best_cells(tile, scorer, n, np.array(fill, np.int64), n_stripes))
     return {row["id"]: list(zip(row["cols"], row["scores"], strict=True)) for row in found.to_pylist()}
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tastegraph import Kind, Metric, NeighborhoodModel
 from tastegraph.operators.similarity import nearest_neighbors
 from tastegraph.plans import skew
-from tastegraph.plans.sparse import hub, tiles
+from tastegraph.plans.sparse import hub, product, tiles
 from tastegraph.plans.sparse.vectors import from_entries
 from tests import brute_force
 from tests.samples import HIT_ITEM, odd_ratings, ratings_frame, rows_of, transposed
@@ -32,6 +32,21 @@ def doubts(monkeypatch):
     return counts
 
 
+@pytest.fixture
+def shipments(monkeypatch):
+    """Collects, for each product, its tiling and the via of every column entry that is sent to a tile."""
+    shipped = []
+
+    def recorded(tiling, *operands):
+        records = tiles.gather_tiles(tiling, *operands)
+        columns = records.where("NOT is_row").collect()
+        shipped.append((tiling, [via for row in columns for via in row.via * (len(row.value) // max(1, len(row.via)))]))
+        return records
+
+    monkeypatch.setattr(product, "gather_tiles", recorded)
+    return shipped
+
+
 def fans_of_one_hit(n_users=300):
     """Everybody rated the hit, and most rated nothing else, so that a great many cosines tie."""
     draw = random.Random(3)
@@ -47,20 +62,21 @@ def test_no_tile_grows_with_a_hot_key(spark):
     vias = tiles.count_vias(vectors)
     tiling = tiles.plan_tiles(vectors, vectors, vias, vias)
     assert rows_of(tiling.oversized.select("id").distinct()) == [(HIT_ITEM,)]
-    received = tiles.gather_tiles(tiling, vectors, vias).groupBy("tile")
+    received = tiles.gather_tiles(tiling, vectors, vectors, vias, vias).groupBy("tile")
     assert max(n for _, n in received.agg(F.sum(F.size("value"))).collect()) <= tiles.TILE_ENTRIES
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_long_via_list_travels_in_short_records_to_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(tiles, "TILE_ENTRIES", 1300)
+    monkeypatch.setattr(tiles, "MAX_JOININGS", 0)
     crowded = fans_of_one_hit() | {(1000 + user, 1000 + user // 2): 3.0 for user in range(900)}
     ratings = ratings_frame(spark, crowded)
     vectors = from_entries(Kind.USER.orient(ratings), "rating")
     vias = tiles.count_vias(vectors)
     tiling = tiles.plan_tiles(vectors, vectors, vias, vias)
     assert tiling.n_blocks > 64
-    longest = tiles.gather_tiles(tiling, vectors, vias).agg(F.max(F.size("value"))).first()[0]
+    longest = tiles.gather_tiles(tiling, vectors, vectors, vias, vias).agg(F.max(F.size("value"))).first()[0]
     assert longest <= tiles.RECORD_ENTRIES
     lists = nearest_neighbors(ratings, Kind.USER, 3)
     assert brute_force.entries_by_id(lists) == brute_force.neighbors(crowded, Kind.USER, 3)
@@ -103,3 +119,48 @@ def test_top_lists_past_a_hub_are_exact(spark, doubts, target, exclude_seen):
     scores = brute_force.scores(ratings, Kind.ITEM, 30, exclude_seen)
     assert rows_of(model.recommend(target, 3, exclude_seen=exclude_seen)) == brute_force.top_lists(scores, target, 3)
     assert len(doubts) == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_blocks_that_share_their_via_lists_are_joined_as_far_as_they_fit(spark, monkeypatch):
+    niches = {(user, 10 * (user // 20) + item): 1.0 + item for user in range(200) for item in range(4)}
+    vectors = from_entries(Kind.USER.orient(ratings_frame(spark, niches)), "rating")
+    operands = vectors, vectors, *2 * [tiles.count_vias(vectors)]
+    tiling = tiles.plan_by_load(*operands)
+    loads = dict(tiles.gather_tiles(tiling, *operands).groupBy("tile").agg(F.sum(F.size("value"))).collect())
+    assert sorted(loads) == list(range(tiling.n_blocks))
+    assert max(loads.values()) <= tiles.TILE_ENTRIES
+    monkeypatch.setattr(tiles, "MAX_JOININGS", 0)
+    assert tiles.plan_by_load(*operands).n_blocks >= 5 * tiling.n_blocks
+
+
+@pytest.mark.parametrize("exclude_seen", [False, True])
+@pytest.mark.parametrize("past_a_hub", [False, True])
+def test_on_large_data_neighbor_lists_are_shipped_only_once(spark, request, monkeypatch, exclude_seen, past_a_hub):
+    ratings = odd_ratings(n_users=90)
+    model = NeighborhoodModel.train(ratings_frame(spark, ratings), Kind.USER, 60)
+    shipped = request.getfixturevalue("shipments")
+    for fixture in ["as_if_large"] + ["doubts"] * past_a_hub:
+        request.getfixturevalue(fixture)
+    monkeypatch.setattr(tiles, "TILE_ENTRIES", 1000)
+    monkeypatch.setattr(tiles, "MAX_STRIPES", 2)
+    monkeypatch.setattr(product, "MERGE_FAN_IN", 4)
+
+    scores = brute_force.scores(ratings, Kind.USER, 60, exclude_seen)
+    assert rows_of(model.recommend_users(6, exclude_seen=exclude_seen)) == brute_force.top_lists(scores, Kind.ITEM, 6)
+    tiling, vias = shipped[0]
+    assert tiling.by_columns and tiling.n_blocks > 4
+    assert len(vias) <= sum(len(row.weights) + exclude_seen for row in model.neighbor_lists.collect())
+
+
+@pytest.mark.parametrize("target", Kind)
+def test_a_list_for_one_id_ships_only_what_it_meets_and_equals_that_of_the_full_run(spark, request, target):
+    ratings = odd_ratings()
+    model = NeighborhoodModel.train(ratings_frame(spark, ratings), Kind.ITEM, 3)
+    shipped = request.getfixturevalue("shipments")
+    everybody = brute_force.top_lists(brute_force.scores(ratings, Kind.ITEM, 3), target, 30)
+    wanted = [row for row in everybody if row[0] == 4]
+    assert any(score == 0 for *_, score in wanted)
+    assert rows_of(model.recommend(target, 30, targets=ratings_frame(spark, {(4, 4): 0.0}))) == wanted
+    rated, nearest = {item for user, item in ratings if user == 4}, model.neighbor_lists.where("id = 4").first()
+    assert set(shipped[0][1]) <= (rated if target == Kind.USER else set(nearest.neighbor_ids))
