@@ -15,13 +15,12 @@ from tastegraph.plans.dense.search import VectorIndex
 from tastegraph.plans.ranking import top_per_group
 from tastegraph.plans.scratch import materialize
 from tastegraph.plans.skew import lookup
+from tastegraph.sources.filesystem import Location
 
 FAMILY = "factors"
 FACTORS_SCHEMA = "kind string, id long, n_ratings long, factors array<double>"
 # An approximate search trusts a cell for this part of the way from its mean score to its ceiling.
 APPROXIMATE_REACH = 0.6
-# When seen pairs use up a list, the next search for that id goes this many times deeper.
-DEEPENING = 16
 
 
 class FactorModel(Recommender):
@@ -80,23 +79,25 @@ class FactorModel(Recommender):
     ) -> DataFrame:
         """Top-``n`` lists over all ids of the other side. ``approximate`` ones search less, but have true scores."""
         kind = Kind(kind)
-        queries = self.vectors(kind)
-        if targets is not None:
-            queries = queries.join(kind.ids_in(targets), "id", "left_semi")
+        queries = _among(self.vectors(kind), kind, targets)
         reach = APPROXIMATE_REACH if approximate else 1.0
-        if exclude_seen:
-            lists = self._unseen_lists(kind, queries, n, reach)
-        else:
-            lists = materialize(self._index_of(kind.other).search(queries, n, reach), "top-lists")
+        seen = self._seen_by(kind, targets) if exclude_seen else None
+        lists = materialize(self._index_of(kind.other).search(queries, n, reach, seen), "top-lists")
         return lists.select("id", "rank", "candidate_id", "score").toDF(kind.column, "rank", kind.other.column, "score")
 
-    def similar(self, kind: Kind, n: int) -> DataFrame:
-        """``id``, ``rank``, ``neighbor_id`` and ``similarity`` of the ``n`` nearest non-zero vectors by cosine."""
+    def prepare_lists(self) -> None:
+        """Build the search index of both sides."""
+        for kind in Kind:
+            self._index_of(kind)
+
+    def most_similar(self, kind: Kind, n: int, targets: DataFrame | None = None) -> DataFrame:
+        """The ``n`` nearest non-zero vectors by cosine."""
         length = F.sqrt(dot(F.col("factors"), F.col("factors"), self.settings.n_factors))
         unit = F.array(*(F.col("factors")[i] / length for i in range(self.settings.n_factors)))
         directions = self.vectors(Kind(kind)).where(length > 0).select("id", unit.alias("factors"))
-        nearest = VectorIndex(directions, unit_length=True).search(directions, n + 1)
-        others = _ranked_again(nearest.where(F.col("id") != F.col("candidate_id")), n)
+        nearest = VectorIndex(directions, unit_length=True).search(_among(directions, Kind(kind), targets), n + 1)
+        others = nearest.where(F.col("id") != F.col("candidate_id")).withColumnRenamed("rank", "place")
+        others = top_per_group(others, "id", [F.asc("place")], n)
         similarity = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "score"))
         return others.select("id", "rank", F.col("candidate_id").alias("neighbor_id"), similarity.alias("similarity"))
 
@@ -115,29 +116,17 @@ class FactorModel(Recommender):
         return FactorModel(self.factors.where(F.col("id").isin(*ids.values())), self.settings)
 
     def _index_of(self, kind: Kind) -> VectorIndex:
-        if kind not in self._indexes:
+        """An index lives in a scratch table, and is built again if that has gone with its scope."""
+        if kind not in self._indexes or not Location(self.spark, self._indexes[kind].folder).exists():
             self._indexes[kind] = VectorIndex(self.vectors(kind))
         return self._indexes[kind]
 
-    def _unseen_lists(self, kind: Kind, queries: DataFrame, n: int, reach: float) -> DataFrame:
-        """Search a little deeper than ``n`` and drop the seen pairs; search again for the ids left short."""
+    def _seen_by(self, kind: Kind, targets: DataFrame | None) -> DataFrame:
         if self.ratings is None:
             raise ValueError("To exclude seen pairs, load the model together with its ratings")
-        index = self._index_of(kind.other)
-        seen = self.ratings.select(F.col(kind.column).alias("id"), F.col(kind.other.column).alias("candidate_id"))
-
-        def complete_lists(queries: DataFrame, depth: int) -> DataFrame:
-            lists = _ranked_again(index.search(queries, depth, reach).join(seen, seen.columns, "left_anti"), n)
-            if depth >= index.size:
-                return lists
-            lists = materialize(lists, "unseen-lists")
-            left_short = materialize(queries.join(lists.where(F.col("rank") == n), "id", "left_anti"), "left-short")
-            if left_short.isEmpty():
-                return lists
-            return lists.join(left_short, "id", "left_anti").unionByName(complete_lists(left_short, depth * DEEPENING))
-
-        return complete_lists(queries, 2 * n)
+        seen = kind.orient(self.ratings).selectExpr("id", "via AS candidate_id")
+        return seen if targets is None else lookup(seen, kind.ids_in(targets), "id", "left_semi")
 
 
-def _ranked_again(lists: DataFrame, n: int) -> DataFrame:
-    return top_per_group(lists.withColumnRenamed("rank", "place"), "id", [F.asc("place")], n).drop("place")
+def _among(vectors: DataFrame, kind: Kind, targets: DataFrame | None) -> DataFrame:
+    return vectors if targets is None else vectors.join(kind.ids_in(targets), "id", "left_semi")

@@ -83,26 +83,45 @@ class Boxes:
             ceiling = np.minimum(ceiling, 1 - np.einsum("qcf,qcf->qc", gaps, gaps) / 2)
         return reach * ceiling + (1 - reach) * (points @ self.mean.T)
 
+    def branches(self) -> tuple[Boxes, list[Boxes]]:
+        """The boxes of the subtrees half-way down the tree, and those of the cells in each."""
+        nodes, starts = np.unique(self.cells >> int(self.cells[0]).bit_length() // 2, return_index=True)
+        columns = (np.split(column, starts[1:]) for column in (self.cells, self.low, self.mean, self.high))
+        inner = [Boxes(self.basis, self.unit_length, *part) for part in zip(*columns, strict=True)]
+        corners = np.array([(box.low.min(axis=0), box.mean.mean(axis=0), box.high.max(axis=0)) for box in inner])
+        return Boxes(self.basis, self.unit_length, nodes, *corners.swapaxes(0, 1)), inner
+
 
 def first_probes(batches: Iterable[pa.RecordBatch], boxes: Boxes) -> Iterator[pa.RecordBatch]:
-    """Send each query to its most promising cell."""
-    for queries in _blocks(batches, len(boxes.cells)):
-        best = boxes.promise(_matrix(queries), reach=0.9 if boxes.unit_length else 0.5).argmax(axis=1)
-        yield _probes(queries, boxes.cells[best], np.full(best.size, -np.inf))
+    """Send each query to the most promising cell of its most promising subtree."""
+    (outer, inner), reach = boxes.branches(), 0.9 if boxes.unit_length else 0.5
+    for block in _blocks(batches, len(inner)):
+        chosen = outer.promise(_matrix(block), reach).argmax(axis=1)
+        for branch in np.unique(chosen):
+            queries = block.filter(chosen == branch)
+            best = inner[branch].promise(_matrix(queries), reach).argmax(axis=1)
+            yield _probes(queries, inner[branch].cells[best], np.full(best.size, -np.inf))
 
 
 def further_probes(batches: Iterable[pa.RecordBatch], boxes: Boxes, reach: float) -> Iterator[pa.RecordBatch]:
     """Send each query to the cells, other than its first, that promise more than its score ``to_beat``."""
-    cells = boxes.cells
-    for queries in _blocks(batches, len(cells)):
-        to_beat, searched = queries["to_beat"].to_numpy(), queries["cell"].to_numpy()
-        promising = boxes.promise(_matrix(queries), reach) > to_beat[:, None] + TIE
-        query, cell = np.nonzero(promising & (cells != searched[:, None]))
-        yield _probes(queries.take(query), cells[cell], to_beat[query])
+    outer, inner = boxes.branches()
+    for block in _blocks(batches, len(inner)):
+        is_open = outer.promise(_matrix(block), reach=1.0) > block["to_beat"].to_numpy()[:, None] + TIE
+        for branch in np.flatnonzero(is_open.any(axis=0)):
+            queries, cells = block.filter(is_open[:, branch]), inner[branch].cells
+            to_beat, searched = queries["to_beat"].to_numpy(), queries["cell"].to_numpy()
+            promising = inner[branch].promise(_matrix(queries), reach) > to_beat[:, None] + TIE
+            query, cell = np.nonzero(promising & (cells != searched[:, None]))
+            yield _probes(queries.take(query), cells[cell], to_beat[query])
 
 
 def search_cell(probes: pa.Table, members: pa.Table, n: int) -> pa.Table:
-    """Add to each probe the ``candidate_ids`` and ``scores`` of the cell's ``n`` best members above ``to_beat``."""
+    """Add to each probe the ``candidate_ids`` and ``scores`` of the cell's ``n`` best members above ``to_beat``.
+
+    The members in a probe's list ``seen``, if there is such a column, are passed over.
+    """
+    members = members.sort_by("id")
     n = min(n, members.num_rows)
     best, scores = np.zeros((probes.num_rows, n), np.intp), np.full((probes.num_rows, n), -np.inf)
     to_beat = probes["to_beat"].to_numpy()
@@ -111,14 +130,19 @@ def search_cell(probes: pa.Table, members: pa.Table, n: int) -> pa.Table:
         step = max(1, BLOCK_SCORES // len(candidates))
         for start in range(0, len(queries), step):
             block = queries[start : start + step] @ candidates.T
+            if "seen" in probes.column_names:
+                seen = probes["seen"].slice(start, step).combine_chunks()
+                block[seen.value_parent_indices(), np.searchsorted(members["id"], seen.flatten())] = -np.inf
             hopeful = np.flatnonzero(block.max(axis=1) > to_beat[start : start + step])
             rows = start + hopeful
             best[rows] = np.argpartition(block[hopeful], -n, axis=1)[:, -n:]
             # Summed again in a fixed order, so that a pair has the same score from both of its sides.
-            scores[rows] = (queries[rows, None] * candidates[best[rows]]).sum(axis=2)
+            summed = (queries[rows, None] * candidates[best[rows]]).sum(axis=2)
+            scores[rows] = np.where(block[hopeful[:, None], best[rows]] > -np.inf, summed, -np.inf)
     found = scores > to_beat[:, None]
+    probes = probes.select(["id", "factors", "cell", "to_beat"])
     probes = probes.append_column("candidate_ids", _lists(members["id"].to_numpy()[best], found))
-    return probes.append_column("scores", _lists(scores, found)).filter(found.any(axis=1))
+    return probes.append_column("scores", _lists(scores, found)).filter(found.any(axis=1) | np.isinf(to_beat))
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], n_cells: int) -> Iterator[pa.RecordBatch]:

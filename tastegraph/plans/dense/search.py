@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tastegraph.plans.dense import kernel
 from tastegraph.plans.ranking import top_per_group
-from tastegraph.plans.scratch import materialize
+from tastegraph.plans.scratch import materialize, scratch_folder, stored, write_and_read
+from tastegraph.plans.skew import lookup
 
 # A cell has at least about this many members, and as many as there are cells once the table is large.
 MIN_CELL_SIZE = 1_000
@@ -34,42 +35,50 @@ class VectorIndex:
 
     def __init__(self, candidates: DataFrame, unit_length: bool = False) -> None:
         self.size = candidates.count()
+        self.folder = scratch_folder(candidates.sparkSession, "cells")
         if not self.size:
             return
-        n_cells = self.size / max(MIN_CELL_SIZE, math.sqrt(self.size))
-        depth = min(MAX_DEPTH, max(0, math.floor(math.log2(n_cells))))
+        depth = tree_depth(self.size)
         tree = kernel.Tree.grow(self._sample(candidates, SAMPLES_PER_CELL << depth), depth, unit_length)
         placed = candidates.select("id", "factors").mapInArrow(
             tree.place, "id long, factors array<double>, cell int, point array<double>"
         )
+        placed = write_and_read(placed, self.folder)
         self._members = placed.drop("point")
         self._boxes = _measure_boxes(placed, tree, unit_length)
 
-    def search(self, queries: DataFrame, n: int, reach: float = 1.0) -> DataFrame:
+    def search(self, queries: DataFrame, n: int, reach: float = 1.0, seen: DataFrame | None = None) -> DataFrame:
         """``id``, ``candidate_id``, ``score`` and ``rank`` of each query's ``n`` best candidates.
 
         With ``reach`` 1 the result is exact, but for the choice among tied scores. A lower reach trusts a
-        cell for only that part of the way from its mean to its ceiling, and so searches fewer cells.
+        cell for only that part of the way from its mean to its ceiling, and so searches fewer cells. The pairs
+        of ``id`` and ``candidate_id`` in ``seen`` are passed over; a probe carries only those of its own cell.
         """
         if n < 1:
             raise ValueError(f"A list needs room for at least one entry, not {n}")
         if not self.size:
             return queries.sparkSession.createDataFrame([], _RESULT_SCHEMA)
-        may_crowd = queries.count() > QUERIES_PER_SHARE
-        aim = functools.partial(kernel.first_probes, boxes=self._boxes)
-        found = self._probe(queries.select("id", "factors").mapInArrow(aim, _PROBES_SCHEMA), n, may_crowd)
+        if seen is not None:
+            in_cells = lookup(seen, self._members.selectExpr("id AS candidate_id", "cell"), "candidate_id")
+            seen = materialize(in_cells.groupBy("id", "cell").agg(F.collect_list("candidate_id").alias("seen")), "seen")
+        queries = stored(queries.select("id", "factors"), "queries")
+        probe = functools.partial(self._probe, n=n, seen=seen, may_crowd=queries.count() > QUERIES_PER_SHARE)
+        found = probe(queries.mapInArrow(functools.partial(kernel.first_probes, boxes=self._boxes), _PROBES_SCHEMA))
         if len(self._boxes.cells) > 1:
             found = materialize(found, "first-cells")
             to_beat = F.when(F.size("scores") == n, F.array_min("scores")).otherwise(-math.inf)
             widen = functools.partial(kernel.further_probes, boxes=self._boxes, reach=reach)
             probes = found.select("id", "factors", "cell", to_beat.alias("to_beat")).mapInArrow(widen, _PROBES_SCHEMA)
-            found = found.unionByName(self._probe(probes, n, may_crowd))
+            found = found.unionByName(probe(probes))
         scored = found.select("id", F.inline(F.arrays_zip("candidate_ids", "scores")).alias("candidate_id", "score"))
         return top_per_group(scored, "id", [F.desc("score"), F.asc("candidate_id")], n)
 
-    def _probe(self, probes: DataFrame, n: int, may_crowd: bool) -> DataFrame:
+    def _probe(self, probes: DataFrame, n: int, seen: DataFrame | None, may_crowd: bool) -> DataFrame:
         members, group = self._members, ["cell"]
+        if seen is not None:
+            probes = probes.join(seen, ["id", "cell"], "left")
         if may_crowd:
+            probes = materialize(probes, "probes")
             # One row per cell, so at most 2^MAX_DEPTH.
             n_shares = F.ceil(F.count("*") / QUERIES_PER_SHARE).alias("n_shares")
             demand = F.broadcast(probes.groupBy("cell").agg(n_shares))
@@ -81,7 +90,7 @@ class VectorIndex:
             .cogroup(members.groupBy(group))
             .applyInArrow(
                 lambda probes, members: kernel.search_cell(probes, members, n),
-                f"{probes.schema.toDDL()}, candidate_ids array<long>, scores array<double>",
+                f"{_PROBES_SCHEMA}, candidate_ids array<long>, scores array<double>",
             )
         )
 
@@ -92,6 +101,12 @@ class VectorIndex:
         return sample.sort_by("id") if sample.num_rows else candidates.select("id", "factors").limit(size).toArrow()
 
 
+def tree_depth(n_vectors: int) -> int:
+    """How often the vectors are halved."""
+    n_cells = n_vectors / max(MIN_CELL_SIZE, math.sqrt(n_vectors))
+    return min(MAX_DEPTH, max(0, math.floor(math.log2(n_cells))))
+
+
 def _measure_boxes(placed: DataFrame, tree: kernel.Tree, unit_length: bool) -> kernel.Boxes:
     axes = range(len(tree.basis))
     extents = (F.array(*(measure(F.col("point")[axis]) for axis in axes)) for measure in (F.min, F.avg, F.max))

@@ -35,6 +35,7 @@ class ListRequests(Stream):
     def __init__(self, model: Recommender, catalog: DataFrame, folder: str, n: int = 10) -> None:
         super().__init__(model.spark, folder)
         self.model, self.catalog, self.n = model, catalog, n
+        model.prepare_lists()
         schema = "request_id long, rank int, choice string, user_id long, item_id long, title string, score double"
         self.table = VersionedTable(self.spark, f"{folder}/answers", schema)
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from tastegraph import FactorEstimator, FactorModel, FactorSettings, Kind, Splits, load_model
+from tastegraph import FactorEstimator, FactorModel, FactorSettings, Kind, Solver, Splits, load_model
 from tastegraph.operators import factorization
 from tastegraph.operators.evaluation import holdout_error
 from tastegraph.operators.factorization import train_factors
@@ -70,10 +70,26 @@ def test_held_out_ratings_are_predicted_better_than_by_the_mean(ratings):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_an_id_too_busy_for_one_block_is_trained_without_mllib(ratings, monkeypatch):
-    monkeypatch.setattr(factorization, "BLOCK_RATINGS", 40)
+def test_the_stepwise_solver_trains_without_mllib_and_is_saved_with_the_model(spark, ratings, monkeypatch, tmp_path):
     monkeypatch.delattr(factorization, "ALS")
-    assert_users_are_optimal(vectors_of(train_factors(ratings, SHORT).factors))
+    FactorEstimator(iterations=4, solver="stepwise").fit(ratings).save(str(tmp_path))
+    loaded = load_model(spark, str(tmp_path))
+    assert loaded.settings.solver == Solver.STEPWISE
+    assert_users_are_optimal(vectors_of(loaded.factors))
+
+
+def test_an_id_too_busy_for_one_block_changes_neither_solver_nor_model(ratings, trained, vectors, monkeypatch, caplog):
+    monkeypatch.setattr(factorization, "BLOCK_RATINGS", 40)
+    again = train_factors(ratings, trained.settings)
+    assert again.settings == FactorSettings(solver=Solver.MLLIB, n_blocks=1)
+    np.testing.assert_allclose(errors(vectors_of(again.factors), RATINGS), errors(vectors, RATINGS), atol=1e-4)
+    assert "solver='stepwise'" in caplog.text
+
+
+def test_too_many_ids_for_mllib_fail_and_name_the_other_solver(ratings, monkeypatch):
+    monkeypatch.setattr(factorization, "_LARGEST_INT", 10)
+    with pytest.raises(ValueError, match="solver='stepwise'"):
+        train_factors(ratings)
 
 
 @pytest.mark.usefixtures("either_scale")
@@ -100,7 +116,7 @@ def test_similar_items_are_the_nearest_non_zero_vectors(model, vectors):
         )
     ]
     assert 900 not in directions
-    assert rows_of(model.similar(Kind.ITEM, 3)) == expected
+    assert rows_of(model.most_similar(Kind.ITEM, 3)) == expected
 
 
 def test_folding_in_solves_for_new_users_on_known_items_only(spark, model, vectors):
