@@ -10,6 +10,7 @@ from collections.abc import Callable
 _OTHER = {"item": "user", "user": "item"}
 
 USABLE = "user_id IS NOT NULL AND item_id IS NOT NULL AND isfinite(rating)"
+BOTH_DELIVERIES = "(FROM ratings UNION ALL FROM new_ratings)"
 DIGEST = "md5('42:' || user_id || ':' || item_id)"
 DRAW = f"CAST('0x' || substr({DIGEST}, 1, 8) AS BIGINT)"
 ERRORS = """count(*) AS n_total, count(score) AS n_scored,
@@ -139,3 +140,9 @@ def lists(target: str, n: int, scores: str = "all_scores", name: str = "lists")
         CAST(row_number() OVER (PARTITION BY {target}_id ORDER BY score DESC, {_OTHER[target]}_id) AS INT) AS rank,
         {_OTHER[target]}_id, score
     FROM {scores} QUALIFY rank <= {n})"""
+
+
+def unseen_lists(kind: str, *tables: str, trained_on: str = "pairs") -> str:
+    """A statement for each user's 15 best unseen items. One of ``tables`` defines ``pairs``, the users' ratings."""
+    unseen = lists("user", 15, scores="all_scores ANTI JOIN pairs USING (user_id, item_id)")
+    return query(*tables, neighbors(kind, source=trained_on), all_scores(kind), unseen, "SELECT * FROM lists")

@@ -1,6 +1,7 @@
 """The exact final tables of the jobs in :mod:`tastegraph.jobs.streams`, in DuckDB SQL."""
 
 from tastegraph.jobs.sql_parts import (
+    BOTH_DELIVERIES,
     ERRORS,
     RATING_LINES,
     SCORE_REQUESTS,
@@ -10,6 +11,7 @@ from tastegraph.jobs.sql_parts import (
     pairs,
     query,
     scored,
+    unseen_lists,
 )
 
 GOOD_RATING_LINES = query(
@@ -30,6 +32,10 @@ CURRENT_SIMILAR_ITEMS = query(
     "SELECT id AS item_id, rank, neighbor_id, similarity FROM neighbors",
 )
 
+CURRENT_UNSEEN_LISTS = unseen_lists(
+    "item", latest("ratings", "starting"), latest(BOTH_DELIVERIES, "pairs"), trained_on="starting"
+)
+
 ANSWERED_SCORE_REQUESTS = query(
     pairs(),
     neighbors("user"),
