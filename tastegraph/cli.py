@@ -14,14 +14,15 @@ from tastegraph.jobs import evaluation, factorization, ingest, neighborhood, pro
 from tastegraph.operators.estimators import FactorEstimator, load_model
 from tastegraph.operators.evaluation import DEFAULT_KS
 from tastegraph.operators.kinds import Kind
+from tastegraph.operators.least_squares import Solver
 from tastegraph.operators.neighborhood import DEFAULT_K, NeighborhoodModel
 from tastegraph.operators.ratings import unique_ratings
 from tastegraph.operators.recommender import require_new_folder
-from tastegraph.operators.requests import CHOICES
+from tastegraph.operators.requests import CHOICES, answer_list_requests
 from tastegraph.operators.similarity import Metric
 from tastegraph.plans.scratch import scratch_scope
 from tastegraph.session import build_session
-from tastegraph.sources.text import TextOptions, read_rating_files
+from tastegraph.sources.text import TextOptions, read_catalog_files, read_rating_files
 
 SHOWN_ROWS = 40
 
@@ -71,21 +72,35 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _recommend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    if args.requests:
-        requests = spark.read.parquet(args.requests)
+    requests = spark.read.parquet(args.requests) if args.requests else _requests_for_ids(spark, args)
+    if args.model:
+        catalog = read_catalog_files(spark, args.catalog, _text_options(args)) if args.catalog else None
+        answers = answer_list_requests(load_model(spark, args.model), requests, catalog, args.n)
+    elif args.catalog:
+        run = recommend_from_text(spark, args.ratings, args.catalog, requests, args.n, options=_text_options(args))
+        answers = run.answers
     else:
-        kind, ids = (Kind.USER, args.user) if args.user else (Kind.ITEM, args.item)
-        rows = [(number, CHOICES[kind], wanted, wanted) for number, wanted in enumerate(ids, 1)]
-        requests = spark.createDataFrame(rows, "request_id long, choice string, user_id long, item_id long")
-    run = recommend_from_text(spark, args.ratings, args.catalog, requests, args.n, options=_text_options(args))
-    return run.answers if args.output else run.answers.orderBy("request_id", "rank")
+        raise SystemExit("--ratings needs a --catalog")
+    return answers if args.output else answers.orderBy("request_id", "rank")
+
+
+def _similar(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    kind = Kind.USER if args.user else Kind.ITEM
+    nearest = load_model(spark, args.model).most_similar(kind, args.n, _requests_for_ids(spark, args))
+    return nearest if args.output else nearest.orderBy("id", "rank")
+
+
+def _requests_for_ids(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    kind, ids = (Kind.USER, args.user) if args.user else (Kind.ITEM, args.item)
+    rows = [(number, CHOICES[kind], wanted, wanted) for number, wanted in enumerate(ids, 1)]
+    return spark.createDataFrame(rows, "request_id long, choice string, user_id long, item_id long")
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     require_new_folder(spark, args.model)
     log = read_rating_files(spark, args.ratings, _text_options(args))
     if args.kind == "factors":
-        FactorEstimator().fit(log).save(args.model)
+        FactorEstimator(solver=args.solver, n_blocks=args.blocks).fit(log).save(args.model)
     else:
         NeighborhoodModel.train_into(args.model, unique_ratings(log), args.kind, args.k, args.metric)
 
@@ -101,10 +116,11 @@ def _text_options(args: argparse.Namespace) -> TextOptions:
 def _parser() -> argparse.ArgumentParser:
     writes = argparse.ArgumentParser(add_help=False)
     writes.add_argument("--output", help="new folder for the result, as Parquet")
-    reads_text = argparse.ArgumentParser(add_help=False)
+    checks_text = argparse.ArgumentParser(add_help=False)
+    checks_text.add_argument("--strict", action="store_true", help="fail on a bad line instead of skipping it")
+    checks_text.add_argument("--bad-lines", help="folder in which to keep the bad lines")
+    reads_text = argparse.ArgumentParser(add_help=False, parents=[checks_text])
     reads_text.add_argument("--ratings", required=True, help="text files of user, item and rating, tab-separated")
-    reads_text.add_argument("--strict", action="store_true", help="fail on a bad line instead of skipping it")
-    reads_text.add_argument("--bad-lines", help="folder in which to keep the bad lines")
 
     parser = argparse.ArgumentParser(prog="tastegraph", description="Collaborative filtering on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -124,19 +140,31 @@ def _parser() -> argparse.ArgumentParser:
     evaluate = add_command("evaluate", _evaluate, "measure both neighbourhood models at each k", reads_text, writes)
     evaluate.add_argument("--k", type=int, nargs="+", default=DEFAULT_KS, help="neighbourhood sizes")
 
-    recommend = add_command("recommend", _recommend, "train a factor model and make titled lists", reads_text, writes)
-    recommend.add_argument("--catalog", required=True, help="text files of item and title, pipe-separated")
+    recommend = add_command("recommend", _recommend, "make top lists for users or items", checks_text, writes)
+    source = recommend.add_mutually_exclusive_group(required=True)
+    source.add_argument("--model", help="folder of a saved model of either family")
+    source.add_argument("--ratings", help="rating text to train a factor model on first")
+    recommend.add_argument("--catalog", help="text files of item and title, pipe-separated")
     recommend.add_argument("-n", type=int, default=10, help="length of each list")
     wanted = recommend.add_mutually_exclusive_group(required=True)
     wanted.add_argument("--requests", help="Parquet table of request_id, choice, user_id and item_id")
     wanted.add_argument("--user", type=int, nargs="+", help="users to list items for")
     wanted.add_argument("--item", type=int, nargs="+", help="items to list users for")
 
+    similar = add_command("similar", _similar, "list the most similar users or items by a saved model", writes)
+    similar.add_argument("--model", required=True, help="folder of a saved model")
+    similar.add_argument("-n", type=int, default=10, help="length of each list")
+    wanted = similar.add_mutually_exclusive_group(required=True)
+    wanted.add_argument("--user", type=int, nargs="+", help="users to list similar users for")
+    wanted.add_argument("--item", type=int, nargs="+", help="items to list similar items for")
+
     train = add_command("train", _train, "train a model and save it", reads_text)
     train.add_argument("kind", choices=["item", "user", "factors"])
     train.add_argument("--model", required=True, help="new folder for the model")
     train.add_argument("--k", type=int, default=DEFAULT_K, help="neighbours per item or user")
     train.add_argument("--metric", type=Metric, choices=list(Metric), default=Metric.COSINE)
+    train.add_argument("--solver", type=Solver, choices=list(Solver), default=Solver.MLLIB, help="for factors")
+    train.add_argument("--blocks", type=int, help="MLlib's blocks per side; by the number of ratings if left out")
 
     score = add_command("score", _score, "score pairs with a saved model", writes)
     score.add_argument("--model", required=True, help="folder of a saved model")

@@ -5,20 +5,24 @@ from __future__ import annotations
 import itertools
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tastegraph.operators.blending import Blend
 from tastegraph.operators.catalog import with_titles
-from tastegraph.operators.evaluation import error_on_common_pairs
+from tastegraph.operators.evaluation import error_on_common_pairs, list_quality, lists_with_hits
 from tastegraph.operators.factor_model import FactorModel
 from tastegraph.operators.factorization import search_settings, train_factors
 from tastegraph.operators.kinds import Kind
 from tastegraph.operators.least_squares import FactorSettings
 from tastegraph.operators.neighborhood import NeighborhoodModel
 from tastegraph.operators.ratings import prepare_ratings, unique_ratings
+from tastegraph.operators.recommender import Recommender
+from tastegraph.operators.reports import answer_from_saved_model
 from tastegraph.operators.requests import distinct_score_requests
 from tastegraph.operators.splitting import Splits
 from tastegraph.operators.stepwise import ResumableRun
 from tastegraph.plans.parallel import side_by_side
-from tastegraph.plans.scratch import scratch_folder
+from tastegraph.plans.scratch import materialize, scratch_folder
 from tastegraph.sources.tables import read_table
 
 LIST_LENGTH = 10
@@ -61,7 +65,7 @@ def approx_als_recommend_items(spark: SparkSession, data_dir: str, n: int = LIST
 
 def als_similar_items(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
     """Find each item's nearest items by the direction of their vectors, which takes no shared raters."""
-    return _model(spark, data_dir).similar(Kind.ITEM, n).withColumnRenamed("id", "item_id")
+    return _model(spark, data_dir).most_similar(Kind.ITEM, n).withColumnRenamed("id", "item_id")
 
 
 def als_load_predict(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -72,6 +76,13 @@ def als_load_predict(spark: SparkSession, data_dir: str, folder: str | None = No
     return FactorModel.load(spark, folder).score_pairs(requests).dropna()
 
 
+def als_load_recommend(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Save the model, and answer the list requests from its folder alone, with titles and similar items."""
+    folder = folder or scratch_folder(spark, "factor-model")
+    _model(spark, data_dir).save(folder)
+    return answer_from_saved_model(folder, *(read_table(spark, data_dir, name) for name in ("list_requests", "movies")))
+
+
 def als_fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the new users of the latest delivery their vectors, without training again."""
     delivery = unique_ratings(read_table(spark, data_dir, "new_ratings"))
@@ -84,6 +95,15 @@ def als_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_factors(splits.train).score_pairs(splits.test).withColumnRenamed("rating", "actual").dropna()
 
 
+def als_ranking_metrics(spark: SparkSession, data_dir: str, n: int = 15, liked_from: float = 4.0) -> DataFrame:
+    """List each user's best unseen items with the liked test items among them, beside the figures over all users."""
+    splits = Splits.of(read_table(spark, data_dir, "ratings"))
+    hits = materialize(lists_with_hits(train_factors(splits.train), splits.train, splits.test, n, liked_from), "hits")
+    overall = list_quality(hits, n)
+    figures = overall.first()
+    return hits.withColumns({name: F.lit(figures[name]).cast(kind) for name, kind in overall.dtypes})
+
+
 def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try two model sizes and three penalties, and mark the one with the lowest validation error."""
     grid = [FactorSettings(*setting) for setting in itertools.product(GRID_FACTORS, GRID_PENALTIES)]
@@ -93,13 +113,31 @@ def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_vs_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the factor model with both neighbourhood models, on the test pairs that all three can score."""
     splits = Splits.of(read_table(spark, data_dir, "ratings"))
+    return error_on_common_pairs(_all_three(splits.train), splits.test)
+
+
+def blend_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the held-out pairs by a blend of all three models that is weighted on the validation split."""
+    return _blend(spark, data_dir).predictions()
+
+
+def blend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the weights of that blend, and its test error beside that of each model."""
+    return _blend(spark, data_dir).report()
+
+
+def _blend(spark: SparkSession, data_dir: str) -> Blend:
+    splits = Splits.of(read_table(spark, data_dir, "ratings"))
+    return Blend.fit(_all_three(splits.train), splits)
+
+
+def _all_three(train: DataFrame) -> dict[str, Recommender]:
     trainers = {
-        "item": lambda: NeighborhoodModel.train(splits.train, Kind.ITEM),
-        "user": lambda: NeighborhoodModel.train(splits.train, Kind.USER),
-        "als": lambda: train_factors(splits.train),
+        "item": lambda: NeighborhoodModel.train(train, Kind.ITEM),
+        "user": lambda: NeighborhoodModel.train(train, Kind.USER),
+        "als": lambda: train_factors(train),
     }
-    models = side_by_side(spark, lambda train: train(), trainers.values())
-    return error_on_common_pairs(dict(zip(trainers, models, strict=True)), splits.test)
+    return dict(zip(trainers, side_by_side(train.sparkSession, lambda fit: fit(), trainers.values()), strict=True))
 
 
 def _model(spark: SparkSession, data_dir: str) -> FactorModel:

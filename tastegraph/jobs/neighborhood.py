@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegraph.operators.catalog import with_titles
-from tastegraph.operators.kinds import Kind
+from tastegraph.operators.kinds import Kind, for_both_kinds
 from tastegraph.operators.neighborhood import DEFAULT_K, NeighborhoodModel, neighbor_drift
+from tastegraph.operators.publishing import PublishedLists
 from tastegraph.operators.ratings import PAIR, prepare_ratings, ratings_from_purchases, unique_ratings
-from tastegraph.operators.reports import lists_with_fallback, spot_check
+from tastegraph.operators.reports import answer_from_saved_model, lists_with_fallback, spot_check
 from tastegraph.operators.requests import distinct_score_requests
-from tastegraph.plans.scratch import scratch_folder
+from tastegraph.plans.scratch import materialize, scratch_folder
 from tastegraph.sources.tables import read_table
-from tastegraph.sources.versions import VersionedFolder, VersionedTable
+from tastegraph.sources.versions import VersionedFolder, VersionedTable, table_digest
 
 LIST_LENGTH = 15
 
@@ -42,49 +43,73 @@ def user_knn_load_predict(spark: SparkSession, data_dir: str, folder: str | None
 def item_knn_retrain(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Add a version of the item-based model that includes the new delivery, and show how each item's neighbours moved.
 
-    An empty folder first gets a model of the earlier ratings. Until the new version is complete, the old one
-    stays the latest.
+    Each version notes the ratings that it was trained on. A model that the folder has is not trained again, so a
+    rerun gives the same rows. Until the new version is complete, the old one stays the latest.
     """
     models = VersionedFolder(spark, folder or scratch_folder(spark, "item-models"))
 
-    def train_version(log: DataFrame) -> NeighborhoodModel:
-        version = models.draft()
-        model = NeighborhoodModel.train_into(version.path, unique_ratings(log), Kind.ITEM)
-        version.commit()
-        return model
+    def model_of(log: DataFrame) -> NeighborhoodModel:
+        digest = table_digest(log)
+        if (version := models.find(ratings=digest)) is None:
+            version = models.draft()
+            NeighborhoodModel.train_into(version.path, unique_ratings(log), Kind.ITEM)
+            version.commit(ratings=digest)
+        return NeighborhoodModel.load(spark, version.path)
 
     log = read_table(spark, data_dir, "ratings")
-    old = NeighborhoodModel.load(spark, latest.path) if (latest := models.latest()) else train_version(log)
-    new = train_version(log.unionByName(read_table(spark, data_dir, "new_ratings")))
+    old, new = model_of(log), model_of(log.unionByName(read_table(spark, data_dir, "new_ratings")))
     return neighbor_drift(old, new).withColumnRenamed("id", "item_id")
 
 
+def knn_load_recommend(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Save both models, and answer the list requests from their folders alone, each with its most similar ids."""
+    folder = folder or scratch_folder(spark, "models")
+    ratings = prepare_ratings(read_table(spark, data_dir, "ratings"))
+    requests = read_table(spark, data_dir, "list_requests")
+
+    def answers(kind: Kind) -> DataFrame:
+        NeighborhoodModel.train_into(f"{folder}/{kind}", ratings, kind)
+        return answer_from_saved_model(f"{folder}/{kind}", requests, n=LIST_LENGTH)
+
+    return for_both_kinds(spark, answers)
+
+
+def refresh_published_lists(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish everyone's unseen lists, take in the new delivery, retrain and republish, and return what changed."""
+    published = PublishedLists(spark, folder or scratch_folder(spark, "published"), LIST_LENGTH)
+    published.take_in(read_table(spark, data_dir, "ratings"))
+    return published.take_in(read_table(spark, data_dir, "new_ratings"))
+
+
 def item_knn_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the item-based score beside each row of the new delivery that the model can score, repeats included."""
     delivery = read_table(spark, data_dir, "new_ratings").select(*PAIR, "rating")
-    return _scorer(spark, data_dir, Kind.ITEM).transform(delivery)
+    return _scorer(data_dir, delivery, Kind.ITEM).transform(delivery)
 
 
 def user_knn_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the user-based score beside each row of the new delivery that the model can score, repeats included."""
     delivery = read_table(spark, data_dir, "new_ratings").select(*PAIR, "rating")
-    return _scorer(spark, data_dir, Kind.USER).transform(delivery)
+    return _scorer(data_dir, delivery, Kind.USER).transform(delivery)
 
 
 def item_knn_predict_one(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every score request from the item-based model, with its support or the reason that it has no score."""
-    return _scorer(spark, data_dir, Kind.ITEM).score_pairs(_score_requests(spark, data_dir))
+    requests = _score_requests(spark, data_dir)
+    return _scorer(data_dir, requests, Kind.ITEM).score_pairs(requests)
 
 
 def user_knn_predict_one(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every score request from the user-based model, with its support or the reason that it has no score."""
-    return _scorer(spark, data_dir, Kind.USER).score_pairs(_score_requests(spark, data_dir))
+    requests = _score_requests(spark, data_dir)
+    return _scorer(data_dir, requests, Kind.USER).score_pairs(requests)
 
 
 def weighted_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each rating against the weighted mean of its user's ratings of similar items, to find the unusual ones."""
-    model = _scorer(spark, data_dir, Kind.ITEM)
-    return model.score_pairs(model.ratings).where("score IS NOT NULL").drop("outcome")
+    ratings = prepare_ratings(read_table(spark, data_dir, "ratings"))
+    model = NeighborhoodModel.for_one_use(ratings, ratings, Kind.ITEM)
+    return model.score_pairs(ratings).where("score IS NOT NULL").drop("outcome")
 
 
 def explain_weighted_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +139,11 @@ def user_knn_recommend_users(spark: SparkSession, data_dir: str, n: int = LIST_L
     return _model(spark, data_dir, Kind.USER).recommend_users(n)
 
 
+def user_knn_recommend_unseen(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
+    """List for every user the best items that they haven't rated, by the user-based model."""
+    return _model(spark, data_dir, Kind.USER).recommend_items(n, exclude_seen=True)
+
+
 def recommend_unseen_titles(spark: SparkSession, data_dir: str, folder: str | None = None, n: int = 10) -> DataFrame:
     """Publish for every user a titled list of items that they haven't rated. A rerun replaces all lists at once."""
     schema = "user_id long, rank int, item_id long, title string, score double"
@@ -146,8 +176,9 @@ def _model(spark: SparkSession, data_dir: str, kind: Kind) -> NeighborhoodModel:
     return NeighborhoodModel.train(prepare_ratings(read_table(spark, data_dir, "ratings")), kind)
 
 
-def _scorer(spark: SparkSession, data_dir: str, kind: Kind) -> NeighborhoodModel:
-    return NeighborhoodModel.for_one_use(prepare_ratings(read_table(spark, data_dir, "ratings")), kind)
+def _scorer(data_dir: str, requests: DataFrame, kind: Kind) -> NeighborhoodModel:
+    ratings = prepare_ratings(read_table(requests.sparkSession, data_dir, "ratings"))
+    return NeighborhoodModel.for_one_use(ratings, requests, kind)
 
 
 def _saved_model(
@@ -159,7 +190,7 @@ def _saved_model(
 
 
 def _score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_score_requests(read_table(spark, data_dir, "score_requests"))
+    return materialize(distinct_score_requests(read_table(spark, data_dir, "score_requests")), "requests")
 
 
 def _answered_requests(model: NeighborhoodModel, data_dir: str) -> DataFrame:

@@ -1,6 +1,18 @@
 """The results of the jobs in :mod:`tastegraph.jobs.neighborhood`, in DuckDB SQL."""
 
-from tastegraph.jobs.sql_parts import SCORE_REQUESTS, all_scores, lists, neighbors, pairs, query, scored
+from tastegraph.jobs.sql_parts import (
+    BOTH_DELIVERIES,
+    SCORE_REQUESTS,
+    all_scores,
+    both_kinds,
+    latest,
+    lists,
+    neighbors,
+    pairs,
+    query,
+    scored,
+    unseen_lists,
+)
 
 
 def _neighbor_rows(kind: str) -> str:
@@ -24,6 +36,22 @@ def _top_15(kind: str, target: str) -> str:
     return query(pairs(), neighbors(kind), all_scores(kind), lists(target, 15), "SELECT * FROM lists")
 
 
+def _answered_list_requests(kind: str) -> str:
+    return query(
+        pairs(),
+        neighbors(kind),
+        all_scores(kind),
+        lists("user", 15, name="for_users"),
+        lists("item", 15, name="for_items"),
+        f"""SELECT request_id, 'items' AS section, rank, l.item_id AS listed_id, score
+        FROM list_requests JOIN for_users l USING (user_id) WHERE choice = '1'
+        UNION SELECT request_id, 'users', rank, l.user_id, score
+        FROM list_requests JOIN for_items l USING (item_id) WHERE choice = '2'
+        UNION SELECT request_id, 'similar', rank, neighbor_id, similarity
+        FROM list_requests JOIN neighbors ON id = {kind}_id WHERE choice = '{1 if kind == "user" else 2}'""",
+    )
+
+
 ITEM_NEIGHBORS = _neighbor_rows("item")
 USER_NEIGHBORS = _neighbor_rows("user")
 ITEM_BASED_REQUEST_OUTCOMES = _request_outcomes("item")
@@ -39,7 +67,7 @@ USER_BASED_TOP_USERS = _top_15("user", target="item")
 
 NEIGHBOR_DRIFT = query(
     pairs(),
-    pairs("(FROM ratings UNION ALL FROM new_ratings)", "all_pairs"),
+    pairs(BOTH_DELIVERIES, "all_pairs"),
     neighbors("item", name="before"),
     neighbors("item", source="all_pairs", name="later"),
     """SELECT id AS item_id, CAST(count(a.rank) AS INT) AS n_old, CAST(count(b.rank) AS INT) AS n_new,
@@ -114,3 +142,15 @@ RECOMMENDED_PARTS = query(
     lists("user", 10),
     "SELECT user_id, rank, item_id, p_name AS title, score FROM lists LEFT JOIN part ON p_partkey = item_id",
 )
+
+USER_BASED_UNSEEN_ITEMS = unseen_lists("user", pairs())
+
+LIST_CHANGES = f"""
+    SELECT user_id, item_id,
+        CASE WHEN a.rank IS NULL THEN 'added' WHEN b.rank IS NULL THEN 'removed' ELSE 'moved' END AS change,
+        a.rank AS old_rank, b.rank AS new_rank
+    FROM ({unseen_lists("item", latest("ratings", "pairs"))}) a
+    FULL JOIN ({unseen_lists("item", latest(BOTH_DELIVERIES, "pairs"))}) b USING (user_id, item_id)
+    WHERE a.rank IS DISTINCT FROM b.rank"""
+
+LISTS_AND_SIMILAR_IDS = both_kinds(_answered_list_requests)

@@ -9,6 +9,7 @@ from tastegraph.operators.catalog import with_titles
 from tastegraph.operators.kinds import Kind
 from tastegraph.operators.recommender import Recommender
 from tastegraph.plans.parallel import union_over
+from tastegraph.plans.scratch import materialize
 from tastegraph.plans.skew import lookup
 
 # What a list request's choice must be, exactly, to ask for a list for its user or for its item.
@@ -27,11 +28,13 @@ def list_requests_for(requests: DataFrame, kind: Kind) -> DataFrame:
 
 def lists_for_requests(model: Recommender, requests: DataFrame, kind: Kind, n: int) -> DataFrame:
     """Answer the requests for ids of ``kind``. Each id's list is computed once, however often it is asked for."""
-    asked = list_requests_for(requests, kind)
+    asked = materialize(list_requests_for(requests, kind), "asked")
     return lookup(asked, model.recommend(kind, n, targets=asked), kind.column)
 
 
-def answer_list_requests(model: Recommender, requests: DataFrame, catalog: DataFrame, n: int = 10) -> DataFrame:
-    """Titled lists for both choices. Other choices, and ids that the model doesn't know, give no rows."""
+def answer_list_requests(model: Recommender, requests: DataFrame, catalog: DataFrame | None, n: int = 10) -> DataFrame:
+    """Lists for both choices, titled if there is a catalogue. Other choices and unknown ids give no rows."""
     answers = union_over(requests.sparkSession, lambda kind: lists_for_requests(model, requests, kind, n), Kind)
-    return with_titles(answers, catalog).select("request_id", "rank", "choice", "user_id", "item_id", "title", "score")
+    untitled = answers.withColumn("title", F.lit(None).cast("string"))
+    titled = untitled if catalog is None else with_titles(answers, catalog)
+    return titled.select("request_id", "rank", "choice", "user_id", "item_id", "title", "score")

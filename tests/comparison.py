@@ -10,8 +10,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tastegraph.sources.tables import SCHEMAS
-
 
 def data_dir(scale: str = "sf0.001") -> str:
     """The folder of the shared test tables at one scale."""
@@ -21,10 +19,8 @@ def data_dir(scale: str = "sf0.001") -> str:
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the tables in ``folder``."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tastegraph import FactorSettings, Kind, TextOptions
+from tastegraph import FactorSettings, Kind, TextOptions, load_model
 from tastegraph.apps import evaluate_from_text, recommend_from_text
 from tastegraph.cli import main
 from tastegraph.sources.text import MalformedLineError
@@ -67,3 +67,20 @@ def test_results_are_shown_without_an_output_folder(ratings_path, catalog_path,
     assert "density" in capsys.readouterr().out
     main(["jobs"])
     assert "similar_items" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("family", ["item", "factors"])
+def test_a_model_is_trained_once_and_serves_every_kind_of_list(spark, ratings_path, catalog_path, tmp_path, family):
+    folder = str(tmp_path / "model")
+    main(["train", family, "--ratings", ratings_path, "--model", folder])
+    model = load_model(spark, folder)
+
+    def answer(*command):
+        output = str(tmp_path / "".join(command[:2]))
+        main([*command, "--model", folder, "-n", "3", "--output", output])
+        return spark.read.parquet(output)
+
+    for kind, catalog in ((Kind.USER, ["--catalog", catalog_path]), (Kind.ITEM, [])):
+        lists = model.recommend(kind, 3).where(f"{kind.column} = 4")
+        assert rows_of(answer("recommend", f"--{kind}", "4", *catalog), *lists.columns) == rows_of(lists) != []
+    assert rows_of(answer("similar", "--item", "4")) == rows_of(model.most_similar(Kind.ITEM, 3).where("id = 4")) != []

@@ -3,12 +3,12 @@
 import numpy as np
 import pytest
 
-from tastegraph import Kind
+from tastegraph import FactorModel, FactorSettings, Kind
 from tastegraph.jobs import evaluation_sql, factorization, profiling, similarity, similarity_sql
-from tastegraph.jobs.sql_parts import USABLE
+from tastegraph.jobs.sql_parts import SPLITS, USABLE, pairs, query
 from tastegraph.plans.dense import search
 from tests.comparison import data_dir, run_sql
-from tests.factor_checks import assert_best_lists, vectors_of
+from tests.factor_checks import assert_best_lists, best_user_vector, vectors_of
 from tests.samples import rows_of
 
 
@@ -70,6 +70,17 @@ def test_approximate_lists_are_mostly_the_best(spark, monkeypatch):
     assert np.mean([score >= lowest[user] - 0.001 for user, _, _, score in found]) >= 0.95
 
 
+def test_approximate_lists_are_still_mostly_the_best_among_512_cells(spark, monkeypatch):
+    monkeypatch.setattr(search, "tree_depth", lambda _: 9)
+    model = FactorModel(factorization.als_train(spark, data_dir("sf0.1")), FactorSettings())
+    users = model.vectors(Kind.USER).where("id % 8 = 0").toDF("user_id", "factors")
+    items = np.array([factors for _, factors in model.vectors(Kind.ITEM).collect()])
+    lowest = {user: np.sort(items @ factors)[-10] for user, factors in users.collect()}
+    found = rows_of(model.recommend(Kind.USER, 10, users, approximate=True))
+    assert len(found) == 10 * len(lowest)
+    assert np.mean([score >= lowest[user] - 1e-9 for user, _, _, score in found]) >= 0.9
+
+
 @pytest.mark.parametrize(
     ("job", "kind"), [(factorization.als_recommend_items, Kind.USER), (factorization.als_recommend_users, Kind.ITEM)]
 )
@@ -110,3 +121,59 @@ def test_three_models_are_compared_on_the_same_pairs(spark, global_mean_rmse):
         assert compared[f"{kind}_rmse"] == pytest.approx(rmse_scored)
     assert compared.als_rmse == pytest.approx(np.sqrt(np.mean(np.diff(predictions) ** 2)), abs=1e-4)
     assert compared.als_rmse < global_mean_rmse
+
+
+def test_a_saved_model_answers_with_the_lists_and_similar_items_of_the_full_runs(spark, odd_dir, vectors):
+    answers = factorization.als_load_recommend(spark, odd_dir)
+    requests = sql_rows("SELECT DISTINCT request_id, choice, user_id, item_id FROM list_requests", odd_dir)
+    titles, similar = dict(sql_rows("FROM movies", odd_dir)), rows_of(factorization.als_similar_items(spark, odd_dir))
+    expected = []
+    for request, choice, user, item in requests:
+        kind, asked = {"1": (Kind.USER, user), "2": (Kind.ITEM, item)}.get(choice, (Kind.USER, None))
+        if asked in vectors[kind]:
+            scores = sorted((vectors[kind][asked] @ other for other in vectors[kind.other].values()), reverse=True)
+            expected += [(request, f"{kind.other}s", rank, score) for rank, score in enumerate(scores[:10], 1)]
+            expected += [(request, "similar", rank, c) for i, rank, _, c in similar if (kind, i) == (Kind.ITEM, item)]
+    found = rows_of(answers, "request_id", "section", "rank", "score")
+    assert found == [(*row[:3], pytest.approx(row[3], abs=1e-8)) for row in sorted(expected)]
+    items = {request: item for request, _, _, item in requests}
+    for row in answers.collect():
+        assert row.title == titles.get(items[row.request_id] if row.section == "users" else row.listed_id)
+
+
+def test_newcomers_get_their_best_vectors_and_each_iteration_lowers_the_objective(spark, odd_dir, vectors):
+    delivered = sql_rows(query(pairs("new_ratings"), "FROM pairs"), odd_dir)
+    ratings = {(user, item): rating for user, item, rating in delivered if item in vectors[Kind.ITEM]}
+    folded = dict(rows_of(factorization.als_fold_in_users(spark, odd_dir), "user_id", "factors"))
+    assert set(folded) == {user for user, _ in ratings} - set(vectors[Kind.USER]) != set()
+    for user, factors in folded.items():
+        np.testing.assert_allclose(factors, best_user_vector(vectors[Kind.ITEM], ratings, user), atol=1e-6)
+    iterations, objectives = zip(*rows_of(factorization.als_convergence(spark, odd_dir), "iteration", "objective"))
+    assert iterations == tuple(range(1, 21))
+    assert (np.diff(objectives) < 0).all()
+
+
+def test_factor_lists_are_unseen_and_their_hits_add_up_to_the_overall_figures(spark):
+    split = sql_rows(query(pairs(), SPLITS, "FROM splits"), data_dir())
+    train = {(user, item) for user, item, _, name in split if name == "train"}
+    liked = {(user, item) for user, item, rating, name in split if name == "test" and rating >= 4}
+    rows = factorization.als_ranking_metrics(spark, data_dir()).collect()
+    assert {row.user_id for row in rows} == {user for user, _ in train} & {user for user, _ in liked}
+    for user, n_liked, items, scores, n_hits, *_ in rows:
+        listed = {(user, item) for item in items}
+        assert len(listed - train) == 15 and scores == sorted(scores, reverse=True)
+        assert (n_liked, n_hits) == (sum(fan == user for fan, _ in liked), len(listed & liked))
+    means = np.mean([(row.n_hits / 15, row.n_hits / row.n_liked, row.n_hits > 0) for row in rows], axis=0)
+    assert all(row[5:] == pytest.approx((len(rows), *means)) for row in rows)
+
+
+def test_the_blend_is_the_least_squares_fit_on_the_validation_split(spark):
+    rows = factorization.blend_models(spark, data_dir()).toPandas()
+    design = rows[["item_score", "user_score", "als_score"]].assign(blend_score=1.0)
+    is_test = rows.split == "test"
+    weights = np.linalg.lstsq(design[~is_test], rows.actual[~is_test])[0]
+    np.testing.assert_allclose(rows.score, design @ weights, atol=1e-8)
+    errors = design.assign(blend_score=rows.score).sub(rows.actual, axis=0)[is_test].pow(2).mean() ** 0.5
+    report = factorization.blend_report(spark, data_dir()).toPandas()
+    assert list(report.model) == ["item", "user", "als", "blend"]
+    np.testing.assert_allclose(report[["weight", "test_rmse"]].T, [weights, errors], atol=1e-4)

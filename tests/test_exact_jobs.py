@@ -15,6 +15,7 @@ from tastegraph.jobs import (
     similarity,
     similarity_sql,
 )
+from tastegraph.operators.publishing import PublishedLists
 from tastegraph.sources.versions import Version, VersionedFolder
 from tests.comparison import assert_matches_sql, data_dir
 from tests.samples import rows_of
@@ -60,6 +61,8 @@ SQL_BY_JOB = {
     neighborhood.user_knn_recommend_items: neighborhood_sql.USER_BASED_TOP_ITEMS,
     neighborhood.user_knn_recommend_users: neighborhood_sql.USER_BASED_TOP_USERS,
     neighborhood.recommend_unseen_titles: neighborhood_sql.UNSEEN_TITLES,
+    neighborhood.user_knn_recommend_unseen: neighborhood_sql.USER_BASED_UNSEEN_ITEMS,
+    neighborhood.knn_load_recommend: neighborhood_sql.LISTS_AND_SIMILAR_IDS,
     neighborhood.cold_start_lists: neighborhood_sql.LISTS_WITH_FALLBACK,
     neighborhood.recommendation_report: neighborhood_sql.SPOT_CHECK,
     neighborhood.purchase_recommendations: neighborhood_sql.RECOMMENDED_PARTS,
@@ -101,13 +104,34 @@ def test_publishing_again_replaces_all_lists(spark, odd_dir, tmp_path):
     assert shorter == [row for row in longer if row[1] == 1]
 
 
+def test_a_stopped_refresh_leaves_the_old_lists_and_its_changes_lead_to_the_new(spark, odd_dir, tmp_path, monkeypatch):
+    published, commit = PublishedLists(spark, str(tmp_path), 15), Version.commit
+
+    def commit_only_the_first_release(version, **notes):
+        if notes and version.number > 0:
+            raise InterruptedError
+        commit(version, **notes)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Version, "commit", commit_only_the_first_release)
+        neighborhood.refresh_published_lists(spark, odd_dir, str(tmp_path))
+    ranks = {(user, item): rank for user, rank, item, _ in published.lists().collect()}
+
+    for _ in range(2):
+        changes = neighborhood.refresh_published_lists(spark, odd_dir, str(tmp_path))
+        assert_matches_sql(changes, neighborhood_sql.LIST_CHANGES, odd_dir)
+    ranks |= {(user, item): rank for user, item, _, _, rank in changes.collect()}
+    assert rows_of(published.lists(), "user_id", "item_id", "rank") == sorted((*p, r) for p, r in ranks.items() if r)
+    assert len(published.releases.versions()) == 2
+
+
 def test_the_old_model_stays_loadable_when_retraining_stops(spark, odd_dir, tmp_path, monkeypatch):
     commit = Version.commit
 
-    def commit_only_the_first(version):
+    def commit_only_the_first(version, **notes):
         if version.number > 0:
             raise InterruptedError
-        commit(version)
+        commit(version, **notes)
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(Version, "commit", commit_only_the_first)
