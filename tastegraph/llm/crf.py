@@ -58,7 +58,8 @@ class ChainField:
         if_false, if_true = 0.0, evidence[0]
         came_from = []
         for value in evidence[1:]:
-            into_false, into_true = (if_false + stay_false, if_true + to_false), (if_false + to_true, if_true + stay_true)
+            into_false = if_false + stay_false, if_true + to_false
+            into_true = if_false + to_true, if_true + stay_true
             came_from.append((into_false[1] >= into_false[0], into_true[1] >= into_true[0]))
             if_false, if_true = max(into_false), max(into_true) + value
         labels = [if_true >= if_false]

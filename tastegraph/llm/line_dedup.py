@@ -96,8 +96,9 @@ class LineDedup:
         lines = lines.where("line.sizes > 0").select("doc", "position", F.col("line.hashes").alias("hash"))
         holders = lines.groupBy("hash", "doc").agg(F.min("position").alias("position"))
         first = F.min(F.struct("doc", F.floor(F.col("position") / PAGE_LINES).alias("page_number")))
-        shared = holders.groupBy("hash").agg(first.alias("first"), F.count("*").alias("n_holders")).where("n_holders > 1")
-        later = lookup(lines, materialize(shared, "shared"), "hash").where(F.col("doc") != F.col("first.doc"))
+        shared = holders.groupBy("hash").agg(first.alias("first"), F.count("*").alias("n_holders"))
+        shared = materialize(shared.where("n_holders > 1"), "shared")
+        later = lookup(lines, shared, "hash").where(F.col("doc") != F.col("first.doc"))
         partner = F.when(F.col("n_holders") <= self.max_rare_holders, F.col("first"))
         return later.select("doc", "position", partner.alias("partner"))
 

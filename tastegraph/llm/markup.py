@@ -35,6 +35,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Python refuses to convert numbers with thousands of digits.
+_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LAYOUT_FLAG = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S+")
 # The innermost declared content around an element.
@@ -94,7 +96,7 @@ class Page:
     def _add_text(self, text: str) -> None:
         element = self._open[-1]
         if element.tag in BLOCK_TAGS or not element.is_furniture:
-            self._pieces.append(unescape(text))
+            self._pieces.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)))
             self._link_chars += len(self._pieces[-1].strip()) if self._in_link else 0
 
     def _start_tag(self, tag: str, attributes: str) -> None:
@@ -112,7 +114,9 @@ class Page:
         is_furniture = _declares_furniture(tag, attributes, scope)
         # Other inline elements matter only so that their end tag isn't taken for that of a hidden one around them.
         if tag in BLOCK_TAGS or is_furniture or self._n_open.get(tag):
-            self._open.append(_Element(tag, len(self.blocks), scope, parent.is_furniture or is_furniture))
+            # Some sites wrap the whole page in a form, or in an element that is named after its sidebar.
+            is_furniture |= parent.is_furniture and tag != "main"
+            self._open.append(_Element(tag, len(self.blocks), scope, is_furniture))
             self._n_open[tag] = self._n_open.get(tag, 0) + 1
 
     def _end_tag(self, tag: str) -> None:

@@ -40,7 +40,12 @@ class Mix:
 
     @classmethod
     def plan(
-        cls, docs: DataFrame, weights: DataFrame, budgets: Sequence[float] = (1.0,), max_epochs: float = 1, seed: int = 0
+        cls,
+        docs: DataFrame,
+        weights: DataFrame,
+        budgets: Sequence[float] = (1.0,),
+        max_epochs: float = 1,
+        seed: int = 0,
     ) -> Mix:
         """Share each budget, a multiple of the corpus size, among the sources by their ``weights``.
 

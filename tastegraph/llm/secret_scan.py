@@ -61,7 +61,12 @@ class Rule:
 
 
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, 2),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        min_length=6,
+        group=2,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -92,8 +97,8 @@ class SecretLedger:
         has a ``kind``, a ``start`` and an exclusive ``end`` in code points. Findings are ordered by start, then as the
         rules are listed, and those of different kinds may overlap. A null or empty text has none.
         """
-        text = text_or_empty()
-        rows = versions.select(F.struct(*paths).alias("path"), F.unhex(F.sha2(text, 256)).alias("blob"), text.alias("text"))
+        rows = versions.select(F.struct(*paths).alias("path"), text_or_empty().alias("text"))
+        rows = rows.withColumn("blob", F.unhex(F.sha2("text", 256)))
         manifest = materialize(rows.drop("text"), "manifest")
         unseen = materialize(self._unseen(manifest, rules), "unseen")
         if not unseen.isEmpty():
@@ -112,7 +117,7 @@ class SecretLedger:
         kinds = F.lit([rule.kind for rule in rules])
 
         def finding(span: Column) -> Column:
-            return F.struct(kinds[span["place"] - 1].alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+            return F.struct(kinds[span.place - 1].alias("kind"), span.start.alias("start"), span.end.alias("end"))
 
         return hits.groupBy("blob").agg(F.transform(spans, finding).alias("findings"))
 

@@ -60,8 +60,8 @@ class ToxicityModel:
 
         def strength(toxic_left_out: int = 0, clean_left_out: int = 0) -> Column:
             toxic, clean = F.col("toxic") - toxic_left_out, F.greatest(F.col("clean") - clean_left_out, F.lit(0))
-            prior = SMOOTHING / n_texts
-            return (F.log1p(toxic / (prior * n_toxic)) - F.log1p(clean / (prior * (n_texts - n_toxic)))).alias("strength")
+            prior = SMOOTHING * n_toxic / n_texts
+            return (F.log1p(toxic / prior) - F.log1p(clean / (SMOOTHING - prior))).alias("strength")
 
         held = sample.select("label", F.explode_outer(over_texts(cues_of, "array<string>", "text")).alias("cue"))
         counts = held.groupBy("cue").agg(F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean"))

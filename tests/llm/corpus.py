@@ -15,7 +15,7 @@ from tests.samples import frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for their own columns.
-CLASHING = "row key doc size count kept score fingerprint digest draw origin copies ids blob removed label _salt".split()
+CLASHING = "row key doc size count kept score fingerprint digest draw origin copies ids blob removed _salt".split()
 _FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -67,7 +67,8 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 def with_clashing_columns(docs: DataFrame) -> DataFrame:
     """Add columns whose names clash or need quoting, and a map, which Spark can neither hash nor compare."""
-    return docs.withColumns({**dict.fromkeys([*CLASHING, "a.b`c"], F.lit("extra")), "tags": F.create_map(F.lit(1), "lang")})
+    clashing = dict.fromkeys([*CLASHING, "label", "a.b`c"], F.lit("extra"))
+    return docs.withColumns({**clashing, "tags": F.create_map(F.lit(1), "lang")})
 
 
 def in_order(rows) -> list[tuple]:

@@ -1,6 +1,5 @@
 """The jobs and the pipeline over whole data folders."""
 
-import itertools
 import re
 from collections import Counter
 from html import unescape
@@ -24,6 +23,15 @@ def empty_dir(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def null_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("nulls")
+    for name, schema in SCHEMAS.items():
+        nulls = (None,) * len(schema.split(","))
+        frame(spark, [nulls, nulls], schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
@@ -42,6 +50,11 @@ def test_empty_tables_give_empty_results(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
 
 
+@pytest.mark.parametrize("job", jobs.JOBS)
+def test_rows_of_nothing_but_nulls_each_get_a_result(spark, null_dir, job):
+    assert [row[0] for row in job(spark, null_dir).collect()] == [None, None]
+
+
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark):
     scored = jobs.toxicity_scores(spark, data_dir("sf0.1")).where("held_out")
     labelled = scored.join(read_corpus_table(spark, data_dir("sf0.1"), "labels"), "doc_id")
@@ -77,8 +90,9 @@ def test_each_stage_takes_effect_on_what_its_predecessor_kept(spark, empty_dir):
         (104, prose(104).replace(" ", " | "), "b"),
     ]
     docs = with_clashing_columns(documents(spark, planted + ODD_ROWS))
-    stages = (stage for _, stage in corpus_pipeline.STAGES)
-    results = itertools.accumulate(stages, lambda rows, stage: materialize(stage(spark, rows, empty_dir), "s"), initial=docs)
+    results = [docs]
+    for name, stage in corpus_pipeline.STAGES:
+        results.append(materialize(stage(spark, results[-1], empty_dir), name))
     _, good, own_lines, distinct, mixed, tokens = results
     assert all(result.columns == docs.columns for result in (good, own_lines, distinct, mixed))
 

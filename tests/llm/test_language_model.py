@@ -19,7 +19,8 @@ SETTINGS = TreeSettings()
 def patterned(seed):
     """Noise, and phrases in which the word after "x y" depends on the word before."""
     draw = random.Random(seed)
-    return " ".join(draw.choice(["A x y b", "c x y d", "x z", "p", "q", f"rare{draw.randrange(400)}"]) for _ in range(12))
+    common = ["A x y b", "c x y d", "x z", "p", "q"]
+    return " ".join(draw.choice([*common, f"rare{draw.randrange(400)}"]) for _ in range(12))
 
 
 TRAINING = [(number, patterned(number)) for number in range(120)]
@@ -41,7 +42,8 @@ def plain_model(texts, settings):
         own = {w: (n - settings.discount) / total for w, n in following[context].items() if n >= settings.min_count}
         rest = 1 - sum(own.values())
         backoff = rest / (1 - sum(probability(context[1:], w) for w in own))
-        divergence = sum(p * math.log(p / probability(context[1:], w)) for w, p in own.items()) + rest * math.log(backoff)
+        divergence = sum(p * math.log(p / probability(context[1:], w)) for w, p in own.items())
+        divergence += rest * math.log(backoff)
         return (own, backoff) if total * divergence >= settings.min_gain * max(1, len(own)) else ({}, 1.0)
 
     def probability(context, token):

@@ -27,10 +27,11 @@ def test_each_budget_takes_the_lowest_hashes_that_come_nearest_to_its_target(spa
     rows = [(number, "w " * (1 + number % 17), "hot" if number % 3 else "cold") for number in range(400)]
     docs = with_clashing_columns(documents(spark, [*rows, (400, "no weight", "other")]))
     mix = Mix.plan(docs, frame(spark, [("hot", 1.0), ("cold", 2.0)], WEIGHTS), [0.2, 0.9], max_epochs=3)
-    draws, report = dict(mix.sized.select("doc_id", "draw").collect()), mix.report().collect()
+    draws = dict(mix.sized.select("doc_id", "draw").collect())
+    report = sorted(mix.report().collect(), key=lambda row: draws[row.doc_id])
 
     for group in {(row.budget, row.source) for row in report}:
-        ordered = sorted((row for row in report if (row.budget, row.source) == group), key=lambda row: draws[row.doc_id])
+        ordered = [row for row in report if (row.budget, row.source) == group]
         passes = 3 * ordered
         cut = min(range(len(passes) + 1), key=lambda n: abs(sum(row.size for row in passes[:n]) - passes[0].target))
         assert Counter(row.doc_id for row in passes[:cut]) == +Counter({row.doc_id: row.copies for row in ordered})

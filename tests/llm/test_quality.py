@@ -52,7 +52,8 @@ def test_training_teaches_a_kind_of_junk_that_the_prior_accepts(spark):
         return prose(number, 30, 4).replace("a", "4") if number % 4 == 0 else prose(number, 30, 4)
 
     docs = documents(spark, [(number, text(number)) for number in range(120)] + ODD_ROWS[2:5])
-    labels = frame(spark, [(n, int(n % 4 > 0)) for n in range(80)] + [(None, 1), (99, None)], "doc_id long, quality int")
+    marks = [(number, int(number % 4 > 0)) for number in range(80)]
+    labels = frame(spark, [*marks, (None, 1), (99, None)], "doc_id long, quality int")
     unlabelled = docs.where("doc_id >= 80")
     assert QualityRules().filter(unlabelled).count() == 40
     kept = QualityRules().fit(docs, labels).filter(unlabelled)
@@ -80,5 +81,5 @@ def test_viterbi_and_the_gradient_agree_with_enumeration(seed):
 
     scores = scores_of_all_labellings(field_of(parameters), features)
     assert tuple(field_of(parameters).decode(features, np.array([0, 6]))) == max(scores, key=scores.get)
-    slopes = [(log_likelihood(parameters + step) - log_likelihood(parameters - step)) / 2e-5 for step in 1e-5 * np.eye(7)]
+    slopes = [(log_likelihood(parameters + h) - log_likelihood(parameters - h)) / 2e-5 for h in 1e-5 * np.eye(7)]
     np.testing.assert_allclose(field_of(parameters).gradient(features[None], np.array([labels])), slopes, atol=1e-6)

@@ -26,8 +26,8 @@ DISGUISES = {
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, f"{prose(n, 30)} {INSULTS[n // 3 % 4] if n % 3 == 0 else ''}") for n in range(100, 700)]
-    labels = [(n, int(n % 3 == 0)) for n, _ in rows]
-    return ToxicityModel.train(documents(spark, rows + ODD_ROWS), frame(spark, [*labels, *labels, (None, 1), (3, None)], LABELS))
+    labels = 2 * [(n, int(n % 3 == 0)) for n, _ in rows] + [(None, 1), (3, None)]
+    return ToxicityModel.train(documents(spark, rows + ODD_ROWS), frame(spark, labels, LABELS))
 
 
 def test_disguised_insults_are_restored_and_caught_in_unseen_texts(spark, model):

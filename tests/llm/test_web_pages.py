@@ -11,6 +11,7 @@ from tests.llm.corpus import in_order, prose
 from tests.samples import frame, rows_of
 
 PAGES = "page_id long, url string, html string"
+SOUP = '<p> </p> <div> </div> <li> <tr> <svg> </svg> <a> </a> <main> <!-- < > x &lt; ="'.split()
 SINGLE_PAGES = {
     None: "",
     "": "",
@@ -23,13 +24,14 @@ SINGLE_PAGES = {
     '<ul><li><a href="/">Home</a><li>see <a href="/">this</a> for more</ul>': "see this for more",
     '<p>a<span hidden>x<span>y</span>z</span>b<span style="display: none">x</span></p>': "ab",
     "<table><tr><td>1<td>2<tr><td>3</table></div></p>after<script>open": "1\n2\n3\nafter",
+    "<form>search<main>kept &#" + "9" * 5_000: "kept \ufffd",
     "<div>" * 20_000 + prose(0, 20_000): prose(0, 20_000),
 }
 
 
-def page(body, site="one"):
+def page(body):
     """A page whose markup says nothing about its parts."""
-    return f"<div><div>Welcome to {site}</div><div><p>{body}</p><p>Write to us.</p></div><div>Imprint of {site}</div></div>"
+    return f"<div><div>Welcome to one</div><div><p>{body}</p><p>Write to us.</p></div><div>Imprint of one</div></div>"
 
 
 def test_single_pages_lose_their_markup_and_declared_furniture(spark):
@@ -44,7 +46,7 @@ def test_single_pages_lose_their_markup_and_declared_furniture(spark):
 def test_subtrees_go_only_where_they_recur_across_the_host(spark):
     rows = [(n, f"https://user@ONE.example:80{n}/{n}", page(prose(n) + "<p>Quoted." * (n < 4))) for n in range(40)]
     expected = [(n, prose(n) + "\nQuoted." * (n < 4), 3) for n in range(40)]
-    rows += [(n, "http://copies.example/?v={n}", page("Same.")) for n in range(40, 50)]
+    rows += [(n, f"http://copies.example/?v={n}", page("Same.")) for n in range(40, 50)]
     expected += [(n, "Welcome to one\nSame.\nWrite to us.\nImprint of one", 0) for n in range(40, 50)]
     rows += [(n, "//news.example", f"<article><p>{n}<p>Share this.{'<p>Often.' * (n % 2)}") for n in range(50, 70)]
     expected += [(n, f"{n}" + "\nOften." * (n % 2), 1) for n in range(50, 70)]
@@ -53,7 +55,7 @@ def test_subtrees_go_only_where_they_recur_across_the_host(spark):
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <tr> <svg> </svg> <a href> </a> <!-- < > x &lt; =\"".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_nested_subtrees_of_its_blocks(parts):
     parsed = Page("".join(parts))
     assert all(0 <= tree.start < tree.stop <= len(parsed.blocks) for tree in parsed.subtrees)
