@@ -15,6 +15,8 @@
 A document is a row with an integer ``doc_id`` and a ``text``. Unless an operator says otherwise, a null text
 counts as empty, an id may be null or repeated, every input row gives one result row, and an empty table gives an
 empty result. Other columns may have any names: reports ignore them, and filters pass them through unchanged.
+
+If the session doesn't set ``spark.sql.execution.arrow.maxBytesPerBatch``, the operators lower it to 7 MB.
 """
 
 import sys

@@ -11,13 +11,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays take a few dozen times the bytes of their text.
 SLICE_BYTES = 1 << 20
+# Spark's own limit is 64 MB, of which several copies lie outside the heap for every running task.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
 MEMO_ENTRIES, MEMO_KEY_LENGTH = 400_000, 64
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def bounded_runs(sizes: np.ndarray, most: int) -> list[slice]:
     """Consecutive runs of rows whose sizes, apart from the first of each, add up to less than ``most``."""
@@ -30,6 +34,7 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple
     texts = pc.fill_null(texts, "").cast(pa.string())
     for rows in bounded_runs(pc.binary_length(texts).to_numpy(), max_bytes):
         yield rows, texts[rows]
+    pa.default_memory_pool().release_unused()
 
 
 def over_texts(
@@ -40,9 +45,16 @@ def over_texts(
     def by_slices(column):
         return pa.concat_arrays([kernel(part) for _, part in text_slices(column, max_bytes)])
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(by_slices, returns)(texts)
 
 
+def over_batches(rows: DataFrame, kernel: Callable[[Batches], Batches], returns: str) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(kernel, returns)
+
+
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a model of bounded size together with its code, which a plain broadcast leaves behind."""
 
@@ -105,3 +117,8 @@ class Words:
         is_word = pc.binary_length(values).to_numpy() > 0
         owners = np.repeat(np.arange(len(texts), dtype=np.int32), parts.value_lengths().to_numpy())[is_word]
         return cls(values.filter(is_word), owners, np.bincount(owners, minlength=len(texts)))
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)

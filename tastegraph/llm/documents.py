@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegraph.llm.batches import Words, text_slices
+from tastegraph.llm.batches import Words, over_batches, text_slices
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -49,4 +49,5 @@ def word_counts(docs: DataFrame) -> DataFrame:
                 counts = Words.of(texts, lower=True).values.value_counts()
                 yield pa.record_batch({"word": counts.field("values"), "n": counts.field("counts")})
 
-    return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = over_batches(docs.select("text"), count, "word string, n long")
+    return counts.groupBy("word").agg(F.sum("n").alias("n"))

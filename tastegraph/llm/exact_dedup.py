@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastegraph.llm.batches import lists_of, text_slices
+from tastegraph.llm.batches import lists_of, over_batches, text_slices
 from tastegraph.llm.documents import doc_id
 from tastegraph.plans.scratch import materialize, scratch_folder, write_and_read
 from tastegraph.plans.skew import lookup
@@ -52,7 +52,7 @@ class HashIndex:
     ) -> HashIndex:
         """Index ``docs`` in a new ``folder``, by default in the shared checkpoint folder.
 
-        ``bucket_bytes`` bounds what an owner holds, and ``key_bits`` is the width of the keys. Neither changes a result.
+        ``bucket_bytes`` bounds what an owner holds, and ``key_bits`` is the key width. Neither changes a result.
         """
         folder = folder or scratch_folder(docs.sparkSession, "hash-index")
         entries = write_and_read(_entries(docs, key_bits), f"{folder}/entries")
@@ -119,8 +119,8 @@ def _entries(docs: DataFrame, key_bits: int) -> DataFrame:
                 ids = lists_of(batch["doc_id"][rows].take(np.argsort(codes)), np.bincount(codes))
                 yield pa.record_batch({"key": keys, "digest": digests, "body": distinct.dictionary, "ids": ids})
 
-    combined = docs.select(doc_id(), "text").mapInArrow(combine, "key long, digest binary, body binary, ids array<long>")
-    return combined.withColumns(
+    columns = "key long, digest binary, body binary, ids array<long>"
+    return over_batches(docs.select(doc_id(), "text"), combine, columns).withColumns(
         {
             "entry": F.monotonically_increasing_id(),
             "weight": F.length("body").cast("long") + ENTRY_OVERHEAD,

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegraph.llm.batches import lists_of, over_texts, share, struct_of, text_slices
+from tastegraph.llm.batches import lists_of, over_batches, over_texts, share, struct_of, text_slices
 from tastegraph.llm.documents import doc_id, word_counts
 from tastegraph.llm.suffix_tree import Alphabet, SuffixTree
 from tastegraph.plans.scratch import materialize
@@ -126,7 +126,7 @@ def _symbol_streams(docs: DataFrame, alphabet: Alphabet) -> DataFrame:
             for _, texts in text_slices(batch["text"], SLICE_BYTES):
                 yield pa.record_batch({"symbols": [shared.value.encode(texts).symbols.tobytes()]})
 
-    return docs.select("text").mapInArrow(encode, "symbols binary")
+    return over_batches(docs.select("text"), encode, "symbols binary")
 
 
 def _frequent_phrases(streams: DataFrame, tree: SuffixTree, min_count: int) -> tuple[np.ndarray, np.ndarray]:
