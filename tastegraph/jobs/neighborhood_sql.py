@@ -48,7 +48,8 @@ def _answered_list_requests(kind: str) -> str:
         UNION SELECT request_id, 'users', rank, l.user_id, score
         FROM list_requests JOIN for_items l USING (item_id) WHERE choice = '2'
         UNION SELECT request_id, 'similar', rank, neighbor_id, similarity
-        FROM list_requests JOIN neighbors ON id = {kind}_id WHERE choice = '{1 if kind == "user" else 2}'""",
+        FROM list_requests JOIN neighbors ON id = {kind}_id AND rank <= 10
+        WHERE choice = '{1 if kind == "user" else 2}'""",
     )
 
 
@@ -145,12 +146,13 @@ RECOMMENDED_PARTS = query(
 
 USER_BASED_UNSEEN_ITEMS = unseen_lists("user", pairs())
 
-LIST_CHANGES = f"""
-    SELECT user_id, item_id,
+LIST_CHANGES = query(
+    f"before AS ({unseen_lists('item', latest('ratings', 'pairs'))})",
+    f"later AS ({unseen_lists('item', latest(BOTH_DELIVERIES, 'pairs'))})",
+    """SELECT user_id, item_id,
         CASE WHEN a.rank IS NULL THEN 'added' WHEN b.rank IS NULL THEN 'removed' ELSE 'moved' END AS change,
         a.rank AS old_rank, b.rank AS new_rank
-    FROM ({unseen_lists("item", latest("ratings", "pairs"))}) a
-    FULL JOIN ({unseen_lists("item", latest(BOTH_DELIVERIES, "pairs"))}) b USING (user_id, item_id)
-    WHERE a.rank IS DISTINCT FROM b.rank"""
+    FROM before a FULL JOIN later b USING (user_id, item_id) WHERE a.rank IS DISTINCT FROM b.rank""",
+)
 
 LISTS_AND_SIMILAR_IDS = both_kinds(_answered_list_requests)
