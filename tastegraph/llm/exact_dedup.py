@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import string
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegraph.llm.batches import lists_of, over_batches, text_slices
-from tastegraph.llm.documents import doc_id
+from tastegraph.llm.documents import doc_id, row_digest, text_or_empty, whole_row
 from tastegraph.plans.scratch import materialize, scratch_folder, write_and_read
 from tastegraph.plans.skew import lookup
 
@@ -92,6 +93,15 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     return HashIndex.build(docs).groups()
 
 
+def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """The one row of each group that stays, with its text as it was."""
+    keepers = duplicate_groups(docs).where("kept").select(F.struct("doc_id", "text_sha256").alias("key"))
+    folded = F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase)
+    key = F.struct(doc_id(), F.sha2(folded, 256).alias("text_sha256")).alias("key")
+    rows = docs.select(key, whole_row(), row_digest(docs).alias("digest")).groupBy("key")
+    return rows.agg(F.min_by("row", "digest").alias("row")).join(keepers, "key", "left_semi").select("row.*")
+
+
 def split_buckets(loads: np.ndarray, capacity: int) -> np.ndarray:
     """The local depth at each directory slot, for the ``loads`` of all key prefixes of some length.
 

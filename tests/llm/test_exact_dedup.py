@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tastegraph.llm.exact_dedup import HashIndex, duplicate_groups, split_buckets
+from tastegraph.llm.exact_dedup import HashIndex, drop_exact_duplicates, duplicate_groups, split_buckets
 from tests.llm.corpus import ODD_ROWS, documents, fold_case, in_order, prose
 from tests.samples import rows_of
 
@@ -26,6 +26,12 @@ def test_odd_rows_form_the_groups_of_a_dictionary(odd_docs):
     assert rows_of(duplicate_groups(odd_docs)) == expected_groups(ODD_ROWS)
 
 
+def test_the_filter_keeps_one_whole_row_of_each_group(odd_docs):
+    kept = drop_exact_duplicates(odd_docs)
+    assert kept.columns == odd_docs.columns
+    assert rows_of(kept, "doc_id", "text") == in_order({fold_case(row[1]): row for row in in_order(ODD_ROWS)}.values())
+
+
 def test_colliding_keys_are_told_apart_by_their_bytes(spark):
     rows = [(number, prose(number % 40, 5)) for number in range(100)]
     index = HashIndex.build(documents(spark, rows), key_bits=2)
