@@ -26,8 +26,9 @@ def gather_evidence(requests: DataFrame, ratings: DataFrame, lists: DataFrame, k
     """
     via = kind.other.column
     requests = stored(requests, "requests")
-    ratings = reusable_lookup(ratings, materialize(requests.select(via).distinct(), "owners"), via, "left_semi")
-    long_ones = materialize(ratings.groupBy(via).count().where(F.col("count") > SHORT_PROFILE), "long-profiles")
+    ratings = reusable_lookup(ratings, requests.select(via).distinct(), via, "left_semi")
+    long_ones = ratings.groupBy(via).count().where(F.col("count") > SHORT_PROFILE)
+    long_ones = materialize(long_ones, "long-profiles") if long_ones.count() else None
     known = lookup(requests, _short_profiles(ratings, long_ones, kind), via, "left")
     known = lookup(known, lists.withColumnRenamed("id", kind.column), kind.column, "left", skewed_like=requests)
 
@@ -48,7 +49,7 @@ def gather_evidence(requests: DataFrame, ratings: DataFrame, lists: DataFrame, k
             (is_long.eqNullSafe(True) & neighbor.isNotNull()).alias("is_open"),
         )
     )
-    if long_ones.isEmpty():
+    if long_ones is None:
         return probes.drop("is_open")
 
     probes = materialize(probes, "probes")
@@ -92,10 +93,11 @@ def _verdict(given: Column) -> list[Column]:
     ]
 
 
-def _short_profiles(ratings: DataFrame, long_ones: DataFrame, kind: Kind) -> DataFrame:
+def _short_profiles(ratings: DataFrame, long_ones: DataFrame | None, kind: Kind) -> DataFrame:
     """Per profile owner: whether the profile ``is_long``, and otherwise its ``rated_ids`` and ``rated_values``."""
     via = kind.other.column
-    is_long = F.col("count").isNotNull()
+    is_long = F.lit(False) if long_ones is None else F.col("count").isNotNull()
+    marked = ratings if long_ones is None else lookup(ratings, long_ones, via, "left")
     rated = F.collect_list(F.when(~is_long, F.struct(kind.column, "rating"))).alias("rated")
-    packed = lookup(ratings, long_ones, via, "left").groupBy(via).agg(F.bool_or(is_long).alias("is_long"), rated)
+    packed = marked.groupBy(via).agg(F.bool_or(is_long).alias("is_long"), rated)
     return packed.selectExpr(via, "is_long", f"rated.{kind.column} AS rated_ids", "rated.rating AS rated_values")
