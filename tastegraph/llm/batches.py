@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 1 << 20
 # Spark's own limit is 64 MB, of which several copies lie outside the heap for every running task.
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
+# Counts go back to Spark in batches of this many rows.
+OUTPUT_ROWS = 20_000
 MEMO_ENTRIES, MEMO_KEY_LENGTH = 400_000, 64
 
 Batches = Iterator[pa.RecordBatch]

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegraph.llm.batches import Words, over_batches, text_slices
+from tastegraph.llm.batches import OUTPUT_ROWS, Words, over_batches, text_slices
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -46,8 +46,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in text_slices(batch["text"], 8 << 20):
-                counts = Words.of(texts, lower=True).values.value_counts()
-                yield pa.record_batch({"word": counts.field("values"), "n": counts.field("counts")})
+                words, counts = Words.of(texts, lower=True).values.value_counts().flatten()
+                yield from pa.table({"word": words, "n": counts}).to_batches(OUTPUT_ROWS)
 
     counts = over_batches(docs.select("text"), count, "word string, n long")
     return counts.groupBy("word").agg(F.sum("n").alias("n"))

@@ -18,19 +18,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegraph.llm.batches import lists_of, over_batches, over_texts, share, struct_of, text_slices
+from tastegraph.llm.batches import OUTPUT_ROWS, bounded_runs, lists_of, over_batches, over_texts, share, struct_of
 from tastegraph.llm.documents import doc_id, word_counts
-from tastegraph.llm.suffix_tree import Alphabet, SuffixTree
+from tastegraph.llm.suffix_tree import END, Alphabet, SuffixTree
 from tastegraph.plans.scratch import materialize
 from tastegraph.plans.skew import lookup_by
 
 # Longer words are scored by the root alone, which bounds the alphabet in bytes too.
 MAX_SYMBOL_BYTES = 64
 # Each slice hashes the alphabet anew, and the more tokens are counted together, the fewer rows are shuffled.
-SLICE_BYTES, TOKENS_PER_COUNT = 4 << 20, 2 << 20
+SLICE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -118,35 +119,28 @@ def _alphabet(vocabulary: DataFrame, n_ends: int, most_words: int) -> Alphabet:
 
 
 def _symbol_streams(docs: DataFrame, alphabet: Alphabet) -> DataFrame:
-    """The texts as packed symbols, a slice per row, so that the passes over them needn't split words again."""
+    """Each text as packed symbols, so that the passes over them needn't split words again."""
     shared = share(docs.sparkSession, alphabet)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, texts in text_slices(batch["text"], SLICE_BYTES):
-                yield pa.record_batch({"symbols": [shared.value.encode(texts).symbols.tobytes()]})
+    def encode(texts: pa.Array) -> pa.Array:
+        tokens = shared.value.encode(texts)
+        return pa.array([text.tobytes() for text in np.split(tokens.symbols[1:], np.cumsum(tokens.lengths)[:-1])])
 
-    return over_batches(docs.select("text"), encode, "symbols binary")
+    return docs.select(over_texts(encode, "binary", "text", SLICE_BYTES).alias("symbols"))
 
 
 def _frequent_phrases(streams: DataFrame, tree: SuffixTree, min_count: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted keys and the counts of the frequent phrases that are one token longer than the tree's longest."""
     shared = share(streams.sparkSession, tree)
 
-    def counted(found: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.record_batch(list(np.unique(np.concatenate(found), return_counts=True)), names=["key", "n"])
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = []
-        for stream in (stream for batch in batches for stream in batch["symbols"]):
-            found.append(shared.value.candidates(np.frombuffer(stream.as_buffer(), np.int32), min_count))
-            if sum(map(len, found)) >= TOKENS_PER_COUNT:
-                yield counted(found)
-                found = []
-        if found:
-            yield counted(found)
-
-    counts = streams.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        for texts in (batch["symbols"] for batch in batches):
+            for rows in bounded_runs(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
+                stream = np.frombuffer(b"".join([np.int32(END).tobytes(), *texts[rows].to_pylist()]), np.int32)
+                keys, counts = np.unique(shared.value.candidates(stream, min_count), return_counts=True)
+                yield from pa.table({"key": keys, "n": counts}).to_batches(OUTPUT_ROWS)
+
+    counts = over_batches(streams, count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     frequent = counts.where(F.col("n") >= min_count).toArrow().sort_by("key")
     return frequent["key"].to_numpy(), frequent["n"].to_numpy()
 
