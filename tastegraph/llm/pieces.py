@@ -14,7 +14,6 @@ import functools
 import itertools
 import math
 import re
-from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -62,16 +61,24 @@ class PieceModel:
         """The text as the lattice sees it."""
         return self._normalizer.normalize(text)
 
-    def encode(self, normalized: str) -> bytes:
-        """The packed ids of whole words. Every path passes a word's start, so each word is solved once and kept."""
-        return b"".join(map(self._word_ids.__getitem__, re.findall(f"{SPACE}*+[^{SPACE}]++|{SPACE}++", normalized)))
+    def encode(self, normalized: list[str]) -> pa.ListArray:
+        """The ids of runs of whole words. Every path passes a word's start, so each distinct word is solved once."""
+        texts = pa.array(normalized, pa.string())
+        bounds = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy()))
+        data, (first, second, third) = np.frombuffer(texts.buffers()[2], np.uint8, bounds[-1]), SPACE.encode()
+        spaces = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
+        cuts = np.sort(np.append(bounds, spaces[np.diff(spaces, prepend=0) != 3])).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), texts.buffers()[2]).dictionary_encode()
+        solved = self._solver.encode(words.dictionary.to_pylist(), num_threads=1)
+        ids = pa.array(solved, pa.list_(pa.int32())).take(words.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, bounds)), ids.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Null ids are skipped, and bytes that are no UTF-8 become U+FFFD."""
         surfaces = self.surfaces.take(ids.flatten()).fill_null(b"")
         joined = pc.binary_join(lists_of(surfaces, ids.value_lengths().fill_null(0).to_numpy()), b"")
-        prefix = b" " * self.adds_space
-        return pa.array([text.removeprefix(prefix).decode(errors="replace") for text in joined.to_pylist()], pa.string())
+        texts = (text.removeprefix(b" " * self.adds_space) for text in joined.to_pylist())
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     def step(self, piece: str, following: str) -> float:
         """The weight of ``piece`` on a path that goes on with ``following``, which is empty at the end of a word."""
@@ -89,10 +96,6 @@ class PieceModel:
     def _solver(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self.without_normalizer)
 
-    @functools.cached_property
-    def _word_ids(self) -> Memo:
-        return Memo(lambda word: array("i", self._solver.encode(word)).tobytes())
-
     @functools.cached_property
     def _joins(self) -> Memo:
         def weight(pair: tuple[str, str]) -> float:
@@ -122,18 +125,16 @@ class Chunk:
         best = self._trellis(self.entries)
         return [[best.get(last, {}).get(first, [-math.inf])[0] for last in self.exits] for first in self.entries]
 
-    def backtrace(self, entry: int, exit: int) -> bytes:
-        """The packed ids of the best path between two states. The exit's piece is left to the next chunk."""
+    def backtrace(self, entry: int, exit: int) -> tuple[list[int], list[int]]:
+        """The ids of the best path between two states, before the whole words and after them.
+
+        The exit's piece is left to the next chunk.
+        """
         first = self.entries[entry]
-        best, span, path = self._trellis([first]), self.exits[exit], []
+        best, span, before, after = self._trellis([first]), self.exits[exit], [], []
         while span := best[span][first][1]:
-            path.append(span)
-
-        def packed(spans: list[Span]) -> bytes:
-            return array("i", [i for a, b in reversed(spans) for i in self.model.ids_of(self.text[a:b])]).tobytes()
-
-        before, after = [span for span in path if span[0] < self.cut], [span for span in path if span[0] >= self.cut]
-        return packed(before) + self.model.encode(self.whole_words) + packed(after)
+            (before if span[0] < self.cut else after).extend(reversed(self.model.ids_of(self.text[slice(*span)])))
+        return before[::-1], after[::-1]
 
     def _states(self, position: int) -> list[Span]:
         if position == len(self.text):

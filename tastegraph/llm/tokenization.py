@@ -16,13 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastegraph.llm.batches import bounded_runs, lists_of, over_texts, share
+from tastegraph.llm.batches import bounded_runs, lists_of, over_texts, share, text_slices
 from tastegraph.llm.documents import doc_id, text_or_empty
 from tastegraph.llm.pieces import Chunk, PieceModel, boundary_states
 from tastegraph.plans.scratch import materialize
 
 CHUNK_CHARS = 32_768
-IDS_PER_SLICE = 1 << 19
+# The more text is encoded together, the more of its words are repeats.
+SLICE_BYTES, IDS_PER_SLICE = 8 << 20, 1 << 19
 CHUNKS = "array<struct<window: string, start: int, stop: int>>"
 
 
@@ -41,12 +42,13 @@ class PieceTokenizer:
         model = self.model
 
         def encode_whole(texts: pa.Array) -> pa.Array:
-            return _id_lists([model.value.encode(model.value.normalize(text)) for text in texts.to_pylist()])
+            return model.value.encode([model.value.normalize(text) for text in texts.to_pylist()])
 
         rows = docs.select(doc_id(), text_or_empty().alias("text")).withColumn("checksum", F.xxhash64("text"))
         is_giant = F.length("text") > self.chunk_chars
-        whole = rows.where(~is_giant).select("doc_id", over_texts(encode_whole, "array<int>", "text"), "checksum")
-        return whole.toDF("doc_id", "ids", "checksum").unionByName(self._scan(self._chunks(rows.where(is_giant))))
+        ids = over_texts(encode_whole, "array<int>", "text", SLICE_BYTES).alias("ids")
+        whole = rows.where(~is_giant).select("doc_id", ids, "checksum")
+        return whole.unionByName(self._scan(self._chunks(rows.where(is_giant))))
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids; empty for null. As the format has it, a literal ``▁`` comes back as a space."""
@@ -92,15 +94,16 @@ class PieceTokenizer:
 
         @F.arrow_udf("array<int>")
         def backtrace(chunk, states):
-            rows = zip(chunk, states.to_pylist())
-            return _id_lists([Chunk(model.value, **bounds.as_py()).backtrace(*ends) for bounds, ends in rows])
+            runs = (rows for rows, _ in text_slices(chunk.field("window"), SLICE_BYTES))
+            return pa.concat_arrays([_traced_ids(model.value, chunk[rows], states[rows]) for rows in runs])
 
         n_partitions = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         dealt = chunks.select("row", "place", "chunk").repartition(n_partitions, "row", "place")
         matrices = dealt.select("row", "place", transfer_matrix("chunk").alias("matrix"))
         matrices = matrices.groupBy("row").agg(_in_order("matrix").alias("matrices"))
         states = matrices.select("row", F.posexplode(states_around("matrices")).alias("place", "states"))
-        traced = dealt.join(states.hint("shuffle_hash"), ["row", "place"]).withColumn("ids", backtrace("chunk", "states"))
+        traced = dealt.join(states.hint("shuffle_hash"), ["row", "place"])
+        traced = traced.withColumn("ids", backtrace("chunk", "states"))
         joined = traced.groupBy("row").agg(F.flatten(_in_order("ids")).alias("ids"))
         texts = chunks.where("place = 0").select("row", "doc_id", "checksum")
         return joined.join(texts.hint("shuffle_hash"), "row").drop("row")
@@ -110,5 +113,9 @@ def _in_order(column: str) -> Column:
     return F.sort_array(F.collect_list(F.struct("place", column)))[column]
 
 
-def _id_lists(packed: list[bytes]) -> pa.ListArray:
-    return lists_of(np.frombuffer(b"".join(packed), np.int32), np.array([len(ids) // 4 for ids in packed]))
+def _traced_ids(model: PieceModel, bounds: pa.Array, states: pa.Array) -> pa.ListArray:
+    chunks = [Chunk(model, **row) for row in bounds.to_pylist()]
+    ends = [chunk.backtrace(*around) for chunk, around in zip(chunks, states.to_pylist())]
+    middles = model.encode([chunk.whole_words for chunk in chunks])
+    ids = [np.concatenate([before, middle.values, after]) for (before, after), middle in zip(ends, middles)]
+    return lists_of(np.concatenate(ids).astype(np.int32), np.array([len(part) for part in ids]))
