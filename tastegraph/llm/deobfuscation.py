@@ -35,8 +35,9 @@ LOOKALIKE_COST, SIGN_COST, SEPARATOR_COST, DOUBLE_COST, REPEAT_COST = 4.0, 5.0,
 UNSEEN_LETTER = 1e-3
 
 _SPACED_OUT = rf"\S(?: \S){{2,}}[{PUNCTUATION}]*(?!\S)"
-_TOKEN = re.compile(rf" ?(?:{_SPACED_OUT}|\S+)|\s")
-_DOUBTFUL = re.compile(rf"(.)\1|[{re.escape(''.join(LOOKALIKES) + SEPARATORS)}]")
+_PLAIN_START = rf"(?:([^\s{re.escape(''.join(LOOKALIKES) + SEPARATORS)}])(?!\1))*+"
+# A token is suspect if more than punctuation is left from its first double, lookalike or separator on.
+_SUSPECT = re.compile(rf"(?<!\S)(?:{_SPACED_OUT}|{_PLAIN_START}[{PUNCTUATION}]*+\S+)")
 _ADDRESS_OR_HASH = re.compile(r"@[\w-]++\.\w\w|://|^[0-9a-f]{24}")
 _LETTER = re.compile(r"[^\W\d_]")
 
@@ -56,8 +57,8 @@ class Deobfuscator:
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The texts in lower case and with their disguises undone. Numbers, addresses and other signs stay."""
-        restored = self._restored.__getitem__
-        return pa.array(["".join(map(restored, _TOKEN.findall(text))) for text in texts.to_pylist()], pa.string())
+        restored = self._restored
+        return pa.array([_SUSPECT.sub(lambda token: restored[token[0]], text.lower()) for text in texts.to_pylist()])
 
     def probability(self, gram: str) -> float:
         """Of the last character of ``gram``, after the others."""
@@ -102,9 +103,9 @@ class Deobfuscator:
         decoded = Memo(self.decode)
 
         def restored(token: str) -> str:
-            token = token.lower()
-            core = token.lstrip(" \"'").rstrip(PUNCTUATION)
-            if _DOUBTFUL.search(core) and _LETTER.search(core) and not _ADDRESS_OR_HASH.search(core):
+            decoration = token[-1] if token.endswith(3 * token[-1]) and not token[-1].isalnum() else ""
+            core = token.lstrip("\"'").rstrip(PUNCTUATION + decoration)
+            if _SUSPECT.match(core) and _LETTER.search(core) and not _ADDRESS_OR_HASH.search(core):
                 return token.replace(core, decoded[core], 1)
             return token
 
