@@ -15,8 +15,8 @@ from tastegraph.plans.scratch import materialize, stored
 
 SALT = "_salt"
 # A key with fewer rows is no burden on a task. One with this many has about SAMPLES_PER_HOT_KEY in the sample.
-MIN_HOT_ROWS = 5_000
-SAMPLES_PER_HOT_KEY = 100
+MIN_HOT_ROWS = 1_000
+SAMPLES_PER_HOT_KEY = 20
 # Any further key holds less than a thousandth of the rows, and is left to adaptive execution.
 MAX_HOT_KEYS = 1_000
 # The rows per partition of a cached table. Within these bounds it gets one partition per core.
