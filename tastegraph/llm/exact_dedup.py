@@ -1,10 +1,10 @@
 """Exact deduplication through an extendible hash index on shared files (Fagin et al., 1979).
 
-The index is three Parquet tables in one folder:
+The index grows batch by batch. Each batch writes three Parquet tables, which become visible together:
 
 ``entries``    the normalised texts with their hash keys; equal texts of one input slice are already one entry
 ``directory``  from the leading bits of a key to its bucket; it doubles until no bucket is overfull
-``chains``     by bucket and key, each entry with the first entry that has the same bytes
+``chains``     by key, each entry with the first entry that has the same bytes
 
 A task owns the key range of one bucket. It chains the entries that share a key and compares their bytes, so a
 hash collision never merges different texts. Splitting can't separate copies of one text, so a bucket that they
@@ -30,6 +30,7 @@ from tastegraph.llm.batches import lists_of, over_batches, text_slices
 from tastegraph.llm.documents import doc_id, row_digest, text_or_empty, whole_row
 from tastegraph.plans.scratch import materialize, scratch_folder, write_and_read
 from tastegraph.plans.skew import lookup
+from tastegraph.sources.versions import CHANGES, Version, VersionedFolder
 
 KEY_BITS = 63
 BUCKET_BYTES = 32 << 20
@@ -37,35 +38,63 @@ BUCKET_BYTES = 32 << 20
 MAX_DEPTH = 22
 # What an entry weighs besides its text, and the number of keys that any bucket has room for, however long the texts.
 ENTRY_OVERHEAD, MIN_BUCKET_KEYS = 100, 8
+SCHEMAS = {
+    "entries": "key long, digest binary, body binary, ids array<long>, entry long, weight long",
+    "directory": "slot long, bucket long, local_depth int, n_pages int",
+    "chains": "key long, entry long, head long",
+}
 
 
-@dataclass(frozen=True)
 class HashIndex:
-    """The stored index of a corpus. Texts are equal if they are identical once A-Z are in lower case."""
+    """The index in ``folder``; by default a new one in the shared checkpoint folder. It takes one writer at a time.
 
-    entries: DataFrame
-    directory: DataFrame
-    chains: DataFrame
-
-    @classmethod
-    def build(
-        cls, docs: DataFrame, folder: str | None = None, bucket_bytes: int = BUCKET_BYTES, key_bits: int = KEY_BITS
-    ) -> HashIndex:
-        """Index ``docs`` in a new ``folder``, by default in the shared checkpoint folder.
+    Texts are equal if they are identical once A-Z are in lower case. ``bucket_bytes`` bounds what an owner holds,
+    and ``key_bits`` is the key width of a new index. Neither changes a result.
+    """
 
-        ``bucket_bytes`` bounds what an owner holds, and ``key_bits`` is the key width. Neither changes a result.
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, bucket_bytes: int = BUCKET_BYTES, key_bits: int = KEY_BITS
+    ) -> None:
+        self.batches = VersionedFolder(spark, folder or scratch_folder(spark, "hash-index"))
+        self.bucket_bytes = bucket_bytes
+        self.key_bits = latest.read_notes()["key_bits"] if (latest := self.batches.latest()) else key_bits
+
+    @property
+    def entries(self) -> DataFrame:
+        """The entries of all batches."""
+        return self._read("entries", self.batches.versions())
+
+    @property
+    def chains(self) -> DataFrame:
+        """The chains of all batches."""
+        return self._read("chains", self.batches.versions())
+
+    @property
+    def directory(self) -> DataFrame:
+        """The directory as the last batch left it."""
+        return self._read("directory", self.batches.versions()[-1:])
+
+    def add(self, docs: DataFrame, number: int | None = None) -> HashIndex:
+        """Insert ``docs``, and return the index. A batch whose ``number`` is already reached is skipped.
+
+        Nothing stored is rewritten. Of the earlier texts, only chain heads that share a key with a new text are
+        compared again. New entries are numbered after them, so they stay the heads.
         """
-        folder = folder or scratch_folder(docs.sparkSession, "hash-index")
-        entries = write_and_read(_entries(docs, key_bits), f"{folder}/entries")
-        slots, depth = _grow_directory(entries, bucket_bytes)
-        directory = write_and_read(slots, f"{folder}/directory")
-        placed = entries.withColumn("slot", F.shiftright("key", KEY_BITS - depth)).join(F.broadcast(directory), "slot")
-        return cls(entries, directory, write_and_read(_chains(placed), f"{folder}/chains"))
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> HashIndex:
-        """Open an index that was built earlier."""
-        return cls(*(spark.read.parquet(f"{folder}/{name}") for name in ("entries", "directory", "chains")))
+        if number is not None and self.batches.has_reached(number):
+            return self
+        batch, earlier = self.batches.draft(number, CHANGES), self.entries
+        first_entry = earlier.agg(F.coalesce(F.max("entry") + 1, F.lit(0))).first()[0]
+        compared = added = write_and_read(_entries(docs, self.key_bits, first_entry), f"{batch.path}/entries")
+        if first_entry:
+            met = self.chains.where("entry = head").join(added.select("key").distinct(), "key").select("entry")
+            compared = added.unionByName(earlier.join(materialize(met, "met"), "entry", "left_semi"))
+
+        slots, depth = _grow_directory(earlier.unionByName(added), self.bucket_bytes)
+        directory = write_and_read(slots, f"{batch.path}/directory")
+        placed = compared.withColumn("slot", F.shiftright("key", KEY_BITS - depth)).join(F.broadcast(directory), "slot")
+        _chains(placed).where(F.col("entry") >= first_entry).write.parquet(f"{batch.path}/chains")
+        batch.commit(key_bits=self.key_bits)
+        return self
 
     def groups(self) -> DataFrame:
         """Per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
@@ -87,10 +116,13 @@ class HashIndex:
             F.lower(F.hex("digest")).alias("text_sha256"),
         )
 
+    def _read(self, table: str, batches: list[Version]) -> DataFrame:
+        return self.batches.spark.read.schema(SCHEMAS[table]).parquet(*(f"{batch.path}/{table}" for batch in batches))
+
 
 def duplicate_groups(docs: DataFrame) -> DataFrame:
     """Index ``docs`` and return :meth:`HashIndex.groups`."""
-    return HashIndex.build(docs).groups()
+    return HashIndex(docs.sparkSession).add(docs).groups()
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -116,7 +148,7 @@ def split_buckets(loads: np.ndarray, capacity: int) -> np.ndarray:
     return local_depths
 
 
-def _entries(docs: DataFrame, key_bits: int) -> DataFrame:
+def _entries(docs: DataFrame, key_bits: int, first_entry: int) -> DataFrame:
     """One row per distinct text of each input slice, with the ``ids`` of its rows there, largest first."""
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +164,7 @@ def _entries(docs: DataFrame, key_bits: int) -> DataFrame:
     columns = "key long, digest binary, body binary, ids array<long>"
     return over_batches(docs.select(doc_id(), "text"), combine, columns).withColumns(
         {
-            "entry": F.monotonically_increasing_id(),
+            "entry": F.monotonically_increasing_id() + first_entry,
             "weight": F.length("body").cast("long") + ENTRY_OVERHEAD,
             "ids": F.sort_array("ids", asc=False),
         }
@@ -172,7 +204,7 @@ def _chains(placed: DataFrame) -> DataFrame:
     heads = _by_owner(overflow.where("entry = head"), page_by="key").selectExpr("entry AS head", "head AS first")
     merged = overflow.join(heads, "head").drop("head").withColumnRenamed("first", "head")
     chains = in_pages.where("n_pages = 1").unionByName(merged)
-    return chains.select("bucket", "key", "entry", "head").sortWithinPartitions("key")
+    return chains.select("key", "entry", "head").sortWithinPartitions("key")
 
 
 def _by_owner(entries: DataFrame, page_by: str) -> DataFrame:

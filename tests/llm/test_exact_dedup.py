@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from tastegraph.llm import exact_dedup
 from tastegraph.llm.exact_dedup import HashIndex, drop_exact_duplicates, duplicate_groups, split_buckets
 from tests.llm.corpus import ODD_ROWS, documents, fold_case, in_order, prose
 from tests.samples import rows_of
@@ -34,7 +35,7 @@ def test_the_filter_keeps_one_whole_row_of_each_group(odd_docs):
 
 def test_colliding_keys_are_told_apart_by_their_bytes(spark):
     rows = [(number, prose(number % 40, 5)) for number in range(100)]
-    index = HashIndex.build(documents(spark, rows), key_bits=2)
+    index = HashIndex(spark, key_bits=2).add(documents(spark, rows))
     assert index.entries.select("key").distinct().count() == 4
     assert rows_of(index.groups()) == expected_groups(rows)
 
@@ -43,12 +44,39 @@ def test_colliding_keys_are_told_apart_by_their_bytes(spark):
 def test_a_hot_text_overflows_into_pages_and_the_index_can_be_reopened(spark, set_conf, tmp_path):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     rows = [(number, prose(number if number % 3 else 0, 10)) for number in range(600)]
-    index = HashIndex.build(documents(spark, rows), str(tmp_path), bucket_bytes=2_000)
+    index = HashIndex(spark, str(tmp_path), bucket_bytes=2_000).add(documents(spark, rows))
     slots = index.directory.collect()
     assert len(slots) >= 32
     assert len({slot.local_depth for slot in slots}) > 1
     assert max(slot.n_pages for slot in slots) >= 10
-    assert rows_of(HashIndex.load(spark, str(tmp_path)).groups()) == expected_groups(rows)
+    assert rows_of(HashIndex(spark, str(tmp_path)).groups()) == expected_groups(rows)
+
+
+def test_an_index_that_grows_by_batches_gives_the_groups_of_all_rows(spark, set_conf, tmp_path):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    first = [(number, prose(number, 10)) for number in range(20)] + ODD_ROWS[:8]
+    second = [(100 + number, prose(number if number % 3 else 0, 10).upper()) for number in range(300)] + ODD_ROWS[8:-1]
+    index = HashIndex(spark, str(tmp_path), bucket_bytes=2_000, key_bits=7)
+    assert index.groups().isEmpty()
+    n_slots = index.add(documents(spark, first)).directory.count()
+
+    reopened = HashIndex(spark, str(tmp_path), bucket_bytes=2_000).add(documents(spark, second))
+    assert reopened.directory.count() >= 4 * n_slots
+    assert rows_of(reopened.groups()) == expected_groups(first + second)
+
+
+def test_a_stopped_batch_is_never_seen_and_a_replayed_one_counts_once(spark, monkeypatch):
+    rows = [(1, "a"), (2, "A"), (3, "b")]
+    index = HashIndex(spark)
+
+    def stop(placed):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(exact_dedup, "_chains", stop)
+        index.add(documents(spark, rows), number=0)
+    index.add(documents(spark, rows), number=0).add(documents(spark, rows), number=0)
+    assert rows_of(index.groups()) == expected_groups(rows)
 
 
 def test_only_overfull_buckets_split():
