@@ -28,13 +28,14 @@ LOOKALIKES = {
     "!": "i", "$": "s", "(": "c", "*": "aeiou", "+": "t", "@": "a", "|": "il", "€": "e",
     "а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "ѕ": "s", "і": "i",
 }
-SEPARATORS = " ._-*/~"
+# What is put between letters: blanks, signs, the soft hyphen and the characters without width.
+SEPARATORS = " \t._-*/~\u00ad\u200b\u200c\u200d\u2060\ufeff"
 PUNCTUATION = "!\"'(),.:;?"
 # Channel costs in nats. A sign that is kept costs too, unless it is punctuation at the edge of its token.
 LOOKALIKE_COST, SIGN_COST, SEPARATOR_COST, DOUBLE_COST, REPEAT_COST = 4.0, 5.0, 2.0, 9.0, 1.0
 UNSEEN_LETTER = 1e-3
 
-_SPACED_OUT = rf"\S(?: \S){{2,}}[{PUNCTUATION}]*(?!\S)"
+_SPACED_OUT = rf"\S(?:[ \t]{{1,2}}+\S){{2,}}[{PUNCTUATION}]*(?!\S)"
 _PLAIN_START = rf"(?:([^\s{re.escape(''.join(LOOKALIKES) + SEPARATORS)}])(?!\1))*+"
 # A token is suspect if more than punctuation is left from its first double, lookalike or separator on.
 _SUSPECT = re.compile(rf"(?<!\S)(?:{_SPACED_OUT}|{_PLAIN_START}[{PUNCTUATION}]*+\S+)")
@@ -130,7 +131,7 @@ def lattice(token: str) -> list[list[tuple[str, float]]]:
     """For each character, what it may stand for and at what channel cost."""
     columns = []
     for i, character in enumerate(token):
-        is_usual = character.isalpha() or character == " " or (i == 0 and character in PUNCTUATION)
+        is_usual = character.isalpha() or character.isspace() or (i == 0 and character in PUNCTUATION)
         readings = [(character, 0.0 if is_usual else SEPARATOR_COST if character in SEPARATORS else SIGN_COST)]
         in_long_run = character * 3 in token[max(0, i - 2) : i + 3]
         if character.isalnum() or not in_long_run:

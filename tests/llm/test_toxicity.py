@@ -20,6 +20,9 @@ DISGUISES = {
     "fooooool": "fool",
     "lоser": "loser",
     "st*pid": "stupid",
+    "i  d  1  o  t": "idiot",
+    "f\to\to\tl": "fool",
+    "stu\u200bp\u00adid": "stupid",
 }
 
 
