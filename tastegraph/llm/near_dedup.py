@@ -4,8 +4,10 @@ Each bit position is given a non-zero vector of ``radius + 1`` bits. Each such v
 whose mask keeps the positions that have an odd product with ``v``. Any ``radius`` vectors have a ``v`` that is
 orthogonal to all of them, so two fingerprints within the radius agree under at least one mask: no link is missed.
 
-Copies share a fingerprint and are searched once. A crowded bucket is dealt into tiles, and each pair of tiles
-is a task's unit of work. A unit returns a spanning forest of its links, never the links themselves.
+Copies share a fingerprint and are searched once. A bucket is a task's unit of work, and returns a spanning forest
+of its links, never the links themselves. A crowded bucket is dealt into tiles that are searched on their own. That
+connects nearly all of a large group of near copies, so only the fingerprints left outside the bucket's largest
+component still have to meet the other tiles.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegraph.llm.batches import over_texts
+from tastegraph.llm.batches import over_batches, over_texts
 from tastegraph.llm.documents import doc_id, row_digest, whole_row
 from tastegraph.plans.graph import component_roots, relabel
 from tastegraph.plans.scratch import materialize
@@ -92,24 +94,57 @@ def covering_masks(radius: int) -> list[int]:
 def spanning_links(rows: DataFrame, radius: int) -> DataFrame:
     """Edges ``a``, ``b`` that connect the values of ``fingerprint`` just as all pairs within ``radius`` would."""
     distinct = materialize(rows.select("fingerprint").distinct(), "fingerprints")
-    # The number of partitions is fixed, because adaptive execution can't see that every row is about to multiply.
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    masks = covering_masks(radius)
-
-    def bucketed(fingerprints: DataFrame) -> DataFrame:
-        masked = fingerprints.withColumn("mask", F.explode(F.lit(masks).cast("array<long>")))
-        return masked.select("fingerprint", F.xxhash64("mask", F.expr("fingerprint & mask")).alias("bucket"))
-
     sample = distinct.where(F.pmod(F.hash("fingerprint"), F.lit(max(1, TILE_SIZE // SAMPLES_PER_TILE))) == 0)
-    tiles = bucketed(sample).groupBy("bucket").agg(F.ceil(F.count("*") / SAMPLES_PER_TILE).alias("n_tiles"))
+    tiles = _bucketed(sample, radius).groupBy("bucket").agg(F.ceil(F.count("*") / SAMPLES_PER_TILE).alias("n_tiles"))
     crowded = materialize(tiles.where("n_tiles > 1"), "crowded")
-    placed = lookup(bucketed(distinct), crowded, "bucket", "left").fillna({"n_tiles": 1})
 
-    tile, other = F.pmod(F.xxhash64("fingerprint"), F.col("n_tiles")), F.col("other")
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
-    unit = F.xxhash64("bucket", F.least(tile, other), F.greatest(tile, other)).alias("unit")
-    placed = placed.where((tile != other) | (F.col("n_tiles") == 1)).select(unit, "fingerprint")
-    units = placed.repartition(n_partitions, "unit").groupBy("unit").agg(F.collect_list("fingerprint").alias("members"))
+    placed = lookup(_bucketed(distinct, radius), crowded, "bucket", "left").fillna({"n_tiles": 1})
+    within = _forests(placed.withColumn("unit", F.xxhash64("bucket", _tile_among("n_tiles"))), radius)
+    if crowded.isEmpty():
+        return within
+
+    rooted = relabel(distinct.withColumn("root", F.col("fingerprint")), "root", component_roots(within))
+    rooted = materialize(rooted, "rooted")
+    members = materialize(lookup(_bucketed(rooted, radius), crowded, "bucket", "left_semi"), "in-crowded")
+    return _forests(open_tile_pairs(members), radius).unionByName(rooted.toDF("a", "b"))
+
+
+def open_tile_pairs(members: DataFrame) -> DataFrame:
+    """Each ``fingerprint`` in enough ``unit``s to meet every other of its ``bucket`` that has a different ``root``.
+
+    A unit is two tiles. The tiles of a bucket's core, its largest component, are never paired with each other.
+    """
+    sizes = members.groupBy("bucket", "root").count()
+    cores = sizes.groupBy("bucket").agg(
+        F.max(F.struct("count", "root"))["root"].alias("core"),
+        F.ceil(F.max("count") / TILE_SIZE).alias("n_core"),
+        F.ceil((F.sum("count") - F.max("count")) / TILE_SIZE).alias("n_loose"),
+    )
+    placed = lookup(members, materialize(cores.where("n_loose > 0"), "cores"), "bucket")
+
+    in_core, n_loose = F.col("root") == F.col("core"), F.col("n_loose")
+    tile = F.when(in_core, n_loose + _tile_among("n_core")).otherwise(_tile_among("n_loose"))
+    others = F.sequence(F.lit(0), F.when(in_core, n_loose).otherwise(n_loose + F.col("n_core")) - 1)
+    pairs = placed.select("bucket", "fingerprint", tile.alias("tile"), F.explode(others).alias("other"))
+    unit = F.xxhash64("bucket", F.least("tile", "other"), F.greatest("tile", "other"))
+    return pairs.where("tile <> other").select(unit.alias("unit"), "fingerprint")
+
+
+def _bucketed(fingerprints: DataFrame, radius: int) -> DataFrame:
+    masked = fingerprints.withColumn("mask", F.explode(F.lit(covering_masks(radius)).cast("array<long>")))
+    return masked.withColumn("bucket", F.xxhash64("mask", F.expr("fingerprint & mask"))).drop("mask")
+
+
+def _tile_among(n_tiles: str) -> Column:
+    return F.pmod(F.xxhash64("fingerprint"), F.col(n_tiles))
+
+
+def _forests(placed: DataFrame, radius: int) -> DataFrame:
+    """The edges of a spanning forest over the fingerprints of each ``unit``."""
+    # The number of partitions is fixed, because adaptive execution can't see that every row has just multiplied.
+    n_partitions = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    units = placed.select("unit", "fingerprint").repartition(n_partitions, "unit").groupBy("unit")
+    units = units.agg(F.collect_list("fingerprint").alias("members"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,7 +152,7 @@ def spanning_links(rows: DataFrame, radius: int) -> DataFrame:
             a, b = np.array(list(edges), np.uint64).view(np.int64).reshape(-1, 2).T
             yield pa.record_batch({"a": a, "b": b})
 
-    return units.where(F.size("members") > 1).select("members").mapInArrow(link, "a long, b long")
+    return over_batches(units.where(F.size("members") > 1).select("members"), link, "a long, b long")
 
 
 def _forest(members: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:

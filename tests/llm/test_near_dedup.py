@@ -2,13 +2,14 @@
 
 import itertools
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
 import xxhash
 
 from tastegraph.llm import near_dedup
-from tastegraph.llm.near_dedup import SimHash, covering_masks, spanning_links
+from tastegraph.llm.near_dedup import SimHash, covering_masks, open_tile_pairs, spanning_links
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, with_clashing_columns, words_of
 from tests.samples import frame, rows_of
 
@@ -67,3 +68,15 @@ def test_tiled_buckets_lose_no_link_and_invent_none(spark, monkeypatch):
     expected = components(values, near_pairs(values))
     assert 10 < len(set(expected.values())) < len(values) - 100
     assert components(values, links) == expected
+
+
+def test_only_fingerprints_outside_the_largest_component_meet_every_tile(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "TILE_SIZE", 10)
+    core, strays, connected = range(1_000), range(1_000, 1_005), range(2_000, 3_000)
+    members = [*((n, 0, 1) for n in core), *((n, n, 1) for n in strays), *((n, 2_000, 2) for n in connected)]
+    placed = rows_of(open_tile_pairs(frame(spark, members, "fingerprint long, root long, bucket long")))
+    units_of = defaultdict(set)
+    for unit, value in placed:
+        units_of[value].add(unit)
+    assert all(units_of[stray] & units_of[other] for stray in strays for other in [*core, *strays])
+    assert len(placed) == len(core) + len(strays) * len(core) // 10
