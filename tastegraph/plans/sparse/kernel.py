@@ -9,7 +9,7 @@ import itertools
 import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import Any, TypeVar
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # that cancel give exactly 0, and equal scores tie, in whatever order a task adds things up.
 BILLION = 1e9
 UNWANTED = -np.inf
-OUTPUT_BATCH_CELLS = 100_000
+# Rows are worked on together, up to about this many products and this many possible cells.
+BATCH_PRODUCTS, BATCH_CELLS = 1 << 16, 1 << 20
 
 # What one shared via adds to each of a cell's sums, given the row's and the column's value.
 TERMS = {
@@ -33,7 +34,9 @@ TERMS = {
 }
 
 # Cells by column: "row_id", "col_id", the scorer's sums, and statistics as "row_<name>" and "col_<name>".
-Cells = dict[str, Any]
+Cells = dict[str, np.ndarray]
+# How many cells each row has, and the columns and scores of those cells, row after row.
+Lists = tuple[np.ndarray, np.ndarray, np.ndarray]
 Ids = TypeVar("Ids")
 
 
@@ -97,31 +100,19 @@ def best_cells(tile: pa.Table, scorer: Scorer, n: int, fill: np.ndarray, n_strip
     A row with fewer than ``n`` positive scores also considers the columns of its stripe that are in
     ``fill``, at 0 unless it has a cell for them.
     """
-    fill = fill[stripe_of(fill, n_stripes) == tile["tile"][0].as_py() % n_stripes]
-
-    def ranked(cells: Cells) -> Cells:
-        cols, scores = _best(cells["col_id"], cells["score"], n)
-        if fill.size and not (scores.size == n and scores[-1] > 0):
-            blank = np.setdiff1d(fill, cells["col_id"], assume_unique=True)[:n]
-            cols, scores = _best(np.append(cells["col_id"], blank), np.append(cells["score"], np.zeros(blank.size)), n)
-        return {"row_id": cells["row_id"], "col_id": cols, "score": scores}
-
-    for rows in _batched(map(ranked, _multiply(tile, scorer))):
-        offsets = np.cumsum([0, *(row["col_id"].size for row in rows)], dtype=np.int32)
-        yield pa.record_batch(
-            {
-                "id": pa.array([row["row_id"] for row in rows], pa.int64()),
-                "cols": pa.ListArray.from_arrays(offsets, _joined(rows, "col_id")),
-                # Adding zero turns -0.0 into 0.0.
-                "scores": pa.ListArray.from_arrays(offsets, _joined(rows, "score") + 0.0),
-            }
-        )
+    fill = np.sort(fill[stripe_of(fill, n_stripes) == tile["tile"][0].as_py() % n_stripes])
+    for ids, sizes, cells in _multiply(tile, scorer, fill.size):
+        sizes, cols, scores = _best(*_filled(sizes, cells["col_id"], cells["score"], fill, n), n)
+        offsets = np.append(0, sizes.cumsum()).astype(np.int32)
+        # Adding zero turns -0.0 into 0.0.
+        lists = (pa.ListArray.from_arrays(offsets, values) for values in (cols, scores + 0.0))
+        yield pa.record_batch([ids, *lists], names=["id", "cols", "scores"])
 
 
 def all_cells(tile: pa.Table, scorer: Scorer) -> Iterator[pa.RecordBatch]:
     """One record per wanted cell, with its score and sums."""
-    for rows in _batched(_wanted(cells, scorer) for cells in _multiply(tile, scorer)):
-        yield pa.record_batch({name: _joined(rows, name) for name in rows[0]})
+    for _, _, cells in _multiply(tile, scorer):
+        yield pa.record_batch(_wanted(cells, scorer))
 
 
 def score_cells(batches: Iterable[pa.RecordBatch], scorer: Scorer) -> Iterator[pa.RecordBatch]:
@@ -169,38 +160,46 @@ def _records_of(tile: pa.Table, side: str) -> pa.Table:
     return tile.slice(places[0], places.size) if lie_together else tile.take(places)
 
 
-def _multiply(tile: pa.Table, scorer: Scorer) -> Iterator[Cells]:
-    """The scored cells of each row of a tile (Gustavson's row-wise product)."""
+def _multiply(tile: pa.Table, scorer: Scorer, spare_cols: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray, Cells]]:
+    """Gustavson's row-wise product. Per batch of rows: their ids, how many cells each has, and the scored cells."""
     rows, cols = _Entries.unpack(tile, "row"), _Entries.unpack(tile, "col")
     list_starts, list_lengths = _find_runs(cols.vias, rows.vias)
-    place_of = np.empty(cols.labels["col_id"].size, np.intp)
-    row_ends = np.bincount(rows.codes, minlength=rows.labels["row_id"].size).cumsum()
-
-    for row, (first, end) in enumerate(itertools.pairwise([0, *row_ends.tolist()])):
-        # Line up the lists of the row's vias. Each of their entries makes one product.
-        lengths = list_lengths[first:end]
-        picks = (list_starts[first:end] - lengths.cumsum() + lengths).repeat(lengths)
+    n_rows, n_cols = rows.labels["row_id"].size, cols.labels["col_id"].size
+    entries_before = rows.codes.searchsorted(np.arange(n_rows + 1, dtype=rows.codes.dtype))
+    products_before = np.append(0, list_lengths.cumsum())[entries_before]
+    most_rows = 1 + BATCH_CELLS // (1 + n_cols + spare_cols)
+    batch_of_row = products_before[:-1] // BATCH_PRODUCTS + np.arange(n_rows) // most_rows
+    place_of = np.empty(most_rows * n_cols, np.intp)
+
+    for first, end in itertools.pairwise([*np.flatnonzero(np.diff(batch_of_row, prepend=-1)).tolist(), n_rows]):
+        # Line up the lists of the rows' vias. Each of their entries makes one product.
+        own = slice(entries_before[first], entries_before[end])
+        lengths = list_lengths[own]
+        picks = (list_starts[own] - lengths.cumsum() + lengths).repeat(lengths)
         places = np.arange(picks.size)
         picks += places
         codes = cols.codes.take(picks).astype(np.intp)
-        row_values = rows.values[first:end].astype(np.float64).repeat(lengths)
+        row_values = rows.values[own].astype(np.float64).repeat(lengths)
         col_values = cols.values.take(picks).astype(np.float64, copy=False)
 
-        # Of the products that share a column, one place wins the assignment and collects the sums. That
-        # groups them without sorting, and without work for the columns that the row never meets.
-        place_of[codes] = places
-        collectors = place_of.take(codes)
+        # Of the products that share a cell, one place wins the assignment and collects the sums. That
+        # groups them without sorting, and without work for the columns that a row never meets.
+        slots = ((rows.codes[own].astype(np.intp) - first) * n_cols).repeat(lengths)
+        slots += codes
+        place_of[slots] = places
+        collectors = place_of.take(slots)
         (winners,) = (collectors == places).nonzero()
         met = codes.take(winners)
+        sizes = np.diff(winners.searchsorted(products_before[first : end + 1] - products_before[first]))
 
-        cells = {name: labels[row] for name, labels in rows.labels.items()}
+        cells = {name: labels[first:end].repeat(sizes) for name, labels in rows.labels.items()}
         cells |= {name: labels.take(met) for name, labels in cols.labels.items()}
         for name in scorer.sums:
             summed = np.bincount(collectors, TERMS[name](row_values, col_values))
             cells[name] = summed.take(winners).astype(np.float64, copy=False)
-        if cells.get("row_carries_hub"):
+        if "row_carries_hub" in cells:
             _add_hub_terms(cells, scorer)
-        yield _scored(cells, scorer)
+        yield rows.labels["row_id"][first:end], sizes, _scored(cells, scorer)
 
 
 def _find_runs(sorted_vias: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -214,9 +213,9 @@ def _find_runs(sorted_vias: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray,
 
 def _add_hub_terms(cells: Cells, scorer: Scorer) -> None:
     """Add what the hub contributes to the columns that were left out of its list."""
+    both_carry = np.logical_and(cells["row_carries_hub"], cells["col_carries_hub"])
     for name in scorer.sums:
-        terms = TERMS[name](cells["row_hub_value"], cells["col_hub_value"])
-        cells[name] += np.where(cells["col_carries_hub"], terms, 0.0)
+        cells[name] += np.where(both_carry, TERMS[name](cells["row_hub_value"], cells["col_hub_value"]), 0.0)
 
 
 def _scored(cells: Cells, scorer: Scorer) -> Cells:
@@ -226,38 +225,42 @@ def _scored(cells: Cells, scorer: Scorer) -> Cells:
 
 def _wanted(cells: Cells, scorer: Scorer) -> Cells:
     (kept,) = (cells["score"] != UNWANTED).nonzero()
-    cells = {**cells, "row_id": np.full(cells["score"].size, cells["row_id"])}
     return {name: cells[name].take(kept) for name in ("row_id", "col_id", "score", *scorer.sums)}
 
 
-def _best(cols: np.ndarray, scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``n`` best wanted columns and their scores in billionths, best first, ties to the lower column."""
-    cutoff = UNWANTED
-    if scores.size > n:
+def _filled(sizes: np.ndarray, cols: np.ndarray, scores: np.ndarray, fill: np.ndarray, n: int) -> Lists:
+    """Give each row with fewer than ``n`` positive scores the first ``n`` columns of ``fill`` that it lacks, at 0."""
+    bounds = np.append(0, sizes.cumsum())
+    is_short = np.diff(np.flatnonzero(scores >= 1 / BILLION).searchsorted(bounds)) < n
+    if not (fill.size and is_short.any()):
+        return sizes, cols, scores
+    held, holders = cols[is_short.repeat(sizes)], np.arange(is_short.sum()).repeat(sizes[is_short])
+    places = fill[:-1].searchsorted(held)
+    is_blank, in_fill = np.ones((is_short.sum(), fill.size), bool), fill[places] == held
+    is_blank[holders[in_fill], places[in_fill]] = False
+    takers, places = (is_blank & (is_blank.cumsum(axis=1) <= n)).nonzero()
+    takers = np.flatnonzero(is_short)[takers]
+    sizes = sizes + np.bincount(takers, minlength=sizes.size)
+    return sizes, np.insert(cols, bounds[takers], fill[places]), np.insert(scores, bounds[takers], 0.0)
+
+
+def _best(sizes: np.ndarray, cols: np.ndarray, scores: np.ndarray, n: int) -> Lists:
+    """Each row's ``n`` best wanted columns and their scores in billionths, best first, ties to the lower column."""
+    cutoffs = np.full(sizes.size, UNWANTED)
+    if sizes.max() > n:
         # Negating puts NaN behind every wanted score. A score just below the n-th may round to the same.
-        nth = -np.partition(-scores, n - 1)[n - 1]
-        cutoff = nth - (2 + abs(nth)) / BILLION if np.isfinite(nth) else UNWANTED
-    (close,) = (scores > cutoff).nonzero()
-    cols, scores = cols.take(close), scores.take(close)
+        padded = np.full((sizes.size, sizes.max()), -UNWANTED)
+        padded[np.arange(sizes.max()) < sizes[:, None]] = -scores
+        padded.partition(n - 1)
+        nth = -padded[:, n - 1]
+        np.subtract(nth, (2 + abs(nth)) / BILLION, out=cutoffs, where=np.isfinite(nth))
+    (close,) = (scores > cutoffs.repeat(sizes)).nonzero()
+    bounds = close.searchsorted(np.append(0, sizes.cumsum()))
+    sizes, cols, scores = np.diff(bounds), cols.take(close), scores.take(close)
     scores = np.trunc(scores * BILLION + np.copysign(0.5, scores))
-    best = np.lexsort((cols, -scores))[:n]
-    return cols.take(best), scores.take(best)
-
-
-def _batched(rows: Iterable[Cells]) -> Iterator[list[Cells]]:
-    batch, size = [], 0
-    for row in rows:
-        batch.append(row)
-        size += 1 + row["col_id"].size
-        if size >= OUTPUT_BATCH_CELLS:
-            yield batch
-            batch, size = [], 0
-    if batch:
-        yield batch
-
-
-def _joined(rows: list[Cells], name: str) -> np.ndarray:
-    return np.concatenate([row[name] for row in rows])
+    order = np.lexsort((cols, -scores, np.arange(sizes.size, dtype=np.min_scalar_type(sizes.size)).repeat(sizes)))
+    best = order[np.arange(close.size) - bounds[:-1].repeat(sizes) < n]
+    return np.minimum(sizes, n), cols.take(best), scores.take(best)
 
 
 def _flattened(lists: pa.ChunkedArray) -> np.ndarray:
