@@ -5,15 +5,16 @@ level per pass: Spark counts, over all training texts, every phrase whose two sh
 is retained if what follows it diverges enough from what follows its suffix. Each token is then scored in the state
 of its longest retained suffix.
 
-A phrase is frequent if it makes up ``min_share`` of all tokens. No level can hold more than ``1 / min_share`` of
-those at any corpus size, so the tree can be broadcast and the tokens are never shuffled. Only the words that are too
-rare for the tree are joined to the vocabulary, for their exact counts.
+A phrase is frequent from ``min_count`` occurrences on, at any corpus size, so the levels are Spark tables too. In
+logarithms, a token's probability is that at the root, plus the backoff of each retained context before it, plus a
+correction for each of those that lists the token. A text's score is thus a sum of weights over its phrases. The most
+common phrases are weighed in place by a broadcast tree, and all others by a join; the split doesn't change the sum.
+Within phrases, words beyond the broadcast alphabet are equal if their 63-bit hashes are.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,25 +23,29 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegraph.llm.batches import OUTPUT_ROWS, bounded_runs, lists_of, over_batches, over_texts, share, struct_of
+from tastegraph.llm.batches import Batches, lists_of, over_batches, over_texts, share, struct_of
 from tastegraph.llm.documents import doc_id, word_counts
-from tastegraph.llm.suffix_tree import END, Alphabet, SuffixTree
+from tastegraph.llm.phrases import SYMBOL_BYTES, Sieve, as_bytes, as_symbols, frequent_phrases, summed_weights
+from tastegraph.llm.suffix_tree import Alphabet, SuffixTree, Tokens, word_hashes
 from tastegraph.plans.scratch import materialize
 from tastegraph.plans.skew import lookup_by
 
-# Longer words are scored by the root alone, which bounds the alphabet in bytes too.
+# Longer words are left to the joins, which bounds the alphabet in bytes too.
 MAX_SYMBOL_BYTES = 64
-# Each slice hashes the alphabet anew, and the more tokens are counted together, the fewer rows are shuffled.
+# Each slice hashes the alphabet anew.
 SLICE_BYTES = 4 << 20
+STREAM = "symbols binary, hashes array<long>"
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """How far the tree grows.
 
-    A phrase needs ``min_count`` occurrences and ``min_share`` of all tokens. A context of up to ``max_depth`` tokens
-    is retained if its count times its Kullback-Leibler divergence from its suffix is at least ``min_gain`` nats for
-    each next token that it lists. ``discount`` is taken from every listed count and left to the other tokens.
+    A phrase needs ``min_count`` occurrences. A context of up to ``max_depth`` tokens is retained if its count times
+    its Kullback-Leibler divergence from its suffix is at least ``min_gain`` nats for each next token that it lists.
+    ``discount`` is taken from every listed count and left to the other tokens.
+
+    Phrases with ``min_share`` of all tokens are broadcast, at most ``1 / min_share`` a level. It changes no score.
     """
 
     max_depth: int = 3
@@ -58,6 +63,8 @@ class SuffixTreeModel:
     alphabet: Alphabet
     tree: SuffixTree
     n_tokens: int
+    weights: DataFrame
+    max_depth: int
 
     @classmethod
     def train(cls, docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTreeModel:
@@ -70,13 +77,19 @@ class SuffixTreeModel:
         tree = SuffixTree(alphabet.counts, n_tokens + 0.5 * (n_distinct + bool(n_ends) + 1))
 
         streams = materialize(_symbol_streams(docs, alphabet), "symbols")
-        min_count = max(settings.min_count, math.ceil(settings.min_share * n_tokens))
-        for _ in range(settings.max_depth):
-            keys, counts = _frequent_phrases(streams, tree, min_count)
-            if not len(keys):
+        common = F.col("in_alphabet") & (F.col("n") >= settings.min_share * n_tokens)
+        level = materialize(_root_level(vocabulary, alphabet, tree, settings.min_count), "level")
+        weights = level.select("phrase", F.lit(0.0).alias("weight")).limit(0)
+        for depth in range(1, settings.max_depth + 1):
+            counts = frequent_phrases(streams, n_tokens, Sieve.of(level, level.count()), depth + 1, settings.min_count)
+            counts = materialize(counts.select("phrase", "n", common.alias("in_tree")), "phrases")
+            if counts.isEmpty():
                 break
-            tree = tree.grown(keys, counts, settings.discount, settings.min_gain)
-        return cls(vocabulary, alphabet, tree, n_tokens)
+            level, contexts = _next_level(counts, level, depth, settings)
+            tree = tree.grown(*_tree_part(level, "probability", depth + 1), *_tree_part(contexts, "backoff", depth))
+            for table in (level, contexts):
+                weights = weights.union(table.where("NOT in_tree AND weight IS NOT NULL").select("phrase", "weight"))
+        return cls(vocabulary, alphabet, tree, n_tokens, weights, settings.max_depth)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, and its log10 probability at the root and in the tree.
@@ -85,7 +98,7 @@ class SuffixTreeModel:
         tokens of ``V`` kinds. ``score`` uses the contexts, of which the start of a text is one.
         """
         shared = share(docs.sparkSession, (self.alphabet, self.tree))
-        returns = "n_tokens long, n_known long, base_score double, gain double, rare array<string>"
+        returns = f"n_tokens long, n_known long, base_score double, gain double, rare array<string>, {STREAM}"
         in_tree = over_texts(lambda texts: _score_slice(texts, *shared.value), returns, "text", SLICE_BYTES)
         rows = docs.select(doc_id(), in_tree.alias("part")).select("doc_id", "part.*")
         rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "scored")
@@ -93,19 +106,25 @@ class SuffixTreeModel:
         # So far every rare word counts as unknown.
         known = lookup_by(rows.select("row", F.explode("rare").alias("word")), self.vocabulary, ["word"])
         known = known.groupBy("row").agg(F.count("*").alias("n"), _exact_sum(F.log10(2 * F.col("n") + 1)).alias("lift"))
-        rows = rows.drop("rare").join(known, "row", "left").fillna(0, ["n", "lift"])
+        n_tokens = rows.agg(F.sum("n_tokens")).first()[0] or 0
+        beyond_tree = summed_weights(rows, n_tokens, self.weights, self.tree, self.max_depth + 1)
+        rows = rows.join(known, "row", "left").join(beyond_tree, "row", "left").fillna(0, ["n", "lift", "weight"])
         return rows.selectExpr(
             "doc_id",
             "n_tokens",
             "n_known + n AS n_known",
             "base_score + lift AS base_score",
-            "base_score + lift + gain AS score",
+            "base_score + lift + gain + weight AS score",
         )
 
 
 def _exact_sum(values: Column) -> Column:
     """A sum that doesn't depend on the order of its terms."""
-    return F.sum(F.floor(values * 2**40).cast("decimal(20, 0)")).cast("double") / 2**40
+    total = F.lit(0.0)
+    for shift in (0, 30, 60):
+        total += F.sum(F.floor(values)) / 2.0**shift
+        values = (values - F.floor(values)) * 2**30
+    return total
 
 
 def _alphabet(vocabulary: DataFrame, n_ends: int, most_words: int) -> Alphabet:
@@ -121,28 +140,79 @@ def _alphabet(vocabulary: DataFrame, n_ends: int, most_words: int) -> Alphabet:
 def _symbol_streams(docs: DataFrame, alphabet: Alphabet) -> DataFrame:
     """Each text as packed symbols, so that the passes over them needn't split words again."""
     shared = share(docs.sparkSession, alphabet)
+    encoded = over_texts(lambda texts: struct_of(**_stream(shared.value.encode(texts))), STREAM, "text", SLICE_BYTES)
+    return docs.select(encoded.alias("stream")).select("stream.*")
+
+
+def _stream(tokens: Tokens) -> dict[str, pa.Array]:
+    symbols, starts = tokens.symbols[1:], np.cumsum(tokens.lengths) - tokens.lengths
+    return {
+        "symbols": pa.array([text.tobytes() for text in np.split(symbols, starts[1:])]),
+        "hashes": lists_of(word_hashes(tokens.rare_words), np.add.reduceat(symbols < 0, starts)),
+    }
+
+
+def _root_level(vocabulary: DataFrame, alphabet: Alphabet, tree: SuffixTree, min_count: int) -> DataFrame:
+    """Each frequent token as a ``phrase``, with its count ``n``, its ``probability`` and whether it is ``in_tree``."""
+    shared = share(vocabulary.sparkSession, alphabet.counts)
 
-    def encode(texts: pa.Array) -> pa.Array:
-        tokens = shared.value.encode(texts)
-        return pa.array([text.tobytes() for text in np.split(tokens.symbols[1:], np.cumsum(tokens.lengths)[:-1])])
+    def with_counts(batches: Batches) -> Batches:
+        for symbols in (batch["id"].to_numpy() for batch in batches):
+            yield pa.record_batch({"phrase": as_bytes(symbols[:, None]).cast(pa.binary()), "n": shared.value[symbols]})
 
-    return docs.select(over_texts(encode, "binary", "text", SLICE_BYTES).alias("symbols"))
+    inside = over_batches(vocabulary.sparkSession.range(len(alphabet.counts)), with_counts, "phrase binary, n long")
+    too_rare = F.col("n") < int(alphabet.counts[-1]) if len(alphabet.words) else F.lit(True)
+    outside = vocabulary.where((F.col("n") >= min_count) & (too_rare | (F.octet_length("word") > MAX_SYMBOL_BYTES)))
+    hashed = over_texts(lambda words: as_bytes(word_hashes(words)[:, None]).cast(pa.binary()), "binary", "word")
+    tokens = inside.withColumn("in_tree", F.lit(True)).union(outside.select(hashed, "n", F.lit(False)))
+    return tokens.where(F.col("n") >= min_count).withColumn("probability", (F.col("n") + 0.5) / tree.root_mass)
 
 
-def _frequent_phrases(streams: DataFrame, tree: SuffixTree, min_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys and the counts of the frequent phrases that are one token longer than the tree's longest."""
-    shared = share(streams.sparkSession, tree)
+def _next_level(counts: DataFrame, above: DataFrame, depth: int, settings: TreeSettings) -> tuple[DataFrame, DataFrame]:
+    """The phrases of ``counts`` with their ``probability``, and the retained contexts with their ``backoff``.
+
+    Both have a ``weight`` in log10. It is null for a phrase whose context predicts just as its suffix does.
+    """
+    context = F.substring("phrase", 1, depth * SYMBOL_BYTES)
+    suffix = F.substring("phrase", 1 + SYMBOL_BYTES, depth * SYMBOL_BYTES)
+    suffixes = above.selectExpr("phrase AS suffix", "probability AS inherited")
+    listed = materialize(lookup_by(counts.withColumn("suffix", suffix), suffixes, ["suffix"]).drop("suffix"), "listed")
+    listed = listed.withColumn("context", context)
+    retained = materialize(_retained_contexts(listed, above, settings), "contexts")
+
+    own = (F.col("n") - settings.discount) / F.col("total")
+    level = lookup_by(listed, retained.drop("in_tree"), ["context"], "left").select(
+        "phrase",
+        "n",
+        "in_tree",
+        F.coalesce(own, "inherited").alias("probability"),
+        F.log10(own / (F.col("backoff") * F.col("inherited"))).alias("weight"),
+    )
+    contexts = retained.selectExpr("context AS phrase", "in_tree", "backoff", "log10(backoff) AS weight")
+    return materialize(level, "level"), contexts
+
+
+def _retained_contexts(listed: DataFrame, above: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Each ``context`` that passes the divergence test, with its ``total`` count, ``in_tree`` and ``backoff``."""
+    discounted, total = F.col("n") - settings.discount, F.col("total")
+    sums = listed.groupBy("context").agg(
+        F.count("*").alias("n_listed"),
+        (F.sum("n") - settings.discount * F.count("*")).alias("taken"),
+        _exact_sum(F.col("inherited")).alias("inherited"),
+        _exact_sum(discounted * F.log(discounted / F.col("inherited"))).alias("surprise"),
+    )
+    left = total - F.col("taken")
+    backoff = left / total / (1 - F.col("inherited"))
+    gain = F.col("surprise") - F.col("taken") * F.log(total) + left * F.log(backoff)
+    contexts = sums.join(above.selectExpr("phrase AS context", "n AS total", "in_tree"), "context")
+    retained = contexts.where(gain >= settings.min_gain * F.col("n_listed"))
+    return retained.select("context", "total", "in_tree", backoff.alias("backoff"))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (batch["symbols"] for batch in batches):
-            for rows in bounded_runs(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
-                stream = np.frombuffer(b"".join([np.int32(END).tobytes(), *texts[rows].to_pylist()]), np.int32)
-                keys, counts = np.unique(shared.value.candidates(stream, min_count), return_counts=True)
-                yield from pa.table({"key": keys, "n": counts}).to_batches(OUTPUT_ROWS)
 
-    counts = over_batches(streams, count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    frequent = counts.where(F.col("n") >= min_count).toArrow().sort_by("key")
-    return frequent["key"].to_numpy(), frequent["n"].to_numpy()
+def _tree_part(table: DataFrame, value: str, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols and the values of the phrases that are broadcast."""
+    part = table.where("in_tree").select("phrase", value).toArrow()
+    return as_symbols(part["phrase"].combine_chunks(), length), part[value].to_numpy()
 
 
 def _score_slice(texts: pa.Array, alphabet: Alphabet, tree: SuffixTree) -> pa.Array:
@@ -159,4 +229,5 @@ def _score_slice(texts: pa.Array, alphabet: Alphabet, tree: SuffixTree) -> pa.Ar
         base_score=per_text(np.log10(at_root)),
         gain=per_text(np.log10(in_state / at_root)),
         rare=lists_of(tokens.rare_words, per_text(tokens.symbols[1:] < 0)),
+        **_stream(tokens),
     )

@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from tastegraph.llm.batches import Words
 
@@ -46,13 +47,11 @@ class Alphabet:
 class Level(NamedTuple):
     """The contexts of one length with their next symbols.
 
-    Per phrase: its key, its count, the number of its ``suffix`` one level up, and its last symbol's ``probability``.
+    Per phrase: its key, and its last symbol's ``probability``.
     Per context: whether it is ``retained``, and the ``backoff`` factor on its suffix's probability of other symbols.
     """
 
     keys: np.ndarray
-    counts: np.ndarray
-    suffix: np.ndarray
     probability: np.ndarray
     retained: np.ndarray
     backoff: np.ndarray
@@ -70,33 +69,22 @@ class SuffixTree:
         """The training count of each symbol; 0 if absent."""
         return np.where(symbols < 0, 0, self.counts[symbols])
 
-    def candidates(self, stream: np.ndarray, min_count: int) -> np.ndarray:
-        """The key of each phrase in ``stream`` that could join the next level: both its shorter parts are frequent."""
-        stream = np.where(self.counts_of(stream) >= min_count, stream, ABSENT)
-        *_, (contexts, suffixes) = self._walk(stream)
-        possible = (contexts >= 0) & (suffixes >= 0)
-        return self._keys(contexts[possible], stream[1:][possible])
-
-    def grown(self, keys: np.ndarray, counts: np.ndarray, discount: float, min_gain: float) -> SuffixTree:
-        """The tree with one more level. A context that fails the divergence test predicts just as its suffix does."""
-        contexts, symbols = np.divmod(keys, len(self.counts))
-        if self.levels:
-            above = self.levels[-1]
-            suffix = _places(self._keys(above.suffix[contexts], symbols), above.keys)
-            context_counts, inherited = above.counts, above.probability[suffix]
-        else:
-            suffix, context_counts, inherited = symbols, self.counts, self._at_root(symbols)
-
-        def per_context(values: np.ndarray | None) -> np.ndarray:
-            return np.bincount(contexts, values, len(context_counts))
-
-        own = (counts - discount) / context_counts[contexts]
-        unlisted = 1 - per_context(own)
-        backoff = unlisted / (1 - per_context(inherited))
-        divergence = per_context(own * np.log(own / inherited)) + unlisted * np.log(backoff)
-        retained = context_counts * divergence >= min_gain * np.maximum(1, per_context(None))
-        level = Level(keys, counts, suffix, np.where(retained[contexts], own, inherited), retained, backoff)
-        return replace(self, levels=(*self.levels, level))
+    def grown(
+        self, phrases: np.ndarray, probability: np.ndarray, contexts: np.ndarray, backoff: np.ndarray
+    ) -> SuffixTree:
+        """The tree with one more level, from its phrases and its retained contexts as rows of symbols."""
+        n_contexts = len(self.levels[-1].keys if self.levels else self.counts)
+        if not n_contexts:
+            return self
+        retained, factors = np.zeros(n_contexts, bool), np.ones(n_contexts)
+        numbers = self._numbers(contexts)
+        retained[numbers], factors[numbers] = True, backoff
+        keys = self._keys(self._numbers(phrases[:, :-1]), phrases[:, -1])
+        return replace(self, levels=(*self.levels, Level(keys, probability, retained, factors)))
+
+    def longest_phrases(self, stream: np.ndarray) -> np.ndarray:
+        """For each symbol after the first: the length of the longest phrase in the tree that ends with it."""
+        return sum(phrases >= 0 for _, phrases in self._walk(stream))
 
     def probabilities(self, stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each symbol after the first: its probability at the root, and given its longest retained suffix."""
@@ -105,8 +93,9 @@ class SuffixTree:
         steps = list(self._walk(stream))
         for level, (contexts, _), (_, phrases) in zip(self.levels, steps, steps[1:]):
             here = np.flatnonzero((contexts >= 0) & level.retained[contexts])
-            backed_off = in_state[here] * level.backoff[contexts[here]]
-            in_state[here] = np.where(phrases[here] >= 0, level.probability[phrases[here]], backed_off)
+            listed = here[phrases[here] >= 0]
+            in_state[here] *= level.backoff[contexts[here]]
+            in_state[listed] = level.probability[phrases[listed]]
         return at_root, in_state
 
     def _walk(self, stream: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -121,6 +110,12 @@ class SuffixTree:
             contexts = np.roll(np.where(symbols == END, ABSENT, phrases), 1)
             yield contexts, phrases
 
+    def _numbers(self, phrases: np.ndarray) -> np.ndarray:
+        numbers = phrases[:, 0]
+        for level, symbols in zip(self.levels, phrases.T[1:]):
+            numbers = _places(self._keys(numbers, symbols), level.keys)
+        return numbers
+
     def _at_root(self, symbols: np.ndarray) -> np.ndarray:
         return (self.counts_of(symbols) + 0.5) / self.root_mass
 
@@ -128,5 +123,11 @@ class SuffixTree:
         return contexts.astype(np.int64) * len(self.counts) + symbols
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """What stands for each word outside the alphabet. Hashes are negative, and so never equal a symbol."""
+    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, words.cast(pa.binary()).to_pylist()), np.uint64, len(words))
+    return (digests | np.uint64(1 << 63)).view(np.int64)
+
+
 def _places(values: pa.Array | np.ndarray, among: pa.Array | np.ndarray) -> np.ndarray:
     return pc.index_in(pa.array(values), value_set=pa.array(among)).fill_null(ABSENT).to_numpy()

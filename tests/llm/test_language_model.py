@@ -101,3 +101,14 @@ def test_words_beyond_the_broadcast_alphabet_keep_their_exact_counts(spark):
     scores = plain_model([text for _, text in rows], SETTINGS)
     found = rows_of(small.score(documents(spark, rows + HELD_OUT)).drop("score"))
     assert_scores(found, [(doc_id, *scores(text)[:3]) for doc_id, text in rows + HELD_OUT])
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("min_share", [0.02, 0.2])
+def test_phrases_beyond_the_broadcast_tree_predict_as_in_the_plain_model(spark, min_share):
+    rows = [*TRAINING, *((900 + number, f"seldom seen {'long' * 30} x y pair") for number in range(4))]
+    small = SuffixTreeModel.train(documents(spark, rows), TreeSettings(min_share=min_share))
+    assert all(len(level.keys) <= 1 / min_share for level in small.tree.levels)
+    scores = plain_model([text for _, text in rows], SETTINGS)
+    rows += [*HELD_OUT, (950, "seldom p seen x y pair"), (951, None)]
+    assert_scores(rows_of(small.score(documents(spark, rows))), [(doc_id, *scores(text)) for doc_id, text in rows])
