@@ -1,12 +1,12 @@
 """Removing blocks of lines that a document shares with an earlier one, by aligning the two.
 
-Spark counts the holders of every line hash. A rare line pairs each later holder with its first holder, so a group
+Spark counts the holders of every line hash. A shared line pairs each later holder with its first holder, so a group
 of copies gives a star of pairs and never all of them. Each pair is aligned by patience diff, and the aligned blocks
-go from the later document. A partner is shipped in pages, and only the pages with a shared rare line, so a giant
+go from the later document. A partner is shipped in pages, and only the pages with a shared line, so a giant
 document that many others quote costs each of them little.
 
-A frequent line says nothing about where a document comes from and proposes no partner. It is not lost either:
-outside its first holder, a run of frequent lines is a common block as it stands.
+Rare and frequent lines are aligned alike. Only a frequent one can send any number of documents to the same page, so
+those pages are spread over several tasks.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegraph.llm.alignment import common_blocks, runs_of
+from tastegraph.llm.alignment import common_blocks
 from tastegraph.llm.documents import WORD, doc_id, text_or_empty, whole_row
 from tastegraph.plans.scratch import materialize
 from tastegraph.plans.skew import lookup, lookup_by
@@ -28,12 +28,14 @@ LAST_ID = 2**63 - 1
 
 @dataclass(frozen=True)
 class LineDedup:
-    """Deletes common blocks of at least ``min_block_chars``. A line with up to ``max_rare_holders`` holders is rare.
+    """Deletes common blocks of at least ``min_block_chars``, however many documents hold them.
 
     Lines end at ``\\n`` and are equal if their 64-bit hashes are. A line of ``min_block_chars`` that an earlier
     document holds always goes. Shorter and blank lines go only as part of a block, and repeats within the first
     holder stay. Earlier means a smaller id; a null id comes last, and a hash of the text orders rows with the same id.
     Rows that repeat both id and text are one document, and each gets the same result. A null text stays null.
+
+    A line with more than ``max_rare_holders`` holders is frequent. That steers the layout, never a result.
     """
 
     min_block_chars: int = 20
@@ -71,27 +73,20 @@ class LineDedup:
     def _removals(self, hashed: DataFrame) -> DataFrame:
         """For each ``doc`` that shares a line with an earlier one, whether each of its lines ``goes``."""
         repeats = materialize(self._repeats(hashed), "repeats")
-        rare = repeats.where("partner IS NOT NULL")
-        pairs = rare.groupBy("doc", "partner").agg(F.collect_list("position").alias("shared"))
-        pairs = lookup_by(pairs, _pages(hashed), ["partner"], skewed_like=rare)
-        frequent = repeats.where("partner IS NULL").select("doc", "position")
-        evidence = (
-            pairs.select("doc", F.struct("page", "shared").alias("pair"))
-            .unionByName(frequent, allowMissingColumns=True)
-            .groupBy("doc")
-            .agg(F.collect_list("pair").alias("pairs"), F.collect_list("position").alias("frequent"))
-        )
+        pairs = repeats.groupBy("doc", "partner").agg(F.collect_list("position").alias("shared"))
+        pairs = lookup_by(pairs, _pages(hashed), ["partner"], skewed_like=repeats.where("is_frequent"))
+        evidence = pairs.groupBy("doc").agg(F.collect_list(F.struct("page", "shared")).alias("pairs"))
         min_chars = self.min_block_chars
 
         def align(*columns):
             flags = [_lines_that_go(*(value.as_py() for value in row), min_chars) for row in zip(*columns)]
             return pa.array(flags, pa.list_(pa.bool_()))
 
-        goes = F.arrow_udf(align, "array<boolean>")("hashes", "sizes", "pairs", "frequent")
+        goes = F.arrow_udf(align, "array<boolean>")("hashes", "sizes", "pairs")
         return hashed.join(evidence, "doc").select("doc", goes.alias("goes"))
 
     def _repeats(self, hashed: DataFrame) -> DataFrame:
-        """The ``position`` of each line that an earlier document holds; if it is rare, with its ``partner`` page."""
+        """The ``position`` of each line that an earlier document holds, its ``partner`` page and ``is_frequent``."""
         lines = hashed.select("doc", F.posexplode(F.arrays_zip("hashes", "sizes")).alias("position", "line"))
         lines = lines.where("line.sizes > 0").select("doc", "position", F.col("line.hashes").alias("hash"))
         holders = lines.groupBy("hash", "doc").agg(F.min("position").alias("position"))
@@ -99,8 +94,8 @@ class LineDedup:
         shared = holders.groupBy("hash").agg(first.alias("first"), F.count("*").alias("n_holders"))
         shared = materialize(shared.where("n_holders > 1"), "shared")
         later = lookup(lines, shared, "hash").where(F.col("doc") != F.col("first.doc"))
-        partner = F.when(F.col("n_holders") <= self.max_rare_holders, F.col("first"))
-        return later.select("doc", "position", partner.alias("partner"))
+        is_frequent = F.col("n_holders") > self.max_rare_holders
+        return later.select("doc", "position", F.col("first").alias("partner"), is_frequent.alias("is_frequent"))
 
 
 def _doc() -> Column:
@@ -118,12 +113,10 @@ def _pages(hashed: DataFrame) -> DataFrame:
     return hashed.select(F.inline(F.transform(numbers, page)))
 
 
-def _lines_that_go(
-    hashes: list[int], sizes: list[int], pairs: list[dict], frequent: list[int], min_chars: int
-) -> list[bool]:
+def _lines_that_go(hashes: list[int], sizes: list[int], pairs: list[dict], min_chars: int) -> list[bool]:
     goes = [False] * len(hashes)
     partners = [(pair["page"], pair["shared"]) for pair in pairs]
-    for start, stop in [*common_blocks(hashes, partners), *runs_of(frequent)]:
+    for start, stop in common_blocks(hashes, partners):
         if sum(sizes[start:stop]) >= min_chars:
             goes[start:stop] = [True] * (stop - start)
     return goes

@@ -46,6 +46,17 @@ def test_every_long_line_stays_in_its_first_holder_only_however_frequent(spark,
     assert rows_of(LineDedup(max_rare_holders=4).report(docs), "doc_id", "text") == expected
 
 
+def test_a_block_with_blank_lines_goes_alike_from_100_and_101_copies(spark):
+    rows, expected = [], []
+    for n_copies, body in [(100, A), (101, B)]:
+        block = f"\nTitle {n_copies}\n\n{body}\n \nBye {n_copies}\n"
+        for copy in range(n_copies):
+            number = 1_000 * n_copies + copy
+            rows.append((number, f"Own {number}\n{block}"))
+            expected.append((number, f"Own {number}") if copy else rows[-1])
+    assert rows_of(LineDedup().report(documents(spark, rows)), "doc_id", "text") == expected
+
+
 @pytest.mark.usefixtures("either_scale")
 def test_odd_rows_pass_unchanged_but_for_the_copy_with_a_null_id(odd_docs):
     kept = LineDedup().deduplicate(odd_docs)
