@@ -1,16 +1,17 @@
 """The main text of web pages, by removing the template of each site.
 
 Every element subtree is hashed, and Spark counts on how many of a host's pages it occurs. Subtrees that recur
-across much of a host are its template and are deleted from all its pages. Counting can't see furniture that changes
-from page to page, such as adverts and comments, nor anything on a host with very few pages. That goes by what the
-markup declares.
+across much of a host, or on many of its pages, are its template and are deleted from all its pages. Counting can't see
+furniture that changes from page to page, such as adverts and comments, nor anything on a host with very few pages.
+That goes by what the markup declares.
 
-Only hashes are shuffled for the counts. The templates are joined to the pages, which are then read a second time.
+Only hashes are shuffled for the counts. The templates are broadcast if they are small, and else joined to the subtrees
+of each page. The pages are then read a second time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -18,10 +19,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegraph.llm.batches import over_texts
+from tastegraph.llm.batches import over_texts, share
 from tastegraph.llm.markup import ANYWHERE, ARTICLE, Block, Page
 from tastegraph.plans.scratch import materialize
-from tastegraph.plans.skew import lookup
+from tastegraph.plans.skew import fits_broadcast, lookup, lookup_by
 
 HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 
@@ -30,7 +31,8 @@ HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 class TemplateRemoval:
     """A subtree is template if it is on ``min_pages`` pages of a host, and on ``min_share`` of them.
 
-    Inside an ``<article>`` it takes ``min_article_share`` and twice the pages, because articles do quote each other.
+    From ``many_pages`` on it needs no share, because each section or language of a large host has its own template.
+    Inside an ``<article>`` it always takes ``min_article_share`` and twice ``min_pages``, as articles quote each other.
     Pages with the same main text count once, so copies of an article never turn it into a template. A page whose
     URL is null or has no host belongs to no site and has no template.
     """
@@ -38,6 +40,7 @@ class TemplateRemoval:
     min_pages: int = 3
     min_share: float = 0.3
     min_article_share: float = 0.8
+    many_pages: int = 50
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """Per row: ``page_id``, ``url``, the main ``text``, its ``n_chars``, and the ``n_template_blocks`` deleted.
@@ -45,26 +48,28 @@ class TemplateRemoval:
         Character references are decoded, white space in a block becomes one space, and blocks are joined by a line
         feed; ``<br>`` ends a block too. Null or empty HTML, and a page that is all template, give the empty text.
         """
-        rows = pages.select("page_id", "url", "html", _host())
-        rows = lookup(rows, materialize(self.templates(pages), "templates"), "host", "left")
-
-        def main_texts(html, template, article_template):
-            rows = zip(html, template, article_template)
-            texts = [_main_text(*(value.as_py() for value in row)) for row in rows]
-            return pa.array(texts, pa.struct({"text": pa.string(), "n_template_blocks": pa.int64()}))
-
-        main = F.arrow_udf(main_texts, "text string, n_template_blocks long")("html", "template", "article_template")
+        outlines = _page_outlines(pages)
+        templates = materialize(self._templates(outlines), "templates")
+        rows = pages.select("page_id", "url", "html", _host(), _page())
+        if fits_broadcast(templates):
+            by_host: dict[int, dict[int, bool]] = {}
+            for host, subtree, in_articles in templates.collect():
+                by_host.setdefault(host, {})[subtree] = in_articles
+            shared = share(pages.sparkSession, by_host)
+            main = _main_texts("host", lambda host: shared.value.get(host, {}))
+        else:
+            rows = lookup_by(rows, _page_templates(outlines, templates), ["host", "page"], "left", skewed_like=outlines)
+            main = _main_texts("template", lambda entries: dict(entries or ()))
         return rows.select("page_id", "url", main.alias("main")).select(
             "page_id", "url", "main.text", F.length("main.text").cast("long").alias("n_chars"), "main.n_template_blocks"
         )
 
     def templates(self, pages: DataFrame) -> DataFrame:
-        """Per hashed ``host``: the hashes of its ``template``, and of the part that also holds inside articles.
+        """Each hashed ``host`` and ``subtree`` that is template, and whether that also holds ``in_articles``."""
+        return self._templates(_page_outlines(pages))
 
-        A list is at most ``1 / min_share`` times as long as the host's mean page has subtrees.
-        """
-        outline = over_texts(_outlines, "content long, subtrees array<long>", "html").alias("outline")
-        outlines = pages.select(_host(), "html").dropna().select("host", outline).select("host", "outline.*")
+    def _templates(self, outlines: DataFrame) -> DataFrame:
+        outlines = outlines.where("host IS NOT NULL AND content IS NOT NULL")
         distinct = outlines.groupBy("host", "content").agg(F.max("subtrees").alias("subtrees")).drop("content")
         distinct = materialize(distinct, "outlines")
         sizes = materialize(distinct.groupBy("host").agg(F.count("*").alias("n_pages")), "hosts")
@@ -73,14 +78,8 @@ class TemplateRemoval:
         n, n_pages = F.col("count"), F.col("n_pages")
         recurring = lookup(counts.where(n >= self.min_pages), sizes, "host", skewed_like=distinct)
         in_articles_too = (n >= 2 * self.min_pages) & (n >= self.min_article_share * n_pages)
-        return (
-            recurring.where(n >= self.min_share * n_pages)
-            .groupBy("host")
-            .agg(
-                F.collect_list("subtree").alias("template"),
-                F.collect_list(F.when(in_articles_too, F.col("subtree"))).alias("article_template"),
-            )
-        )
+        templates = recurring.where((n >= self.min_share * n_pages) | (n >= self.many_pages))
+        return templates.select("host", "subtree", in_articles_too.alias("in_articles"))
 
 
 def _host() -> Column:
@@ -88,6 +87,25 @@ def _host() -> Column:
     return F.when(name != "", F.xxhash64(name)).alias("host")
 
 
+def _page() -> Column:
+    return F.xxhash64("page_id", "url", "html").alias("page")
+
+
+def _page_outlines(pages: DataFrame) -> DataFrame:
+    """Per row: its hashed ``host`` and ``page``, and its ``content`` and ``subtrees``, which are null without HTML."""
+    outline = over_texts(_outlines, "content long, subtrees array<long>", F.when(_host().isNotNull(), F.col("html")))
+    outlines = pages.select(_host(), _page(), F.when(F.isnotnull("html"), outline).alias("outline"))
+    return materialize(outlines.select("host", "page", "outline.*"), "pages")
+
+
+def _page_templates(outlines: DataFrame, templates: DataFrame) -> DataFrame:
+    """Per ``host`` and ``page``: the part of the ``template`` that is on it, so no list is longer than its page."""
+    subtrees = outlines.select("host", "page", F.explode("subtrees").alias("subtree"))
+    template = F.map_from_entries(F.collect_set(F.struct("subtree", "in_articles"))).alias("template")
+    found = lookup_by(subtrees, templates, ["host", "subtree"])
+    return materialize(found.groupBy("host", "page").agg(template), "found")
+
+
 def _outlines(html: pa.Array) -> pa.Array:
     """For each page, a hash of what looks like its content, and the hashes of its subtrees."""
     outlines = [
@@ -97,13 +115,23 @@ def _outlines(html: pa.Array) -> pa.Array:
     return pa.array(outlines, pa.struct({"content": pa.int64(), "subtrees": pa.list_(pa.int64())}))
 
 
-def _main_text(html: str | None, template: list[int] | None, article_template: list[int] | None) -> tuple[str, int]:
+def _main_texts(column: str, template_of: Callable[..., Mapping[int, bool]]) -> Column:
+    """The main text of each page, without the template that ``template_of`` gives for its value in ``column``."""
+
+    def main_texts(html, values):
+        texts = [_main_text(page.as_py(), template_of(value.as_py())) for page, value in zip(html, values)]
+        return pa.array(texts, pa.struct({"text": pa.string(), "n_template_blocks": pa.int64()}))
+
+    return F.arrow_udf(main_texts, "text string, n_template_blocks long")("html", column)
+
+
+def _main_text(html: str | None, template: Mapping[int, bool]) -> tuple[str, int]:
+    """``template`` tells for each of its subtrees whether it goes inside articles too."""
     page = Page(html or "")
-    outside, inside = set(template or ()), set(article_template or ())
     deleted: set[int] = set()
     # Outer subtrees close last, so in this order each block is deleted once.
     for tree in reversed(page.subtrees):
-        if tree.start not in deleted and tree.hash in (inside if tree.scope == ARTICLE else outside):
+        if tree.start not in deleted and tree.hash in template and (tree.scope != ARTICLE or template[tree.hash]):
             deleted.update(range(tree.start, tree.stop))
     return _declared_text(block for i, block in enumerate(page.blocks) if i not in deleted), len(deleted)
 

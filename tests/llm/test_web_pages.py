@@ -54,6 +54,21 @@ def test_subtrees_go_only_where_they_recur_across_the_host(spark):
     assert rows_of(found, "page_id", "text", "n_template_blocks") == expected
 
 
+@pytest.mark.usefixtures("either_scale")
+def test_each_section_of_a_large_host_loses_its_own_template_but_articles_keep_their_quotes(spark):
+    def section_page(n):
+        return f"<div>Section {n % 5}</div><p>Story {n}</p><div>Desk {n % 5}</div>"
+
+    rows = [(n, f"https://large.example/{n}", section_page(n)) for n in [0, *range(300)]]
+    expected = [(n, f"Story {n}", 2) for n in [0, *range(300)]]
+    rows += [(300, "https://large.example/", f"<article>{section_page(300)}"), (301, "//other.example", rows[0][2])]
+    expected += [(300, "Section 0\nStory 300\nDesk 0", 0), (301, "Section 0\nStory 0\nDesk 0", 0)]
+    rows += [(302, "https://large.example/", None), (303, None, "<div>Section 0</div>")]
+    expected += [(302, "", 0), (303, "Section 0", 0)]
+    found = TemplateRemoval().extract(frame(spark, rows, PAGES))
+    assert rows_of(found, "page_id", "text", "n_template_blocks") == expected
+
+
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
 @given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_nested_subtrees_of_its_blocks(parts):
