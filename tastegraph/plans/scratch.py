@@ -10,7 +10,7 @@ import functools
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastegraph.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # The nodes of a logical plan that cost no more than reading its tables.
 _SCAN_NODES = frozenset(
     "DataSourceV2ScanRelation Filter Generate InMemoryRelation LocalRelation LogicalRDD LogicalRelation Project Range "
@@ -27,6 +28,8 @@ _SCAN_NODES = frozenset(
 
 _folders_in_scope: ContextVar[list[str] | None] = ContextVar("folders_in_scope", default=None)
 _setup_lock = threading.Lock()
+# Per session and setting that is changed for a while: its earlier value, and the blocks that need the change.
+_overridden: dict[tuple[int, str], tuple[str | None, int]] = {}
 
 
 def ensure_checkpoint_folder(spark: SparkSession) -> str:
@@ -58,6 +61,13 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return write_and_read(rows, scratch_folder(rows.sparkSession, name))
 
 
+def distil(spark: SparkSession, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise what ``build`` returns, and free the disk of the scratch tables and shuffles behind it."""
+    folder = scratch_folder(spark, name)
+    with scratch_scope(spark), setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        return write_and_read(build(), folder)
+
+
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` in a form that is cheap to read again: as they are if they only scan tables, else materialised."""
 
@@ -90,6 +100,27 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             Location(spark, folder).remove()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting until the last of the blocks that overlap this one, in any thread, has ended."""
+    slot = (id(spark), key)
+    with _setup_lock:
+        before, n_blocks = _overridden.get(slot, (spark.conf.get(key, None), 0))
+        _overridden[slot] = (before, n_blocks + 1)
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        with _setup_lock:
+            _, n_blocks = _overridden.pop(slot)
+            if n_blocks > 1:
+                _overridden[slot] = (before, n_blocks - 1)
+            elif before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
+
+
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="tastegraph-", ignore_cleanup_errors=True)
