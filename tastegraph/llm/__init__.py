@@ -1,16 +1,19 @@
 """Preparing text corpora for language-model training.
 
-``exact_dedup``     equal texts, through an extendible hash index on shared files
-``line_dedup``      blocks of lines copied from earlier documents, by patience alignment
-``near_dedup``      SimHash groups, by covering locality-sensitive hashing
-``quality``         repetition rules and a line-labelling conditional random field
-``toxicity``        noisy-channel restoration of disguised words, then a classifier
-``language_model``  scoring with a probabilistic suffix tree
-``web_pages``       main text of HTML pages, with each site's template removed
-``secret_scan``     credentials, with a ledger of what was scanned before
-``mixing``          sampling and repeating sources to target weights
-``tokenization``    SentencePiece encoding and decoding, with giant texts spread over tasks
-``jobs``            each of these over the tables of a data folder
+``exact_dedup``      equal texts, through an extendible hash index on shared files
+``line_dedup``       blocks of lines copied from earlier documents, by patience alignment
+``substring_dedup``  repeated runs of words, found exactly behind a count-min prefilter
+``near_dedup``       SimHash groups, by covering locality-sensitive hashing
+``quality``          repetition rules and a line-labelling conditional random field
+``toxicity``         noisy-channel restoration of disguised words, then a classifier
+``language_model``   scoring with a probabilistic suffix tree
+``web_pages``        main text of HTML pages, with each site's template removed
+``secret_scan``      credentials, with a ledger of what was scanned before
+``divergence``       how far the sources' term distributions are apart, from one-hot matrix products
+``clustering``       exact k-means over embeddings, with heaps of distance bounds
+``mixing``           sampling and repeating sources to target weights
+``tokenization``     SentencePiece encoding and decoding, with giant texts spread over tasks
+``jobs``             each of these over the tables of a data folder
 
 A document is a row with an integer ``doc_id`` and a ``text``. Unless an operator says otherwise, a null text
 counts as empty, an id may be null or repeated, every input row gives one result row, and an empty table gives an

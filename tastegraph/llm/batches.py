@@ -47,13 +47,13 @@ def over_texts(
     def by_slices(column):
         return pa.concat_arrays([kernel(part) for _, part in text_slices(column, max_bytes)])
 
-    _limit_batches(SparkSession.active())
+    limit_batches(SparkSession.active())
     return F.arrow_udf(by_slices, returns)(texts)
 
 
 def over_batches(rows: DataFrame, kernel: Callable[[Batches], Batches], returns: str) -> DataFrame:
     """``mapInArrow`` for rows that hold whole texts."""
-    _limit_batches(rows.sparkSession)
+    limit_batches(rows.sparkSession)
     return rows.mapInArrow(kernel, returns)
 
 
@@ -121,6 +121,7 @@ class Words:
         return cls(values.filter(is_word), owners, np.bincount(owners, minlength=len(texts)))
 
 
-def _limit_batches(spark: SparkSession) -> None:
+def limit_batches(spark: SparkSession) -> None:
+    """Keep the batches that are sent to Python small, unless the session has its own limit."""
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)

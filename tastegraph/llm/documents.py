@@ -12,6 +12,7 @@ from tastegraph.llm.batches import OUTPUT_ROWS, Words, over_batches, text_slices
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+LAST_ID = 2**63 - 1
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -24,6 +25,11 @@ def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
 
+def doc_key() -> Column:
+    """``doc``: what identifies a document, and orders it by its id, null last, and then by a hash of its text."""
+    return F.struct(F.coalesce(doc_id(), F.lit(LAST_ID)).alias("id"), F.xxhash64("text").alias("digest")).alias("doc")
+
+
 def whole_row() -> Column:
     """All columns in one struct ``row``, where their names can't clash with an operator's. ``row.*`` unpacks it."""
     return F.struct("*").alias("row")

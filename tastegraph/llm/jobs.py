@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastegraph.llm.clustering import HeapKMeans
+from tastegraph.llm.divergence import SourceAudit
 from tastegraph.llm.documents import fold_of
 from tastegraph.llm.exact_dedup import duplicate_groups
 from tastegraph.llm.language_model import SuffixTreeModel
@@ -15,6 +17,7 @@ from tastegraph.llm.mixing import Mix, cycled_weights
 from tastegraph.llm.near_dedup import SimHash
 from tastegraph.llm.quality import QualityRules
 from tastegraph.llm.secret_scan import BASE_RULES, SecretLedger, spans_as_text
+from tastegraph.llm.substring_dedup import SubstringDedup
 from tastegraph.llm.tables import has_corpus_table, read_corpus_table
 from tastegraph.llm.tokenization import PieceTokenizer
 from tastegraph.llm.toxicity import ToxicityModel
@@ -98,6 +101,27 @@ def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenized(read_corpus_table(spark, data_dir, "documents"))
 
 
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's wording is from every other's in its language, and the 200 terms that it overuses most."""
+    return SourceAudit.of(read_corpus_table(spark, data_dir, "documents")).report()
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its cluster out of 40, how tight the clusters are, and a digest of its centroid."""
+    clustering = HeapKMeans().fit(read_corpus_table(spark, data_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    # One row per cluster.
+    clusters = F.broadcast(clustering.clusters().select("cluster", "cluster_inertia", "inertia", digest))
+    members = clustering.members.join(clusters, "cluster")
+    return members.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document repeat 20 words seen earlier, and a digest of the words that stay."""
+    report = SubstringDedup().report(read_corpus_table(spark, data_dir, "documents"))
+    return report.select("doc_id", "n_words", "n_removed", F.sha2("kept_words", 256).alias("kept_sha256"))
+
+
 def tokenized(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """``doc_id``, ``ids``, ``n_tokens`` and ``round_trip`` for every row of ``docs``."""
     tokenizer = PieceTokenizer(docs.sparkSession, model_file or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
@@ -121,11 +145,14 @@ JOBS = (
     page_texts,
     exact_dedup,
     line_dedup,
+    substring_dedup,
     simhash_dedup,
     quality_rules,
     toxicity_scores,
     language_model_scores,
     secret_scan,
+    source_divergence,
+    embedding_clusters,
     source_mix,
     sentencepiece_ids,
 )

@@ -8,6 +8,7 @@ from tastegraph.sources.filesystem import Location
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
+    "embeddings": "vec_id long, embedding array<double>",
     "labels": "doc_id long, quality long, toxic long",
     "pages": "page_id long, url string, html string",
 }

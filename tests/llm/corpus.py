@@ -68,7 +68,7 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 def with_clashing_columns(docs: DataFrame) -> DataFrame:
     """Add columns whose names clash or need quoting, and a map, which Spark can neither hash nor compare."""
     clashing = dict.fromkeys([*CLASHING, "label", "a.b`c"], F.lit("extra"))
-    return docs.withColumns({**clashing, "tags": F.create_map(F.lit(1), "lang")})
+    return docs.withColumns({**clashing, "tags": F.create_map(F.lit(1), F.lit("tag"))})
 
 
 def in_order(rows) -> list[tuple]:

@@ -10,7 +10,7 @@ import corpus_pipeline
 from tastegraph.llm import jobs, jobs_sql
 from tastegraph.llm.tables import SCHEMAS, read_corpus_table
 from tastegraph.plans.scratch import materialize
-from tests.comparison import assert_same_rows, data_dir
+from tests.comparison import assert_matches_sql, assert_same_rows, data_dir
 from tests.llm.corpus import ODD_ROWS, documents, prose, sql_over, with_clashing_columns
 from tests.samples import frame, rows_of
 
@@ -45,12 +45,32 @@ def test_exact_columns_match_their_sql(spark, job, sql):
     assert_same_rows(job(spark, data_dir()).select(expected.column_names).toArrow(), expected)
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        pytest.param(jobs.source_divergence, jobs_sql.SOURCE_DIVERGENCES, id="divergence"),
+        pytest.param(jobs.embedding_clusters, jobs_sql.EMBEDDING_CLUSTERS, id="clusters"),
+        pytest.param(jobs.substring_dedup, jobs_sql.WORDS_OUTSIDE_REPEATS, id="substring"),
+    ],
+)
+def test_exact_results_match_their_sql(spark, job, sql):
+    assert_matches_sql(job(spark, data_dir()), sql, data_dir())
+
+
 @pytest.mark.parametrize("job", [*jobs.JOBS, corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
 
 
-@pytest.mark.parametrize("job", jobs.JOBS)
+WITHOUT_A_ROW_PER_INPUT = [jobs.source_divergence, jobs.embedding_clusters, corpus_pipeline.run]
+
+
+@pytest.mark.parametrize("job", WITHOUT_A_ROW_PER_INPUT)
+def test_rows_of_nothing_but_nulls_leave_nothing_to_compare_or_train_on(spark, null_dir, job):
+    assert job(spark, null_dir).collect() == []
+
+
+@pytest.mark.parametrize("job", [job for job in jobs.JOBS if job not in WITHOUT_A_ROW_PER_INPUT])
 def test_rows_of_nothing_but_nulls_each_get_a_result(spark, null_dir, job):
     assert [row[0] for row in job(spark, null_dir).collect()] == [None, None]
 
