@@ -146,4 +146,9 @@ def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table passes Spark's size check for a broadcast join."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(table) <= limit
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """The planner's estimate of a table's size, which for stored files goes by their length."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
