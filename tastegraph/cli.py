@@ -14,10 +14,11 @@ from tastegraph.jobs import evaluation, factorization, ingest, neighborhood, pro
 from tastegraph.operators.estimators import FactorEstimator, load_model
 from tastegraph.operators.evaluation import DEFAULT_KS
 from tastegraph.operators.kinds import Kind
-from tastegraph.operators.least_squares import Solver
+from tastegraph.operators.least_squares import DEFAULT_SETTINGS, Solver
 from tastegraph.operators.neighborhood import DEFAULT_K, NeighborhoodModel
 from tastegraph.operators.ratings import unique_ratings
 from tastegraph.operators.recommender import require_new_folder
+from tastegraph.operators.reports import what_is_held
 from tastegraph.operators.requests import CHOICES, answer_list_requests
 from tastegraph.operators.similarity import Metric
 from tastegraph.plans.scratch import scratch_scope
@@ -90,6 +91,12 @@ def _similar(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return nearest if args.output else nearest.orderBy("id", "rank")
 
 
+def _lookup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    model = NeighborhoodModel.load(spark, args.model)
+    held = what_is_held(model, spark.createDataFrame([(wanted,) for wanted in args.id], f"{model.kind.column} long"))
+    return held if args.output else held.orderBy("id", "section", "rank", "other_id")
+
+
 def _requests_for_ids(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     kind, ids = (Kind.USER, args.user) if args.user else (Kind.ITEM, args.item)
     rows = [(number, CHOICES[kind], wanted, wanted) for number, wanted in enumerate(ids, 1)]
@@ -158,13 +165,17 @@ def _parser() -> argparse.ArgumentParser:
     wanted.add_argument("--user", type=int, nargs="+", help="users to list similar users for")
     wanted.add_argument("--item", type=int, nargs="+", help="items to list similar items for")
 
+    lookup = add_command("lookup", _lookup, "show all that a saved neighbourhood model holds about some ids", writes)
+    lookup.add_argument("--model", required=True, help="folder of a saved item-based or user-based model")
+    lookup.add_argument("--id", type=int, nargs="+", required=True, help="ids of the model's own kind")
+
     train = add_command("train", _train, "train a model and save it", reads_text)
     train.add_argument("kind", choices=["item", "user", "factors"])
     train.add_argument("--model", required=True, help="new folder for the model")
     train.add_argument("--k", type=int, default=DEFAULT_K, help="neighbours per item or user")
     train.add_argument("--metric", type=Metric, choices=list(Metric), default=Metric.COSINE)
-    train.add_argument("--solver", type=Solver, choices=list(Solver), default=Solver.MLLIB, help="for factors")
-    train.add_argument("--blocks", type=int, help="MLlib's blocks per side; by the number of ratings if left out")
+    train.add_argument("--solver", type=Solver, choices=list(Solver), default=DEFAULT_SETTINGS.solver)
+    train.add_argument("--blocks", type=int, help="blocks per side of a factorisation; the solver's own if left out")
 
     score = add_command("score", _score, "score pairs with a saved model", writes)
     score.add_argument("--model", required=True, help="folder of a saved model")

@@ -8,29 +8,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.operators.kinds import Kind
+from tastegraph.plans.parallel import side_by_side
 from tastegraph.plans.scratch import materialize, stored
-from tastegraph.plans.skew import lookup, lookup_by, reusable_lookup
+from tastegraph.plans.skew import lookup, lookup_by
+from tastegraph.sources.keyed import KeyedRows
 
 # A profile up to this long is packed into arrays that travel with each request. A longer one is only ever joined to.
 SHORT_PROFILE = 2_000
 
 
-def gather_evidence(requests: DataFrame, ratings: DataFrame, lists: DataFrame, kind: Kind) -> DataFrame:
+def gather_evidence(requests: DataFrame, profiles: KeyedRows, lists: KeyedRows, kind: Kind) -> DataFrame:
     """One row per request and rated neighbour, with ``neighbor_id``, ``neighbor_rank``, ``weight`` and ``given``.
 
     Every request also keeps at least one row, in which ``given`` may be null, and ``has_profile`` and
     ``has_neighbors`` tell whether the model knows its two ends.
 
-    Only the requested profiles are read. A short one is intersected with the neighbour list within the row. For a
-    long one, each of the k neighbours is looked up in a salted join, so its length adds nothing to a request.
+    Only the requested profiles and lists leave their scans. A short profile is intersected with the list within the
+    row. For a long one, each of the k neighbours is looked up in a salted join, so its length adds nothing to a request.
     """
     via = kind.other.column
     requests = stored(requests, "requests")
-    ratings = reusable_lookup(ratings, requests.select(via).distinct(), via, "left_semi")
+    fetches = [lambda: profiles.rows_for(requests.select(via)), lambda: lists.rows_around(requests.select(kind.column))]
+    ratings, requested_lists = side_by_side(requests.sparkSession, lambda fetch: fetch(), fetches)
+    requested_lists = requested_lists.withColumnRenamed("id", kind.column)
     long_ones = ratings.groupBy(via).count().where(F.col("count") > SHORT_PROFILE)
     long_ones = materialize(long_ones, "long-profiles") if long_ones.count() else None
     known = lookup(requests, _short_profiles(ratings, long_ones, kind), via, "left")
-    known = lookup(known, lists.withColumnRenamed("id", kind.column), kind.column, "left", skewed_like=requests)
+    known = lookup(known, requested_lists, kind.column, "left", skewed_like=requests)
 
     is_long, neighbor = F.col("is_long"), F.col("neighbor_id")
     probed = F.when(is_long, F.col("neighbor_ids")).otherwise(F.array_intersect("neighbor_ids", "rated_ids"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import itertools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,59 +13,88 @@ from tastegraph.operators.kinds import Kind
 from tastegraph.operators.least_squares import FactorSettings, solve_side
 from tastegraph.operators.recommender import Recommender, read_metadata, require_new_folder, write_metadata
 from tastegraph.plans.dense.search import VectorIndex
+from tastegraph.plans.parallel import side_by_side
 from tastegraph.plans.ranking import top_per_group
-from tastegraph.plans.scratch import materialize
+from tastegraph.plans.scratch import materialize, stored
 from tastegraph.plans.skew import lookup
 from tastegraph.sources.filesystem import Location
+from tastegraph.sources.keyed import KeyedRows, RangeFiles, open_keyed
 
 FAMILY = "factors"
-FACTORS_SCHEMA = "kind string, id long, n_ratings long, factors array<double>"
+SIDE_SCHEMA = "id long, n_ratings long, factors array<double>"
+FACTORS_SCHEMA = f"kind string, {SIDE_SCHEMA}"
 # An approximate search trusts a cell for this part of the way from its mean score to its ceiling.
 APPROXIMATE_REACH = 0.6
 
 
 class FactorModel(Recommender):
-    """A stored table of ``kind``, ``id``, ``n_ratings`` and ``factors``.
+    """Stored ``factors``: a table of ``kind``, ``id``, ``n_ratings`` and ``factors``, or each side's rows by id.
 
     ``ratings`` are the unique ratings it was trained on. Only ``exclude_seen`` needs them, and they are not
     saved with the model.
     """
 
-    def __init__(self, factors: DataFrame, settings: FactorSettings, ratings: DataFrame | None = None) -> None:
-        super().__init__(factors.sparkSession)
-        self.factors = factors
+    def __init__(
+        self, factors: DataFrame | dict[Kind, KeyedRows], settings: FactorSettings, ratings: DataFrame | None = None
+    ) -> None:
+        if isinstance(factors, DataFrame):
+            factors = {kind: KeyedRows(factors.where(F.col("kind") == kind.value).drop("kind"), "id") for kind in Kind}
+        super().__init__(factors[Kind.USER].spark)
         self.settings = settings
         self.ratings = ratings
-        self._indexes: dict[Kind, VectorIndex] = {}
+        self._sides = factors
+        # By kind, and by whether the vectors are scaled to length 1.
+        self._indexes: dict[tuple[Kind, bool], VectorIndex] = {}
+        self._saved_indexes: str | None = None
 
     @classmethod
     def from_sides(cls, sides: dict[Kind, DataFrame], settings: FactorSettings, ratings: DataFrame) -> FactorModel:
         """Store each side's ``id``, ``n_ratings`` and ``factors`` as one model."""
         factors = F.col("factors").cast("array<double>")
         items, users = (sides[kind].select(kind.label, "id", "n_ratings", factors) for kind in Kind)
-        return cls(materialize(items.unionByName(users), "factors"), settings, ratings)
+        return cls(stored(items.unionByName(users), "factors"), settings, ratings)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, ratings: DataFrame | None = None) -> FactorModel:
-        """Read a saved model."""
-        settings = FactorSettings(**read_metadata(spark, path, FAMILY)["settings"])
-        return cls(spark.read.schema(FACTORS_SCHEMA).parquet(f"{path}/factors"), settings, ratings)
-
-    def save(self, path: str) -> None:
-        """Write ``factors``, partitioned by kind, and ``metadata.json`` under a new folder."""
+        """Open a saved model. That runs no job, and a later call reads only the files of the ids and cells it needs."""
+        metadata = read_metadata(spark, path, FAMILY)
+        sides = {kind: open_keyed(spark, f"{path}/factors/kind={kind}", SIDE_SCHEMA, "id") for kind in Kind}
+        model = cls(sides, FactorSettings(**metadata["settings"]), ratings)
+        model._saved_indexes = path if metadata.get("for_lists") else None
+        return model
+
+    def save(self, path: str, for_lists: bool = True) -> None:
+        """Write ``factors`` by kind and id, ``for_lists`` the search ``indexes``, and ``metadata.json``."""
         require_new_folder(self.spark, path)
-        self.factors.write.partitionBy("kind").parquet(f"{path}/factors")
-        write_metadata(self.spark, path, FAMILY, settings=dataclasses.asdict(self.settings))
 
-    def vectors(self, kind: Kind) -> DataFrame:
-        """``id`` and ``factors`` of one side."""
-        return self.factors.where(F.col("kind") == kind.value).select("id", "factors")
+        def write_side(kind: Kind) -> None:
+            RangeFiles.write(self._sides[kind].rows, f"{path}/factors/kind={kind}", "id")
+
+        def write_index(which: tuple[Kind, bool]) -> None:
+            self._index_of(*which).save(self.spark, _index_folder(path, *which))
+
+        side_by_side(self.spark, write_side, Kind)
+        if for_lists:
+            side_by_side(self.spark, write_index, itertools.product(Kind, [False, True]))
+        write_metadata(self.spark, path, FAMILY, settings=dataclasses.asdict(self.settings), for_lists=for_lists)
+
+    @property
+    def factors(self) -> DataFrame:
+        """``kind``, ``id``, ``n_ratings`` and ``factors`` of both sides."""
+        items, users = (self._sides[kind].rows.select(kind.label, "id", "n_ratings", "factors") for kind in Kind)
+        return items.unionByName(users)
+
+    def vectors(self, kind: Kind, targets: DataFrame | None = None) -> DataFrame:
+        """``id`` and ``factors`` of one side, or of its ids in ``targets``."""
+        side = self._sides[kind]
+        return (side.rows if targets is None else side.rows_for(targets.select(kind.column))).select("id", "factors")
 
     def score_pairs(self, requests: DataFrame) -> DataFrame:
         """Add the unclipped ``score``; null where the user or the item has no vector."""
-        scored = requests
+        scored = requests = stored(requests, "requests")
         for kind in Kind:
-            vectors = self.vectors(kind).toDF(kind.column, f"_{kind}_factors")
+            vectors = self._sides[kind].rows_around(requests.select(kind.column))
+            vectors = vectors.selectExpr(f"id AS {kind.column}", f"factors AS _{kind}_factors")
             scored = lookup(scored, vectors, kind.column, "left", skewed_like=requests)
         score = dot(F.col("_user_factors"), F.col("_item_factors"), self.settings.n_factors)
         return scored.select(*requests.columns, score.alias("score"))
@@ -79,23 +109,21 @@ class FactorModel(Recommender):
     ) -> DataFrame:
         """Top-``n`` lists over all ids of the other side. ``approximate`` ones search less, but have true scores."""
         kind = Kind(kind)
-        queries = _among(self.vectors(kind), kind, targets)
+        queries = self.vectors(kind, targets)
         reach = APPROXIMATE_REACH if approximate else 1.0
         seen = self._seen_by(kind, targets) if exclude_seen else None
         lists = materialize(self._index_of(kind.other).search(queries, n, reach, seen), "top-lists")
         return lists.select("id", "rank", "candidate_id", "score").toDF(kind.column, "rank", kind.other.column, "score")
 
     def prepare_lists(self) -> None:
-        """Build the search index of both sides."""
+        """Build the search index of both sides, unless they were saved with the model."""
         for kind in Kind:
             self._index_of(kind)
 
     def most_similar(self, kind: Kind, n: int, targets: DataFrame | None = None) -> DataFrame:
         """The ``n`` nearest non-zero vectors by cosine."""
-        length = F.sqrt(dot(F.col("factors"), F.col("factors"), self.settings.n_factors))
-        unit = F.array(*(F.col("factors")[i] / length for i in range(self.settings.n_factors)))
-        directions = self.vectors(Kind(kind)).where(length > 0).select("id", unit.alias("factors"))
-        nearest = VectorIndex(directions, unit_length=True).search(_among(directions, Kind(kind), targets), n + 1)
+        kind = Kind(kind)
+        nearest = self._index_of(kind, by_direction=True).search(self._directions(kind, targets), n + 1)
         others = nearest.where(F.col("id") != F.col("candidate_id")).withColumnRenamed("rank", "place")
         others = top_per_group(others, "id", [F.asc("place")], n)
         similarity = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "score"))
@@ -113,13 +141,23 @@ class FactorModel(Recommender):
         return solved.selectExpr("id", "n_ratings", "factors", "sqrt(squared_error / n_ratings) AS fit_rmse")
 
     def _narrowed_to(self, ids: dict[Kind, int]) -> FactorModel:
-        return FactorModel(self.factors.where(F.col("id").isin(*ids.values())), self.settings)
+        sides = {kind: KeyedRows(self._sides[kind].rows_at([ids[kind]]), "id") for kind in Kind}
+        return FactorModel(sides, self.settings)
 
-    def _index_of(self, kind: Kind) -> VectorIndex:
-        """An index lives in a scratch table, and is built again if that has gone with its scope."""
-        if kind not in self._indexes or not Location(self.spark, self._indexes[kind].folder).exists():
-            self._indexes[kind] = VectorIndex(self.vectors(kind))
-        return self._indexes[kind]
+    def _directions(self, kind: Kind, targets: DataFrame | None = None) -> DataFrame:
+        length = F.sqrt(dot(F.col("factors"), F.col("factors"), self.settings.n_factors))
+        unit = F.array(*(F.col("factors")[i] / length for i in range(self.settings.n_factors)))
+        return self.vectors(kind, targets).where(length > 0).select("id", unit.alias("factors"))
+
+    def _index_of(self, kind: Kind, by_direction: bool = False) -> VectorIndex:
+        """An index that was not saved lives in a scratch table, and is built again if that has gone with its scope."""
+        index = self._indexes.get((kind, by_direction))
+        if index is None and self._saved_indexes:
+            index = VectorIndex.load(self.spark, _index_folder(self._saved_indexes, kind, by_direction))
+        elif index is None or not Location(self.spark, index.folder).exists():
+            index = VectorIndex.build(self._directions(kind) if by_direction else self.vectors(kind), by_direction)
+        self._indexes[kind, by_direction] = index
+        return index
 
     def _seen_by(self, kind: Kind, targets: DataFrame | None) -> DataFrame:
         if self.ratings is None:
@@ -128,5 +166,5 @@ class FactorModel(Recommender):
         return seen if targets is None else lookup(seen, kind.ids_in(targets), "id", "left_semi")
 
 
-def _among(vectors: DataFrame, kind: Kind, targets: DataFrame | None) -> DataFrame:
-    return vectors if targets is None else vectors.join(kind.ids_in(targets), "id", "left_semi")
+def _index_folder(path: str, kind: Kind, by_direction: bool) -> str:
+    return f"{path}/indexes/{kind}-{'directions' if by_direction else 'vectors'}"

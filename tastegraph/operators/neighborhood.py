@@ -3,6 +3,15 @@
 The item-based model scores a pair by the user's ratings of the item's k nearest items, weighted by their
 similarity. The user-based model is its mirror image. The k are chosen at training time, before looking at
 any profile, and scores are neither centred nor clipped.
+
+A saved model keeps each table in files by id, so a call for a few ids opens only their files:
+
+``ratings``       by the id that a profile belongs to: the user, in the item-based model
+``similarities``  one neighbour list per id
+``vectors``       the ratings once more, by the other id
+``neighbor_of``   the entries of all lists, by the neighbour
+
+The last two are for top-N lists, which start from a profile or a list and need everything that it leads to.
 """
 
 from __future__ import annotations
@@ -12,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tastegraph.functions.numeric import BILLION
 from tastegraph.operators.evidence import gather_evidence, weigh_evidence, weigh_evidence_by_k
@@ -19,27 +29,34 @@ from tastegraph.operators.kinds import Kind
 from tastegraph.operators.recommender import Recommender, read_metadata, require_new_folder, write_metadata
 from tastegraph.operators.similarity import Metric, nearest_neighbors, neighbor_rows
 from tastegraph.operators.top_lists import top_lists
-from tastegraph.plans.scratch import materialize, write_and_read
-from tastegraph.plans.skew import lookup
+from tastegraph.plans.parallel import side_by_side
+from tastegraph.plans.scratch import materialize, scratch_scope, stored
 from tastegraph.plans.sparse.kernel import WeightedMean
-from tastegraph.plans.sparse.vectors import at_vias_of, from_entries
+from tastegraph.plans.sparse.vectors import at_vias_of, from_entries, to_links
+from tastegraph.sources.keyed import KeyedRows, RangeFiles, open_keyed
 
 DEFAULT_K = 500
 FAMILY = "neighborhood"
 RATINGS_SCHEMA = "user_id long, item_id long, rating double"
 LISTS_SCHEMA = "id long, neighbor_ids array<long>, weights array<int>"
+ENTRIES_SCHEMA = "neighbor_id long, id long, weight int, rank int"
 
 
 class NeighborhoodModel(Recommender):
     """Unique ``ratings``, and the ``neighbor_lists`` of the ids of one ``kind``."""
 
-    def __init__(self, ratings: DataFrame, neighbor_lists: DataFrame, kind: Kind, k: int, metric: Metric) -> None:
-        super().__init__(ratings.sparkSession)
-        self.ratings = ratings
-        self.neighbor_lists = neighbor_lists
+    def __init__(
+        self, ratings: DataFrame | KeyedRows, neighbor_lists: DataFrame | KeyedRows, kind: Kind, k: int, metric: Metric
+    ) -> None:
         self.kind = Kind(kind)
         self.k = k
         self.metric = Metric(metric)
+        self._profiles = ratings if isinstance(ratings, KeyedRows) else KeyedRows(ratings, self.kind.other.column)
+        self._lists = neighbor_lists if isinstance(neighbor_lists, KeyedRows) else KeyedRows(neighbor_lists, "id")
+        # Only a model that was saved for lists has these.
+        self._vectors: KeyedRows | None = None
+        self._neighbor_of: KeyedRows | None = None
+        super().__init__(self._profiles.spark)
 
     @classmethod
     def train(
@@ -58,29 +75,66 @@ class NeighborhoodModel(Recommender):
 
     @classmethod
     def train_into(
-        cls, path: str, ratings: DataFrame, kind: Kind, k: int = DEFAULT_K, metric: Metric = Metric.COSINE
+        cls,
+        path: str,
+        ratings: DataFrame,
+        kind: Kind,
+        k: int = DEFAULT_K,
+        metric: Metric = Metric.COSINE,
+        for_lists: bool = True,
     ) -> NeighborhoodModel:
-        """Train on unique ratings and save in one go, so that each table is written only once."""
+        """Train on unique ratings, save, and return the saved model. No scratch table is left behind."""
         require_new_folder(ratings.sparkSession, path)
-        ratings = _write_ratings(ratings, Kind(kind), path)
-        lists = write_and_read(nearest_neighbors(ratings, Kind(kind), k, metric), f"{path}/similarities")
-        write_metadata(ratings.sparkSession, path, FAMILY, kind=kind, k=k, metric=metric)
-        return cls(ratings, lists, kind, k, metric)
+        with scratch_scope(ratings.sparkSession):
+            cls.train(stored(ratings, "ratings"), kind, k, metric).save(path, for_lists)
+        return cls.load(ratings.sparkSession, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NeighborhoodModel:
-        """Read a saved model. Its kind comes from the folder, so it can't be loaded as the wrong one."""
+        """Open a saved model, which runs no job. Its kind comes from the folder, so it can't be mistaken."""
         metadata = read_metadata(spark, path, FAMILY)
-        ratings = spark.read.schema(RATINGS_SCHEMA).parquet(f"{path}/ratings")
-        lists = spark.read.schema(LISTS_SCHEMA).parquet(f"{path}/similarities")
-        return cls(ratings, lists, metadata["kind"], metadata["k"], metadata["metric"])
-
-    def save(self, path: str) -> None:
-        """Write ``ratings``, ``similarities`` and ``metadata.json`` under a new folder."""
+        kind = Kind(metadata["kind"])
+        ratings = open_keyed(spark, f"{path}/ratings", RATINGS_SCHEMA, kind.other.column)
+        lists = open_keyed(spark, f"{path}/similarities", LISTS_SCHEMA, "id")
+        model = cls(ratings, lists, kind, metadata["k"], metadata["metric"])
+        if metadata.get("for_lists"):
+            model._vectors = open_keyed(spark, f"{path}/vectors", RATINGS_SCHEMA, kind.column)
+            model._neighbor_of = open_keyed(spark, f"{path}/neighbor_of", ENTRIES_SCHEMA, "neighbor_id")
+        return model
+
+    def save(self, path: str, for_lists: bool = True) -> None:
+        """Write the tables and then ``metadata.json`` under a new folder."""
         require_new_folder(self.spark, path)
-        _write_ratings(self.ratings, self.kind, path)
-        self.neighbor_lists.write.parquet(f"{path}/similarities")
-        write_metadata(self.spark, path, FAMILY, kind=self.kind, k=self.k, metric=self.metric)
+        own, other = self.kind.column, self.kind.other.column
+        ratings = self.ratings.to(StructType.fromDDL(RATINGS_SCHEMA))
+        tables = [(ratings, f"{path}/ratings", other, own), (self.neighbor_lists, f"{path}/similarities", "id")]
+        if for_lists:
+            entries = _list_entries(self.neighbor_lists)
+            tables += [(ratings, f"{path}/vectors", own, other), (entries, f"{path}/neighbor_of", "neighbor_id", "id")]
+        side_by_side(self.spark, lambda table: RangeFiles.write(*table), tables)
+        write_metadata(self.spark, path, FAMILY, kind=self.kind, k=self.k, metric=self.metric, for_lists=for_lists)
+
+    @property
+    def ratings(self) -> DataFrame:
+        """The ratings that scores are made of."""
+        return self._profiles.rows
+
+    @property
+    def neighbor_lists(self) -> DataFrame:
+        """One row of ``neighbor_ids`` and ``weights`` per ``id``."""
+        return self._lists.rows
+
+    def ratings_of(self, kind: Kind, targets: DataFrame) -> DataFrame:
+        """The ratings of the ids of ``kind`` in ``targets``."""
+        kind = Kind(kind)
+        table = (self._vectors or KeyedRows(self.ratings, kind.column)) if kind == self.kind else self._profiles
+        return table.rows_for(targets.select(kind.column))
+
+    def neighbor_of(self, targets: DataFrame) -> DataFrame:
+        """``id``, ``rank``, ``neighbor_id`` and ``similarity`` of every list entry whose neighbour is in ``targets``."""
+        table = self._neighbor_of or KeyedRows(_list_entries(self.neighbor_lists), "neighbor_id")
+        entries = table.rows_for(targets.select(self.kind.column))
+        return entries.select("id", "rank", "neighbor_id", (F.col("weight") / BILLION).alias("similarity"))
 
     def score_pairs(self, requests: DataFrame) -> DataFrame:
         """Add ``score``, ``support`` (the neighbours behind it) and ``outcome`` to distinct requests.
@@ -114,7 +168,7 @@ class NeighborhoodModel(Recommender):
 
     def evidence(self, requests: DataFrame) -> DataFrame:
         """The rated neighbours behind each request; see :func:`gather_evidence`."""
-        return gather_evidence(requests, self.ratings, self.neighbor_lists, self.kind)
+        return gather_evidence(requests, self._profiles, self._lists, self.kind)
 
     def recommend(
         self, kind: Kind, n: int, targets: DataFrame | None = None, exclude_seen: bool = False
@@ -126,31 +180,23 @@ class NeighborhoodModel(Recommender):
         their vectors meet take part in the product.
         """
         kind = Kind(kind)
-        profiles = from_entries(self.kind.other.orient(self.ratings), "rating")
-        neighbors = self.neighbor_lists.toDF("id", "vias", "values")
-        if exclude_seen:
-            # As its own neighbour with weight NaN, an id spoils exactly the cells of its rated pairs.
-            neighbors = neighbors.withColumns(
-                {"vias": F.concat("vias", F.array("id")), "values": F.concat("values", F.array(F.lit(math.nan)))}
-            )
-        if kind == self.kind:
-            rows, candidates, scorer = neighbors, profiles, WeightedMean(weights="row")
+        is_own = kind == self.kind
+        theirs, eligible = (self._lists, self._profiles) if is_own else (self._profiles, self._lists)
+        if targets is None:
+            rows = self._as_vectors(kind, theirs.rows, exclude_seen)
+            candidates = self._as_vectors(kind.other, eligible.rows, exclude_seen)
         else:
-            rows, candidates, scorer = profiles, neighbors, WeightedMean(weights="col")
-        candidate_ids = candidates.select("id").distinct()
-        if targets is not None:
-            rows = materialize(lookup(rows, materialize(kind.ids_in(targets), "targets"), "id", "left_semi"), "rows")
-            candidates = at_vias_of(rows, candidates)
-        lists = top_lists(rows, candidates, candidate_ids, scorer, n)
+            wanted = theirs.rows_for(materialize(kind.ids_in(targets), "targets"))
+            rows = materialize(self._as_vectors(kind, wanted, exclude_seen), "rows")
+            candidates = self._met_by(rows, kind.other, exclude_seen)
+        lists = top_lists(rows, candidates, eligible, WeightedMean(weights="row" if is_own else "col"), n)
         return lists.withColumnsRenamed({"id": kind.column, "candidate_id": kind.other.column})
 
     def similar(
         self, n: int | None = None, targets: DataFrame | None = None, least_similar_first: bool = False
     ) -> DataFrame:
         """Up to ``n`` stored neighbours per id, as ``id``, ``rank``, ``neighbor_id`` and ``similarity``."""
-        lists = self.neighbor_lists
-        if targets is not None:
-            lists = lists.join(self.kind.ids_in(targets), "id", "left_semi")
+        lists = self.neighbor_lists if targets is None else self._lists.rows_for(targets.select(self.kind.column))
         return neighbor_rows(lists, n, least_similar_first)
 
     def most_similar(self, kind: Kind, n: int, targets: DataFrame | None = None) -> DataFrame:
@@ -160,10 +206,36 @@ class NeighborhoodModel(Recommender):
         return self.similar(n, targets)
 
     def _narrowed_to(self, ids: dict[Kind, int]) -> NeighborhoodModel:
-        profile = self.ratings.where(F.col(self.kind.other.column) == ids[self.kind.other])
-        neighbors = self.neighbor_lists.where(F.col("id") == ids[self.kind])
+        profile, neighbors = self._profiles.rows_at([ids[self.kind.other]]), self._lists.rows_at([ids[self.kind]])
         return NeighborhoodModel(profile, neighbors, self.kind, self.k, self.metric)
 
+    def _as_vectors(self, kind: Kind, rows: DataFrame, exclude_seen: bool) -> DataFrame:
+        """The sparse vectors of ids of ``kind``, from their neighbour lists or else from their ratings."""
+        if kind != self.kind:
+            return from_entries(kind.orient(rows), "rating")
+        vectors = rows.toDF("id", "vias", "values")
+        if not exclude_seen:
+            return vectors
+        # As its own neighbour with weight NaN, an id spoils exactly the cells of its rated pairs.
+        return vectors.withColumns(
+            {"vias": F.concat("vias", F.array("id")), "values": F.concat("values", F.array(F.lit(math.nan)))}
+        )
+
+    def _met_by(self, rows: DataFrame, kind: Kind, exclude_seen: bool) -> DataFrame:
+        """The vectors of ``kind`` with only the entries that ``rows`` meet, from the saved indexes if there are any."""
+        if self._neighbor_of is None:
+            whole = self.neighbor_lists if kind == self.kind else self.ratings
+            return at_vias_of(rows, self._as_vectors(kind, whole, exclude_seen))
+        vias = to_links(rows).select("via")
+        if kind != self.kind:
+            return self._as_vectors(kind, materialize(self._vectors.rows_for(vias), "met"), exclude_seen)
+        entries = self._neighbor_of.rows_for(vias).select("id", "neighbor_id", "weight")
+        if exclude_seen:
+            entries = entries.union(self._lists.rows_for(vias).select("id", "id", F.lit(math.nan)))
+        # An id has at most k entries and itself.
+        met = entries.groupBy("id").agg(F.collect_list(F.struct("neighbor_id", "weight")).alias("met"))
+        return materialize(met.selectExpr("id", "met.neighbor_id AS vias", "met.weight AS values"), "met")
+
 
 def neighbor_drift(old: NeighborhoodModel, new: NeighborhoodModel) -> DataFrame:
     """Per id: how many neighbours it has in each model and in both, and its nearest one in each."""
@@ -178,6 +250,6 @@ def neighbor_drift(old: NeighborhoodModel, new: NeighborhoodModel) -> DataFrame:
     )
 
 
-def _write_ratings(ratings: DataFrame, kind: Kind, path: str) -> DataFrame:
-    """Store the ratings profile by profile within each file, so that a lookup can skip most of it."""
-    return write_and_read(ratings.sortWithinPartitions(kind.other.column, kind.column), f"{path}/ratings")
+def _list_entries(lists: DataFrame) -> DataFrame:
+    entries = lists.select("id", F.posexplode(F.arrays_zip("neighbor_ids", "weights")).alias("place", "entry"))
+    return entries.selectExpr("entry.neighbor_ids AS neighbor_id", "id", "entry.weights AS weight", "place + 1 AS rank")

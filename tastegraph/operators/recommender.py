@@ -48,8 +48,12 @@ class Recommender(Model):
         """Do now what all later calls of :meth:`recommend` can share, so that it outlives their scratch scopes."""
 
     @abstractmethod
-    def save(self, path: str) -> None:
-        """Write the model to a new folder. An existing folder is never overwritten."""
+    def save(self, path: str, for_lists: bool = True) -> None:
+        """Write the model to a new folder, in files by id. An existing folder is never overwritten.
+
+        ``for_lists`` adds the indexes from which a few ids get their lists without a pass over the whole model. Leave
+        them out of a model that only scores pairs; all answers are the same without them.
+        """
 
     def recommend_items(self, n: int, users: DataFrame | None = None, exclude_seen: bool = False) -> DataFrame:
         """The ``n`` best items for every user, or for each ``user_id`` in ``users``."""

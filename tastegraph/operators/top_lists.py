@@ -10,27 +10,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.functions.numeric import BILLION, to_billionths
-from tastegraph.plans.ranking import collect_top, top_per_group, with_running_total
+from tastegraph.plans.ranking import top_per_group, with_running_total
 from tastegraph.plans.scratch import materialize
 from tastegraph.plans.skew import lookup, reusable_lookup
 from tastegraph.plans.sparse.kernel import WeightedMean
 from tastegraph.plans.sparse.product import all_cells, best_cells
 from tastegraph.plans.sparse.vectors import at_vias_of
+from tastegraph.sources.keyed import KeyedRows
 
 # Beyond n, this many of the lowest candidate ids are at hand in every tile to fill lists with zeros.
 SPARE_FILL = 1_000
 _POSITIONS_PER_ROW = 10_000
 
 
-def top_lists(
-    targets: DataFrame, candidates: DataFrame, candidate_ids: DataFrame, scorer: WeightedMean, n: int
-) -> DataFrame:
+def top_lists(targets: DataFrame, candidates: DataFrame, eligible: KeyedRows, scorer: WeightedMean, n: int) -> DataFrame:
     """``id``, ``rank``, ``candidate_id`` and ``score`` of each target's ``n`` best candidates.
 
-    Both sides are sparse vectors. ``candidate_ids`` has every candidate once, with a vector or without. Scores are
+    Both sides are sparse vectors. Every key of ``eligible`` is a candidate, with a vector or without. Scores are
     rounded to nine places, and ties go to the lower id.
     """
-    fill = [lowest for (lowest,) in collect_top(candidate_ids, [F.asc("id")], n + SPARE_FILL)]
+    fill = eligible.lowest_keys(n + SPARE_FILL)
 
     last_score, last_id = F.get("scores", n - 1), F.get("cols", n - 1)
     fill_sufficed = F.lit(True) if len(fill) < n + SPARE_FILL else (last_score == 0) & (last_id <= fill[-1])
@@ -47,7 +46,7 @@ def top_lists(
     still_open = lists.where("NOT is_final").select("id")
     if not still_open.isEmpty():
         rows = reusable_lookup(targets, materialize(still_open, "still-open"), "id")
-        best = best.unionByName(_deeply_filled(rows, at_vias_of(rows, candidates), candidate_ids, scorer, n))
+        best = best.unionByName(_deeply_filled(rows, at_vias_of(rows, candidates), eligible.keys(), scorer, n))
     return best.withColumn("score", F.col("score") / BILLION)
 
 

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import dataclasses
 import functools
+import json
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegraph.plans.dense import kernel
 from tastegraph.plans.ranking import top_per_group
 from tastegraph.plans.scratch import materialize, scratch_folder, stored, write_and_read
 from tastegraph.plans.skew import lookup
+from tastegraph.sources.filesystem import Location
+from tastegraph.sources.keyed import KeyedRows, RangeFiles, open_keyed
 
 # A cell has at least about this many members, and as many as there are cells once the table is large.
 MIN_CELL_SIZE = 1_000
@@ -22,30 +26,53 @@ MAX_DEPTH = 15
 SAMPLES_PER_CELL = 32
 # A cell with more queries than this is searched in several shares, each with its own copy of the cell.
 QUERIES_PER_SHARE = 20_000
+BOXES_FILE = "_boxes.json"
 
+_MEMBERS_SCHEMA = "id long, factors array<double>, cell int"
 _PROBES_SCHEMA = "id long, factors array<double>, cell int, to_beat double"
 _RESULT_SCHEMA = "id long, candidate_id long, score double, rank int"
 
 
 class VectorIndex:
-    """Candidates with ``id`` and ``factors``, cut into cells. Pass a stored table, as it is read several times.
+    """Candidates with ``id`` and ``factors`` by their cell in ``folder``, and the boxes of the cells.
 
-    ``unit_length`` promises that all candidates and queries have length 1, which allows tighter bounds.
+    An index without candidates has neither.
     """
 
-    def __init__(self, candidates: DataFrame, unit_length: bool = False) -> None:
-        self.size = candidates.count()
-        self.folder = scratch_folder(candidates.sparkSession, "cells")
-        if not self.size:
-            return
-        depth = tree_depth(self.size)
-        tree = kernel.Tree.grow(self._sample(candidates, SAMPLES_PER_CELL << depth), depth, unit_length)
-        placed = candidates.select("id", "factors").mapInArrow(
-            tree.place, "id long, factors array<double>, cell int, point array<double>"
-        )
-        placed = write_and_read(placed, self.folder)
-        self._members = placed.drop("point")
-        self._boxes = _measure_boxes(placed, tree, unit_length)
+    def __init__(self, folder: str, members: KeyedRows | None = None, boxes: kernel.Boxes | None = None) -> None:
+        self.folder, self._members, self._boxes = folder, members, boxes
+
+    @classmethod
+    def build(cls, candidates: DataFrame, unit_length: bool = False) -> VectorIndex:
+        """Cut a stored table of candidates into cells, in a scratch table.
+
+        ``unit_length`` promises that all candidates and queries have length 1, which allows tighter bounds.
+        """
+        size, folder = candidates.count(), scratch_folder(candidates.sparkSession, "cells")
+        if not size:
+            return cls(folder)
+        depth = tree_depth(size)
+        tree = kernel.Tree.grow(_sample(candidates, size, SAMPLES_PER_CELL << depth), depth, unit_length)
+        placed = candidates.select("id", "factors").mapInArrow(tree.place, f"{_MEMBERS_SCHEMA}, point array<double>")
+        placed = write_and_read(placed, folder)
+        return cls(folder, KeyedRows(placed.drop("point"), "cell"), _measure_boxes(placed, tree, unit_length))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> VectorIndex:
+        """Open a saved index, which takes no job. A search then reads only the files of the cells that it probes."""
+        boxes = json.loads(Location(spark, f"{folder}/{BOXES_FILE}").read_text())
+        if boxes is None:
+            return cls(folder)
+        arrays = {name: np.array(boxes[name]) for name in ("basis", "low", "mean", "high")}
+        boxes = kernel.Boxes(unit_length=boxes["unit_length"], cells=np.array(boxes["cells"], np.int32), **arrays)
+        return cls(folder, open_keyed(spark, folder, _MEMBERS_SCHEMA, "cell"), boxes)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the candidates in order of their cell, and the boxes, to a new folder."""
+        if self._boxes:
+            RangeFiles.write(self._members.rows, folder, "cell")
+        boxes = json.dumps(self._boxes and dataclasses.asdict(self._boxes), default=np.ndarray.tolist)
+        Location(spark, f"{folder}/{BOXES_FILE}").publish(boxes)
 
     def search(self, queries: DataFrame, n: int, reach: float = 1.0, seen: DataFrame | None = None) -> DataFrame:
         """``id``, ``candidate_id``, ``score`` and ``rank`` of each query's ``n`` best candidates.
@@ -56,10 +83,10 @@ class VectorIndex:
         """
         if n < 1:
             raise ValueError(f"A list needs room for at least one entry, not {n}")
-        if not self.size:
+        if not self._boxes:
             return queries.sparkSession.createDataFrame([], _RESULT_SCHEMA)
         if seen is not None:
-            in_cells = lookup(seen, self._members.selectExpr("id AS candidate_id", "cell"), "candidate_id")
+            in_cells = lookup(seen, self._members.rows.selectExpr("id AS candidate_id", "cell"), "candidate_id")
             seen = materialize(in_cells.groupBy("id", "cell").agg(F.collect_list("candidate_id").alias("seen")), "seen")
         queries = stored(queries.select("id", "factors"), "queries")
         probe = functools.partial(self._probe, n=n, seen=seen, may_crowd=queries.count() > QUERIES_PER_SHARE)
@@ -74,11 +101,13 @@ class VectorIndex:
         return top_per_group(scored, "id", [F.desc("score"), F.asc("candidate_id")], n)
 
     def _probe(self, probes: DataFrame, n: int, seen: DataFrame | None, may_crowd: bool) -> DataFrame:
-        members, group = self._members, ["cell"]
+        is_saved, group = isinstance(self._members, RangeFiles), ["cell"]
         if seen is not None:
             probes = probes.join(seen, ["id", "cell"], "left")
-        if may_crowd:
+        if may_crowd or is_saved:
             probes = materialize(probes, "probes")
+        members = self._members.rows_around(probes.select("cell")) if is_saved else self._members.rows
+        if may_crowd:
             # One row per cell, so at most 2^MAX_DEPTH.
             n_shares = F.ceil(F.count("*") / QUERIES_PER_SHARE).alias("n_shares")
             demand = F.broadcast(probes.groupBy("cell").agg(n_shares))
@@ -94,12 +123,6 @@ class VectorIndex:
             )
         )
 
-    def _sample(self, candidates: DataFrame, size: int) -> pa.Table:
-        """About ``size`` candidates, chosen by id so that the cells don't depend on partitioning."""
-        drawn = candidates.where(F.pmod(F.xxhash64("id"), F.lit(self.size)) < size)
-        sample = drawn.select("id", "factors").toArrow()
-        return sample.sort_by("id") if sample.num_rows else candidates.select("id", "factors").limit(size).toArrow()
-
 
 def tree_depth(n_vectors: int) -> int:
     """How often the vectors are halved."""
@@ -107,6 +130,13 @@ def tree_depth(n_vectors: int) -> int:
     return min(MAX_DEPTH, max(0, math.floor(math.log2(n_cells))))
 
 
+def _sample(candidates: DataFrame, n_candidates: int, size: int) -> pa.Table:
+    """About ``size`` candidates, chosen by id so that the cells don't depend on partitioning."""
+    drawn = candidates.where(F.pmod(F.xxhash64("id"), F.lit(n_candidates)) < size)
+    sample = drawn.select("id", "factors").toArrow()
+    return sample.sort_by("id") if sample.num_rows else candidates.select("id", "factors").limit(size).toArrow()
+
+
 def _measure_boxes(placed: DataFrame, tree: kernel.Tree, unit_length: bool) -> kernel.Boxes:
     axes = range(len(tree.basis))
     extents = (F.array(*(measure(F.col("point")[axis]) for axis in axes)) for measure in (F.min, F.avg, F.max))

@@ -33,7 +33,7 @@ def test_search_is_exact(spark, unit_length, n):
         queries, candidates = (side / np.linalg.norm(side, axis=1, keepdims=True) for side in (queries, candidates))
     else:
         queries[-1] = candidates[-1] = 0
-    found = VectorIndex(vector_frame(spark, candidates), unit_length).search(vector_frame(spark, queries), n)
+    found = VectorIndex.build(vector_frame(spark, candidates), unit_length).search(vector_frame(spark, queries), n)
     query, _, candidate, score = map(np.array, zip(*rows_of(found, "id", "rank", "candidate_id", "score"), strict=True))
 
     every_score = queries @ candidates.T
@@ -44,8 +44,8 @@ def test_search_is_exact(spark, unit_length, n):
 
 def test_an_empty_side_gives_no_rows(spark):
     some, none = vector_frame(spark, odd_vectors(1, 9)), frame(spark, [], VECTORS)
-    assert VectorIndex(none).search(some, 3).isEmpty()
-    assert VectorIndex(some).search(none, 3).isEmpty()
+    assert VectorIndex.build(none).search(some, 3).isEmpty()
+    assert VectorIndex.build(some).search(none, 3).isEmpty()
 
 
 def test_copies_of_one_vector_are_spread_over_all_cells():
