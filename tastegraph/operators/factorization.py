@@ -1,10 +1,9 @@
-"""Training a factor model with MLlib's alternating least squares, and choosing its settings."""
+"""Training a factor model by alternating least squares, and choosing its settings."""
 
 from __future__ import annotations
 
 import dataclasses
 import logging
-import math
 from collections.abc import Sequence
 
 from pyspark.ml.recommendation import ALS
@@ -17,16 +16,16 @@ from tastegraph.operators.kinds import Kind
 from tastegraph.operators.least_squares import DEFAULT_SETTINGS, FactorSettings, Solver
 from tastegraph.operators.splitting import TEST, TRAIN, VALIDATION, Splits
 from tastegraph.operators.statistics import degrees
-from tastegraph.operators.stepwise import ResumableRun
+from tastegraph.operators.stepwise import fit_stepwise
 from tastegraph.plans.parallel import union_over
-from tastegraph.plans.scratch import ensure_checkpoint_folder, materialize, scratch_folder
+from tastegraph.plans.scratch import ensure_checkpoint_folder, materialize
 from tastegraph.plans.skew import lookup
 
 # MLlib holds a block of ratings in one task, and all the ratings of an id in one block.
 BLOCK_RATINGS = 5_000_000
+# MLlib's start depends on both of these, so neither follows the size of the data.
+MLLIB_BLOCKS, NUMBERING_BUCKETS = 10, 4_093
 CHECKPOINT_INTERVAL = 10
-_IDS_PER_BUCKET = 1_000_000
-_MIN_BUCKETS = 61
 _LARGEST_INT = 2**31 - 1
 
 logger = logging.getLogger(__name__)
@@ -34,66 +33,19 @@ logger = logging.getLogger(__name__)
 
 def train_factors(ratings: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS) -> FactorModel:
     """Train on a stored table of unique ratings. The same ratings give the same model on any cluster."""
-    return FactorTrainer(ratings).train(settings)
-
-
-class FactorTrainer:
-    """Does once what all fits on some ratings share: giving their 64-bit ids the 32-bit numbers that MLlib needs."""
-
-    def __init__(self, ratings: DataFrame) -> None:
-        ensure_checkpoint_folder(ratings.sparkSession)
-        self._ratings = ratings
-        self._n_ratings = ratings.count()
-        numbered = materialize(_numbered(degrees(ratings), self._n_ratings), "numbered-ids")
-        self._numbers = {kind: numbered.where(F.col("kind") == kind.value) for kind in Kind}
-        self._last_number, self._most_ratings = numbered.agg(F.max("number"), F.max("n_ratings")).first()
-
-    def train(self, settings: FactorSettings) -> FactorModel:
-        """Fit one model, with the solver that the settings name, whatever the size of the data."""
-        spark = self._ratings.sparkSession
-        if not self._n_ratings:
-            return FactorModel(spark.createDataFrame([], FACTORS_SCHEMA), settings, self._ratings)
-        if settings.solver == Solver.STEPWISE:
-            return ResumableRun(self._ratings, scratch_folder(spark, "iterations"), settings).finish().model()
-        if self._last_number > _LARGEST_INT:
-            raise ValueError("MLlib can't number this many ids in 32 bits; train with solver='stepwise'")
-        if self._most_ratings > BLOCK_RATINGS:
-            logger.warning("One task will hold an id's %d ratings; solver='stepwise' spreads them", self._most_ratings)
-
-        by_size = math.ceil(max(math.sqrt(self._n_ratings) / 200, self._n_ratings / BLOCK_RATINGS))
-        n_blocks = settings.n_blocks or by_size
-        fitted = ALS(
-            rank=settings.n_factors,
-            maxIter=settings.iterations,
-            regParam=settings.penalty,
-            seed=settings.seed,
-            userCol=Kind.USER.value,
-            itemCol=Kind.ITEM.value,
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
-            checkpointInterval=CHECKPOINT_INTERVAL,
-        ).fit(self._renumbered_ratings())
-        by_number = {Kind.USER: fitted.userFactors, Kind.ITEM: fitted.itemFactors}
-        sides = {kind: by_number[kind].toDF("number", "factors").join(self._numbers[kind], "number") for kind in Kind}
-        return FactorModel.from_sides(sides, dataclasses.replace(settings, n_blocks=n_blocks), self._ratings)
-
-    def _renumbered_ratings(self) -> DataFrame:
-        renumbered = self._ratings
-        for kind, numbers in self._numbers.items():
-            own = numbers.select(F.col("id").alias(kind.column), F.col("number").cast("int").alias(kind.value))
-            renumbered = lookup(renumbered, own, kind.column, skewed_like=self._ratings)
-        return renumbered
+    if ratings.isEmpty():
+        return FactorModel(ratings.sparkSession.createDataFrame([], FACTORS_SCHEMA), settings, ratings)
+    return fit_stepwise(ratings, settings) if settings.solver == Solver.STEPWISE else _fit_with_mllib(ratings, settings)
 
 
 def search_settings(splits: Splits, grid: Sequence[FactorSettings]) -> DataFrame:
     """Train and validation RMSE for each of the settings. ``best`` marks the winner; ties go to the simpler model."""
-    trainer = FactorTrainer(splits.train)
     train_error, validation_error = (
         F.when(F.col("split") == name, F.col("score") - F.col("rating")) for name in (TRAIN, VALIDATION)
     )
 
     def try_out(settings: FactorSettings) -> DataFrame:
-        scored = trainer.train(settings).score_pairs(splits.ratings.where(F.col("split") != TEST))
+        scored = train_factors(splits.train, settings).score_pairs(splits.ratings.where(F.col("split") != TEST))
         return scored.agg(
             F.lit(settings.n_factors).alias("n_factors"),
             F.lit(float(settings.penalty)).alias("penalty"),
@@ -107,9 +59,40 @@ def search_settings(splits: Splits, grid: Sequence[FactorSettings]) -> DataFrame
     return union_over(splits.ratings.sparkSession, try_out, grid).withColumn("best", place == 1)
 
 
-def _numbered(ids: DataFrame, most_ids: int) -> DataFrame:
-    """Add a nearly gapless ``number`` per kind. Each hash bucket numbers its own ids, in steps of the bucket count."""
-    n_buckets = max(_MIN_BUCKETS, math.ceil(most_ids / _IDS_PER_BUCKET))
-    bucket = F.pmod(F.xxhash64("id"), F.lit(n_buckets))
+def _fit_with_mllib(ratings: DataFrame, settings: FactorSettings) -> FactorModel:
+    ensure_checkpoint_folder(ratings.sparkSession)
+    n_blocks = settings.n_blocks or MLLIB_BLOCKS
+    numbered = materialize(_numbered(degrees(ratings)), "numbered-ids")
+    last_number, most_ratings, n_ends = numbered.agg(F.max("number"), F.max("n_ratings"), F.sum("n_ratings")).first()
+    if last_number > _LARGEST_INT:
+        raise ValueError("MLlib can't number this many ids in 32 bits; train with solver='stepwise'")
+    if most_ratings > BLOCK_RATINGS:
+        logger.warning("One task will hold an id's %d ratings; solver='stepwise' spreads them", most_ratings)
+    if (per_block := n_ends // (2 * n_blocks)) > BLOCK_RATINGS:
+        logger.warning("Each task will hold %d ratings; raise n_blocks, or train with solver='stepwise'", per_block)
+
+    numbers, renumbered = {kind: numbered.where(F.col("kind") == kind.value) for kind in Kind}, ratings
+    for kind in Kind:
+        own = numbers[kind].select(F.col("id").alias(kind.column), F.col("number").cast("int").alias(kind.value))
+        renumbered = lookup(renumbered, own, kind.column, skewed_like=ratings)
+    fitted = ALS(
+        rank=settings.n_factors,
+        maxIter=settings.iterations,
+        regParam=settings.penalty,
+        seed=settings.seed,
+        userCol=Kind.USER.value,
+        itemCol=Kind.ITEM.value,
+        numUserBlocks=n_blocks,
+        numItemBlocks=n_blocks,
+        checkpointInterval=CHECKPOINT_INTERVAL,
+    ).fit(renumbered)
+    by_number = {Kind.USER: fitted.userFactors, Kind.ITEM: fitted.itemFactors}
+    sides = {kind: by_number[kind].toDF("number", "factors").join(numbers[kind], "number") for kind in Kind}
+    return FactorModel.from_sides(sides, dataclasses.replace(settings, n_blocks=n_blocks), ratings)
+
+
+def _numbered(ids: DataFrame) -> DataFrame:
+    """Add a 32-bit ``number`` per kind. Each hash bucket numbers its own ids, in steps of the bucket count."""
+    bucket = F.pmod(F.xxhash64("id"), F.lit(NUMBERING_BUCKETS))
     place = F.row_number().over(Window.partitionBy("kind", bucket).orderBy("id")).cast("long") - 1
-    return ids.withColumn("number", place * n_buckets + bucket)
+    return ids.withColumn("number", place * NUMBERING_BUCKETS + bucket)

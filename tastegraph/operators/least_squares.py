@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import functools
+import itertools
 from dataclasses import dataclass
 from enum import StrEnum
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.functions.hashing import DEFAULT_SEED
 from tastegraph.operators.kinds import Kind
-
-SOLVED_SCHEMA = "id long, n_ratings long, factors array<double>, squared_error double, objective double"
+from tastegraph.plans.alternating.blocks import SOLVED_SCHEMA
+from tastegraph.plans.alternating.kernel import Equations
 
 
 class Solver(StrEnum):
@@ -31,16 +31,17 @@ class FactorSettings:
     The objective is the summed squared error of the dot products, plus ``penalty`` times each vector's
     squared length times its number of ratings (Zhou et al., 2008).
 
-    MLlib's ``solver`` is the faster, but keeps all ratings of an id in one task, and takes at most 2^31 ids a side.
-    The stepwise one has neither limit. MLlib's random start depends on ``n_blocks``. Left out, that follows the
-    number of ratings, and the trained model's settings say what it was.
+    The stepwise ``solver`` draws each id's start from the id and the ``seed``, and spreads an id with very many ratings
+    over tasks. Its ``n_blocks`` follows the data unless given, and changes no vector. MLlib's solver keeps all ratings
+    of an id in one task and takes at most 2^31 ids a side. Its start depends on ``n_blocks``, by default 10, and on
+    which other ids there are.
     """
 
     n_factors: int = 5
     penalty: float = 0.1
     iterations: int = 20
     seed: int = DEFAULT_SEED
-    solver: Solver = Solver.MLLIB
+    solver: Solver = Solver.STEPWISE
     n_blocks: int | None = None
 
     def __post_init__(self) -> None:
@@ -49,41 +50,36 @@ class FactorSettings:
         if self.solver not in list(Solver):
             raise ValueError(f"The solver must be 'mllib' or 'stepwise', not {self.solver!r}")
 
+    @property
+    def equations(self) -> Equations:
+        """What each vector is solved from."""
+        return Equations(self.n_factors, self.penalty)
+
 
 DEFAULT_SETTINGS = FactorSettings()
 
 
-def solve_side(rated: DataFrame, kind: Kind, settings: FactorSettings) -> DataFrame:
+def solve_side(rated: DataFrame, kind: Kind, settings: FactorSettings, current: DataFrame | None = None) -> DataFrame:
     """The best ``factors`` of each ``id`` of ``kind``, from ratings that carry the other side's ``factors``.
 
-    Also returns the id's ``n_ratings``, its ``squared_error``, and its share of the ``objective``. The normal
+    Also returns the id's ``n_ratings``, its ``squared_error``, and its share of the ``objective``. With ``current``
+    vectors, ``gain`` is how much higher that share would be under them; a missing one counts as zero. The normal
     equations are plain sums, so Spark builds them map-side and a hot id costs no more than any other.
     """
-    size, penalty = settings.n_factors, settings.penalty
-    # Of the vector (factors, rating), the products above the diagonal hold everything that is needed.
-    upper_rows, upper_cols = np.triu_indices(size + 1)
-    terms = [f"factors[{i}]" for i in range(size)] + ["rating"]
-    sums = ", ".join(f"sum({terms[i]} * {terms[j]})" for i, j in zip(upper_rows, upper_cols, strict=True))
-    equations = rated.groupBy(F.col(kind.column).alias("id")).agg(
-        F.count("*").alias("n_ratings"), F.expr(f"array({sums})").alias("sums")
-    )
+    equations = settings.equations
+    terms = [f"factors[{i}]" for i in range(settings.n_factors)] + ["rating"]
+    sums = ", ".join(f"sum({a} * {b})" for a, b in itertools.combinations_with_replacement(terms, 2))
+    summed = rated.groupBy(F.col(kind.column).alias("id")).agg(F.expr(f"array({sums}, count(*))").alias("sums"))
+    if current is not None:
+        zeros = F.array_repeat(F.lit(0.0), settings.n_factors)
+        summed = summed.join(current, "id", "left").select("id", "sums", F.coalesce("factors", zeros).alias("current"))
 
     def solve(batch: pa.RecordBatch) -> pa.RecordBatch:
-        moments = np.empty((batch.num_rows, size + 1, size + 1))
-        upper = batch["sums"].flatten().to_numpy().reshape(batch.num_rows, -1)
-        moments[:, upper_rows, upper_cols] = moments[:, upper_cols, upper_rows] = upper
-        gram, target, rating_squares = moments[:, :size, :size], moments[:, :size, size], moments[:, size, size]
-        ridge = penalty * batch["n_ratings"].to_numpy()
-        factors = np.linalg.solve(gram + ridge[:, None, None] * np.eye(size), target[:, :, None])[:, :, 0]
-        minimum = rating_squares - (factors * target).sum(axis=1)
-        solved = {
-            "factors": pa.ListArray.from_arrays(np.arange(0, factors.size + 1, size, np.int32), factors.ravel()),
-            "squared_error": np.maximum(0, minimum - ridge * (factors * factors).sum(axis=1)),
-            "objective": minimum + penalty * np.trace(gram, axis1=1, axis2=2),
-        }
-        return pa.record_batch({"id": batch["id"], "n_ratings": batch["n_ratings"], **solved})
-
-    return equations.mapInArrow(functools.partial(map, solve), SOLVED_SCHEMA)
+        matrices = (column.flatten().to_numpy().reshape(batch.num_rows, -1) for column in batch.columns[1:])
+        return equations.solved_rows(batch["id"], *matrices)
+
+    schema = SOLVED_SCHEMA if current is None else f"{SOLVED_SCHEMA}, gain double"
+    return summed.mapInArrow(functools.partial(map, solve), schema)
 
 
 def starting_factors(settings: FactorSettings) -> Column:

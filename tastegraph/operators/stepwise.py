@@ -1,39 +1,44 @@
-"""Alternating least squares one iteration at a time, over DataFrames.
+"""Alternating least squares from a start that each id draws for itself.
 
-This serves what MLlib's ALS can't do: report its progress, resume in another application, or start from a model.
-It trains a model only where the caller asks for it, through ``FactorSettings.solver``.
+A user's first vector is a hash of its id and the seed, and every later vector follows from the ratings alone. The
+model therefore doesn't depend on the number of ratings, blocks or executors, and ratings that are not connected to an
+id never move its vector. Any number of ids may take part, and any number of ratings per id.
 """
 
 from __future__ import annotations
 
 import dataclasses
-import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.operators.factor_model import FactorModel
 from tastegraph.operators.kinds import Kind
-from tastegraph.operators.least_squares import (
-    DEFAULT_SETTINGS,
-    SOLVED_SCHEMA,
-    FactorSettings,
-    Solver,
-    solve_side,
-    starting_factors,
-)
+from tastegraph.operators.least_squares import DEFAULT_SETTINGS, FactorSettings, Solver, solve_side, starting_factors
+from tastegraph.plans.alternating.blocks import SOLVED_SCHEMA, rating_blocks
 from tastegraph.plans.scratch import materialize
-from tastegraph.plans.skew import lookup, repeated_lookup
+from tastegraph.plans.skew import lookup
 from tastegraph.sources.versions import VersionedFolder
 
-# A refresh stops once an iteration improves the objective by less than this share.
-REFRESH_TOLERANCE = 0.005
+# The vectors are stored after this many half-steps, which is the most that a lost executor can set a fit back.
+CHECKPOINT_STEPS = 13
+
+
+def fit_stepwise(ratings: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS) -> FactorModel:
+    """Train on a stored table of unique ratings, with checkpoints in the shared folder."""
+    side, latest = Kind.USER, {Kind.USER: _first_users(ratings, settings)}
+    n_whole, rest = divmod(2 * settings.iterations - 1, CHECKPOINT_STEPS)
+    with rating_blocks(ratings, settings.equations, settings.n_blocks) as blocks:
+        # The last half-step stands alone, because the model needs the side before it too.
+        for n_steps in filter(None, [*[CHECKPOINT_STEPS] * n_whole, rest, 1]):
+            solved = materialize(blocks.half_steps(side.column, latest[side], n_steps), "iterations")
+            side = side.other if n_steps % 2 else side
+            latest[side] = solved
+    return FactorModel.from_sides(latest, settings, ratings)
 
 
 class ResumableRun:
-    """A factorisation that keeps a checkpoint of each iteration in ``folder``.
+    """The same fit with a checkpoint of each iteration in ``folder``, from which another application can go on.
 
     Item vectors follow from the user vectors before them, so only those are kept. A folder that was started
     with other ratings or settings is refused; only the number of iterations may differ.
@@ -51,9 +56,9 @@ class ResumableRun:
 
     def finish(self) -> ResumableRun:
         """Do the iterations that have no checkpoint yet."""
-        with _iterating(self.ratings, self.settings) as iterate:
+        with rating_blocks(self.ratings, self.settings.equations, self.settings.n_blocks) as blocks:
             for iteration in range(len(self._checkpoints.versions()) + 1, self.settings.iterations + 1):
-                users = iterate(self._users_after(iteration - 1))[Kind.USER]
+                users = blocks.half_steps(Kind.USER.column, self._users_after(iteration - 1), 2)
                 checkpoint = self._checkpoints.draft(iteration)
                 users.withColumn("iteration", F.lit(iteration)).write.parquet(checkpoint.path)
                 checkpoint.commit(**self._identity)
@@ -74,13 +79,14 @@ class ResumableRun:
     def model(self) -> FactorModel:
         """The model of a finished run."""
         last = self.settings.iterations
-        with_users = lookup(self.ratings, _keyed(self._users_after(last - 1), Kind.USER), "user_id")
-        sides = {Kind.ITEM: solve_side(with_users, Kind.ITEM, self.settings), Kind.USER: self._users_after(last)}
+        before = self._users_after(last - 1).selectExpr("id AS user_id", "factors")
+        items = solve_side(lookup(self.ratings, before, "user_id"), Kind.ITEM, self.settings)
+        sides = {Kind.ITEM: items, Kind.USER: self._users_after(last)}
         return FactorModel.from_sides(sides, self.settings, self.ratings)
 
     def _users_after(self, iteration: int) -> DataFrame:
         if iteration == 0:
-            return Kind.USER.ids_in(self.ratings).withColumn("factors", starting_factors(self.settings))
+            return _first_users(self.ratings, self.settings)
         return self._read(slice(iteration - 1, iteration))
 
     def _read(self, which: slice) -> DataFrame:
@@ -88,37 +94,5 @@ class ResumableRun:
         return self.ratings.sparkSession.read.schema(f"{SOLVED_SCHEMA}, iteration int").parquet(*paths)
 
 
-def refresh_factors(model: FactorModel, ratings: DataFrame) -> FactorModel:
-    """Fit all the given ratings, starting from a model of most of them. That takes far fewer iterations."""
-    settings = model.settings
-    known = model.vectors(Kind.USER).unionByName(model.fold_in(ratings).select("id", "factors"))
-    users = Kind.USER.ids_in(ratings).join(known, "id", "left")
-    # A zero vector would stay zero, and hold the vectors around it there, whatever the new ratings say.
-    is_alive = F.exists("factors", lambda factor: F.abs(factor) > 1e-3)
-    users = users.withColumn("factors", F.when(is_alive, F.col("factors")).otherwise(starting_factors(settings)))
-
-    objective = math.inf
-    with _iterating(ratings, settings) as iterate:
-        for _ in range(settings.iterations):
-            solved = iterate(users)
-            users = materialize(solved[Kind.USER], "user-factors")
-            previous, objective = objective, users.agg(F.sum("objective")).first()[0] or 0.0
-            if objective >= (1 - REFRESH_TOLERANCE) * previous:
-                break
-        return FactorModel.from_sides({**solved, Kind.USER: users}, settings, ratings)
-
-
-@contextmanager
-def _iterating(ratings: DataFrame, settings: FactorSettings) -> Iterator[Callable[[DataFrame], dict[Kind, DataFrame]]]:
-    """Yields the function that takes user vectors to the next item vectors and the user vectors after those."""
-    with repeated_lookup(ratings, "user_id") as with_users, repeated_lookup(ratings, "item_id") as with_items:
-
-        def iterate(users: DataFrame) -> dict[Kind, DataFrame]:
-            items = solve_side(with_users(_keyed(users, Kind.USER)), Kind.ITEM, settings)
-            return {Kind.ITEM: items, Kind.USER: solve_side(with_items(_keyed(items, Kind.ITEM)), Kind.USER, settings)}
-
-        yield iterate
-
-
-def _keyed(vectors: DataFrame, kind: Kind) -> DataFrame:
-    return vectors.select(F.col("id").alias(kind.column), "factors")
+def _first_users(ratings: DataFrame, settings: FactorSettings) -> DataFrame:
+    return Kind.USER.orient(ratings).select("id").distinct().withColumn("factors", starting_factors(settings))

@@ -15,6 +15,8 @@ SETTINGS = {
     # Fits repeat the same stages. The default cache of 100 classes would compile them again each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Over TCP, a short Python task often waits 40 ms for a delayed acknowledgement.
+    "spark.python.unix.domain.socket.enabled": "true",
     # Tiles are sent to Python in small batches, so that the JVM never buffers a whole one.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # The streams remember every key they have seen, which is more than a heap should hold.

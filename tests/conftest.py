@@ -7,8 +7,10 @@ import pytest
 from tastegraph import build_session
 from tastegraph.operators import evidence, top_lists
 from tastegraph.plans import skew
+from tastegraph.plans.alternating import blocks
 from tastegraph.plans.dense import search
 from tastegraph.plans.sparse import tiles
+from tastegraph.sources import keyed
 from tests.service_tables import deliver, odd_tables
 
 
@@ -62,6 +64,8 @@ def as_if_large(set_conf, monkeypatch):
     monkeypatch.setattr(top_lists, "SPARE_FILL", 1)
     monkeypatch.setattr(search, "MIN_CELL_SIZE", 8)
     monkeypatch.setattr(search, "QUERIES_PER_SHARE", 10)
+    monkeypatch.setattr(blocks, "BLOCK_SUMS", 6_600)
+    monkeypatch.setattr(keyed, "FILTER_KEYS", 3)
 
 
 @pytest.fixture(params=["small", "as_if_large"])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tastegraph import Kind
 from tests.brute_force import by_kind
-from tests.samples import Ratings
+from tests.samples import Ratings, transposed
 
 Vectors = dict[Kind, dict[int, np.ndarray]]
 PENALTY = 0.1
@@ -40,6 +40,14 @@ def best_user_vector(items: dict[int, np.ndarray], ratings: Ratings, user: int)
     return np.linalg.solve(design.T @ design + ridge, design.T @ list(rated.values()))
 
 
+def alternate(users: dict[int, np.ndarray], ratings: Ratings, iterations: int) -> Vectors:
+    """Alternating least squares from the given user vectors."""
+    for _ in range(iterations):
+        items = {item: best_user_vector(users, transposed(ratings), item) for item in {item for _, item in ratings}}
+        users = {user: best_user_vector(items, ratings, user) for user in users}
+    return {Kind.USER: users, Kind.ITEM: items}
+
+
 def assert_best_lists(
     lists: DataFrame, vectors: Vectors, kind: Kind, n: int, seen: Ratings | None = None, targets: set[int] | None = None
 ) -> None:

@@ -1,6 +1,7 @@
 """Training and using the factor model."""
 
 import itertools
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -10,13 +11,18 @@ from tastegraph import FactorEstimator, FactorModel, FactorSettings, Kind, Solve
 from tastegraph.operators import factorization
 from tastegraph.operators.evaluation import holdout_error
 from tastegraph.operators.factorization import train_factors
-from tastegraph.operators.stepwise import ResumableRun, refresh_factors
+from tastegraph.operators.least_squares import starting_factors
+from tastegraph.operators.refresh import refresh_factors
+from tastegraph.operators.stepwise import ResumableRun
+from tastegraph.plans.alternating import blocks, kernel
+from tastegraph.plans.scratch import materialize
 from tastegraph.sources.versions import Version
-from tests.factor_checks import assert_best_lists, best_user_vector, errors, objective, vectors_of
+from tests.factor_checks import alternate, assert_best_lists, best_user_vector, errors, objective, vectors_of
 from tests.samples import BUSY_USER, HIGHEST_ID, LOWEST_ID, frame, low_rank_ratings, ratings_frame, rows_of
 
 RATINGS = low_rank_ratings() | {(900, 900): 0.0}
 SHORT = FactorSettings(iterations=4)
+WITH_MLLIB = FactorSettings(solver=Solver.MLLIB, n_blocks=1)
 
 
 @pytest.fixture(scope="module")
@@ -57,9 +63,47 @@ def test_the_model_does_not_depend_on_row_order_or_partitioning(spark, vectors,
     np.testing.assert_allclose(errors(vectors_of(again.factors), RATINGS), errors(vectors, RATINGS), atol=1e-4)
 
 
-@pytest.mark.usefixtures("trained")
-def test_training_keeps_its_checkpoints_in_the_shared_folder(spark):
-    assert list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
+def test_training_keeps_its_checkpoints_in_the_shared_folder(spark, ratings):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("iterations-*"))
+    train_factors(ratings, FactorSettings(iterations=8))
+    assert len(set(shared.glob("iterations-*")) - before) == 3
+
+
+@pytest.mark.parametrize(("n_blocks", "busy_share"), [(1, 0.1), (70, 0.1), (3, 28e-6), (3, 1e-9)])
+def test_any_blocks_and_any_busy_ids_give_the_plain_iterations(ratings, monkeypatch, n_blocks, busy_share):
+    monkeypatch.setattr(blocks, "BUSY_SHARE", busy_share)
+    settings = FactorSettings(iterations=1 if n_blocks > 3 else 3, n_blocks=n_blocks)
+    start = Kind.USER.ids_in(ratings).select("id", starting_factors(settings)).collect()
+    expected = alternate({user: np.array(factors) for user, factors in start}, RATINGS, settings.iterations)
+    factors = train_factors(ratings, settings).factors
+    np.testing.assert_allclose(errors(vectors_of(factors), RATINGS), errors(expected, RATINGS), atol=1e-10)
+    degrees = Counter(end for pair in RATINGS for end in zip(("user", "item"), pair, strict=True))
+    assert {(row.kind, row.id): row.n_ratings for row in factors.collect()} == degrees
+
+
+def test_one_more_rating_by_new_ids_moves_no_other_score_even_if_it_adds_a_block(spark, vectors, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_SUMS", 20_000 * FactorSettings().equations.n_sums)
+    padding = {(10_000 + n % 997, 10_000 + n // 97): 1.0 + n % 5 for n in range(40_000 - len(RATINGS))}
+    scores = []
+    for extra in ({}, {(-5, -5): 4.0}):
+        grown = vectors_of(train_factors(ratings_frame(spark, RATINGS | padding | extra)).factors)
+        np.testing.assert_allclose(errors(grown, RATINGS), errors(vectors, RATINGS), atol=1e-9)
+        scores.append(errors(grown, padding))
+    assert len(RATINGS | padding) == 40_000
+    np.testing.assert_allclose(*scores, atol=1e-9)
+
+
+def test_a_user_with_a_third_of_the_ratings_fills_no_block_and_only_messages_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_SUMS", 600 * SHORT.equations.n_sums)
+    skewed = {(user, item): 3.0 for item in range(1_000) for user in (-1, item // 4, 500 + item // 5)}
+    ratings = ratings_frame(spark, skewed)
+    with blocks.rating_blocks(ratings, SHORT.equations) as laid_out:
+        for packed in laid_out.packed.values():
+            assert max(len(row.ratings) for row in packed.collect()) <= 800 * kernel.ARRAYS["ratings"].itemsize
+        start = materialize(Kind.USER.ids_in(ratings).withColumn("factors", starting_factors(SHORT)), "start")
+        plan = laid_out.half_steps("user_id", start, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "ENSURE_REQUIREMENTS" not in "".join(line for line in plan.splitlines() if "via_block" not in line)
 
 
 def test_held_out_ratings_are_predicted_better_than_by_the_mean(ratings):
@@ -78,18 +122,22 @@ def test_the_stepwise_solver_trains_without_mllib_and_is_saved_with_the_model(sp
     assert_users_are_optimal(vectors_of(loaded.factors))
 
 
-def test_an_id_too_busy_for_one_block_changes_neither_solver_nor_model(ratings, trained, vectors, monkeypatch, caplog):
+def test_an_id_too_busy_for_mllib_changes_neither_solver_nor_model(spark, ratings, monkeypatch, caplog):
+    vectors = vectors_of(train_factors(ratings, WITH_MLLIB).factors)
+    assert_users_are_optimal(vectors)
+    assert list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
     monkeypatch.setattr(factorization, "BLOCK_RATINGS", 40)
-    again = train_factors(ratings, trained.settings)
-    assert again.settings == FactorSettings(solver=Solver.MLLIB, n_blocks=1)
+    again = train_factors(ratings, WITH_MLLIB)
+    assert again.settings == WITH_MLLIB
     np.testing.assert_allclose(errors(vectors_of(again.factors), RATINGS), errors(vectors, RATINGS), atol=1e-4)
-    assert "solver='stepwise'" in caplog.text
+    assert "solver='stepwise' spreads them" in caplog.text and "raise n_blocks" in caplog.text
+    assert train_factors(ratings, FactorSettings(iterations=1, solver=Solver.MLLIB)).settings.n_blocks == 10
 
 
 def test_too_many_ids_for_mllib_fail_and_name_the_other_solver(ratings, monkeypatch):
     monkeypatch.setattr(factorization, "_LARGEST_INT", 10)
     with pytest.raises(ValueError, match="solver='stepwise'"):
-        train_factors(ratings)
+        train_factors(ratings, WITH_MLLIB)
 
 
 @pytest.mark.usefixtures("either_scale")
