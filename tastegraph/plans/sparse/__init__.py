@@ -6,9 +6,11 @@ as a join and an aggregate, every co-rating pair would become a Spark row to be
 Spark groups the rows into tiles of bounded work, and sends each tile only the via lists that it needs.
 The task sums the cells of one row at a time and returns just the wanted ones.
 
-``product``  the operation
-``vectors``  the form of its operands
-``tiles``    sizing the tiles and routing data to them
-``hub``      an exact shortcut past one via that is linked to nearly everything
-``kernel``   the arithmetic inside a task
+``product``     the operation
+``vectors``     the form of its operands
+``tiles``       sizing the tiles and routing data to them
+``niches``      an order of neighbour lists in which tiles need few via lists
+``hub``         an exact shortcut past one via that is linked to nearly everything
+``hub_cells``   another past several such vias, with its arithmetic in ``hub_kernel``
+``kernel``      the arithmetic inside a task
 """

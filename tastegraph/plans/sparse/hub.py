@@ -32,6 +32,15 @@ SPARE_LEADERS = 256
 _CEILING_MARGIN = 1e-14
 
 
+def hub_vias(row_vias: HotKeys, col_vias: HotKeys, n: int, most: int) -> list[int]:
+    """Up to ``most`` vias that together cause enough products to be worth a shortcut for lists of ``n``, or none."""
+    long_lists = {via: length for via, length in col_vias.counts.items() if length > 2 * (2 * n + SPARE_LEADERS)}
+    products = {via: length * row_vias.counts.get(via, 0) for via, length in long_lists.items()}
+    enough = max(MIN_HUB_PRODUCTS, MIN_HUB_PRODUCTS_PER_ENTRY * (row_vias.n_rows + col_vias.n_rows))
+    vias = [via for via in sorted(products, key=products.get, reverse=True)[:most] if products[via] >= enough / most]
+    return vias if sum(products[via] for via in vias) >= enough else []
+
+
 @dataclass(frozen=True)
 class Hub:
     """A hub, its column ``entries``, and what is known of the columns that are left out of its list.
@@ -51,13 +60,10 @@ class Hub:
     @classmethod
     def find(cls, cols: DataFrame, row_vias: HotKeys, col_vias: HotKeys, scorer: Scorer, n: int) -> Hub | None:
         """The via that causes the most products, if they are enough to be worth the shortcut for lists of ``n``."""
-        n_leaders = 2 * n + SPARE_LEADERS
-        long_lists = {via: length for via, length in col_vias.counts.items() if length > 2 * n_leaders}
-        products = {via: length * row_vias.counts.get(via, 0) for via, length in long_lists.items()}
-        via = max(products, key=products.get, default=None)
-        enough = max(MIN_HUB_PRODUCTS, MIN_HUB_PRODUCTS_PER_ENTRY * (row_vias.n_rows + col_vias.n_rows))
-        if via is None or products[via] < enough:
+        vias = hub_vias(row_vias, col_vias, n, most=1)
+        if not vias:
             return None
+        via, n_leaders = vias[0], 2 * n + SPARE_LEADERS
         priority = F.nanvl(_priority(scorer), F.lit(-math.inf))
         entries = materialize(_entries_at(cols, via).withColumn("priority", priority), "hub")
         best_left_out = entries.orderBy(F.desc("priority"), "id").offset(n_leaders).first()

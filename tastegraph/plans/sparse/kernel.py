@@ -30,6 +30,7 @@ TERMS = {
     "dot": lambda row, col: row * col,
     "row_sum": lambda row, col: row,
     "col_sum": lambda row, col: col,
+    "row_squares": lambda row, col: row * row,
     "n_common": lambda row, col: row * 0 + 1,
 }
 
@@ -64,6 +65,25 @@ class Correlation:
         return scores
 
 
+@dataclass(frozen=True)
+class CorrelationPastHubs(Correlation):
+    """The same, for vectors that carry their entries at ``n_hubs`` vias as the statistics ``hub_0``, ``hub_1`` and so on.
+
+    An entry of 0 only makes two vectors meet. If they share no other entry and no hub, their cell is unwanted.
+    """
+
+    sums: tuple[str, ...] = ("dot", "row_squares")
+    n_hubs: int = 0
+
+    def __call__(self, cells: Cells) -> np.ndarray:
+        dot, overlap = cells["dot"].copy(), cells["row_squares"] > 0
+        for hub in range(self.n_hubs):
+            product = cells[f"row_hub_{hub}"] * cells[f"col_hub_{hub}"]
+            dot += product
+            overlap |= product != 0
+        return np.where(overlap, Correlation.__call__(self, {**cells, "dot": dot}), UNWANTED)
+
+
 @dataclass(frozen=True)
 class WeightedMean:
     """The mean of one side's values, weighted by those of the side in ``weights``: "row" or "col".
@@ -94,6 +114,21 @@ def stripe_of(ids: Ids, n_stripes: int) -> Ids:
     return (ids % 1021 + 1021) % 1021 % n_stripes
 
 
+def run_starts(loads: pa.Table, room: int) -> pa.Table:
+    """Cut consecutive blocks into the longest runs that fit into ``room``, and give each ``block`` its run's ``start``.
+
+    A row of ``loads`` has a block's ``own`` entries at some vias, the length of their ``lists``, and the ``previous``
+    block that needs them. A run that holds that block has those lists already.
+    """
+    blocks, previous, own, lists = (loads[name].to_numpy() for name in ("block", "previous", "own", "lists"))
+    starts = {}
+    for block in np.unique(blocks):
+        start = starts.get(block - 1, block)
+        inside = (start <= blocks) & (blocks <= block)
+        starts[block] = start if own[inside].sum() + lists[inside & (previous < start)].sum() <= room else block
+    return pa.table({"block": list(starts), "start": list(starts.values())})
+
+
 def best_cells(tile: pa.Table, scorer: Scorer, n: int, fill: np.ndarray, n_stripes: int) -> Iterator[pa.RecordBatch]:
     """One record per row of a tile, with its ``n`` best columns and their scores in billionths.
 

@@ -16,8 +16,9 @@ from tastegraph.plans.ranking import top_per_group
 from tastegraph.plans.scratch import materialize
 from tastegraph.plans.skew import HotKeys, lookup, reusable_lookup
 from tastegraph.plans.sparse import kernel
-from tastegraph.plans.sparse.hub import Hub
-from tastegraph.plans.sparse.kernel import Scorer
+from tastegraph.plans.sparse.hub import Hub, hub_vias
+from tastegraph.plans.sparse.hub_cells import MAX_HUBS, best_past_hubs
+from tastegraph.plans.sparse.kernel import Correlation, Scorer
 from tastegraph.plans.sparse.tiles import Tiling, count_vias, gather_tiles, plan_tiles
 from tastegraph.plans.sparse.vectors import to_entries
 
@@ -47,25 +48,16 @@ def best_cells(rows: DataFrame, cols: DataFrame, scorer: Scorer, n: int, fill: S
     if n < 1:
         raise ValueError(f"A list needs room for at least one entry, not {n}")
     row_vias, col_vias = _count_both(rows, cols)
+    hubs = hub_vias(row_vias, col_vias, n, MAX_HUBS)
+    if len(hubs) > 1 and isinstance(scorer, Correlation):
+
+        def multiply(some_rows: DataFrame, some_cols: DataFrame, past_hubs: Scorer) -> DataFrame:
+            return _tiled_lists(some_rows, some_cols, *_count_both(some_rows, some_cols), past_hubs, n, fill)
+
+        return best_past_hubs(rows, cols, hubs, scorer, n, multiply)
 
     def lists_of(some_rows: DataFrame, hub: Hub | None) -> DataFrame:
-        operands = *(hub.shorten(some_rows, cols) if hub else (some_rows, cols)), row_vias, col_vias
-        tiling = plan_tiles(*operands)
-        tile_fill = np.array(() if tiling.by_columns else fill, np.int64)
-        multiply = functools.partial(kernel.best_cells, scorer=scorer, n=n, fill=tile_fill, n_stripes=tiling.n_stripes)
-        lists = _per_tile(gather_tiles(tiling, *operands), multiply, _LISTS_SCHEMA)
-
-        unfilled = some_rows.select("id").distinct() if tiling.by_columns else tiling.oversized
-        parts = None if unfilled is None else unfilled.withColumns({"cols": F.array(), "scores": F.array()})
-        if tiling.oversized is not None:
-            cells = _joined_cells(tiling, some_rows, cols, row_vias, col_vias, scorer)
-            parts = parts.unionByName(_as_partial_lists(cells, n))
-        if tiling.by_columns:
-            return _merged(lists.unionByName(parts), n, tiling.n_blocks).withColumn("filled", F.lit(False))
-        if tiling.n_stripes > 1:
-            lists = _merged(lists, n, tiling.n_stripes)
-        lists = lists.withColumn("filled", F.lit(True))
-        return lists if parts is None else lists.unionByName(_merged(parts, n, n).withColumn("filled", F.lit(False)))
+        return _tiled_lists(some_rows, cols, row_vias, col_vias, scorer, n, fill, hub)
 
     hub = Hub.find(cols, row_vias, col_vias, scorer, n)
     if hub is None:
@@ -78,6 +70,35 @@ def best_cells(rows: DataFrame, cols: DataFrame, scorer: Scorer, n: int, fill: S
     return lists.join(in_doubt, "id", "left_anti").unionByName(redone)
 
 
+def _tiled_lists(
+    rows: DataFrame,
+    cols: DataFrame,
+    row_vias: HotKeys,
+    col_vias: HotKeys,
+    scorer: Scorer,
+    n: int,
+    fill: Sequence[int],
+    hub: Hub | None = None,
+) -> DataFrame:
+    operands = *(hub.shorten(rows, cols) if hub else (rows, cols)), row_vias, col_vias
+    tiling = plan_tiles(*operands)
+    tile_fill = np.array(() if tiling.by_columns else fill, np.int64)
+    multiply = functools.partial(kernel.best_cells, scorer=scorer, n=n, fill=tile_fill, n_stripes=tiling.n_stripes)
+    lists = _per_tile(gather_tiles(tiling, *operands), multiply, _LISTS_SCHEMA)
+
+    unfilled = rows.select("id").distinct() if tiling.by_columns else tiling.oversized
+    parts = None if unfilled is None else unfilled.withColumns({"cols": F.array(), "scores": F.array()})
+    if tiling.oversized is not None:
+        cells = _joined_cells(tiling, rows, cols, row_vias, col_vias, scorer)
+        parts = parts.unionByName(_as_partial_lists(cells, n))
+    if tiling.by_columns:
+        return _merged(lists.unionByName(parts), n, tiling.n_blocks).withColumn("filled", F.lit(False))
+    if tiling.n_stripes > 1:
+        lists = _merged(lists, n, tiling.n_stripes)
+    lists = lists.withColumn("filled", F.lit(True))
+    return lists if parts is None else lists.unionByName(_merged(parts, n, n).withColumn("filled", F.lit(False)))
+
+
 def _count_both(rows: DataFrame, cols: DataFrame) -> list[HotKeys]:
     return 2 * [count_vias(cols)] if rows is cols else side_by_side(rows.sparkSession, count_vias, [rows, cols])
 

@@ -14,13 +14,15 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegraph.plans.ranking import with_running_total
 from tastegraph.plans.scratch import materialize
 from tastegraph.plans.skew import HotKeys, lookup, reusable_lookup
-from tastegraph.plans.sparse.kernel import stripe_of
+from tastegraph.plans.sparse.kernel import run_starts, stripe_of
+from tastegraph.plans.sparse.niches import niches_of
 from tastegraph.plans.sparse.vectors import stats_of, to_entries, to_links
 
 # Entries of either side that one tile may hold. An entry takes 40 to 80 bytes of worker memory.
@@ -80,7 +82,8 @@ def plan_by_load(rows: DataFrame, cols: DataFrame, row_vias: HotKeys, col_vias:
     """The plan for any size. A vector's load is what it brings into a tile: its entries, and its vias' lists.
 
     Vectors are lined up by a min-hash of their vias, weighted by list length. Those that need the same long
-    lists thus tend to share a block, which then receives the lists only once.
+    lists thus tend to share a block, which then receives the lists only once. Neighbour lists are lined up by their
+    niche first, unless a tile has room for all that they could ask for.
     """
     by_columns = col_vias.n_rows > _ROW_ENTRY_COST * row_vias.n_rows
     placed, routed = (cols, rows) if by_columns else (rows, cols)
@@ -95,7 +98,10 @@ def plan_by_load(rows: DataFrame, cols: DataFrame, row_vias: HotKeys, col_vias:
     n_tasks = _tasks_for(rows, row_vias.n_rows + col_vias.n_rows)
     total_load = fitting.agg(F.sum("load")).first()[0] or 1
     share = min(TILE_ENTRIES * 3 // 4, math.ceil(total_load / n_tasks))
-    lined_up = with_running_total(fitting, ["draw", "id"], F.col("load"), "so_far")
+    order, (n_routed, n_placed) = ["draw", "id"], sorted([row_vias.n_rows, col_vias.n_rows])
+    if TILE_ENTRIES < n_routed < n_placed / _ROW_ENTRY_COST:
+        order, fitting = ["niche", *order], materialize(fitting.join(niches_of(placed), "id", "left"), "loads")
+    lined_up = with_running_total(fitting, order, F.col("load"), "so_far")
     blocks = lined_up.select("id", F.floor((F.col("so_far") - 1) / share).cast("int").alias("block"))
     placed, n_blocks = reusable_lookup(placed, materialize(blocks, "blocks"), "id"), math.ceil(total_load / share)
     if n_blocks >= 2 * n_tasks:
@@ -142,23 +148,19 @@ def _tasks_for(rows: DataFrame, n_entries: int) -> int:
 
 
 def _joined_blocks(placed: DataFrame, lengths: DataFrame, n_levels: int) -> tuple[DataFrame, int]:
-    """Join each run of 2, 4, 8 or more blocks that still fits a tile when a shared via list counts only once."""
-    links = placed.select("block", F.explode("vias").alias("via"))
-    needs = links.groupBy("via", "block").agg(F.count("*").alias("own"))
-    # Below this level, the run of the block holds no earlier block that needs the via.
-    previous = F.lag("block").over(Window.partitionBy("via", F.shiftright("block", n_levels)).orderBy("block"))
-    shared_from = F.coalesce(F.length(F.bin(F.col("block").bitwiseXOR(previous))), F.lit(n_levels + 1))
-    needs = lookup(needs.withColumn("shared_from", shared_from), lengths, "via", "left")
-    parts = needs.groupBy("block", "shared_from").agg(F.sum("own").alias("own"), F.sum("count").alias("lists"))
-    runs = materialize(parts, "block-loads").withColumn("level", _each_below(n_levels + 1))
-    runs = runs.groupBy("level", F.expr("block >> level << level").alias("start")).agg(
-        F.sum(F.expr("own + if(level < shared_from, coalesce(lists, 0), 0)")).alias("load"),
-        F.collect_set("block").alias("blocks"),
-    )
-
-    fitting = runs.where(F.col("load") <= TILE_ENTRIES).select(F.explode("blocks").alias("block"), "start")
-    alone = placed.selectExpr("block", "block AS start")
-    starts = materialize(fitting.union(alone).groupBy("block").agg(F.min("start").alias("start")), "runs")
+    """Join up to ``2 ** n_levels`` blocks in a row, for as long as they fit a tile when a shared list counts once."""
+    links = placed.select("block", F.explode_outer("vias").alias("via"))
+    needs = links.groupBy("via", "block").agg(F.count("via").alias("own"))
+    group = F.shiftright("block", n_levels)
+    previous = F.lag("block", default=-1).over(Window.partitionBy("via", group).orderBy("block"))
+    needs = lookup(needs.withColumn("previous", previous), lengths, "via", "left").fillna(0, "count")
+    parts = needs.groupBy("block", "previous").agg(F.sum("own").alias("own"), F.sum("count").alias("lists"))
+    room = TILE_ENTRIES
+
+    def cut(loads: pa.Table) -> pa.Table:
+        return run_starts(loads, room)
+
+    starts = materialize(parts.groupBy(group).applyInArrow(cut, "block int, start int"), "runs")
     numbered = with_running_total(starts, ["block"], F.expr("int(block = start)"), "number")
     numbers = materialize(numbered.selectExpr("block", "int(number - 1) AS number"), "tile-numbers")
     renumbered = reusable_lookup(placed, numbers, "block").drop("block").withColumnRenamed("number", "block")

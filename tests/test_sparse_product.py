@@ -1,15 +1,17 @@
 """The layouts of the sparse product: what a task receives, and the shortcut past a hub."""
 
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tastegraph import Kind, Metric, NeighborhoodModel
 from tastegraph.operators.similarity import nearest_neighbors
 from tastegraph.plans import skew
-from tastegraph.plans.sparse import hub, product, tiles
-from tastegraph.plans.sparse.vectors import from_entries
+from tastegraph.plans.sparse import hub, hub_cells, product, tiles
+from tastegraph.plans.sparse.vectors import from_entries, to_links
 from tests import brute_force
 from tests.samples import HIT_ITEM, odd_ratings, ratings_frame, rows_of, transposed
 
@@ -111,6 +113,58 @@ def test_neighbors_past_a_hub_are_exact_with_negative_ratings(spark, doubts, met
     assert doubts[0] > 0
 
 
+@pytest.fixture
+def products(monkeypatch):
+    """Collects how many products each run of the tiles makes."""
+    counts, tiled_lists = [], product._tiled_lists
+
+    def counted(rows, cols, *rest):
+        ours, theirs = (Counter(to_links(side).toArrow()["via"].to_pylist()) for side in (rows, cols))
+        counts.append(sum(n * theirs[via] for via, n in ours.items()))
+        return tiled_lists(rows, cols, *rest)
+
+    monkeypatch.setattr(product, "_tiled_lists", counted)
+    return counts
+
+
+def test_five_hit_films_cost_a_fraction_of_their_squared_degrees_and_the_lists_are_exact(spark, products):
+    draw, n_users, k = np.random.default_rng(0), 10_000, 10
+    share_of_raters = np.append(np.full(5, 0.5), np.full(995, 0.003))
+    matrix = draw.integers(1, 6, (n_users, 1_000), np.int8) * (draw.random((n_users, 1_000)) < share_of_raters)
+    ratings = {(user, item): float(matrix[user, item]) for user, item in np.argwhere(matrix).tolist()}
+    lists = brute_force.entries_by_id(nearest_neighbors(ratings_frame(spark, ratings), Kind.USER, k))
+    assert sum(products) < 0.1 * (np.count_nonzero(matrix[:, :5], axis=0) ** 2).sum()
+
+    by_item, squares = np.ascontiguousarray(matrix.T), (matrix * matrix).sum(axis=1)
+    for user, own in enumerate(matrix):
+        dots = own[own > 0].astype(float) @ by_item[own > 0]
+        dots[user] = 0
+        (others,) = dots.nonzero()
+        weights = np.floor(dots[others] / np.sqrt(squares[user] * squares[others]) * 1e9 + 0.5).astype(int)
+        best = np.sort(others - weights * n_users)[:k].tolist()
+        assert lists.get(user, []) == [(key % n_users, -(key // n_users)) for key in best]
+
+
+@pytest.mark.usefixtures("doubts")
+@pytest.mark.parametrize(("metric", "large"), [(Metric.COSINE, False), (Metric.PEARSON, False), (Metric.COSINE, True)])
+def test_neighbors_past_several_hubs_are_exact_with_ties_and_negative_ratings(
+    spark, request, monkeypatch, products, metric, large
+):
+    if large:
+        request.getfixturevalue("as_if_large")
+    monkeypatch.setattr(hub_cells, "MIN_CELL_SIZE", 2)
+    monkeypatch.setattr(hub_cells, "SAMPLES_PER_CELL", 2)
+    monkeypatch.setattr(hub_cells, "CELLS_PER_SHELL", 16)
+    draw = random.Random(4)
+    fans = [(user, 500 + hit) for user in range(40, 200) for hit in range(3) if draw.random() < 0.4]
+    ratings = odd_ratings(n_users=100) | {pair: draw.choice([5.0, 5.0, 3.0, -2.0]) for pair in fans}
+    targets = ratings_frame(spark, {pair: 0.0 for pair in ratings if pair[0] % 3 or not large})
+    lists = nearest_neighbors(ratings_frame(spark, ratings), Kind.USER, 4, metric, targets)
+    expected = brute_force.neighbors(ratings, Kind.USER, 4, metric)
+    assert brute_force.entries_by_id(lists) == {user: expected[user] for user in expected if user % 3 or not large}
+    assert len(products) == 2 and not request.getfixturevalue("doubts")
+
+
 @pytest.mark.parametrize("exclude_seen", [False, True])
 @pytest.mark.parametrize("target", Kind)
 def test_top_lists_past_a_hub_are_exact(spark, doubts, target, exclude_seen):
