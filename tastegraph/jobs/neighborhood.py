@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegraph.operators.catalog import with_titles
+from tastegraph.operators.history import scores_as_of_requests
 from tastegraph.operators.kinds import Kind, for_both_kinds
 from tastegraph.operators.neighborhood import DEFAULT_K, NeighborhoodModel, neighbor_drift
 from tastegraph.operators.publishing import PublishedLists
 from tastegraph.operators.ratings import PAIR, prepare_ratings, ratings_from_purchases, unique_ratings
-from tastegraph.operators.reports import answer_from_saved_model, lists_with_fallback, spot_check
+from tastegraph.operators.reports import answer_from_saved_model, lists_with_fallback, look_up_in_saved_models, spot_check
 from tastegraph.operators.requests import distinct_score_requests
+from tastegraph.plans.parallel import side_by_side
 from tastegraph.plans.scratch import materialize, scratch_folder
 from tastegraph.sources.tables import read_table
 from tastegraph.sources.versions import VersionedFolder, VersionedTable, table_digest
@@ -52,7 +54,7 @@ def item_knn_retrain(spark: SparkSession, data_dir: str, folder: str | None = No
         digest = table_digest(log)
         if (version := models.find(ratings=digest)) is None:
             version = models.draft()
-            NeighborhoodModel.train_into(version.path, unique_ratings(log), Kind.ITEM)
+            NeighborhoodModel.train_into(version.path, unique_ratings(log), Kind.ITEM, for_lists=False)
             version.commit(ratings=digest)
         return NeighborhoodModel.load(spark, version.path)
 
@@ -74,6 +76,21 @@ def knn_load_recommend(spark: SparkSession, data_dir: str, folder: str | None =
     return for_both_kinds(spark, answers)
 
 
+def saved_model_lookup(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Save both models, and read from them each requested id's ratings, its neighbours, and whose neighbour it is."""
+    folder = folder or scratch_folder(spark, "models")
+    paths = {kind: f"{folder}/{kind}" for kind in Kind}
+    ratings = prepare_ratings(read_table(spark, data_dir, "ratings"))
+    side_by_side(spark, lambda kind: NeighborhoodModel.train_into(paths[kind], ratings, kind), Kind)
+    return look_up_in_saved_models(paths, read_table(spark, data_dir, "list_requests"))
+
+
+def point_in_time_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each request by the item-based model from just the ratings that had arrived when it was made."""
+    tables = (read_table(spark, data_dir, name) for name in ("ratings", "new_ratings", "score_requests"))
+    return scores_as_of_requests(*tables)
+
+
 def refresh_published_lists(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish everyone's unseen lists, take in the new delivery, retrain and republish, and return what changed."""
     published = PublishedLists(spark, folder or scratch_folder(spark, "published"), LIST_LENGTH)
@@ -185,8 +202,8 @@ def _saved_model(
     spark: SparkSession, data_dir: str, kind: Kind, folder: str | None, k: int = DEFAULT_K
 ) -> NeighborhoodModel:
     folder = folder or scratch_folder(spark, f"{kind}-model")
-    NeighborhoodModel.train_into(folder, unique_ratings(read_table(spark, data_dir, "ratings")), kind, k)
-    return NeighborhoodModel.load(spark, folder)
+    ratings = unique_ratings(read_table(spark, data_dir, "ratings"))
+    return NeighborhoodModel.train_into(folder, ratings, kind, k, for_lists=False)
 
 
 def _score_requests(spark: SparkSession, data_dir: str) -> DataFrame:

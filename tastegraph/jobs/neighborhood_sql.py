@@ -2,7 +2,9 @@
 
 from tastegraph.jobs.sql_parts import (
     BOTH_DELIVERIES,
+    LISTED_IDS,
     SCORE_REQUESTS,
+    USABLE,
     all_scores,
     both_kinds,
     latest,
@@ -53,6 +55,20 @@ def _answered_list_requests(kind: str) -> str:
     )
 
 
+def _held_about_requested_ids(kind: str) -> str:
+    other = "item" if kind == "user" else "user"
+    return query(
+        pairs(),
+        neighbors(kind),
+        LISTED_IDS,
+        f"""held AS (
+            SELECT {kind}_id AS id, 'rating' AS section, {other}_id AS other_id, rating AS value, NULL AS rank FROM pairs
+            UNION ALL SELECT id, 'neighbor', neighbor_id, similarity, rank FROM neighbors
+            UNION ALL SELECT neighbor_id, 'neighbor_of', id, similarity, rank FROM neighbors)""",
+        f"SELECT * FROM held WHERE id IN (SELECT id FROM listed_ids WHERE kind = '{kind}')",
+    )
+
+
 ITEM_NEIGHBORS = _neighbor_rows("item")
 USER_NEIGHBORS = _neighbor_rows("user")
 ITEM_BASED_REQUEST_OUTCOMES = _request_outcomes("item")
@@ -156,3 +172,27 @@ LIST_CHANGES = query(
 )
 
 LISTS_AND_SIMILAR_IDS = both_kinds(_answered_list_requests)
+
+HELD_ABOUT_REQUESTED_IDS = both_kinds(_held_about_requested_ids)
+
+SCORES_AS_OF_REQUESTS = query(
+    latest("ratings", "starting"),
+    neighbors("item", source="starting"),
+    "asked AS (SELECT DISTINCT * FROM score_requests)",
+    f"""known AS (
+        SELECT request_id, r.* FROM asked JOIN (FROM ratings WHERE {USABLE}) r USING (user_id)
+        UNION ALL
+        SELECT request_id, r.* FROM asked JOIN (FROM new_ratings WHERE {USABLE}) r USING (user_id)
+        WHERE received_at < requested_at)""",
+    """profiles AS (
+        SELECT request_id, item_id AS rated_id, rating FROM known
+        QUALIFY row_number() OVER (PARTITION BY request_id, item_id ORDER BY rated_at DESC NULLS LAST, rating DESC) = 1)""",
+    """sums AS (
+        SELECT request_id, user_id, item_id, count(rating) AS n_known, CAST(count(weight) AS INT) AS n_rated,
+            coalesce(sum(rating * weight) / nullif(sum(weight), 0), 0) AS mean
+        FROM asked LEFT JOIN profiles USING (request_id) LEFT JOIN neighbors ON id = item_id AND neighbor_id = rated_id
+        GROUP BY ALL)""",
+    """SELECT request_id, user_id, item_id, n_known, if(n_known > 0 AND id = item_id, n_rated, NULL) AS support,
+        if(n_known > 0 AND id = item_id, mean, NULL) AS score
+    FROM sums LEFT JOIN (SELECT DISTINCT id FROM neighbors) ON id = item_id""",
+)

@@ -32,6 +32,12 @@ CURRENT_SIMILAR_ITEMS = query(
     "SELECT id AS item_id, rank, neighbor_id, similarity FROM neighbors",
 )
 
+CURRENT_SIMILAR_USERS = query(
+    latest("ratings", "winners"),
+    neighbors("user", 10, "winners"),
+    "SELECT id AS user_id, rank, neighbor_id, similarity FROM neighbors",
+)
+
 CURRENT_UNSEEN_LISTS = unseen_lists(
     "item", latest("ratings", "starting"), latest(BOTH_DELIVERIES, "pairs"), trained_on="starting"
 )

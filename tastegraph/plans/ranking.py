@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastegraph.plans.scratch import materialize
+from tastegraph.plans.scratch import materialize, stored
 
 
 def top_per_group(rows: DataFrame, group: str, order: list[Column], n: int) -> DataFrame:
@@ -38,6 +40,29 @@ def with_running_total(rows: DataFrame, order: list[str], weight: Column, name:
     return ranges.join(F.broadcast(starts), "_range").select(*rows.columns, (F.col("_start") + within).alias(name))
 
 
+def accumulated(
+    rows: DataFrame, keys: list[str], order: list[str], combine: Callable[[str], Column], value: str
+) -> DataFrame:
+    """Replace ``value`` by the aggregate ``combine`` of it over the rows of the same ``keys``, up to each in ``order``.
+
+    This is a window in which a key of any size is spread over tasks. The rows are cut into ranges, and a key that spans
+    several carries its total from one to the next. So the aggregate must also combine its own results, as a sum does.
+    """
+    n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = stored(rows, "unsorted").repartitionByRange(n_ranges, *keys, *order)
+    ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()), "ranges")
+    totals = ranges.groupBy("_range", *keys).agg(combine(value).alias(value))
+    total = F.struct(*keys, value)
+    ends = totals.groupBy("_range").agg(F.array(F.min(total), F.max(total)).alias("ends"))
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select("_range", F.inline(F.array_distinct("ends"))).withColumn(value, combine(value).over(before))
+
+    both = ranges.withColumn("_is_row", F.lit(True)).unionByName(carried, allowMissingColumns=True)
+    both = both.repartitionById(n_ranges, "_range")
+    so_far = Window.partitionBy("_range", *keys).orderBy("_is_row", *order).rowsBetween(Window.unboundedPreceding, 0)
+    return both.withColumn(value, combine(value).over(so_far)).where("_is_row").select(rows.columns)
+
+
 def _first_rows(rows: DataFrame, group: list[Column], order: list[Column], n: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= n)

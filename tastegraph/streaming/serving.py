@@ -1,4 +1,4 @@
-"""Streams that put a fixed, already trained model to work."""
+"""Streams that put trained models to work."""
 
 from __future__ import annotations
 
@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tastegraph.functions.errors import error_measures, error_totals
 from tastegraph.operators.ratings import PAIR, is_usable
 from tastegraph.operators.recommender import Recommender
+from tastegraph.operators.releases import ModelReleases
 from tastegraph.operators.requests import CHOICES, answer_list_requests
+from tastegraph.plans.parallel import union_over
+from tastegraph.plans.scratch import materialize, scratch_scope
 from tastegraph.sources.versions import VersionedTable
 from tastegraph.streaming.base import Stream, first_sightings
 
@@ -47,6 +50,67 @@ class ListRequests(Stream):
         self.table.add(answer_list_requests(self.model, batch, self.catalog, self.n), batch_id)
 
 
+class ListsAcrossReleases(Stream):
+    """Appends one titled top-``n`` list per request, from the model ``version`` that is due at its ``requested_at``.
+
+    Every batch looks for new releases, so one takes over without a restart. A request whose version is announced but
+    not yet published waits in a table, and is answered by the first batch after that, or by :meth:`catch_up`.
+    """
+
+    def __init__(self, releases: ModelReleases, catalog: DataFrame, folder: str, n: int = 10) -> None:
+        super().__init__(releases.spark, folder)
+        self.releases, self.catalog, self.n = releases, catalog, n
+        asked = "version int, choice string, user_id long, item_id long"
+        schema = f"request_id long, rank int, {asked}, title string, score double"
+        self.table = VersionedTable(self.spark, f"{folder}/answers", schema)
+        self.waiting = VersionedTable(self.spark, f"{folder}/waiting", f"request_id long, {asked}, batch_id long")
+        # Written once per model version, under its number.
+        self.late_answers = VersionedTable(self.spark, f"{folder}/late-answers", schema)
+
+    def catch_up(self, source: DataFrame) -> DataFrame:
+        """Process all that has arrived, answer what can stop waiting, and return :meth:`result`."""
+        self.start(source).awaitTermination()
+        with scratch_scope(self.spark):
+            self._answer_waiting(self.releases.n_published())
+        return self.result()
+
+    def result(self) -> DataFrame:
+        """All lists so far."""
+        return self.table.read().unionByName(self.late_answers.read())
+
+    def _prepare(self, source: DataFrame) -> DataFrame:
+        asking = source.where(F.col("choice").isin(*CHOICES.values()))
+        return first_sightings(asking.select("request_id", "choice", *PAIR, "requested_at"))
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        n_published = self.releases.n_published()
+        batch = batch.withColumns({"version": self.releases.due_at(F.col("requested_at")), "batch_id": F.lit(batch_id)})
+        # What waits is settled first and once, so a batch that is replayed after a release doesn't answer it as well.
+        self.waiting.add(batch.where(F.col("version") > n_published), batch_id)
+        if not self.table.has_reached(batch_id):
+            waiting = self.waiting.read().where(F.col("batch_id") == batch_id)
+            ready = batch.join(waiting, "request_id", "left_anti")
+            self.table.add(self._answers(ready.withColumn("version", F.least("version", F.lit(n_published)))), batch_id)
+        self._answer_waiting(n_published)
+
+    def _answer_waiting(self, n_published: int) -> None:
+        answered = latest.number if (latest := self.late_answers.latest()) else 0
+        if n_published > answered:
+            released = self.waiting.read().where(F.col("version").between(answered + 1, n_published))
+            self.late_answers.add(self._answers(released), n_published)
+
+    def _answers(self, requests: DataFrame) -> DataFrame:
+        requests = materialize(requests, "requests")
+
+        def from_version(version: int) -> DataFrame:
+            own = requests.where(F.col("version") == version)
+            lists = answer_list_requests(self.releases.model(version), own, self.catalog, self.n)
+            return lists.withColumn("version", F.lit(version))
+
+        versions = [version for (version,) in requests.select("version").distinct().collect()]
+        return union_over(self.spark, from_version, versions) if versions else self.table.read().limit(0)
+
+
 class ModelError(Stream):
     """Keeps the model's error and coverage per day of ``received_at``. Every usable row counts, repeats too."""
 

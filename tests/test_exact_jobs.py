@@ -63,6 +63,8 @@ SQL_BY_JOB = {
     neighborhood.recommend_unseen_titles: neighborhood_sql.UNSEEN_TITLES,
     neighborhood.user_knn_recommend_unseen: neighborhood_sql.USER_BASED_UNSEEN_ITEMS,
     neighborhood.knn_load_recommend: neighborhood_sql.LISTS_AND_SIMILAR_IDS,
+    neighborhood.saved_model_lookup: neighborhood_sql.HELD_ABOUT_REQUESTED_IDS,
+    neighborhood.point_in_time_scores: neighborhood_sql.SCORES_AS_OF_REQUESTS,
     neighborhood.cold_start_lists: neighborhood_sql.LISTS_WITH_FALLBACK,
     neighborhood.recommendation_report: neighborhood_sql.SPOT_CHECK,
     neighborhood.purchase_recommendations: neighborhood_sql.RECOMMENDED_PARTS,
@@ -98,6 +100,13 @@ def test_job_matches_its_sql_where_k_cuts_the_neighbor_lists(spark, job):
     assert_matches_sql(job(spark, data_dir("sf0.01")), SQL_BY_JOB[job], data_dir("sf0.01"))
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("job", [neighborhood.point_in_time_scores, neighborhood.saved_model_lookup])
+def test_job_matches_its_sql_where_a_busy_user_spans_several_tasks(spark, odd_dir, set_conf, job):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert_matches_sql(job(spark, odd_dir), SQL_BY_JOB[job], odd_dir)
+
+
 def test_publishing_again_replaces_all_lists(spark, odd_dir, tmp_path):
     longer = rows_of(neighborhood.recommend_unseen_titles(spark, odd_dir, str(tmp_path), n=3))
     shorter = rows_of(neighborhood.recommend_unseen_titles(spark, odd_dir, str(tmp_path), n=1))

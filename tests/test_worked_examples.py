@@ -9,7 +9,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tastegraph.jobs import evaluation, neighborhood, profiling
+from tastegraph.jobs import evaluation, neighborhood, profiling, streams
 from tastegraph.operators import splitting
 from tastegraph.sources.versions import VersionedFolder
 from tests.samples import TINY, TINY_HELD_OUT, rows_of
@@ -88,6 +88,57 @@ def test_retraining_gives_the_same_rows_again_without_another_version(spark, tin
     assert len(VersionedFolder(spark, f"{tiny}/models").versions()) == 2
 
 
+def test_saved_models_answer_for_a_known_user_and_give_zeros_to_the_isolated(spark, tiny):
+    best = neighborhood.knn_load_recommend(spark, tiny).where("rank = 1").drop("rank")
+    assert rows_of(best) == close(
+        ("item", 1, "items", 20, mean({0.500626: 5, 0.304017: 4})),
+        ("item", 2, "items", 10, 0.0),
+        ("user", 1, "items", 30, 5.0),
+        ("user", 1, "similar", 2, 40 / math.sqrt(50 * 42)),
+        ("user", 3, "users", 1, 0.0),
+    )
+
+
+def test_saved_models_show_ratings_and_both_directions_of_a_neighborhood(spark, tiny):
+    cosines = {2: 40 / math.sqrt(50 * 42), 3: 6 / math.sqrt(50 * 29), 4: 20 / math.sqrt(50 * 42)}
+    assert rows_of(neighborhood.saved_model_lookup(spark, tiny)) == close(
+        ("item", 50, "rating", 5, 3.0, None),
+        *(("user", 1, "neighbor", user, cosines[user], rank) for user, rank in [(2, 1), (3, 3), (4, 2)]),
+        *(("user", 1, "neighbor_of", user, cosines[user], rank) for user, rank in [(2, 1), (3, 2), (4, 2)]),
+        *(("user", 1, "rating", item, rating, None) for item, rating in [(10, 5.0), (20, 3.0), (30, 4.0)]),
+        ("user", 5, "rating", 50, 3.0, None),
+    )
+
+
+def test_a_newly_rated_item_leaves_its_list_and_a_newcomer_gets_one(spark, tiny, tmp_path):
+    deliver_ratings(tmp_path, {(1, 40): 2.0, (9, 30): 4.0, (2, 10): 1.0} | UNUSABLE, "new_ratings")
+    for_newcomer = [(9, 1, 10, 4.0), (9, 2, 20, 4.0), (9, 3, 40, 4.0)]
+    for_user_2 = (2, 1, 20, mean({0.500626: 4, 0.304017: 5, 30 / math.sqrt(38 * 42): 1}))
+    lists = streams.stream_user_lists(spark, tiny).where("user_id IN (1, 2, 9)")
+    assert rows_of(lists) == close(for_user_2, *for_newcomer)
+    changes = neighborhood.refresh_published_lists(spark, tiny).where("user_id <> 3")
+    added = [(9, item, "added", None, rank) for _, rank, item, _ in for_newcomer]
+    assert rows_of(changes) == [(1, 40, "removed", 1, None), *added]
+
+
+def test_a_request_knows_only_what_had_arrived_before_it(spark, tiny, tmp_path):
+    first, second, third, fourth = (datetime(2025, 1, day) for day in range(1, 5))
+    arrivals = [(9, 30, 4.0, second, first), (9, 30, 1.0, first, second), (9, 30, 2.0, third, third)]
+    deliver(tmp_path, "new_ratings", [*arrivals, (9, 50, 0.0, None, second), (9, 20, math.nan, None, first)])
+    asked = [(9, 10, first), (9, 10, second), (9, 10, third), (9, 10, fourth), (9, 50, fourth), (9, 30, fourth)]
+    deliver(tmp_path, "score_requests", [(number, *request) for number, request in enumerate(asked, 6)])
+    assert rows_of(neighborhood.point_in_time_scores(spark, tiny).where("request_id > 3")) == close(
+        (4, None, 10, 0, None, None),
+        (5, 9, 10, 0, None, None),
+        (6, 9, 10, 0, None, None),
+        (7, 9, 10, 1, 1, 4.0),
+        (8, 9, 10, 2, 1, 4.0),
+        (9, 9, 10, 2, 1, 2.0),
+        (10, 9, 50, 2, None, None),
+        (11, 9, 30, 2, 0, 0.0),
+    )
+
+
 def test_exposure_lists_the_item_that_is_never_shown(spark, tiny):
     shown_once = [(10, 3, 1, 1), (20, 3, 1, 1), (30, 2, 1, 1), (40, 3, 1, 1)]
     assert rows_of(evaluation.recommendation_exposure(spark, tiny, n=1)) == [*shown_once, (50, 1, 0, None)]
