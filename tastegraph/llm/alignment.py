@@ -4,31 +4,40 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 
 Positions = dict[int, list[int]]
 
 
 def common_blocks(
-    lines: Sequence[int], partners: Iterable[tuple[Sequence[int], Sequence[int]]]
-) -> Iterator[tuple[int, int]]:
-    """The ranges of ``lines`` that match consecutive lines of some partner.
+    lines: Sequence[int], sizes: Sequence[int], partner: Sequence[int], shared: Iterable[Sequence[int]], least: int
+) -> list[tuple[int, int]]:
+    """The ranges of ``lines`` that match consecutive lines of ``partner`` whose ``sizes`` add up to ``least``.
 
-    Each partner comes with the positions of the lines through which it was found. If the alignment leaves one of
-    them out, because it was moved or repeated, it starts a block of its own at the partner's first copy.
+    ``shared`` has the runs through which the partner was found: their start and stop here, and their start there. If
+    the alignment leaves one of them out, because it was moved or repeated, a block is grown around it too.
     """
-    positions = positions_of(lines)
-    for partner, shared in partners:
-        matches = patience_diff(lines, positions, partner)
-        for position in sorted(set(shared) - set(matches)):
-            first = partner.index(lines[position])
-            if _extend(matches, lines, partner, range(position, len(lines)), range(first, len(partner))):
-                _extend(matches, lines, partner, range(position - 1, -1, -1), range(first - 1, -1, -1))
-        by_shift = defaultdict(list)
-        for here, there in matches.items():
-            by_shift[here - there].append(here)
-        for aligned in by_shift.values():
-            yield from runs_of(aligned)
+    goes = bytearray(len(lines) + 1)
+
+    def grow(here: int, there: int) -> int:
+        start = here - _n_equal(lines, partner, range(here - 1, -1, -1), range(there - 1, -1, -1))
+        stop = here + _n_equal(lines, partner, range(here, len(lines)), range(there, len(partner)))
+        if sum(sizes[start:stop]) >= least:
+            goes[start:stop] = b"\1" * (stop - start)
+        return stop
+
+    reached: dict[int, int] = {}
+    for here, there in sorted(patience_diff(lines, positions_of(lines), partner).items()):
+        if here >= reached.get(here - there, 0):
+            reached[here - there] = grow(here, there)
+
+    next_kept = -1
+    for start, stop, there in sorted(shared):
+        if next_kept < start or goes[next_kept]:
+            next_kept = goes.index(0, start)
+        if next_kept < stop:
+            grow(start, there)
+    return runs_of(position for position, flag in enumerate(goes) if flag)
 
 
 def patience_diff(lines: Sequence[int], positions: Positions, partner: Sequence[int]) -> dict[int, int]:
@@ -47,8 +56,10 @@ def patience_diff(lines: Sequence[int], positions: Positions, partner: Sequence[
             between = ((range(a + 1, c), range(b + 1, d)) for (a, b), (c, d) in zip(posts, posts[1:]))
             gaps.extend(gap for gap in between if all(gap))
         else:
-            n_first = _extend(matches, lines, partner, here, there)
-            _extend(matches, lines, partner, here[n_first:][::-1], there[n_first:][::-1])
+            for _ in ("first", "last"):
+                n_equal = _n_equal(lines, partner, here, there)
+                matches.update(zip(here[:n_equal], there))
+                here, there = here[n_equal:][::-1], there[n_equal:][::-1]
     return matches
 
 
@@ -95,11 +106,7 @@ def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
-def _extend(matches: dict[int, int], lines: Sequence[int], partner: Sequence[int], here: range, there: range) -> int:
-    """Match along both ranges for as long as the lines are equal and still free, and return how many were."""
-    n_before = len(matches)
-    for ours, theirs in zip(here, there):
-        if ours in matches or lines[ours] != partner[theirs]:
-            break
-        matches[ours] = theirs
-    return len(matches) - n_before
+def _n_equal(lines: Sequence[int], partner: Sequence[int], here: range, there: range) -> int:
+    """For how long the lines are equal along both ranges."""
+    differing = (n for n, (ours, theirs) in enumerate(zip(here, there)) if lines[ours] != partner[theirs])
+    return next(differing, min(len(here), len(there)))

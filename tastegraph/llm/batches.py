@@ -21,6 +21,7 @@ BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 <<
 # Counts go back to Spark in batches of this many rows.
 OUTPUT_ROWS = 20_000
 MEMO_ENTRIES, MEMO_KEY_LENGTH = 400_000, 64
+_BASE = 0x9E3779B97F4A7C15
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -88,6 +89,13 @@ def tuple_codes(*columns: np.ndarray) -> np.ndarray:
     return codes_of(pa.Array.from_buffers(pa.binary(4 * len(columns)), len(rows), [None, pa.py_buffer(rows)]))
 
 
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A polynomial hash of each run of unsigned 64-bit ``hashes``, at a cost that doesn't grow with its length."""
+    powers, inverses = (np.full(len(hashes), pow(_BASE, sign, 2**64), np.uint64).cumprod() for sign in (1, -1))
+    sums = np.append(np.uint64(0), (hashes * powers).cumsum())
+    return (sums[stops] - sums[starts]) * inverses[starts]
+
+
 class Memo(dict):
     """The results of a function, by its argument. It skips long arguments, and starts afresh when it is full."""
 

@@ -1,29 +1,39 @@
 """Removing blocks of lines that a document shares with an earlier one, by aligning the two.
 
-Spark counts the holders of every line hash. A shared line pairs each later holder with its first holder, so a group
-of copies gives a star of pairs and never all of them. Each pair is aligned by patience diff, and the aligned blocks
-go from the later document. A partner is shipped in pages, and only the pages with a shared line, so a giant
-document that many others quote costs each of them little.
-
-Rare and frequent lines are aligned alike. Only a frequent one can send any number of documents to the same page, so
-those pages are spread over several tasks.
+Documents are paired through the hashes of their lines. A line that is too short to count on its own is hashed with the
+fewest lines after it, and before it, that make it long enough, so every common block holds such a *run*. A shared run
+pairs each later holder with its first holder: a group of copies gives a star of pairs and never all of them. Each pair
+is aligned by patience diff, and the aligned blocks go from the later document.
+
+Both sides of a pair are shipped in pages, and only the pages with a shared run, so a giant document that many others
+quote costs each of them little. Pages overlap by the length of a run, so their size changes no result. Rare and
+frequent runs are aligned alike. Only a frequent one can send any number of documents to the same page, so those pages
+are spread over several tasks.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.llm.alignment import common_blocks
-from tastegraph.llm.documents import WORD, doc_id, text_or_empty, whole_row
-from tastegraph.plans.scratch import materialize
+from tastegraph.llm.batches import Batches, lists_of, over_batches, run_hashes, struct_of, text_slices
+from tastegraph.llm.documents import WORD, doc_id, doc_key, whole_row
+from tastegraph.plans.scratch import distil, materialize
 from tastegraph.plans.skew import lookup, lookup_by
 
+# The lines with a word whose runs belong to one page.
 PAGE_LINES = 512
-LAST_ID = 2**63 - 1
+_PAGES = (
+    "page struct<doc: struct<id: long, digest: long>, number: long>, offset long, hashes array<long>, "
+    "sizes array<int>, runs array<struct<run: long, start: int, stop: int>>"
+)
 
 
 @dataclass(frozen=True)
@@ -34,8 +44,9 @@ class LineDedup:
     document holds always goes. Shorter and blank lines go only as part of a block, and repeats within the first
     holder stay. Earlier means a smaller id; a null id comes last, and a hash of the text orders rows with the same id.
     Rows that repeat both id and text are one document, and each gets the same result. A null text stays null.
+    A task holds a very long text whole, but its pages are aligned across the cluster.
 
-    A line with more than ``max_rare_holders`` holders is frequent. That steers the layout, never a result.
+    A run with more than ``max_rare_holders`` holders is frequent. That steers the layout, never a result.
     """
 
     min_block_chars: int = 20
@@ -51,72 +62,103 @@ class LineDedup:
             F.col("removed").alias("removed_lines"),
         )
 
-    def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """``docs`` with the remaining text. A document that loses all its words goes."""
-        rows = self._cleaned(docs).where((F.size("removed") == 0) | F.col("text").rlike(WORD))
+    def deduplicate(self, docs: DataFrame, min_words: int = 1) -> DataFrame:
+        """``docs`` with the remaining text. A document that loses lines and keeps fewer than ``min_words`` goes."""
+        has_enough = F.col("text").rlike(rf"\A(?:\s*+{WORD}+){{{min_words}}}")
+        rows = self._cleaned(docs).where((F.size("removed") == 0) | has_enough)
         return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
     def _cleaned(self, docs: DataFrame) -> DataFrame:
         """Each ``row`` with its ``removed`` line numbers and remaining ``text``. Texts travel only in this join."""
-        lines = F.split(text_or_empty(), "\n")
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        sizes = F.transform(lines, lambda line: F.when(line.rlike(WORD), F.length(line)).otherwise(0))
-        hashed = materialize(docs.select(_doc(), hashes.alias("hashes"), sizes.alias("sizes")), "lines")
-        removals = materialize(self._removals(materialize(hashed.dropDuplicates(["doc"]), "lines")), "removals")
-
-        rows = lookup_by(docs.select(_doc(), whole_row()), removals, ["doc"], "left", skewed_like=hashed)
-        remaining = F.array_join(F.filter(F.split("row.text", "\n"), lambda _, i: ~F.col("goes")[i]), "\n")
-        removed = F.array_compact(F.transform("goes", lambda goes, i: F.when(goes, i)))
+        pages = over_batches(docs.select(doc_key(), "text"), self._paged, _PAGES)
+        removals = distil(docs.sparkSession, "removals", lambda: self._removals(pages))
+        rows = lookup_by(docs.select(doc_key(), whole_row()), removals, ["doc"], "left")
+        remaining = F.array_join(F.filter(F.split("row.text", "\n"), lambda _, i: F.isnull(F.get("goes", i))), "\n")
         text = F.when(F.isnull("goes"), F.col("row.text")).otherwise(remaining)
-        return rows.select("row", text.alias("text"), F.coalesce(removed, F.array()).alias("removed"))
-
-    def _removals(self, hashed: DataFrame) -> DataFrame:
-        """For each ``doc`` that shares a line with an earlier one, whether each of its lines ``goes``."""
-        repeats = materialize(self._repeats(hashed), "repeats")
-        pairs = repeats.groupBy("doc", "partner").agg(F.collect_list("position").alias("shared"))
-        pairs = lookup_by(pairs, _pages(hashed), ["partner"], skewed_like=repeats.where("is_frequent"))
-        evidence = pairs.groupBy("doc").agg(F.collect_list(F.struct("page", "shared")).alias("pairs"))
+        return rows.select("row", text.alias("text"), F.coalesce(F.array_compact("goes"), F.array()).alias("removed"))
+
+    def _removals(self, pages: DataFrame) -> DataFrame:
+        """For each ``doc`` that shares a run with an earlier one, an array with the number of each line that ``goes``."""
+        pages = materialize(pages.dropDuplicates(["page"]), "pages")
+        pairs = materialize(self._pairs(pages), "pairs")
+        partners = pages.selectExpr("page AS partner", "hashes AS theirs")
+        pairs = lookup_by(pairs, partners, ["partner"], skewed_like=pairs.where("is_frequent"))
         min_chars = self.min_block_chars
 
         def align(*columns):
-            flags = [_lines_that_go(*(value.as_py() for value in row), min_chars) for row in zip(*columns)]
-            return pa.array(flags, pa.list_(pa.bool_()))
-
-        goes = F.arrow_udf(align, "array<boolean>")("hashes", "sizes", "pairs")
-        return hashed.join(evidence, "doc").select("doc", goes.alias("goes"))
-
-    def _repeats(self, hashed: DataFrame) -> DataFrame:
-        """The ``position`` of each line that an earlier document holds, its ``partner`` page and ``is_frequent``."""
-        lines = hashed.select("doc", F.posexplode(F.arrays_zip("hashes", "sizes")).alias("position", "line"))
-        lines = lines.where("line.sizes > 0").select("doc", "position", F.col("line.hashes").alias("hash"))
-        holders = lines.groupBy("hash", "doc").agg(F.min("position").alias("position"))
-        first = F.min(F.struct("doc", F.floor(F.col("position") / PAGE_LINES).alias("page_number")))
-        shared = holders.groupBy("hash").agg(first.alias("first"), F.count("*").alias("n_holders"))
-        shared = materialize(shared.where("n_holders > 1"), "shared")
-        later = lookup(lines, shared, "hash").where(F.col("doc") != F.col("first.doc"))
-        is_frequent = F.col("n_holders") > self.max_rare_holders
-        return later.select("doc", "position", F.col("first").alias("partner"), is_frequent.alias("is_frequent"))
-
-
-def _doc() -> Column:
-    """What identifies a document, and orders it among the others."""
-    return F.struct(F.coalesce(doc_id(), F.lit(LAST_ID)).alias("id"), F.xxhash64("text").alias("digest")).alias("doc")
-
-
-def _pages(hashed: DataFrame) -> DataFrame:
-    numbers = F.sequence(F.lit(0).cast("long"), F.floor((F.size("hashes") - 1) / PAGE_LINES))
-
-    def page(number: Column) -> Column:
-        lines = F.slice("hashes", (number * PAGE_LINES + 1).cast("int"), PAGE_LINES)
-        return F.struct(F.struct("doc", number.alias("page_number")).alias("partner"), lines.alias("page"))
-
-    return hashed.select(F.inline(F.transform(numbers, page)))
-
+            blocks = [common_blocks(*(value.as_py() for value in row), min_chars) for row in zip(*columns)]
+            return pa.array(blocks, pa.list_(pa.list_(pa.int32())))
+
+        blocks = F.explode(F.arrow_udf(align, "array<array<int>>")("hashes", "sizes", "theirs", "shared"))
+        aligned = pairs.join(pages, "page").select("page.doc", "offset", blocks.alias("block"))
+        in_text = F.transform("block", lambda line: (line + F.col("offset")).cast("int"))
+        by_doc = aligned.groupBy("doc").agg(F.collect_set(in_text).alias("blocks"))
+        return by_doc.select("doc", F.arrow_udf(_line_numbers, "array<int>")("blocks").alias("goes"))
+
+    def _pairs(self, pages: DataFrame) -> DataFrame:
+        """Each ``page`` with a ``partner`` page that first held some of its runs, and where those are ``shared``."""
+        runs = pages.select("page", F.inline("runs"))
+        holders = runs.groupBy("run", "page.doc").agg(F.min(F.struct("page", "start")).alias("first"))
+        shared = holders.groupBy("run").agg(F.min("first").alias("first"), F.count("*").alias("n_holders"))
+        later = lookup(runs, materialize(shared.where("n_holders > 1"), "shared"), "run")
+        return (
+            later.where("page.doc <> first.page.doc")
+            .groupBy("page", F.col("first.page").alias("partner"))
+            .agg(
+                F.collect_list(F.array("start", "stop", "first.start")).alias("shared"),
+                (F.max("n_holders") > self.max_rare_holders).alias("is_frequent"),
+            )
+        )
 
-def _lines_that_go(hashes: list[int], sizes: list[int], pairs: list[dict], min_chars: int) -> list[bool]:
-    goes = [False] * len(hashes)
-    partners = [(pair["page"], pair["shared"]) for pair in pairs]
-    for start, stop in common_blocks(hashes, partners):
-        if sum(sizes[start:stop]) >= min_chars:
-            goes[start:stop] = [True] * (stop - start)
-    return goes
+    def _paged(self, batches: Batches) -> Batches:
+        for batch in batches:
+            for rows, texts in text_slices(batch["text"]):
+                yield _pages_of(batch["doc"][rows], texts, self.min_block_chars)
+
+
+def _line_numbers(column):
+    """For each set of blocks, their line numbers at their own places, with null between them."""
+    numbered = []
+    for blocks in column.to_pylist():
+        numbered.append(numbers := [])
+        for start, stop in sorted(blocks):
+            numbers += [None] * (start - len(numbers))
+            numbers += range(len(numbers), stop)
+    return pa.array(numbered, pa.list_(pa.int32()))
+
+
+def _pages_of(keys: pa.Array, texts: pa.Array, min_chars: int) -> pa.RecordBatch:
+    """A page has the lines that its runs cover, from line ``offset`` on. A text without a run has no page."""
+    split = pc.split_pattern(texts, "\n")
+    lines, n_lines = split.flatten(), split.value_lengths().to_numpy()
+    owners, firsts = np.arange(len(texts)).repeat(n_lines), np.cumsum(n_lines) - n_lines
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, lines.cast(pa.binary()).to_pylist()), np.uint64)
+    sizes = pc.if_else(pc.ascii_is_space(lines), 0, pc.utf8_length(lines)).to_numpy().astype(np.int32)
+    starts, stops = _shortest_runs(sizes, owners, min_chars)
+
+    holders, n_worded = owners[starts], np.append(0, np.cumsum(sizes > 0))
+    numbers = (n_worded[starts] - n_worded[firsts[holders]]) // PAGE_LINES
+    heads = np.flatnonzero(np.diff(holders << 32 | numbers, prepend=-1))
+    n_runs, lengths = np.diff(heads, append=len(starts)), np.maximum.reduceat(stops, heads) - starts[heads]
+    covered = np.repeat(starts[heads] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+    start, stop = ((ends - starts[heads].repeat(n_runs)).astype(np.int32) for ends in (starts, stops))
+    runs = struct_of(run=run_hashes(hashes, starts, stops).view(np.int64), start=start, stop=stop)
+    return pa.record_batch(
+        {
+            "page": struct_of(doc=keys.take(holders[heads]), number=numbers[heads]),
+            "offset": starts[heads] - firsts[holders[heads]],
+            "hashes": lists_of(hashes.view(np.int64)[covered], lengths),
+            "sizes": lists_of(sizes[covered], lengths),
+            "runs": lists_of(runs, n_runs),
+        }
+    )
+
+
+def _shortest_runs(sizes: np.ndarray, owners: np.ndarray, min_chars: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and stops, in order, of the shortest long enough run from each line on, and up to each line."""
+    lines, before = np.arange(len(sizes)), np.append(0, np.cumsum(sizes, dtype=np.int64))
+    starts = np.append(lines, before.searchsorted(before[1:] - max(1, min_chars), "right") - 1)
+    stops = np.append(before.searchsorted(before[:-1] + max(1, min_chars)), lines + 1)
+    owners = np.append(owners, -1)
+    in_one_text = owners[starts] == owners[stops - 1]
+    return np.divmod(np.unique(starts[in_one_text] << 32 | stops[in_one_text]), 1 << 32)

@@ -1,5 +1,6 @@
 """Line deduplication: its guarantees, and the alignment behind them."""
 
+import itertools
 import random
 
 import pytest
@@ -46,6 +47,29 @@ def test_every_long_line_stays_in_its_first_holder_only_however_frequent(spark,
     assert rows_of(LineDedup(max_rare_holders=4).report(docs), "doc_id", "text") == expected
 
 
+@pytest.mark.parametrize("page_lines", [2, 512])
+def test_short_and_blank_lines_go_as_comparing_all_pairs_says_whatever_the_pages(spark, monkeypatch, page_lines):
+    monkeypatch.setattr(line_dedup, "PAGE_LINES", page_lines)
+    draw, pool = random.Random(5), ["", "", " ", "a", "eight ch", "é" * 9, "eleven char", A]
+    texts = [draw.choices(pool, k=draw.randint(1, 25)) for _ in range(60)]
+    texts += [[f"line {n:07}"] for n in range(10)] + 2 * [[f"line {n:07}" for n in range(10)]]
+    straddling = ["over the", "edge of", "two pages"]
+    texts += [[f"own {n}" for n in range(511)] + straddling, straddling]
+
+    def blocks(lines):
+        ends = itertools.combinations(range(max(0, len(lines) - 25), len(lines) + 1), 2)
+        return [(a, b) for a, b in ends if sum(len(line) for line in lines[a:b] if line.strip()) >= 20]
+
+    earlier, expected = set(), []
+    for number, lines in enumerate(texts):
+        common = [range(a, b) for a, b in blocks(lines) if tuple(lines[a:b]) in earlier]
+        expected.append((number, sorted(set().union(*common))))
+        earlier.update(tuple(lines[a:b]) for a, b in blocks(lines))
+    docs = documents(spark, [(number, "\n".join(lines)) for number, lines in enumerate(texts)])
+    assert rows_of(LineDedup().report(docs), "doc_id", "removed_lines") == expected
+    assert expected[-3][1] == list(range(10)) and expected[-1][1] == [0, 1, 2]
+
+
 def test_a_block_with_blank_lines_goes_alike_from_100_and_101_copies(spark):
     rows, expected = [], []
     for n_copies, body in [(100, A), (101, B)]:
