@@ -24,7 +24,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegraph.llm.batches import Batches, Words, limit_batches, lists_of, over_batches, struct_of, text_slices
+from tastegraph.llm.batches import (
+    Batches,
+    Words,
+    limit_batches,
+    lists_of,
+    over_batches,
+    run_hashes,
+    struct_of,
+    text_slices,
+)
 from tastegraph.llm.count_min import PACKS, CountMin
 from tastegraph.llm.documents import doc_id, doc_key, text_or_empty, whole_row
 from tastegraph.plans.ranking import with_running_total
@@ -39,7 +48,6 @@ PASSAGE_WINDOWS = 4_096
 _DOC = "doc struct<id: long, digest: long>"
 _SPANS = "array<struct<start: int, stop: int>>"
 _CLEANED = f"n_words long, n_removed long, removed_spans {_SPANS}, kept_words string, text string"
-_BASE = 0x9E3779B97F4A7C15
 
 
 @dataclass(frozen=True)
@@ -115,13 +123,11 @@ class SubstringDedup:
         """Each ``doc`` with repeats, and the ``spans`` of words that they cover. Spans may overlap."""
         earliest = passages.groupBy("words").agg(F.min(F.struct("doc", "start")).alias("place"))
         earliest = distil(passages.sparkSession, "passages", lambda: self._numbered(earliest))
-
-        def digest(start):
-            return F.unhex(F.sha2(F.array_join(F.slice("words", start + 1, self.window), " "), 256))
-
-        digests = F.transform(F.sequence(F.lit(0), F.size("words") - self.window), digest)
-        windows = earliest.withColumn("words", F.split("words", " ")).select("number", F.posexplode(digests))
-        firsts = windows.groupBy("col").agg(F.min(F.col("number") * PASSAGE_WINDOWS + F.col("pos")).alias("at"))
+        # Outside generated code, such as in a lambda, every slice would copy its whole passage.
+        starts = F.explode(F.sequence(F.lit(0), F.size("words") - self.window)).alias("offset")
+        windows = earliest.withColumn("words", F.split("words", " ")).select("number", "words", starts)
+        digest = F.unhex(F.sha2(F.concat_ws(" ", F.slice("words", F.col("offset") + 1, self.window)), 256))
+        firsts = windows.groupBy(digest).agg(F.min(F.col("number") * PASSAGE_WINDOWS + F.col("offset")).alias("at"))
         firsts = firsts.groupBy(F.expr(f"at div {PASSAGE_WINDOWS}").alias("number")).agg(
             F.sort_array(F.collect_list((F.col("at") % PASSAGE_WINDOWS).cast("int"))).alias("firsts")
         )
@@ -178,9 +184,7 @@ def _window_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     starts = np.flatnonzero(words.owners[: max(0, n_words - length + 1)] == words.owners[length - 1 :])
     coded = words.values.cast(pa.binary()).dictionary_encode()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)
-    powers, inverses = (np.full(n_words, pow(_BASE, sign, 2**64), np.uint64).cumprod() for sign in (1, -1))
-    sums = np.append(np.uint64(0), (hashes[coded.indices.to_numpy()] * powers).cumsum())
-    return starts, (sums[starts + length] - sums[starts]) * inverses[starts]
+    return starts, run_hashes(hashes[coded.indices.to_numpy()], starts, starts + length)
 
 
 def _passages(keys: pa.Array, words: Words, starts: np.ndarray, length: int) -> pa.Table:
