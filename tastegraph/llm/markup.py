@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -19,12 +21,19 @@ EMPTY_TAGS = frozenset("area base body br col embed head hr html img input link
 CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 CLOSES["tr"] = {"td", "th", "tr"}
 # Elements, and words in a class, id or role, by which a page itself declares something to be outside its article.
-FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav object select svg video".split())
+FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer menu nav object select svg video".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
     "related replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
+# Words that may stand beside those in a name without giving it another meaning.
+LAYOUT_WORDS = frozenset(
+    "area articles bar block body bottom box button buttons container form icons inline item left links list posts "
+    "reader right section site slot stories thread tools top unit user".split()
+)
+# Elements that lay a page out, as opposed to those that hold its prose.
+CONTAINER_TAGS = frozenset("aside center dialog div footer form header menu nav section td".split())
 
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
 _MARKUP = re.compile(
@@ -39,23 +48,38 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LAYOUT_FLAG = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S+")
-# The innermost declared content around an element.
-ANYWHERE, MAIN, ARTICLE = range(3)
+# The declared content around an element, as bits.
+ANYWHERE, MAIN, ARTICLE = 0, 1, 2
+# How an element is declared: as nothing, by a hint that also fits a wrapper of the story, as furniture, or as hidden.
+UNMARKED, DOUBTFUL, FURNITURE, HIDDEN = range(4)
+
+
+class Zone(NamedTuple):
+    """The innermost marked element around some text: its ``mark``, and its ``number`` among the page's elements."""
+
+    mark: int = UNMARKED
+    number: int = 0
 
 
 class Block(NamedTuple):
-    """A stretch of text between two block-level tags."""
+    """The ``number``-th stretch of text between two block-level tags."""
 
+    number: int
     text: str
     scope: int
-    is_furniture: bool
+    zone: Zone
     is_link: bool
+    is_headline: bool
 
 
 class Subtree(NamedTuple):
-    """An element with the blocks from ``start`` up to ``stop``. Its hash covers its tags and texts."""
+    """An element with the blocks from ``start`` up to ``stop``. Its ``hash`` covers its tags and texts.
+
+    A container outside the declared content also has a ``slot``: a hash of just the tags and names that lead to it.
+    """
 
     hash: int
+    slot: int | None
     start: int
     stop: int
     scope: int
@@ -66,7 +90,8 @@ class _Element:
     tag: str
     start: int
     scope: int
-    is_furniture: bool
+    zone: Zone
+    path: int
     parts: list[str] = field(default_factory=list)
 
 
@@ -76,10 +101,10 @@ class Page:
     def __init__(self, html: str) -> None:
         self.blocks: list[Block] = []
         self.subtrees: list[Subtree] = []
-        self._open = [_Element("", 0, ANYWHERE, False)]
+        self._open = [_Element("", 0, ANYWHERE, Zone(), 0)]
         self._n_open: dict[str, int] = {}
         self._pieces: list[str] = []
-        self._link_chars, self._in_link = 0, False
+        self._n_elements, self._link_chars, self._in_link = 0, 0, False
 
         tokens = _MARKUP.split(html)
         self._add_text(tokens[0])
@@ -95,7 +120,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         element = self._open[-1]
-        if element.tag in BLOCK_TAGS or not element.is_furniture:
+        if element.tag in BLOCK_TAGS or element.zone.mark < FURNITURE:
             self._pieces.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)))
             self._link_chars += len(self._pieces[-1].strip()) if self._in_link else 0
 
@@ -110,13 +135,15 @@ class Page:
                 self._end_block()
             return
         parent = self._open[-1]
-        scope = max(parent.scope, ARTICLE if tag == "article" else MAIN if tag == "main" else ANYWHERE)
-        is_furniture = _declares_furniture(tag, attributes, scope)
+        scope = parent.scope | {"article": ARTICLE, "main": MAIN}.get(tag, ANYWHERE)
+        mark, names = _declaration(tag, attributes, parent.scope)
         # Other inline elements matter only so that their end tag isn't taken for that of a hidden one around them.
-        if tag in BLOCK_TAGS or is_furniture or self._n_open.get(tag):
-            # Some sites wrap the whole page in a form, or in an element that is named after its sidebar.
-            is_furniture |= parent.is_furniture and tag != "main"
-            self._open.append(_Element(tag, len(self.blocks), scope, is_furniture))
+        if tag in BLOCK_TAGS or mark or self._n_open.get(tag):
+            self._n_elements += 1
+            zone = Zone(max(mark, parent.zone.mark), self._n_elements) if mark else parent.zone
+            path = xxhash.xxh3_64_intdigest(" ".join([tag, *names]), parent.path) >> 1
+            zone = Zone() if tag == "main" and zone.mark != HIDDEN else zone
+            self._open.append(_Element(tag, len(self.blocks), scope, zone, path))
             self._n_open[tag] = self._n_open.get(tag, 0) + 1
 
     def _end_tag(self, tag: str) -> None:
@@ -132,8 +159,8 @@ class Page:
         if not self._pieces:
             return
         if text := " ".join("".join(self._pieces).split()):
-            element = self._open[-1]
-            self.blocks.append(Block(text, element.scope, element.is_furniture, 5 * self._link_chars >= 3 * len(text)))
+            element, is_link = self._open[-1], 5 * self._link_chars >= 3 * len(text)
+            self.blocks.append(Block(len(self.blocks), text, element.scope, element.zone, is_link, element.tag == "h1"))
             element.parts.append(text)
         self._pieces, self._link_chars = [], 0
 
@@ -145,18 +172,63 @@ class Page:
             self._n_open[element.tag] -= 1
         if element.parts and self._open:
             digest = xxhash.xxh3_64_intdigest("\0".join([element.tag, *element.parts])) >> 1
-            self.subtrees.append(Subtree(digest, element.start, len(self.blocks), element.scope))
+            slot = element.path if element.tag in CONTAINER_TAGS and element.scope == ANYWHERE else None
+            self.subtrees.append(Subtree(digest, slot, element.start, len(self.blocks), element.scope))
             self._open[-1].parts.append(str(digest))
         return element.tag
 
 
-def _declares_furniture(tag: str, attributes: str, scope: int) -> bool:
-    """Inside an article, a header holds its headline; anywhere else it is the site's."""
-    words = {tag} & {"header"}
-    if attributes:
-        values = dict(_ATTRIBUTE.findall(attributes.lower()))
-        if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
-            return True
-        names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-        words.update(re.findall("[a-z]+", _LAYOUT_FLAG.sub("", names)))
-    return tag in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS) or ("header" in words and scope == ANYWHERE)
+def story_of(blocks: Iterable[Block]) -> list[Block]:
+    """The blocks that the markup itself points to: those in the page's articles or main element, else anywhere.
+
+    Furniture is left out, and so is a block outside articles that is mostly links. Of the doubtful zones, only one that
+    holds the story stays: some sites wrap the whole page in a form, or in an element that is named after its sidebar.
+    """
+    zones: dict[Zone, list[Block]] = defaultdict(list, {Zone(): []})
+    for block in blocks:
+        if block.zone.mark < FURNITURE and (block.scope & ARTICLE or not block.is_link):
+            zones[block.zone].append(block)
+
+    def claim(zone: Zone) -> tuple[bool, bool, int]:
+        in_articles = [block for block in zones[zone] if block.scope & ARTICLE]
+        return _has_headline(in_articles), bool(in_articles) and zone.mark == UNMARKED, _length(zones[zone])
+
+    kept = sorted(block for zone in {Zone(), max(zones, key=claim)} for block in zones[zone])
+    in_main = [block for block in kept if block.scope & MAIN]
+    articles = [block for block in in_main if block.scope & ARTICLE]
+    around = [block for block in in_main if not block.scope & ARTICLE]
+    if articles and not (_has_headline(around) and _length(around) > _length(articles)):
+        in_main = articles
+    beside_main = [block for block in kept if block.scope == ARTICLE]
+    return max(in_main, beside_main, key=lambda story: (_has_headline(story), _length(story))) or kept
+
+
+def _has_headline(blocks: list[Block]) -> bool:
+    return any(block.is_headline for block in blocks)
+
+
+def _length(blocks: list[Block]) -> int:
+    return sum(len(block.text) for block in blocks)
+
+
+def _declaration(tag: str, attributes: str, around: int) -> tuple[int, list[str]]:
+    """The mark of an element, and the words of its class, id and role.
+
+    A name such as "cookie-notice" declares furniture. One such as "comments-open" or "social-policy" only has such a
+    word in it, which counts for nothing within an article or a line of text.
+    """
+    values = dict(_ATTRIBUTE.findall(attributes.lower())) if attributes else {}
+    if "hidden" in values or ("style" in values and _INVISIBLE.search(values["style"])):
+        return HIDDEN, []
+    names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
+    names = [re.findall("[a-z]+", name) for name in _LAYOUT_FLAG.sub("", names).split()]
+    hints = [set(name) - FURNITURE_WORDS for name in names if not FURNITURE_WORDS.isdisjoint(name)]
+    # Inside declared content, a header holds its headline; anywhere else it is the site's.
+    if tag in FURNITURE_TAGS or (tag == "header" and not around) or any(rest <= LAYOUT_WORDS for rest in hints):
+        mark = DOUBTFUL if tag == "article" and not around & ARTICLE else FURNITURE
+    elif around & ARTICLE:
+        mark = FURNITURE if tag == "form" else UNMARKED
+    else:
+        is_hinted = hints and tag in (CONTAINER_TAGS if around else BLOCK_TAGS)
+        mark = DOUBTFUL if is_hinted or tag == "form" else UNMARKED
+    return mark, [word for name in names for word in name]

@@ -1,9 +1,10 @@
 """The main text of web pages, by removing the template of each site.
 
 Every element subtree is hashed, and Spark counts on how many of a host's pages it occurs. Subtrees that recur
-across much of a host, or on many of its pages, are its template and are deleted from all its pages. Counting can't see
-furniture that changes from page to page, such as adverts and comments, nor anything on a host with very few pages.
-That goes by what the markup declares.
+across much of a host, or on many of its pages, are its template and are deleted from all its pages. Adverts, menus and
+comments change their words from page to page but keep their place. So each container is also hashed without its text,
+and such a *slot* is template if it recurs likewise and holds little of the pages' prose. What is left, and everything on
+a host with very few pages, is narrowed down by what the markup declares.
 
 Only hashes are shuffled for the counts. The templates are broadcast if they are small, and else joined to the subtrees
 of each page. The pages are then read a second time.
@@ -11,7 +12,8 @@ of each page. The pages are then read a second time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import itertools
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -20,11 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.llm.batches import over_texts, share
-from tastegraph.llm.markup import ANYWHERE, ARTICLE, Block, Page
+from tastegraph.llm.markup import ARTICLE, Block, Page, story_of
 from tastegraph.plans.scratch import materialize
 from tastegraph.plans.skew import fits_broadcast, lookup, lookup_by
 
 HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
+# Shares of a page's prose are counted in whole thousandths, so that their sums are exact.
+THOUSAND = 1_000
 
 
 @dataclass(frozen=True)
@@ -35,12 +39,16 @@ class TemplateRemoval:
     Inside an ``<article>`` it always takes ``min_article_share`` and twice ``min_pages``, as articles quote each other.
     Pages with the same main text count once, so copies of an article never turn it into a template. A page whose
     URL is null or has no host belongs to no site and has no template.
+
+    A recurring slot goes if it holds less than ``max_slot_share`` of its pages' text outside links, on average. It stays
+    on a page where it holds the story or lies within it. A page of any length is read whole, by one task.
     """
 
     min_pages: int = 3
     min_share: float = 0.3
     min_article_share: float = 0.8
     many_pages: int = 50
+    max_slot_share: float = 0.25
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """Per row: ``page_id``, ``url``, the main ``text``, its ``n_chars``, and the ``n_template_blocks`` deleted.
@@ -74,9 +82,11 @@ class TemplateRemoval:
         distinct = materialize(distinct, "outlines")
         sizes = materialize(distinct.groupBy("host").agg(F.count("*").alias("n_pages")), "hosts")
 
-        counts = distinct.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
-        n, n_pages = F.col("count"), F.col("n_pages")
-        recurring = lookup(counts.where(n >= self.min_pages), sizes, "host", skewed_like=distinct)
+        subtrees = distinct.select("host", F.inline("subtrees")).groupBy("host", "subtree")
+        counts = subtrees.agg(F.count("*").alias("n"), F.sum("share").alias("shares"))
+        n, n_pages = F.col("n"), F.col("n_pages")
+        is_minor = F.col("shares") < self.max_slot_share * THOUSAND * n
+        recurring = lookup(counts.where((n >= self.min_pages) & is_minor), sizes, "host", skewed_like=distinct)
         in_articles_too = (n >= 2 * self.min_pages) & (n >= self.min_article_share * n_pages)
         templates = recurring.where((n >= self.min_share * n_pages) | (n >= self.many_pages))
         return templates.select("host", "subtree", in_articles_too.alias("in_articles"))
@@ -93,26 +103,35 @@ def _page() -> Column:
 
 def _page_outlines(pages: DataFrame) -> DataFrame:
     """Per row: its hashed ``host`` and ``page``, and its ``content`` and ``subtrees``, which are null without HTML."""
-    outline = over_texts(_outlines, "content long, subtrees array<long>", F.when(_host().isNotNull(), F.col("html")))
+    returns = "content long, subtrees array<struct<subtree: long, share: int>>"
+    outline = over_texts(_outlines, returns, F.when(_host().isNotNull(), F.col("html")))
     outlines = pages.select(_host(), _page(), F.when(F.isnotnull("html"), outline).alias("outline"))
     return materialize(outlines.select("host", "page", "outline.*"), "pages")
 
 
 def _page_templates(outlines: DataFrame, templates: DataFrame) -> DataFrame:
     """Per ``host`` and ``page``: the part of the ``template`` that is on it, so no list is longer than its page."""
-    subtrees = outlines.select("host", "page", F.explode("subtrees").alias("subtree"))
+    subtrees = outlines.select("host", "page", F.explode("subtrees.subtree").alias("subtree"))
     template = F.map_from_entries(F.collect_set(F.struct("subtree", "in_articles"))).alias("template")
     found = lookup_by(subtrees, templates, ["host", "subtree"])
     return materialize(found.groupBy("host", "page").agg(template), "found")
 
 
 def _outlines(html: pa.Array) -> pa.Array:
-    """For each page, a hash of what looks like its content, and the hashes of its subtrees."""
-    outlines = [
-        (xxhash.xxh3_64_intdigest(_declared_text(page.blocks)) >> 1, sorted({tree.hash for tree in page.subtrees}))
-        for page in map(Page, html.to_pylist())
-    ]
-    return pa.array(outlines, pa.struct({"content": pa.int64(), "subtrees": pa.list_(pa.int64())}))
+    subtrees = pa.list_(pa.struct({"subtree": pa.int64(), "share": pa.int32()}))
+    outlines = [_outline(Page(page)) for page in html.to_pylist()]
+    return pa.array(outlines, pa.struct({"content": pa.int64(), "subtrees": subtrees}))
+
+
+def _outline(page: Page) -> tuple[int, list[tuple[int, int]]]:
+    """A hash of what looks like the content, and the hashes of the subtrees and slots. Only a slot has a share."""
+    before = [0, *itertools.accumulate(0 if block.is_link else len(block.text) for block in page.blocks)]
+    prose = {tree.hash: 0 for tree in page.subtrees}
+    for tree in page.subtrees:
+        if tree.slot is not None:
+            prose[tree.slot] = prose.get(tree.slot, 0) + before[tree.stop] - before[tree.start]
+    shares = sorted((subtree, THOUSAND * n_chars // max(1, before[-1])) for subtree, n_chars in prose.items())
+    return xxhash.xxh3_64_intdigest(_joined(story_of(page.blocks))) >> 1, shares
 
 
 def _main_texts(column: str, template_of: Callable[..., Mapping[int, bool]]) -> Column:
@@ -131,16 +150,31 @@ def _main_text(html: str | None, template: Mapping[int, bool]) -> tuple[str, int
     deleted: set[int] = set()
     # Outer subtrees close last, so in this order each block is deleted once.
     for tree in reversed(page.subtrees):
-        if tree.start not in deleted and tree.hash in template and (tree.scope != ARTICLE or template[tree.hash]):
+        if tree.start not in deleted and tree.hash in template and (not tree.scope & ARTICLE or template[tree.hash]):
             deleted.update(range(tree.start, tree.stop))
-    return _declared_text(block for i, block in enumerate(page.blocks) if i not in deleted), len(deleted)
-
 
-def _declared_text(blocks: Iterable[Block]) -> str:
-    """What is no furniture and lies in the page's articles, else in its main element, else anywhere.
-
-    Outside an article, a block that is mostly links is a menu.
-    """
-    blocks = [block for block in blocks if not block.is_furniture and (block.scope == ARTICLE or not block.is_link)]
-    innermost = max((block.scope for block in blocks), default=ANYWHERE)
-    return "\n".join(block.text for block in blocks if block.scope == innermost)
+    start, stop = _heart(page, story_of(block for block in page.blocks if block.number not in deleted))
+    last_start = len(page.blocks)
+    for tree in reversed(page.subtrees):
+        if tree.start < last_start and tree.slot in template and (tree.stop <= start or tree.start >= stop):
+            deleted.update(range(tree.start, tree.stop))
+            last_start = tree.start
+    return _joined(story_of(block for block in page.blocks if block.number not in deleted)), len(deleted)
+
+
+def _heart(page: Page, story: list[Block]) -> tuple[int, int]:
+    """The blocks that no slot may take: a declared story, else from the headline to the container of most prose."""
+    if not story:
+        return 0, 0
+    if story[0].scope:
+        return story[0].number, story[-1].number + 1
+    lengths = {block.number: len(block.text) for block in story}
+    before = [0, *itertools.accumulate(lengths.get(number, 0) for number in range(len(page.blocks)))]
+    containers = ((tree.start, tree.stop) for tree in page.subtrees if tree.slot is not None)
+    holding_most = (ends for ends in containers if 2 * (before[ends[1]] - before[ends[0]]) > before[-1])
+    start, stop = next(holding_most, (0, len(page.blocks)))
+    return max((block.number for block in story if block.is_headline and block.number < start), default=start), stop
+
+
+def _joined(blocks: list[Block]) -> str:
+    return "\n".join(block.text for block in blocks)

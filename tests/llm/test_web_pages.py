@@ -1,12 +1,18 @@
 """Main-text extraction. All pages are made up for the tests."""
 
+import random
+from collections import defaultdict
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tastegraph.llm import markup
 from tastegraph.llm.markup import Page
+from tastegraph.llm.tables import read_corpus_table
 from tastegraph.llm.web_pages import TemplateRemoval
+from tests.comparison import data_dir
 from tests.llm.corpus import in_order, prose
 from tests.samples import frame, rows_of
 
@@ -25,6 +31,14 @@ SINGLE_PAGES = {
     '<p>a<span hidden>x<span>y</span>z</span>b<span style="display: none">x</span></p>': "ab",
     "<table><tr><td>1<td>2<tr><td>3</table></div></p>after<script>open": "1\n2\n3\nafter",
     "<form>search<main>kept &#" + "9" * 5_000: "kept \ufffd",
+    '<div class="content-sidebar-wrap"><article>story</article><div class="sidebar">at some length</div>': "story",
+    '<article class="post comments-open">story</article><div id="comments"><article>a long reply': "story",
+    "<p>top<form><article>story<form>search</form></article></form>": "story",
+    '<article><h2 id="social-policy">Policy</h2><section id="related-work">Work</section>': "Policy\nWork",
+    '<p>The <span class="share-price">12.5</span> price.<span class="ad">Buy</span>': "The 12.5 price.",
+    "<main><p>the whole story</p></main><article>teaser</article>": "the whole story",
+    "<main><h1>Head</h1><p>the whole story</p><article>more</article></main>": "Head\nthe whole story\nmore",
+    '<article>story</article><article class="comment">a much longer reply</article>': "story",
     "<div>" * 20_000 + prose(0, 20_000): prose(0, 20_000),
 }
 
@@ -69,6 +83,40 @@ def test_each_section_of_a_large_host_loses_its_own_template_but_articles_keep_t
     assert rows_of(found, "page_id", "text", "n_template_blocks") == expected
 
 
+@pytest.mark.usefixtures("either_scale")
+def test_unmarked_boxes_go_as_counting_their_texts_and_places_by_hand_says(spark):
+    draw, rules, sites = random.Random(0), TemplateRemoval(many_pages=12), defaultdict(dict)
+    for number in range(150):
+        fixed = {name: f"Always {name} {draw.randrange(kinds)}" for name, kinds in [("top", 1), ("end", 4)]}
+        boxes = fixed | {"teaser": prose(-number, 4), "rare": prose(-number, 5), "essay": prose(-number, 70)}
+        chances = {"top": 0.9, "end": 0.8, "teaser": 0.6, "rare": 0.1, "essay": 0.7}
+        boxes = {name: text for name, text in boxes.items() if draw.random() < chances[name]}
+        sites[min(draw.randrange(12), draw.randrange(12))][number] = boxes | {"story": prose(number, 150)}
+
+    rows, expected = [], []
+    for host, pages in sites.items():
+        needed = max(rules.min_pages, min(rules.min_share * len(pages), rules.many_pages))
+        for number, boxes in pages.items():
+            kept = []
+            for name, text in boxes.items():
+                holders = [other for other in pages.values() if name in other]
+                share = sum(len(other[name]) / sum(map(len, other.values())) for other in holders) / len(holders)
+                by_text = sum(other[name] == text for other in holders) >= needed
+                kept += [] if by_text or (len(holders) >= needed and share < rules.max_slot_share) else [text]
+            rows.append((number, f"//{host}.example", "".join(f"<div id={n}>{t}</div>" for n, t in boxes.items())))
+            expected.append((number, "\n".join(kept), len(boxes) - len(kept)))
+    assert rows_of(rules.extract(frame(spark, rows, PAGES)), "page_id", "text", "n_template_blocks") == sorted(expected)
+
+
+def test_the_shared_pages_need_no_class_words(spark, monkeypatch):
+    pages = read_corpus_table(spark, data_dir("sf0.1"), "pages")
+    with_words = rows_of(TemplateRemoval().extract(pages), "page_id", "text")
+    monkeypatch.setattr(markup, "FURNITURE_WORDS", frozenset())
+    without = rows_of(TemplateRemoval().extract(pages), "page_id", "text", "n_template_blocks")
+    assert [row[:2] for row in without] == with_words
+    assert min(n_blocks for *_, n_blocks in without) > 0
+
+
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
 @given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_nested_subtrees_of_its_blocks(parts):
