@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
-STEPS, STEP_SIZE, MOMENTUM = 200, 0.5, 0.8
+# Training ends after this many passes over the lines, or once a step promises fewer nats.
+MAX_PASSES, MIN_PROMISE = 40, 1e-3
+LONGEST_STEP, NUDGE = 10.0, 1e-5
 # The precision of the Gaussian prior around the parameters that training starts from.
 PRIOR_STRENGTH = 0.1
 
@@ -23,31 +26,52 @@ class ChainField:
         evidence = np.split((features * self.weights).sum(axis=1), np.cumsum(lengths)[:-1])
         return [label for sequence in evidence if len(sequence) for label in self._viterbi(sequence.tolist())]
 
-    def fit(self, features: np.ndarray, labels: np.ndarray) -> ChainField:
-        """Maximise the conditional likelihood of equally long sequences, by gradient steps scaled per parameter."""
+    def fit(self, measure: Callable[[ChainField], np.ndarray]) -> ChainField:
+        """Maximise the conditional likelihood by Newton's method. ``measure`` sums :meth:`expansion` over all data."""
         start = np.append(self.weights, self.transitions)
-        parameters, velocity, squares = start.copy(), np.zeros_like(start), np.ones_like(start)
-        for _ in range(STEPS):
-            gradient = self._of(parameters).gradient(features, labels) - PRIOR_STRENGTH * (parameters - start)
-            squares += gradient**2
-            velocity = MOMENTUM * velocity + gradient / np.sqrt(squares)
-            parameters += STEP_SIZE * velocity
-        return self._of(parameters)
-
-    def gradient(self, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """Of the log-likelihood: observed minus expected counts, the latter by the forward-backward algorithm."""
-        emitted = (features @ self.weights)[..., None] * [0, 1]
-        steps = self.transitions + emitted[:, 1:, None, :]
-        forward, backward = emitted.copy(), np.zeros_like(emitted)
-        for t in range(steps.shape[1]):
-            forward[:, t + 1] = np.logaddexp.reduce(forward[:, t, :, None] + steps[:, t], axis=1)
-            backward[:, -t - 2] = np.logaddexp.reduce(steps[:, -t - 1] + backward[:, -t - 1, None, :], axis=2)
-        forward -= np.logaddexp.reduce(forward[:, -1], axis=1)[:, None, None]
-
-        expected_pairs = np.exp(forward[:, :-1, :, None] + steps + backward[:, 1:, None, :]).sum(axis=(0, 1))
-        observed_pairs = np.bincount((2 * labels[:, :-1] + labels[:, 1:]).ravel(), minlength=4)
-        surprise = labels - np.exp(forward + backward)[..., 1]
-        return np.append(np.einsum("st,stf->f", surprise, features), observed_pairs - expected_pairs.ravel())
+        size, best, best_value, step = len(start), start, -np.inf, np.zeros_like(start)
+        for _ in range(MAX_PASSES):
+            away = best + step - start
+            (value,), slope, curvature = np.split(measure(self._of(start + away)), [1, 1 + size])
+            value, slope = value - PRIOR_STRENGTH * (away @ away) / 2, slope - PRIOR_STRENGTH * away
+            if value < best_value:
+                step /= 4
+                continue
+            best, best_value = start + away, value
+            step = np.linalg.solve(PRIOR_STRENGTH * np.eye(size) - curvature.reshape(size, size), slope)
+            if step @ slope / 2 < MIN_PROMISE:
+                break
+            step *= min(1, LONGEST_STEP / np.linalg.norm(step))
+        # Rounding hides the order in which the sums were taken.
+        return self._of(best.round(4))
+
+    def expansion(self, features: np.ndarray, labels: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The log-likelihood of some sequences, its gradient, and by differences its Hessian, in one flat array."""
+        parameters = np.append(self.weights, self.transitions)
+        value, slope = self.likelihood(features, labels, lengths)
+        nearby = (self._of(parameters + nudge) for nudge in NUDGE * np.eye(len(parameters)))
+        slopes = np.array([field.likelihood(features, labels, lengths)[1] for field in nearby])
+        return np.concatenate([[value], slope, (slopes - slope).ravel() / NUDGE])
+
+    def likelihood(self, features: np.ndarray, labels: np.ndarray, lengths: np.ndarray) -> tuple[float, np.ndarray]:
+        """The log-likelihood of consecutive, non-empty sequences and its gradient, by forward-backward."""
+        labels, items = labels.astype(np.intp), np.arange(len(labels))
+        follows = np.ones(len(labels), bool)
+        follows[np.cumsum(lengths) - lengths] = False
+        # A first item ignores the label before it, which makes all sequences one chain.
+        steps = self.transitions[..., None] * follows + np.outer([0, 1], features @ self.weights)
+        forward = np.pad(_running_products(steps)[0, :, :-1], [(0, 0), (1, 0)])
+        backward = _running_products(steps.swapaxes(0, 1)[..., ::-1])[..., ::-1]
+        onward = steps + np.pad(np.logaddexp(*backward)[:, 1:], [(0, 0), (0, 1)])
+
+        given_previous = onward[np.roll(labels, 1), :, items]
+        value = (given_previous[items, labels] - np.logaddexp(*given_previous.T)).sum()
+        pairs = forward[:, None] + onward
+        pairs = np.exp(pairs - pairs.max(axis=(0, 1)))
+        pairs /= pairs.sum(axis=(0, 1))
+        observed_pairs = np.bincount((2 * np.roll(labels, 1) + labels)[follows], minlength=4)
+        surprise = labels - pairs[:, 1].sum(axis=0)
+        return value, np.append(surprise @ features, observed_pairs - (pairs @ follows).ravel())
 
     @staticmethod
     def _of(parameters: np.ndarray) -> ChainField:
@@ -66,3 +90,17 @@ class ChainField:
         for choices in reversed(came_from):
             labels.append(choices[labels[-1]])
         return labels[::-1]
+
+
+def _running_products(steps: np.ndarray) -> np.ndarray:
+    """The products of the first 1, 2, ... of some 2 x 2 matrices of logarithms, each up to a factor."""
+
+    def times(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        product = np.logaddexp(left[:, :1] + right[:1], left[:, 1:] + right[1:])
+        return product - product[0, 0]
+
+    products = steps.copy()
+    if (n := steps.shape[-1]) > 1:
+        products[..., 1::2] = _running_products(times(steps[..., : n - 1 : 2], steps[..., 1::2]))
+        products[..., 2::2] = times(products[..., 1 : n - 1 : 2], steps[..., 2::2])
+    return products

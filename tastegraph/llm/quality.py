@@ -3,8 +3,9 @@
 Viterbi decoding marks each line with a word as content or boilerplate, and the share of characters in content
 lines decides whether the document stays. Judging is one pass over the texts, without a shuffle.
 
-Quality labels are usually given for documents and not for lines. Training sequences are therefore spliced from runs
-of lines out of good and bad documents, which teaches the field both the two kinds of line and that they come in runs.
+Quality labels are usually given for documents and not for lines. In training, the lines of a bad document therefore
+count as boilerplate, and so do those of a good one that other labelled texts have too. The field sees neither fact, and
+has to learn what such lines look like. It is fitted on whole texts, whose sums Spark adds up.
 """
 
 from __future__ import annotations
@@ -13,16 +14,21 @@ from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegraph.llm.batches import lists_of, over_texts, struct_of
+from tastegraph.llm.batches import Batches, bounded_runs, lists_of, over_batches, over_texts, struct_of
 from tastegraph.llm.crf import ChainField
 from tastegraph.llm.documents import doc_id, whole_row
 from tastegraph.llm.line_features import PRIOR_WEIGHTS, Lines
 from tastegraph.llm.sampling import labelled_sample
+from tastegraph.plans.scratch import distil, materialize, scratch_scope
+from tastegraph.plans.skew import lookup
 
-RUN_LINES, SEQUENCE_LINES = 4, 16
+# In training, a line is stock if this many different texts have it.
+STOCK_LINE_TEXTS = 3
+LINES_AT_ONCE = 50_000
 VERDICT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
     "kept boolean, content_share double, content_lines array<boolean>"
@@ -39,7 +45,8 @@ class QualityRules:
     """A document stays if it passes the base rules and at least ``min_content_share`` of it is content.
 
     It fails the base rules with fewer than ``min_words`` words, as null and empty texts do, or with more than
-    ``max_repeat_percent`` of its words in five-word windows that occur twice. Each row is judged on its own.
+    ``max_repeat_percent`` of its words in five-word windows that occur twice. Each row is judged on its own,
+    and a text of any length whole, by one task.
     """
 
     line_field: ChainField = field(default_factory=prior_field)
@@ -48,16 +55,13 @@ class QualityRules:
     min_content_share: float = 0.5
 
     def fit(self, docs: DataFrame, labels: DataFrame, max_rows: int = 10_000) -> QualityRules:
-        """Train the field on one run of lines from each of at most ``max_rows`` documents with a ``quality`` label."""
-        sample = labelled_sample(docs, labels, "quality", max_rows)
-        runs = sample.select(F.xxhash64("doc_id"), over_texts(_middle_runs, "array<array<double>>", "text"), "label")
-        lines = [(*line, is_good) for _, run, is_good in sorted(runs.collect()) for line in run]
-        if len(lines) < SEQUENCE_LINES:
-            return self
-        spliced = np.array(lines[len(lines) % SEQUENCE_LINES :]).reshape(-1, SEQUENCE_LINES, len(PRIOR_WEIGHTS) + 1)
-        features, in_good_document = spliced[..., :-1], spliced[..., -1] > 0
-        is_notice = features[..., list(PRIOR_WEIGHTS).index("is_notice")] > 0
-        return replace(self, line_field=self.line_field.fit(features, in_good_document & ~is_notice))
+        """Train the field on all lines of at most ``max_rows`` documents with a ``quality`` label, if there are any."""
+        with scratch_scope(docs.sparkSession):
+            sample = labelled_sample(docs, labels, "quality", max_rows)
+            texts = distil(docs.sparkSession, "sequences", lambda: _labelled_lines(sample))
+            if texts.isEmpty():
+                return self
+            return replace(self, line_field=self.line_field.fit(lambda field: _summed_expansion(texts, field)))
 
     def verdict(self, text: Column | str) -> Column:
         """A struct of the text's counts, ``base_failed``, ``kept``, ``content_share`` and a flag for each line."""
@@ -89,8 +93,37 @@ class QualityRules:
         )
 
 
-def _middle_runs(texts: pa.Array) -> pa.Array:
+def _labelled_lines(sample: DataFrame) -> DataFrame:
+    """Per text with a word: the ``features`` of its lines, one after the other, and whether each ``is_content``."""
+    described = over_texts(_described, "features array<double>, hashes array<long>", "text").alias("lines")
+    texts = sample.select("doc_id", "label", described).select("doc_id", "label", "lines.*")
+    texts = materialize(texts, "lines").where(F.size("hashes") > 0)
+    lines = texts.select("doc_id", F.xxhash64("hashes").alias("text"), F.posexplode("hashes").alias("place", "hash"))
+    stock = lines.groupBy("hash").agg(F.count_distinct("text").alias("n")).where(F.col("n") >= STOCK_LINE_TEXTS)
+    flags = F.sort_array(F.collect_list(F.struct("place", F.isnull("n").alias("is_own"))))["is_own"]
+    flags = lookup(lines, materialize(stock, "stock"), "hash", "left").groupBy("doc_id").agg(flags.alias("is_own"))
+    # A text that is mostly stock lines is a near copy, which says nothing against its lines.
+    is_copy = 2 * F.size(F.array_remove("is_own", False)) < F.size("is_own")
+    is_content = F.transform("is_own", lambda is_own: F.col("label") & (is_own | F.col("is_copy")))
+    return texts.join(flags.withColumn("is_copy", is_copy), "doc_id").select("features", is_content.alias("is_content"))
+
+
+def _described(texts: pa.Array) -> pa.Array:
     lines = Lines(texts)
-    by_text = np.split(lines.features(), np.cumsum(lines.per_text(lines.has_words))[:-1])
-    runs = [rows[max(0, len(rows) - RUN_LINES) // 2 :][:RUN_LINES].tolist() for rows in by_text]
-    return pa.array(runs, pa.list_(pa.list_(pa.float64())))
+    counts, worded = lines.per_text(lines.has_words), lines.lines.filter(lines.has_words).cast(pa.binary())
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, worded.to_pylist()), np.uint64).view(np.int64)
+    features = lists_of(lines.features().ravel(), counts * len(PRIOR_WEIGHTS))
+    return struct_of(features=features, hashes=lists_of(hashes, counts))
+
+
+def _summed_expansion(texts: DataFrame, line_field: ChainField) -> np.ndarray:
+    def expand(batches: Batches) -> Batches:
+        for batch in batches:
+            lengths = batch["is_content"].value_lengths().to_numpy()
+            for rows in bounded_runs(lengths, LINES_AT_ONCE):
+                features, labels = (np.asarray(column.flatten()) for column in batch[rows].columns)
+                terms = line_field.expansion(features.reshape(len(labels), -1), labels, lengths[rows])
+                yield pa.record_batch({"place": np.arange(len(terms)), "term": terms})
+
+    sums = over_batches(texts, expand, "place long, term double").groupBy("place").sum("term")
+    return np.array([total for _, total in sorted(sums.collect())])

@@ -60,6 +60,17 @@ def test_training_teaches_a_kind_of_junk_that_the_prior_accepts(spark):
     assert rows_of(kept, "doc_id") == [(number,) for number in range(80, 120) if number % 4]
 
 
+def test_training_finds_boilerplate_that_stands_only_in_the_first_and_last_lines_of_good_texts(spark):
+    def text(number, site):
+        return "\n".join([f"Issue 20{site} of 1987.", prose(number, 30, 12), f"Call 555 01{site} today."])
+
+    docs = documents(spark, [(number, text(number, 10 + number % 4)) for number in range(40)])
+    rules = QualityRules().fit(docs, frame(spark, [(number, 1) for number in range(40)], "doc_id long, quality int"))
+    unseen = documents(spark, [(99, text(99, 77))])
+    assert QualityRules().report(unseen).first().content_lines == 14 * [True]
+    assert rules.report(unseen).first().content_lines == [False, *12 * [True], False]
+
+
 def scores_of_all_labellings(field, features):
     return {
         labels: features @ field.weights @ labels + sum(field.transitions[pair] for pair in itertools.pairwise(labels))
@@ -82,4 +93,6 @@ def test_viterbi_and_the_gradient_agree_with_enumeration(seed):
     scores = scores_of_all_labellings(field_of(parameters), features)
     assert tuple(field_of(parameters).decode(features, np.array([0, 6]))) == max(scores, key=scores.get)
     slopes = [(log_likelihood(parameters + h) - log_likelihood(parameters - h)) / 2e-5 for h in 1e-5 * np.eye(7)]
-    np.testing.assert_allclose(field_of(parameters).gradient(features[None], np.array([labels])), slopes, atol=1e-6)
+    value, gradient = field_of(parameters).likelihood(np.tile(features, (3, 1)), np.tile(labels, 3), np.full(3, 6))
+    assert value == pytest.approx(3 * log_likelihood(parameters))
+    np.testing.assert_allclose(gradient / 3, slopes, atol=1e-6)
