@@ -2,23 +2,30 @@
 
 Each character of a suspect token may stand for itself, for a letter that it resembles, or for nothing if it is a
 repeat or a separator. Viterbi decoding finds the path through that lattice whose channel costs, plus its cost under
-a character language model, are lowest. Spark counts that model over the whole corpus.
+a character language model, are lowest. Spark counts that model over the whole corpus, and drops no n-gram. The most
+common are broadcast. If there are more, each text is joined to those of the rest that its lattices can ask for.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 import math
 import re
-from collections import Counter
+from collections import ChainMap
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
+from os.path import commonprefix
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegraph.llm.batches import Memo
+from tastegraph.llm.batches import Memo, over_texts, share, text_slices
 from tastegraph.llm.documents import word_counts
-from tastegraph.plans.scratch import materialize
+from tastegraph.plans.scratch import distil, materialize
+from tastegraph.plans.skew import lookup_by
 
 ORDER = 5
 BOUNDARY = " "
@@ -34,7 +41,11 @@ PUNCTUATION = "!\"'(),.:;?"
 # Channel costs in nats. A sign that is kept costs too, unless it is punctuation at the edge of its token.
 LOOKALIKE_COST, SIGN_COST, SEPARATOR_COST, DOUBLE_COST, REPEAT_COST = 4.0, 5.0, 2.0, 9.0, 1.0
 UNSEEN_LETTER = 1e-3
+MAX_SHARED_GRAMS = 400_000
+# After this many characters of a token, what all paths agree on is put aside.
+TRAIL_LENGTH = 256
 
+_START, _CLOSING, _UNSEEN = BOUNDARY * (ORDER - 1), [[(BOUNDARY, 0.0)]], (0, 0, 0)
 _SPACED_OUT = rf"\S(?:[ \t]{{1,2}}+\S){{2,}}[{PUNCTUATION}]*(?!\S)"
 _PLAIN_START = rf"(?:([^\s{re.escape(''.join(LOOKALIKES) + SEPARATORS)}])(?!\1))*+"
 # A token is suspect if more than punctuation is left from its first double, lookalike or separator on.
@@ -44,58 +55,71 @@ _LETTER = re.compile(r"[^\W\d_]")
 
 
 class Deobfuscator:
-    """A character model of words, from counts of n-grams up to ``ORDER``, with Witten-Bell smoothing."""
-
-    def __init__(self, counts: dict[str, int]) -> None:
-        self.counts = counts
-        self.totals, self.escapes = Counter(), Counter()
-        for gram, n in counts.items():
-            self.totals[gram[:-1]] += n
-            self.escapes[gram[:-1]] += 1
-        # What followed a context too rarely to be listed is left to the shorter context too.
-        for context, listed in self.totals.items():
-            self.escapes[context] += max(0, counts.get(context, 0) - listed)
+    """A character model of words, from n-grams up to ``ORDER``, with Witten-Bell smoothing.
+
+    ``grams`` gives an n-gram its count, and as a context the count and the number of the n-grams that extend it.
+    """
+
+    def __init__(self, grams: Mapping[str, tuple[int, int, int]]) -> None:
+        self.grams = grams
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The texts in lower case and with their disguises undone. Numbers, addresses and other signs stay."""
         restored = self._restored
         return pa.array([_SUSPECT.sub(lambda token: restored[token[0]], text.lower()) for text in texts.to_pylist()])
 
+    def lacking(self, texts: pa.Array) -> pa.Array:
+        """For each text, the n-grams that restoring it can ask for and that are not in ``grams``."""
+        tokens = (set(token[0] for token in _SUSPECT.finditer(text.lower())) for text in texts.to_pylist())
+        grams = [sorted(set().union(*(self._lacking[token] for token in own))) for own in tokens]
+        return pa.array(grams, pa.list_(pa.string()))
+
     def probability(self, gram: str) -> float:
         """Of the last character of ``gram``, after the others."""
         shorter = self.probability(gram[1:]) if len(gram) > 1 else UNSEEN_LETTER
-        escapes = self.escapes.get(gram[:-1], 1)
-        return (self.counts.get(gram, 0) + escapes * shorter) / (self.totals[gram[:-1]] + escapes)
+        (count, _, _), (_, total, kinds) = self.grams.get(gram, _UNSEEN), self.grams.get(gram[:-1], _UNSEEN)
+        return (count + kinds * shorter) / (total + kinds) if kinds else shorter
 
     def decode(self, token: str) -> str:
         """The cheapest reading of a token. A state is the last letters of the word that is being read."""
-        step = self._steps
-        paths = {BOUNDARY * (ORDER - 1): (0.0, None)}
-        for readings in [*lattice(token), [(BOUNDARY, 0.0)]]:
+        step, settled = self._steps, []
+        paths = {_START: (0.0, "")}
+        for place, readings in enumerate(itertools.chain(lattice(token), _CLOSING), 1):
             extended = {}
             for state, (so_far, trail) in paths.items():
                 for character, channel_cost in readings:
                     after, cost = step[state + character] if character else (state, 0.0)
                     cost += so_far + channel_cost
                     if after not in extended or cost < extended[after][0]:
-                        extended[after] = (cost, (trail, character))
+                        extended[after] = (cost, trail + character)
             paths = extended
-        [(_, (trail, _))] = paths.values()
-        characters = []
-        while trail:
-            trail, character = trail
-            characters.append(character)
-        return "".join(reversed(characters))
+            if place % TRAIL_LENGTH == 0:
+                settled.append(commonprefix([trail for _, trail in paths.values()]))
+                paths = {state: (cost, trail[len(settled[-1]) :]) for state, (cost, trail) in paths.items()}
+        return "".join([*settled, paths[_START][1]])[:-1]
+
+    @functools.cached_property
+    def _lacking(self) -> Memo:
+        def lacking(token: str) -> frozenset[str]:
+            states, grams = {_START}, set()
+            for readings in itertools.chain(lattice(_disguised_part(token)), _CLOSING):
+                longer = {state + (c if c.isalpha() else BOUNDARY) for state in states for c, _ in readings if c}
+                grams |= longer
+                skipping = states if any(not character for character, _ in readings) else set()
+                states = skipping | {_START if gram.endswith(BOUNDARY) else gram[1:] for gram in longer}
+            parts = {gram[start:stop] for gram in grams for start in range(ORDER) for stop in (-1, None)}
+            return frozenset(part for part in parts if part not in self.grams)
+
+        return Memo(lacking)
 
     @functools.cached_property
     def _steps(self) -> Memo:
         """From a state and one more character to the next state and its cost. Any non-letter ends the word."""
-        start = BOUNDARY * (ORDER - 1)
 
         def step(gram: str) -> tuple[str, float]:
             if gram[-1].isalpha():
                 return gram[1:], -math.log(self.probability(gram))
-            return start, 0.0 if gram[:-1] == start else -math.log(self.probability(gram[:-1] + BOUNDARY))
+            return _START, 0.0 if gram[:-1] == _START else -math.log(self.probability(gram[:-1] + BOUNDARY))
 
         return Memo(step)
 
@@ -104,32 +128,74 @@ class Deobfuscator:
         decoded = Memo(self.decode)
 
         def restored(token: str) -> str:
-            decoration = token[-1] if token.endswith(3 * token[-1]) and not token[-1].isalnum() else ""
-            core = token.lstrip("\"'").rstrip(PUNCTUATION + decoration)
-            if _SUSPECT.match(core) and _LETTER.search(core) and not _ADDRESS_OR_HASH.search(core):
-                return token.replace(core, decoded[core], 1)
-            return token
+            core = _disguised_part(token)
+            return token.replace(core, decoded[core], 1) if core else token
 
         return Memo(restored)
 
 
-def train_deobfuscator(docs: DataFrame, min_share: float = 2e-6) -> Deobfuscator:
-    """Count over the plain words of all texts. At most ``1 / min_share`` n-grams of each order have that share."""
-    plain = F.regexp_extract(F.lower("word"), rf"^[{PUNCTUATION}]*+(\p{{L}}{{1,40}}+)[{PUNCTUATION}]*+$", 1)
+@dataclass(frozen=True)
+class CharacterModel:
+    """A ``shared`` :class:`Deobfuscator` with the most common n-grams, and a table of the ``rare`` ones, if any."""
+
+    shared: Broadcast
+    rare: DataFrame | None
+
+    @classmethod
+    def train(cls, docs: DataFrame) -> CharacterModel:
+        """Count over the plain words of all texts."""
+        grams = distil(docs.sparkSession, "grams", lambda: _counted_grams(docs))
+        weight = F.greatest("n", "total")
+        by_weight = grams.groupBy(weight.alias("weight")).count().orderBy(F.desc("weight")).limit(MAX_SHARED_GRAMS + 1)
+        weights, counts = by_weight.toArrow().to_pydict().values()
+        beyond = (value for value, so_far in zip(weights, itertools.accumulate(counts)) if so_far > MAX_SHARED_GRAMS)
+        is_rare = weight <= (most_of_rare := next(beyond, 0))
+        names, *numbers = grams.where(~is_rare).toArrow().to_pydict().values()
+        shared = share(docs.sparkSession, Deobfuscator(dict(zip(names, zip(*numbers)))))
+        return cls(shared, grams.where(is_rare) if most_of_rare else None)
+
+    def over_restored(self, rows: DataFrame, kernel: Callable[[pa.Array], pa.Array], returns: str) -> DataFrame:
+        """Replace the column ``text`` by the ``result`` of ``kernel`` on the restored texts."""
+        shared = self.shared
+        if self.rare is None:
+            result = over_texts(lambda texts: kernel(shared.value.restore(texts)), returns, "text")
+            return rows.withColumn("result", result).drop("text")
+
+        def with_rare_grams(texts, found):
+            names, *numbers = (column.to_pylist() for column in found.flatten().flatten())
+            whole = Deobfuscator(ChainMap(shared.value.grams, dict(zip(names, zip(*numbers)))))
+            return pa.concat_arrays([kernel(whole.restore(part)) for _, part in text_slices(texts)])
+
+        lacking = over_texts(lambda texts: shared.value.lacking(texts), "array<string>", "text")
+        rows = materialize(rows.withColumn("grams", lacking).withColumn("row", F.monotonically_increasing_id()), "texts")
+        found = lookup_by(rows.select("row", F.explode("grams").alias("gram")), self.rare, ["gram"])
+        found = found.groupBy("row").agg(F.collect_list(F.struct(*self.rare.columns)).alias("found"))
+        result = F.arrow_udf(with_rare_grams, returns)("text", "found")
+        return rows.join(found, "row", "left").withColumn("result", result).drop("text", "grams", "row", "found")
+
+
+def _counted_grams(docs: DataFrame) -> DataFrame:
+    """Each ``gram`` with its count ``n``, and the ``total`` count and the ``kinds`` of those that extend it."""
+    plain = F.regexp_extract(F.lower("word"), rf"^[{PUNCTUATION}]*+(\p{{L}}++)[{PUNCTUATION}]*+$", 1)
     words = word_counts(docs).groupBy(plain.alias("word")).agg(F.sum("n").alias("n")).where("word <> ''")
-    padded = F.concat(F.lit(BOUNDARY * (ORDER - 1)), "word", F.lit(BOUNDARY))
-    windows = F.transform(F.sequence(F.lit(1), F.length("word") + 1), lambda i: F.substring(padded, i, ORDER))
+    windows = F.regexp_extract_all(F.concat(F.lit(_START), "word", F.lit(BOUNDARY)), F.lit(f"\\G(?=(.{{{ORDER}}}))."))
     longest = words.select(F.explode(windows).alias("gram"), "n").groupBy("gram").agg(F.sum("n").alias("n"))
-    longest = materialize(longest, "grams")
-    total = longest.agg(F.sum("n")).first()[0] or 0
     endings = F.explode(F.array(*(F.right("gram", F.lit(length)) for length in range(1, ORDER + 1))))
     grams = longest.select(endings.alias("gram"), "n").groupBy("gram").agg(F.sum("n").alias("n"))
-    return Deobfuscator(dict(grams.where(F.col("n") >= min_share * total).collect()))
+    roles = grams.selectExpr("stack(2, gram, n, 0L, 0L, left(gram, length(gram) - 1), 0L, n, 1L)")
+    roles = roles.toDF("gram", "n", "total", "kinds")
+    return roles.groupBy("gram").agg(*(F.sum(name).alias(name) for name in roles.columns[1:]))
+
+
+def _disguised_part(token: str) -> str:
+    """A suspect token without the punctuation around it; empty if it is a number, an address or a hash."""
+    decoration = token[-1] if token.endswith(3 * token[-1]) and not token[-1].isalnum() else ""
+    core = token.lstrip("\"'").rstrip(PUNCTUATION + decoration)
+    return core if _SUSPECT.match(core) and _LETTER.search(core) and not _ADDRESS_OR_HASH.search(core) else ""
 
 
-def lattice(token: str) -> list[list[tuple[str, float]]]:
+def lattice(token: str) -> Iterator[list[tuple[str, float]]]:
     """For each character, what it may stand for and at what channel cost."""
-    columns = []
     for i, character in enumerate(token):
         is_usual = character.isalpha() or character.isspace() or (i == 0 and character in PUNCTUATION)
         readings = [(character, 0.0 if is_usual else SEPARATOR_COST if character in SEPARATORS else SIGN_COST)]
@@ -140,5 +206,4 @@ def lattice(token: str) -> list[list[tuple[str, float]]]:
                 readings.append(("", SEPARATOR_COST + (character != " ")))
             elif i and character == token[i - 1]:
                 readings.append(("", REPEAT_COST if in_long_run else DOUBLE_COST))
-        columns.append(readings)
-    return columns
+        yield readings

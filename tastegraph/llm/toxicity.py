@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.llm.batches import Words, lists_of, over_texts, share, struct_of
-from tastegraph.llm.deobfuscation import train_deobfuscator
+from tastegraph.llm.deobfuscation import CharacterModel
 from tastegraph.llm.documents import doc_id
 from tastegraph.llm.sampling import labelled_sample
 from tastegraph.plans.scratch import materialize
@@ -37,26 +37,29 @@ NEWTON_STEPS, RIDGE = 30, 0.1
 class ToxicityModel:
     """A logistic regression with these ``weights`` on :func:`evidence`, given a table of ``cue`` and ``strength``.
 
-    A null or empty text gets the low score of any short text without a cue.
+    A null or empty text gets the low score of any short text without a cue. A text of any length is scored whole, by
+    one task, and a long unbroken token is decoded in memory that doesn't grow with its paths.
     """
 
-    deobfuscator: Broadcast
-    cues: pa.Table
+    characters: CharacterModel
+    cues: Broadcast
     weights: np.ndarray
 
     @classmethod
-    def train(cls, docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_cues: int = 50_000) -> ToxicityModel:
+    def train(cls, docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> ToxicityModel:
         """Count the character model over all ``docs``, and fit the classifier on ``max_rows`` with a ``toxic`` label.
 
-        Without a toxic example every text scores 0, and with nothing but toxic ones 1.
+        Without a toxic example every text scores 0, and with nothing but toxic ones 1. Every cue that can count is
+        kept; they all come from the sample, which bounds them.
         """
-        deobfuscator = share(docs.sparkSession, train_deobfuscator(docs))
-        restored = over_texts(lambda texts: deobfuscator.value.restore(texts), "string", "text").alias("text")
-        sample = materialize(labelled_sample(docs, labels, "toxic", max_rows).select("label", restored), "sample")
+        spark, characters = docs.sparkSession, CharacterModel.train(docs)
+        sample = labelled_sample(docs, labels, "toxic", max_rows)
+        sample = characters.over_restored(sample, lambda restored: restored, "string")
+        sample = materialize(sample.selectExpr("label", "result AS text"), "sample")
         n_texts, n_toxic = sample.agg(F.count("*"), F.count_if("label")).first()
         if n_toxic in (0, n_texts):
             no_cues = pa.schema({"cue": pa.string(), "strength": pa.float64()}).empty_table()
-            return cls(deobfuscator, no_cues, np.array([math.inf if n_toxic else -math.inf, 0, 0, 0]))
+            return cls(characters, share(spark, no_cues), np.array([math.inf if n_toxic else -math.inf, 0, 0, 0]))
 
         def strength(toxic_left_out: int = 0, clean_left_out: int = 0) -> Column:
             toxic, clean = F.col("toxic") - toxic_left_out, F.greatest(F.col("clean") - clean_left_out, F.lit(0))
@@ -66,28 +69,27 @@ class ToxicityModel:
         held = sample.select("label", F.explode_outer(over_texts(cues_of, "array<string>", "text")).alias("cue"))
         counts = held.groupBy("cue").agg(F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean"))
         # Chosen as if a clean text were left out, so that the fit sees the cues that would have misled it.
-        chosen = counts.where("toxic > 1").dropna().orderBy(strength(clean_left_out=1).desc(), "cue").limit(max_cues)
+        chosen = counts.where("toxic > 1").dropna().where(strength(clean_left_out=1) > 0)
         chosen = materialize(chosen, "cues")
 
         def evidence_without_own_label(label: bool) -> list[list[float]]:
-            cues = chosen.select("cue", strength(int(label), int(not label))).toArrow()
-            rows = over_texts(lambda texts: pa.array(evidence(texts, cues).tolist()), "array<double>", "text")
+            cues = share(spark, chosen.select("cue", strength(int(label), int(not label))).toArrow())
+            rows = over_texts(lambda texts: pa.array(evidence(texts, cues.value).tolist()), "array<double>", "text")
             return sorted(row for (row,) in sample.where(F.col("label") == label).select(rows).collect())
 
         design = np.array(evidence_without_own_label(True) + evidence_without_own_label(False))
         weights = _fit_logistic(design, np.arange(n_texts) < n_toxic)
-        return cls(deobfuscator, chosen.select("cue", strength()).toArrow(), weights)
+        return cls(characters, share(spark, chosen.select("cue", strength()).toArrow()), weights)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, its ``score`` from 0 to 1, and the ``restored`` text that was scored."""
-        deobfuscator, cues, weights = self.deobfuscator, self.cues, self.weights
+        cues, weights = self.cues, self.weights
 
-        def kernel(texts: pa.Array) -> pa.Array:
-            restored = deobfuscator.value.restore(texts)
-            return struct_of(score=_logistic((evidence(restored, cues) * weights).sum(axis=1)), restored=restored)
+        def kernel(restored: pa.Array) -> pa.Array:
+            return struct_of(score=_logistic((evidence(restored, cues.value) * weights).sum(axis=1)), restored=restored)
 
-        scored = over_texts(kernel, "score double, restored string", "text").alias("scored")
-        return docs.select(doc_id(), scored).select("doc_id", "scored.*")
+        scored = self.characters.over_restored(docs.select(doc_id(), "text"), kernel, "score double, restored string")
+        return scored.select("doc_id", "result.*")
 
 
 def cues_of(texts: pa.Array) -> pa.ListArray:

@@ -2,10 +2,14 @@
 
 import itertools
 import math
+import re
+import tracemalloc
+from collections import Counter
 
 import pytest
 
-from tastegraph.llm.deobfuscation import BOUNDARY, ORDER, lattice
+from tastegraph.llm import deobfuscation
+from tastegraph.llm.deobfuscation import BOUNDARY, ORDER, CharacterModel, lattice
 from tastegraph.llm.toxicity import ToxicityModel
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 from tests.samples import frame, rows_of
@@ -24,13 +28,13 @@ DISGUISES = {
     "f\to\to\tl": "fool",
     "stu\u200bp\u00adid": "stupid",
 }
+LABELLED = [(n, f"{prose(n, 30)} {INSULTS[n // 3 % 4] if n % 3 == 0 else ''}") for n in range(100, 700)]
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, f"{prose(n, 30)} {INSULTS[n // 3 % 4] if n % 3 == 0 else ''}") for n in range(100, 700)]
-    labels = 2 * [(n, int(n % 3 == 0)) for n, _ in rows] + [(None, 1), (3, None)]
-    return ToxicityModel.train(documents(spark, rows + ODD_ROWS), frame(spark, labels, LABELS))
+    labels = 2 * [(n, int(n % 3 == 0)) for n, _ in LABELLED] + [(None, 1), (3, None)]
+    return ToxicityModel.train(documents(spark, LABELLED + ODD_ROWS), frame(spark, labels, LABELS))
 
 
 def test_disguised_insults_are_restored_and_caught_in_unseen_texts(spark, model):
@@ -55,7 +59,7 @@ def test_every_odd_row_gets_a_low_score(odd_docs, model):
 
 @pytest.mark.parametrize("token", ["1d10t", "f 0 o l", "b44.n0", "l0sseer"])
 def test_viterbi_finds_the_cheapest_of_all_paths(model, token):
-    characters = model.deobfuscator.value
+    characters = model.characters.shared.value
 
     def cost(path):
         text = "".join(character for character, _ in path)
@@ -67,6 +71,47 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, token):
     assert characters.decode(token) == min(map(cost, itertools.product(*lattice(token))))[1]
 
 
+def test_scores_are_those_of_counting_cues_in_plain_python(spark, model):
+    def forms(word):
+        return {word, *(f"{word[:n]}-" for n in range(4, 9) if n <= len(word))}
+
+    def words(text):
+        return set(re.findall(r"[^\W\d_]+", text))
+
+    learned = rows_of(model.score(documents(spark, LABELLED)))
+    held = Counter((cue, n % 3 == 0) for n, _, text in learned for cue in set().union(*map(forms, words(text))))
+
+    def strength(cue):
+        return math.log((1 + held[cue, True] * 1.5) / (1 + held[cue, False] * 0.75)) * (held[cue, True] > 1)
+
+    rows = [(n, f"{prose(n, 3 * n)} {disguise * (n % 2)}") for n, disguise in enumerate(DISGUISES, 1)]
+    for _, score, text in rows_of(model.score(documents(spark, rows))):
+        top = sorted((max(0, *map(strength, forms(word))) for word in words(text)), reverse=True)
+        evidence = [1, top[0], sum(top[1:5]) / 4, math.log1p(len(words(text)) / 200)]
+        assert score == pytest.approx(1 / (1 + math.exp(-(model.weights @ evidence))))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_no_gram_is_dropped_and_those_beyond_the_broadcast_restore_alike(spark, model, monkeypatch):
+    monkeypatch.setattr(deobfuscation, "MAX_SHARED_GRAMS", 10)
+    split = CharacterModel.train(documents(spark, LABELLED + ODD_ROWS))
+    rare = {gram: tuple(numbers) for gram, *numbers in split.rare.collect()}
+    assert len(split.shared.value.grams) <= 10 and rare["three"] == (1, 0, 0)
+    assert split.shared.value.grams | rare == model.characters.shared.value.grams
+    docs = documents(spark, [*enumerate(DISGUISES), *ODD_ROWS[:-1]])
+    assert rows_of(ToxicityModel(split, model.cues, model.weights).score(docs)) == rows_of(model.score(docs))
+
+
+def test_a_long_unbroken_token_is_decoded_whole_in_little_memory(model):
+    characters = model.characters.shared.value
+    tracemalloc.start()
+    restored = characters.decode("1d10t,l0ser," * 1_500)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert restored == "idiot,loser," * 1_500
+    assert peak < 10 * len(restored)
+
+
 def test_without_a_toxic_example_everything_scores_zero(spark, odd_docs):
     harmless = ToxicityModel.train(odd_docs, frame(spark, [(1, 0), (3, 0)], LABELS))
     assert set(rows_of(harmless.score(odd_docs), "score")) == {(0.0,)}
