@@ -49,7 +49,8 @@ class HashIndex:
     """The index in ``folder``; by default a new one in the shared checkpoint folder. It takes one writer at a time.
 
     Texts are equal if they are identical once A-Z are in lower case. ``bucket_bytes`` bounds what an owner holds,
-    and ``key_bits`` is the key width of a new index. Neither changes a result.
+    and ``key_bits`` is the key width of a new index. Neither changes a result. A text of any length is hashed and
+    compared whole, and a bucket grows to hold it.
     """
 
     def __init__(

@@ -31,7 +31,8 @@ class Mix:
 
     ``quotas`` has a row per ``budget`` and source, with its ``source_size``, ``target``, whole ``epochs`` and hash
     ``threshold``. A source's words come within half a document of its target. The choice depends on the id, the
-    text and the seed alone, so reruns agree, and rows that repeat both are taken or left together.
+    text and the seed alone, so reruns agree, and rows that repeat both are taken or left together. A text of
+    any length is measured whole, and taken whole or not at all.
     """
 
     sized: DataFrame

@@ -26,7 +26,7 @@ from tastegraph.llm.batches import over_batches, over_texts
 from tastegraph.llm.documents import doc_id, row_digest, whole_row
 from tastegraph.plans.graph import component_roots, relabel
 from tastegraph.plans.scratch import materialize
-from tastegraph.plans.skew import lookup
+from tastegraph.plans.skew import lookup, lookup_by
 
 # The fingerprints in a tile, and how many of them the sample that sizes the tiles sees. Both steer only the layout.
 TILE_SIZE, SAMPLES_PER_TILE = 2048, 32
@@ -38,7 +38,8 @@ class SimHash:
     """Fingerprints over shingles of ``shingle_words`` words, linked at ``radius`` or fewer differing bits.
 
     A-Z are folded to lower case, and repeated shingles count each time. A text with fewer words is one shingle.
-    A null, empty or blank text has the fingerprint zero, which links like any other.
+    A null, empty or blank text has the fingerprint zero, which links like any other. A text of any length is
+    fingerprinted whole, by one task.
     """
 
     shingle_words: int = 4
@@ -69,10 +70,18 @@ class SimHash:
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Exactly one row of each group: that with the smallest id. A null id comes last, and a hash breaks ties."""
-        _, groups = self._grouped(docs.select(doc_id(), "text", row_digest(docs).alias("digest")))
-        keepers = groups.select(F.struct("first.doc_id", "first.digest").alias("key"))
+        members, groups = self._grouped(docs.select(doc_id(), "text", row_digest(docs).alias("digest")))
+        # Rows that are alone in their group are not listed, so the texts are shuffled only if there are many others.
+        key, first = F.struct("doc_id", "digest"), F.struct("first.doc_id", "first.digest")
+        crowded = lookup(members, materialize(groups.where("group_size > 1"), "groups"), "root")
+        fates = crowded.groupBy(key.alias("key")).agg(F.count_if(key == first).alias("n_staying"))
+        fates = materialize(fates.where("n_staying <> 1"), "fates")
         rows = docs.select(F.struct(doc_id(), row_digest(docs).alias("digest")).alias("key"), whole_row())
-        return rows.dropDuplicates(["key"]).join(keepers, "key", "left_semi").select("row.*")
+        kept = lookup_by(rows, fates, ["key"], "left_anti", skewed_like=members.select(key.alias("key")))
+        repeated = fates.where("n_staying > 1")
+        if not repeated.isEmpty():
+            kept = kept.union(lookup_by(rows, repeated, ["key"], "left_semi").dropDuplicates(["key"]))
+        return kept.select("row.*")
 
     def _grouped(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows with the ``root`` of their component, and each root's ``first`` row and ``group_size``."""

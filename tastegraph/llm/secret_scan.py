@@ -84,7 +84,8 @@ RULES = BASE_RULES + FORMAT_RULES
 class SecretLedger:
     """The scans so far, in ``folder``; by default a new one in the shared checkpoint folder.
 
-    Each scan is one atomic append, so a scan that stops half-way is simply done again.
+    Each scan is one atomic append, so a scan that stops half-way is simply done again. A text of any length is
+    scanned whole, by one task.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:

@@ -37,12 +37,14 @@ class PieceTokenizer:
     def encode(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, the ``ids`` of its text without start or end marks, and the text's XXH64 ``checksum``.
 
-        A null or empty text has no ids.
+        A null or empty text has no ids. Copies that lie close together, as in a mix, are encoded once unless giant.
         """
         model = self.model
 
         def encode_whole(texts: pa.Array) -> pa.Array:
-            return model.value.encode([model.value.normalize(text) for text in texts.to_pylist()])
+            distinct = texts.dictionary_encode()
+            normalized = [model.value.normalize(text) for text in distinct.dictionary.to_pylist()]
+            return model.value.encode(normalized).take(distinct.indices)
 
         rows = docs.select(doc_id(), text_or_empty().alias("text")).withColumn("checksum", F.xxhash64("text"))
         is_giant = F.length("text") > self.chunk_chars

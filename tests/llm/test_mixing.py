@@ -42,6 +42,13 @@ def test_each_budget_takes_the_lowest_hashes_that_come_nearest_to_its_target(spa
     assert Counter(row.doc_id for row in mixed.collect()) == large
 
 
+def test_copies_that_tie_at_the_threshold_are_taken_or_left_together(spark):
+    docs = documents(spark, [(number, "five words in each text", "hot") for number in range(10)] * 6)
+    report = Mix.plan(docs, frame(spark, [("hot", 1.0)], WEIGHTS), [0.52], max_epochs=2).report()
+    taken = rows_of(report, "doc_id", "taken")
+    assert len(set(taken)) == 10 and sum(words for _, words in taken) == 150
+
+
 def test_every_odd_row_is_reported_and_a_budget_beyond_the_limit_takes_the_limit(odd_docs):
     report = Mix.plan(odd_docs, cycled_weights(odd_docs, [1]), [5.0], max_epochs=2).report()
     sizes = [(doc_id, len(words_of(text))) for doc_id, text in ODD_ROWS]
