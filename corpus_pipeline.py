@@ -3,7 +3,7 @@
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that its predecessor kept. Its result is written to the
 shared checkpoint folder and read back, so a lost executor never sends the work back to an earlier stage. All stages
 but the last return the columns that they were given. Nulls, repeats and empty tables are treated as the operator
-of each stage describes.
+of each stage describes. No stage cuts or skips a text for its length.
 """
 
 from __future__ import annotations
@@ -14,27 +14,31 @@ from pyspark.sql import functions as F
 from tastegraph.llm.jobs import MIX_BUDGET, fitted_quality_rules, tokenized, training_mix
 from tastegraph.llm.line_dedup import LineDedup
 from tastegraph.llm.near_dedup import SimHash
+from tastegraph.llm.quality import QualityRules
 from tastegraph.llm.tables import read_corpus_table
 from tastegraph.plans.scratch import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null and empty texts included. They learn from the labels in ``sf_dir``."""
+    """Drop what the quality rules reject, null and empty texts included. They learn from the labels in ``sf_dir``.
+
+    A very long text is judged by all its lines.
+    """
     return fitted_quality_rules(spark, sf_dir).filter(docs)
 
 
 def remove_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete blocks that an earlier document has, drop documents left without a word, and count ``n_chars`` anew."""
-    return LineDedup().deduplicate(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Delete blocks that an earlier document has, drop remnants too short to keep, and count ``n_chars`` anew."""
+    return LineDedup().deduplicate(docs, QualityRules.min_words).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group: that with the smallest id."""
+    """Keep one row of each SimHash group: that with the smallest id. A very long text is fingerprinted whole."""
     return SimHash().deduplicate(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights. A document that the mix takes twice is there twice."""
+    """Bring the sources to their target weights. A document of any length is taken whole: never, once or twice."""
     return training_mix(docs).apply(docs, MIX_BUDGET)
 
 
