@@ -108,6 +108,7 @@ def test_each_stage_takes_effect_on_what_its_predecessor_kept(spark, empty_dir):
         (102, f"{original} {passage} Changed.", "a"),
         (103, f"{prose(103)}\n{passage}", "b"),
         (104, prose(104).replace(" ", " | "), "b"),
+        (105, f"{prose(105, 9)}\n{passage}", "b"),
     ]
     docs = with_clashing_columns(documents(spark, planted + ODD_ROWS))
     results = [docs]
@@ -117,9 +118,9 @@ def test_each_stage_takes_effect_on_what_its_predecessor_kept(spark, empty_dir):
     assert all(result.columns == docs.columns for result in (good, own_lines, distinct, mixed))
 
     def planted_ids(result):
-        return [doc_id for (doc_id,) in rows_of(result.where("doc_id BETWEEN 100 AND 104"), "doc_id")]
+        return [doc_id for (doc_id,) in rows_of(result.where("doc_id BETWEEN 100 AND 105"), "doc_id")]
 
-    assert planted_ids(good) == [100, 101, 102, 103]
+    assert planted_ids(good) == [100, 101, 102, 103, 105]
     assert planted_ids(own_lines) == [100, 102, 103]
     assert rows_of(own_lines.where("doc_id = 103"), "text", "n_chars") == [(prose(103), len(prose(103)))]
     assert planted_ids(distinct) == [100, 103]
