@@ -34,9 +34,11 @@ BLOCK_TERMS, PANEL_GROUPS = 16_384, 32
 # One product has at most this many indicator columns a side. Its sums stay below 2^24, so floats hold them exactly.
 PRODUCT_COLUMNS, PRODUCT_TERMS = 512, 4_096
 SLICE_BYTES = 8 << 20
+RANKING_SHARES = 8
 
 # A term is a run of the letters a to z and of anything beyond ASCII. Every other byte becomes a space.
 _TERM_BYTES = bytes(byte if byte > 127 or chr(byte).islower() else ord(" ") for byte in range(256))
+_INTEGERS = ("LONG", "DECIMAL(19)")
 _CELL = ["number", "other_number", "level", "other_level"]
 
 
@@ -62,15 +64,16 @@ class SourceAudit:
     def joint_tables(self) -> DataFrame:
         """Per ``lang`` and two groups' numbers: the ``n_terms`` that have each ``level`` and ``other_level``.
 
-        The terms that neither group uses are left out; they are the rest of the vocabulary.
+        A pair is there once, the lower number first. The terms that neither group uses are left out; they are the
+        rest of the vocabulary.
         """
         panel, partner = F.expr(f"int(number div {PANEL_GROUPS})"), F.col("partner")
         entries = self._with_groups().select(
             "lang",
             "n_groups",
-            F.pmod(F.xxhash64("term_id"), F.ceil(F.col("n_terms") / BLOCK_TERMS)).alias("block"),
+            F.pmod(F.xxhash64("term"), F.ceil(F.col("n_terms") / BLOCK_TERMS)).alias("block"),
             F.explode(F.sequence(F.lit(0), F.expr(f"int((n_groups - 1) div {PANEL_GROUPS})"))).alias("partner"),
-            "term_id",
+            "term",
             "number",
             "n",
         )
@@ -86,8 +89,9 @@ class SourceAudit:
         theirs = self.groups.selectExpr("lang", "number AS other_number", "source AS other", "mass AS other_mass")
         # The terms that neither group uses are the vocabulary less all cells, so each cell pays only its surplus.
         unused = ours.select("lang", "number", F.expr("explode(sequence(0, n_groups - 1))").alias("other_number"))
-        cells = self.joint_tables().withColumnRenamed("n_terms", "n")
-        cells = materialize(cells.unionByName(unused.where("number <> other_number"), True), "joint-tables")
+        both_ways = F.stack(F.lit(2), *_CELL, "other_number", "number", "other_level", "level").alias(*_CELL)
+        cells = materialize(self.joint_tables(), "joint-tables").select("lang", both_ways, F.col("n_terms").alias("n"))
+        cells = cells.unionByName(unused.where("number <> other_number"), allowMissingColumns=True)
         cells = lookup_by(cells, ours, ["lang", "number"])
         cells = lookup_by(cells, theirs, ["lang", "other_number"])
 
@@ -101,9 +105,12 @@ class SourceAudit:
         """Each group's ``n`` terms that most exceed their share in the language, with ``value`` and ``rank``."""
         ours, overall = _share("n", "mass"), _share("lang_n", "lang_mass")
         overused = self._with_groups().where(ours > overall)
-        priced = overused.select(F.struct(GROUP).alias("group"), "term", _price(ours, overall).alias("value"))
-        ranked = top_per_group(priced, "group", [F.desc("value"), F.asc("term")], n)
-        return ranked.select("group.*", "term", "value", "rank")
+        ranked = overused.select(*GROUP, "term", _price(ours, overall).alias("value"))
+        # Every task has n terms to offer for a large group, so those are first ranked in several shares.
+        for n_shares in (RANKING_SHARES, 1):
+            share = F.struct(*GROUP, F.pmod(F.xxhash64("term"), F.lit(n_shares)))
+            ranked = top_per_group(ranked.withColumn("share", share), "share", [F.desc("value"), F.asc("term")], n)
+        return ranked.drop("share")
 
     def report(self, n_terms: int = 200) -> DataFrame:
         """Both in one table, told apart by ``part``: "pair" or "term". Ties rank by the ``item`` in UTF-8."""
@@ -115,7 +122,9 @@ class SourceAudit:
 
 
 def _share(count: str, mass: str) -> Column:
-    return F.expr(f"1 + CAST({count} + 1 AS DECIMAL(19)) * {SHARE_UNITS} div greatest({mass}, 1)")
+    """Decimals are slow, and so kept for the counts whose billionfold doesn't fit 64 bits."""
+    quick, wide = (f"1 + CAST({count} + 1 AS {kind}) * {SHARE_UNITS} div greatest({mass}, 1)" for kind in _INTEGERS)
+    return F.expr(f"if({count} < {2**63 // SHARE_UNITS}, {quick}, {wide})")
 
 
 def _price(p: Column, q: Column) -> Column:
@@ -123,20 +132,20 @@ def _price(p: Column, q: Column) -> Column:
 
 
 def _kept_counts(docs: DataFrame, min_documents: int) -> DataFrame:
-    """Each group's count ``n`` of a ``term``, with the term's ``term_id`` and its count ``lang_n`` in the language."""
+    """Each group's count ``n`` of a ``term``, with the term's count ``lang_n`` in the language."""
     partial = over_batches(docs, _count_terms, "lang string, source string, term string, n long, n_docs long")
-    sums = [F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs")]
-    counts = distil(docs.sparkSession, "all-terms", lambda: partial.groupBy(*GROUP, "term").agg(*sums))
-    vocabulary = counts.groupBy("lang", "term").agg(*sums).where(F.col("n_docs") >= min_documents)
-    vocabulary = vocabulary.selectExpr("lang", "term", "monotonically_increasing_id() AS term_id", "n AS lang_n")
-    return lookup_by(counts.drop("n_docs"), materialize(vocabulary, "vocabulary"), ["lang", "term"])
+    # The slices have pre-aggregated, and a term's rows meet in one task for both of its sums.
+    counts = partial.repartition("lang", "term").groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("n_docs"))
+    term = Window.partitionBy("term", "lang")
+    counts = counts.withColumns({"lang_n": F.sum("n").over(term), "n_docs": F.sum("sum(n_docs)").over(term)})
+    return counts.where(F.col("n_docs") >= min_documents).select(*GROUP, "term", "n", "lang_n")
 
 
 def _groups(docs: DataFrame, counts: DataFrame) -> DataFrame:
     """Each group's ``number`` in its language, and the ``mass`` that its counts plus one each add up to."""
     totals = counts.select(*GROUP, "n").unionByName(docs.select(*GROUP, F.lit(0).alias("n")))
     totals = totals.groupBy(GROUP).agg(F.sum("n").alias("n"))
-    sizes = counts.groupBy("lang").agg(F.count_distinct("term_id").alias("n_terms"))
+    sizes = counts.groupBy("lang").agg(F.count_distinct("term").alias("n_terms"))
     # A language's groups fit into one task long after their pairs have stopped fitting anywhere.
     lang = Window.partitionBy("lang")
     return (
@@ -182,9 +191,9 @@ def _letters_only(texts: pa.Array) -> pa.Array:
 
 
 def _multiply_panels(tile: pa.Table) -> pa.Table:
-    """What one block of terms adds to the joint tables between the groups of two panels, in both directions."""
+    """What one block of terms adds to the joint tables between the groups of two panels."""
     first, second, n_groups = (tile[name][0].as_py() for name in ("first", "second", "n_groups"))
-    terms, numbers, counts = codes_of(tile["term_id"].combine_chunks()), tile["number"].to_numpy(), tile["n"].to_numpy()
+    terms, numbers, counts = codes_of(tile["term"].combine_chunks()), tile["number"].to_numpy(), tile["n"].to_numpy()
 
     def levels_in(panel: int) -> np.ndarray:
         levels = np.zeros((terms.max() + 1, min(PANEL_GROUPS, n_groups - panel * PANEL_GROUPS)), np.int64)
@@ -194,29 +203,33 @@ def _multiply_panels(tile: pa.Table) -> pa.Table:
 
     # Rare terms have few levels between them, so in order of frequency most products are long and narrow.
     order = np.argsort(np.bincount(terms, counts))
-    cells = np.vstack(list(_products(levels_in(first)[order], levels_in(second)[order])))
+    ours = levels_in(first)[order]
+    cells = np.vstack(list(_products(ours, None if first == second else levels_in(second)[order])))
     cells[:, :2] += [first * PANEL_GROUPS, second * PANEL_GROUPS]
-    cells = cells[(cells[:, 0] != cells[:, 1]) & (cells[:, 2] + cells[:, 3] > 0)]
-    if first != second:
-        cells = np.vstack([cells, cells[:, [1, 0, 3, 2, 4]]])
+    cells = cells[cells[:, 2] + cells[:, 3] > 0]
     summed = pa.table(list(cells.T), [*_CELL, "n"]).group_by(_CELL, use_threads=False).aggregate([("n", "sum")])
     columns = [pa.repeat(tile["lang"][0], len(summed)), *summed.select([*_CELL, "n_sum"]).columns]
     return pa.table(columns, ["lang", *_CELL, "n_terms"])
 
 
-def _products(ours: np.ndarray, theirs: np.ndarray) -> Iterator[np.ndarray]:
-    """The non-zero cells of the one-hot products over runs of terms: two groups, their levels and a count."""
-    if len(ours) <= PRODUCT_TERMS:
-        (our_columns, our_labels), (their_columns, their_labels) = _columns_of(ours), _columns_of(theirs)
-        if len(ours) == 1 or max(len(our_labels), len(their_labels)) <= PRODUCT_COLUMNS:
-            joint = _one_hot(our_columns).T @ _one_hot(their_columns)
-            left, right = joint.nonzero()
-            cells = np.column_stack([our_labels[left], their_labels[right], joint[left, right].astype(np.int64)])
-            yield cells[:, [0, 2, 1, 3, 4]]
-            return
-    half = len(ours) // 2
-    yield from _products(ours[:half], theirs[:half])
-    yield from _products(ours[half:], theirs[half:])
+def _products(ours: np.ndarray, theirs: np.ndarray | None) -> Iterator[np.ndarray]:
+    """The non-zero cells of the one-hot products over runs of terms: two groups, their levels and a count.
+
+    Without ``theirs`` a panel is multiplied by itself, and only the cells above the diagonal are given.
+    """
+    start, length = 0, PRODUCT_TERMS
+    while start < len(ours):
+        run = slice(start, start + length)
+        our_columns, our_labels = own = _columns_of(ours[run])
+        their_columns, their_labels = own if theirs is None else _columns_of(theirs[run])
+        if length > 1 and max(len(our_labels), len(their_labels)) > PRODUCT_COLUMNS:
+            length = max(1, len(our_columns) // 2)
+            continue
+        joint = _one_hot(our_columns).T @ _one_hot(their_columns)
+        left, right = ((joint > 0) & (theirs is not None or our_labels[:, :1] < their_labels[:, 0])).nonzero()
+        cells = np.column_stack([our_labels[left], their_labels[right], joint[left, right].astype(np.int64)])
+        yield cells[:, [0, 2, 1, 3, 4]]
+        start += length
 
 
 def _columns_of(levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -69,7 +69,7 @@ def test_small_blocks_and_panels_give_the_same_joint_tables_and_report(spark, mo
         for lang, source, number in groups
         for its, other, other_number in groups
         for term in vocabularies[lang]
-        if its == lang and other != source and counts[lang, source][term] + counts[lang, other][term]
+        if its == lang and number < other_number and counts[lang, source][term] + counts[lang, other][term]
     )
     assert rows_of(audit.joint_tables()) == sorted((*cell, n) for cell, n in cells.items())
     assert rows_of(audit.report()) == plain_report(counts, vocabularies, 200)
@@ -78,8 +78,8 @@ def test_small_blocks_and_panels_give_the_same_joint_tables_and_report(spark, mo
 def test_counts_whose_billionfold_exceeds_64_bits_are_priced_exactly(spark):
     counts = {("en", "a"): Counter(x=7 * 10**12, y=1), ("en", "b"): Counter(y=3 * 10**12 + 1, z=10**11)}
     overall = sum(counts.values(), Counter())
-    rows = [(*group, term, n, ord(term), overall[term]) for group in counts for term, n in counts[group].items()]
-    kept = frame(spark, rows, "lang string, source string, term string, n long, term_id long, lang_n long")
+    rows = [(*group, term, n, overall[term]) for group in counts for term, n in counts[group].items()]
+    kept = frame(spark, rows, "lang string, source string, term string, n long, lang_n long")
     audit = SourceAudit(divergence._groups(kept, kept), kept)
     assert rows_of(audit.report()) == plain_report(counts, {"en": list(overall)}, 200)
 
