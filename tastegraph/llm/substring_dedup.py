@@ -12,6 +12,7 @@ earliest one is a repeat, so nothing is joined on a window, and a passage in a t
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -19,23 +20,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegraph.llm.batches import (
-    Batches,
-    Words,
-    limit_batches,
-    lists_of,
-    over_batches,
-    run_hashes,
-    struct_of,
-    text_slices,
-)
+from tastegraph.llm.batches import Batches, limit_batches, lists_of, over_batches, struct_of, text_slices
 from tastegraph.llm.count_min import PACKS, CountMin
 from tastegraph.llm.documents import doc_id, doc_key, text_or_empty, whole_row
+from tastegraph.llm.word_spans import WordSpans
 from tastegraph.plans.ranking import with_running_total
 from tastegraph.plans.scratch import distil, materialize
 from tastegraph.plans.skew import lookup_by
@@ -95,18 +87,16 @@ class SubstringDedup:
 
         def fill(batches: Batches) -> Batches:
             for node, parts in _by_slice(batches):
-                hashes = [_window_hashes(words, self.window)[1] for _, words in _words_of(parts)]
+                hashes = [words.window_hashes(self.window) for _, words in _words_of(parts)]
                 yield from sketch.fill(node, np.concatenate(hashes)).to_batches()
 
         def cut_out(rows, merged):
-            parts = [(keys, words, *_window_hashes(words, self.window)) for keys, words in _words_of(rows.to_batches())]
-            is_suspect = np.zeros(sum(len(hashes) for *_, hashes in parts), bool)
-            is_suspect[sketch.may_repeat(np.concatenate([hashes for *_, hashes in parts]), merged)] = True
-            flags = np.split(is_suspect, np.cumsum([len(hashes) for *_, hashes in parts])[:-1])
-            return pa.concat_tables(
-                _passages(keys, words, starts[suspect], self.window)
-                for (keys, words, starts, _), suspect in zip(parts, flags, strict=True)
-            )
+            parts = list(_words_of(rows.to_batches()))
+            hashes = [words.window_hashes(self.window) for _, words in parts]
+            is_suspect = np.zeros(sum(map(len, hashes)), bool)
+            is_suspect[sketch.may_repeat(np.concatenate(hashes), merged)] = True
+            flags = np.split(is_suspect, np.cumsum([len(part) for part in hashes])[:-1])
+            return pa.concat_tables(_passages(*part, own, self.window) for part, own in zip(parts, flags, strict=True))
 
         merged = distil(docs.sparkSession, "sketch", lambda: sketch.merge(over_batches(texts, fill, PACKS)))
         both = texts.groupBy("node").cogroup(merged.groupBy("node"))
@@ -123,11 +113,8 @@ class SubstringDedup:
         """Each ``doc`` with repeats, and the ``spans`` of words that they cover. Spans may overlap."""
         earliest = passages.groupBy("words").agg(F.min(F.struct("doc", "start")).alias("place"))
         earliest = distil(passages.sparkSession, "passages", lambda: self._numbered(earliest))
-        # Outside generated code, such as in a lambda, every slice would copy its whole passage.
-        starts = F.explode(F.sequence(F.lit(0), F.size("words") - self.window)).alias("offset")
-        windows = earliest.withColumn("words", F.split("words", " ")).select("number", "words", starts)
-        digest = F.unhex(F.sha2(F.concat_ws(" ", F.slice("words", F.col("offset") + 1, self.window)), 256))
-        firsts = windows.groupBy(digest).agg(F.min(F.col("number") * PASSAGE_WINDOWS + F.col("offset")).alias("at"))
+        windows = over_batches(earliest.select("number", "words"), self._digests, "digest binary, at long")
+        firsts = windows.groupBy("digest").agg(F.min("at").alias("at"))
         firsts = firsts.groupBy(F.expr(f"at div {PASSAGE_WINDOWS}").alias("number")).agg(
             F.sort_array(F.collect_list((F.col("at") % PASSAGE_WINDOWS).cast("int"))).alias("firsts")
         )
@@ -144,6 +131,17 @@ class SubstringDedup:
         spans = judged.select("doc", F.explode(F.array_compact(repeats)).alias("span"))
         return spans.groupBy("doc").agg(F.collect_list("span").alias("spans"))
 
+    def _digests(self, batches: Batches) -> Batches:
+        """The ``digest`` of each window of some passages, and a number ``at`` that orders it among all windows."""
+        for batch in batches:
+            for rows, passages in text_slices(batch["words"]):
+                words = WordSpans(passages)
+                firsts, data = words.windows(self.window), words.data.tobytes()
+                ends = zip(words.starts[firsts].tolist(), words.stops[firsts + self.window - 1].tolist(), strict=True)
+                digests = pa.array([hashlib.sha256(data[start:stop]).digest() for start, stop in ends], pa.binary())
+                at = batch["number"][rows].to_numpy()[words.owners[firsts]] * PASSAGE_WINDOWS + words.places(firsts)
+                yield pa.record_batch({"digest": digests, "at": at})
+
     @staticmethod
     def _numbered(passages: DataFrame) -> DataFrame:
         return with_running_total(materialize(passages, "distinct"), ["place"], F.lit(1), "number")
@@ -171,26 +169,17 @@ def _by_slice(batches: Batches) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]
     return itertools.groupby(runs(), key=lambda run: run["node"][0].as_py())
 
 
-def _words_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Words]]:
+def _words_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, WordSpans]]:
     """A few texts at a time: their keys and their words."""
     for batch in batches:
         for rows, texts in text_slices(batch["text"]):
-            yield batch["doc"][rows], Words.of(texts)
-
+            yield batch["doc"][rows], WordSpans(texts)
 
-def _window_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word of each window that lies within one text, and the window's polynomial hash."""
-    n_words = len(words.owners)
-    starts = np.flatnonzero(words.owners[: max(0, n_words - length + 1)] == words.owners[length - 1 :])
-    coded = words.values.cast(pa.binary()).dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)
-    return starts, run_hashes(hashes[coded.indices.to_numpy()], starts, starts + length)
 
-
-def _passages(keys: pa.Array, words: Words, starts: np.ndarray, length: int) -> pa.Table:
-    """Join the windows at consecutive ``starts`` into passages."""
-    owners = words.owners[starts]
-    in_text = starts - (np.cumsum(words.counts) - words.counts)[owners]
+def _passages(keys: pa.Array, words: WordSpans, is_suspect: np.ndarray, length: int) -> pa.Table:
+    """Join consecutive suspect windows into passages."""
+    starts = words.windows(length)[is_suspect]
+    owners, in_text = words.owners[starts], words.places(starts)
     heads = np.flatnonzero((np.diff(starts, prepend=-2) > 1) | (in_text % PASSAGE_WINDOWS == 0))
     n_windows = np.diff(heads, append=len(starts))
     n_words = n_windows + length - 1
@@ -200,7 +189,7 @@ def _passages(keys: pa.Array, words: Words, starts: np.ndarray, length: int) ->
             "doc": keys.take(owners[heads]),
             "start": in_text[heads].astype(np.int32),
             "n_windows": n_windows.astype(np.int32),
-            "words": pc.binary_join(lists_of(words.values.take(picks), n_words), " "),
+            "words": pc.binary_join(lists_of(words.take(picks), n_words), " "),
         }
     )
 
@@ -210,9 +199,8 @@ def _remove(texts, spans):
 
 
 def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    words, flat = Words.of(texts), spans.flatten()
-    before = np.cumsum(words.counts) - words.counts
-    shifts = np.repeat(before, spans.value_lengths().fill_null(0).to_numpy())
+    words, flat = WordSpans(texts), spans.flatten()
+    shifts = np.repeat(words.before, spans.value_lengths().fill_null(0).to_numpy())
     opened, closed = (
         np.bincount(shifts + flat.field(edge).to_numpy(), minlength=len(words.owners) + 1) for edge in ("start", "stop")
     )
@@ -222,34 +210,12 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     gone = np.flatnonzero(goes)
     heads = np.flatnonzero(np.diff(gone + words.owners[gone], prepend=-2) > 1)
     holders = words.owners[gone[heads]]
-    starts = (gone[heads] - before[holders]).astype(np.int32)
+    starts = words.places(gone[heads]).astype(np.int32)
     merged = struct_of(start=starts, stop=starts + np.diff(heads, append=len(gone)).astype(np.int32))
     return struct_of(
         n_words=words.counts,
         n_removed=n_removed,
         removed_spans=lists_of(merged, np.bincount(holders, minlength=len(texts))),
-        kept_words=pc.binary_join(lists_of(words.values.filter(~goes), words.counts - n_removed), " "),
-        text=_without_words(texts, goes),
+        kept_words=pc.binary_join(lists_of(words.take(np.flatnonzero(~goes)), words.counts - n_removed), " "),
+        text=words.without(gone),
     )
-
-
-def _without_words(texts: pa.Array, goes: np.ndarray) -> pa.Array:
-    """Cut out each word that ``goes``, with the white space after it."""
-    if not goes.any():
-        return texts
-    offsets = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset)
-    data, offsets = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-    is_space = (data == 32) | (data - np.uint8(9) < 5)
-    after_break = np.append(True, is_space)
-    after_break[offsets] = True
-    starts = np.flatnonzero(after_break[:-1] & ~is_space)
-    ends = np.append(starts[1:], len(data))[goes]
-    starts = starts[goes]
-    ends = np.minimum(ends, offsets[offsets.searchsorted(starts, "right")])
-
-    steps = np.zeros(len(data) + 1, np.int8)
-    steps[starts] += 1
-    steps[ends] -= 1
-    lost = np.append(0, np.cumsum(ends - starts))[starts.searchsorted(offsets)]
-    buffers = [(offsets - lost).astype(np.int32), data[steps[:-1].cumsum(dtype=np.int8) == 0]]
-    return pa.Array.from_buffers(pa.string(), len(texts), [None, *map(pa.py_buffer, buffers)])
