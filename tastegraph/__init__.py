@@ -6,6 +6,8 @@ from tastegraph.operators.kinds import Kind
 from tastegraph.operators.least_squares import FactorSettings, Solver
 from tastegraph.operators.neighborhood import NeighborhoodModel
 from tastegraph.operators.recommender import Recommender
+from tastegraph.operators.refresh import refresh_factors
+from tastegraph.operators.releases import ModelReleases
 from tastegraph.operators.similarity import Metric
 from tastegraph.operators.splitting import Splits
 from tastegraph.plans.scratch import scratch_scope
@@ -18,6 +20,7 @@ __all__ = [
     "FactorSettings",
     "Kind",
     "Metric",
+    "ModelReleases",
     "NeighborhoodEstimator",
     "NeighborhoodModel",
     "Recommender",
@@ -28,5 +31,6 @@ __all__ = [
     "load_model",
     "read_catalog_files",
     "read_rating_files",
+    "refresh_factors",
     "scratch_scope",
 ]

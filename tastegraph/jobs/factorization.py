@@ -17,6 +17,7 @@ from tastegraph.operators.least_squares import FactorSettings
 from tastegraph.operators.neighborhood import NeighborhoodModel
 from tastegraph.operators.ratings import prepare_ratings, unique_ratings
 from tastegraph.operators.recommender import Recommender
+from tastegraph.operators.refresh import factor_changes
 from tastegraph.operators.reports import answer_from_saved_model
 from tastegraph.operators.requests import distinct_score_requests
 from tastegraph.operators.splitting import Splits
@@ -71,7 +72,7 @@ def als_similar_items(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH)
 def als_load_predict(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Save the model, load it from its folder alone, and score the requests whose user and item it knows."""
     folder = folder or scratch_folder(spark, "factor-model")
-    _model(spark, data_dir).save(folder)
+    _model(spark, data_dir).save(folder, for_lists=False)
     requests = distinct_score_requests(read_table(spark, data_dir, "score_requests"))
     return FactorModel.load(spark, folder).score_pairs(requests).dropna()
 
@@ -89,6 +90,12 @@ def als_fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return _model(spark, data_dir).fold_in(delivery).withColumnRenamed("id", "user_id")
 
 
+def als_refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the model to the latest delivery without training again, and list only the vectors that this changes."""
+    log, delivery = (read_table(spark, data_dir, name) for name in ("ratings", "new_ratings"))
+    return factor_changes(_model(spark, data_dir), prepare_ratings(log.union(delivery)), unique_ratings(delivery))
+
+
 def als_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the train split, and put the scores beside the test ratings."""
     splits = Splits.of(read_table(spark, data_dir, "ratings"))

@@ -10,7 +10,12 @@ from tastegraph.operators.kinds import Kind, for_both_kinds
 from tastegraph.operators.neighborhood import DEFAULT_K, NeighborhoodModel, neighbor_drift
 from tastegraph.operators.publishing import PublishedLists
 from tastegraph.operators.ratings import PAIR, prepare_ratings, ratings_from_purchases, unique_ratings
-from tastegraph.operators.reports import answer_from_saved_model, lists_with_fallback, look_up_in_saved_models, spot_check
+from tastegraph.operators.reports import (
+    answer_from_saved_model,
+    lists_with_fallback,
+    look_up_in_saved_models,
+    spot_check,
+)
 from tastegraph.operators.requests import distinct_score_requests
 from tastegraph.plans.parallel import side_by_side
 from tastegraph.plans.scratch import materialize, scratch_folder

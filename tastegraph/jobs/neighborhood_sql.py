@@ -62,7 +62,8 @@ def _held_about_requested_ids(kind: str) -> str:
         neighbors(kind),
         LISTED_IDS,
         f"""held AS (
-            SELECT {kind}_id AS id, 'rating' AS section, {other}_id AS other_id, rating AS value, NULL AS rank FROM pairs
+            SELECT {kind}_id AS id, 'rating' AS section, {other}_id AS other_id, rating AS value, NULL AS rank
+            FROM pairs
             UNION ALL SELECT id, 'neighbor', neighbor_id, similarity, rank FROM neighbors
             UNION ALL SELECT neighbor_id, 'neighbor_of', id, similarity, rank FROM neighbors)""",
         f"SELECT * FROM held WHERE id IN (SELECT id FROM listed_ids WHERE kind = '{kind}')",
@@ -186,7 +187,8 @@ SCORES_AS_OF_REQUESTS = query(
         WHERE received_at < requested_at)""",
     """profiles AS (
         SELECT request_id, item_id AS rated_id, rating FROM known
-        QUALIFY row_number() OVER (PARTITION BY request_id, item_id ORDER BY rated_at DESC NULLS LAST, rating DESC) = 1)""",
+        QUALIFY row_number() OVER (
+            PARTITION BY request_id, item_id ORDER BY rated_at DESC NULLS LAST, rating DESC) = 1)""",
     """sums AS (
         SELECT request_id, user_id, item_id, count(rating) AS n_known, CAST(count(weight) AS INT) AS n_rated,
             coalesce(sum(rating * weight) / nullif(sum(weight), 0), 0) AS mean

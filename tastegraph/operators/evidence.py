@@ -24,7 +24,7 @@ def gather_evidence(requests: DataFrame, profiles: KeyedRows, lists: KeyedRows,
     ``has_neighbors`` tell whether the model knows its two ends.
 
     Only the requested profiles and lists leave their scans. A short profile is intersected with the list within the
-    row. For a long one, each of the k neighbours is looked up in a salted join, so its length adds nothing to a request.
+    row. For a long one, each of the k neighbours is looked up in a salted join, so its length costs nothing.
     """
     via = kind.other.column
     requests = stored(requests, "requests")

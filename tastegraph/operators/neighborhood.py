@@ -131,7 +131,7 @@ class NeighborhoodModel(Recommender):
         return table.rows_for(targets.select(kind.column))
 
     def neighbor_of(self, targets: DataFrame) -> DataFrame:
-        """``id``, ``rank``, ``neighbor_id`` and ``similarity`` of every list entry whose neighbour is in ``targets``."""
+        """``id``, ``rank``, ``neighbor_id`` and ``similarity`` of the entries whose neighbour is in ``targets``."""
         table = self._neighbor_of or KeyedRows(_list_entries(self.neighbor_lists), "neighbor_id")
         entries = table.rows_for(targets.select(self.kind.column))
         return entries.select("id", "rank", "neighbor_id", (F.col("weight") / BILLION).alias("similarity"))

@@ -33,6 +33,13 @@ VectorsOf = Callable[[Kind, DataFrame], DataFrame]
 
 def refresh_factors(model: FactorModel, ratings: DataFrame, arrived: DataFrame | None = None) -> FactorModel:
     """A model of all unique ``ratings``, from one that has not seen those that ``arrived``; by default, any of them."""
+    changed = factor_changes(model, ratings, ratings if arrived is None else arrived).drop("change")
+    factors = model.factors.join(changed, ["kind", "id"], "left_anti").unionByName(changed)
+    return FactorModel(materialize(factors, "factors"), model.settings, ratings)
+
+
+def factor_changes(model: FactorModel, ratings: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Only the rows that :func:`refresh_factors` changes, with the ``change``: "added", "moved" or just "recounted"."""
 
     def ratings_of(ids: DataFrame) -> DataFrame:
         return lookup(ratings, ids, ids.columns[0], "left_semi")
@@ -40,9 +47,10 @@ def refresh_factors(model: FactorModel, ratings: DataFrame, arrived: DataFrame |
     def vectors_of(kind: Kind, ids: DataFrame) -> DataFrame:
         return model.factors.where(F.col("kind") == kind.value).join(ids, "id", "left_semi")
 
-    changed = changed_vectors(ratings if arrived is None else arrived, ratings_of, vectors_of, model.settings)
-    factors = model.factors.join(changed, ["kind", "id"], "left_anti").unionByName(changed)
-    return FactorModel(materialize(factors, "factors"), model.settings, ratings)
+    changed = changed_vectors(arrived, ratings_of, vectors_of, model.settings)
+    compared = changed.join(model.factors.selectExpr("kind", "id", "factors AS old"), ["kind", "id"], "left")
+    change = F.when(F.isnull("old"), "added").when(F.col("old") != F.col("factors"), "moved").otherwise("recounted")
+    return compared.select(*changed.columns, change.alias("change"))
 
 
 def changed_vectors(
@@ -72,7 +80,7 @@ class _Side:
         self._layers: list[DataFrame] = []
 
     def start(self, ids: DataFrame, partners: _Side) -> None:
-        """Give a first vector to those of ``ids`` that lack one: the best for their known partners, else a random one."""
+        """Give those ``ids`` that lack a vector the best for their known partners, or else a random one."""
         # A zero vector would stay zero, and hold the vectors around it there, whatever the new ratings say.
         is_alive = F.exists("factors", lambda factor: F.abs(factor) > 1e-3)
         ids = materialize(ids.join(self.current(ids).where(is_alive), "id", "left_anti"), "newcomers")

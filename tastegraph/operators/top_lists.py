@@ -23,7 +23,9 @@ SPARE_FILL = 1_000
 _POSITIONS_PER_ROW = 10_000
 
 
-def top_lists(targets: DataFrame, candidates: DataFrame, eligible: KeyedRows, scorer: WeightedMean, n: int) -> DataFrame:
+def top_lists(
+    targets: DataFrame, candidates: DataFrame, eligible: KeyedRows, scorer: WeightedMean, n: int
+) -> DataFrame:
     """``id``, ``rank``, ``candidate_id`` and ``score`` of each target's ``n`` best candidates.
 
     Both sides are sparse vectors. Every key of ``eligible`` is a candidate, with a vector or without. Scores are

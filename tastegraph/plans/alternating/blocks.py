@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tastegraph.plans.alternating import kernel
 from tastegraph.plans.alternating.kernel import Equations
 from tastegraph.plans.parallel import side_by_side
-from tastegraph.plans.scratch import materialize
+from tastegraph.plans.scratch import materialize, scratch_folder, scratch_scope, write_and_read
 from tastegraph.plans.skew import reusable_lookup
+from tastegraph.sources.filesystem import Location
 
 SOLVED_SCHEMA = "id long, n_ratings long, factors array<double>, squared_error double, objective double"
 # The sums that a block's ratings make in one half-step. That is a million ratings at five factors.
@@ -26,6 +27,7 @@ MIN_BLOCK_RATINGS = 50_000
 # An id is busy if it alone would fill this share of a block.
 BUSY_SHARE = 0.1
 
+_BLOCKS_SCHEMA = ", ".join(["block int", *(f"{name} binary" for name in kernel.ARRAYS)])
 _MESSAGES_SCHEMA = "block int, is_summed boolean, records binary"
 
 
@@ -59,27 +61,30 @@ class RatingBlocks:
 
 @contextmanager
 def rating_blocks(ratings: DataFrame, equations: Equations, n_blocks: int | None = None) -> Iterator[RatingBlocks]:
-    """Pack a stored table of unique ratings, and keep the blocks cached for as long as the context lasts."""
+    """Pack a stored table of unique ratings. While the context lasts the blocks are cached, and stored against loss."""
     spark, n_ratings, room = ratings.sparkSession, ratings.count(), BLOCK_SUMS // equations.n_sums
     busy_cores = min(spark.sparkContext.defaultParallelism, n_ratings // MIN_BLOCK_RATINGS)
     n_blocks = n_blocks or max(2, busy_cores, math.ceil(n_ratings / room))
     sides = ("user_id", "item_id")
-    marked = _with_busy_flags(ratings, sides, n_ratings, BUSY_SHARE * room)
+    folders = {side: scratch_folder(spark, "blocks") for side in sides}
+    cached: dict[str, DataFrame] = {}
 
-    def packed(own: str, other: str) -> DataFrame:
-        entries = _entries(marked, own, other, n_blocks).repartitionById(n_blocks, "block")
-        schema = ", ".join(["block int", *(f"{name} binary" for name in kernel.ARRAYS)])
-        blocks = materialize(entries.groupBy("block").applyInArrow(lambda rows: kernel.pack(rows), schema), "blocks")
-        return blocks.repartitionById(n_blocks, "block").sortWithinPartitions("block").persist()
+    def lay_out(marked: DataFrame, own: str, other: str) -> None:
+        entries = _entries(marked, own, other, n_blocks).repartitionById(n_blocks, "block").groupBy("block")
+        blocks = write_and_read(entries.applyInArrow(lambda rows: kernel.pack(rows), _BLOCKS_SCHEMA), folders[own])
+        cached[own] = blocks.repartitionById(n_blocks, "block").sortWithinPartitions("block").persist()
+        # Only once a cache is filled does the planner know how it is partitioned.
+        cached[own].count()
 
-    cached = {own: packed(own, other) for own, other in itertools.permutations(sides)}
     try:
-        # Only once a cache is filled does the planner know how it is partitioned.
-        side_by_side(spark, lambda blocks: blocks.count(), cached.values())
+        with scratch_scope(spark):
+            marked = _with_busy_flags(ratings, sides, n_ratings, BUSY_SHARE * room)
+            side_by_side(spark, lambda both: lay_out(marked, *both), itertools.permutations(sides))
         yield RatingBlocks(cached, n_blocks, equations)
     finally:
-        for blocks in cached.values():
+        for side, blocks in cached.items():
             blocks.unpersist()
+            Location(spark, folders[side]).remove()
 
 
 def _with_busy_flags(ratings: DataFrame, sides: tuple[str, str], n_ratings: int, most: float) -> DataFrame:

@@ -130,7 +130,8 @@ def _messages(block: dict[str, np.ndarray], factors: np.ndarray, equations: Equa
     if not len(ratings):
         return vectors
     is_first = np.append(True, ratings["id"][1:] != ratings["id"][:-1])
-    sums = equations.sums(is_first.cumsum() - 1, is_first.sum(), factors.T.take(ratings["row"], axis=1), ratings["value"])
+    own = factors.T.take(ratings["row"], axis=1)
+    sums = equations.sums(is_first.cumsum() - 1, is_first.sum(), own, ratings["value"])
     return pa.concat_tables([vectors, _addressed(ratings["block"][is_first], ratings["id"][is_first], sums, True)])
 
 

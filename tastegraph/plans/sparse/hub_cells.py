@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import dataclasses
 import functools
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -133,7 +132,7 @@ def _cells(points: DataFrame, n_hubs: int) -> tuple[DataFrame, Boxes]:
 
 def _unused_vias(vectors: DataFrame, n_vias: int) -> int:
     """The first of ``n_vias`` consecutive numbers that no vector has as a via."""
-    first = -(2**62) - math.floor(math.pi * 2**58)
+    first = -(2**62)
     while not to_links(vectors).where(F.col("via").between(first, first + n_vias - 1)).isEmpty():
         first += 2**40 + n_vias
     return first

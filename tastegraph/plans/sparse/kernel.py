@@ -67,7 +67,7 @@ class Correlation:
 
 @dataclass(frozen=True)
 class CorrelationPastHubs(Correlation):
-    """The same, for vectors that carry their entries at ``n_hubs`` vias as the statistics ``hub_0``, ``hub_1`` and so on.
+    """The same, for vectors that carry their entries at ``n_hubs`` vias as statistics, from ``hub_0`` on.
 
     An entry of 0 only makes two vectors meet. If they share no other entry and no hub, their cell is unwanted.
     """

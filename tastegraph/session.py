@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -15,8 +16,6 @@ SETTINGS = {
     # Fits repeat the same stages. The default cache of 100 classes would compile them again each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Over TCP, a short Python task often waits 40 ms for a delayed acknowledgement.
-    "spark.python.unix.domain.socket.enabled": "true",
     # Tiles are sent to Python in small batches, so that the JVM never buffers a whole one.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # The streams remember every key they have seen, which is more than a heap should hold.
@@ -25,6 +24,8 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Over TCP, a short Python task often waits 40 ms for an acknowledgement. Cluster paths can be too long for sockets.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(sys.platform == "linux").lower()}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -33,5 +34,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     No result depends on these settings, so any session of your own works too. Leave ``master`` out
     under ``spark-submit``.
     """
-    builder = SparkSession.builder.appName("tastegraph").config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if (master or "").partition("[")[0] == "local" else {}
+    builder = SparkSession.builder.appName("tastegraph").config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -1,8 +1,8 @@
 """Tables that are asked for the rows of a few 64-bit keys at a time.
 
 :class:`KeyedRows` answers by scanning any DataFrame. :class:`RangeFiles` is a Parquet folder whose files each hold one
-range of keys, in order, beside a list of those ranges. It opens only the files that can hold a wanted key, and Parquet's
-own statistics then skip most of each. Any other reader can still take the folder as a plain table.
+range of keys, in order, beside a list of those ranges. It opens only the files that can hold a wanted key, and
+Parquet's own statistics then skip most of each. Any other reader can still take the folder as a plain table.
 """
 
 from __future__ import annotations
@@ -41,8 +41,8 @@ class KeyedRows:
         return found.select(self.rows.columns)
 
     def rows_around(self, keys: DataFrame) -> DataFrame:
-        """The rows of these keys, and any others that it would take a shuffle to drop."""
-        return self.rows_for(keys) if fits_broadcast(keys) else self.rows
+        """The rows of these keys for a join. Others stay if they are few, or if dropping them would take a shuffle."""
+        return self.rows_for(keys) if fits_broadcast(keys) and not fits_broadcast(self.rows) else self.rows
 
     def rows_at(self, keys: Sequence[int]) -> DataFrame:
         """The rows of a few keys, by a filter that reaches the scan."""

@@ -5,11 +5,12 @@ import pytest
 
 from tastegraph import FactorModel, FactorSettings, Kind
 from tastegraph.jobs import evaluation_sql, factorization, profiling, similarity, similarity_sql
-from tastegraph.jobs.sql_parts import SPLITS, USABLE, pairs, query
+from tastegraph.jobs.sql_parts import BOTH_DELIVERIES, SPLITS, USABLE, pairs, query
+from tastegraph.operators.factorization import train_factors
 from tastegraph.plans.dense import search
 from tests.comparison import data_dir, run_sql
-from tests.factor_checks import assert_best_lists, best_user_vector, vectors_of
-from tests.samples import rows_of
+from tests.factor_checks import assert_best_lists, best_user_vector, objective, vectors_of
+from tests.samples import ratings_frame, rows_of
 
 
 def sql_rows(sql, folder):
@@ -153,6 +154,20 @@ def test_newcomers_get_their_best_vectors_and_each_iteration_lowers_the_objectiv
     assert (np.diff(objectives) < 0).all()
 
 
+def test_the_few_changed_vectors_make_the_old_model_about_as_good_as_a_fresh_one(spark):
+    folder = data_dir("sf0.01")
+    ratings = {row[:2]: row[2] for row in sql_rows(query(pairs(BOTH_DELIVERIES), "FROM pairs"), folder)}
+    model = vectors_of(factorization.als_train(spark, folder))
+    changes = factorization.als_refresh_changes(spark, folder).collect()
+    for kind, number, _, factors, change in changes:
+        old = model[kind].get(number)
+        assert change == ("added" if old is None else "recounted" if list(old) == factors else "moved")
+        model[kind][number] = np.array(factors)
+    assert sum(row.change == "moved" for row in changes) < sum(map(len, model.values())) / 3
+    fresh = vectors_of(train_factors(ratings_frame(spark, ratings)).factors)
+    assert objective(model, ratings) <= 1.02 * objective(fresh, ratings)
+
+
 def test_factor_lists_are_unseen_and_their_hits_add_up_to_the_overall_figures(spark):
     split = sql_rows(query(pairs(), SPLITS, "FROM splits"), data_dir())
     train = {(user, item) for user, item, _, name in split if name == "train"}

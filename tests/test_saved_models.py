@@ -96,7 +96,8 @@ def test_a_small_batch_shuffles_only_its_own_lists_and_profiles(spark, saved, op
 def test_a_list_for_one_id_follows_the_indexes(spark, saved, opened, monkeypatch, target, exclude_seen):
     monkeypatch.setattr(top_lists, "SPARE_FILL", 1)
     everybody = brute_force.top_lists(brute_force.scores(NICHES, Kind.USER, K, exclude_seen), target, 12)
-    lists = load_model(spark, str(saved / "users")).recommend(target, 12, frame(spark, [(155, 155)], PAIRS), exclude_seen)
+    model = load_model(spark, str(saved / "users"))
+    lists = model.recommend(target, 12, frame(spark, [(155, 155)], PAIRS), exclude_seen)
     assert rows_of(lists) == [row for row in everybody if row[0] == 155]
     assert max(opened().values()) <= 3
 

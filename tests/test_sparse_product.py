@@ -13,7 +13,7 @@ from tastegraph.plans import skew
 from tastegraph.plans.sparse import hub, hub_cells, product, tiles
 from tastegraph.plans.sparse.vectors import from_entries, to_links
 from tests import brute_force
-from tests.samples import HIT_ITEM, odd_ratings, ratings_frame, rows_of, transposed
+from tests.samples import HIT_ITEM, frame, odd_ratings, ratings_frame, rows_of, transposed
 
 
 @pytest.fixture
@@ -188,6 +188,29 @@ def test_blocks_that_share_their_via_lists_are_joined_as_far_as_they_fit(spark,
     assert tiles.plan_by_load(*operands).n_blocks >= 5 * tiling.n_blocks
 
 
+def test_lists_of_one_niche_share_a_tile_and_draw_far_fewer_profiles_to_it(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
+    monkeypatch.setattr(tiles, "TILE_ENTRIES", 8_000)
+    draw = random.Random(0)
+    items = draw.sample(range(4_000), 4_000)
+    niches, hits = [items[start : start + 50] for start in range(0, 4_000, 50)], range(4_000, 4_008)
+    lists = [(item, draw.sample(niche, 25) + draw.sample(hits, 2), 27 * [1.0]) for niche in niches for item in niche]
+    ratings = {(draw.randrange(9_999), item): 3.0 for item in 3 * items + 300 * list(hits)}
+    profiles = from_entries(Kind.USER.orient(ratings_frame(spark, ratings)), "rating")
+    operands = [profiles, frame(spark, lists, "id long, vias array<long>, values array<double>")]
+    operands += map(tiles.count_vias, list(operands))
+
+    def shipped_profile_entries():
+        records = tiles.gather_tiles(tiles.plan_by_load(*operands), *operands).withColumn("n", F.size("value"))
+        loads = records.groupBy("tile").agg(F.sum("n"), F.expr("sum(n) FILTER (WHERE is_row)")).collect()
+        assert max(load for _, load, _ in loads) <= tiles.TILE_ENTRIES
+        return sum(of_profiles for *_, of_profiles in loads)
+
+    by_niche = shipped_profile_entries()
+    monkeypatch.setattr(tiles, "niches_of", lambda vectors: vectors.select("id", F.lit(0).alias("niche")))
+    assert by_niche < shipped_profile_entries() / 2
+
+
 @pytest.mark.parametrize("exclude_seen", [False, True])
 @pytest.mark.parametrize("past_a_hub", [False, True])
 def test_on_large_data_neighbor_lists_are_shipped_only_once(spark, request, monkeypatch, exclude_seen, past_a_hub):
