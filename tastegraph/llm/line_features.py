@@ -20,6 +20,8 @@ NOTICE_WORDS = 20
 PRIOR_WEIGHTS = {
     "bias": 0.0,
     "log_words": 0.7,
+    "share_of_text": 0.0,
+    "at_edge_of_text": 0.0,
     "ends_sentence": 1.0,
     "is_notice": -6.0,
     "symbols_per_word": -16.0,
@@ -68,9 +70,12 @@ class Lines:
         n_words, n_chars = np.maximum(1, self.words.counts), np.maximum(1, self.word_chars)
         last_words = self.words.values.take(pa.array(np.cumsum(self.words.counts) - 1, mask=~self.has_words))
         short_lines = pc.if_else(n_words <= NOTICE_WORDS, self.lines, "")
+        place = np.cumsum(self.n_lines)[self.text_of_line] - np.arange(len(n_words))
         columns = {
             "bias": np.ones(len(n_words)),
             "log_words": np.log(np.minimum(n_words, 100)),
+            "share_of_text": np.sqrt(n_chars / np.maximum(1, self.per_text(self.word_chars))[self.text_of_line]),
+            "at_edge_of_text": (place == 1) != (place == self.n_lines[self.text_of_line]),
             "ends_sentence": pc.match_substring_regex(last_words, SENTENCE_END).fill_null(False),
             "is_notice": pc.match_substring_regex(short_lines, NOTICE, ignore_case=True),
             "symbols_per_word": np.minimum(1, self.n_symbols / n_words),
