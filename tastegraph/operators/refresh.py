@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from tastegraph.operators.factor_model import FactorModel
 from tastegraph.operators.kinds import Kind
 from tastegraph.operators.least_squares import FactorSettings, solve_side, starting_factors
-from tastegraph.plans.scratch import materialize
+from tastegraph.plans.scratch import materialize, stored
 from tastegraph.plans.skew import lookup
 
 TOLERANCE = 0.01
 # The ripples are left alone once a half-step gains less than this share of the objective of the vectors that it solves.
-SETTLED = 0.002
+SETTLED = 0.005
 
 # Gives all unique ratings of the ids in a table with the single column ``user_id`` or ``item_id``.
 RatingsOf = Callable[[DataFrame], DataFrame]
@@ -58,7 +58,8 @@ def changed_vectors(
 ) -> DataFrame:
     """The rows of a model's ``factors`` that are new or different after the usable ratings in ``arrived``."""
     sides = {kind: _Side(kind, ratings_of, vectors_of, settings) for kind in Kind}
-    woken = {kind: materialize(kind.ids_in(arrived), "woken") for kind in Kind}
+    arrived = stored(arrived, "arrived")
+    woken = {kind: kind.ids_in(arrived) for kind in Kind}
     sides[Kind.USER].start(woken[Kind.USER], sides[Kind.ITEM])
 
     n_calm = 0
@@ -107,8 +108,10 @@ class _Side:
 
     def current(self, ids: DataFrame) -> DataFrame:
         """``id``, ``n_ratings`` and ``factors`` of those ``ids`` that have a vector."""
-        original = _as_layer(self._vectors_of(self.kind, ids), -1)
-        return _newest([original, *(layer.join(ids, "id", "left_semi") for layer in self._layers)])
+        layers = [_as_layer(self._vectors_of(self.kind, ids), -1)]
+        if self._layers:
+            layers.append(functools.reduce(DataFrame.union, self._layers).join(ids, "id", "left_semi"))
+        return _newest(layers)
 
     def beside(self, ratings: DataFrame) -> DataFrame:
         """Stored ``ratings`` with the ``factors`` of this side. Those without a vector here are left out."""
