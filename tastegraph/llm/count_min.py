@@ -11,13 +11,13 @@ ranges. A task thus receives about as many counters as one slice has, in packs t
 
 from __future__ import annotations
 
-import functools
+import itertools
 import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,22 +36,30 @@ class CountMin:
     depth: int
     n_slices: int
 
-    def fill(self, node: int, hashes: np.ndarray) -> pa.Table:
-        """The packs of the sketch of some 64-bit hashes. A slice may be filled in several calls."""
-        counters = np.concatenate([self._counters(hashes, row) for row in range(self.depth)])
-        return _packs(node, _saturated(counters), self._spans()[0])
+    def fill(self, node: int, hashes: Sequence[np.ndarray]) -> pa.Table:
+        """The packs of the sketch of some arrays of 64-bit hashes. A slice may be filled in several calls."""
+        counters, span = np.empty(sum(map(len, hashes)), np.int64), self._spans()[0]
+
+        def packs_of(row: int) -> Iterator[tuple[int, int, np.ndarray]]:
+            return _cut(node, _sorted_into(counters, (self._counters(part, row) for part in hashes)), span)
+
+        return _table(itertools.chain.from_iterable(map(packs_of, range(self.depth))))
 
     def merge(self, packs: DataFrame) -> DataFrame:
         """Add up all sketches. Returns, as packs, each node's counters that are two or more in the sum."""
         return _full_counters(packs, self.n_slices, self._spans(), self._fan())
 
-    def may_repeat(self, hashes: np.ndarray, merged: pa.Table) -> np.ndarray:
-        """The places of a slice's hashes whose lowest counter is two or more, given its packs of :meth:`merge`."""
-        full, places = _unpacked(merged), np.arange(len(hashes))
-        for row in range(self.depth):
-            in_row = pa.array(full[full // self.width == row])
-            places = places[pc.is_in(self._counters(hashes[places], row), in_row).to_numpy(zero_copy_only=False)]
-        return places
+    def prefilter(self, merged: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
+        """From a slice's packs of :meth:`merge`: what gives the places of its hashes whose lowest counter is two."""
+        full = _all_of(merged)
+
+        def may_repeat(hashes: np.ndarray) -> np.ndarray:
+            places = np.arange(len(hashes))
+            for row in range(self.depth):
+                places = places[_is_among(self._counters(hashes[places], row), full)]
+            return places
+
+        return may_repeat
 
     def _counters(self, hashes: np.ndarray, row: int) -> np.ndarray:
         # The finaliser of SplitMix64, from another start for each row.
@@ -76,58 +84,68 @@ class CountMin:
 
 def _full_counters(packs: DataFrame, n_nodes: int, spans: list[int], fan: int) -> DataFrame:
     if len(spans) == 1:
-        return packs.groupBy("range").applyInArrow(lambda ours: _answers(ours, _twice(_unpacked(ours))), PACKS)
+        return packs.groupBy("range").applyInArrow(lambda ours: _answers(ours, _twice(_all_of(ours))), PACKS)
 
     def add_up(ours):
-        return _packs(ours["parent"][0].as_py(), _saturated(_unpacked(ours)), spans[1])
+        return _table(_cut(ours["parent"][0].as_py(), _all_of(ours), spans[1]))
 
     n_parents = math.ceil(n_nodes / fan)
     packs = materialize(packs.withColumn("parent", F.pmod(F.xxhash64("node"), F.lit(n_parents))), "sketches")
     above = _full_counters(packs.groupBy("parent", "range").applyInArrow(add_up, PACKS), n_parents, spans[1:], fan)
     above = materialize(above.selectExpr("node AS parent", f"range div {fan} AS range", "size", "counters"), "sums")
     both = packs.groupBy("parent", "range").cogroup(above.groupBy("parent", "range"))
-    return both.applyInArrow(lambda ours, full: _answers(ours, np.sort(_unpacked(full))), PACKS)
+    return both.applyInArrow(lambda ours, full: _answers(ours, _all_of(full)), PACKS)
 
 
-def _saturated(counters: np.ndarray) -> np.ndarray:
-    """Counter numbers in order, each at most twice."""
-    counters = np.sort(counters)
-    return np.append(counters[:2], counters[2:][counters[2:] != counters[:-2]])
+def _sorted_into(counters: np.ndarray, parts: Iterable[np.ndarray]) -> np.ndarray:
+    """All that is large in a task happens within this one array, as fresh memory is dearer than the arithmetic."""
+    start = 0
+    for part in parts:
+        counters[start : start + len(part)] = part
+        start += len(part)
+    counters.sort()
+    return counters
+
+
+def _all_of(packs: pa.Table) -> np.ndarray:
+    return _sorted_into(np.empty(packs["size"].to_numpy().sum(), np.int64), _unpacked(packs))
 
 
 def _twice(counters: np.ndarray) -> np.ndarray:
-    """The counter numbers that occur more than once, in order."""
-    counters = _saturated(counters)
     return counters[1:][counters[1:] == counters[:-1]]
 
 
+def _is_among(counters: np.ndarray, full: np.ndarray) -> np.ndarray:
+    return full.take(full.searchsorted(counters), mode="clip") == counters if len(full) else counters < 0
+
+
 def _answers(packs: pa.Table, full: np.ndarray) -> pa.Table:
     """The packs with only their counters that are in ``full``."""
-    counters = _unpacked(packs)
-    is_full = pc.is_in(counters, pa.array(full)).to_numpy(zero_copy_only=False)
-    ends = np.flatnonzero(is_full).searchsorted(np.cumsum(packs["size"].to_numpy()))
-    return _table(packs["node"].to_numpy(), packs["range"].to_numpy(), counters[is_full], ends)
-
-
-def _packs(node: int, counters: np.ndarray, span: int) -> pa.Table:
-    ranges = np.arange(counters[0] // span, counters[-1] // span + 1) if len(counters) else np.arange(0)
-    return _table(np.full(len(ranges), node), ranges, counters, counters.searchsorted((ranges + 1) * span))
-
-
-def _table(nodes: np.ndarray, ranges: np.ndarray, counters: np.ndarray, ends: np.ndarray) -> pa.Table:
-    """One pack for each run of ``counters``. It holds their gaps, with the bytes of equal rank together."""
-    codec, sizes = pa.Codec("zstd"), np.diff(ends, prepend=0)
-    used = np.flatnonzero(sizes)
-    gaps = (np.diff(counters[ends[i] - sizes[i] : ends[i]], prepend=0) for i in used)
-    packed = [codec.compress(run.view(np.uint8).reshape(-1, 8).T.copy(), asbytes=True) for run in gaps]
-    columns = [nodes[used], ranges[used], sizes[used], pa.array(packed, pa.binary())]
-    return pa.table(columns, ["node", "range", "size", "counters"])
-
-
-def _unpacked(packs: pa.Table) -> np.ndarray:
-    decompress = functools.partial(pa.Codec("zstd").decompress, asbytes=True)
-    runs = [
-        np.frombuffer(decompress(pack, 8 * size), np.uint8).reshape(8, size).T.copy().view(np.int64).cumsum()
-        for size, pack in zip(packs["size"].to_pylist(), packs["counters"].to_pylist(), strict=True)
-    ]
-    return np.concatenate([np.arange(0), *runs])
+    kept = (counters[_is_among(counters, full)] for counters in _unpacked(packs))
+    return _table(zip(packs["node"].to_pylist(), packs["range"].to_pylist(), kept, strict=True))
+
+
+def _cut(node: int, counters: np.ndarray, span: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Sorted counter numbers by their range, each at most twice."""
+    while len(counters):
+        number = counters[0] // span
+        own, counters = np.split(counters, [counters.searchsorted((number + 1) * span)])
+        yield node, number, np.append(own[:2], own[2:][own[2:] != own[:-2]])
+
+
+def _table(packs: Iterable[tuple[int, int, np.ndarray]]) -> pa.Table:
+    """A pack holds the gaps between its counters, with the bytes of equal rank together."""
+    codec, rows = pa.Codec("zstd"), []
+    for node, number, counters in packs:
+        if len(counters):
+            gaps = np.diff(counters, prepend=0).view(np.uint8).reshape(-1, 8).T.copy()
+            rows.append((node, number, len(counters), codec.compress(gaps, asbytes=True)))
+    fields = {"node": pa.int64(), "range": pa.int64(), "size": pa.int64(), "counters": pa.binary()}
+    return pa.Table.from_struct_array(pa.array(rows, pa.struct(fields)))
+
+
+def _unpacked(packs: pa.Table) -> Iterator[np.ndarray]:
+    codec = pa.Codec("zstd")
+    for size, pack in zip(packs["size"].to_pylist(), packs["counters"], strict=True):
+        gaps = np.frombuffer(codec.decompress(pack.as_buffer(), 8 * size, asbytes=True), np.uint8)
+        yield gaps.reshape(8, size).T.copy().view(np.int64).cumsum()

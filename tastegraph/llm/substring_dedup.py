@@ -32,8 +32,8 @@ from tastegraph.plans.ranking import with_running_total
 from tastegraph.plans.scratch import distil, materialize
 from tastegraph.plans.skew import lookup_by
 
-# The text behind one partial sketch.
-SLICE_BYTES = 8 << 20
+# The text behind one partial sketch, and the part of it whose working arrays still fit a processor's cache.
+SLICE_BYTES, WORKING_BYTES = 8 << 20, 1 << 17
 # A passage holds at most this many windows, so that a giant repeat is spread over tasks.
 PASSAGE_WINDOWS = 4_096
 
@@ -88,15 +88,14 @@ class SubstringDedup:
         def fill(batches: Batches) -> Batches:
             for node, parts in _by_slice(batches):
                 hashes = [words.window_hashes(self.window) for _, words in _words_of(parts)]
-                yield from sketch.fill(node, np.concatenate(hashes)).to_batches()
+                yield from sketch.fill(node, hashes).to_batches()
 
         def cut_out(rows, merged):
-            parts = list(_words_of(rows.to_batches()))
-            hashes = [words.window_hashes(self.window) for _, words in parts]
-            is_suspect = np.zeros(sum(map(len, hashes)), bool)
-            is_suspect[sketch.may_repeat(np.concatenate(hashes), merged)] = True
-            flags = np.split(is_suspect, np.cumsum([len(part) for part in hashes])[:-1])
-            return pa.concat_tables(_passages(*part, own, self.window) for part, own in zip(parts, flags, strict=True))
+            may_repeat = sketch.prefilter(merged)
+            return pa.concat_tables(
+                _passages(keys, words, may_repeat(words.window_hashes(self.window)), self.window)
+                for keys, words in _words_of(rows.to_batches())
+            )
 
         merged = distil(docs.sparkSession, "sketch", lambda: sketch.merge(over_batches(texts, fill, PACKS)))
         both = texts.groupBy("node").cogroup(merged.groupBy("node"))
@@ -134,7 +133,7 @@ class SubstringDedup:
     def _digests(self, batches: Batches) -> Batches:
         """The ``digest`` of each window of some passages, and a number ``at`` that orders it among all windows."""
         for batch in batches:
-            for rows, passages in text_slices(batch["words"]):
+            for rows, passages in text_slices(batch["words"], WORKING_BYTES):
                 words = WordSpans(passages)
                 firsts, data = words.windows(self.window), words.data.tobytes()
                 ends = zip(words.starts[firsts].tolist(), words.stops[firsts + self.window - 1].tolist(), strict=True)
@@ -172,13 +171,13 @@ def _by_slice(batches: Batches) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]
 def _words_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, WordSpans]]:
     """A few texts at a time: their keys and their words."""
     for batch in batches:
-        for rows, texts in text_slices(batch["text"]):
+        for rows, texts in text_slices(batch["text"], WORKING_BYTES):
             yield batch["doc"][rows], WordSpans(texts)
 
 
-def _passages(keys: pa.Array, words: WordSpans, is_suspect: np.ndarray, length: int) -> pa.Table:
+def _passages(keys: pa.Array, words: WordSpans, suspects: np.ndarray, length: int) -> pa.Table:
     """Join consecutive suspect windows into passages."""
-    starts = words.windows(length)[is_suspect]
+    starts = words.windows(length)[suspects]
     owners, in_text = words.owners[starts], words.places(starts)
     heads = np.flatnonzero((np.diff(starts, prepend=-2) > 1) | (in_text % PASSAGE_WINDOWS == 0))
     n_windows = np.diff(heads, append=len(starts))
@@ -195,7 +194,7 @@ def _passages(keys: pa.Array, words: WordSpans, is_suspect: np.ndarray, length:
 
 
 def _remove(texts, spans):
-    return pa.concat_arrays([_without_spans(part, spans[rows]) for rows, part in text_slices(texts)])
+    return pa.concat_arrays([_without_spans(part, spans[rows]) for rows, part in text_slices(texts, WORKING_BYTES)])
 
 
 def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -85,9 +85,9 @@ def test_merged_sparse_sketches_estimate_as_one_dense_sketch_does(spark, monkeyp
     estimates = np.bincount(counters.ravel())[counters].min(axis=0)
     assert (estimates >= np.bincount(slices.ravel().astype(int))[slices]).all()
 
-    packs = pa.concat_tables(sketch.fill(node, hashes) for node, hashes in enumerate(slices))
-    assert len(packs) <= len(slices) * fan_in
+    packs = pa.concat_tables(sketch.fill(node, np.split(hashes, [30])) for node, hashes in enumerate(slices))
+    assert len(packs) < len(slices) * (fan_in + sketch.depth)
     merged = sketch.merge(spark.createDataFrame(packs)).toArrow()
     for node, hashes in enumerate(slices):
-        suspects = sketch.may_repeat(hashes, merged.filter(pc.field("node") == node))
+        suspects = sketch.prefilter(merged.filter(pc.field("node") == node))(hashes)
         assert suspects.tolist() == np.flatnonzero(estimates[node] > 1).tolist()
