@@ -31,7 +31,7 @@ def fit_stepwise(ratings: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS
     with rating_blocks(ratings, settings.equations, settings.n_blocks) as blocks:
         # The last half-step stands alone, because the model needs the side before it too.
         for n_steps in filter(None, [*[CHECKPOINT_STEPS] * n_whole, rest, 1]):
-            solved = materialize(blocks.half_steps(side.column, latest[side], n_steps), "iterations")
+            solved = blocks.half_steps(side.column, latest[side], n_steps)
             side = side.other if n_steps % 2 else side
             latest[side] = solved
     return FactorModel.from_sides(latest, settings, ratings)
@@ -95,4 +95,5 @@ class ResumableRun:
 
 
 def _first_users(ratings: DataFrame, settings: FactorSettings) -> DataFrame:
-    return Kind.USER.orient(ratings).select("id").distinct().withColumn("factors", starting_factors(settings))
+    users = materialize(Kind.USER.orient(ratings).select("id").distinct(), "users")
+    return users.withColumn("factors", starting_factors(settings))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 from collections.abc import Callable, Iterator
@@ -11,11 +12,12 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.util import PythonEvalType
 
 from tastegraph.plans.alternating import kernel
 from tastegraph.plans.alternating.kernel import Equations
 from tastegraph.plans.parallel import side_by_side
-from tastegraph.plans.scratch import materialize, scratch_folder, scratch_scope, write_and_read
+from tastegraph.plans.scratch import materialize, scratch_folder, scratch_scope, setting, write_and_read
 from tastegraph.plans.skew import reusable_lookup
 from tastegraph.sources.filesystem import Location
 
@@ -42,21 +44,35 @@ class RatingBlocks:
     def half_steps(self, side: str, vectors: DataFrame, n_steps: int) -> DataFrame:
         """From the ``id`` and ``factors`` of all of one ``side``, solve the other, and so on, ``n_steps`` times.
 
-        Returns the side that was solved last. Store it before going on, as a lost task repeats the steps before it.
+        Returns a checkpoint of the side that was solved last.
         """
         (other,) = set(self.packed) - {side}
-        sides = itertools.cycle([side, other])
-        placed = vectors.select(_block_of("id", self.n_blocks).alias("block"), "id", "factors")
-        messages = self._meet(next(sides), placed, kernel.send, _MESSAGES_SCHEMA)
-        for _ in range(n_steps - 1):
-            messages = self._meet(next(sides), messages, kernel.relay, _MESSAGES_SCHEMA)
-        return self._meet(next(sides), messages, kernel.finish, SOLVED_SCHEMA)
-
-    def _meet(self, side: str, arriving: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
+        sides = itertools.cycle([self.packed[side].groupBy("own_block"), self.packed[other].groupBy("own_block")])
+        rows, block = vectors.select(_block_of("id", self.n_blocks).alias("block"), "id", "factors"), F.col("block")
+        send, relay, finish = self._steps
+        for blocks, step in zip(sides, [send, *[relay] * (n_steps - 1), finish], strict=False):
+            arriving = rows.repartitionById(self.n_blocks, block).groupBy(block)
+            rows = DataFrame(blocks._jgd.flatMapCoGroupsInArrow(arriving._jgd, step._jc), rows.sparkSession)
+        # The layout is fixed, so adaptive execution would only plan the whole chain again after each of its stages.
+        with setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+            rows._jdf.queryExecution().executedPlan()
+        return rows.checkpoint()
+
+    @functools.cached_property
+    def _steps(self) -> list[Column]:
+        """The functions of the cogroups. ``applyInArrow`` would ship one anew for each, which a small fit feels."""
         equations = self.equations
-        arriving = arriving.repartitionById(self.n_blocks, "block")
-        both = self.packed[side].groupBy("block").cogroup(arriving.groupBy("block"))
-        return both.applyInArrow(lambda packed, arrived: work(packed, arrived, equations), schema)
+
+        def step(work: Callable[..., pa.Table], arriving: list[str], returns: str) -> Column:
+            kind = PythonEvalType.SQL_COGROUPED_MAP_ARROW_UDF
+            function = F.pandas_udf(lambda packed, arrived: work(packed, arrived, equations), returns, kind)
+            return function("own_block", *kernel.ARRAYS, "block", *arriving)
+
+        return [
+            step(kernel.send, ["id", "factors"], _MESSAGES_SCHEMA),
+            step(kernel.relay, ["is_summed", "records"], _MESSAGES_SCHEMA),
+            step(kernel.finish, ["is_summed", "records"], SOLVED_SCHEMA),
+        ]
 
 
 @contextmanager
@@ -72,7 +88,8 @@ def rating_blocks(ratings: DataFrame, equations: Equations, n_blocks: int | None
     def lay_out(marked: DataFrame, own: str, other: str) -> None:
         entries = _entries(marked, own, other, n_blocks).repartitionById(n_blocks, "block").groupBy("block")
         blocks = write_and_read(entries.applyInArrow(lambda rows: kernel.pack(rows), _BLOCKS_SCHEMA), folders[own])
-        cached[own] = blocks.repartitionById(n_blocks, "block").sortWithinPartitions("block").persist()
+        blocks = blocks.withColumnRenamed("block", "own_block").repartitionById(n_blocks, "own_block")
+        cached[own] = blocks.sortWithinPartitions("own_block").persist()
         # Only once a cache is filled does the planner know how it is partitioned.
         cached[own].count()
 

@@ -65,9 +65,9 @@ def test_the_model_does_not_depend_on_row_order_or_partitioning(spark, vectors,
 
 def test_training_keeps_its_checkpoints_in_the_shared_folder(spark, ratings):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(shared.glob("iterations-*"))
+    before = set(shared.glob("*/rdd-*"))
     train_factors(ratings, FactorSettings(iterations=8))
-    assert len(set(shared.glob("iterations-*")) - before) == 3
+    assert len(set(shared.glob("*/rdd-*")) - before) == 3
 
 
 @pytest.mark.parametrize(("n_blocks", "busy_share"), [(1, 0.1), (70, 0.1), (3, 28e-6), (3, 1e-9)])
@@ -102,8 +102,9 @@ def test_a_user_with_a_third_of_the_ratings_fills_no_block_and_only_messages_are
         for packed in laid_out.packed.values():
             assert max(len(row.ratings) for row in packed.collect()) <= 800 * kernel.ARRAYS["ratings"].itemsize
         start = materialize(Kind.USER.ids_in(ratings).withColumn("factors", starting_factors(SHORT)), "start")
+        monkeypatch.setattr(type(start), "checkpoint", lambda chain: chain)
         plan = laid_out.half_steps("user_id", start, 3)._jdf.queryExecution().executedPlan().toString()
-    assert "ENSURE_REQUIREMENTS" not in "".join(line for line in plan.splitlines() if "via_block" not in line)
+    assert "ENSURE_REQUIREMENTS" not in plan and plan.count("FlatMapCoGroupsInArrow") == 4
 
 
 def test_held_out_ratings_are_predicted_better_than_by_the_mean(ratings):
