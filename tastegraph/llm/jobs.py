@@ -75,9 +75,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of every document under a suffix tree that never saw the held-out fifth."""
     docs = read_corpus_table(spark, data_dir, "documents")
     held_out = fold_of(5).eqNullSafe(1)
-    model = SuffixTreeModel.train(docs.where(~held_out))
+    model = SuffixTreeModel.train(docs, held_out=held_out)
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
-    return model.score(docs).select(
+    return model.score().select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 
@@ -124,11 +124,18 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenized(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """``doc_id``, ``ids``, ``n_tokens`` and ``round_trip`` for every row of ``docs``."""
-    tokenizer = PieceTokenizer(docs.sparkSession, model_file or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    tokenizer = PieceTokenizer(docs.sparkSession, model_file or default_piece_model())
     round_trip = (F.xxhash64(tokenizer.decode("ids")) == F.col("checksum")).alias("round_trip")
     return tokenizer.encode(docs).select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), round_trip)
 
 
+def default_piece_model() -> str:
+    """The path of the production tokenizer."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise RuntimeError(f"Set the environment variable TOKENIZER_DIR to the folder that holds {PIECE_MODEL}")
+    return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+
+
 def fitted_quality_rules(spark: SparkSession, data_dir: str) -> QualityRules:
     """The production rules, trained on the folder's labelled documents if it has a table of labels."""
     if not has_corpus_table(spark, data_dir, "labels"):

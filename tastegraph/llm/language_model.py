@@ -14,27 +14,27 @@ Within phrases, words beyond the broadcast alphabet are equal if their 63-bit ha
 
 from __future__ import annotations
 
+import functools
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.llm.batches import Batches, lists_of, over_batches, over_texts, share, struct_of
 from tastegraph.llm.documents import doc_id, word_counts
 from tastegraph.llm.phrases import SYMBOL_BYTES, Sieve, as_bytes, as_symbols, frequent_phrases, summed_weights
-from tastegraph.llm.suffix_tree import Alphabet, SuffixTree, Tokens, word_hashes
-from tastegraph.plans.scratch import materialize
+from tastegraph.llm.suffix_tree import Alphabet, SuffixTree, word_hashes
+from tastegraph.plans.scratch import distil, materialize
 from tastegraph.plans.skew import lookup_by
 
 # Longer words are left to the joins, which bounds the alphabet in bytes too.
 MAX_SYMBOL_BYTES = 64
-# Each slice hashes the alphabet anew.
+# Each slice looks the whole alphabet up anew.
 SLICE_BYTES = 4 << 20
-STREAM = "symbols binary, hashes array<long>"
+ENCODED = "n_tokens long, n_known long, base_score double, rare array<string>, symbols binary, hashes array<long>"
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,10 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A text's tokens are its words, with A-Z in lower case, and one end token. A null or empty text is just that."""
+    """A text's tokens are its words, with A-Z in lower case, and one end token. A null or empty text is just that.
+
+    A text of any length is counted and scored whole; the task that reads it holds all its tokens.
+    """
 
     vocabulary: DataFrame
     alphabet: Alphabet
@@ -65,56 +68,67 @@ class SuffixTreeModel:
     n_tokens: int
     weights: DataFrame
     max_depth: int
+    corpus: DataFrame
 
     @classmethod
-    def train(cls, docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTreeModel:
-        """Learn from every row of ``docs``, repeats included. Without rows, all tokens are one unknown token."""
-        vocabulary = materialize(word_counts(docs), "vocabulary")
-        n_ends = docs.count()
+    def train(
+        cls, docs: DataFrame, settings: TreeSettings = TreeSettings(), held_out: Column | None = None
+    ) -> SuffixTreeModel:
+        """Learn from every row of ``docs``, repeats included, but for those whose ``doc_id`` is ``held_out``.
+
+        Without rows, all tokens are one unknown token.
+        """
+        spark, learns = docs.sparkSession, F.lit(True) if held_out is None else ~held_out
+        vocabulary = distil(spark, "vocabulary", lambda: word_counts(docs.where(learns)))
+        n_ends = docs.where(learns).count()
         n_words, n_distinct = vocabulary.agg(F.sum("n"), F.count("*")).first()
         n_tokens = (n_words or 0) + n_ends
         alphabet = _alphabet(vocabulary, n_ends, math.floor(1 / settings.min_share))
         tree = SuffixTree(alphabet.counts, n_tokens + 0.5 * (n_distinct + bool(n_ends) + 1))
+        corpus = _encoded(docs, alphabet, tree)
+
+        def listed_below(above: DataFrame, depth: int) -> DataFrame:
+            sieve, common = Sieve.of(above, above.count()), F.col("n") >= settings.min_share * n_tokens
+            counts = frequent_phrases(corpus.where(learns), n_tokens, sieve, depth + 1, settings.min_count)
+            counts = counts.select("phrase", "n", (F.col("in_alphabet") & common).alias("in_tree"))
+            return _with_inherited(distil(spark, "phrases", lambda: counts), above, depth)
 
-        streams = materialize(_symbol_streams(docs, alphabet), "symbols")
-        common = F.col("in_alphabet") & (F.col("n") >= settings.min_share * n_tokens)
         level = materialize(_root_level(vocabulary, alphabet, tree, settings.min_count), "level")
         weights = level.select("phrase", F.lit(0.0).alias("weight")).limit(0)
         for depth in range(1, settings.max_depth + 1):
-            counts = frequent_phrases(streams, n_tokens, Sieve.of(level, level.count()), depth + 1, settings.min_count)
-            counts = materialize(counts.select("phrase", "n", common.alias("in_tree")), "phrases")
-            if counts.isEmpty():
+            listed = distil(spark, "listed", functools.partial(listed_below, level, depth))
+            if listed.isEmpty():
                 break
-            level, contexts = _next_level(counts, level, depth, settings)
+            level, contexts = _next_level(listed, level, depth, settings)
             tree = tree.grown(*_tree_part(level, "probability", depth + 1), *_tree_part(contexts, "backoff", depth))
             for table in (level, contexts):
                 weights = weights.union(table.where("NOT in_tree AND weight IS NOT NULL").select("phrase", "weight"))
-        return cls(vocabulary, alphabet, tree, n_tokens, weights, settings.max_depth)
+        return cls(vocabulary, alphabet, tree, n_tokens, weights, settings.max_depth, corpus)
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame | None = None) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, and its log10 probability at the root and in the tree.
 
         ``base_score`` gives a token ``(c + 0.5) / (N + 0.5 * (V + 1))``, for its count ``c`` among ``N`` training
-        tokens of ``V`` kinds. ``score`` uses the contexts, of which the start of a text is one.
+        tokens of ``V`` kinds. ``score`` uses the contexts, of which the start of a text is one. Without ``docs``, the
+        rows are those that :meth:`train` was given, held out or not, whose texts needn't be read again.
         """
-        shared = share(docs.sparkSession, (self.alphabet, self.tree))
-        returns = f"n_tokens long, n_known long, base_score double, gain double, rare array<string>, {STREAM}"
-        in_tree = over_texts(lambda texts: _score_slice(texts, *shared.value), returns, "text", SLICE_BYTES)
-        rows = docs.select(doc_id(), in_tree.alias("part")).select("doc_id", "part.*")
-        rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "scored")
-
-        # So far every rare word counts as unknown.
-        known = lookup_by(rows.select("row", F.explode("rare").alias("word")), self.vocabulary, ["word"])
-        known = known.groupBy("row").agg(F.count("*").alias("n"), _exact_sum(F.log10(2 * F.col("n") + 1)).alias("lift"))
-        n_tokens = rows.agg(F.sum("n_tokens")).first()[0] or 0
-        beyond_tree = summed_weights(rows, n_tokens, self.weights, self.tree, self.max_depth + 1)
-        rows = rows.join(known, "row", "left").join(beyond_tree, "row", "left").fillna(0, ["n", "lift", "weight"])
+        rows = self.corpus if docs is None else _encoded(docs, self.alphabet, self.tree)
+
+        def rare_words() -> DataFrame:
+            """So far every one of them counts as unknown."""
+            found = lookup_by(rows.select("row", F.explode("rare").alias("word")), self.vocabulary, ["word"])
+            lift = _exact_sum(F.log10(2 * F.col("n") + 1)).alias("lift")
+            return found.groupBy("row").agg(F.count("*").alias("n"), lift)
+
+        known, n_tokens = distil(rows.sparkSession, "known", rare_words), rows.agg(F.sum("n_tokens")).first()[0] or 0
+        weighed = summed_weights(rows, n_tokens, self.weights, self.tree, self.max_depth + 1)
+        rows = rows.join(known, "row", "left").join(weighed, "row").fillna(0, ["n", "lift"])
         return rows.selectExpr(
             "doc_id",
             "n_tokens",
             "n_known + n AS n_known",
             "base_score + lift AS base_score",
-            "base_score + lift + gain + weight AS score",
+            "base_score + lift + weight AS score",
         )
 
 
@@ -137,19 +151,12 @@ def _alphabet(vocabulary: DataFrame, n_ends: int, most_words: int) -> Alphabet:
     return Alphabet(head["word"].combine_chunks().cast(pa.string()), np.append(n_ends, head["n"].to_numpy()))
 
 
-def _symbol_streams(docs: DataFrame, alphabet: Alphabet) -> DataFrame:
-    """Each text as packed symbols, so that the passes over them needn't split words again."""
-    shared = share(docs.sparkSession, alphabet)
-    encoded = over_texts(lambda texts: struct_of(**_stream(shared.value.encode(texts))), STREAM, "text", SLICE_BYTES)
-    return docs.select(encoded.alias("stream")).select("stream.*")
-
-
-def _stream(tokens: Tokens) -> dict[str, pa.Array]:
-    symbols, starts = tokens.symbols[1:], np.cumsum(tokens.lengths) - tokens.lengths
-    return {
-        "symbols": pa.array([text.tobytes() for text in np.split(symbols, starts[1:])]),
-        "hashes": lists_of(word_hashes(tokens.rare_words), np.add.reduceat(symbols < 0, starts)),
-    }
+def _encoded(docs: DataFrame, alphabet: Alphabet, tree: SuffixTree) -> DataFrame:
+    """Each text as packed symbols and with its score at the root, so that no later pass splits words again."""
+    shared = share(docs.sparkSession, (alphabet, replace(tree, levels=())))
+    parts = over_texts(lambda texts: _encode_slice(texts, *shared.value), ENCODED, "text", SLICE_BYTES)
+    rows = docs.select(doc_id(), parts.alias("parts")).select("doc_id", "parts.*")
+    return materialize(rows.withColumn("row", F.monotonically_increasing_id()), "symbols")
 
 
 def _root_level(vocabulary: DataFrame, alphabet: Alphabet, tree: SuffixTree, min_count: int) -> DataFrame:
@@ -168,17 +175,20 @@ def _root_level(vocabulary: DataFrame, alphabet: Alphabet, tree: SuffixTree, min
     return tokens.where(F.col("n") >= min_count).withColumn("probability", (F.col("n") + 0.5) / tree.root_mass)
 
 
-def _next_level(counts: DataFrame, above: DataFrame, depth: int, settings: TreeSettings) -> tuple[DataFrame, DataFrame]:
-    """The phrases of ``counts`` with their ``probability``, and the retained contexts with their ``backoff``.
+def _with_inherited(counts: DataFrame, above: DataFrame, depth: int) -> DataFrame:
+    """Add the probability that each phrase's last token has ``inherited`` from its shorter context."""
+    suffix = F.substring("phrase", 1 + SYMBOL_BYTES, depth * SYMBOL_BYTES)
+    suffixes = above.selectExpr("phrase AS suffix", "probability AS inherited")
+    return lookup_by(counts.withColumn("suffix", suffix), suffixes, ["suffix"]).drop("suffix")
+
+
+def _next_level(listed: DataFrame, above: DataFrame, depth: int, settings: TreeSettings) -> tuple[DataFrame, DataFrame]:
+    """The ``listed`` phrases with their ``probability``, and the retained contexts with their ``backoff``.
 
     Both have a ``weight`` in log10. It is null for a phrase whose context predicts just as its suffix does.
     """
-    context = F.substring("phrase", 1, depth * SYMBOL_BYTES)
-    suffix = F.substring("phrase", 1 + SYMBOL_BYTES, depth * SYMBOL_BYTES)
-    suffixes = above.selectExpr("phrase AS suffix", "probability AS inherited")
-    listed = materialize(lookup_by(counts.withColumn("suffix", suffix), suffixes, ["suffix"]).drop("suffix"), "listed")
-    listed = listed.withColumn("context", context)
-    retained = materialize(_retained_contexts(listed, above, settings), "contexts")
+    listed = listed.withColumn("context", F.substring("phrase", 1, depth * SYMBOL_BYTES))
+    retained = distil(listed.sparkSession, "contexts", lambda: _retained_contexts(listed, above, settings))
 
     own = (F.col("n") - settings.discount) / F.col("total")
     level = lookup_by(listed, retained.drop("in_tree"), ["context"], "left").select(
@@ -189,7 +199,7 @@ def _next_level(counts: DataFrame, above: DataFrame, depth: int, settings: TreeS
         F.log10(own / (F.col("backoff") * F.col("inherited"))).alias("weight"),
     )
     contexts = retained.selectExpr("context AS phrase", "in_tree", "backoff", "log10(backoff) AS weight")
-    return materialize(level, "level"), contexts
+    return distil(listed.sparkSession, "level", lambda: level), contexts
 
 
 def _retained_contexts(listed: DataFrame, above: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -215,19 +225,15 @@ def _tree_part(table: DataFrame, value: str, length: int) -> tuple[np.ndarray, n
     return as_symbols(part["phrase"].combine_chunks(), length), part[value].to_numpy()
 
 
-def _score_slice(texts: pa.Array, alphabet: Alphabet, tree: SuffixTree) -> pa.Array:
+def _encode_slice(texts: pa.Array, alphabet: Alphabet, root: SuffixTree) -> pa.Array:
     tokens = alphabet.encode(texts)
-    at_root, in_state = tree.probabilities(tokens.symbols)
-    starts = np.cumsum(tokens.lengths) - tokens.lengths
-
-    def per_text(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, starts)
-
+    symbols, starts = tokens.symbols[1:], np.cumsum(tokens.lengths) - tokens.lengths
+    counts, n_rare = root.counts_of(symbols), np.add.reduceat(symbols < 0, starts)
     return struct_of(
         n_tokens=tokens.lengths,
-        n_known=per_text(tree.counts_of(tokens.symbols[1:]) > 0),
-        base_score=per_text(np.log10(at_root)),
-        gain=per_text(np.log10(in_state / at_root)),
-        rare=lists_of(tokens.rare_words, per_text(tokens.symbols[1:] < 0)),
-        **_stream(tokens),
+        n_known=np.add.reduceat(counts > 0, starts),
+        base_score=np.add.reduceat(np.log10((counts + 0.5) / root.root_mass), starts),
+        rare=lists_of(tokens.rare_words, n_rare),
+        symbols=pa.array([text.tobytes() for text in np.split(symbols, starts[1:])]),
+        hashes=lists_of(word_hashes(tokens.rare_words), n_rare),
     )

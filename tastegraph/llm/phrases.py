@@ -2,7 +2,8 @@
 
 In a table, a ``phrase`` is its 64-bit symbols as bytes. Texts come as the 32-bit ``symbols`` of their tokens, and the
 ``hashes`` that stand in for the absent ones. Phrases travel in compressed packs, one per slice of texts and hash
-bucket, and the number of buckets grows with the input.
+bucket, and the number of buckets grows with the input. Beyond ``FAN_OUT`` buckets they travel in relays: a pack first
+goes to a range of buckets, where it is joined with others and cut again, so that packs stay long at any input size.
 """
 
 from __future__ import annotations
@@ -19,13 +20,18 @@ from pyspark.sql import functions as F
 
 from tastegraph.llm.batches import Batches, bounded_runs, over_batches, share
 from tastegraph.llm.suffix_tree import ABSENT, END, SuffixTree
+from tastegraph.plans.scratch import materialize
+from tastegraph.plans.skew import lookup_by
 
 SYMBOL_BYTES = 8
 SLICE_TOKENS = BUCKET_PHRASES = 400_000
+FAN_OUT, SAMPLES_PER_BUCKET = 1_024, 4_000
 SIEVE_BITS_PER_PHRASE, MAX_SIEVE_BITS = 32, 1 << 27
 # Sums of multiples of this are exact up to half a million, and so don't depend on the order of their terms.
 WEIGHT_STEP = 2.0**-34
 PACKS = "length long, bucket long, size long, pack binary"
+# The length given to a text's weight in the broadcast tree, which travels with the phrases and answers itself.
+IN_TREE = 0
 
 
 @dataclass(frozen=True)
@@ -67,7 +73,7 @@ def frequent_phrases(texts: DataFrame, n_tokens: int, shorter: Sieve, length: in
             phrases, whole = _windows(tokens, length)
             possible = whole & shared.value.passes(phrases[:, :-1]) & shared.value.passes(phrases[:, 1:])
             distinct, counts = as_bytes(phrases[possible]).value_counts().flatten()
-            yield from _packs(as_symbols(distinct, length), counts.to_numpy(), n_buckets)
+            yield from _packs(as_symbols(distinct, length), counts.to_numpy(), length, n_buckets)
 
     def add_up(packs):
         phrases, counts = _totals(*_unpacked(packs, length))
@@ -76,46 +82,69 @@ def frequent_phrases(texts: DataFrame, n_tokens: int, shorter: Sieve, length: in
         columns = [kept.cast(pa.binary()), counts[counts >= min_count], in_alphabet]
         return pa.table(columns, ["phrase", "n", "in_alphabet"])
 
-    buckets = over_batches(texts, deal, PACKS).groupBy("bucket")
+    buckets = _relayed(over_batches(texts.select("symbols", "hashes"), deal, PACKS), n_buckets).groupBy("bucket")
     return buckets.applyInArrow(add_up, "phrase binary, n long, in_alphabet boolean")
 
 
 def summed_weights(texts: DataFrame, n_tokens: int, weights: DataFrame, tree: SuffixTree, longest: int) -> DataFrame:
-    """Per ``row`` of ``texts`` that has a ``phrase`` of ``weights``: the ``weight`` of all their occurrences.
+    """Per ``row`` of ``texts``: its ``weight`` in ``tree``, plus that of each ``phrase`` of ``weights`` in it.
 
-    A phrase may have several weights. Phrases that ``tree`` holds are not looked up, so that they crowd no bucket.
+    A phrase may have several weights. Phrases that ``tree`` holds are not looked up. One that it lacks may still be
+    common in these texts; its bucket shows in a sample, and is answered in several shares.
     """
     n_weights = weights.count()
     shared = share(texts.sparkSession, (Sieve.of(weights, n_weights), tree))
-    n_buckets = _bucket_count(texts, n_tokens + n_weights)
+    texts, n_buckets = texts.select("row", "symbols", "hashes"), _bucket_count(texts, n_tokens + n_weights)
 
-    def ask(batches: Batches) -> Batches:
+    def questions(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
         sieve, frequent = shared.value
         for part, tokens in _slices(batches):
-            rows = np.repeat(part["row"].to_numpy(), pc.binary_length(part["symbols"]).to_numpy() // 4)
-            covered = frequent.longest_phrases(np.append(END, np.maximum(tokens, ABSENT)))
+            sizes = pc.binary_length(part["symbols"]).to_numpy() // 4
+            at_root, in_state, covered = frequent.probabilities(np.append(END, np.maximum(tokens, ABSENT)))
+            gains = np.add.reduceat(np.log10(in_state / at_root), np.cumsum(sizes) - sizes)
+            yield part["row"].to_numpy()[:, None], _steps(gains), IN_TREE
+            rows = np.repeat(part["row"].to_numpy(), sizes)
             for length in range(1, longest + 1):
                 phrases, whole = _windows(tokens, length)
                 wanted = whole & (covered < length) & sieve.passes(phrases)
-                yield from _packs(phrases[wanted], rows[wanted], n_buckets)
+                yield phrases[wanted], rows[wanted], length
+
+    def count(batches: Batches) -> Batches:
+        for phrases, _, length in questions(batches):
+            buckets, sizes = np.unique_counts(_buckets_of(phrases, n_buckets))
+            yield pa.record_batch({"length": np.full(len(sizes), length), "bucket": buckets, "size": sizes})
+
+    def ask(batches: Batches) -> Batches:
+        for question in questions(batches):
+            yield from _packs(*question, n_buckets)
 
     def offer(batches: Batches) -> Batches:
         for part, phrases in _by_length(batches):
-            yield from _packs(phrases, np.rint(part["weight"].to_numpy() / WEIGHT_STEP).astype(np.int64), n_buckets)
+            yield from _packs(phrases, _steps(part["weight"].to_numpy()), phrases.shape[1], n_buckets)
 
     def answer(asked, offered):
-        if not len(asked) or not len(offered):
-            return pa.table({"row": np.empty(0, np.int64), "weight": np.empty(0)})
-        length = asked["length"][0].as_py()
-        wanted, rows = _unpacked(asked, length)
-        listed, steps = _totals(*_unpacked(offered, length))
-        places = pc.index_in(as_bytes(wanted), value_set=listed).fill_null(ABSENT).to_numpy()
-        rows, owners = np.unique(rows[places >= 0], return_inverse=True)
-        return pa.table({"row": rows, "weight": np.bincount(owners, steps[places[places >= 0]]) * WEIGHT_STEP})
-
-    asked = over_batches(texts.select("row", "symbols", "hashes"), ask, PACKS).groupBy("length", "bucket")
-    offered = over_batches(weights, offer, PACKS).groupBy("length", "bucket")
-    answers = asked.cogroup(offered).applyInArrow(answer, "row long, weight double")
+        rows = steps = np.empty(0, np.int64)
+        length = asked["length"][0].as_py() if len(asked) else None
+        if length == IN_TREE:
+            rows, steps = _unpacked(asked, length)
+        elif len(asked) and len(offered):
+            wanted, rows = _unpacked(asked, length)
+            listed, steps = _totals(*_unpacked(offered, length))
+            places = pc.index_in(as_bytes(wanted), value_set=listed).fill_null(ABSENT).to_numpy()
+            rows, steps = rows[places >= 0], steps[places[places >= 0]]
+        rows, owners = np.unique_inverse(rows.ravel())
+        return pa.table({"row": rows, "weight": np.bincount(owners, steps) * WEIGHT_STEP})
+
+    fraction, keys = min(1.0, SAMPLES_PER_BUCKET / BUCKET_PHRASES), ["length", "bucket"]
+    sizes = over_batches(texts.sample(fraction, seed=0), count, "length long, bucket long, size long").groupBy(keys)
+    n_shares = F.floor(F.sum("size") / (fraction * BUCKET_PHRASES)).alias("n_shares")
+    crowded = materialize(sizes.agg(n_shares).where("n_shares > 1"), "crowded")
+    asked, offered = (_relayed(over_batches(*side, PACKS), n_buckets) for side in [(texts, ask), (weights, offer)])
+    if not crowded.isEmpty():
+        asked, offered = (lookup_by(side, crowded, keys, "left").fillna(1, "n_shares") for side in (asked, offered))
+        asked = asked.withColumn("share", F.pmod(F.xxhash64("pack"), "n_shares"))
+        offered, keys = offered.withColumn("share", F.expr("explode(sequence(0L, n_shares - 1))")), [*keys, "share"]
+    answers = asked.groupBy(keys).cogroup(offered.groupBy(keys)).applyInArrow(answer, "row long, weight double")
     return answers.groupBy("row").agg(F.sum("weight").alias("weight"))
 
 
@@ -182,21 +211,56 @@ def _bits(phrases: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
     return (digests >> 6) % n_cells, 1 << (digests & 63)
 
 
-def _packs(phrases: np.ndarray, values: np.ndarray, n_buckets: int) -> Batches:
+def _steps(weights: np.ndarray) -> np.ndarray:
+    return np.rint(weights / WEIGHT_STEP).astype(np.int64)
+
+
+def _buckets_of(phrases: np.ndarray, n_buckets: int) -> np.ndarray:
+    return (_digests(phrases) >> 24) % n_buckets
+
+
+def _spans(n_buckets: int) -> list[int]:
+    """How many buckets a pack is for, on each leg of its way."""
+    spans = [1]
+    while spans[0] * FAN_OUT < n_buckets:
+        spans.insert(0, spans[0] * FAN_OUT)
+    return spans
+
+
+def _relayed(packs: DataFrame, n_buckets: int, leg: int = 0) -> DataFrame:
+    """Take packs on to their own buckets. A relay receives about ``FAN_OUT`` of them, and holds a slice at a time."""
+    span = _spans(n_buckets)[leg]
+    if span == 1:
+        return packs
+
+    def cut_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            length = batch["length"][0].as_py()
+            for rows in bounded_runs(batch["size"].to_numpy(), SLICE_TOKENS):
+                yield from _packs(*_unpacked(batch[rows], length), length, n_buckets, leg + 1)
+
+    relay = F.pmod(F.xxhash64("pack", F.spark_partition_id()), F.lit(span))
+    relays = packs.withColumn("relay", relay).groupBy("length", "bucket", "relay")
+    return _relayed(relays.applyInArrow(cut_again, PACKS), n_buckets, leg + 1)
+
+
+def _packs(phrases: np.ndarray, values: np.ndarray, length: int, n_buckets: int, leg: int = 0) -> Batches:
     """Phrases with one integer each, by bucket. Bytes of equal rank lie together, where they compress best."""
     if not len(phrases):
         return
-    buckets = ((_digests(phrases) >> 24) % n_buckets).astype(np.min_scalar_type(n_buckets))
+    buckets = _buckets_of(phrases, n_buckets) // _spans(n_buckets)[leg]
+    first = buckets.min()
+    buckets = (buckets - first).astype(np.min_scalar_type(FAN_OUT))
     rows = np.column_stack([phrases, values]).take(np.argsort(buckets, kind="stable"), axis=0).view(np.uint8)
     sizes = np.bincount(buckets)
     used, codec = np.flatnonzero(sizes), pa.Codec("zstd")
     packs = [codec.compress(part.T.copy(), asbytes=True) for part in np.split(rows, np.cumsum(sizes[used])[:-1])]
-    lengths = np.full(len(used), phrases.shape[1])
-    yield pa.record_batch({"length": lengths, "bucket": used, "size": sizes[used], "pack": packs})
+    lengths = np.full(len(used), length)
+    yield pa.record_batch({"length": lengths, "bucket": first + used, "size": sizes[used], "pack": packs})
 
 
 def _unpacked(packs: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
-    width, codec = SYMBOL_BYTES * (length + 1), pa.Codec("zstd")
+    width, codec = SYMBOL_BYTES * (max(1, length) + 1), pa.Codec("zstd")
     parts = [
         np.frombuffer(codec.decompress(pack, size * width, asbytes=True), np.uint8).reshape(width, size)
         for size, pack in zip(packs["size"].to_pylist(), packs["pack"].to_pylist())

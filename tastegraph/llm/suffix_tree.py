@@ -38,7 +38,11 @@ class Alphabet:
     def encode(self, texts: pa.Array) -> Tokens:
         """Turn texts into one stream."""
         words = Words.of(texts, lower=True)
-        places = _places(words.values, self.words)
+        # The alphabet is looked up among the slice's own words, which are far fewer to hash.
+        distinct = words.values.dictionary_encode()
+        places = np.full(len(distinct.dictionary) + 1, ABSENT, np.int32)
+        places[_places(self.words, distinct.dictionary)] = np.arange(len(self.words))
+        places = places[distinct.indices.to_numpy()]
         symbols = np.full(1 + len(places) + len(texts), END, np.int32)
         symbols[1 + np.arange(len(places)) + words.owners] = np.where(places < 0, ABSENT, places + 1)
         return Tokens(symbols, words.counts + 1, words.values.filter(places < 0))
@@ -82,12 +86,11 @@ class SuffixTree:
         keys = self._keys(self._numbers(phrases[:, :-1]), phrases[:, -1])
         return replace(self, levels=(*self.levels, Level(keys, probability, retained, factors)))
 
-    def longest_phrases(self, stream: np.ndarray) -> np.ndarray:
-        """For each symbol after the first: the length of the longest phrase in the tree that ends with it."""
-        return sum(phrases >= 0 for _, phrases in self._walk(stream))
+    def probabilities(self, stream: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each symbol after the first: its probability at the root, and given its longest retained suffix.
 
-    def probabilities(self, stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each symbol after the first: its probability at the root, and given its longest retained suffix."""
+        The third array has the length of the longest phrase in the tree that ends with the symbol.
+        """
         at_root = self._at_root(stream[1:])
         in_state = at_root.copy()
         steps = list(self._walk(stream))
@@ -96,7 +99,7 @@ class SuffixTree:
             listed = here[phrases[here] >= 0]
             in_state[here] *= level.backoff[contexts[here]]
             in_state[listed] = level.probability[phrases[listed]]
-        return at_root, in_state
+        return at_root, in_state, sum(phrases >= 0 for _, phrases in steps)
 
     def _walk(self, stream: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each length from 1, and each symbol after the first: the phrases that end before it and with it."""

@@ -7,7 +7,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tastegraph.llm import phrases
 from tastegraph.llm.language_model import SuffixTreeModel, TreeSettings
 from tests.llm.corpus import ODD_ROWS, documents, in_order, words_of
 from tests.samples import rows_of
@@ -87,6 +89,30 @@ def test_only_telling_contexts_are_retained_and_every_state_sums_to_one(model):
         assert sum(model.tree.probabilities(stream)[1][-2] for stream in streams) == pytest.approx(1)
 
 
+def test_a_phrase_that_floods_the_held_out_texts_fills_no_task_and_relays_change_no_score(spark, monkeypatch):
+    unpacked = phrases._unpacked
+
+    def bounded(packs, length):
+        assert sum(packs["size"].to_pylist()) < 2_500
+        return unpacked(packs, length)
+
+    for name, value in {"SLICE_TOKENS": 100, "BUCKET_PHRASES": 500, "FAN_OUT": 8, "_unpacked": bounded}.items():
+        monkeypatch.setattr(phrases, name, value)
+    training = [*TRAINING, (150, "seldom seen " * 9)]
+    flood = [(number, "seldom seen " * 40) for number in range(200, 300)]
+    settings = TreeSettings(max_depth=1, min_share=0.02)
+    model = SuffixTreeModel.train(documents(spark, training + flood), settings, held_out=F.col("doc_id") >= 200)
+    scores = plain_model([text for _, text in training], settings)
+    assert_scores(rows_of(model.score()), [(doc_id, *scores(text)) for doc_id, text in training + flood])
+
+
+@pytest.mark.parametrize("n_buckets", [160, 310_000, 10**9])
+def test_packs_stay_long_and_small_however_many_buckets_there_are(n_buckets):
+    pairs = np.random.default_rng(0).zipf(1.3, (400_000, 2)) % 50_000
+    (packs,) = phrases._packs(pairs, np.ones(len(pairs), np.int64), 2, n_buckets)
+    assert len(packs) <= phrases.FAN_OUT and packs.nbytes < 4 * len(pairs)
+
+
 def test_odd_rows_are_learned_from_and_scored(odd_docs):
     scores = plain_model([text for _, text in ODD_ROWS], SETTINGS)
     found = rows_of(SuffixTreeModel.train(odd_docs, SETTINGS).score(odd_docs))

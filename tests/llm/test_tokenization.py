@@ -1,7 +1,6 @@
 """Chunked encoding against the SentencePiece library on whole texts."""
 
 import itertools
-import os
 import random
 from pathlib import Path
 
@@ -11,13 +10,16 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from tastegraph.llm.jobs import PIECE_MODEL
+from tastegraph.llm.jobs import default_piece_model
 from tastegraph.llm.pieces import PieceModel, boundary_states
 from tastegraph.llm.tokenization import PieceTokenizer
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 from tests.samples import frame, rows_of
 
-MODEL_FILE = str(Path(os.environ["TOKENIZER_DIR"]) / PIECE_MODEL)
+
+@pytest.fixture
+def model_file():
+    return default_piece_model()
 
 
 def hard_texts():
@@ -29,22 +31,28 @@ def hard_texts():
 
 
 @pytest.mark.parametrize("chunk_chars", [3, 17, 100])
-def test_ids_are_those_of_the_library_wherever_the_cuts_fall(spark, chunk_chars):
-    tokenizer, library = PieceTokenizer(spark, MODEL_FILE, chunk_chars), SentencePieceProcessor(MODEL_FILE)
+def test_ids_are_those_of_the_library_wherever_the_cuts_fall(spark, chunk_chars, model_file):
+    tokenizer, library = PieceTokenizer(spark, model_file, chunk_chars), SentencePieceProcessor(model_file)
     encoded = tokenizer.encode(documents(spark, list(enumerate(hard_texts()))))
     expected = [(number, library.encode(text), text) for number, text in enumerate(hard_texts())]
     assert rows_of(encoded.select("doc_id", "ids", tokenizer.decode("ids"))) == expected
 
 
-def test_every_odd_row_is_encoded_and_decodes_to_its_text(spark, odd_docs):
-    tokenizer, library = PieceTokenizer(spark, MODEL_FILE, 300), SentencePieceProcessor(MODEL_FILE)
+def test_every_odd_row_is_encoded_and_decodes_to_its_text(spark, odd_docs, model_file):
+    tokenizer, library = PieceTokenizer(spark, model_file, 300), SentencePieceProcessor(model_file)
     found = rows_of(tokenizer.encode(odd_docs).select("doc_id", "ids", tokenizer.decode("ids")))
     assert found == in_order((doc_id, library.encode(text or ""), text or "") for doc_id, text in ODD_ROWS)
 
 
-def test_a_unigram_model_gets_a_best_path(spark, tmp_path):
+def test_a_long_run_without_a_space_and_its_copy(spark, model_file):
+    texts = ["-" * 6_000, "-" * 6_000, "short", "short"]
+    encoded = PieceTokenizer(spark, model_file, 2_500).encode(documents(spark, list(enumerate(texts))))
+    assert rows_of(encoded, "doc_id", "ids") == list(enumerate(SentencePieceProcessor(model_file).encode(texts)))
+
+
+def test_a_unigram_model_gets_a_best_path(spark, tmp_path, model_file):
     # The scores are made up, as small whole numbers so that their sums are exact.
-    model, draw = ModelProto.FromString(Path(MODEL_FILE).read_bytes()), random.Random(0)
+    model, draw = ModelProto.FromString(Path(model_file).read_bytes()), random.Random(0)
     model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
     for piece in model.pieces:
         piece.score = -draw.randint(5, 40) if piece.type == piece.NORMAL else 0
@@ -57,14 +65,14 @@ def test_a_unigram_model_gets_a_best_path(spark, tmp_path):
         assert sum(map(library.get_score, ids)) == sum(map(library.get_score, library.encode(hard_texts()[number])))
 
 
-def test_decoding_skips_nulls_and_marks_and_replaces_broken_bytes(spark):
+def test_decoding_skips_nulls_and_marks_and_replaces_broken_bytes(spark, model_file):
     rows = frame(spark, [(1, None), (2, []), (3, [1, 264, None, 2]), (4, [3 + 0xFF])], "n long, ids array<int>")
-    decoded = rows.select("n", PieceTokenizer(spark, MODEL_FILE).decode(F.col("ids")))
+    decoded = rows.select("n", PieceTokenizer(spark, model_file).decode(F.col("ids")))
     assert rows_of(decoded) == [(1, ""), (2, ""), (3, "a"), (4, "�")]
 
 
-def test_a_model_that_can_lose_characters_is_refused():
-    model = ModelProto.FromString(Path(MODEL_FILE).read_bytes())
+def test_a_model_that_can_lose_characters_is_refused(model_file):
+    model = ModelProto.FromString(Path(model_file).read_bytes())
     model.trainer_spec.byte_fallback = False
     with pytest.raises(ValueError, match="byte fallback"):
         PieceModel(model.SerializeToString())
