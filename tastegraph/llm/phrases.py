@@ -26,10 +26,13 @@ from tastegraph.plans.skew import lookup_by
 SYMBOL_BYTES = 8
 SLICE_TOKENS = BUCKET_PHRASES = 400_000
 FAN_OUT, SAMPLES_PER_BUCKET = 1_024, 4_000
+# Answers are smaller than questions, and go back to their texts in fewer buckets.
+BUCKETS_PER_SUM = 4
 SIEVE_BITS_PER_PHRASE, MAX_SIEVE_BITS = 32, 1 << 27
 # Sums of multiples of this are exact up to half a million, and so don't depend on the order of their terms.
 WEIGHT_STEP = 2.0**-34
 PACKS = "length long, bucket long, size long, pack binary"
+_PACKS_SCHEMA = pa.schema({"length": pa.int64(), "bucket": pa.int64(), "size": pa.int64(), "pack": pa.binary()})
 # The length given to a text's weight in the broadcast tree, which travels with the phrases and answers itself.
 IN_TREE = 0
 
@@ -95,6 +98,7 @@ def summed_weights(texts: DataFrame, n_tokens: int, weights: DataFrame, tree: Su
     n_weights = weights.count()
     shared = share(texts.sparkSession, (Sieve.of(weights, n_weights), tree))
     texts, n_buckets = texts.select("row", "symbols", "hashes"), _bucket_count(texts, n_tokens + n_weights)
+    n_sums = 1 + n_buckets // BUCKETS_PER_SUM
 
     def questions(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
         sieve, frequent = shared.value
@@ -123,7 +127,6 @@ def summed_weights(texts: DataFrame, n_tokens: int, weights: DataFrame, tree: Su
             yield from _packs(phrases, _steps(part["weight"].to_numpy()), phrases.shape[1], n_buckets)
 
     def answer(asked, offered):
-        rows = steps = np.empty(0, np.int64)
         length = asked["length"][0].as_py() if len(asked) else None
         if length == IN_TREE:
             rows, steps = _unpacked(asked, length)
@@ -131,9 +134,15 @@ def summed_weights(texts: DataFrame, n_tokens: int, weights: DataFrame, tree: Su
             wanted, rows = _unpacked(asked, length)
             listed, steps = _totals(*_unpacked(offered, length))
             places = pc.index_in(as_bytes(wanted), value_set=listed).fill_null(ABSENT).to_numpy()
-            rows, steps = rows[places >= 0], steps[places[places >= 0]]
-        rows, owners = np.unique_inverse(rows.ravel())
-        return pa.table({"row": rows, "weight": np.bincount(owners, steps) * WEIGHT_STEP})
+            rows, steps = rows[places >= 0, None], steps[places[places >= 0]]
+        else:
+            return _PACKS_SCHEMA.empty_table()
+        rows, steps = _totals(rows, steps)
+        return pa.Table.from_batches(_packs(as_symbols(rows, 1), steps, IN_TREE, n_sums), _PACKS_SCHEMA)
+
+    def add_up(packs):
+        rows, steps = _totals(*_unpacked(packs, IN_TREE))
+        return pa.table({"row": as_symbols(rows, 1)[:, 0], "weight": steps * WEIGHT_STEP})
 
     fraction, keys = min(1.0, SAMPLES_PER_BUCKET / BUCKET_PHRASES), ["length", "bucket"]
     sizes = over_batches(texts.sample(fraction, seed=0), count, "length long, bucket long, size long").groupBy(keys)
@@ -144,8 +153,8 @@ def summed_weights(texts: DataFrame, n_tokens: int, weights: DataFrame, tree: Su
         asked, offered = (lookup_by(side, crowded, keys, "left").fillna(1, "n_shares") for side in (asked, offered))
         asked = asked.withColumn("share", F.pmod(F.xxhash64("pack"), "n_shares"))
         offered, keys = offered.withColumn("share", F.expr("explode(sequence(0L, n_shares - 1))")), [*keys, "share"]
-    answers = asked.groupBy(keys).cogroup(offered.groupBy(keys)).applyInArrow(answer, "row long, weight double")
-    return answers.groupBy("row").agg(F.sum("weight").alias("weight"))
+    answers = asked.groupBy(keys).cogroup(offered.groupBy(keys)).applyInArrow(answer, PACKS)
+    return _relayed(answers, n_sums).groupBy("bucket").applyInArrow(add_up, "row long, weight double")
 
 
 def as_bytes(phrases: np.ndarray) -> pa.Array:
