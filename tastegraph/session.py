@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Fits repeat the same stages. The default cache of 100 classes would compile them again each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark's own checkpoints, which a fit makes, then go once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Tiles are sent to Python in small batches, so that the JVM never buffers a whole one.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
