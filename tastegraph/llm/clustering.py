@@ -197,7 +197,7 @@ class _Block:
         if left is not None:
             changes -= cluster_totals(self.vectors[rows[moved]], left[moved], len(centroids.points))
         changes = [(place, change) for place, change in enumerate([*changes.flat, len(rows)]) if change]
-        ids, *heaps = (pa.ListArray.from_arrays([0, len(array)], array) for array in (self.ids, *self.heaps.to_arrays()))
+        ids, *heaps = (pa.ListArray.from_arrays([0, len(part)], part) for part in (self.ids, *self.heaps.to_arrays()))
         columns = [ids, pa.array([self.vectors.tobytes()]), *heaps, pa.array([changes], _CHANGES)]
         return pa.record_batch(columns, ["ids", "vectors", "heap_sizes", "heap_keys", "heap_rows", "changes"])
 

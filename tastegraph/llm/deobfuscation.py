@@ -167,7 +167,7 @@ class CharacterModel:
             return pa.concat_arrays([kernel(whole.restore(part)) for _, part in text_slices(texts)])
 
         lacking = over_texts(lambda texts: shared.value.lacking(texts), "array<string>", "text")
-        rows = materialize(rows.withColumn("grams", lacking).withColumn("row", F.monotonically_increasing_id()), "texts")
+        rows = materialize(rows.withColumns({"grams": lacking, "row": F.monotonically_increasing_id()}), "texts")
         found = lookup_by(rows.select("row", F.explode("grams").alias("gram")), self.rare, ["gram"])
         found = found.groupBy("row").agg(F.collect_list(F.struct(*self.rare.columns)).alias("found"))
         result = F.arrow_udf(with_rare_grams, returns)("text", "found")

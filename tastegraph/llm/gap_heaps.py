@@ -1,9 +1,9 @@
 """The assignment step of k-means for one block of integer vectors, by heap-ordered bounds (Hamerly and Drake, 2015).
 
 When a vector is scanned, its distance to the nearest centroid is an upper bound and that to the second a lower bound.
-It can't change cluster before the centroids have drifted by the gap between the two. Each cluster adds up the drift that
-can narrow its members' gaps, and keeps them in a heap, keyed by the gap plus the drift so far. Nothing is updated when
-centroids move: the keys that the drift has caught up with are popped, and only those vectors are scanned again.
+It can't change cluster before the centroids have drifted by the gap between the two. Each cluster adds up the drift
+that can narrow its members' gaps, and keeps them in a heap, keyed by the gap plus the drift so far. Nothing is updated
+when centroids move: the keys that the drift has caught up with are popped, and only those vectors are scanned again.
 """
 
 from __future__ import annotations

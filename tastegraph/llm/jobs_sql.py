@@ -46,7 +46,8 @@ SOURCE_DIVERGENCES = rf"""
     sums AS (
         SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
         FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL),
-    pairs AS (SELECT lang, a.source, b.source AS item FROM sources a JOIN sources b USING (lang) WHERE item <> a.source),
+    pairs AS (
+        SELECT lang, a.source, b.source AS item FROM sources a JOIN sources b USING (lang) WHERE item <> a.source),
     parts AS (
         SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
         FROM pairs LEFT JOIN sums USING (lang, source, item)
@@ -75,7 +76,8 @@ def _means(number: int) -> str:
 
 
 EMBEDDING_CLUSTERS = f"""
-    WITH kept AS (SELECT * FROM embeddings WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64),
+    WITH kept AS (
+        SELECT * FROM embeddings WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64),
     components AS MATERIALIZED (
         SELECT vec_id, unnest(range(64)) AS axis, CAST(floor(256 * CAST(unnest(embedding) AS DOUBLE)) AS BIGINT) AS x
         FROM kept),
@@ -93,7 +95,8 @@ WORDS_OUTSIDE_REPEATS = r"""
     WITH docs AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
     words AS (SELECT doc_id, unnest(range(len(words))) AS place, unnest(words) AS word, len(words) AS n FROM docs),
     windows AS (
-        SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS ending FROM words),
+        SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS ending
+        FROM words),
     repeats AS (
         SELECT *, place >= 19 AND row_number() OVER (PARTITION BY ending ORDER BY doc_id, place) > 1 AS is_repeat
         FROM windows),

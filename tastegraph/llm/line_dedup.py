@@ -78,7 +78,7 @@ class LineDedup:
         return rows.select("row", text.alias("text"), F.coalesce(F.array_compact("goes"), F.array()).alias("removed"))
 
     def _removals(self, pages: DataFrame) -> DataFrame:
-        """For each ``doc`` that shares a run with an earlier one, an array with the number of each line that ``goes``."""
+        """For each ``doc`` that shares a run with an earlier one, the number of each line that ``goes``."""
         pages = materialize(pages.dropDuplicates(["page"]), "pages")
         pairs = materialize(self._pairs(pages), "pairs")
         partners = pages.selectExpr("page AS partner", "hashes AS theirs")

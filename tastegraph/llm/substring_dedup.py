@@ -30,12 +30,14 @@ from tastegraph.llm.documents import doc_id, doc_key, text_or_empty, whole_row
 from tastegraph.llm.word_spans import WordSpans
 from tastegraph.plans.ranking import with_running_total
 from tastegraph.plans.scratch import distil, materialize
-from tastegraph.plans.skew import lookup_by
+from tastegraph.plans.skew import estimated_bytes, lookup_by
 
 # The text behind one partial sketch, and the part of it whose working arrays still fit a processor's cache.
 SLICE_BYTES, WORKING_BYTES = 8 << 20, 1 << 17
 # A passage holds at most this many windows, so that a giant repeat is spread over tasks.
 PASSAGE_WINDOWS = 4_096
+# The stored passages per task that groups their windows, which take some thirty times as much.
+DIGEST_BYTES = 1 << 20
 
 _DOC = "doc struct<id: long, digest: long>"
 _SPANS = "array<struct<start: int, stop: int>>"
@@ -112,7 +114,8 @@ class SubstringDedup:
         """Each ``doc`` with repeats, and the ``spans`` of words that they cover. Spans may overlap."""
         earliest = passages.groupBy("words").agg(F.min(F.struct("doc", "start")).alias("place"))
         earliest = distil(passages.sparkSession, "passages", lambda: self._numbered(earliest))
-        windows = over_batches(earliest.select("number", "words"), self._digests, "digest binary, at long")
+        spread = earliest.select("number", "words").repartition(1 + estimated_bytes(earliest) // DIGEST_BYTES, "number")
+        windows = over_batches(spread, self._digests, "digest binary, at long")
         firsts = windows.groupBy("digest").agg(F.min("at").alias("at"))
         firsts = firsts.groupBy(F.expr(f"at div {PASSAGE_WINDOWS}").alias("number")).agg(
             F.sort_array(F.collect_list((F.col("at") % PASSAGE_WINDOWS).cast("int"))).alias("firsts")

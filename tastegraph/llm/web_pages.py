@@ -3,8 +3,8 @@
 Every element subtree is hashed, and Spark counts on how many of a host's pages it occurs. Subtrees that recur
 across much of a host, or on many of its pages, are its template and are deleted from all its pages. Adverts, menus and
 comments change their words from page to page but keep their place. So each container is also hashed without its text,
-and such a *slot* is template if it recurs likewise and holds little of the pages' prose. What is left, and everything on
-a host with very few pages, is narrowed down by what the markup declares.
+and such a *slot* is template if it recurs likewise and holds little of the pages' prose. What is left, and everything
+on a host with very few pages, is narrowed down by what the markup declares.
 
 Only hashes are shuffled for the counts. The templates are broadcast if they are small, and else joined to the subtrees
 of each page. The pages are then read a second time.
@@ -40,8 +40,8 @@ class TemplateRemoval:
     Pages with the same main text count once, so copies of an article never turn it into a template. A page whose
     URL is null or has no host belongs to no site and has no template.
 
-    A recurring slot goes if it holds less than ``max_slot_share`` of its pages' text outside links, on average. It stays
-    on a page where it holds the story or lies within it. A page of any length is read whole, by one task.
+    A recurring slot goes if it holds less than ``max_slot_share`` of its pages' text outside links, on average. It
+    stays on a page where it holds the story or lies within it. A page of any length is read whole, by one task.
     """
 
     min_pages: int = 3
