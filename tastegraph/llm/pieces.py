@@ -22,6 +22,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from tastegraph.llm.batches import Memo, lists_of
+from tastegraph.llm.lattice import Lattice, merges
 
 SPACE = "▁"
 Span = tuple[int, int]
@@ -30,7 +31,10 @@ Trellis = dict[Span, dict[Span, tuple[float, Span | None]]]
 
 
 class PieceModel:
-    """A serialised unigram or BPE model. It must have byte fallback, and no pieces that run into the next word."""
+    """A serialised unigram or BPE model. The SentencePiece library only normalises texts; it segments none.
+
+    The model must have byte fallback, no pieces that run into the next word, and a piece for each character of a piece.
+    """
 
     def __init__(self, serialized: bytes) -> None:
         model = model_format.ModelProto.FromString(serialized)
@@ -40,7 +44,9 @@ class PieceModel:
             trainer.model_type not in (trainer.UNIGRAM, trainer.BPE)
             or not trainer.byte_fallback
             or any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in model.pieces)
+            or not normalizer.escape_whitespaces
             or any(SPACE in piece.lstrip(SPACE) for piece in self.scores)
+            or not self.scores.keys() >= set("".join(self.scores))
         ):
             raise ValueError("Expected a unigram or BPE model with byte fallback whose pieces are parts of words")
         self.is_bpe, self.adds_space = trainer.model_type == trainer.BPE, normalizer.add_dummy_prefix
@@ -53,25 +59,19 @@ class PieceModel:
         }
         self.surfaces = pa.array([surface_of[piece.type](piece.piece) for piece in model.pieces])
         self.serialized = serialized
-        normalizer.Clear()
-        normalizer.add_dummy_prefix = normalizer.remove_extra_whitespaces = False
-        self.without_normalizer = model.SerializeToString()
+        self.ids = {piece.piece: number for number, piece in enumerate(model.pieces)}
+        # A plain space is one step of the lattice, where its mark would be three.
+        spaced = {piece.replace(SPACE, " "): piece for piece in self.scores}
+        scores, ids = ({text: table[piece] for text, piece in spaced.items()} for table in (self.scores, self.ids))
+        self.lattice = Lattice(scores, ids, [self.ids[f"<0x{byte:02X}>"] for byte in range(256)], self.is_bpe)
 
     def normalize(self, text: str) -> str:
         """The text as the lattice sees it."""
         return self._normalizer.normalize(text)
 
     def encode(self, normalized: list[str]) -> pa.ListArray:
-        """The ids of runs of whole words. Every path passes a word's start, so each distinct word is solved once."""
-        texts = pa.array(normalized, pa.string())
-        bounds = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy()))
-        data, (first, second, third) = np.frombuffer(texts.buffers()[2], np.uint8, bounds[-1]), SPACE.encode()
-        spaces = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
-        cuts = np.sort(np.append(bounds, spaces[np.diff(spaces, prepend=0) != 3])).astype(np.int32)
-        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), texts.buffers()[2]).dictionary_encode()
-        solved = self._solver.encode(words.dictionary.to_pylist(), num_threads=1)
-        ids = pa.array(solved, pa.list_(pa.int32())).take(words.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, bounds)), ids.values)
+        """The ids of runs of whole words, whose best paths depend on no boundary state."""
+        return self.lattice.encode([text.replace(SPACE, " ") for text in normalized])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Null ids are skipped, and bytes that are no UTF-8 become U+FFFD."""
@@ -86,21 +86,17 @@ class PieceModel:
 
     def ids_of(self, piece: str) -> list[int]:
         """The id of a piece, or the byte ids of a character that has none."""
-        return [self._solver.piece_to_id(piece)] if piece in self.scores else self._solver.encode(piece)
+        return [self.ids[piece]] if piece in self.scores else self.lattice.byte_ids[list(piece.encode())].tolist()
 
     @functools.cached_property
     def _normalizer(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self.serialized)
 
-    @functools.cached_property
-    def _solver(self) -> SentencePieceProcessor:
-        return SentencePieceProcessor(model_proto=self.without_normalizer)
-
     @functools.cached_property
     def _joins(self) -> Memo:
         def weight(pair: tuple[str, str]) -> float:
-            is_stable = self._solver.encode("".join(pair)) == self.ids_of(pair[0]) + self.ids_of(pair[1])
-            return 0.0 if is_stable else -math.inf
+            *_, (merged, _) = merges("".join(pair), self.scores)
+            return 0.0 if merged == list(filter(None, pair)) else -math.inf
 
         return Memo(weight)
 
