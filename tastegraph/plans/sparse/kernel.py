@@ -24,6 +24,8 @@ BILLION = 1e9
 UNWANTED = -np.inf
 # Rows are worked on together, up to about this many products and this many possible cells.
 BATCH_PRODUCTS, BATCH_CELLS = 1 << 16, 1 << 20
+# The turn of the records that a task keeps through all its turns. They arrive first.
+EVERY_TURN = -1
 
 # What one shared via adds to each of a cell's sums, given the row's and the column's value.
 TERMS = {
@@ -117,18 +119,40 @@ def stripe_of(ids: Ids, n_stripes: int) -> Ids:
 def run_starts(loads: pa.Table, room: int) -> pa.Table:
     """Cut consecutive blocks into the longest runs that fit into ``room``, and give each ``block`` its run's ``start``.
 
-    A row of ``loads`` has a block's ``own`` entries at some vias, the length of their ``lists``, and the ``previous``
-    block that needs them. A run that holds that block has those lists already.
+    A row of ``loads`` has a block's ``own`` entries at some vias, the length of their ``lists`` in each turn, and the
+    ``previous`` block that needs them. A run that holds that block has those lists already.
     """
-    blocks, previous, own, lists = (loads[name].to_numpy() for name in ("block", "previous", "own", "lists"))
-    starts = {}
+    blocks, previous, own = (loads[name].to_numpy() for name in ("block", "previous", "own"))
+    lists, starts = _flattened(loads["lists"]).reshape(len(loads), -1), {}
     for block in np.unique(blocks):
         start = starts.get(block - 1, block)
         inside = (start <= blocks) & (blocks <= block)
-        starts[block] = start if own[inside].sum() + lists[inside & (previous < start)].sum() <= room else block
+        fullest_turn = lists[inside & (previous < start)].sum(axis=0).max()
+        starts[block] = start if own[inside].sum() + fullest_turn <= room else block
     return pa.table({"block": list(starts), "start": list(starts.values())})
 
 
+def in_turns(batches: Iterable[pa.RecordBatch], n_turns: int) -> Iterator[pa.Table]:
+    """From records in order of their ``turn``, one tile per turn: the records of every turn, and those of that one.
+
+    The tile's number is the turn, and so the stripe of its via lists. Those of earlier turns are let go.
+    """
+    kept, arrived, turn = [], [], 0
+
+    def tile(number: int) -> pa.Table:
+        records = pa.Table.from_batches(kept + arrived).drop_columns(["tile", "turn"])
+        arrived.clear()
+        return records.append_column("tile", [np.full(len(records), number)])
+
+    for batch in batches:
+        numbers, firsts, sizes = np.unique(batch["turn"].to_numpy(), return_index=True, return_counts=True)
+        for number, first, size in zip(numbers, firsts, sizes, strict=True):
+            yield from map(tile, range(turn, number))
+            turn = max(turn, number)
+            (kept if number == EVERY_TURN else arrived).append(batch.slice(first, size))
+    yield from map(tile, range(turn, n_turns))
+
+
 def best_cells(tile: pa.Table, scorer: Scorer, n: int, fill: np.ndarray, n_stripes: int) -> Iterator[pa.RecordBatch]:
     """One record per row of a tile, with its ``n`` best columns and their scores in billionths.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -32,7 +33,7 @@ def all_cells(rows: DataFrame, cols: DataFrame, scorer: Scorer) -> DataFrame:
     row_vias, col_vias = _count_both(rows, cols)
     tiling = plan_tiles(rows, cols, row_vias, col_vias)
     multiply = functools.partial(kernel.all_cells, scorer=scorer)
-    cells = _per_tile(gather_tiles(tiling, rows, cols, row_vias, col_vias), multiply, _cells_schema(scorer))
+    cells = _per_tile(tiling, gather_tiles(tiling, rows, cols, row_vias, col_vias), multiply, _cells_schema(scorer))
     if tiling.oversized is None:
         return cells
     return cells.unionByName(_joined_cells(tiling, rows, cols, row_vias, col_vias, scorer))
@@ -83,8 +84,9 @@ def _tiled_lists(
     operands = *(hub.shorten(rows, cols) if hub else (rows, cols)), row_vias, col_vias
     tiling = plan_tiles(*operands)
     tile_fill = np.array(() if tiling.by_columns else fill, np.int64)
-    multiply = functools.partial(kernel.best_cells, scorer=scorer, n=n, fill=tile_fill, n_stripes=tiling.n_stripes)
-    lists = _per_tile(gather_tiles(tiling, *operands), multiply, _LISTS_SCHEMA)
+    n_stripes = max(tiling.n_stripes, tiling.n_turns)
+    multiply = functools.partial(kernel.best_cells, scorer=scorer, n=n, fill=tile_fill, n_stripes=n_stripes)
+    lists = _per_tile(tiling, gather_tiles(tiling, *operands), multiply, _LISTS_SCHEMA)
 
     unfilled = rows.select("id").distinct() if tiling.by_columns else tiling.oversized
     parts = None if unfilled is None else unfilled.withColumns({"cols": F.array(), "scores": F.array()})
@@ -93,8 +95,8 @@ def _tiled_lists(
         parts = parts.unionByName(_as_partial_lists(cells, n))
     if tiling.by_columns:
         return _merged(lists.unionByName(parts), n, tiling.n_blocks).withColumn("filled", F.lit(False))
-    if tiling.n_stripes > 1:
-        lists = _merged(lists, n, tiling.n_stripes)
+    if n_stripes > 1:
+        lists = _merged(lists, n, n_stripes)
     lists = lists.withColumn("filled", F.lit(True))
     return lists if parts is None else lists.unionByName(_merged(parts, n, n).withColumn("filled", F.lit(False)))
 
@@ -103,9 +105,14 @@ def _count_both(rows: DataFrame, cols: DataFrame) -> list[HotKeys]:
     return 2 * [count_vias(cols)] if rows is cols else side_by_side(rows.sparkSession, count_vias, [rows, cols])
 
 
-def _per_tile(records: DataFrame, multiply: Callable[[pa.Table], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+def _per_tile(
+    tiling: Tiling, records: DataFrame, multiply: Callable[[pa.Table], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    n_turns, in_turns = tiling.n_turns, kernel.in_turns
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return multiply(pa.Table.from_batches(batches))
+        tiles = in_turns(batches, n_turns) if n_turns > 1 else [pa.Table.from_batches(batches)]
+        return itertools.chain.from_iterable(map(multiply, tiles))
 
     return records.groupBy("tile").applyInArrow(run, schema)
 

@@ -5,6 +5,10 @@ far larger than the rows, it is cheaper to cut the columns into a few stripes an
 few stripes can't hold the columns, the sides change places altogether: the columns stay put in blocks, and each
 block receives only the rows' entries at its vias. The larger side is thus shipped once at any size.
 
+A block of neighbour lists draws far more entries than it has, and mostly the same as the next block. Its task therefore
+keeps the block and takes the via lists in a few *turns*, one stripe of their ids at a time. In the same memory a block
+can then hold whole niches, and the via lists are copied to far fewer blocks.
+
 Entries travel in records of parallel arrays: ``id``, ``via``, ``value`` and the statistics. An array with a
 single element stands for that element throughout its record.
 """
@@ -21,7 +25,7 @@ from pyspark.sql import functions as F
 from tastegraph.plans.ranking import with_running_total
 from tastegraph.plans.scratch import materialize
 from tastegraph.plans.skew import HotKeys, lookup, reusable_lookup
-from tastegraph.plans.sparse.kernel import run_starts, stripe_of
+from tastegraph.plans.sparse.kernel import EVERY_TURN, run_starts, stripe_of
 from tastegraph.plans.sparse.niches import niches_of
 from tastegraph.plans.sparse.vectors import stats_of, to_entries, to_links
 
@@ -37,6 +41,8 @@ MAX_STRIPES = 16
 MAX_STRIPE_COPIES = 8
 # Blocks that share via lists are joined in pairs at most this often, which bounds the products of one tile.
 MAX_JOININGS = 6
+# Every turn goes over the block's own entries again.
+TURNS = 4
 # Beyond this many tiles, a task works through several in turn.
 MAX_TASKS = 100_000
 # Copying a row entry to another stripe costs about as much as copying this many column entries.
@@ -48,7 +54,7 @@ _MASK_BITS = 64
 class Tiling:
     """The ``placed`` vectors with their ``block``, and the ids of any that are ``oversized`` for a tile.
 
-    Those are rows, or with ``by_columns`` columns.
+    Those are rows, or with ``by_columns`` columns. A block meets its via lists in ``n_turns`` parts.
     """
 
     placed: DataFrame
@@ -56,6 +62,7 @@ class Tiling:
     n_stripes: int = 1
     oversized: DataFrame | None = None
     by_columns: bool = False
+    n_turns: int = 1
 
 
 def count_vias(vectors: DataFrame) -> HotKeys:
@@ -64,7 +71,7 @@ def count_vias(vectors: DataFrame) -> HotKeys:
 
 
 def plan_tiles(rows: DataFrame, cols: DataFrame, row_vias: HotKeys, col_vias: HotKeys) -> Tiling:
-    """Choose the tiles so that none receives more than about ``TILE_ENTRIES`` entries of either side."""
+    """Choose the tiles so that no task holds more than about ``TILE_ENTRIES`` entries of either side at a time."""
     row_entries, col_entries = max(1, row_vias.n_rows), max(1, col_vias.n_rows)
     n_tasks = _tasks_for(rows, row_entries + col_entries)
     n_stripes = _stripes_for(row_entries, col_entries, n_tasks)
@@ -83,14 +90,19 @@ def plan_by_load(rows: DataFrame, cols: DataFrame, row_vias: HotKeys, col_vias:
 
     Vectors are lined up by a min-hash of their vias, weighted by list length. Those that need the same long
     lists thus tend to share a block, which then receives the lists only once. Neighbour lists are lined up by their
-    niche first, unless a tile has room for all that they could ask for.
+    niche first, and take turns, unless a tile has room for all that they could ask for.
     """
     by_columns = col_vias.n_rows > _ROW_ENTRY_COST * row_vias.n_rows
     placed, routed = (cols, rows) if by_columns else (rows, cols)
-    lengths = materialize(to_links(routed).groupBy("via").count(), "list-lengths")
+    n_routed, n_placed = sorted([row_vias.n_rows, col_vias.n_rows])
+    by_niche = TILE_ENTRIES < n_routed < n_placed / _ROW_ENTRY_COST
+    n_turns = TURNS if by_niche else 1
+    by_turn = F.array(*(F.count_if(stripe_of(F.col("id"), n_turns) == turn) for turn in range(n_turns)))
+    lengths = to_links(routed).groupBy("via").agg(F.count("*").alias("count"), by_turn.alias("by_turn"))
+    lengths = materialize(lengths, "list-lengths")
     load = F.coalesce("count", F.lit(0)) + 1
     draw = -F.log(F.xxhash64("via") / 2.0**64 + 0.5) / load
-    links = lookup(to_links(placed), lengths, "via", "left")
+    links = lookup(to_links(placed), lengths.drop("by_turn"), "via", "left")
     loads = materialize(links.groupBy("id").agg(F.sum(load).alias("load"), F.min(draw).alias("draw")), "loads")
     fitting, oversized = loads.where(f"load <= {TILE_ENTRIES // 4}"), loads.where(f"load > {TILE_ENTRIES // 4}")
 
@@ -98,23 +110,29 @@ def plan_by_load(rows: DataFrame, cols: DataFrame, row_vias: HotKeys, col_vias:
     n_tasks = _tasks_for(rows, row_vias.n_rows + col_vias.n_rows)
     total_load = fitting.agg(F.sum("load")).first()[0] or 1
     share = min(TILE_ENTRIES * 3 // 4, math.ceil(total_load / n_tasks))
-    order, (n_routed, n_placed) = ["draw", "id"], sorted([row_vias.n_rows, col_vias.n_rows])
-    if TILE_ENTRIES < n_routed < n_placed / _ROW_ENTRY_COST:
+    order = ["draw", "id"]
+    if by_niche:
         order, fitting = ["niche", *order], materialize(fitting.join(niches_of(placed), "id", "left"), "loads")
     lined_up = with_running_total(fitting, order, F.col("load"), "so_far")
     blocks = lined_up.select("id", F.floor((F.col("so_far") - 1) / share).cast("int").alias("block"))
     placed, n_blocks = reusable_lookup(placed, materialize(blocks, "blocks"), "id"), math.ceil(total_load / share)
-    if n_blocks >= 2 * n_tasks:
-        placed, n_blocks = _joined_blocks(placed, lengths, min(MAX_JOININGS, (n_blocks // n_tasks).bit_length() - 1))
-    return Tiling(placed, n_blocks, 1, None if oversized.isEmpty() else oversized.select("id"), by_columns)
+    oversized = None if oversized.isEmpty() else oversized.select("id")
+    if n_blocks < 2 * n_tasks:
+        return Tiling(placed, n_blocks, 1, oversized, by_columns)
+    n_levels = min(MAX_JOININGS, (n_blocks // n_tasks).bit_length() - 1)
+    return Tiling(*_joined_blocks(placed, lengths, n_levels, n_turns), 1, oversized, by_columns, n_turns)
 
 
 def gather_tiles(tiling: Tiling, rows: DataFrame, cols: DataFrame, row_vias: HotKeys, col_vias: HotKeys) -> DataFrame:
-    """The records of each ``tile``, in one partition. ``is_row`` tells the rows' records from the columns'."""
+    """The records of each ``tile``, in one partition. ``is_row`` tells the rows' records from the columns'.
+
+    If the tiling has several turns, the records come in order of their ``turn``.
+    """
+    turns = {"turn": F.lit(EVERY_TURN)} if tiling.n_turns > 1 else {}
     if tiling.by_columns:
-        sides = _routed_via_lists(tiling, rows, row_vias), _as_records(tiling.placed)
+        sides = _routed_via_lists(tiling, rows, row_vias), _as_records(tiling.placed).withColumns(turns)
     elif tiling.n_stripes == 1:
-        sides = _as_records(tiling.placed), _routed_via_lists(tiling, cols, col_vias)
+        sides = _as_records(tiling.placed).withColumns(turns), _routed_via_lists(tiling, cols, col_vias)
     else:
         stripe = stripe_of(F.col("id")[0], tiling.n_stripes).cast("int")
         sides = (
@@ -127,7 +145,7 @@ def gather_tiles(tiling: Tiling, rows: DataFrame, cols: DataFrame, row_vias: Hot
     # Hashing a few equal tiles into as many partitions would leave some tasks with several and some with none.
     placed = records.repartitionById(min(tiling.n_blocks * tiling.n_stripes, MAX_TASKS), "tile")
     # Records in this order usually spare the task from sorting their entries.
-    return placed.sortWithinPartitions("tile", "is_row", F.expr("if(is_row, get(id, 0), get(via, 0))"))
+    return placed.sortWithinPartitions("tile", *turns, "is_row", F.expr("if(is_row, get(id, 0), get(via, 0))"))
 
 
 def _stripes_for(row_entries: int, col_entries: int, n_tasks: int) -> int:
@@ -147,14 +165,15 @@ def _tasks_for(rows: DataFrame, n_entries: int) -> int:
     return max(1, min(rows.sparkSession.sparkContext.defaultParallelism, n_entries // MIN_TILE_ENTRIES))
 
 
-def _joined_blocks(placed: DataFrame, lengths: DataFrame, n_levels: int) -> tuple[DataFrame, int]:
+def _joined_blocks(placed: DataFrame, lengths: DataFrame, n_levels: int, n_turns: int) -> tuple[DataFrame, int]:
     """Join up to ``2 ** n_levels`` blocks in a row, for as long as they fit a tile when a shared list counts once."""
     links = placed.select("block", F.explode_outer("vias").alias("via"))
     needs = links.groupBy("via", "block").agg(F.count("via").alias("own"))
     group = F.shiftright("block", n_levels)
     previous = F.lag("block", default=-1).over(Window.partitionBy("via", group).orderBy("block"))
-    needs = lookup(needs.withColumn("previous", previous), lengths, "via", "left").fillna(0, "count")
-    parts = needs.groupBy("block", "previous").agg(F.sum("own").alias("own"), F.sum("count").alias("lists"))
+    needs = lookup(needs.withColumn("previous", previous), lengths.drop("count"), "via", "left")
+    lists = F.array(*(F.zeroifnull(F.sum(F.col("by_turn")[turn])) for turn in range(n_turns)))
+    parts = needs.groupBy("block", "previous").agg(F.sum("own").alias("own"), lists.alias("lists"))
     room = TILE_ENTRIES
 
     def cut(loads: pa.Table) -> pa.Table:
@@ -183,14 +202,15 @@ def _packed_rows(tiling: Tiling, n_entries: int) -> DataFrame:
 
 
 def _routed_via_lists(tiling: Tiling, vectors: DataFrame, vias: HotKeys) -> DataFrame:
-    """One copy of each via list for every block that names the via."""
+    """One copy of each via list for every block that names the via. If there are turns, a record has a single one."""
     entries = to_entries(vectors)
+    turns = {"turn": stripe_of(F.col("id"), tiling.n_turns).cast("int")} if tiling.n_turns > 1 else {}
     fields = [name for name in entries.columns if name != "via"]
     place = F.row_number().over(Window.partitionBy(*vias.columns).orderBy("id")) - 1
     lists = (
         vias.salted(entries)
-        .withColumn("record", F.floor(place / RECORD_ENTRIES))
-        .groupBy(*vias.columns, "record")
+        .withColumns({"record": F.floor(place / RECORD_ENTRIES), **turns})
+        .groupBy(*vias.columns, "record", *turns)
         .agg(F.collect_list(F.struct(*fields)).alias("entries"))
     )
 
@@ -202,11 +222,11 @@ def _routed_via_lists(tiling: Tiling, vectors: DataFrame, vias: HotKeys) -> Data
         .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("mask"))
     )
     return (
-        lists.select(*vias.columns, *(f"entries.{name}" for name in fields))
+        lists.select(*vias.columns, *turns, *(f"entries.{name}" for name in fields))
         .join(vias.replicated(routes), vias.columns)
         .withColumn("bit", _each_below(min(tiling.n_blocks, _MASK_BITS)))
         .where(F.getbit("mask", "bit") == 1)
-        .select((F.col("first_block") + F.col("bit")).alias("block"), F.array("via").alias("via"), *fields)
+        .select((F.col("first_block") + F.col("bit")).alias("block"), F.array("via").alias("via"), *turns, *fields)
     )
 
 

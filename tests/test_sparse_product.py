@@ -4,13 +4,15 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from tastegraph import Kind, Metric, NeighborhoodModel
 from tastegraph.operators.similarity import nearest_neighbors
 from tastegraph.plans import skew
-from tastegraph.plans.sparse import hub, hub_cells, product, tiles
+from tastegraph.plans.sparse import hub, hub_cells, kernel, product, tiles
 from tastegraph.plans.sparse.vectors import from_entries, to_links
 from tests import brute_force
 from tests.samples import HIT_ITEM, frame, odd_ratings, ratings_frame, rows_of, transposed
@@ -188,6 +190,17 @@ def test_blocks_that_share_their_via_lists_are_joined_as_far_as_they_fit(spark,
     assert tiles.plan_by_load(*operands).n_blocks >= 5 * tiling.n_blocks
 
 
+def profile_entries_shipped(*sides):
+    """The row entries sent to all tiles, having checked that no task holds too many entries in any turn."""
+    operands = [*sides, *map(tiles.count_vias, sides)]
+    records = tiles.gather_tiles(tiles.plan_by_load(*operands), *operands)
+    turn = "turn" if "turn" in records.columns else F.lit(False)
+    loads = records.groupBy("tile", "is_row", turn).agg(F.sum(F.size("value"))).collect()
+    own = {tile: n for tile, is_row, _, n in loads if not is_row}
+    assert max(own[tile] + n * is_row for tile, is_row, _, n in loads) <= tiles.TILE_ENTRIES
+    return sum(n for _, is_row, _, n in loads if is_row)
+
+
 def test_lists_of_one_niche_share_a_tile_and_draw_far_fewer_profiles_to_it(spark, monkeypatch):
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
     monkeypatch.setattr(tiles, "TILE_ENTRIES", 8_000)
@@ -198,17 +211,65 @@ def test_lists_of_one_niche_share_a_tile_and_draw_far_fewer_profiles_to_it(spark
     ratings = {(draw.randrange(9_999), item): 3.0 for item in 3 * items + 300 * list(hits)}
     profiles = from_entries(Kind.USER.orient(ratings_frame(spark, ratings)), "rating")
     operands = [profiles, frame(spark, lists, "id long, vias array<long>, values array<double>")]
-    operands += map(tiles.count_vias, list(operands))
 
-    def shipped_profile_entries():
-        records = tiles.gather_tiles(tiles.plan_by_load(*operands), *operands).withColumn("n", F.size("value"))
-        loads = records.groupBy("tile").agg(F.sum("n"), F.expr("sum(n) FILTER (WHERE is_row)")).collect()
-        assert max(load for _, load, _ in loads) <= tiles.TILE_ENTRIES
-        return sum(of_profiles for *_, of_profiles in loads)
-
-    by_niche = shipped_profile_entries()
+    by_niche = profile_entries_shipped(*operands)
     monkeypatch.setattr(tiles, "niches_of", lambda vectors: vectors.select("id", F.lit(0).alias("niche")))
-    assert by_niche < shipped_profile_entries() / 2
+    assert by_niche < profile_entries_shipped(*operands) / 2
+
+
+@pytest.fixture
+def far_reaching(spark, monkeypatch):
+    """Ratings, and neighbour lists whose tails leave their niche, as matrices and as vectors. Tiles are small."""
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
+    monkeypatch.setattr(tiles, "TILE_ENTRIES", 2_000)
+    draw, ratings, weights = np.random.default_rng(0), np.zeros((150, 400)), np.zeros((400, 400))
+    ratings[draw.integers(0, 150, 2_300), draw.integers(0, 400, 2_300)] = draw.integers(1, 6, 2_300)
+    lists = []
+    for item in range(400):
+        vias = list(dict.fromkeys([*range(item % 20, 400, 20), *draw.integers(0, 400, 25).tolist()]))
+        weights[item, vias] = draw.integers(1, 9, len(vias))
+        lists.append((item, vias, weights[item, vias].tolist()))
+    rated = {(user, item): float(ratings[user, item]) for user, item in np.argwhere(ratings).tolist()}
+    profiles = from_entries(Kind.USER.orient(ratings_frame(spark, rated)), "rating")
+    return ratings, weights, profiles, frame(spark, lists, "id long, vias array<long>, values array<double>")
+
+
+def test_taking_turns_saves_a_third_of_the_shipped_profiles_in_the_same_memory(far_reaching, monkeypatch):
+    with_turns = profile_entries_shipped(*far_reaching[2:])
+    monkeypatch.setattr(tiles, "TURNS", 1)
+    assert with_turns < profile_entries_shipped(*far_reaching[2:]) * 2 / 3
+
+
+@pytest.mark.parametrize("weighted_side", ["col", "row"])
+def test_lists_found_in_turns_are_those_of_the_dense_product(far_reaching, monkeypatch, shipments, weighted_side):
+    ratings, weights, *sides = far_reaching
+    best_cells, room = kernel.best_cells, tiles.TILE_ENTRIES
+
+    def bounded(tile, **settings):
+        assert len(pc.list_flatten(tile["value"])) <= room
+        return best_cells(tile, **settings)
+
+    monkeypatch.setattr(kernel, "best_cells", bounded)
+    monkeypatch.setattr(product, "plan_tiles", tiles.plan_by_load)
+    scores = np.floor(ratings @ weights.T / np.maximum(1, (ratings > 0) @ weights.T) * 1e9 + 0.5)
+    if weighted_side == "row":
+        scores, sides = scores.T, sides[::-1]
+    found = product.best_cells(*sides, kernel.WeightedMean(weighted_side), 130, range(scores.shape[1])).collect()
+    assert shipments[0][0].n_turns == tiles.TURNS
+    assert sorted(row.id for row in found) == list(range(len(scores)))
+    for row in found:
+        best = [col for col in np.argsort(-scores[row.id], kind="stable") if row.filled or scores[row.id, col]][:130]
+        assert (row.cols, row.scores) == (best, scores[row.id, best].tolist())
+
+
+@pytest.mark.parametrize("turns", [[], [0, 0, 1, 2, 3], [2, 2], [0, 3, 3, 3]])
+@pytest.mark.parametrize("batch_rows", [1, 3, 99])
+def test_every_turn_has_the_kept_records_and_only_its_own_others(turns, batch_rows):
+    turns = [kernel.EVERY_TURN, kernel.EVERY_TURN, *turns]
+    records = pa.table({"tile": [7] * len(turns), "turn": turns, "place": range(len(turns))})
+    found = [tile.to_pydict() for tile in kernel.in_turns(records.to_batches(batch_rows), 4)]
+    places = [[0, 1, *(place for place, turn in enumerate(turns) if turn == number)] for number in range(4)]
+    assert found == [{"place": own, "tile": [number] * len(own)} for number, own in enumerate(places)]
 
 
 @pytest.mark.parametrize("exclude_seen", [False, True])
