@@ -20,21 +20,18 @@ from tastegraph.plans.scratch import materialize
 from tastegraph.plans.skew import lookup
 from tastegraph.sources.versions import VersionedFolder
 
-# The vectors are stored after this many half-steps, which is the most that a lost executor can set a fit back.
-CHECKPOINT_STEPS = 13
-
 
 def fit_stepwise(ratings: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS) -> FactorModel:
     """Train on a stored table of unique ratings, with checkpoints in the shared folder."""
     side, latest = Kind.USER, {Kind.USER: _first_users(ratings, settings)}
-    n_whole, rest = divmod(2 * settings.iterations - 1, CHECKPOINT_STEPS)
     with rating_blocks(ratings, settings.equations, settings.n_blocks) as blocks:
+        n_whole, rest = divmod(2 * settings.iterations - 1, blocks.chain_length)
         # The last half-step stands alone, because the model needs the side before it too.
-        for n_steps in filter(None, [*[CHECKPOINT_STEPS] * n_whole, rest, 1]):
+        for n_steps in filter(None, [*[blocks.chain_length] * n_whole, rest, 1]):
             solved = blocks.half_steps(side.column, latest[side], n_steps)
             side = side.other if n_steps % 2 else side
             latest[side] = solved
-    return FactorModel.from_sides(latest, settings, ratings)
+        return FactorModel.from_sides(latest, settings, ratings)
 
 
 class ResumableRun:

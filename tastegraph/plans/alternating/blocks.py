@@ -7,7 +7,7 @@ import itertools
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,6 +28,9 @@ BLOCK_SUMS = 22_000_000
 MIN_BLOCK_RATINGS = 50_000
 # An id is busy if it alone would fill this share of a block.
 BUSY_SHARE = 0.1
+# The messages of a chain of half-steps stay on disk until its end. Within these lengths, they take at most CHAIN_BYTES.
+# The longest chain is also the most that a lost executor can set a fit back.
+SHORTEST_CHAIN, LONGEST_CHAIN, CHAIN_BYTES = 3, 13, 1 << 30
 
 _BLOCKS_SCHEMA = ", ".join(["block int", *(f"{name} binary" for name in kernel.ARRAYS)])
 _MESSAGES_SCHEMA = "block int, is_summed boolean, records binary"
@@ -40,11 +43,20 @@ class RatingBlocks:
     packed: dict[str, DataFrame]
     n_blocks: int
     equations: Equations
+    n_ratings: int
+    _checkpoints: dict[str, Location] = field(default_factory=dict, init=False)
+
+    @property
+    def chain_length(self) -> int:
+        """How many half-steps to take at a time. In each of them a rating makes at most one vector travel."""
+        step_bytes = 8 * (1 + self.equations.size) * max(1, self.n_ratings)
+        return max(SHORTEST_CHAIN, min(LONGEST_CHAIN, CHAIN_BYTES // step_bytes))
 
     def half_steps(self, side: str, vectors: DataFrame, n_steps: int) -> DataFrame:
         """From the ``id`` and ``factors`` of all of one ``side``, solve the other, and so on, ``n_steps`` times.
 
-        Returns a checkpoint of the side that was solved last.
+        Returns a checkpoint of the side that was solved last. It takes the place of that side's previous one, and lasts
+        no longer than the blocks. Nothing else of the chain stays on disk.
         """
         (other,) = set(self.packed) - {side}
         sides = itertools.cycle([self.packed[side].groupBy("own_block"), self.packed[other].groupBy("own_block")])
@@ -56,7 +68,16 @@ class RatingBlocks:
         # The layout is fixed, so adaptive execution would only plan the whole chain again after each of its stages.
         with setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
             rows._jdf.queryExecution().executedPlan()
-        return rows.checkpoint()
+        solved = rows.checkpoint()
+        rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+        self._replace_checkpoint(other if n_steps % 2 else side, solved)
+        return solved
+
+    def _replace_checkpoint(self, side: str, solved: DataFrame | None) -> None:
+        if side in self._checkpoints:
+            self._checkpoints.pop(side).remove()
+        if solved is not None and (scan := solved._jdf.logicalPlan()).nodeName() == "LogicalRDD":
+            self._checkpoints[side] = Location(solved.sparkSession, scan.rdd().getCheckpointFile().get())
 
     @functools.cached_property
     def _steps(self) -> list[Column]:
@@ -84,6 +105,7 @@ def rating_blocks(ratings: DataFrame, equations: Equations, n_blocks: int | None
     sides = ("user_id", "item_id")
     folders = {side: scratch_folder(spark, "blocks") for side in sides}
     cached: dict[str, DataFrame] = {}
+    laid_out, lineages = RatingBlocks(cached, n_blocks, equations, n_ratings), []
 
     def lay_out(marked: DataFrame, own: str, other: str) -> None:
         entries = _entries(marked, own, other, n_blocks).repartitionById(n_blocks, "block").groupBy("block")
@@ -92,16 +114,20 @@ def rating_blocks(ratings: DataFrame, equations: Equations, n_blocks: int | None
         cached[own] = blocks.sortWithinPartitions("own_block").persist()
         # Only once a cache is filled does the planner know how it is partitioned.
         cached[own].count()
+        lineages.append(cached[own]._jdf.queryExecution().toRdd())
 
     try:
         with scratch_scope(spark):
             marked = _with_busy_flags(ratings, sides, n_ratings, BUSY_SHARE * room)
             side_by_side(spark, lambda both: lay_out(marked, *both), itertools.permutations(sides))
-        yield RatingBlocks(cached, n_blocks, equations)
+        yield laid_out
     finally:
         for side, blocks in cached.items():
             blocks.unpersist()
             Location(spark, folders[side]).remove()
+            laid_out._replace_checkpoint(side, None)
+        for lineage in lineages:
+            lineage.cleanShuffleDependencies(True)
 
 
 def _with_busy_flags(ratings: DataFrame, sides: tuple[str, str], n_ratings: int, most: float) -> DataFrame:

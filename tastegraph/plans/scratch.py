@@ -80,10 +80,16 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
 
 def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and return them as read from there."""
-    rows.write.parquet(folder)
+    write_table(rows, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def write_table(rows: DataFrame, folder: str) -> None:
+    """Write ``rows`` to a new Parquet folder. Their shuffles go at once, and don't wait for a garbage collection."""
+    with setting(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(folder)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables that were made inside the block when it ends.
