@@ -1,18 +1,22 @@
 """What fits, products and joins hold at a time, on disk and in memory."""
 
 import contextlib
+import random
 import time
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from tastegraph import FactorSettings
+from tastegraph import FactorSettings, Kind, NeighborhoodModel
+from tastegraph.operators import top_lists
 from tastegraph.operators.factorization import train_factors
 from tastegraph.plans.alternating import blocks
 from tastegraph.plans.scratch import ensure_checkpoint_folder, materialize
+from tastegraph.plans.sparse import ceilings
+from tests import brute_force
 from tests.factor_checks import errors, vectors_of
-from tests.samples import low_rank_ratings, ratings_frame
+from tests.samples import low_rank_ratings, ratings_frame, rows_of
 
 
 @pytest.fixture
@@ -63,3 +67,22 @@ def test_a_fit_keeps_one_short_chain_on_disk_and_gives_the_same_model(spark, mon
     assert [n_steps for n_steps, _ in chains] == [3, 3, 3, 1]
     assert not new_shuffles() and set(root.glob("*/rdd-*")) <= earlier
     np.testing.assert_array_equal(errors(in_several, rated), errors(in_one_chain, rated))
+
+
+@pytest.mark.parametrize(("target", "exclude_seen"), [(Kind.USER, True), (Kind.ITEM, False)])
+def test_most_lists_are_settled_by_a_few_candidates_and_all_are_exact(spark, monkeypatch, target, exclude_seen):
+    draw = random.Random(1)
+    rated = {(user, draw.randrange(160)): draw.choice([2.0, 4.5, 5.0]) for user in range(160) for _ in range(7)}
+    rated |= {(150, 155): -1.0, (151, 156): 10.0, (152, 157): 0.0, (900, 900): 3.0}
+    model = NeighborhoodModel.train(ratings_frame(spark, rated), Kind.ITEM, 80)
+    best_cells, n_left = top_lists.best_cells, []
+
+    def counted(rows, *others):
+        n_left.append(rows.select("id").distinct().count())
+        return best_cells(rows, *others)
+
+    monkeypatch.setattr(top_lists, "best_cells", counted)
+    monkeypatch.setattr(ceilings, "MIN_RECORDS", 0)
+    scores = brute_force.scores(rated, Kind.ITEM, 80, exclude_seen)
+    assert rows_of(model.recommend(target, 3, exclude_seen=exclude_seen)) == brute_force.top_lists(scores, target, 3)
+    assert model.similar().where("similarity < 0").count() and 0 < n_left[0] < 60
