@@ -13,10 +13,10 @@ from tastegraph.operators import top_lists
 from tastegraph.operators.factorization import train_factors
 from tastegraph.plans.alternating import blocks
 from tastegraph.plans.scratch import ensure_checkpoint_folder, materialize
-from tastegraph.plans.sparse import ceilings
+from tastegraph.plans.sparse import ceilings, product, tiles
 from tests import brute_force
 from tests.factor_checks import errors, vectors_of
-from tests.samples import low_rank_ratings, ratings_frame, rows_of
+from tests.samples import low_rank_ratings, odd_ratings, ratings_frame, rows_of
 
 
 @pytest.fixture
@@ -86,3 +86,19 @@ def test_most_lists_are_settled_by_a_few_candidates_and_all_are_exact(spark, mon
     scores = brute_force.scores(rated, Kind.ITEM, 80, exclude_seen)
     assert rows_of(model.recommend(target, 3, exclude_seen=exclude_seen)) == brute_force.top_lists(scores, target, 3)
     assert model.similar().where("similarity < 0").count() and 0 < n_left[0] < 60
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_tiles_shipped_in_waves_give_the_same_neighbors_and_lists(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "WAVE_ENTRIES", 1)
+    monkeypatch.setattr(tiles, "MAX_WAVES", 2)
+    monkeypatch.setattr(tiles, "MAX_STRIPES", 2)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    rated, more, waves = odd_ratings(n_users=90), odd_ratings(n_users=250), []
+    model = NeighborhoodModel.train(ratings_frame(spark, rated), Kind.USER, 60)
+    monkeypatch.setattr(product, "gather_tiles", lambda *wave: waves.append(wave[0]) or tiles.gather_tiles(*wave))
+    nearest = NeighborhoodModel.train(ratings_frame(spark, more), Kind.ITEM, 5).neighbor_lists
+    assert brute_force.entries_by_id(nearest) == brute_force.neighbors(more, Kind.ITEM, 5)
+    scores = brute_force.scores(rated, Kind.USER, 60)
+    assert rows_of(model.recommend_users(6)) == brute_force.top_lists(scores, Kind.ITEM, 6)
+    assert [wave.by_columns for wave in waves[:4]] == [False, False, True, True]
