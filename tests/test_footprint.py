@@ -9,14 +9,14 @@ import numpy as np
 import pytest
 
 from tastegraph import FactorSettings, Kind, NeighborhoodModel
-from tastegraph.operators import top_lists
+from tastegraph.operators import evidence, top_lists
 from tastegraph.operators.factorization import train_factors
 from tastegraph.plans.alternating import blocks
 from tastegraph.plans.scratch import ensure_checkpoint_folder, materialize
 from tastegraph.plans.sparse import ceilings, product, tiles
 from tests import brute_force
 from tests.factor_checks import errors, vectors_of
-from tests.samples import low_rank_ratings, odd_ratings, ratings_frame, rows_of
+from tests.samples import frame, low_rank_ratings, odd_ratings, ratings_frame, rows_of
 
 
 @pytest.fixture
@@ -102,3 +102,15 @@ def test_tiles_shipped_in_waves_give_the_same_neighbors_and_lists(spark, monkeyp
     scores = brute_force.scores(rated, Kind.USER, 60)
     assert rows_of(model.recommend_users(6)) == brute_force.top_lists(scores, Kind.ITEM, 6)
     assert [wave.by_columns for wave in waves[:4]] == [False, False, True, True]
+
+
+def test_many_requests_are_scored_in_slices_with_the_same_outcomes(spark, monkeypatch, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rated = odd_ratings()
+    requests = frame(spark, [*rated, (None, 1), (1, None), (777, 1), (1, 777)], "user_id long, item_id long")
+    model = NeighborhoodModel.train(ratings_frame(spark, rated), Kind.ITEM, 10)
+    at_once, gather, sizes = rows_of(model.score_pairs(requests)), evidence.gather_evidence, []
+    monkeypatch.setattr(evidence, "gather_evidence", lambda *given: sizes.append(given[0].count()) or gather(*given))
+    monkeypatch.setattr(evidence, "SLICE_REQUESTS", len(rated))
+    assert rows_of(model.score_pairs(requests)) == at_once
+    assert len(sizes) == 2 and max(sizes) < len(rated) < sum(sizes)
