@@ -13,6 +13,7 @@ from tastegraph.operators import evidence, top_lists
 from tastegraph.operators.factorization import train_factors
 from tastegraph.plans.alternating import blocks
 from tastegraph.plans.scratch import ensure_checkpoint_folder, materialize
+from tastegraph.plans.skew import estimated_bytes, lookup, lookup_by
 from tastegraph.plans.sparse import ceilings, product, tiles
 from tests import brute_force
 from tests.factor_checks import errors, vectors_of
@@ -114,3 +115,13 @@ def test_many_requests_are_scored_in_slices_with_the_same_outcomes(spark, monkey
     monkeypatch.setattr(evidence, "SLICE_REQUESTS", len(rated))
     assert rows_of(model.score_pairs(requests)) == at_once
     assert len(sizes) == 2 and max(sizes) < len(rated) < sum(sizes)
+
+
+@pytest.mark.parametrize(("join", "on"), [(lookup, "id"), (lookup_by, ["id"])])
+def test_a_table_whose_files_only_just_pass_the_size_check_is_not_hashed_on_the_driver(spark, set_conf, join, on):
+    rows, table = spark.range(200_000), materialize(spark.range(0, 20_000, 2), "even")
+    for room, is_broadcast in ((2, False), (8, True)):
+        set_conf("spark.sql.autoBroadcastJoinThreshold", str(room * estimated_bytes(table)))
+        joined = join(rows, table, on, "left_semi")
+        assert len(joined.collect()) == 10_000
+        assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
