@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 
 from tastegraph import FactorSettings, Kind, NeighborhoodModel
-from tastegraph.operators import evidence, top_lists
+from tastegraph.operators import evaluation, evidence, top_lists
 from tastegraph.operators.factorization import train_factors
+from tastegraph.plans import parallel
 from tastegraph.plans.alternating import blocks
 from tastegraph.plans.scratch import ensure_checkpoint_folder, materialize
 from tastegraph.plans.skew import estimated_bytes, lookup, lookup_by
@@ -125,3 +126,23 @@ def test_a_table_whose_files_only_just_pass_the_size_check_is_not_hashed_on_the_
         joined = join(rows, table, on, "left_semi")
         assert len(joined.collect()) == 10_000
         assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+
+
+@pytest.fixture
+def large_fit(spark, monkeypatch):
+    """Treats any ratings as many. Gives a stand-in for a fit, which fails if another one's scratch table is on disk."""
+    monkeypatch.setattr(parallel, "CONCURRENT_RATINGS", 1)
+
+    def fit(ratings):
+        kept = materialize(ratings, "large-fit")
+        assert len(list(Path(ensure_checkpoint_folder(spark)).glob("large-fit-*"))) == 1
+        return kept
+
+    return fit
+
+
+def test_large_folds_take_turns(spark, monkeypatch, large_fit):
+    monkeypatch.setattr(evaluation, "neighborhood_error", lambda _, fold, *__: large_fit(fold).groupBy().count())
+    rated = odd_ratings()
+    sizes = dict(evaluation.cross_validate(ratings_frame(spark, rated), Kind.ITEM, n_folds=3).collect())
+    assert sorted(sizes) == [0, 1, 2] and sum(sizes.values()) == len(rated)
