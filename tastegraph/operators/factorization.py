@@ -17,7 +17,7 @@ from tastegraph.operators.least_squares import DEFAULT_SETTINGS, FactorSettings,
 from tastegraph.operators.splitting import TEST, TRAIN, VALIDATION, Splits
 from tastegraph.operators.statistics import degrees
 from tastegraph.operators.stepwise import fit_stepwise
-from tastegraph.plans.parallel import union_over
+from tastegraph.plans.parallel import union_of_fits
 from tastegraph.plans.scratch import ensure_checkpoint_folder, materialize
 from tastegraph.plans.skew import lookup
 
@@ -56,7 +56,7 @@ def search_settings(splits: Splits, grid: Sequence[FactorSettings]) -> DataFrame
 
     # The window has one row per setting.
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("validation_rmse"), "n_factors", "penalty"))
-    return union_over(splits.ratings.sparkSession, try_out, grid).withColumn("best", place == 1)
+    return union_of_fits(splits.train, try_out, grid).withColumn("best", place == 1)
 
 
 def _fit_with_mllib(ratings: DataFrame, settings: FactorSettings) -> FactorModel:

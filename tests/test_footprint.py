@@ -8,8 +8,8 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from tastegraph import FactorSettings, Kind, NeighborhoodModel
-from tastegraph.operators import evaluation, evidence, top_lists
+from tastegraph import FactorSettings, Kind, NeighborhoodModel, Splits
+from tastegraph.operators import evaluation, evidence, factorization, top_lists
 from tastegraph.operators.factorization import train_factors
 from tastegraph.plans import parallel
 from tastegraph.plans.alternating import blocks
@@ -146,3 +146,10 @@ def test_large_folds_take_turns(spark, monkeypatch, large_fit):
     rated = odd_ratings()
     sizes = dict(evaluation.cross_validate(ratings_frame(spark, rated), Kind.ITEM, n_folds=3).collect())
     assert sorted(sizes) == [0, 1, 2] and sum(sizes.values()) == len(rated)
+
+
+def test_large_fits_of_a_grid_take_turns(spark, monkeypatch, large_fit):
+    monkeypatch.setattr(factorization, "train_factors", lambda rows, settings: train_factors(large_fit(rows), settings))
+    grid = [FactorSettings(penalty=penalty, iterations=1) for penalty in (0.1, 100.0)]
+    found = factorization.search_settings(Splits.of(ratings_frame(spark, low_rank_ratings())), grid)
+    assert rows_of(found, "penalty", "best") == [(0.1, True), (100.0, False)]
