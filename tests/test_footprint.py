@@ -2,6 +2,7 @@
 
 import contextlib
 import random
+import threading
 import time
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 
 from tastegraph import FactorSettings, Kind, NeighborhoodModel, Splits
+from tastegraph.jobs import factorization as factor_jobs
 from tastegraph.operators import evaluation, evidence, factorization, top_lists
 from tastegraph.operators.factorization import train_factors
 from tastegraph.plans import parallel
@@ -153,3 +155,31 @@ def test_large_fits_of_a_grid_take_turns(spark, monkeypatch, large_fit):
     grid = [FactorSettings(penalty=penalty, iterations=1) for penalty in (0.1, 100.0)]
     found = factorization.search_settings(Splits.of(ratings_frame(spark, low_rank_ratings())), grid)
     assert rows_of(found, "penalty", "best") == [(0.1, True), (100.0, False)]
+
+
+@pytest.fixture
+def one_at_a_time(monkeypatch):
+    """Treats any ratings as many. Gives a function that makes calls of the named attributes fail if they overlap."""
+    monkeypatch.setattr(parallel, "CONCURRENT_RATINGS", 1)
+    busy = threading.Lock()
+
+    def guard(owner, name):
+        work = getattr(owner, name)
+
+        def alone(*arguments):
+            assert busy.acquire(blocking=False)
+            try:
+                return work(*arguments)
+            finally:
+                busy.release()
+
+        monkeypatch.setattr(owner, name, alone)
+
+    return guard
+
+
+def test_large_models_for_a_comparison_are_trained_in_turn(spark, odd_dir, monkeypatch, one_at_a_time):
+    monkeypatch.setattr(factor_jobs, "train_factors", lambda rows: train_factors(rows, FactorSettings(iterations=1)))
+    one_at_a_time(factor_jobs, "train_factors")
+    one_at_a_time(NeighborhoodModel, "train")
+    assert factor_jobs.als_vs_knn(spark, odd_dir).first().n_pairs > 0
