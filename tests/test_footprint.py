@@ -11,6 +11,7 @@ import pytest
 
 from tastegraph import FactorSettings, Kind, NeighborhoodModel, Splits
 from tastegraph.jobs import factorization as factor_jobs
+from tastegraph.jobs import streams
 from tastegraph.operators import evaluation, evidence, factorization, top_lists
 from tastegraph.operators.factorization import train_factors
 from tastegraph.plans import parallel
@@ -183,3 +184,9 @@ def test_large_models_for_a_comparison_are_trained_in_turn(spark, odd_dir, monke
     one_at_a_time(factor_jobs, "train_factors")
     one_at_a_time(NeighborhoodModel, "train")
     assert factor_jobs.als_vs_knn(spark, odd_dir).first().n_pairs > 0
+
+
+def test_large_versions_of_a_model_are_trained_in_turn(spark, odd_dir, monkeypatch, one_at_a_time):
+    monkeypatch.setattr(streams, "train_factors", lambda rows: train_factors(rows, FactorSettings(iterations=1)))
+    one_at_a_time(streams, "train_factors")
+    assert streams.stream_model_rollover(spark, odd_dir).count() > 0
