@@ -19,9 +19,10 @@ from tastegraph.plans.alternating import blocks
 from tastegraph.plans.scratch import ensure_checkpoint_folder, materialize
 from tastegraph.plans.skew import estimated_bytes, lookup, lookup_by
 from tastegraph.plans.sparse import ceilings, product, tiles
+from tastegraph.sources.keyed import RangeFiles
 from tests import brute_force
 from tests.factor_checks import errors, vectors_of
-from tests.samples import frame, low_rank_ratings, odd_ratings, ratings_frame, rows_of
+from tests.samples import TINY, frame, low_rank_ratings, odd_ratings, ratings_frame, rows_of
 
 
 @pytest.fixture
@@ -190,3 +191,9 @@ def test_large_versions_of_a_model_are_trained_in_turn(spark, odd_dir, monkeypat
     monkeypatch.setattr(streams, "train_factors", lambda rows: train_factors(rows, FactorSettings(iterations=1)))
     one_at_a_time(streams, "train_factors")
     assert streams.stream_model_rollover(spark, odd_dir).count() > 0
+
+
+def test_the_tables_of_a_large_model_are_sorted_in_turn(spark, tmp_path, one_at_a_time):
+    one_at_a_time(RangeFiles, "write")
+    model = NeighborhoodModel.train_into(str(tmp_path), ratings_frame(spark, TINY), Kind.ITEM, 2)
+    assert brute_force.entries_by_id(model.neighbor_lists) == brute_force.neighbors(TINY, Kind.ITEM, 2)
