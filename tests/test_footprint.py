@@ -14,12 +14,14 @@ from tastegraph.jobs import factorization as factor_jobs
 from tastegraph.jobs import streams
 from tastegraph.operators import evaluation, evidence, factorization, top_lists
 from tastegraph.operators.factorization import train_factors
+from tastegraph.operators.publishing import PublishedLists
 from tastegraph.plans import parallel
 from tastegraph.plans.alternating import blocks
 from tastegraph.plans.scratch import ensure_checkpoint_folder, materialize
 from tastegraph.plans.skew import estimated_bytes, lookup, lookup_by
 from tastegraph.plans.sparse import ceilings, product, tiles
 from tastegraph.sources.keyed import RangeFiles
+from tastegraph.sources.tables import read_table
 from tests import brute_force
 from tests.factor_checks import errors, vectors_of
 from tests.samples import TINY, frame, low_rank_ratings, odd_ratings, ratings_frame, rows_of
@@ -197,3 +199,10 @@ def test_the_tables_of_a_large_model_are_sorted_in_turn(spark, tmp_path, one_at_
     one_at_a_time(RangeFiles, "write")
     model = NeighborhoodModel.train_into(str(tmp_path), ratings_frame(spark, TINY), Kind.ITEM, 2)
     assert brute_force.entries_by_id(model.neighbor_lists) == brute_force.neighbors(TINY, Kind.ITEM, 2)
+
+
+def test_a_release_leaves_no_scratch_table_to_the_next(spark, odd_dir, tmp_path):
+    root = Path(ensure_checkpoint_folder(spark))
+    before = set(root.iterdir())
+    changes = PublishedLists(spark, str(tmp_path), 3).take_in(read_table(spark, odd_dir, "ratings"))
+    assert set(root.iterdir()) == before and changes.count() > 0
