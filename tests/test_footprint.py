@@ -22,6 +22,7 @@ from tastegraph.plans.skew import estimated_bytes, lookup, lookup_by
 from tastegraph.plans.sparse import ceilings, product, tiles
 from tastegraph.sources.keyed import RangeFiles
 from tastegraph.sources.tables import read_table
+from tastegraph.streaming.learning import UserLists
 from tests import brute_force
 from tests.factor_checks import errors, vectors_of
 from tests.samples import TINY, frame, low_rank_ratings, odd_ratings, ratings_frame, rows_of
@@ -206,3 +207,10 @@ def test_a_release_leaves_no_scratch_table_to_the_next(spark, odd_dir, tmp_path)
     before = set(root.iterdir())
     changes = PublishedLists(spark, str(tmp_path), 3).take_in(read_table(spark, odd_dir, "ratings"))
     assert set(root.iterdir()) == before and changes.count() > 0
+
+
+def test_the_first_lists_of_a_stream_leave_no_scratch_table(spark, odd_dir, tmp_path):
+    root = Path(ensure_checkpoint_folder(spark))
+    before, stream = set(root.iterdir()), UserLists(spark, str(tmp_path), 3)
+    stream.begin_with(read_table(spark, odd_dir, "ratings"))
+    assert set(root.iterdir()) == before and stream.result().count() > 0
