@@ -31,8 +31,9 @@ from tastegraph.plans.sparse.kernel import EVERY_TURN, run_starts, stripe_of
 from tastegraph.plans.sparse.niches import niches_of
 from tastegraph.plans.sparse.vectors import stats_of, to_entries, to_links
 
-# Entries of either side that one tile may hold. An entry takes 40 to 80 bytes of worker memory.
-TILE_ENTRIES = 8_000_000
+# Entries of either side that one tile may hold. An entry takes 60 to 100 bytes of worker memory, and an executor has a
+# worker per core.
+TILE_ENTRIES = 2_000_000
 # Below this many entries per tile, another task costs more than it saves.
 MIN_TILE_ENTRIES = 8_000
 # Entries per packed record. A longer via list travels as several records.

@@ -18,8 +18,9 @@ from tastegraph.operators.publishing import PublishedLists
 from tastegraph.plans import parallel
 from tastegraph.plans.alternating import blocks
 from tastegraph.plans.scratch import ensure_checkpoint_folder, materialize
-from tastegraph.plans.skew import estimated_bytes, lookup, lookup_by
+from tastegraph.plans.skew import HotKeys, estimated_bytes, lookup, lookup_by
 from tastegraph.plans.sparse import ceilings, product, tiles
+from tastegraph.plans.sparse.vectors import from_entries
 from tastegraph.sources.keyed import RangeFiles
 from tastegraph.sources.tables import read_table
 from tastegraph.streaming.learning import UserLists
@@ -214,3 +215,11 @@ def test_the_first_lists_of_a_stream_leave_no_scratch_table(spark, odd_dir, tmp_
     before, stream = set(root.iterdir()), UserLists(spark, str(tmp_path), 3)
     stream.begin_with(read_table(spark, odd_dir, "ratings"))
     assert set(root.iterdir()) == before and stream.result().count() > 0
+
+
+def test_no_worker_receives_all_of_a_few_million_ratings(spark):
+    entries = spark.range(2_400_000).selectExpr("id div 100 AS id", "id div 2 AS via", "1d AS rating")
+    vectors, vias = from_entries(entries, "rating"), HotKeys("via", 2_400_000, {}, {})
+    tiling = tiles.plan_tiles(vectors.where("id = 0"), vectors, vias, vias)
+    # Rows that are dealt out blindly may draw every column to one tile. Blocks that are cut by load are stored.
+    assert any("/blocks-" in file or "/joined-" in file for file in tiling.placed.inputFiles())
