@@ -112,7 +112,7 @@ class FactorModel(Recommender):
         queries = self.vectors(kind, targets)
         reach = APPROXIMATE_REACH if approximate else 1.0
         seen = self._seen_by(kind, targets) if exclude_seen else None
-        lists = materialize(self._index_of(kind.other).search(queries, n, reach, seen), "top-lists")
+        lists = self._index_of(kind.other).search(queries, n, reach, seen)
         return lists.select("id", "rank", "candidate_id", "score").toDF(kind.column, "rank", kind.other.column, "score")
 
     def prepare_lists(self) -> None:

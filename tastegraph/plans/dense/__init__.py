@@ -1,8 +1,9 @@
 """The highest dot products between two tables of short dense vectors, without scoring every pair.
 
 The candidates are cut into cells of equal size, each with a bounding box. A query first searches its most
-promising cell, which gives it a score to beat. It is then sent only to the cells whose box could hold
-something better. Both passes are equi-joins on the cell.
+promising cell, which gives it a score to beat. Queries with nearby first cells then form large teams, and a team
+receives one copy of each cell whose box could hold something better for any of them. Its task takes those cells one at
+a time and keeps the best so far. A query thus travels twice, however many cells it has to search.
 
 ``search``  the operation
 ``kernel``  the arithmetic inside a task

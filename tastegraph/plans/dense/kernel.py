@@ -5,6 +5,7 @@ This module is sent to the executors by value, so it imports nothing from the pa
 
 from __future__ import annotations
 
+import itertools
 import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -83,6 +84,11 @@ class Boxes:
             ceiling = np.minimum(ceiling, 1 - np.einsum("qcf,qcf->qc", gaps, gaps) / 2)
         return reach * ceiling + (1 - reach) * (points @ self.mean.T)
 
+    def only(self, cell: int) -> Boxes:
+        """The box of one cell."""
+        at = self.cells.searchsorted([cell])
+        return Boxes(self.basis, self.unit_length, self.cells[at], self.low[at], self.mean[at], self.high[at])
+
     def branches(self) -> tuple[Boxes, list[Boxes]]:
         """The boxes of the subtrees half-way down the tree, and those of the cells in each."""
         nodes, starts = np.unique(self.cells >> int(self.cells[0]).bit_length() // 2, return_index=True)
@@ -100,49 +106,135 @@ def first_probes(batches: Iterable[pa.RecordBatch], boxes: Boxes) -> Iterator[pa
         for branch in np.unique(chosen):
             queries = block.filter(chosen == branch)
             best = inner[branch].promise(_matrix(queries), reach).argmax(axis=1)
-            yield _probes(queries, inner[branch].cells[best], np.full(best.size, -np.inf))
+            yield queries.append_column("cell", inner[branch].cells[best])
 
 
-def further_probes(batches: Iterable[pa.RecordBatch], boxes: Boxes, reach: float) -> Iterator[pa.RecordBatch]:
-    """Send each query to the cells, other than its first, that promise more than its score ``to_beat``."""
-    outer, inner = boxes.branches()
+def further_cells(batches: Iterable[pa.RecordBatch], boxes: Boxes, reach: float) -> Iterator[pa.RecordBatch]:
+    """For one ``team``: each ``cell`` with its ``demand``, the queries to which it promises more than ``to_beat``."""
+    (outer, inner), demand = boxes.branches(), np.zeros(boxes.cells[-1] + 1, np.int64)
     for block in _blocks(batches, len(inner)):
-        is_open = outer.promise(_matrix(block), reach=1.0) > block["to_beat"].to_numpy()[:, None] + TIE
+        queries, searched, to_beat = _matrix(block), block["cell"].to_numpy(), block["to_beat"].to_numpy() + TIE
+        is_open = outer.promise(queries, reach=1.0) > to_beat[:, None]
         for branch in np.flatnonzero(is_open.any(axis=0)):
-            queries, cells = block.filter(is_open[:, branch]), inner[branch].cells
-            to_beat, searched = queries["to_beat"].to_numpy(), queries["cell"].to_numpy()
-            promising = inner[branch].promise(_matrix(queries), reach) > to_beat[:, None] + TIE
-            query, cell = np.nonzero(promising & (cells != searched[:, None]))
-            yield _probes(queries.take(query), cells[cell], to_beat[query])
+            rows, cells = np.flatnonzero(is_open[:, branch]), inner[branch].cells
+            promising = inner[branch].promise(queries[rows], reach) > to_beat[rows, None]
+            demand[cells] += (promising & (cells != searched[rows, None])).sum(axis=0)
+    cells = np.flatnonzero(demand).astype(np.int32)
+    yield pa.record_batch({"team": pa.repeat(block["team"][0], len(cells)), "cell": cells, "demand": demand[cells]})
 
 
 def search_cell(probes: pa.Table, members: pa.Table, n: int) -> pa.Table:
-    """Add to each probe the ``candidate_ids`` and ``scores`` of the cell's ``n`` best members above ``to_beat``.
+    """Add to each probe the ``candidate_ids`` and ``scores`` of the cell's ``n`` best members, best first.
 
     The members in a probe's list ``seen``, if there is such a column, are passed over.
     """
-    members = members.sort_by("id")
-    n = min(n, members.num_rows)
-    best, scores = np.zeros((probes.num_rows, n), np.intp), np.full((probes.num_rows, n), -np.inf)
-    to_beat = probes["to_beat"].to_numpy()
-    if best.size:
-        queries, candidates = _matrix(probes), _matrix(members)
-        step = max(1, BLOCK_SCORES // len(candidates))
-        for start in range(0, len(queries), step):
-            block = queries[start : start + step] @ candidates.T
-            if "seen" in probes.column_names:
-                seen = probes["seen"].slice(start, step).combine_chunks()
-                block[seen.value_parent_indices(), np.searchsorted(members["id"], seen.flatten())] = -np.inf
-            hopeful = np.flatnonzero(block.max(axis=1) > to_beat[start : start + step])
-            rows = start + hopeful
-            best[rows] = np.argpartition(block[hopeful], -n, axis=1)[:, -n:]
-            # Summed again in a fixed order, so that a pair has the same score from both of its sides.
-            summed = (queries[rows, None] * candidates[best[rows]]).sum(axis=2)
-            scores[rows] = np.where(block[hopeful[:, None], best[rows]] > -np.inf, summed, -np.inf)
-    found = scores > to_beat[:, None]
-    probes = probes.select(["id", "factors", "cell", "to_beat"])
-    probes = probes.append_column("candidate_ids", _lists(members["id"].to_numpy()[best], found))
-    return probes.append_column("scores", _lists(scores, found)).filter(found.any(axis=1) | np.isinf(to_beat))
+    members, lists = members.sort_by("id"), _Lists.empty(probes.num_rows, min(n, members.num_rows))
+    if lists.ids.size:
+        seen = (np.empty(0, np.intp), np.empty(0, np.int64))
+        if "seen" in probes.column_names:
+            seen = _pairs(np.arange(probes.num_rows), probes["seen"])
+        lists.search(np.arange(probes.num_rows), _matrix(probes), members["id"].to_numpy(), _matrix(members), *seen)
+    return pa.table({**{name: probes[name] for name in ("id", "factors", "cell")}, **lists.columns()})
+
+
+def search_further(batches: Iterable[pa.RecordBatch], boxes: Boxes, n: int, reach: float) -> Iterator[pa.RecordBatch]:
+    """The final ``candidate_ids`` and ``scores`` of each ``id`` of one team.
+
+    The queries arrive first, with the lists from their first cells and no ``demand``. Then, cell after cell, come
+    records with the members that were ``seen_by`` some queries, and one without an ``id`` that has all the members.
+    """
+    batches, own = iter(batches), []
+    for batch in batches:
+        own.append(batch[: batch["demand"].null_count])
+        if len(rest := batch[len(own[-1]) :]):
+            break
+    own = pa.Table.from_batches(own).sort_by("id")
+    ids, searched, to_beat = (own[name].to_numpy() for name in ("id", "cell", "to_beat"))
+    queries, lists = _matrix(own), _Lists.of(own)
+    for members, seen in _cells(itertools.chain([rest], batches)):
+        box, candidate_ids = boxes.only(members["cell"][0].as_py()), members["candidate_ids"].flatten().to_numpy()
+        lists.widen(min(n, lists.ids.shape[1] + len(candidate_ids)))
+        ceilings = box.promise(queries, reach=1.0)[:, 0]
+        rows = np.flatnonzero((ceilings >= lists.scores[:, -1] - TIE) & (searched != box.cells[0]))
+        rows = rows[box.promise(queries[rows], reach)[:, 0] > to_beat[rows] + TIE]
+        candidates = members["factors"].flatten().to_numpy().reshape(len(candidate_ids), -1)
+        seen_by, seen_ids = (pc.list_flatten(seen[name]).to_numpy() for name in ("seen_by", "candidate_ids"))
+        order = np.argsort(seen_by)
+        lists.search(rows, queries, candidate_ids, candidates, ids.searchsorted(seen_by[order]), seen_ids[order])
+    yield pa.record_batch({"id": ids, **lists.columns()})
+
+
+@dataclass
+class _Lists:
+    """Each query's best candidates so far, best first and ties to the lower id. A free place scores minus infinity."""
+
+    ids: np.ndarray
+    scores: np.ndarray
+
+    @classmethod
+    def empty(cls, n_queries: int, width: int) -> _Lists:
+        return cls(np.zeros((n_queries, width), np.int64), np.full((n_queries, width), -np.inf))
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> _Lists:
+        lengths = pc.list_value_length(rows["scores"]).to_numpy()
+        lists, is_taken = cls.empty(len(rows), lengths.max()), np.arange(lengths.max()) < lengths[:, None]
+        lists.ids[is_taken] = pc.list_flatten(rows["candidate_ids"]).to_numpy()
+        lists.scores[is_taken] = pc.list_flatten(rows["scores"]).to_numpy()
+        return lists
+
+    def widen(self, width: int) -> None:
+        if more := width - self.ids.shape[1]:
+            self.ids = np.pad(self.ids, [(0, 0), (0, more)])
+            self.scores = np.pad(self.scores, [(0, 0), (0, more)], constant_values=-np.inf)
+
+    def search(
+        self,
+        rows: np.ndarray,
+        queries: np.ndarray,
+        ids: np.ndarray,
+        candidates: np.ndarray,
+        seen_rows: np.ndarray,
+        seen_ids: np.ndarray,
+    ) -> None:
+        """Let one cell's candidates compete for the lists in ``rows``. Those, ``ids`` and ``seen_rows`` all ascend."""
+        n, step = min(self.ids.shape[1], len(ids)), max(1, BLOCK_SCORES // len(ids))
+        applies = np.isin(seen_rows, rows)
+        seen_rows, seen_places = rows.searchsorted(seen_rows[applies]), ids.searchsorted(seen_ids[applies])
+        for start in range(0, len(rows), step):
+            some, seen = rows[start : start + step], slice(*seen_rows.searchsorted([start, start + step]))
+            block = queries[some] @ candidates.T
+            block[seen_rows[seen] - start, seen_places[seen]] = -np.inf
+            hopeful = np.flatnonzero(block.max(axis=1) > self.scores[some, -1] - TIE)
+            if hopeful.size:
+                some, best = some[hopeful], np.argpartition(block[hopeful], -n, axis=1)[:, -n:]
+                # Summed again in a fixed order, so that a pair has the same score from both of its sides.
+                summed = (queries[some, None] * candidates[best]).sum(axis=2)
+                self._merge(some, ids[best], np.where(block[hopeful[:, None], best] > -np.inf, summed, -np.inf))
+
+    def columns(self) -> dict[str, pa.ListArray]:
+        is_taken = self.scores > -np.inf
+        return {"candidate_ids": _lists(self.ids, is_taken), "scores": _lists(self.scores, is_taken)}
+
+    def _merge(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        ids, scores = np.hstack([self.ids[rows], ids]), np.hstack([self.scores[rows], scores])
+        best = np.lexsort((ids, -scores))[:, : self.ids.shape[1]]
+        self.ids[rows], self.scores[rows] = np.take_along_axis(ids, best, 1), np.take_along_axis(scores, best, 1)
+
+
+def _cells(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Table]]:
+    """Each record without an ``id``, together with the records between it and the one before."""
+    seen = []
+    for batch in batches:
+        start = 0
+        for end in np.flatnonzero(batch["id"].is_null().to_numpy(zero_copy_only=False)).tolist():
+            yield batch[end : end + 1], pa.Table.from_batches([*seen, batch[start:end]])
+            seen, start = [], end + 1
+        seen.append(batch[start:])
+
+
+def _pairs(owners: np.ndarray, lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    return owners.repeat(pc.list_value_length(lists).fill_null(0).to_numpy()), pc.list_flatten(lists).to_numpy()
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], n_cells: int) -> Iterator[pa.RecordBatch]:
@@ -152,10 +244,6 @@ def _blocks(batches: Iterable[pa.RecordBatch], n_cells: int) -> Iterator[pa.Reco
             yield batch.slice(start, step)
 
 
-def _probes(queries: pa.RecordBatch, cells: np.ndarray, to_beat: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"id": queries["id"], "factors": queries["factors"], "cell": cells, "to_beat": to_beat})
-
-
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return pc.list_flatten(rows["factors"]).to_numpy().reshape(rows.num_rows, -1)
 

@@ -6,15 +6,15 @@ import dataclasses
 import functools
 import json
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastegraph.plans.dense import kernel
-from tastegraph.plans.ranking import top_per_group
-from tastegraph.plans.scratch import materialize, scratch_folder, stored, write_and_read
+from tastegraph.plans.scratch import distil, materialize, scratch_folder, stored, write_and_read
 from tastegraph.plans.skew import lookup
 from tastegraph.sources.filesystem import Location
 from tastegraph.sources.keyed import KeyedRows, RangeFiles, open_keyed
@@ -26,10 +26,14 @@ MAX_DEPTH = 15
 SAMPLES_PER_CELL = 32
 # A cell with more queries than this is searched in several shares, each with its own copy of the cell.
 QUERIES_PER_SHARE = 20_000
+# The factors and list entries of one team's queries. That is 200,000 queries with five factors and lists of ten.
+TEAM_NUMBERS = 3_000_000
+# What a team has seen of one cell is spread over this many records.
+SEEN_RECORDS = 8
 BOXES_FILE = "_boxes.json"
 
 _MEMBERS_SCHEMA = "id long, factors array<double>, cell int"
-_PROBES_SCHEMA = "id long, factors array<double>, cell int, to_beat double"
+_LIST_SCHEMA = "candidate_ids array<long>, scores array<double>"
 _RESULT_SCHEMA = "id long, candidate_id long, score double, rank int"
 
 
@@ -79,38 +83,73 @@ class VectorIndex:
 
         With ``reach`` 1 the result is exact, but for the choice among tied scores. A lower reach trusts a
         cell for only that part of the way from its mean to its ceiling, and so searches fewer cells. The pairs
-        of ``id`` and ``candidate_id`` in ``seen`` are passed over; a probe carries only those of its own cell.
+        of ``id`` and ``candidate_id`` in ``seen`` are passed over. Only the result stays on disk.
         """
         if n < 1:
             raise ValueError(f"A list needs room for at least one entry, not {n}")
         if not self._boxes:
             return queries.sparkSession.createDataFrame([], _RESULT_SCHEMA)
+        return distil(queries.sparkSession, "top-lists", lambda: self._ranked(queries, n, reach, seen))
+
+    def _ranked(self, queries: DataFrame, n: int, reach: float, seen: DataFrame | None) -> DataFrame:
         if seen is not None:
             in_cells = lookup(seen, self._members.rows.selectExpr("id AS candidate_id", "cell"), "candidate_id")
-            seen = materialize(in_cells.groupBy("id", "cell").agg(F.collect_list("candidate_id").alias("seen")), "seen")
+            seen = materialize(in_cells, "seen")
         queries = stored(queries.select("id", "factors"), "queries")
-        probe = functools.partial(self._probe, n=n, seen=seen, may_crowd=queries.count() > QUERIES_PER_SHARE)
-        found = probe(queries.mapInArrow(functools.partial(kernel.first_probes, boxes=self._boxes), _PROBES_SCHEMA))
-        if len(self._boxes.cells) > 1:
-            found = materialize(found, "first-cells")
-            to_beat = F.when(F.size("scores") == n, F.array_min("scores")).otherwise(-math.inf)
-            widen = functools.partial(kernel.further_probes, boxes=self._boxes, reach=reach)
-            probes = found.select("id", "factors", "cell", to_beat.alias("to_beat")).mapInArrow(widen, _PROBES_SCHEMA)
-            found = found.unionByName(probe(probes))
-        scored = found.select("id", F.inline(F.arrays_zip("candidate_ids", "scores")).alias("candidate_id", "score"))
-        return top_per_group(scored, "id", [F.desc("score"), F.asc("candidate_id")], n)
+        n_queries = queries.count()
+        probes = queries.mapInArrow(functools.partial(kernel.first_probes, boxes=self._boxes), _MEMBERS_SCHEMA)
+        found = self._probe(probes, n, seen, may_crowd=n_queries > QUERIES_PER_SHARE)
+        if len(self._boxes.cells) > 1 and n_queries:
+            size = _team_size(queries.sparkSession, n_queries, n + len(self._boxes.basis))
+            found = self._widen(_in_teams(materialize(found, "first-cells"), size), n, reach, seen)
+        entries = found.select("id", F.posexplode(F.arrays_zip("candidate_ids", "scores")).alias("place", "entry"))
+        return entries.select("id", "entry.*", F.col("place") + 1).toDF("id", "candidate_id", "score", "rank")
+
+    def _widen(self, found: DataFrame, n: int, reach: float, seen: DataFrame | None) -> DataFrame:
+        """Improve the lists from the first cells by all others. Cells in demand go first, as they rule out the most."""
+        boxes, further_cells, search_further = self._boxes, kernel.further_cells, kernel.search_further
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return further_cells(batches, boxes, reach)
+
+        def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return search_further(batches, boxes, n, reach)
+
+        found = found.withColumn("to_beat", F.coalesce(F.get("scores", n - 1), F.lit(-math.inf)))
+        n_teams = found.agg(F.max("team")).first()[0] + 1
+        teams = found.select("team", "factors", "cell", "to_beat").repartitionById(n_teams, "team").groupBy("team")
+        routes = materialize(teams.applyInArrow(route, "team int, cell int, demand long"), "routes")
+
+        is_saved = isinstance(self._members, RangeFiles)
+        members = self._members.rows_around(routes.select("cell")) if is_saved else self._members.rows
+        cells = members.groupBy("cell").agg(F.sort_array(F.collect_list(F.struct("id", "factors"))).alias("members"))
+        cells = cells.selectExpr("cell", "members.id AS candidate_ids", "flatten(members.factors) AS factors")
+        parts = [found, cells.join(routes.hint("shuffle_hash"), "cell")]
+        if seen is not None:
+            seen = lookup(seen, found.select("id", "team"), "id").join(routes, ["team", "cell"])
+            record = F.pmod(F.xxhash64("id"), F.lit(SEEN_RECORDS)).alias("record")
+            pairs = F.collect_list(F.struct("id", "candidate_id")).alias("pairs")
+            columns = ["record AS id", "pairs.id AS seen_by", "pairs.candidate_id AS candidate_ids"]
+            parts.append(seen.groupBy(*routes.columns, record).agg(pairs).selectExpr(*routes.columns, *columns))
+        parts = map(_with_all_arrays, parts)
+        records = functools.reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
+        order = ["team", F.desc_nulls_first("demand"), "cell", F.asc_nulls_last("id")]
+        teams = records.repartitionById(n_teams, "team").sortWithinPartitions(*order).groupBy("team")
+        return teams.applyInArrow(improve, f"id long, {_LIST_SCHEMA}")
 
     def _probe(self, probes: DataFrame, n: int, seen: DataFrame | None, may_crowd: bool) -> DataFrame:
         is_saved, group = isinstance(self._members, RangeFiles), ["cell"]
-        if seen is not None:
-            probes = probes.join(seen, ["id", "cell"], "left")
-        if may_crowd or is_saved:
+        if may_crowd or is_saved or seen is not None:
             probes = materialize(probes, "probes")
-        members = self._members.rows_around(probes.select("cell")) if is_saved else self._members.rows
+        probed = probes.select("id", "cell")
+        members = self._members.rows_around(probed.select("cell")) if is_saved else self._members.rows
+        if seen is not None:
+            seen = seen.join(probed, probed.columns, "left_semi").groupBy(probed.columns)
+            probes = probes.join(seen.agg(F.collect_list("candidate_id").alias("seen")), probed.columns, "left")
         if may_crowd:
             # One row per cell, so at most 2^MAX_DEPTH.
             n_shares = F.ceil(F.count("*") / QUERIES_PER_SHARE).alias("n_shares")
-            demand = F.broadcast(probes.groupBy("cell").agg(n_shares))
+            demand = F.broadcast(probed.groupBy("cell").agg(n_shares))
             probes = probes.join(demand, "cell").withColumn("share", F.pmod(F.xxhash64("id"), "n_shares"))
             members = members.join(demand, "cell").withColumn("share", F.expr("explode(sequence(0, n_shares - 1))"))
             probes, members, group = probes.drop("n_shares"), members.drop("n_shares"), ["cell", "share"]
@@ -119,7 +158,7 @@ class VectorIndex:
             .cogroup(members.groupBy(group))
             .applyInArrow(
                 lambda probes, members: kernel.search_cell(probes, members, n),
-                f"{_PROBES_SCHEMA}, candidate_ids array<long>, scores array<double>",
+                f"{_MEMBERS_SCHEMA}, {_LIST_SCHEMA}",
             )
         )
 
@@ -130,6 +169,28 @@ def tree_depth(n_vectors: int) -> int:
     return min(MAX_DEPTH, max(0, math.floor(math.log2(n_cells))))
 
 
+def _team_size(spark: SparkSession, n_queries: int, numbers_per_query: int) -> int:
+    """Every team gets its own copies of cells, so there are only as many as memory or idle cores call for."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_queries / QUERIES_PER_SHARE))
+    n_teams = busy_cores * math.ceil(n_queries * numbers_per_query / TEAM_NUMBERS / busy_cores)
+    return math.ceil(n_queries / n_teams)
+
+
+def _in_teams(queries: DataFrame, size: int) -> DataFrame:
+    """Add the ``team``: a run of about ``size`` queries, in the order of their ``cell``."""
+    # One row per cell, so at most 2^MAX_DEPTH.
+    before = F.sum("count").over(Window.orderBy("cell")) - F.col("count")
+    cells = materialize(queries.groupBy("cell").count().withColumn("before", before), "cell-places")
+    team = F.floor((F.col("before") + F.pmod(F.xxhash64("id"), "count")) / size).cast("int")
+    return queries.join(F.broadcast(cells), "cell").select(*queries.columns, team.alias("team"))
+
+
+def _with_all_arrays(records: DataFrame) -> DataFrame:
+    """Empty arrays for the missing ones. Long runs of null arrays are very slow to convert to Arrow."""
+    missing = (name for name in ("factors", "candidate_ids", "scores", "seen_by") if name not in records.columns)
+    return records.withColumns(dict.fromkeys(missing, F.array()))
+
+
 def _sample(candidates: DataFrame, n_candidates: int, size: int) -> pa.Table:
     """About ``size`` candidates, chosen by id so that the cells don't depend on partitioning."""
     drawn = candidates.where(F.pmod(F.xxhash64("id"), F.lit(n_candidates)) < size)

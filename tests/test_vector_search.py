@@ -1,5 +1,7 @@
 """The cell-based search for the highest dot products, against scoring every pair."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from tastegraph.plans.dense import kernel
+from tastegraph.plans.dense import kernel, search
 from tastegraph.plans.dense.search import VectorIndex
+from tastegraph.plans.scratch import ensure_checkpoint_folder, materialize
 from tests.samples import frame, rows_of
 
 VECTORS = "id long, factors array<double>"
@@ -42,6 +45,21 @@ def test_search_is_exact(spark, unit_length, n):
     np.testing.assert_allclose(score.reshape(60, -1), -np.sort(-every_score)[:, :n], atol=2 * kernel.TIE)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_query_is_not_copied_for_every_cell_and_only_its_list_stays_on_disk(spark, monkeypatch):
+    index, root = VectorIndex.build(vector_frame(spark, odd_vectors(2, 300))), Path(ensure_checkpoint_folder(spark))
+    before, n_vectors = set(root.iterdir()), []
+
+    def counted(rows, name):
+        table = materialize(rows, name)
+        n_vectors.append(table.count() if "factors" in table.columns else 0)
+        return table
+
+    monkeypatch.setattr(search, "materialize", counted)
+    assert index.search(vector_frame(spark, odd_vectors(1, 60)), 20).count() == 60 * 20
+    assert max(n_vectors) == 60 and len(set(root.iterdir()) - before) == 1
+
+
 def test_an_empty_side_gives_no_rows(spark):
     some, none = vector_frame(spark, odd_vectors(1, 9)), frame(spark, [], VECTORS)
     assert VectorIndex.build(none).search(some, 3).isEmpty()
