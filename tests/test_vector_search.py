@@ -60,6 +60,23 @@ def test_a_query_is_not_copied_for_every_cell_and_only_its_list_stays_on_disk(sp
     assert max(n_vectors) == 60 and len(set(root.iterdir()) - before) == 1
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_seen_pairs_are_passed_over_in_every_cell_and_leave_no_table_behind(spark, set_conf):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    queries, candidates = odd_vectors(1, 40), odd_vectors(2, 200)
+    every_score = queries @ candidates.T
+    is_seen = np.random.default_rng(0).random(every_score.shape) < np.linspace(0, 1, 40)[:, None]
+    seen = frame(spark, list(map(tuple, np.argwhere(is_seen).tolist())), "id long, candidate_id long")
+    index, root = VectorIndex.build(vector_frame(spark, candidates)), Path(ensure_checkpoint_folder(spark))
+    before = set(root.iterdir())
+    found = rows_of(index.search(vector_frame(spark, queries), 4, seen=seen), "id", "rank", "candidate_id", "score")
+
+    best = -np.sort(np.where(is_seen, np.inf, -every_score))[:, :4]
+    np.testing.assert_allclose([score for *_, score in found], best[np.isfinite(best)], atol=2 * kernel.TIE)
+    assert not any(is_seen[query, candidate] for query, _, candidate, _ in found)
+    assert len(set(root.iterdir()) - before) == 1
+
+
 def test_an_empty_side_gives_no_rows(spark):
     some, none = vector_frame(spark, odd_vectors(1, 9)), frame(spark, [], VECTORS)
     assert VectorIndex.build(none).search(some, 3).isEmpty()
