@@ -4,6 +4,7 @@ In a table, a ``phrase`` is its 64-bit symbols as bytes. Texts come as the 32-bi
 ``hashes`` that stand in for the absent ones. Phrases travel in compressed packs, one per slice of texts and hash
 bucket, and the number of buckets grows with the input. Beyond ``FAN_OUT`` buckets they travel in relays: a pack first
 goes to a range of buckets, where it is joined with others and cut again, so that packs stay long at any input size.
+The weights that are found travel back to their texts in the same way, added up over all the buckets of a task.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from tastegraph.plans.skew import lookup_by
 SYMBOL_BYTES = 8
 SLICE_TOKENS = BUCKET_PHRASES = 400_000
 FAN_OUT, SAMPLES_PER_BUCKET = 1_024, 4_000
+# A task adds up this many weights by text before it sends them on.
+HELD_WEIGHTS = 1_000_000
 SIEVE_BITS_PER_PHRASE, MAX_SIEVE_BITS = 32, 1 << 27
 # Sums of multiples of this are exact up to half a million, and so don't depend on the order of their terms.
 WEIGHT_STEP = 2.0**-34
@@ -95,6 +98,7 @@ def summed_weights(texts: DataFrame, n_tokens: int, weights: DataFrame, tree: Su
     n_weights = weights.count()
     shared = share(texts.sparkSession, (Sieve.of(weights, n_weights), tree))
     texts, n_buckets = texts.select("row", "symbols", "hashes"), _bucket_count(texts, n_tokens + n_weights)
+    n_text_buckets = max(texts.sparkSession.sparkContext.defaultParallelism, n_tokens // BUCKET_PHRASES)
 
     def questions(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
         sieve, frequent = shared.value
@@ -122,18 +126,13 @@ def summed_weights(texts: DataFrame, n_tokens: int, weights: DataFrame, tree: Su
         for part, phrases in _by_length(batches):
             yield from _packs(phrases, _steps(part["weight"].to_numpy()), phrases.shape[1], n_buckets)
 
-    def answer(asked, offered):
-        rows = steps = np.empty(0, np.int64)
-        length = asked["length"][0].as_py() if len(asked) else None
-        if length == IN_TREE:
-            rows, steps = _unpacked(asked, length)
-        elif len(asked) and len(offered):
-            wanted, rows = _unpacked(asked, length)
-            listed, steps = _totals(*_unpacked(offered, length))
-            places = pc.index_in(as_bytes(wanted), value_set=listed).fill_null(ABSENT).to_numpy()
-            rows, steps = rows[places >= 0], steps[places[places >= 0]]
-        rows, owners = np.unique_inverse(rows.ravel())
-        return pa.table({"row": rows, "weight": np.bincount(owners, steps) * WEIGHT_STEP})
+    def answer(batches: Batches) -> Batches:
+        for rows, steps in _pooled(map(_matches, _groups(batches, keys))):
+            yield from _packs(rows[:, None], steps, IN_TREE, n_text_buckets)
+
+    def add_up(packs):
+        rows, steps = _by_row(*_unpacked(packs, IN_TREE))
+        return pa.table({"row": rows, "weight": steps * WEIGHT_STEP})
 
     fraction, keys = min(1.0, SAMPLES_PER_BUCKET / BUCKET_PHRASES), ["length", "bucket"]
     sizes = over_batches(texts.sample(fraction, seed=0), count, "length long, bucket long, size long").groupBy(keys)
@@ -144,8 +143,9 @@ def summed_weights(texts: DataFrame, n_tokens: int, weights: DataFrame, tree: Su
         asked, offered = (lookup_by(side, crowded, keys, "left").fillna(1, "n_shares") for side in (asked, offered))
         asked = asked.withColumn("share", F.pmod(F.xxhash64("pack"), "n_shares"))
         offered, keys = offered.withColumn("share", F.expr("explode(sequence(0L, n_shares - 1))")), [*keys, "share"]
-    answers = asked.groupBy(keys).cogroup(offered.groupBy(keys)).applyInArrow(answer, "row long, weight double")
-    return answers.groupBy("row").agg(F.sum("weight").alias("weight"))
+    both = asked.withColumn("is_asked", F.lit(True)).unionByName(offered.withColumn("is_asked", F.lit(False)))
+    answers = over_batches(both.repartition(*keys).sortWithinPartitions(keys), answer, PACKS)
+    return _relayed(answers, n_text_buckets).groupBy("bucket").applyInArrow(add_up, "row long, weight double")
 
 
 def as_bytes(phrases: np.ndarray) -> pa.Array:
@@ -273,3 +273,49 @@ def _totals(phrases: np.ndarray, values: np.ndarray) -> tuple[pa.Array, np.ndarr
     """The distinct phrases, each with the sum of its values."""
     coded = as_bytes(phrases).dictionary_encode()
     return coded.dictionary, np.bincount(coded.indices.to_numpy(), values).astype(np.int64)
+
+
+def _groups(batches: Batches, keys: list[str]) -> Iterator[pa.Table]:
+    """Each run of rows with equal ``keys``, none of which is negative."""
+    held, last = [], np.full((1, len(keys)), -1)
+    for batch in filter(len, batches):
+        values, start = np.column_stack([batch[key].to_numpy() for key in keys]), 0
+        for end in np.flatnonzero(np.diff(values, axis=0, prepend=last).any(axis=1)).tolist():
+            if held or end:
+                yield pa.Table.from_batches([*held, batch[start:end]])
+            held, start = [], end
+        held.append(batch[start:])
+        last = values[-1:]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _matches(packs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The texts that asked for phrases which one bucket has, each with the sum of their weights in steps."""
+    asked, offered = packs.filter(packs["is_asked"]), packs.filter(pc.invert(packs["is_asked"]))
+    length = packs["length"][0].as_py()
+    if length == IN_TREE:
+        return _by_row(*_unpacked(asked, length))
+    if not (len(asked) and len(offered)):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    (wanted, rows), (listed, steps) = _unpacked(asked, length), _totals(*_unpacked(offered, length))
+    places = pc.index_in(as_bytes(wanted), value_set=listed).fill_null(ABSENT).to_numpy()
+    return _by_row(rows[places >= 0], steps[places[places >= 0]])
+
+
+def _pooled(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows and steps, added up by row over about ``HELD_WEIGHTS`` of them at a time."""
+    held, n_held = [], 0
+    for rows, steps in found:
+        held.append((rows, steps))
+        n_held += len(rows)
+        if n_held >= HELD_WEIGHTS:
+            yield _by_row(*map(np.concatenate, zip(*held)))
+            held, n_held = [], 0
+    if held:
+        yield _by_row(*map(np.concatenate, zip(*held)))
+
+
+def _by_row(rows: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    coded = pa.array(rows.ravel()).dictionary_encode()
+    return coded.dictionary.to_numpy(), np.bincount(coded.indices.to_numpy(), steps).astype(np.int64)

@@ -106,6 +106,22 @@ def test_a_phrase_that_floods_the_held_out_texts_fills_no_task_and_relays_change
     assert_scores(rows_of(model.score()), [(doc_id, *scores(text)) for doc_id, text in training + flood])
 
 
+def test_a_text_gets_one_row_of_weights_however_many_buckets_its_phrases_fall_into(spark, set_conf):
+    model = SuffixTreeModel.train(documents(spark, TRAINING), TreeSettings(max_depth=2, min_share=0.2))
+    set_conf("spark.sql.adaptive.enabled", "false")
+    weighed = phrases.summed_weights(model.corpus, model.n_tokens, model.weights, model.tree, 3)
+    assert len(weighed.collect()) == len(TRAINING)
+    node, n_rows = weighed._jdf.queryExecution().executedPlan(), []
+    # From the result down to where the texts' phrases meet those of the model.
+    while node.nodeName() != "Union":
+        if "Arrow" in node.nodeName():
+            n_rows.append(node.metrics().apply("pythonNumRowsReceived").value())
+        if node.children().size() != 1:
+            break
+        node = node.children().head()
+    assert max(n_rows) == len(TRAINING)
+
+
 @pytest.mark.parametrize("n_buckets", [160, 310_000, 10**9])
 def test_packs_stay_long_and_small_however_many_buckets_there_are(n_buckets):
     pairs = np.random.default_rng(0).zipf(1.3, (400_000, 2)) % 50_000
