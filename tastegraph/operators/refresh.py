@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from tastegraph.operators.factor_model import FactorModel
 from tastegraph.operators.kinds import Kind
 from tastegraph.operators.least_squares import FactorSettings, solve_side, starting_factors
-from tastegraph.plans.scratch import materialize, stored
-from tastegraph.plans.skew import lookup
+from tastegraph.plans.scratch import distil, materialize, scratch_folder, scratch_scope, stored, write_and_read
+from tastegraph.plans.skew import SALT, HotKeys, fits_broadcast, lookup
 
 TOLERANCE = 0.01
 # The ripples are left alone once a half-step gains less than this share of the objective of the vectors that it solves.
@@ -82,28 +82,28 @@ class _Side:
 
     def start(self, ids: DataFrame, partners: _Side) -> None:
         """Give those ``ids`` that lack a vector the best for their known partners, or else a random one."""
-        # A zero vector would stay zero, and hold the vectors around it there, whatever the new ratings say.
-        is_alive = F.exists("factors", lambda factor: F.abs(factor) > 1e-3)
-        ids = materialize(ids.join(self.current(ids).where(is_alive), "id", "left_anti"), "newcomers")
-        folded = solve_side(partners.beside(self._ratings(ids)), self.kind, self.settings).select("id", "factors")
-        factors = F.when(is_alive, F.col("factors")).otherwise(starting_factors(self.settings))
-        started = ids.join(folded, "id", "left").withColumns({"factors": factors, "n_ratings": F.lit(0).cast("long")})
-        self._add_layer(materialize(started, "started"))
+        self._add_layer(distil(ids.sparkSession, "started", lambda: self._started(ids, partners)))
 
     def solve(self, ids: DataFrame, partners: _Side) -> tuple[DataFrame, bool]:
-        """Solve the vectors of ``ids``. Returns the partners that this wakes, and whether it gained next to nothing."""
-        ids = materialize(ids, "woken")
-        ratings, before = self._ratings(ids), self.current(ids)
-        solved = solve_side(partners.beside(ratings), self.kind, self.settings, before)
-        moves = F.isnull("old_factors") | (F.col("gain") > TOLERANCE * F.col("objective"))
-        solved = solved.join(before.toDF("id", "old_n_ratings", "old_factors"), "id", "left")
-        solved = materialize(solved.withColumn("moves", moves), "solved")
+        """Solve the vectors of ``ids``. Returns the partners that this wakes, and whether it gained next to nothing.
+
+        Only vectors and ids stay on disk, and none of the ratings behind them.
+        """
+        folders = {name: scratch_folder(ids.sparkSession, name) for name in ("solved", "woken")}
+        with scratch_scope(ids.sparkSession):
+            ids = stored(ids, "woken")
+            ratings, before = self._ratings(ids), self.current(ids)
+            solved = solve_side(partners.beside(ratings), self.kind, self.settings, before)
+            moves = F.isnull("old_factors") | (F.col("gain") > TOLERANCE * F.col("objective"))
+            solved = solved.join(before.toDF("id", "old_n_ratings", "old_factors"), "id", "left")
+            solved = write_and_read(solved.withColumn("moves", moves), folders["solved"])
+            moved = solved.where("moves").select(F.col("id").alias(self.kind.column))
+            woken = self.kind.other.ids_in(lookup(ratings, moved, self.kind.column, "left_semi"))
+            woken = write_and_read(woken, folders["woken"])
 
         differing = solved.where("moves OR n_ratings <> old_n_ratings")
         self._add_layer(differing.withColumn("factors", F.expr("if(moves, factors, old_factors)")))
         gain, objective = solved.agg(F.expr("sum(gain) FILTER (WHERE moves)"), F.sum("objective")).first()
-        moved = solved.where("moves").select(F.col("id").alias(self.kind.column))
-        woken = self.kind.other.ids_in(lookup(ratings, moved, self.kind.column, "left_semi"))
         return woken, gain is None or gain <= SETTLED * objective
 
     def current(self, ids: DataFrame) -> DataFrame:
@@ -114,14 +114,30 @@ class _Side:
         return _newest(layers)
 
     def beside(self, ratings: DataFrame) -> DataFrame:
-        """Stored ``ratings`` with the ``factors`` of this side. Those without a vector here are left out."""
+        """Stored ``ratings`` with the ``factors`` of this side. Those without a vector here are left out.
+
+        Many ratings are brought together by their other end. Scattered over tasks, nearly each of them would become a
+        partial sum of normal equations, which is several times as large as a vector.
+        """
         vectors = self.current(self.kind.ids_in(ratings)).select(F.col("id").alias(self.kind.column), "factors")
-        return lookup(ratings, vectors, self.kind.column)
+        rated = lookup(ratings, vectors, self.kind.column)
+        if fits_broadcast(ratings):
+            return rated
+        hot = HotKeys.of(ratings, self.kind.other.column)
+        return hot.salted(rated).repartition(*hot.columns).drop(SALT)
 
     def changes(self) -> DataFrame:
         """The rows that replace or join those of the model."""
         return _newest(self._layers).select(self.kind.label, "*")
 
+    def _started(self, ids: DataFrame, partners: _Side) -> DataFrame:
+        # A zero vector would stay zero, and hold the vectors around it there, whatever the new ratings say.
+        is_alive = F.exists("factors", lambda factor: F.abs(factor) > 1e-3)
+        ids = materialize(ids.join(self.current(ids).where(is_alive), "id", "left_anti"), "newcomers")
+        folded = solve_side(partners.beside(self._ratings(ids)), self.kind, self.settings).select("id", "factors")
+        factors = F.when(is_alive, F.col("factors")).otherwise(starting_factors(self.settings))
+        return ids.join(folded, "id", "left").withColumns({"factors": factors, "n_ratings": F.lit(0).cast("long")})
+
     def _ratings(self, ids: DataFrame) -> DataFrame:
         return materialize(self._ratings_of(ids.toDF(self.kind.column)), "active-ratings")
 
