@@ -34,3 +34,10 @@ def test_lists_from_a_saved_model(spark, model, tmp_path):
     model.save(str(tmp_path))
     assert FactorModel.load(spark, str(tmp_path)).recommend_items(3).count() == 3 * N_IDS
     assert not working_tables(spark)
+
+
+def test_lists_that_are_judged_by_their_hits(spark, model):
+    held_out = ratings_frame(spark, {(1, 2): 5.0, (3, 4): 5.0})
+    hits = lists_with_hits(model, model.ratings, held_out, N_IDS, 4.0).collect()
+    assert [(len(row["items"]), row.n_hits) for row in hits] == 2 * [(N_IDS - 1, 1)]
+    assert not working_tables(spark)
