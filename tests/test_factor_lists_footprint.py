@@ -41,3 +41,8 @@ def test_lists_that_are_judged_by_their_hits(spark, model):
     hits = lists_with_hits(model, model.ratings, held_out, N_IDS, 4.0).collect()
     assert [(len(row["items"]), row.n_hits) for row in hits] == 2 * [(N_IDS - 1, 1)]
     assert not working_tables(spark)
+
+
+def test_lists_of_similar_items(spark, model):
+    assert model.most_similar(Kind.ITEM, 3).where("id <> neighbor_id").count() == 3 * N_IDS
+    assert not working_tables(spark)
