@@ -46,3 +46,8 @@ def test_lists_that_are_judged_by_their_hits(spark, model):
 def test_lists_of_similar_items(spark, model):
     assert model.most_similar(Kind.ITEM, 3).where("id <> neighbor_id").count() == 3 * N_IDS
     assert not working_tables(spark)
+
+
+def test_approximate_lists(spark, model):
+    assert model.recommend(Kind.USER, 15, approximate=True).count() == 15 * N_IDS
+    assert not working_tables(spark)
