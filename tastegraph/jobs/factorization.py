@@ -24,7 +24,7 @@ from tastegraph.operators.requests import distinct_score_requests
 from tastegraph.operators.splitting import Splits
 from tastegraph.operators.stepwise import ResumableRun
 from tastegraph.plans.parallel import fits_at_once, side_by_side
-from tastegraph.plans.scratch import materialize, scratch_folder
+from tastegraph.plans.scratch import materialize, scratch_folder, scratch_scope
 from tastegraph.sources.tables import read_table
 
 LIST_LENGTH = 10
@@ -81,7 +81,8 @@ def als_load_predict(spark: SparkSession, data_dir: str, folder: str | None = No
 def als_load_recommend(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Save the model, and answer the list requests from its folder alone, with titles and similar items."""
     folder = folder or scratch_folder(spark, "factor-model")
-    _model(spark, data_dir).save(folder)
+    with scratch_scope(spark):
+        _model(spark, data_dir).save(folder)
     return answer_from_saved_model(folder, *(read_table(spark, data_dir, name) for name in ("list_requests", "movies")))
 
 

@@ -3,6 +3,11 @@
 Each side's ids are hashed into blocks, and a block keeps the ratings of its ids. In a half-step it receives the vectors
 of their partners, solves its own, and sends each of those once to every block that needs it. That is one shuffle.
 
+Among many hashed blocks, nearly every rating makes a vector travel. So a large fit first finds the niches of the
+ratings by label propagation (Raghavan et al., 2007), and moves each niche's ids into the same blocks. A vector then
+travels once for its niche, and once for each rating outside it. Ratings without niches gain nothing, and lose only the
+time of that search. An id's ratings are summed in the same order in any block.
+
 An id with too many ratings for a block is *busy*, and its ratings stay with its partners alone. Their blocks add up its
 normal equations and send it those sums instead of vectors. The equations are the same either way, so the number of
 blocks and the choice of busy ids can follow the size of the data and of the cluster without changing a result.

@@ -6,7 +6,9 @@ number of those. This module is sent to the executors by value, so it imports no
 
 from __future__ import annotations
 
+import itertools
 import sys
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,13 +18,21 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The arrays of a block. A row is a place among its ids, and a partner one among the ids that they rate, in order.
+# The arrays of a block. A row is a place among its ids, and a partner one among those they rate, by block and id.
 ARRAYS = {
     "ids": np.dtype("i8"),
     "ratings": np.dtype([("row", "i4"), ("partner", "i4"), ("value", "f8")]),
     "routes": np.dtype([("block", "i4"), ("row", "i4")]),
     "of_busy_partners": np.dtype([("block", "i4"), ("row", "i4"), ("id", "i8"), ("value", "f8")]),
 }
+# An entry that is not rated only says where its id's vector is needed.
+ENTRY = np.dtype(
+    [("id", "i8"), ("via_block", "i4"), ("is_summed", "?"), ("via", "i8"), ("value", "f8"), ("is_rated", "?")]
+)
+PLACE = np.dtype([("id", "i8"), ("block", "i4")])
+LABEL = np.dtype("u4")
+# A task collects about this many entries before it sends them to their blocks.
+DISPATCHED_ENTRIES = 500_000
 
 
 @dataclass(frozen=True)
@@ -74,15 +84,27 @@ class Equations:
         return pa.record_batch({"id": ids, **solved, "factors": factors})
 
 
-def pack(entries: pa.Table) -> pa.Table:
-    """One row with the arrays of a block. An entry without a rating only says where its id's vector is needed."""
-    entries = entries.sort_by([("id", "ascending"), ("via", "ascending")])
-    ids, rows = np.unique_inverse(entries["id"].to_numpy())
-    blocks, is_summed = entries["via_block"].to_numpy(), entries["is_summed"].to_numpy()
-    routes = np.unique(blocks[~is_summed].astype(np.int64) << 32 | rows[~is_summed])
-    is_rated = entries["rating"].is_valid().to_numpy()
-    vias, values = (entries[name].fill_null(0).to_numpy() for name in ("via", "rating"))
+def dispatch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn rows of entries into messages to their blocks."""
+    batches = iter(batches)
+    for first in batches:
+        more = itertools.islice(batches, DISPATCHED_ENTRIES // max(1, len(first)))
+        rows = pa.Table.from_batches([first, *more])
+        given = (rows[name].to_numpy() for name in ("id", "via_block", "is_summed"))
+        rated = (rows[name].fill_null(0).to_numpy() for name in ("via", "rating"))
+        entries = _records(ENTRY, *given, *rated, rows["rating"].is_valid().to_numpy())
+        yield from _dispatched(rows["block"].to_numpy(), entries).to_batches()
+
+
+def pack(messages: pa.Table) -> pa.Table:
+    """One row with the arrays of a block, from the entries that were sent to it."""
+    entries = _contents(messages, ENTRY)
+    entries = entries[np.lexsort((entries["via"], entries["id"]))]
+    ids, blocks, is_summed, vias, values, is_rated = (np.ascontiguousarray(entries[name]) for name in ENTRY.names)
+    ids, rows = np.unique_inverse(ids)
+    routes = _distinct(blocks[~is_summed].astype(np.int64) << 32 | rows[~is_summed])
     _, places = np.unique_inverse(vias[is_rated])
+    _, places = np.unique_inverse(blocks[is_rated].astype(np.int64) << 32 | places)
     summed = np.flatnonzero(is_summed)[np.lexsort((vias[is_summed], blocks[is_summed]))]
     arrays = {
         "ids": ids,
@@ -90,7 +112,7 @@ def pack(entries: pa.Table) -> pa.Table:
         "routes": _records(ARRAYS["routes"], routes >> 32, routes & 0xFFFFFFFF),
         "of_busy_partners": _records(ARRAYS["of_busy_partners"], *(a[summed] for a in (blocks, rows, vias, values))),
     }
-    return pa.table({"block": entries["block"][:1], **{name: [array.tobytes()] for name, array in arrays.items()}})
+    return pa.table({"own_block": messages["block"][:1], **{name: [_to_planes(a)] for name, a in arrays.items()}})
 
 
 def send(packed: pa.Table, vectors: pa.Table, equations: Equations) -> pa.Table:
@@ -109,38 +131,121 @@ def relay(packed: pa.Table, messages: pa.Table, equations: Equations) -> pa.Tabl
 def finish(packed: pa.Table, messages: pa.Table, equations: Equations) -> pa.Table:
     """Solve a block's vectors from its messages, and return them."""
     block = _unpacked(packed)
-    return pa.table(equations.solved_rows(block["ids"], _received(block, messages, equations)))
+    solved = pa.table(equations.solved_rows(block["ids"], _received(block, messages, equations)))
+    return solved.append_column("block", [block["number"].repeat(len(solved))])
 
 
-def _received(block: dict[str, np.ndarray], messages: pa.Table, equations: Equations) -> np.ndarray:
-    def contents(is_summed: bool) -> np.ndarray:
-        chosen = messages["records"].filter(pc.equal(messages["is_summed"], is_summed))
-        return np.frombuffer(b"".join(chosen.to_pylist()), _message(equations.n_sums if is_summed else equations.size))
+def propose(packed: pa.Table) -> pa.Table:
+    """Start a label propagation: each id tells its partners a hash of itself."""
+    block = _unpacked(packed)
+    return _routed(block, _own_labels(block))
+
+
+def vote(packed: pa.Table, messages: pa.Table) -> pa.Table:
+    """Each id takes the label that most of its partners have, and tells them."""
+    block = _unpacked(packed)
+    return _routed(block, _elected(block, messages))
+
+
+def count_votes(packed: pa.Table, messages: pa.Table) -> pa.Table:
+    """Each id's present ``block``, its last label as its ``niche``, and the ``load`` that it puts on a block."""
+    block = _unpacked(packed)
+    ids, niches = block["ids"], _elected(block, messages).astype(np.int64)
+    loads = 1 + np.bincount(block["ratings"]["row"], minlength=len(ids))
+    return pa.table({"block": block["number"].repeat(len(ids)), "id": ids, "niche": niches, "load": loads})
+
+
+def announce(packed: pa.Table, places: pa.Table) -> pa.Table:
+    """Tell each id's partners its ``new_block``. One more message, marked as summed, keeps those for :func:`move`."""
+    block = _unpacked(packed)
+    places = _records(PLACE, block["ids"], places.sort_by("id")["new_block"].to_numpy())
+    return pa.concat_tables([_routed(block, places), _addressed(block["number"].repeat(len(places)), places, True)])
+
+
+def move(packed: pa.Table, messages: pa.Table) -> pa.Table:
+    """Send a block's entries to the new blocks of their ids, and tell its busy partners where they have gone."""
+    block = _unpacked(packed)
+    ratings, of_busy = block["ratings"], block["of_busy_partners"]
+    own, other = _contents(messages, PLACE, True)[ratings["row"]], _contents(messages, PLACE)[ratings["partner"]]
+    is_summed = np.isin(ratings["row"], of_busy["row"]) & np.isin(other["id"], of_busy["id"])
+    entries = _records(ENTRY, own["id"], other["block"], is_summed, other["id"], ratings["value"], True)
+    needs = np.column_stack([other["block"][is_summed], other["id"][is_summed], own["block"][is_summed]])
+    busy_blocks, busy_ids, needed_in = np.unique(needs, axis=0).T
+    routes = _records(ENTRY, busy_ids, needed_in, False, 0, 0.0, False)
+    return _dispatched(np.append(own["block"], busy_blocks).astype(np.int32), np.append(entries, routes))
+
+
+def _own_labels(block: dict[str, np.ndarray]) -> np.ndarray:
+    return (block["ids"].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(LABEL)
 
-    vectors, summed, ratings = contents(False), contents(True), block["ratings"]
-    factors = np.ascontiguousarray(vectors["numbers"][np.argsort(vectors["id"])].T)
+
+def _elected(block: dict[str, np.ndarray], messages: pa.Table) -> np.ndarray:
+    """Ties go to the highest label, which lets one label win a whole niche. An id without a vote keeps its own."""
+    ratings, labels = block["ratings"], _own_labels(block)
+    ballots = ratings["row"].astype(np.int64) << 32 | _contents(messages, LABEL)[ratings["partner"]]
+    ballots, counts = np.unique(ballots, return_counts=True)
+    starts = np.flatnonzero(np.diff(ballots >> 32, prepend=-1))
+    labels[ballots[starts] >> 32] = np.maximum.reduceat(counts << 32 | ballots & 0xFFFFFFFF, starts) & 0xFFFFFFFF
+    return labels
+
+
+def _received(block: dict[str, np.ndarray], messages: pa.Table, equations: Equations) -> np.ndarray:
+    summed, ratings = _contents(messages, _message(equations.n_sums), True), block["ratings"]
+    factors = np.ascontiguousarray(_contents(messages, np.dtype("f8")).reshape(-1, equations.size).T)
     sums = equations.sums(ratings["row"], len(block["ids"]), factors.take(ratings["partner"], axis=1), ratings["value"])
     np.add.at(sums, block["ids"].searchsorted(summed["id"]), summed["numbers"])
     return sums
 
 
 def _messages(block: dict[str, np.ndarray], factors: np.ndarray, equations: Equations) -> pa.Table:
-    routes, ratings = block["routes"], block["of_busy_partners"]
-    vectors = _addressed(routes["block"], block["ids"][routes["row"]], factors[routes["row"]], is_summed=False)
+    vectors, ratings = _routed(block, factors), block["of_busy_partners"]
     if not len(ratings):
         return vectors
     is_first = np.append(True, ratings["id"][1:] != ratings["id"][:-1])
     own = factors.T.take(ratings["row"], axis=1)
     sums = equations.sums(is_first.cumsum() - 1, is_first.sum(), own, ratings["value"])
-    return pa.concat_tables([vectors, _addressed(ratings["block"][is_first], ratings["id"][is_first], sums, True)])
+    sums = _records(_message(equations.n_sums), ratings["id"][is_first], sums)
+    return pa.concat_tables([vectors, _addressed(ratings["block"][is_first], sums, True, block["number"])])
+
+
+def _routed(block: dict[str, np.ndarray], per_id: np.ndarray) -> pa.Table:
+    """Send what each id has to the blocks that need it. They know whose it is from the order, so no id travels."""
+    return _addressed(block["routes"]["block"], per_id[block["routes"]["row"]], False, block["number"])
+
+
+def _dispatched(blocks: np.ndarray, entries: np.ndarray) -> pa.Table:
+    order = np.argsort(blocks, kind="stable")
+    return _addressed(blocks[order], entries[order], False)
+
+
+def _addressed(blocks: np.ndarray, records: np.ndarray, is_summed: bool, sender: np.ndarray | int = 0) -> pa.Table:
+    """One message for each run of equal ``blocks``: the length of its records, and then those, compressed."""
+    starts, codec = np.flatnonzero(np.diff(blocks, prepend=-1)), pa.Codec("zstd")
+    runs = (_to_planes(records[start:end]) for start, end in itertools.pairwise([*starts, len(blocks)]))
+    contents = pa.array([len(run).to_bytes(8) + codec.compress(run, asbytes=True) for run in runs], pa.binary())
+    labels = {"sender": np.full(len(starts), sender, np.int32), "is_summed": np.full(len(starts), is_summed)}
+    return pa.table({"block": blocks[starts], **labels, "records": contents})
+
+
+def _contents(messages: pa.Table, dtype: np.dtype, is_summed: bool = False) -> np.ndarray:
+    """The records of one kind of message, in order of their senders."""
+    chosen, codec = messages.filter(pc.equal(messages["is_summed"], is_summed)).sort_by("sender"), pa.Codec("zstd")
+    runs = (codec.decompress(run[8:], int.from_bytes(run[:8])) for run in chosen["records"].to_pylist())
+    return np.concatenate([np.empty(0, dtype), *(_from_planes(run, dtype) for run in runs)])
+
+
+def _to_planes(records: np.ndarray) -> bytes:
+    """The first bytes of all records, then the second ones, and so on, which compresses far better."""
+    return records.ravel().view(np.uint8).reshape(-1, records.itemsize).T.copy().tobytes()
+
+
+def _from_planes(planes: bytes, dtype: np.dtype) -> np.ndarray:
+    return np.frombuffer(planes, np.uint8).reshape(dtype.itemsize, -1).T.copy().ravel().view(dtype)
 
 
-def _addressed(blocks: np.ndarray, ids: np.ndarray, numbers: np.ndarray, is_summed: bool) -> pa.Table:
-    """One message for each run of equal ``blocks``."""
-    records, starts = _records(_message(numbers.shape[1]), ids, numbers), np.flatnonzero(np.diff(blocks, prepend=-1))
-    offsets = (np.append(starts, len(ids)) * records.itemsize).astype(np.int32)
-    contents = pa.Array.from_buffers(pa.binary(), len(starts), [None, *map(pa.py_buffer, (offsets, records))])
-    return pa.table({"block": blocks[starts], "is_summed": np.full(len(starts), is_summed), "records": contents})
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    numbers = np.sort(numbers)
+    return numbers[np.diff(numbers, prepend=-1) != 0]
 
 
 def _message(width: int) -> np.dtype:
@@ -155,4 +260,5 @@ def _records(dtype: np.dtype, *fields: np.ndarray) -> np.ndarray:
 
 
 def _unpacked(packed: pa.Table) -> dict[str, np.ndarray]:
-    return {name: np.frombuffer(b"".join(packed[name].to_pylist()), dtype) for name, dtype in ARRAYS.items()}
+    arrays = {name: _from_planes(b"".join(packed[name].to_pylist()), dtype) for name, dtype in ARRAYS.items()}
+    return {"number": packed["own_block"].to_numpy(), **arrays}
