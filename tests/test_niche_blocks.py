@@ -56,3 +56,8 @@ def test_blocks_by_niche_send_under_half_the_vectors_and_give_the_same_model(spa
 def test_a_saved_model_answers_without_the_tables_of_its_fit(spark, odd_dir, left_behind):
     assert jobs.als_load_recommend(spark, odd_dir).count() > 0
     assert not left_behind() & {"ratings", "factors", "cells", "hashed-blocks", "blocks", "places"}
+
+
+def test_judging_lists_leaves_only_their_hits(spark, odd_dir, left_behind):
+    assert jobs.als_ranking_metrics(spark, odd_dir).count() > 0
+    assert left_behind() == {"hits"}
