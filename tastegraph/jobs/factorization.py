@@ -57,7 +57,7 @@ def als_recommend_users(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH
 
 def als_recommend_unseen(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
     """List for every user the best items that they haven't rated."""
-    return _model(spark, data_dir).recommend_items(n, exclude_seen=True)
+    return distil(spark, "unseen-lists", lambda: _model(spark, data_dir).recommend_items(n, exclude_seen=True))
 
 
 def approx_als_recommend_items(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:

@@ -61,3 +61,8 @@ def test_a_saved_model_answers_without_the_tables_of_its_fit(spark, odd_dir, lef
 def test_judging_lists_leaves_only_their_hits(spark, odd_dir, left_behind):
     assert jobs.als_ranking_metrics(spark, odd_dir).count() > 0
     assert left_behind() == {"hits"}
+
+
+def test_listing_unseen_items_leaves_only_the_lists(spark, odd_dir, left_behind):
+    assert jobs.als_recommend_unseen(spark, odd_dir).count() > 0
+    assert left_behind() == {"unseen-lists"}
