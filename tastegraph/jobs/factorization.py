@@ -14,7 +14,7 @@ from tastegraph.operators.evaluation import error_on_common_pairs, list_quality,
 from tastegraph.operators.factor_model import FactorModel
 from tastegraph.operators.factorization import search_settings, train_factors
 from tastegraph.operators.kinds import Kind
-from tastegraph.operators.least_squares import FactorSettings
+from tastegraph.operators.least_squares import DEFAULT_SETTINGS, FactorSettings
 from tastegraph.operators.neighborhood import NeighborhoodModel
 from tastegraph.operators.ratings import prepare_ratings, unique_ratings
 from tastegraph.operators.recommender import Recommender
@@ -67,7 +67,7 @@ def approx_als_recommend_items(spark: SparkSession, data_dir: str, n: int = LIST
 
 def als_similar_items(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
     """Find each item's nearest items by the direction of their vectors, which takes no shared raters."""
-    return _model(spark, data_dir).most_similar(Kind.ITEM, n).withColumnRenamed("id", "item_id")
+    return _bare_model(spark, data_dir).most_similar(Kind.ITEM, n).withColumnRenamed("id", "item_id")
 
 
 def als_load_predict(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -160,3 +160,8 @@ def _all_three(train: DataFrame) -> dict[str, Recommender]:
 
 def _model(spark: SparkSession, data_dir: str) -> FactorModel:
     return train_factors(prepare_ratings(read_table(spark, data_dir, "ratings")))
+
+
+def _bare_model(spark: SparkSession, data_dir: str) -> FactorModel:
+    """The model without its ratings, so that only its vectors are on disk while it is used."""
+    return FactorModel(distil(spark, "factors", lambda: _model(spark, data_dir).factors), DEFAULT_SETTINGS)
