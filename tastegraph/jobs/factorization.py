@@ -62,7 +62,7 @@ def als_recommend_unseen(spark: SparkSession, data_dir: str, n: int = LIST_LENGT
 
 def approx_als_recommend_items(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
     """List nearly the best items for every user, searching only the most promising parts of the catalogue."""
-    return _model(spark, data_dir).recommend(Kind.USER, n, approximate=True)
+    return _bare_model(spark, data_dir).recommend(Kind.USER, n, approximate=True)
 
 
 def als_similar_items(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:

@@ -71,3 +71,8 @@ def test_listing_unseen_items_leaves_only_the_lists(spark, odd_dir, left_behind)
 def test_similar_items_are_searched_without_the_ratings_on_disk(spark, odd_dir, left_behind):
     assert jobs.als_similar_items(spark, odd_dir).count() > 0
     assert left_behind() == {"factors", "cells", "top-lists"}
+
+
+def test_approximate_lists_are_searched_without_the_ratings_on_disk(spark, odd_dir, left_behind):
+    assert jobs.approx_als_recommend_items(spark, odd_dir).count() > 0
+    assert left_behind() == {"factors", "cells", "top-lists"}
