@@ -8,6 +8,7 @@ import pytest
 
 from tastegraph import FactorSettings
 from tastegraph.jobs import factorization as jobs
+from tastegraph.jobs import streams
 from tastegraph.operators.factorization import train_factors
 from tastegraph.plans.alternating import blocks
 from tastegraph.plans.scratch import ensure_checkpoint_folder
@@ -76,3 +77,16 @@ def test_similar_items_are_searched_without_the_ratings_on_disk(spark, odd_dir,
 def test_approximate_lists_are_searched_without_the_ratings_on_disk(spark, odd_dir, left_behind):
     assert jobs.approx_als_recommend_items(spark, odd_dir).count() > 0
     assert left_behind() == {"factors", "cells", "top-lists"}
+
+
+def test_saving_a_model_frees_each_index_once_it_is_written(spark, tmp_path, left_behind):
+    model = jobs.train_factors(ratings_frame(spark, niche_ratings()))
+    model.save(str(tmp_path))
+    assert "cells" not in left_behind()
+    assert model.recommend_items(2).count() == 2 * 602
+
+
+def test_a_stream_of_requests_is_served_without_the_tables_of_the_fit(spark, odd_dir, monkeypatch, left_behind):
+    monkeypatch.setattr(streams, "train_factors", jobs.train_factors)
+    assert streams.stream_list_requests(spark, odd_dir).count() > 0
+    assert not left_behind() & {"ratings", "users", "factors", "cells"}
