@@ -48,6 +48,8 @@ MAX_JOININGS = 6
 TURNS = 4
 # A wave ships about this many entries. Each reads all via lists again, so beyond MAX_WAVES the waves grow instead.
 WAVE_ENTRIES, MAX_WAVES = 500_000_000, 12
+# Above this many entries, a wave also ships at most this many copies of the operands, so that its disk follows theirs.
+MIN_WAVE_ENTRIES, WAVE_COPIES = 125_000_000, 2
 # Beyond this many tiles, a task works through several in turn.
 MAX_TASKS = 100_000
 # Copying a row entry to another stripe costs about as much as copying this many column entries.
@@ -132,7 +134,8 @@ def plan_by_load(rows: DataFrame, cols: DataFrame, row_vias: HotKeys, col_vias:
 
 def in_waves(tiling: Tiling, rows: DataFrame, cols: DataFrame, row_vias: HotKeys, col_vias: HotKeys) -> list[Tiling]:
     """The tiling in runs of blocks, each numbered from 0, that are to be shipped one after the other."""
-    tiles_per_wave = max(rows.sparkSession.sparkContext.defaultParallelism, WAVE_ENTRIES // TILE_ENTRIES)
+    entries_per_wave = min(WAVE_ENTRIES, max(MIN_WAVE_ENTRIES, WAVE_COPIES * (row_vias.n_rows + col_vias.n_rows)))
+    tiles_per_wave = max(rows.sparkSession.sparkContext.defaultParallelism, entries_per_wave // TILE_ENTRIES)
     # About half of a tile is shipped anew in every further turn.
     n_tiles = tiling.n_blocks * tiling.n_stripes * (1 + tiling.n_turns) / 2
     n_waves = min(MAX_WAVES, math.ceil(n_tiles / tiles_per_wave))
