@@ -1,8 +1,18 @@
 """What planning and shipping the tiles of a large product put on disk."""
 
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from tastegraph import Kind
+from tastegraph.operators.similarity import nearest_neighbors
+from tastegraph.plans import skew
 from tastegraph.plans.skew import HotKeys
-from tastegraph.plans.sparse import tiles
+from tastegraph.plans.sparse import product, tiles
 from tastegraph.plans.sparse.vectors import from_entries
+from tests import brute_force
+from tests.samples import ratings_frame
 
 
 def test_a_wave_ships_only_a_few_copies_of_the_operands(spark):
@@ -10,3 +20,46 @@ def test_a_wave_ships_only_a_few_copies_of_the_operands(spark):
     vias, tiling = HotKeys("via", 40_000_000, {}, {}), tiles.Tiling(vectors.selectExpr("*", "0 AS block"), 800)
     sizes = [wave.n_blocks for wave in tiles.in_waves(tiling, vectors, vectors, vias, vias)]
     assert sum(sizes) == 800 and max(sizes) * tiles.TILE_ENTRIES <= 4 * vias.n_rows
+
+
+@pytest.fixture
+def tile_sizes(spark, monkeypatch):
+    """Gives a function that finds the exact neighbours of items in niches, and returns the entries of each tile."""
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
+    monkeypatch.setattr(tiles, "TILE_ENTRIES", 8_000)
+    draw, sizes = random.Random(0), []
+    rated = {(user, user % 20 + 20 * draw.randrange(30)): 1.0 + user % 5 for user in range(3_000) for _ in range(7)}
+
+    def measured(*operands):
+        records = tiles.gather_tiles(*operands)
+        sizes[:] = [n for _, n in records.groupBy("tile").agg(F.sum(F.size("value"))).collect()]
+        return records
+
+    def run():
+        lists = nearest_neighbors(ratings_frame(spark, rated), Kind.ITEM, 3)
+        assert brute_force.entries_by_id(lists) == brute_force.neighbors(rated, Kind.ITEM, 3)
+        return list(sizes)
+
+    monkeypatch.setattr(product, "gather_tiles", measured)
+    return run
+
+
+def test_tiles_planned_from_a_sample_of_the_vias_keep_their_size(monkeypatch, tile_sizes):
+    beside, shares = tiles._ListLengths.beside, []
+
+    def counted(self, links, *names):
+        joined = beside(self, links, *names)
+        shares.append(joined.count() / links.count())
+        return joined
+
+    monkeypatch.setattr(tiles._ListLengths, "beside", counted)
+    monkeypatch.setattr(tiles, "MIN_SAMPLED_ENTRIES", 1)
+    assert max(tile_sizes()) < 1.5 * tiles.TILE_ENTRIES
+    assert len(shares) == 2 and max(shares) < 0.1
+
+
+def test_a_long_via_list_counts_in_full_whether_or_not_it_is_drawn(spark):
+    entries = spark.range(20 * 600).selectExpr("id div 20 AS id", "id % 20 AS via", "1d AS rating")
+    vectors = from_entries(entries, "rating")
+    loads = tiles._loads(vectors, tiles._ListLengths.of(vectors, 1, tiles.SAMPLING_STEP))
+    assert [row.load for row in loads.collect()] == 600 * [20 * 601]
