@@ -63,3 +63,11 @@ def test_a_long_via_list_counts_in_full_whether_or_not_it_is_drawn(spark):
     vectors = from_entries(entries, "rating")
     loads = tiles._loads(vectors, tiles._ListLengths.of(vectors, 1, tiles.SAMPLING_STEP))
     assert [row.load for row in loads.collect()] == 600 * [20 * 601]
+
+
+def test_rating_vectors_of_one_niche_share_a_tile_and_draw_far_fewer_entries(monkeypatch, tile_sizes):
+    by_min_hash = sum(tile_sizes())
+    monkeypatch.setattr(tiles, "MIN_NICHE_LOAD", 0)
+    monkeypatch.setattr(tiles, "NICHE_LOAD_PER_ENTRY", 0)
+    sizes = tile_sizes()
+    assert sum(sizes) < by_min_hash / 2 and max(sizes) <= tiles.TILE_ENTRIES
