@@ -1,6 +1,7 @@
 """What planning and shipping the tiles of a large product put on disk."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 from tastegraph import Kind
 from tastegraph.operators.similarity import nearest_neighbors
 from tastegraph.plans import skew
+from tastegraph.plans.scratch import ensure_checkpoint_folder
 from tastegraph.plans.skew import HotKeys
-from tastegraph.plans.sparse import product, tiles
+from tastegraph.plans.sparse import ceilings, product, tiles
+from tastegraph.plans.sparse.kernel import WeightedMean
 from tastegraph.plans.sparse.vectors import from_entries
 from tests import brute_force
 from tests.samples import ratings_frame
@@ -71,3 +74,14 @@ def test_rating_vectors_of_one_niche_share_a_tile_and_draw_far_fewer_entries(mon
     monkeypatch.setattr(tiles, "NICHE_LOAD_PER_ENTRY", 0)
     sizes = tile_sizes()
     assert sum(sizes) < by_min_hash / 2 and max(sizes) <= tiles.TILE_ENTRIES
+
+
+def test_only_the_latest_copy_of_the_unsettled_rows_stays_on_disk(spark, monkeypatch):
+    monkeypatch.setattr(ceilings, "MIN_RECORDS", 0)
+    monkeypatch.setattr(ceilings, "MIN_SETTLED_SHARE", 0)
+    vectors = from_entries(spark.range(64).selectExpr("id", "id AS via", "1d AS rating"), "rating")
+    root = Path(ensure_checkpoint_folder(spark))
+    before = set(root.glob("open-rows-*"))
+    settled, rest = ceilings.settle_early(vectors, vectors, WeightedMean("col"), 1)
+    assert [table.count() for table in [*settled, rest]] == [4, 12, 48]
+    assert len(set(root.glob("open-rows-*")) - before) == 1
