@@ -54,10 +54,12 @@ class ResumableRun:
     def finish(self) -> ResumableRun:
         """Do the iterations that have no checkpoint yet."""
         with rating_blocks(self.ratings, self.settings.equations, self.settings.n_blocks) as blocks:
-            for iteration in range(len(self._checkpoints.versions()) + 1, self.settings.iterations + 1):
-                users = blocks.half_steps(Kind.USER.column, self._users_after(iteration - 1), 2)
+            remaining = range(len(self._checkpoints.versions()) + 1, self.settings.iterations + 1)
+            users = self._users_after(remaining.start - 1)
+            for iteration in remaining:
+                users = blocks.half_steps(Kind.USER.column, users, 2)
                 checkpoint = self._checkpoints.draft(iteration)
-                users.withColumn("iteration", F.lit(iteration)).write.parquet(checkpoint.path)
+                users.drop("block").withColumn("iteration", F.lit(iteration)).write.parquet(checkpoint.path)
                 checkpoint.commit(**self._identity)
         return self
 

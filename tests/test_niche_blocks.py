@@ -10,6 +10,7 @@ from tastegraph import FactorSettings
 from tastegraph.jobs import factorization as jobs
 from tastegraph.jobs import streams
 from tastegraph.operators.factorization import train_factors
+from tastegraph.operators.stepwise import ResumableRun
 from tastegraph.plans.alternating import blocks
 from tastegraph.plans.scratch import ensure_checkpoint_folder
 from tests.factor_checks import errors, vectors_of
@@ -90,3 +91,20 @@ def test_a_stream_of_requests_is_served_without_the_tables_of_the_fit(spark, odd
     monkeypatch.setattr(streams, "train_factors", jobs.train_factors)
     assert streams.stream_list_requests(spark, odd_dir).count() > 0
     assert not left_behind() & {"ratings", "users", "factors", "cells"}
+
+
+@pytest.mark.usefixtures("left_behind")
+def test_a_resumed_run_looks_up_the_blocks_of_its_users_only_once(spark, monkeypatch, tmp_path):
+    rated, half_steps, knows_blocks = niche_ratings(), blocks.RatingBlocks.half_steps, []
+    ratings, settings = ratings_frame(spark, rated), FactorSettings(iterations=3)
+    expected = vectors_of(train_factors(ratings, settings).factors)
+    ResumableRun(ratings, str(tmp_path), FactorSettings(iterations=1)).finish()
+
+    def watched(self, side, vectors, n_steps):
+        knows_blocks.append("block" in vectors.columns)
+        return half_steps(self, side, vectors, n_steps)
+
+    monkeypatch.setattr(blocks.RatingBlocks, "half_steps", watched)
+    resumed = vectors_of(ResumableRun(ratings, str(tmp_path), settings).finish().model().factors)
+    np.testing.assert_allclose(errors(resumed, rated), errors(expected, rated), atol=1e-10)
+    assert knows_blocks == [False, True]
