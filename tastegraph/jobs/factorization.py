@@ -89,7 +89,7 @@ def als_load_recommend(spark: SparkSession, data_dir: str, folder: str | None =
 def als_fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the new users of the latest delivery their vectors, without training again."""
     delivery = unique_ratings(read_table(spark, data_dir, "new_ratings"))
-    return _model(spark, data_dir).fold_in(delivery).withColumnRenamed("id", "user_id")
+    return _bare_model(spark, data_dir).fold_in(delivery).withColumnRenamed("id", "user_id")
 
 
 def als_refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,3 +108,8 @@ def test_a_resumed_run_looks_up_the_blocks_of_its_users_only_once(spark, monkeyp
     resumed = vectors_of(ResumableRun(ratings, str(tmp_path), settings).finish().model().factors)
     np.testing.assert_allclose(errors(resumed, rated), errors(expected, rated), atol=1e-10)
     assert knows_blocks == [False, True]
+
+
+def test_new_users_are_folded_in_without_the_old_ratings_on_disk(spark, odd_dir, left_behind):
+    assert jobs.als_fold_in_users(spark, odd_dir).count() > 0
+    assert left_behind() == {"factors"}
