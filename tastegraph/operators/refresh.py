@@ -4,6 +4,9 @@ New ratings wake their users and items. A woken vector is solved against the cur
 replaced if that lowers its share of the objective by more than ``TOLERANCE``. Only a replaced vector wakes its partners
 in turn. One more rating of a hit film thus neither moves the film nor wakes its raters. Such small pulls are not lost:
 a vector is always compared with the best for all its ratings, so it is replaced once they have added up.
+
+After a small delivery, each half-step fetches the ratings of the woken ids. A large one wakes nearly all ids, so the
+ratings are laid out in blocks once, as for a fit, and only vectors travel. The steps and their results are the same.
 """
 
 from __future__ import annotations
@@ -18,12 +21,17 @@ from pyspark.sql import functions as F
 from tastegraph.operators.factor_model import FactorModel
 from tastegraph.operators.kinds import Kind
 from tastegraph.operators.least_squares import FactorSettings, solve_side, starting_factors
+from tastegraph.operators.ratings import PAIR
+from tastegraph.plans.alternating.blocks import rating_blocks
 from tastegraph.plans.scratch import distil, materialize, scratch_folder, scratch_scope, stored, write_and_read
-from tastegraph.plans.skew import SALT, HotKeys, fits_broadcast, lookup
+from tastegraph.plans.skew import SALT, HotKeys, estimated_bytes, fits_broadcast, lookup
+from tastegraph.sources.filesystem import Location
 
 TOLERANCE = 0.01
 # The ripples are left alone once a half-step gains less than this share of the objective of the vectors that it solves.
 SETTLED = 0.005
+# A delivery is large from this many rows on, if it also is about this share of all ratings.
+LARGE_DELIVERY, LARGE_SHARE = 100_000, 0.01
 
 # Gives all unique ratings of the ids in a table with the single column ``user_id`` or ``item_id``.
 RatingsOf = Callable[[DataFrame], DataFrame]
@@ -47,29 +55,69 @@ def factor_changes(model: FactorModel, ratings: DataFrame, arrived: DataFrame) -
     def vectors_of(kind: Kind, ids: DataFrame) -> DataFrame:
         return model.factors.where(F.col("kind") == kind.value).join(ids, "id", "left_semi")
 
-    changed = changed_vectors(arrived, ratings_of, vectors_of, model.settings)
+    changed = changed_vectors(arrived, ratings, ratings_of, vectors_of, model.settings)
     compared = changed.join(model.factors.selectExpr("kind", "id", "factors AS old"), ["kind", "id"], "left")
     change = F.when(F.isnull("old"), "added").when(F.col("old") != F.col("factors"), "moved").otherwise("recounted")
     return compared.select(*changed.columns, change.alias("change"))
 
 
 def changed_vectors(
-    arrived: DataFrame, ratings_of: RatingsOf, vectors_of: VectorsOf, settings: FactorSettings
+    arrived: DataFrame, ratings: DataFrame, ratings_of: RatingsOf, vectors_of: VectorsOf, settings: FactorSettings
 ) -> DataFrame:
-    """The rows of a model's ``factors`` that are new or different after the usable ratings in ``arrived``."""
+    """The rows of a model's ``factors`` that are new or different after the usable ratings in ``arrived``.
+
+    The table of all unique ``ratings`` is read only if the delivery is large.
+    """
     sides = {kind: _Side(kind, ratings_of, vectors_of, settings) for kind in Kind}
     arrived = stored(arrived, "arrived")
     woken = {kind: kind.ids_in(arrived) for kind in Kind}
     sides[Kind.USER].start(woken[Kind.USER], sides[Kind.ITEM])
 
-    n_calm = 0
-    for kind in itertools.islice(itertools.cycle([Kind.ITEM, Kind.USER]), 2 * settings.iterations):
+    def half_step(kind: Kind) -> bool:
         partners, is_calm = sides[kind].solve(woken.pop(kind), sides[kind.other])
         woken[kind.other] = partners.union(woken[kind.other]).distinct() if kind.other in woken else partners
-        n_calm = n_calm + 1 if is_calm else 0
+        return is_calm
+
+    size, whole_size = (estimated_bytes(table.select(*PAIR)) for table in (arrived, ratings))
+    if size >= LARGE_SHARE * whole_size and arrived.count() >= LARGE_DELIVERY:
+        _settle_in_blocks(ratings, sides, woken, settings)
+    else:
+        _settle(half_step, settings)
+    return materialize(sides[Kind.ITEM].changes().unionByName(sides[Kind.USER].changes()), "changed-vectors")
+
+
+def _settle(half_step: Callable[[Kind], bool], settings: FactorSettings) -> None:
+    """Take half-steps, items first, until two in a row say that they gained next to nothing."""
+    n_calm = 0
+    for kind in itertools.islice(itertools.cycle([Kind.ITEM, Kind.USER]), 2 * settings.iterations):
+        n_calm = n_calm + 1 if half_step(kind) else 0
         if n_calm == 2:
             break
-    return materialize(sides[Kind.ITEM].changes().unionByName(sides[Kind.USER].changes()), "changed-vectors")
+
+
+def _settle_in_blocks(
+    ratings: DataFrame, sides: dict[Kind, _Side], woken: dict[Kind, DataFrame], settings: FactorSettings
+) -> None:
+    """Take all half-steps over ratings that stay in place, and leave their outcome with the ``sides``."""
+    spark = ratings.sparkSession
+    outcomes, latest = {kind: scratch_folder(spark, "revised") for kind in Kind}, {}
+    with scratch_scope(spark):
+        ratings = stored(ratings, "ratings")
+        states = {kind: materialize(side.states(ratings, woken[kind]), "states") for kind, side in sides.items()}
+        with rating_blocks(ratings, settings.equations, settings.n_blocks) as blocks:
+
+            def half_step(kind: Kind) -> bool:
+                outdated, latest[kind] = latest.get(kind), scratch_folder(spark, "states")
+                revised = blocks.revised(kind.column, states[kind], states[kind.other], TOLERANCE)
+                states[kind] = write_and_read(revised, latest[kind])
+                if outdated:
+                    Location(spark, outdated).remove()
+                return _is_calm(states[kind].withColumnRenamed("has_moved", "moves"))
+
+            _settle(half_step, settings)
+        for kind, side in sides.items():
+            changed = states[kind].where("is_changed").select("id", "n_ratings", "factors")
+            side.add_layer(write_and_read(changed, outcomes[kind]))
 
 
 class _Side:
@@ -82,7 +130,7 @@ class _Side:
 
     def start(self, ids: DataFrame, partners: _Side) -> None:
         """Give those ``ids`` that lack a vector the best for their known partners, or else a random one."""
-        self._add_layer(distil(ids.sparkSession, "started", lambda: self._started(ids, partners)))
+        self.add_layer(distil(ids.sparkSession, "started", lambda: self._started(ids, partners)))
 
     def solve(self, ids: DataFrame, partners: _Side) -> tuple[DataFrame, bool]:
         """Solve the vectors of ``ids``. Returns the partners that this wakes, and whether it gained next to nothing.
@@ -102,9 +150,15 @@ class _Side:
             woken = write_and_read(woken, folders["woken"])
 
         differing = solved.where("moves OR n_ratings <> old_n_ratings")
-        self._add_layer(differing.withColumn("factors", F.expr("if(moves, factors, old_factors)")))
-        gain, objective = solved.agg(F.expr("sum(gain) FILTER (WHERE moves)"), F.sum("objective")).first()
-        return woken, gain is None or gain <= SETTLED * objective
+        self.add_layer(differing.withColumn("factors", F.expr("if(moves, factors, old_factors)")))
+        return woken, _is_calm(solved)
+
+    def states(self, ratings: DataFrame, woken: DataFrame) -> DataFrame:
+        """Every id of stored ``ratings``, with its vector if it has one, and whether it ``is_woken``."""
+        ids = materialize(self.kind.ids_in(ratings), "ids")
+        known = ids.join(self.current(ids), "id", "left").join(woken.withColumn("is_woken", F.lit(True)), "id", "left")
+        known = known.fillna({"n_ratings": 0, "is_woken": False})
+        return known.withColumns({"has_moved": F.lit(False), "is_changed": F.lit(False)})
 
     def current(self, ids: DataFrame) -> DataFrame:
         """``id``, ``n_ratings`` and ``factors`` of those ``ids`` that have a vector."""
@@ -130,6 +184,10 @@ class _Side:
         """The rows that replace or join those of the model."""
         return _newest(self._layers).select(self.kind.label, "*")
 
+    def add_layer(self, vectors: DataFrame) -> None:
+        """Let stored ``vectors`` replace or join the present ones."""
+        self._layers.append(_as_layer(vectors, len(self._layers)))
+
     def _started(self, ids: DataFrame, partners: _Side) -> DataFrame:
         # A zero vector would stay zero, and hold the vectors around it there, whatever the new ratings say.
         is_alive = F.exists("factors", lambda factor: F.abs(factor) > 1e-3)
@@ -141,8 +199,10 @@ class _Side:
     def _ratings(self, ids: DataFrame) -> DataFrame:
         return materialize(self._ratings_of(ids.toDF(self.kind.column)), "active-ratings")
 
-    def _add_layer(self, vectors: DataFrame) -> None:
-        self._layers.append(_as_layer(vectors, len(self._layers)))
+
+def _is_calm(solved: DataFrame) -> bool:
+    gain, objective = solved.agg(F.expr("sum(gain) FILTER (WHERE moves)"), F.sum("objective")).first()
+    return gain is None or gain <= SETTLED * objective
 
 
 def _as_layer(vectors: DataFrame, number: int) -> DataFrame:
