@@ -11,6 +11,7 @@ The task sums the cells of one row at a time and returns just the wanted ones.
 ``tiles``       sizing the tiles and routing data to them
 ``niches``      an order of neighbour lists in which tiles need few via lists
 ``ceilings``    an exact shortcut that finishes most lists of weighted means after a few columns
+``sieve``       dropping the entries that no row can meet, without a shuffle
 ``hub``         an exact shortcut past one via that is linked to nearly everything
 ``hub_cells``   another past several such vias, with its arithmetic in ``hub_kernel``
 ``kernel``      the arithmetic inside a task
